@@ -9,6 +9,7 @@ from feeworth.ml.trees import Tree, load_trees
 from feeworth.operators import features, indexes, prices, twins
 from feeworth.operators.metrics import has_outcome, has_score
 from feeworth.operators.selection import latest_scores
+from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.universe import select_universe
 from feeworth.session import materialize
 from feeworth.sources.index_csv import accepted_quotes, inspect_files
@@ -48,8 +49,8 @@ class FundData:
 
     def twin_prices(self) -> DataFrame:
         """Both plans' prices, for each pair and each date on which both are positive."""
-        positive = self.prices().where(F.col("nav") > 0).drop("record_id")
-        return twins.side_by_side(twins.family_prices(self.pairs(), positive))
+        weeks = prices.price_weeks(self.read("nav_feed")).join(twins.fund_members(self.pairs()), "schemecode")
+        return twins.side_by_side(weeks).where(F.least("regular_nav", "direct_nav") > 0)
 
     def trading_days(self) -> DataFrame:
         """The dates on which the benchmark traded."""
@@ -69,7 +70,7 @@ class FundData:
 
     def dataset(self) -> DataFrame:
         """Labelled quarterly rows of rolling features."""
-        return features.model_dataset(self.panel())
+        return model_dataset(self.panel())
 
     def trees(self) -> list[Tree]:
         """The stored boosted model."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from decimal import Decimal
 
@@ -23,7 +24,8 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def finite_or_null(value: ColumnOrName) -> Column:
     """The value, with NaN and infinities turned into null."""
-    return F.when(is_finite(value), as_column(value))
+    value = as_column(value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def simple_return(now: ColumnOrName, before: ColumnOrName) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from feeworth import schemas
 from feeworth.functions.periods import quarter_start, utc_day
 from feeworth.operators.changes import label_changes, row_changes
-from feeworth.operators.features import build_panel, model_dataset
+from feeworth.operators.features import build_panel
 from feeworth.operators.labels import OVERALL, label_shares
 from feeworth.operators.prices import is_usable_record, latest_prices, price_changes, with_daily_return
+from feeworth.operators.snapshots import model_dataset
 from feeworth.session import materialize, run_together
 from feeworth.sources.tables import AppendTable, KeyedTable, Table
 from feeworth.workspace import Workspace
@@ -54,11 +55,13 @@ def merge_deliveries(workspace: Workspace, deliveries: DataFrame, batch: str) ->
     """
     master = price_master(workspace)
     quarantine = AppendTable(workspace.spark, workspace.path("feed_quarantine"), schemas.INPUTS["nav_feed"])
-    writes = [
-        partial(master.upsert, price_changes(master.read(), latest_prices(deliveries)), batch),
-        partial(quarantine.append, deliveries.where(~is_usable_record()), batch),
-    ]
-    run_together(workspace.spark, writes)
+
+    def merge_prices() -> None:
+        if not master.has_batch(batch):
+            master.upsert(price_changes(master.all_writes(), deliveries), batch)
+
+    unusable = deliveries.where(~is_usable_record())
+    run_together(workspace.spark, [merge_prices, partial(quarantine.append, unusable, batch)])
 
 
 def upsert_nav_master(
@@ -108,7 +111,7 @@ def refresh_model_dataset(spark: SparkSession, input_dir: str, output_dir: str |
         since, earlier_quotes, _ = store.last_batch().split("_")
         deliveries = feed.where(_published_from(int(since))) if earlier_quotes == quotes else feed
         touched = materialize(deliveries.select("schemecode").distinct())
-        rebuilt = dataset_of(latest_prices(feed).join(touched, "schemecode", "left_semi"))
+        rebuilt = dataset_of(latest_prices(feed, touched))
         store.upsert(row_changes(store.read().join(touched, "schemecode", "left_semi"), rebuilt, DATASET_KEY), batch)
     return label_changes(store.read(before_batch=batch), store.read())
 

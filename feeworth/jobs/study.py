@@ -19,8 +19,9 @@ from feeworth.ml.classifiers import BOOSTED
 from feeworth.ml.splits import TRAIN_SHARE
 from feeworth.ml.trees import load_trees
 from feeworth.operators.backtests import HOLD_ALL
-from feeworth.operators.features import build_panel, model_dataset
+from feeworth.operators.features import build_panel
 from feeworth.operators.prices import ENTRY_ORDER
+from feeworth.operators.snapshots import model_dataset
 from feeworth.sources.tables import Table, no_rows
 from feeworth.workspace import Workspace
 

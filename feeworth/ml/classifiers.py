@@ -35,7 +35,7 @@ SETTINGS = {
 }
 
 ROW_KEY = ("schemecode", "nav_date")
-TRAINING_ROWS_PER_TASK = 25_000
+TRAINING_ROWS_PER_TASK = 3_000
 MAX_TRAINING_ROWS_PER_TASK = 2_000_000
 
 

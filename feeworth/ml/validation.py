@@ -16,7 +16,7 @@ from feeworth.ml.explain import probability
 from feeworth.ml.trees import Tree, log_odds
 from feeworth.operators.metrics import confusion_metrics, roc_auc, top_precision
 from feeworth.operators.prices import in_adjacent_quarter
-from feeworth.schemas import LABEL
+from feeworth.schemas import FEATURES, LABEL
 from feeworth.session import materialize, run_together
 from feeworth.sources.tables import no_rows
 
@@ -26,11 +26,10 @@ YEARLY_SCORES = (
 
 
 def held_out_scores(models: Mapping[str, PipelineModel], held_out: DataFrame) -> DataFrame:
-    """Every model's score for every held-out row, as judged rows that keep their `position`."""
+    """Every model's score for every held-out row, as judged rows with their place in the split as `row_no`."""
+    rows = held_out.select(F.col("position").alias("row_no"), *FEATURES, F.col(LABEL).alias("outcome"))
     scored = [
-        with_predictions(model, held_out).select(
-            F.lit(name).alias("model_name"), "position", "prediction_prob", F.col(LABEL).alias("outcome")
-        )
+        with_predictions(model, rows).select(F.lit(name).alias("model_name"), "row_no", "prediction_prob", "outcome")
         for name, model in models.items()
     ]
     return materialize(reduce(DataFrame.unionByName, scored))
@@ -38,7 +37,7 @@ def held_out_scores(models: Mapping[str, PipelineModel], held_out: DataFrame) ->
 
 def model_comparison(judged: DataFrame) -> DataFrame:
     """From `held_out_scores`, one row of measures per model."""
-    measures = [confusion_metrics, roc_auc, partial(top_precision, tie_break=["position"])]
+    measures = [confusion_metrics, roc_auc, partial(top_precision, tie_break=["row_no"])]
     confusion, areas, tops = run_together(judged.sparkSession, [partial(measure, judged) for measure in measures])
     return confusion.join(areas, "model_name").join(tops.withColumnRenamed("row_count", "test_rows"), "model_name")
 

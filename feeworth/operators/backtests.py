@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.functions.periods import add_quarters, label_start
-from feeworth.operators.balance import task_count
 from feeworth.operators.portfolios import QUARTERLY_DEPOSIT, deposit_outcomes, period_returns, with_root_rate
 from feeworth.operators.prices import by_scheme
 from feeworth.operators.ranking import TOP_SHARE
@@ -77,12 +76,8 @@ def rolling_results(
     series = by_scheme(["quarter_start"])
     ahead = F.collect_list(F.struct("nav_date", "nav")).over(series.rowsBetween(Window.currentRow, deposits))
     is_unbroken = F.lead("quarter_start", deposits).over(series) == add_quarters("quarter_start", deposits)
-    starts = (
-        quarter_ends.where(F.col("nav") > 0)
-        .withColumns({"prices": ahead, "is_unbroken": is_unbroken})
-        .where("is_unbroken")
-        .repartition(task_count(quarter_ends), "schemecode")
-    )
+    priced = quarter_ends.where(F.col("nav") > 0)
+    starts = priced.withColumns({"prices": ahead, "is_unbroken": is_unbroken}).where("is_unbroken")
 
     units = F.aggregate(F.slice("prices", 1, deposits), F.lit(0.0), lambda held, price: held + deposit / price["nav"])
     flows = F.transform(

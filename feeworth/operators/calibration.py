@@ -20,7 +20,7 @@ SLICES_PER_MERGE = 256
 def calibrate_scores(judged: DataFrame, slices_per_merge: int = SLICES_PER_MERGE) -> DataFrame:
     """Per model and distinct score: its `row_count`, `positives` and least-squares rising `calibrated_prob`."""
     counts = score_counts(judged).withColumn("row_count", F.col("positives") + F.col("negatives"))
-    points = range_slices(counts.drop("negatives"), ["model_name", "prediction_prob"])
+    points = range_slices(counts.drop("negatives"), ["model_name", "prediction_prob"]).drop("serial")
 
     # A block is named by its lowest score, and knows the first and the last slice that it reaches into.
     blocks, span, slices = points.withColumn("last_slice", F.col("slice_no")), 1, points.rdd.getNumPartitions()

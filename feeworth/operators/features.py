@@ -1,18 +1,18 @@
-"""Rolling risk and return features, for every day or as labelled quarterly rows.
+"""Rolling risk and return features for every day.
 
-All start from a panel: prices with their `daily_return`, joined with the day's `benchmark_return`.
+They start from a panel: prices with their `daily_return`, joined with the day's `benchmark_return`.
 Returns are taken before that join, and windows count the rows left after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.functions.numeric import finite_or_null, varies
-from feeworth.functions.periods import quarter_label, quarter_start
+from feeworth.functions.numeric import simple_return
+from feeworth.functions.periods import quarter_start
 from feeworth.functions.risk import (
     DEFAULT_RISK,
     RiskSettings,
@@ -22,29 +22,14 @@ from feeworth.functions.risk import (
     sharpe_ratio,
 )
 from feeworth.operators.indexes import join_by_date
-from feeworth.operators.prices import DATE_ORDER, by_scheme, latest_prices, with_daily_return
-from feeworth.operators.rolling import rolling_moments, trailing_rows
-from feeworth.schemas import LABEL
-
-SNAPSHOT_FIGURES = (
-    "nav",
-    "daily_return",
-    "benchmark_return",
-    "rolling_252d_return",
-    "rolling_volatility",
-    "rolling_sharpe",
-    "beta",
-    "alpha",
-    "information_ratio",
-    "expense_gap",
-    "net_alpha",
-    "momentum_90d",
-)
+from feeworth.operators.prices import DATE_ORDER, by_scheme
+from feeworth.operators.rolling import rolling_moments
 
 
 def build_panel(returns: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Add `benchmark_return` to each price. Prices on dates that the benchmark lacks drop out."""
-    return join_by_date(returns, benchmark.select("trade_date", "benchmark_return"))
+    """Add `benchmark_return` and `quarter_start` to each price. Prices on dates that the benchmark lacks drop out."""
+    days = benchmark.select("trade_date", "benchmark_return", quarter_start("trade_date").alias("quarter_start"))
+    return join_by_date(returns, days)
 
 
 def daily_sharpe(prices: DataFrame, risk: RiskSettings = DEFAULT_RISK) -> DataFrame:
@@ -96,128 +81,31 @@ def daily_momentum(prices: DataFrame, risk: RiskSettings = DEFAULT_RISK) -> Data
     )
 
 
-def full_window_mean(value: Column, window: int) -> Column:
-    """Aggregate: the mean, if there are exactly `window` values."""
-    return F.when(F.count(value) == window, F.sum(value) / window)
-
-
-def full_window_variance(value: Column, window: int) -> Column:
-    """Aggregate: the sample variance, if there are exactly `window` values; exactly 0 if they are equal."""
-    return F.when(F.count(value) == window, F.when(varies(value), F.var_samp(value)).otherwise(0.0))
-
-
-def quarterly_snapshots(
-    panel: DataFrame, order: Sequence[str] = DATE_ORDER, risk: RiskSettings = DEFAULT_RISK
-) -> DataFrame:
-    """Each scheme's last row per calendar quarter with all features; those that are undefined are null.
-
-    Windows are evaluated for these rows only, about one in sixty. `earlier_rows` and
-    `complete_rows` (this row and the window before it, with both returns) explain missing features.
-    """
-    series = by_scheme(order)
-    ends_quarter = ~quarter_start("nav_date").eqNullSafe(quarter_start(F.lead("nav_date").over(series)))
-    daily = panel.withColumns({"momentum_90d": lagged_momentum(series, risk), "expense_gap": risk.expense_gap_column})
-    windows = trailing_rows(daily, "schemecode", order, ends_quarter, reach=risk.window)
-
-    rows_back, fund, index = F.col("rows_back"), F.col("daily_return"), F.col("benchmark_return")
-    past_fund, past_index = F.when(rows_back > 0, fund), F.when(rows_back > 0, index)
-    excess = F.when(rows_back < risk.window, fund - index)
-    own_values = ("nav_date", "nav", "daily_return", "benchmark_return", "expense_gap", "momentum_90d")
-    snapshots = windows.groupBy("schemecode", F.col("anchor").alias("earlier_rows")).agg(
-        *[F.max(F.when(rows_back == 0, F.col(name))).alias(name) for name in own_values],
-        F.count(fund - index).alias("complete_rows"),
-        full_window_mean(past_fund, risk.window).alias("rolling_252d_return"),
-        F.sqrt(full_window_variance(past_fund, risk.window)).alias("rolling_volatility"),
-        F.try_divide(
-            F.when(F.count(past_fund) == risk.window, F.covar_samp(past_fund, past_index)),
-            full_window_variance(past_index, risk.window),
-        ).alias("beta"),
-        F.try_divide(full_window_mean(excess, risk.window), F.sqrt(full_window_variance(excess, risk.window))).alias(
-            "information_ratio"
-        ),
-    )
-
-    derived = {
-        "rolling_sharpe": sharpe_ratio("rolling_252d_return", "rolling_volatility", risk),
-        "alpha": one_day_alpha("beta"),
-        "net_alpha": after_fees(one_day_alpha("beta"), "expense_gap", risk),
-    }
-    return snapshots.select(
-        "schemecode",
-        quarter_label("nav_date").alias("quarter"),
-        "nav_date",
-        *[finite_or_null(derived.get(name, name)).alias(name) for name in SNAPSHOT_FIGURES],
-        "earlier_rows",
-        "complete_rows",
-    )
-
-
-def model_dataset(
-    panel: DataFrame,
-    order: Sequence[str] = DATE_ORDER,
-    risk: RiskSettings = DEFAULT_RISK,
-    require_future: bool = False,
-) -> DataFrame:
-    """Quarterly snapshots that have all features, labelled by the net alpha of the scheme's next snapshot.
-
-    A snapshot without a known future is labelled 0, or dropped with `require_future`.
-    """
-    labelled = (
-        quarterly_snapshots(panel, order, risk)
-        .drop("earlier_rows", "complete_rows")
-        .withColumn("future_net_alpha", F.lead("net_alpha").over(by_scheme()))
-        .withColumn(LABEL, F.when(F.col("future_net_alpha") > 0, 1).otherwise(0))
-    )
-    return labelled.dropna(subset=[*SNAPSHOT_FIGURES, *(["future_net_alpha"] if require_future else [])])
-
-
-def dropped_snapshots(
-    panel: DataFrame, order: Sequence[str] = DATE_ORDER, risk: RiskSettings = DEFAULT_RISK
-) -> DataFrame:
-    """The snapshots that `model_dataset` leaves out, with the reason and the features they lack."""
-    features = SNAPSHOT_FIGURES[SNAPSHOT_FIGURES.index("rolling_252d_return") :]
-    missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in features])
-    reason = (
-        F.when(F.col("earlier_rows") < risk.window, "short_history")
-        .when(F.col("complete_rows") <= risk.window, "missing_return")
-        .otherwise("zero_divisor")
-    )
-    audited = quarterly_snapshots(panel, order, risk).select(
-        "schemecode",
-        "quarter",
-        "nav_date",
-        F.col("earlier_rows").cast("bigint"),
-        reason.alias("reason"),
-        missing.alias("missing_features"),
-    )
-    return audited.where(F.col("missing_features") != "")
-
-
 def current_risk(incoming: DataFrame, stored: DataFrame, risk: RiskSettings = DEFAULT_RISK) -> DataFrame:
     """The latest price and its window's figures for each scheme with `incoming` prices.
 
     `stored` holds earlier results of this function. Their `recent` array, the window's prices and the
     one before, is all that is needed: prices are never withdrawn, so an older one cannot return to the window.
     """
-
-    def newest(prices: Column) -> Column:
-        return F.slice(F.sort_array(F.collect_list(prices), asc=False), 1, risk.window + 1)
-
-    price = F.struct("nav_date", "record_id", "nav")
-    known = (
-        incoming.groupBy("schemecode")
-        .agg(newest(price).alias("arrived"))
-        .join(stored.select("schemecode", "recent"), "schemecode", "left")
-        .select("schemecode", F.inline(F.coalesce(F.concat("arrived", "recent"), "arrived")))
-    )
-    is_recent = F.lead("nav_date", risk.window).over(by_scheme()).isNull()
-    returns = with_daily_return(latest_prices(known)).withColumn("counted", F.when(is_recent, F.col("daily_return")))
-    mean, variance = (moment(F.col("counted"), risk.window) for moment in (full_window_mean, full_window_variance))
-    return returns.groupBy("schemecode").agg(
-        F.max("nav_date").alias("nav_date"),
-        F.max_by("nav", "nav_date").alias("nav"),
-        mean.alias("mean_return"),
-        F.sqrt(variance).alias("volatility"),
-        sharpe_ratio(mean, F.sqrt(variance), risk).alias("sharpe"),
-        newest(price).alias("recent"),
+    # One row per scheme and a few array operations, since a daily batch touches nearly every scheme.
+    arrivals = incoming.groupBy("schemecode").agg(F.collect_list(F.struct("nav_date", "record_id", "nav")).alias("new"))
+    offers = F.sort_array(F.coalesce(F.concat("new", "recent"), "new"), asc=False)
+    merged = arrivals.join(stored.select("schemecode", "recent"), "schemecode", "left")
+    winners = F.filter("offers", lambda price, at: ~price["nav_date"].eqNullSafe(F.get("offers", at - 1)["nav_date"]))
+    returns = F.transform("recent", lambda price, at: simple_return(price["nav"], F.get("recent", at + 1)["nav"]))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.when(F.size("returns") == risk.window, F.aggregate("returns", F.lit(0.0), lambda sum_, r: sum_ + term(r)))
+
+    is_constant = F.array_min("returns") == F.array_max("returns")
+    squares = total(lambda r: (r - F.col("mean_return")) ** 2)
+    return (
+        merged.select("schemecode", offers.alias("offers"))
+        .withColumn("recent", F.slice(winners, 1, risk.window + 1))
+        .withColumn("returns", F.array_compact(returns))
+        .withColumn("mean_return", total(lambda r: r) / risk.window)
+        .withColumn("volatility", F.sqrt(squares / (risk.window - 1)) * F.when(is_constant, 0).otherwise(1))
+        .withColumns({name: F.get("recent", 0)[name] for name in ("nav_date", "nav")})
+        .withColumn("sharpe", sharpe_ratio("mean_return", "volatility", risk))
+        .drop("offers", "returns")
     )

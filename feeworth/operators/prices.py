@@ -1,8 +1,8 @@
 """From delivered price messages to one price per scheme and day, its returns and quarter ends.
 
 The raw feed is skewed, because a publisher may send a scheme's history again and again. So it is
-always first reduced by an aggregate whose key includes the date. After that, the calendar bounds a
-scheme's rows, and windows by scheme are safe.
+always first reduced by an aggregate whose key includes a span of dates. After that, the calendar
+bounds a scheme's rows, and windows by scheme are safe.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import is_finite, simple_return
 from feeworth.functions.periods import add_quarters, quarter_label, quarter_start, utc_day
+from feeworth.operators.balance import broadcast_if_small
 
+DAYS_PER_WEEK = 7
 DATE_ORDER = ("nav_date",)
 ENTRY_ORDER = ("nav_date", "entry_no")
 
@@ -28,18 +30,45 @@ def is_usable_record() -> Column:
     return F.col("nav_date").isNotNull() & F.col("nav").isNotNull() & is_finite("nav")
 
 
-def latest_prices(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per scheme and date, the usable record with the highest `record_id`.
+def price_weeks(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per scheme and `week`. Its arrays `record_id` and `nav` hold each day's newest usable record.
 
-    `keep` names further columns that depend on the scheme alone.
+    Most days have a single record, so an aggregate by day would shrink nothing before its shuffle.
+    By week, shuffles, sorts and joins handle a fifth of the rows. `keep` names further columns that
+    depend on the scheme alone.
     """
+    day_no = f"pmod(unix_date(nav_date), {DAYS_PER_WEEK})"
+    ids_by_day = [f"IF(day_no = {day}, record_id, NULL)" for day in range(DAYS_PER_WEEK)]
     return (
         feed.where(is_usable_record())
-        .groupBy("schemecode", "nav_date", *keep)
-        .agg(F.max("record_id").alias("record_id"), F.max_by("nav", "record_id").alias("nav"))
+        .selectExpr("*", f"{day_no} AS day_no", f"date_sub(nav_date, {day_no}) AS week")
+        .groupBy("schemecode", "week", *keep)
+        .agg(
+            F.expr(f"array({', '.join(f'max({ids})' for ids in ids_by_day)}) AS record_id"),
+            F.expr(f"array({', '.join(f'max_by(nav, {ids})' for ids in ids_by_day)}) AS nav"),
+        )
     )
 
 
+def week_days(weeks: DataFrame, arrays: Sequence[str] = ("nav", "record_id")) -> DataFrame:
+    """Unpack rows of `price_weeks` into one row per `nav_date` on which the first of the `arrays` has a value."""
+    first, *others = arrays
+    kept = [name for name in weeks.columns if name not in ("week", *arrays)]
+    days = weeks.selectExpr(*kept, "week", *others, f"posexplode({first}) AS (day_no, {first})").dropna(subset=first)
+    return days.selectExpr(*kept, "date_add(week, day_no) AS nav_date", first, *[f"{x}[day_no] AS {x}" for x in others])
+
+
+def latest_prices(feed: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
+    """Per scheme and date, the usable record with the highest `record_id`; optionally for some `schemes` only.
+
+    The rows come partitioned by scheme and in date order, ready for windows and joins by scheme.
+    """
+    weeks = price_weeks(feed).repartition("schemecode")
+    if schemes is not None:
+        weeks = weeks.join(schemes, "schemecode", "left_semi")
+    return week_days(weeks.sortWithinPartitions("schemecode", "week"))
+
+
 def with_daily_return(prices: DataFrame, order: Sequence[str] = DATE_ORDER) -> DataFrame:
     """Add the return since the scheme's previous price; null in its first row and after a zero."""
     return prices.withColumn("daily_return", simple_return("nav", F.lag("nav").over(by_scheme(order))))
@@ -95,15 +124,18 @@ def quarter_ends_as_known(feed: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows to upsert into a stored table of prices and returns, given incoming `latest_prices`.
+def price_changes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows to upsert into a table of prices and returns, given new feed rows.
 
     These are the prices that are new or newer, and the next price after each, whose return moves.
-    Of a scheme's history before its earliest incoming date, only the last row takes part.
+    Of a scheme's history before its earliest delivered date, only the last row takes part.
+    `stored` may still hold superseded rows.
     """
+    incoming = deliveries.where(is_usable_record()).select("schemecode", "nav_date", "record_id", "nav")
     touched = incoming.groupBy("schemecode").agg(F.min("nav_date").alias("from_date"))
     slot = F.when(F.col("nav_date") >= F.col("from_date"), F.col("nav_date"))
-    context = stored.join(touched, "schemecode").withColumns({"slot": slot, "is_stored": F.lit(True)})
+    history = stored.join(broadcast_if_small(touched), "schemecode")
+    context = history.withColumns({"slot": slot, "is_stored": F.lit(True)})
     offers = incoming.withColumns({"slot": F.col("nav_date"), "is_stored": F.lit(False)})
 
     merged = (

@@ -1,7 +1,7 @@
 """Exact positions and running totals within groups of any size, up to the whole table.
 
 A plain window sorts each group in one task. Here rows are cut into ordered slices of even size,
-windows run within a slice, and each slice adds the totals of the slices before it. Grouping columns
+rows are counted within a slice, and each slice adds the totals of the slices before it. Grouping columns
 must not be null, and the order must leave no ties.
 """
 
@@ -13,18 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import ColumnOrName, share_of
+from feeworth.operators.balance import broadcast_if_small
 from feeworth.session import materialize
 
 TOP_SHARE = 0.1
 
 
 def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `slice_no`, which never falls along `order`.
+    """Add `slice_no`, which never falls along `order`, and `serial`, which counts up by one within a slice.
 
     Spark picks the boundaries from a sample, so the slices are stored: every reader and every
     retried task must see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.selectExpr("*", "spark_partition_id() slice_no", "monotonically_increasing_id() serial"))
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `group_size`. The rows are shuffled once."""
+    sliced = range_slices(rows, [*by, *order])
+    placed = sliced.join(_slice_offsets(sliced, {"rows": F.lit(1)}, by), [*by, "slice_no"])
+    position = F.col("rows_offset") + F.col("serial") - F.col("first_serial") + 1
+    return placed.select(*rows.columns, position.alias("position"), F.col("rows_total").alias("group_size"))
 
 
 def running_totals(
@@ -32,32 +42,31 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount add `<name>_so_far`, this row included, and the group's `<name>_total`."""
     sliced = range_slices(rows, [*by, *order])
-    slice_key = [*by, "slice_no"]
+    within = Window.partitionBy("slice_no", *by).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice_no")
+        .join(_slice_offsets(sliced, amounts, by), [*by, "slice_no"])
+        .select(
+            *rows.columns,
+            *[(F.col(f"{name}_offset") + F.sum(x).over(within)).alias(f"{name}_so_far") for name, x in amounts.items()],
+            *[f"{name}_total" for name in amounts],
+        )
+    )
+
 
-    # A group has one row here per slice that it touches.
-    slices = sliced.groupBy(*slice_key).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+def _slice_offsets(sliced: DataFrame, amounts: Mapping[str, ColumnOrName], by: Sequence[str]) -> DataFrame:
+    """One row per group and slice that it touches, with the amounts in the slices before and in all of them."""
+    slices = sliced.groupBy(*by, "slice_no").agg(
+        F.min("serial").alias("first_serial"), *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+    )
     across = Window.partitionBy(*by).orderBy("slice_no")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = slices.select(
-        *slice_key,
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_offset") for name in amounts],
-        *[F.sum(name).over(everything).alias(f"{name}_total") for name in amounts],
-    )
-
-    within = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.withColumns({f"{name}_so_far": F.sum(amount).over(within) for name, amount in amounts.items()})
-        .join(offsets, slice_key)
-        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"{name}_offset") for name in amounts})
-        .drop("slice_no", *[f"{name}_offset" for name in amounts])
+    offsets = slices.withColumns(
+        {f"{name}_offset": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
+        | {f"{name}_total": F.sum(name).over(everything) for name in amounts}
     )
-
-
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `group_size`."""
-    counted = running_totals(rows, {"rows": F.lit(1)}, order, by)
-    return counted.withColumnsRenamed({"rows_so_far": "position", "rows_total": "group_size"})
+    return broadcast_if_small(offsets.drop(*amounts))
 
 
 def in_leading_share(share: float = TOP_SHARE, at_least: int = 0) -> Column:

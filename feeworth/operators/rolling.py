@@ -1,8 +1,8 @@
 """Statistics over the last N rows of each series.
 
 Spark aggregates a sliding frame anew for every row, which costs rows x width. Differences of running
-sums are fast, but one extreme value spoils all later results. Both operators here are linear in the
-rows and never touch a value outside the window. Neither shuffles rows already partitioned by `key`.
+sums are fast, but one extreme value spoils all later results. This operator is linear in the
+rows and never touches a value outside the window. It does not shuffle rows already partitioned by `key`.
 """
 
 from __future__ import annotations
@@ -81,22 +81,3 @@ def _pooled_moments(width: int, lag: int, with_covariance: bool) -> list[Column]
     if with_covariance:
         results["covariance"] = pooled("covariance", "y_mean")
     return [F.when(is_full, result).alias(name) for name, result in results.items()]
-
-
-def trailing_rows(rows: DataFrame, key: str, order: Sequence[str], is_anchor: Column, reach: int) -> DataFrame:
-    """Repeat each row for every anchor row that is 0 to `reach` rows after it in its series.
-
-    Adds `anchor`, the number of rows before that anchor, and `rows_back`. Grouping by `key` and
-    `anchor` then gives any aggregate over the anchors' windows. Meant for sparse anchors: with one
-    per quarter and a reach of a year, a row is repeated about four times.
-    """
-    series = Window.partitionBy(key).orderBy(*order)
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.withColumns({"row_no": F.row_number().over(series) - 1, "is_anchor": is_anchor})
-        .withColumn("anchors", F.collect_list(F.when(F.col("is_anchor"), F.col("row_no"))).over(whole_series))
-        .select(*rows.columns, "row_no", F.explode("anchors").alias("anchor"))
-        .withColumn("rows_back", F.col("anchor") - F.col("row_no"))
-        .where(F.col("rows_back").between(0, reach))
-        .drop("row_no")
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feeworth.functions.names import base_fund_name, fund_house, is_direct_plan
 from feeworth.operators.balance import salted_join
 from feeworth.operators.components import connected_components
+from feeworth.operators.prices import week_days
 from feeworth.operators.similarity import near_pairs
 from feeworth.session import materialize
 
@@ -27,23 +28,25 @@ def pair_plans(universe: DataFrame) -> DataFrame:
     return pairs.select("regular_code", "direct_code", "base_fund_name", "direct_candidates")
 
 
-def family_prices(pairs: DataFrame, prices: DataFrame) -> DataFrame:
-    """The prices of paired schemes, each marked with the `direct_code` of its fund."""
-    members = pairs.select(F.explode(F.array("regular_code", "direct_code")).alias("schemecode"), "direct_code")
-    return prices.join(members.distinct(), "schemecode")
+def fund_members(pairs: DataFrame) -> DataFrame:
+    """Every scheme that is part of a pair, regular or direct, with the `direct_code` of its fund."""
+    plans = F.explode(F.array("regular_code", "direct_code"))
+    return pairs.select(plans.alias("schemecode"), "direct_code").distinct()
 
 
-def side_by_side(marked_prices: DataFrame) -> DataFrame:
-    """From `family_prices`, one row per pair and date on which both plans have a price.
+def side_by_side(member_weeks: DataFrame) -> DataFrame:
+    """From `price_weeks` joined with `fund_members`, one row per pair and date on which both plans have a price.
 
-    The date is part of the join key, so a direct plan with very many regular twins is spread out.
+    The week is part of the join key, so a direct plan with very many regular twins is spread out.
     """
+    weeks = materialize(member_weeks.select("schemecode", "direct_code", "week", "nav"))
     is_direct = F.col("schemecode") == F.col("direct_code")
-    regular = marked_prices.where(~is_direct).select(
-        F.col("schemecode").alias("regular_code"), "nav_date", "direct_code", F.col("nav").alias("regular_nav")
+    regular = weeks.where(~is_direct).select(
+        F.col("schemecode").alias("regular_code"), "direct_code", "week", F.col("nav").alias("regular_nav")
     )
-    direct = marked_prices.where(is_direct).select("direct_code", "nav_date", F.col("nav").alias("direct_nav"))
-    return regular.join(direct, ["direct_code", "nav_date"])
+    direct = weeks.where(is_direct).select("direct_code", "week", F.col("nav").alias("direct_nav"))
+    matched = week_days(regular.join(direct, ["direct_code", "week"]), ["regular_nav", "direct_nav"])
+    return matched.dropna(subset="direct_nav")
 
 
 def suggest_twins(unpaired: DataFrame, max_edits: int = MAX_SPELLING_EDITS) -> DataFrame:

@@ -9,7 +9,7 @@ from feeworth.data import FundData
 from feeworth.ml import explain
 from feeworth.ml.splits import both_splits
 from feeworth.operators import labels
-from feeworth.operators.features import dropped_snapshots
+from feeworth.operators.snapshots import dropped_snapshots
 from feeworth.operators.twins import pair_plans
 from feeworth.session import materialize
 

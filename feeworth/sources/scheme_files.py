@@ -19,9 +19,12 @@ SCHEMA = "nav_date DATE, nav DOUBLE, schemecode BIGINT, schemename STRING"
 _NOT_PORTABLE = r"[^A-Za-z0-9 _()&,-]"
 _FOLDER_NAME_LENGTH = 160
 
+# A level of folders in between keeps any one folder small, and lets Spark list them with few tasks.
+_SHELVES = 100
+
 
 class SchemeFiles:
-    """A set of per-scheme files, each alone in a folder `label=<its file label>`."""
+    """A set of per-scheme files, each alone in a folder `shelf=<last two digits of the code>/label=<file label>`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,13 +33,14 @@ class SchemeFiles:
     def replace(self, master: DataFrame) -> None:
         """Write the master table's prices in place of all earlier files."""
         portable = F.regexp_replace(file_label("schemecode", "schemename"), _NOT_PORTABLE, "_")
+        folders = {"shelf": F.pmod("schemecode", _SHELVES), "label": F.substring(portable, 1, _FOLDER_NAME_LENGTH)}
         rows = (
             master.repartition(task_count(master), "schemecode")
-            .withColumn("label", F.substring(portable, 1, _FOLDER_NAME_LENGTH))
-            .sortWithinPartitions("label", "nav_date", "entry_no")
-            .select("nav_date", "nav", "schemecode", "schemename", "label")
+            .withColumns(folders)
+            .sortWithinPartitions(*folders, "nav_date", "entry_no")
+            .select("nav_date", "nav", "schemecode", "schemename", *folders)
         )
-        self.versions.publish(csv_writer(rows).option("maxRecordsPerFile", 0).partitionBy("label").save, "csv")
+        self.versions.publish(csv_writer(rows).option("maxRecordsPerFile", 0).partitionBy(*folders).save, "csv")
 
     def read_all(self) -> DataFrame:
         """All files as one table."""
@@ -44,5 +48,6 @@ class SchemeFiles:
 
     def read_one(self, label: str) -> DataFrame:
         """The file of the scheme with this file label, without listing the others."""
+        shelf = int(label.partition("_")[0]) % _SHELVES
         folder = re.sub(_NOT_PORTABLE, "_", label)[:_FOLDER_NAME_LENGTH]
-        return csv_reader(self.spark, SCHEMA).load(f"{self.versions.current().path}/label={folder}")
+        return csv_reader(self.spark, SCHEMA).load(f"{self.versions.current().path}/shelf={shelf}/label={folder}")

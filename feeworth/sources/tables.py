@@ -20,6 +20,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema])
+
+
 def _scan(spark: SparkSession, schema: StructType, versions: Sequence[Version]) -> DataFrame:
     if not versions:
         return no_rows(spark, schema)
@@ -44,7 +48,7 @@ class Table:
 
     def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store `rows` in place of the earlier content, and return them as read back."""
-        rows = rows.select(*self.schema.names)
+        rows = _as_declared(rows, self.schema)
         writer = csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
         return _scan(self.spark, self.schema, [self.versions.publish(writer.save, file_format)])
 
@@ -53,7 +57,8 @@ class AppendTable:
     """A Parquet table that grows by named batches. Appending a batch twice stores it once.
 
     When many batches have piled up they are rewritten as one, passing through `compact`, which may
-    drop rows that no reader needs any more.
+    drop rows that no reader needs any more. `sort_by` orders that rewrite, so that filters on those
+    columns can still skip most files.
     """
 
     def __init__(
@@ -62,12 +67,14 @@ class AppendTable:
         root: str,
         schema: str,
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_by: Sequence[str] = (),
         max_batches: int = BATCHES_BEFORE_COMPACTION,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.versions = VersionedFolder(spark, root)
         self._compact = compact
+        self._sort_by = sort_by
         self._max_batches = max_batches
 
     def read(self) -> DataFrame:
@@ -79,11 +86,15 @@ class AppendTable:
         version = self.versions.tagged(batch)
         if version is None:
             if len(self.versions.live()) >= self._max_batches:
-                self.versions.publish(self._compact(self.read()).select(*self.schema.names).write.parquet, "parquet")
-            write = rows.select(*self.schema.names).write.parquet
+                self._rewrite()
+            write = _as_declared(rows, self.schema).write.parquet
             version = self.versions.publish(write, "parquet", batch, is_full=False)
         return _scan(self.spark, self.schema, [version])
 
+    def _rewrite(self) -> None:
+        rows = _as_declared(self._compact(self.read()), self.schema)
+        self.versions.publish((rows.orderBy(*self._sort_by) if self._sort_by else rows).write.parquet, "parquet")
+
 
 class KeyedTable:
     """A Parquet table in which a batch replaces all stored rows of the keys that it holds.
@@ -104,7 +115,7 @@ class KeyedTable:
     ):
         self.key = list(key)
         logged_schema = f"{schema}, {self.DELETED} BOOLEAN, batch_no BIGINT"
-        self._log = AppendTable(spark, root, logged_schema, lambda _: self._surviving_rows(), max_batches)
+        self._log = AppendTable(spark, root, logged_schema, lambda _: self._surviving_rows(), max_batches=max_batches)
         self.versions = self._log.versions
 
     def exists(self) -> bool:
@@ -125,6 +136,10 @@ class KeyedTable:
         before = self.versions.tagged(before_batch) if before_batch else None
         return self._surviving_rows(before).drop(self.DELETED, "batch_no")
 
+    def all_writes(self) -> DataFrame:
+        """The current rows among superseded ones. A plain scan, for readers that pick the winners themselves."""
+        return self._log.read().where(~F.col(self.DELETED)).drop(self.DELETED, "batch_no")
+
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Apply a batch, once per name. A row with a true `is_deleted` column removes its key."""
         if self.DELETED not in rows.columns:

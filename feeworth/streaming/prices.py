@@ -9,10 +9,20 @@ from feeworth import schemas
 from feeworth.functions.periods import quarter_label, quarter_start
 from feeworth.jobs.scoring import stored_model
 from feeworth.ml.explain import with_scores
-from feeworth.operators.features import build_panel, current_risk, model_dataset
-from feeworth.operators.prices import by_scheme, closing_record, is_usable_record, latest_prices, with_daily_return
+from feeworth.operators.balance import broadcast_if_small
+from feeworth.operators.features import build_panel, current_risk
+from feeworth.operators.prices import (
+    by_scheme,
+    closing_record,
+    is_usable_record,
+    latest_prices,
+    price_weeks,
+    week_days,
+    with_daily_return,
+)
 from feeworth.operators.quality import daily_lateness, delivery_delays
-from feeworth.operators.twins import family_prices, side_by_side
+from feeworth.operators.snapshots import model_dataset
+from feeworth.operators.twins import fund_members, side_by_side
 from feeworth.session import materialize
 from feeworth.sources.tables import AppendTable, KeyedTable
 from feeworth.streaming.runner import follow_input, process_backlog
@@ -26,6 +36,7 @@ RISK = (
 RATIOS = (
     "regular_code BIGINT, nav_date DATE, direct_code BIGINT, regular_nav DOUBLE, direct_nav DOUBLE, price_ratio DOUBLE"
 )
+MEMBER_WEEKS = "schemecode BIGINT, direct_code BIGINT, week DATE, record_id ARRAY<BIGINT>, nav ARRAY<DOUBLE>"
 SCORES = "schemecode BIGINT, quarter STRING, nav_date DATE, net_alpha DOUBLE, prediction_prob DOUBLE"
 DELAYS = "record_id BIGINT, publish_day DATE, delay_days INT"
 LATENESS = "publish_day DATE, records BIGINT, unusable_records BIGINT, late_records BIGINT, max_delay_days INT"
@@ -64,22 +75,21 @@ def stream_rolling_risk(spark: SparkSession, input_dir: str, output_dir: str | N
 def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each regular plan's daily price matched with its direct twin's, however far apart the two arrive.
 
-    Waiting prices lie in a table, not in join state, and a batch rematches only the days that it touches.
+    Waiting prices lie in a table, not in join state, and a batch rematches only the weeks that it touches.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    pairs = materialize(workspace.pairs())
+    members = broadcast_if_small(fund_members(workspace.pairs()))
     ratios = KeyedTable(spark, workspace.path("price_ratios"), RATIOS, ["regular_code", "nav_date"])
 
-    def current(prices: DataFrame) -> DataFrame:
-        return latest_prices(prices, keep=["direct_code"])
+    def merged(weeks: DataFrame) -> DataFrame:
+        return price_weeks(week_days(weeks), keep=["direct_code"])
 
-    seen = AppendTable(spark, workspace.path("twin_prices"), f"{schemas.PRICES}, direct_code BIGINT", current)
+    seen = AppendTable(spark, workspace.path("twin_prices"), MEMBER_WEEKS, merged, sort_by=["week", "schemecode"])
 
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
-        arrived = seen.append(family_prices(pairs, latest_prices(deliveries)), batch)
-        fund_day = ["direct_code", "nav_date"]
-        touched = seen.read().where(_on_days_of(arrived, "nav_date")).join(arrived, fund_day, "left_semi")
-        matched = side_by_side(current(touched))
+        arrived = seen.append(price_weeks(deliveries).join(members, "schemecode"), batch)
+        same_weeks = seen.read().where(_on_days_of(arrived, "week"))
+        matched = side_by_side(merged(same_weeks.join(arrived, ["direct_code", "week"], "left_semi")))
         ratios.upsert(matched.withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav")), batch)
 
     process_backlog(workspace, "price_ratios", follow_input(workspace, "nav_feed"), apply_batch)
@@ -101,7 +111,7 @@ def stream_fund_scores(
 
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
         touched = seen.append(deliveries.where(is_usable_record()), batch).select("schemecode").distinct()
-        prices = latest_prices(seen.read()).join(touched, "schemecode", "left_semi")
+        prices = latest_prices(seen.read(), touched)
         latest = (
             model_dataset(build_panel(with_daily_return(prices), benchmark))
             .withColumn("is_latest", F.lead("nav_date").over(by_scheme()).isNull())
@@ -121,9 +131,7 @@ def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str |
     again, from a table of the records seen. No state grows with the feed.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    seen = AppendTable(
-        spark, workspace.path("seen_records"), DELAYS, lambda records: records.distinct().orderBy("publish_day", "record_id")
-    )
+    seen = AppendTable(spark, workspace.path("seen_records"), DELAYS, _distinct, sort_by=["publish_day", "record_id"])
     figures = KeyedTable(spark, workspace.path("feed_lateness"), LATENESS, ["publish_day"])
 
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
@@ -134,6 +142,10 @@ def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str |
     return figures.read()
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _on_days_of(rows: DataFrame, day: str) -> Column:
     """A filter for the days that occur in `rows`, as literals, so that a scan can skip files of other days."""
     days = rows.agg(F.collect_set(day)).first()[0]
