@@ -43,15 +43,17 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per command, described by its docstring."""
     parser = argparse.ArgumentParser(prog="feeworth", description="Do regular fund plans earn their commission?")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="NAME")
     for name, function in commands().items():
         description = inspect.getdoc(function)
-        command = subparsers.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
         command.add_argument("--master", help="Spark master URL, if not given by spark-submit")
-        for option in OPTIONS.keys() & inspect.signature(function).parameters:
+        for option in sorted(OPTIONS.keys() & inspect.signature(function).parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
 
@@ -67,6 +69,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command named in the arguments and show its first rows."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("feeworth").setLevel(logging.INFO)

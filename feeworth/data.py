@@ -1,4 +1,4 @@
-"""The inputs in one folder and the standard views derived from them, all lazy."""
+"""The inputs in one folder and the standard views derived from them."""
 
 from __future__ import annotations
 
@@ -47,9 +47,10 @@ class FundData:
         """Each scheme's last price and return per quarter."""
         return prices.quarter_ends(self.prices())
 
-    def twin_prices(self) -> DataFrame:
-        """Both plans' prices, for each pair and each date on which both are positive."""
-        weeks = prices.price_weeks(self.read("nav_feed")).join(twins.fund_members(self.pairs()), "schemecode")
+    def twin_prices(self, pairs: DataFrame | None = None) -> DataFrame:
+        """Both plans' prices on each date on which both are positive, for the given pairs or else for all."""
+        members = twins.fund_members(self.pairs() if pairs is None else pairs)
+        weeks = prices.price_weeks(self.read("nav_feed")).join(members, "schemecode")
         return twins.side_by_side(weeks).where(F.least("regular_nav", "direct_nav") > 0)
 
     def trading_days(self) -> DataFrame:

@@ -19,6 +19,7 @@ def _texts() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """False for results that SQL cannot state, such as fitted models and estimates."""
     return name in _texts()
 
 

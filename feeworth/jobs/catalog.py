@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth import schemas
 from feeworth.functions.names import fund_house
 from feeworth.jobs.stages import Stage, run_stages
+from feeworth.operators.ranking import preview
 from feeworth.operators.universe import (
     first_listings,
     merge_schemes,
@@ -17,32 +16,32 @@ from feeworth.operators.universe import (
     selection_funnel,
     universe_changes,
 )
-from feeworth.session import materialize, run_together
+from feeworth.session import materialize
 from feeworth.sources.catalog_json import PAGE_ORDER, catalog_entries, require_valid_pages
 from feeworth.sources.tables import KeyedTable, Table
 from feeworth.workspace import Workspace
 
-PREVIEW_ROWS = 5
+UNIVERSE_TABLE = "universe"
 SCHEMES = "schemecode BIGINT, schemename STRING, isin STRING"
 
 
 def universe_table(workspace: Workspace) -> Table:
-    return workspace.table("universe", schemas.UNIVERSE)
+    """The written universe, which decides whose histories are loaded."""
+    return workspace.table(UNIVERSE_TABLE, schemas.UNIVERSE)
 
 
 def _write_universe(workspace: Workspace) -> None:
     catalog = workspace.read("scheme_catalog")
     universe = universe_table(workspace).replace(select_universe(catalog), "csv")
     houses = F.count_distinct(fund_house("schemename")).alias("fund_houses")
-    reports = {
-        "universe_funnel": selection_funnel(catalog),
-        "universe_size": universe.agg(F.count("*").alias("schemes"), houses),
-        "universe_preview": universe.orderBy("schemecode").limit(PREVIEW_ROWS),
-    }
-    run_together(workspace.spark, [partial(workspace.report, *report) for report in reports.items()])
+    workspace.report_all(
+        universe_funnel=selection_funnel(catalog),
+        universe_size=universe.agg(F.count("*").alias("schemes"), houses),
+        universe_preview=preview(universe, ["schemecode"]),
+    )
 
 
-UNIVERSE_STAGE = Stage("universe", _write_universe, ("scheme_catalog",))
+UNIVERSE_STAGE = Stage("universe", _write_universe, inputs=("scheme_catalog",), outputs=(UNIVERSE_TABLE,))
 
 
 def build_fund_universe(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

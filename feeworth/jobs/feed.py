@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from feeworth import schemas
 from feeworth.functions.periods import quarter_start, utc_day
+from feeworth.operators.balance import broadcast_if_small
 from feeworth.operators.changes import label_changes, row_changes
 from feeworth.operators.features import build_panel
 from feeworth.operators.labels import OVERALL, label_shares
 from feeworth.operators.prices import is_usable_record, latest_prices, price_changes, with_daily_return
+from feeworth.operators.ranking import preview
 from feeworth.operators.snapshots import model_dataset
-from feeworth.session import materialize, run_together
+from feeworth.schemas import DATASET_KEY
+from feeworth.session import run_together
 from feeworth.sources.tables import AppendTable, KeyedTable, Table
 from feeworth.workspace import Workspace
 
 FEED_BATCHES = 3
-DATASET_KEY = ("schemecode", "quarter")
 
 
 def _dataset_table(workspace: Workspace) -> Table:
@@ -38,7 +40,8 @@ def build_model_dataset(spark: SparkSession, input_dir: str, output_dir: str | N
     """Write each scheme's labelled quarterly risk and return features as CSV, and report the label shares."""
     workspace = Workspace(spark, input_dir, output_dir)
     dataset = _dataset_table(workspace).replace(workspace.dataset(), "csv")
-    workspace.report("label_shares", label_shares(dataset).where(F.col("quarter") == OVERALL).drop("quarter"))
+    overall = label_shares(dataset).where(F.col("quarter") == OVERALL).drop("quarter")
+    workspace.report_all(label_shares=overall, dataset_preview=preview(dataset, DATASET_KEY))
     return dataset
 
 
@@ -110,7 +113,7 @@ def refresh_model_dataset(spark: SparkSession, input_dir: str, output_dir: str |
         # A changed benchmark can move any scheme's features.
         since, earlier_quotes, _ = store.last_batch().split("_")
         deliveries = feed.where(_published_from(int(since))) if earlier_quotes == quotes else feed
-        touched = materialize(deliveries.select("schemecode").distinct())
+        touched = broadcast_if_small(deliveries.select("schemecode").distinct())
         rebuilt = dataset_of(latest_prices(feed, touched))
         store.upsert(row_changes(store.read().join(touched, "schemecode", "left_semi"), rebuilt, DATASET_KEY), batch)
     return label_changes(store.read(before_batch=batch), store.read())

@@ -15,6 +15,7 @@ from feeworth.jobs.stages import Stage, run_stages
 from feeworth.operators.balance import task_count
 from feeworth.operators.indexes import index_series
 from feeworth.operators.prices import ENTRY_ORDER, with_daily_return
+from feeworth.operators.ranking import preview
 from feeworth.session import materialize, run_together
 from feeworth.sources import payloads
 from feeworth.sources.index_csv import accepted_quotes, inspect_files
@@ -22,14 +23,21 @@ from feeworth.sources.scheme_files import SchemeFiles
 from feeworth.sources.tables import Table
 from feeworth.workspace import Workspace
 
+MASTER_TABLE = "master_nav"
+
 
 def master_table(workspace: Workspace) -> Table:
-    return workspace.table("master_nav", schemas.MASTER_NAV)
+    """The written prices and daily returns of the universe's schemes."""
+    return workspace.table(MASTER_TABLE, schemas.MASTER_NAV)
+
+
+def _scheme_files(workspace: Workspace) -> SchemeFiles:
+    return SchemeFiles(workspace.spark, workspace.path("scheme_files"))
 
 
 def _universe_fetches(workspace: Workspace, universe: DataFrame) -> DataFrame:
     """Each scheme of the universe with its newest usable fetch, or with nulls if it has none."""
-    fetches = payloads.newest_usable(payloads.judge_fetches(workspace.read("nav_payloads")))
+    fetches = payloads.newest_usable(payloads.assess_fetches(workspace.read("nav_payloads")))
     return universe.select("schemecode", "schemename").join(fetches, "schemecode", "left")
 
 
@@ -48,7 +56,7 @@ def _master_rows(workspace: Workspace) -> DataFrame:
 def _store_master(workspace: Workspace, rows: DataFrame, file_format: str) -> DataFrame:
     master = master_table(workspace).replace(rows, file_format)
     size = master.agg(F.count("*").alias("prices"), F.count_distinct("schemecode").alias("schemes"))
-    workspace.report("master_size", size)
+    workspace.report_all(master_size=size, master_preview=preview(master, ["schemecode", *ENTRY_ORDER]))
     return master
 
 
@@ -56,7 +64,7 @@ def _write_master(workspace: Workspace) -> None:
     _store_master(workspace, _master_rows(workspace), "parquet")
 
 
-MASTER_STAGE = Stage("master", _write_master, ("nav_payloads",))
+MASTER_STAGE = Stage("master", _write_master, inputs=("nav_payloads",), outputs=(MASTER_TABLE,))
 
 
 def build_master_nav(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,15 +76,15 @@ def build_master_nav(spark: SparkSession, input_dir: str, output_dir: str | None
     if not universe_table(workspace).exists():
         run_stages(workspace, [UNIVERSE_STAGE])
     rows = _master_rows(workspace)
-    scheme_files = SchemeFiles(spark, workspace.path("scheme_files"))
-    master, _ = run_together(spark, [partial(_store_master, workspace, rows, "csv"), partial(scheme_files.replace, rows)])
+    export = partial(_scheme_files(workspace).replace, rows)
+    master, _ = run_together(spark, [partial(_store_master, workspace, rows, "csv"), export])
     return master
 
 
 def export_scheme_nav_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each universe scheme's prices to its own CSV, and return totals read back from those files."""
     workspace = Workspace(spark, input_dir, output_dir)
-    scheme_files = SchemeFiles(spark, workspace.path("scheme_files"))
+    scheme_files = _scheme_files(workspace)
     fetches = _universe_fetches(workspace, workspace.universe())
     scheme_files.replace(payloads.good_entries(fetches.repartition(task_count(fetches), "schemecode")))
     return (
@@ -94,7 +102,7 @@ def export_scheme_nav_files(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def audit_nav_fetches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every fetch, and list in `schemes_to_refetch` the schemes for which none was usable."""
+    """Give every fetch a verdict, and list in `schemes_to_refetch` the schemes for which none was usable."""
     workspace = Workspace(spark, input_dir, output_dir)
     audit = payloads.fetch_audit(workspace.read("nav_payloads"))
     schemes = audit.groupBy("schemecode").agg(
@@ -109,7 +117,7 @@ def audit_nav_fetches(spark: SparkSession, input_dir: str, output_dir: str | Non
 def quarantine_nav_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the entries of all usable fetches, setting aside and returning those that do not parse."""
     workspace = Workspace(spark, input_dir, output_dir)
-    fetches = payloads.judge_fetches(workspace.read("nav_payloads")).where(payloads.is_usable())
+    fetches = payloads.assess_fetches(workspace.read("nav_payloads")).where(payloads.is_usable())
     entries = materialize(payloads.flatten_entries(fetches.select("fetch_id", "schemecode", "entries")))
 
     key, is_good = ["fetch_id", "entry_no", "schemecode"], F.col("reason").isNull()

@@ -23,14 +23,17 @@ BACKTEST = "strategy STRING, final_portfolio_value DOUBLE, xirr DOUBLE"
 
 
 def stored_model(workspace: Workspace, model_dir: str | None) -> list[Tree]:
+    """The boosted model saved in `model_dir`, or else the one among the inputs."""
     return load_trees(SavedModel(workspace.spark, model_dir).trees()) if model_dir else workspace.trees()
 
 
 def write_ranking(workspace: Workspace, trees: Sequence[Tree], dataset: DataFrame) -> DataFrame:
+    """Explain every row, and write the features' ranking."""
     return workspace.write_summary(RANKING_TABLE, feature_ranking(attributions(dataset, trees)), "importance_rank")
 
 
 def write_backtest(workspace: Workspace, trees: Sequence[Tree], dataset: DataFrame) -> DataFrame:
+    """Score every row, and write both strategies' final value and annual rate."""
     results = strategy_results(strategy_returns(with_scores(dataset, trees)))
     return workspace.write_summary(BACKTEST_TABLE, results, "strategy")
 

@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from feeworth.sources.versions import VersionedFolder
-from feeworth.workspace import Workspace, log
+from feeworth.errors import InputError
+from feeworth.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """One step. It reads the raw `inputs` named here and what the stages before it wrote."""
+    """One step. From the raw `inputs` and what earlier stages wrote, it writes its `outputs`."""
 
     name: str
     run: Callable[[Workspace], object]
     inputs: tuple[str, ...] = ()
+    outputs: tuple[str, ...] = ()
     settings: str = ""
 
 
 def run_stages(workspace: Workspace, stages: Sequence[Stage], named: str | None = None) -> None:
     """Bring all stages up to date. With `named`, run that stage in any case and stop after it.
 
-    A finished stage leaves a receipt for the state of its inputs and the receipt before it. So new
-    input, or a stage that ran again, makes everything after it run again too.
+    A finished stage leaves a receipt for the state of its inputs, its outputs and the receipt before
+    it. If any of these has changed since, the stage runs again, and so does everything after it.
     """
     names = [stage.name for stage in stages]
     if named is not None and named not in names:
-        raise ValueError(f"There is no stage {named!r}; choose from {', '.join(names)}.")
+        raise InputError(f"There is no stage {named!r}; choose from {', '.join(names)}.")
 
     previous_receipt = 0
     for stage in stages[: names.index(named) + 1] if named else stages:
-        receipts = VersionedFolder(workspace.spark, workspace.path(f"receipts/{stage.name}"))
-        state = workspace.fingerprint(stage.inputs, f"{previous_receipt} {stage.settings}")
-        if stage.name != named and [receipt.tag for receipt in receipts.live()] == [state]:
+        receipts = workspace.versions(f"receipts/{stage.name}")
+        is_finished = [receipt.tag for receipt in receipts.live()] == [_state(workspace, stage, previous_receipt)]
+        if is_finished and stage.name != named:
             log.info("Stage %s is up to date.", stage.name)
         else:
             log.info("Running stage %s.", stage.name)
             stage.run(workspace)
-            receipts.publish(lambda folder: None, "receipt", state)
+            receipts.publish(lambda folder: None, "receipt", _state(workspace, stage, previous_receipt))
         previous_receipt = receipts.current().number
+
+
+def _state(workspace: Workspace, stage: Stage, previous_receipt: int) -> str:
+    written = [version.number for name in stage.outputs for version in workspace.versions(name).live()]
+    return workspace.fingerprint(stage.inputs, f"{previous_receipt} {written} {stage.settings}")

@@ -14,8 +14,8 @@ from feeworth.jobs import scoring
 from feeworth.jobs.catalog import UNIVERSE_STAGE, universe_table
 from feeworth.jobs.histories import MASTER_STAGE, master_table
 from feeworth.jobs.stages import Stage, run_stages
-from feeworth.jobs.training import Settings, compare_classifiers, comparison_table
-from feeworth.ml.classifiers import BOOSTED
+from feeworth.jobs.training import COMPARISON_TABLE, Settings, compare_classifiers, comparison_table
+from feeworth.ml.classifiers import BOOSTED, SETTINGS
 from feeworth.ml.splits import TRAIN_SHARE
 from feeworth.ml.trees import load_trees
 from feeworth.operators.backtests import HOLD_ALL
@@ -23,13 +23,14 @@ from feeworth.operators.features import build_panel
 from feeworth.operators.prices import ENTRY_ORDER
 from feeworth.operators.snapshots import model_dataset
 from feeworth.sources.tables import Table, no_rows
-from feeworth.workspace import Workspace
+from feeworth.workspace import MODELS_FOLDER, Workspace
 
+DATASET_TABLE = "universe_dataset"
 REPORT = "measure STRING, subject STRING, exact_value DOUBLE, learned_value DOUBLE"
 
 
 def _dataset_table(workspace: Workspace) -> Table:
-    return workspace.table("universe_dataset", schemas.NAMED_MODEL_DATASET)
+    return workspace.table(DATASET_TABLE, schemas.NAMED_MODEL_DATASET)
 
 
 def _write_dataset(workspace: Workspace) -> None:
@@ -42,25 +43,32 @@ def _train(workspace: Workspace, settings: Mapping[str, Settings] | None) -> Non
     compare_classifiers(workspace, _dataset_table(workspace).read(), settings)
 
 
-def _apply_trained_model(workspace: Workspace, write: Callable[..., DataFrame], table: str, schema: str) -> None:
-    """Run a scoring job with the saved boosted model, or leave its table empty if training found no model."""
-    if comparison_table(workspace).read().isEmpty():
-        workspace.write(table, no_rows(workspace.spark, schema), "csv")
-    else:
-        write(workspace, load_trees(workspace.model(BOOSTED).trees()), _dataset_table(workspace).read())
+def _scoring_stage(name: str, write: Callable[..., DataFrame], table: str, schema: str) -> Stage:
+    """A stage that applies the saved boosted model, or leaves its table empty if training found no model."""
 
+    def run(workspace: Workspace) -> None:
+        if comparison_table(workspace).read().isEmpty():
+            workspace.write(table, no_rows(workspace.spark, schema), "csv")
+        else:
+            write(workspace, load_trees(workspace.model(BOOSTED).trees()), _dataset_table(workspace).read())
 
-DATA_STAGES = (UNIVERSE_STAGE, MASTER_STAGE, Stage("dataset", _write_dataset, ("index_quotes",)))
+    return Stage(name, run, outputs=(table,))
+
+
+DATA_STAGES = (
+    UNIVERSE_STAGE,
+    MASTER_STAGE,
+    Stage("dataset", _write_dataset, inputs=("index_quotes",), outputs=(DATASET_TABLE,)),
+)
 
 
 def _study_stages(settings: Mapping[str, Settings] | None) -> list[Stage]:
-    explain = {"write": scoring.write_ranking, "table": scoring.RANKING_TABLE, "schema": scoring.RANKING}
-    backtest = {"write": scoring.write_backtest, "table": scoring.BACKTEST_TABLE, "schema": scoring.BACKTEST}
+    trained = (COMPARISON_TABLE, *(f"{MODELS_FOLDER}/{name}" for name in SETTINGS))
     return [
         *DATA_STAGES,
-        Stage("train", partial(_train, settings=settings), settings=repr(settings)),
-        Stage("explain", partial(_apply_trained_model, **explain)),
-        Stage("backtest", partial(_apply_trained_model, **backtest)),
+        Stage("train", partial(_train, settings=settings), outputs=trained, settings=repr(settings)),
+        _scoring_stage("explain", scoring.write_ranking, scoring.RANKING_TABLE, scoring.RANKING),
+        _scoring_stage("backtest", scoring.write_backtest, scoring.BACKTEST_TABLE, scoring.BACKTEST),
     ]
 
 
@@ -98,25 +106,30 @@ def run_commission_study(
 
 
 def _study_report(workspace: Workspace) -> DataFrame:
-    def lines(rows: DataFrame, measure: str, subject: str, is_exact: Column) -> DataFrame:
+    def lines(table: DataFrame, measure: str, subject: str, is_exact: Column) -> DataFrame:
         value = F.col(measure).cast("double")
-        return rows.select(F.lit(measure), subject, F.when(is_exact, value), F.when(~is_exact, value))
+        return table.select(F.lit(measure), subject, F.when(is_exact, value), F.when(~is_exact, value))
 
-    rows = F.count("*")
-    train_rows = share_of(rows, TRAIN_SHARE)
-    sizes = [
-        universe_table(workspace).read().agg(rows.alias("universe")),
-        master_table(workspace).read().agg(rows.alias("master")),
-        _dataset_table(workspace)
-        .read()
-        .agg(rows.alias("dataset"), train_rows.alias("train"), (rows - train_rows).alias("test")),
-    ]
     ranking = workspace.table(scoring.RANKING_TABLE, scoring.RANKING).read()
     backtest = workspace.table(scoring.BACKTEST_TABLE, scoring.BACKTEST).read()
+    needs_no_model = F.col("strategy") == HOLD_ALL
     parts = [
-        *[lines(size.unpivot([], None, "table", "rows"), "rows", "table", F.lit(True)) for size in sizes],
+        lines(_row_counts(workspace), "rows", "table", F.lit(True)),
         lines(comparison_table(workspace).read(), "roc_auc", "model_name", F.lit(False)),
         lines(ranking, "mean_abs_shap", "feature", F.lit(False)),
-        *[lines(backtest, name, "strategy", F.col("strategy") == HOLD_ALL) for name in ("final_portfolio_value", "xirr")],
+        lines(backtest, "final_portfolio_value", "strategy", needs_no_model),
+        lines(backtest, "xirr", "strategy", needs_no_model),
     ]
     return reduce(DataFrame.union, parts, no_rows(workspace.spark, REPORT))
+
+
+def _row_counts(workspace: Workspace) -> DataFrame:
+    universe, master, dataset = (table(workspace).read() for table in (universe_table, master_table, _dataset_table))
+    rows = F.count("*")
+    train_rows = share_of(rows, TRAIN_SHARE)
+    counts = [
+        universe.agg(rows.alias("universe")),
+        master.agg(rows.alias("master")),
+        dataset.agg(rows.alias("dataset"), train_rows.alias("train"), (rows - train_rows).alias("test")),
+    ]
+    return reduce(DataFrame.union, [count.unpivot([], None, "table", "rows") for count in counts])

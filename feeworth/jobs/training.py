@@ -38,6 +38,7 @@ Settings = Mapping[str, object]
 TUNING_DEPTHS = (3, 5)
 TUNING_LENGTHS = (50, 100, 200)
 
+COMPARISON_TABLE = "model_comparison"
 COMPARISON = (
     "model_name STRING, train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, "
     "f1 DOUBLE, roc_auc DOUBLE, precision_top_decile DOUBLE"
@@ -51,7 +52,8 @@ TUNING = (
 
 
 def comparison_table(workspace: Workspace) -> Table:
-    return workspace.table("model_comparison", COMPARISON)
+    """The measures of the three models; empty if there was nothing to learn from."""
+    return workspace.table(COMPARISON_TABLE, COMPARISON)
 
 
 def compare_classifiers(
@@ -73,7 +75,7 @@ def compare_classifiers(
     models = dict(zip(SETTINGS, run_together(workspace.spark, [partial(fit_and_reload, name) for name in SETTINGS])))
     judged = validation.held_out_scores(models, rows.where(~is_training_row()))
     workspace.report("class_report", class_report(judged))
-    comparison = validation.model_comparison(judged).withColumn("train_rows", F.lit(training.size).cast("bigint"))
+    comparison = validation.model_comparison(judged).withColumn("train_rows", F.lit(training.size))
     return comparison_table(workspace).replace(comparison, "csv")
 
 
@@ -161,7 +163,7 @@ def tune_boosted_trees(
         {**SETTINGS[BOOSTED], "maxDepth": best.max_depth, "maxIter": best.rounds},
     )
     is_best = (F.col("max_depth") == best.max_depth) & (F.col("rounds") == best.rounds)
-    marked = results.withColumns({"fit_rows": F.lit(fitting.size).cast("bigint"), "is_best": is_best})
+    marked = results.withColumns({"fit_rows": F.lit(fitting.size), "is_best": is_best})
     return workspace.table("tuning_results", TUNING).replace(marked, "csv")
 
 

@@ -12,7 +12,7 @@ from feeworth.ml.trees import Tree, log_odds, shapley_values
 from feeworth.operators.metrics import predicted_class
 from feeworth.operators.ranking import with_decile
 from feeworth.operators.selection import rank_schemes
-from feeworth.schemas import FEATURES
+from feeworth.schemas import DATASET_KEY, FEATURES
 from feeworth.session import materialize
 
 
@@ -27,7 +27,7 @@ def with_scores(dataset: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     return scored.withColumn("prediction", predicted_class())
 
 
-def attributions(dataset: DataFrame, trees: Sequence[Tree], keep: Sequence[str] = ("schemecode", "quarter")) -> DataFrame:
+def attributions(dataset: DataFrame, trees: Sequence[Tree], keep: Sequence[str] = DATASET_KEY) -> DataFrame:
     """One row per dataset row and feature. A row's `shap_value`s and the `base_value` add up to its log-odds."""
     shares, base_value = shapley_values(trees)
     parts = F.arrays_zip(
@@ -78,6 +78,6 @@ def shortlist(dataset: DataFrame, candidates: DataFrame, trees: Sequence[Tree])
     picks = rank_schemes(materialize(with_scores(current, trees)), ["quarter"]).where("is_pick")
 
     shares, _ = shapley_values(trees)
-    against = F.arrays_zip(F.transform("shares", lambda share: -share).alias("cost"), F.lit(list(FEATURES)).alias("name"))
-    main = F.array_min(against)
-    return picks.withColumn("shares", shares).withColumns({"main_feature": main["name"], "main_shap": -main["cost"]})
+    negated = F.transform("shares", lambda share: -share).alias("negated")
+    main = F.array_min(F.arrays_zip(negated, F.lit(list(FEATURES)).alias("name")))
+    return picks.withColumn("shares", shares).withColumns({"main_feature": main["name"], "main_shap": -main["negated"]})

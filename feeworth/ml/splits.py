@@ -24,6 +24,7 @@ def ordered_split(dataset: DataFrame, order: Sequence[str], share: float = TRAIN
 
 
 def is_training_row() -> Column:
+    """After `ordered_split`: whether the row may be used for fitting."""
     return F.col("split") == "train"
 
 

@@ -26,6 +26,7 @@ class SavedModel:
         self.versions = VersionedFolder(spark, root)
 
     def save(self, model: PipelineModel) -> None:
+        """Save a fitted pipeline in place of the earlier model."""
         def write(folder: str) -> None:
             model.save(f"{folder}/{PIPELINE}")
             classifier = model.stages[-1]
@@ -46,9 +47,11 @@ class SavedModel:
         self.versions.publish(write, "model")
 
     def load(self) -> PipelineModel:
+        """The saved pipeline."""
         return PipelineModel.load(f"{self.versions.current().path}/{PIPELINE}")
 
     def trees(self) -> DataFrame:
+        """The saved trees of a boosted model."""
         return read_input(self.spark, self.versions.current().path, TREES)
 
 
@@ -72,8 +75,6 @@ def _tree_table(saved_nodes: DataFrame, tree_weights: list[float]) -> DataFrame:
         F.when(~is_split, 2 * F.get(F.lit(tree_weights), "treeID") * node["prediction"]).alias("leaf_value"),
         node["rawCount"].alias("cover"),
     )
-    return (
-        saved_nodes.select(F.col("treeID").cast("bigint").alias("tree_no"), node["id"].alias("id"), converted.alias("node"))
-        .groupBy("tree_no")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "node")))["node"].alias("nodes"))
-    )
+    tree_no = F.col("treeID").cast("bigint").alias("tree_no")
+    numbered = saved_nodes.select(tree_no, "nodeData.id", converted.alias("node"))
+    return numbered.groupBy("tree_no").agg(F.sort_array(F.collect_list(F.struct("id", "node")))["node"].alias("nodes"))

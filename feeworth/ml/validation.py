@@ -60,7 +60,8 @@ def walk_forward_scores(dataset: DataFrame, **settings: object) -> DataFrame:
         training = TrainingSet.of(known.where(F.col("nav_date") < datetime.date(year - 1, 10, 1)))
         if training is None:
             return nothing
-        scored = with_predictions(fit_classifier(BOOSTED, training, **settings), known.where(F.col("test_year") == year))
+        model = fit_classifier(BOOSTED, training, **settings)
+        scored = with_predictions(model, known.where(F.col("test_year") == year))
         return scored.withColumns({"train_rows": F.lit(training.size), "outcome": F.col(LABEL)}).select(nothing.columns)
 
     years = known.agg(F.collect_set("test_year")).first()[0]

@@ -50,7 +50,8 @@ def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring blocks until their shares of positives strictly rise. Compares in whole numbers."""
     blocks = blocks.sort_values("prediction_prob")
     pooled: list[tuple[int, int, int, int]] = []
-    for first, (rows, positives, last_slice) in enumerate(blocks[["row_count", "positives", "last_slice"]].values.tolist()):
+    counts = blocks[["row_count", "positives", "last_slice"]].to_numpy().tolist()
+    for first, (rows, positives, last_slice) in enumerate(counts):
         while pooled and pooled[-1][2] * rows >= positives * pooled[-1][1]:
             first, earlier_rows, earlier_positives, _ = pooled.pop()
             rows, positives = rows + earlier_rows, positives + earlier_positives

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.schemas import LABEL
+from feeworth.schemas import DATASET_KEY, LABEL
 
 
 def _line_up(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,7 +31,7 @@ def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(old_label != new_label, "relabelled")
         .otherwise("same_label")
     )
-    return _line_up(old, new, ["schemecode", "quarter"]).select(
+    return _line_up(old, new, DATASET_KEY).select(
         "schemecode",
         "quarter",
         change.alias("change_type"),

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.session import materialize
+from feeworth.session import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _without_loops(edges)
     while not merges or not edges.isEmpty():
-        merge = materialize(_merge_neighbours(edges, seed=len(merges)))
+        merge = materialize_as_table(_merge_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             # Both sides are stored, so Spark's skew handling can split the edges of a hub.
@@ -33,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merge in reversed(merges):
         followed = merge.join(components.toDF("component", "merged"), "component", "left")
-        components = materialize(followed.select("node", F.coalesce("merged", "component").alias("component")))
+        components = materialize_as_table(followed.selectExpr("node", "coalesce(merged, component) AS component"))
     return components
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize_as_table(proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

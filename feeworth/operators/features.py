@@ -6,9 +6,7 @@ Returns are taken before that join, and windows count the rows left after it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import simple_return
@@ -87,25 +85,23 @@ def current_risk(incoming: DataFrame, stored: DataFrame, risk: RiskSettings = DE
     `stored` holds earlier results of this function. Their `recent` array, the window's prices and the
     one before, is all that is needed: prices are never withdrawn, so an older one cannot return to the window.
     """
-    # One row per scheme and a few array operations, since a daily batch touches nearly every scheme.
     arrivals = incoming.groupBy("schemecode").agg(F.collect_list(F.struct("nav_date", "record_id", "nav")).alias("new"))
-    offers = F.sort_array(F.coalesce(F.concat("new", "recent"), "new"), asc=False)
-    merged = arrivals.join(stored.select("schemecode", "recent"), "schemecode", "left")
+    newest_first = F.sort_array(F.coalesce(F.concat("new", "recent"), "new"), asc=False)
     winners = F.filter("offers", lambda price, at: ~price["nav_date"].eqNullSafe(F.get("offers", at - 1)["nav_date"]))
     returns = F.transform("recent", lambda price, at: simple_return(price["nav"], F.get("recent", at + 1)["nav"]))
 
-    def total(term: Callable[[Column], Column]) -> Column:
-        return F.when(F.size("returns") == risk.window, F.aggregate("returns", F.lit(0.0), lambda sum_, r: sum_ + term(r)))
-
-    is_constant = F.array_min("returns") == F.array_max("returns")
-    squares = total(lambda r: (r - F.col("mean_return")) ** 2)
+    total = F.aggregate("returns", F.lit(0.0), lambda so_far, value: so_far + value)
+    squares = F.aggregate("returns", F.lit(0.0), lambda so_far, value: so_far + (value - F.col("mean_return")) ** 2)
+    is_full = F.size("returns") == risk.window
+    variance = F.when(F.array_min("returns") == F.array_max("returns"), 0.0).otherwise(squares / (risk.window - 1))
     return (
-        merged.select("schemecode", offers.alias("offers"))
+        arrivals.join(stored.select("schemecode", "recent"), "schemecode", "left")
+        .select("schemecode", newest_first.alias("offers"))
         .withColumn("recent", F.slice(winners, 1, risk.window + 1))
         .withColumn("returns", F.array_compact(returns))
-        .withColumn("mean_return", total(lambda r: r) / risk.window)
-        .withColumn("volatility", F.sqrt(squares / (risk.window - 1)) * F.when(is_constant, 0).otherwise(1))
-        .withColumns({name: F.get("recent", 0)[name] for name in ("nav_date", "nav")})
+        .withColumn("mean_return", F.when(is_full, total / risk.window))
+        .withColumn("volatility", F.when(is_full, F.sqrt(variance)))
         .withColumn("sharpe", sharpe_ratio("mean_return", "volatility", risk))
+        .withColumns({name: F.get("recent", 0)[name] for name in ("nav_date", "nav")})
         .drop("offers", "returns")
     )

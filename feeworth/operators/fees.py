@@ -77,3 +77,21 @@ def commission_drag(twin_prices: DataFrame) -> DataFrame:
     per_year = DAYS_PER_YEAR / F.datediff("last_date", "first_date")
     drag = F.pow(F.try_divide("direct_growth", "regular_growth"), per_year) - 1
     return spans.where(F.col("shared_dates") >= 2).withColumn("annual_drag", drag)
+
+
+def drag_beside_filings(drag: DataFrame, history: DataFrame) -> DataFrame:
+    """Each pair's `commission_drag` beside its mean filed gap, over those days of its price span that have one."""
+    days = F.datediff(F.least("valid_to", "last_date"), F.greatest("valid_from", "first_date"))
+    filed_gap = F.sum(F.col("expense_gap") * days) / F.sum(days)
+    return (
+        drag.join(history.drop("direct_code"), "regular_code")
+        .where(days > 0)
+        .groupBy("regular_code", "direct_code")
+        .agg(
+            F.max(F.datediff("last_date", "first_date")).cast("bigint").alias("priced_days"),
+            F.sum(days).alias("filed_days"),
+            filed_gap.alias("filed_gap"),
+            F.max("annual_drag").alias("annual_drag"),
+            (F.max("annual_drag") - filed_gap).alias("unexplained_drag"),
+        )
+    )

@@ -25,9 +25,9 @@ def benchmark_series(quotes: DataFrame) -> DataFrame:
 
     Any other close that is not a number fails the query: every scheme's beta would rest on it.
     """
-    days = quotes.dropna(subset="trade_date").groupBy("trade_date").agg(F.max_by("close_text", "line_no").alias("text"))
+    days = quotes.where("trade_date IS NOT NULL").groupBy("trade_date").agg(F.expr("max_by(close_text, line_no) text"))
     digits = without_separators("text")
-    complaint = F.format_string("Benchmark close '%s' on %s is not a number.", "text", F.col("trade_date").cast("string"))
+    complaint = F.concat(F.lit("Benchmark close '"), "text", F.lit("' on "), "trade_date", F.lit(" is not a number."))
     close = F.when(digits != "", F.coalesce(parse_decimal(digits), F.raise_error(complaint)))
     closes = days.select("trade_date", close.alias("close_value"), (digits == "").alias("was_blank"))
     return _with_returns(closes, Window.orderBy("trade_date"), "benchmark_return")

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.names import fund_house
 from feeworth.functions.numeric import simple_return, varies
+from feeworth.functions.periods import label_start
 from feeworth.functions.risk import DEFAULT_RISK
 from feeworth.operators.balance import salted_join
 from feeworth.operators.indexes import join_by_date
 from feeworth.operators.prices import by_scheme, in_adjacent_quarter, quarter_ends
 from feeworth.operators.ranking import running_totals, with_decile
-from feeworth.schemas import FEATURES, LABEL
+from feeworth.schemas import DATASET_KEY, FEATURES, LABEL
 from feeworth.session import materialize
 
 OVERALL = "ALL"
 QUARTERS_PER_YEAR = 4
+TRIED_GAPS = (0.0, 0.005, 0.01, 0.015, 0.02)
 CORRELATED_COLUMNS = (*(name for name in FEATURES if name != "expense_gap"), "future_net_alpha")
 
 
@@ -77,6 +79,34 @@ def quarter_labels(prices: DataFrame, benchmark: DataFrame, expense_gap: float =
     )
 
 
+def label_overlap(dataset: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Per quarter, how the dataset's one-day label compares with that of `quarter_labels`, where both are known."""
+    by_day, by_quarter = F.col(LABEL) == 1, F.col("next_quarter_justified") == 1
+    both = dataset.join(quarters, list(DATASET_KEY)).dropna(subset=["future_net_alpha", "next_quarter_justified"])
+    return both.groupBy("quarter").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(by_day & by_quarter).alias("both_justified"),
+        F.count_if(by_day & ~by_quarter).alias("only_by_day"),
+        F.count_if(~by_day & by_quarter).alias("only_by_quarter"),
+        F.avg((by_day == by_quarter).cast("int")).alias("agreement"),
+    )
+
+
+def gap_sensitivity(quarters: DataFrame, gaps: Sequence[float] = TRIED_GAPS) -> DataFrame:
+    """From `quarter_labels`, per year and assumed gap, the share of quarters whose lead over the index paid for it."""
+    leads = quarters.select(
+        F.year(label_start("quarter")).alias("year"),
+        (F.col("fund_return") - F.col("index_return")).alias("lead"),
+        F.explode(F.lit([float(gap) for gap in gaps])).alias("expense_gap"),
+    )
+    covers = F.col("lead") - F.col("expense_gap") / QUARTERS_PER_YEAR > 0
+    return (
+        leads.dropna()
+        .groupBy("year", "expense_gap")
+        .agg(F.count("*").alias("row_count"), F.avg(covers.cast("int")).alias("justified_share"))
+    )
+
+
 def decile_lift(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The share of positive labels in each decile of each feature, against that of the whole dataset."""
     values = (
@@ -102,8 +132,8 @@ def decile_lift(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataF
 
 def column_correlations(dataset: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson correlation of every two columns, over the rows that have both; null if either is constant."""
-    names = list(combinations(sorted(columns), 2))
-    pairs = F.array(*[F.expr(f"struct('{a}' AS column_a, '{b}' AS column_b, `{a}` AS a, `{b}` AS b)") for a, b in names])
+    pair = "struct('{0}' AS column_a, '{1}' AS column_b, `{0}` AS a, `{1}` AS b)"
+    pairs = F.array(*[F.expr(pair.format(*names)) for names in combinations(sorted(columns), 2)])
 
     # One row of nulls gives every pair a result even when the dataset is empty.
     blank = dataset.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None).alias(name) for name in columns])

@@ -19,14 +19,17 @@ DECISION_THRESHOLD = 0.5
 
 
 def has_score() -> Column:
+    """Whether the score is a probability. Null and NaN are not."""
     return F.col("prediction_prob").between(0, 1)
 
 
 def has_outcome() -> Column:
+    """Whether the true class is known."""
     return F.col("outcome").isin(0, 1)
 
 
 def predicted_class() -> Column:
+    """1 above the decision threshold, and 0 at or below it."""
     return (F.col("prediction_prob") > DECISION_THRESHOLD).cast("int")
 
 

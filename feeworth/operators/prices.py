@@ -22,6 +22,7 @@ ENTRY_ORDER = ("nav_date", "entry_no")
 
 
 def by_scheme(order: Sequence[str] = DATE_ORDER) -> WindowSpec:
+    """Each scheme's rows in the given order. Not for the raw feed, in which a scheme has no bound."""
     return Window.partitionBy("schemecode").orderBy(*order)
 
 

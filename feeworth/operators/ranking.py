@@ -17,6 +17,7 @@ from feeworth.operators.balance import broadcast_if_small
 from feeworth.session import materialize
 
 TOP_SHARE = 0.1
+PREVIEW_ROWS = 5
 
 
 def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -26,7 +27,8 @@ def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     retried task must see the same ones.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.selectExpr("*", "spark_partition_id() slice_no", "monotonically_increasing_id() serial"))
+    numbers = {"slice_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(numbers))
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -74,6 +76,11 @@ def in_leading_share(share: float = TOP_SHARE, at_least: int = 0) -> Column:
     return F.col("position") <= F.greatest(share_of("group_size", share), F.lit(at_least))
 
 
+def preview(rows: DataFrame, order: Sequence[ColumnOrName], count: int = PREVIEW_ROWS) -> DataFrame:
+    """The first few rows under `order`. Each task keeps only its own first few, so nothing is sorted in full."""
+    return rows.orderBy(*order).limit(count)
+
+
 def with_decile(value_counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `decile`, 1 to 10, to one row per distinct value with its `row_count`.
 

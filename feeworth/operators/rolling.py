@@ -77,7 +77,8 @@ def _pooled_moments(width: int, lag: int, with_covariance: bool) -> list[Column]
         return (weighted(name) + step("mean") * step(other_mean) * head_rows * tail_rows / width) / (width - 1)
 
     is_constant = (weighted("variance") == 0) & (step("value") == 0)
-    results = {"mean": weighted("mean") / width, "variance": F.when(is_constant, 0.0).otherwise(pooled("variance", "mean"))}
+    variance = F.when(is_constant, 0.0).otherwise(pooled("variance", "mean"))
+    results = {"mean": weighted("mean") / width, "variance": variance}
     if with_covariance:
         results["covariance"] = pooled("covariance", "y_mean")
     return [F.when(is_full, result).alias(name) for name, result in results.items()]

@@ -69,11 +69,11 @@ def estimated_auc(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     tied = ascending.rangeBetween(Window.currentRow, Window.currentRow)
     beaten = F.count_if(~is_positive).over(ascending) - F.count_if(~is_positive).over(tied) / 2
     positives, negatives = (F.max(F.when(side, F.col("rows")).otherwise(0)) for side in (is_positive, ~is_positive))
-    area = F.avg(F.when(is_positive, F.col("beaten"))) / AUC_QUANTILES
+    area = F.when(negatives > 0, F.avg(F.when(is_positive, F.col("beaten"))) / AUC_QUANTILES)
     return (
         stand_ins.withColumn("beaten", beaten)
         .groupBy(*by)
-        .agg(positives.alias("positives"), negatives.alias("negatives"), F.when(negatives > 0, area).alias("approx_auc"))
+        .agg(positives.alias("positives"), negatives.alias("negatives"), area.alias("approx_auc"))
     )
 
 

@@ -129,7 +129,8 @@ def _segments(panel: DataFrame, order: Sequence[str], risk: RiskSettings) -> Dat
         ],
         "covar_pop(daily_return, benchmark_return) AS covariance",
     ]
-    return panel.withColumns(ahead | own_values).groupBy("schemecode", "quarter_start", *ahead).agg(*map(F.expr, summaries))
+    runs = panel.withColumns(ahead | own_values).groupBy("schemecode", "quarter_start", *ahead)
+    return runs.agg(*map(F.expr, summaries))
 
 
 def _window_members(segments: DataFrame, window: int) -> DataFrame:
@@ -183,4 +184,5 @@ def _pool(members: DataFrame, window: int) -> DataFrame:
         "beta": f"try_divide({covariance('fund', 'market', 'covariance')}, {variance('market')})",
         "information_ratio": f"try_divide({mean('excess')}, sqrt({variance('excess')}))",
     }
-    return windowed.groupBy("schemecode", "earlier_rows").agg(*[F.expr(f"{x} AS {name}") for name, x in figures.items()])
+    snapshots = windowed.groupBy("schemecode", "earlier_rows")
+    return snapshots.agg(*[F.expr(f"{formula} AS {name}") for name, formula in figures.items()])

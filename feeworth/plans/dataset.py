@@ -25,6 +25,16 @@ def whole_quarter_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return labels.quarter_labels(data.prices(), data.benchmark())
 
 
+def label_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often the one-day label that the models learn agrees with the whole-quarter label."""
+    return labels.label_overlap(FundData(spark, input_dir).dataset(), whole_quarter_labels(spark, input_dir))
+
+
+def expense_gap_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the yearly share of quarters that earned the commission changes as it goes from 0% to 2%."""
+    return labels.gap_sensitivity(whole_quarter_labels(spark, input_dir))
+
+
 def label_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """How balanced the two labels are, per quarter and overall."""
     return labels.label_shares(FundData(spark, input_dir).dataset())
@@ -68,6 +78,6 @@ def current_fund_shortlist(spark: SparkSession, input_dir: str) -> DataFrame:
     trees, universe = data.trees(), materialize(data.universe())
     regular_plans = pair_plans(universe).select(F.col("regular_code").alias("schemecode"), "direct_code")
     candidates = regular_plans.join(universe.select("schemecode", "schemename"), "schemecode")
-    return explain.shortlist(data.dataset(), candidates, trees).select(
-        "schemecode", "quarter", "pick_rank", "schemename", "direct_code", "prediction_prob", "main_feature", "main_shap"
-    )
+    picks = explain.shortlist(data.dataset(), candidates, trees)
+    identity = ["schemecode", "quarter", "pick_rank", "schemename", "direct_code"]
+    return picks.select(*identity, "prediction_prob", "main_feature", "main_shap")

@@ -28,6 +28,14 @@ def realised_commission_drag(spark: SparkSession, input_dir: str) -> DataFrame:
     return fees.commission_drag(FundData(spark, input_dir).twin_prices())
 
 
+def reconcile_fee_drag(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The part of each regular plan's lag behind its twin that its filed fees do not explain."""
+    data = FundData(spark, input_dir)
+    pairs = materialize(data.pairs())
+    history = fees.gap_history(pairs, data.read("expense_ratios"))
+    return fees.drag_beside_filings(fees.commission_drag(data.twin_prices(pairs)), history)
+
+
 def investor_commission_cost(spark: SparkSession, input_dir: str) -> DataFrame:
     """The wealth that each investor gave up by paying into regular plans and not their direct twins."""
     data = FundData(spark, input_dir)

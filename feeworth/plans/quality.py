@@ -41,7 +41,7 @@ def point_in_time_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
 def reconcile_nav_sources(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per scheme, where the daily feed and the newest fetched history lack each other's days or disagree."""
     data = FundData(spark, input_dir)
-    fetched = payloads.good_entries(payloads.newest_usable(payloads.judge_fetches(data.read("nav_payloads"))))
+    fetched = payloads.good_entries(payloads.newest_usable(payloads.assess_fetches(data.read("nav_payloads"))))
     return quality.source_differences(data.read("nav_feed"), fetched)
 
 

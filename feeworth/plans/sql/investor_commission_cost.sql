@@ -1,6 +1,7 @@
 -- uses: stream_plan_price_ratio, due_instalments
 WITH shared AS (
-    SELECT *, arg_max(regular_nav, nav_date) OVER pair AS last_regular, arg_max(direct_nav, nav_date) OVER pair AS last_direct
+    SELECT *, arg_max(regular_nav, nav_date) OVER pair AS last_regular,
+           arg_max(direct_nav, nav_date) OVER pair AS last_direct
     FROM stream_plan_price_ratio
     WHERE regular_nav > 0 AND direct_nav > 0
     WINDOW pair AS (PARTITION BY regular_code)

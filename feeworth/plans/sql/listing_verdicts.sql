@@ -21,5 +21,6 @@ WITH screened AS (
     FROM screened
 )
 SELECT * EXCLUDE (rejection),
-       coalesce(rejection, if(count(*) OVER (PARTITION BY rejection, base_fund_name) > 1, 'kept', 'unpaired')) AS verdict
+       coalesce(rejection, if(count(*) OVER (PARTITION BY rejection, base_fund_name) > 1, 'kept', 'unpaired'))
+           AS verdict
 FROM deduplicated

@@ -19,6 +19,7 @@ _UNUSED_NULL_MARKER = "\uffff"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that keeps outer white space and doubles quotes, as other CSV tools expect."""
     return rows.write.format("csv").options(**_DIALECT)
 
 

@@ -12,11 +12,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 

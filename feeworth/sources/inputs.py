@@ -6,6 +6,7 @@ also be left as they came:
 * `catalog_pages/*.json`: one JSON array of schemes per file, in the order of the file names;
 * `scheme_catalog/*.json`: the same, standing for the catalogue itself;
 * `nav_payloads/**/<schemecode>.json`: one price history per file, the last path being the newest;
+* `nav_feed/**/*.csv`: plain price tables of one layout, with `schemecode`, `date` or `nav_date`, and `nav`;
 * `index_files/<index name>/*.csv`: index histories of any layout, the last path being the newest;
 * `index_quotes/*.csv`: the benchmark's history in any layout.
 """
@@ -29,6 +30,9 @@ LOOSELY_NAMED = {"scheme_catalog"}
 # Inputs that hold a whole document per row: small on disk, but slow to parse.
 DOCUMENTS = {"nav_payloads", "catalog_pages", "index_files"}
 
+# Every file's header is checked against the first one's, so parts with other columns fail instead of being misread.
+PLAIN_CSV = {"header": "true", "escape": '"', "enforceSchema": "false"}
+
 
 def input_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where the named input lies: as Parquet, as CSV or as a folder of downloads."""
@@ -44,7 +48,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named input, with its declared columns and types."""
     path, schema = input_path(spark, folder, name), INPUTS[name]
     if path.endswith(".csv"):
-        return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), schema)
+        return conform(spark.read.options(**PLAIN_CSV, multiLine="true").csv(path), schema)
     if not path.endswith(".parquet"):
         return _DOWNLOAD_READERS[name](spark, path)
     if name in LOOSELY_NAMED:
@@ -96,6 +100,15 @@ def _downloaded_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return conform(fetches, INPUTS["nav_payloads"])
 
 
+def _downloaded_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price tables as feed records, numbered in path order and published when their file was written."""
+    lines = spark.read.options(**PLAIN_CSV, pathGlobFilter="*.csv", recursiveFileLookup="true").csv(folder)
+    located = lines.selectExpr("*", "_metadata.file_path AS path", "_metadata.file_modification_time AS published_at")
+    prices = normalize_headers(located).withColumnRenamed("date", "nav_date")
+    typed = conform(prices, "path STRING, schemecode BIGINT, nav_date DATE, nav DOUBLE, published_at TIMESTAMP")
+    return conform(with_position(typed, typed.columns).withColumnRenamed("position", "record_id"), INPUTS["nav_feed"])
+
+
 def _downloaded_indexes(spark: SparkSession, folder: str) -> DataFrame:
     index_files = _whole_files(spark, folder, "*.csv", "file_id", "csv_text")
     parent_folder = F.element_at(F.split("path", "/"), -2)
@@ -110,6 +123,7 @@ _DOWNLOAD_READERS = {
     "catalog_pages": _downloaded_pages,
     "scheme_catalog": _downloaded_catalog,
     "nav_payloads": _downloaded_payloads,
+    "nav_feed": _downloaded_prices,
     "index_files": _downloaded_indexes,
     "index_quotes": _downloaded_benchmark,
 }

@@ -13,7 +13,7 @@ HTTP_OK = 200
 ENTRIES = "ARRAY<STRUCT<date: STRING, nav: STRING>>"
 
 
-def judge_fetches(payloads: DataFrame) -> DataFrame:
+def assess_fetches(payloads: DataFrame) -> DataFrame:
     """Add each fetch's raw `entries` and a `verdict`.
 
     The verdict is "failed" (bad status), "malformed" (not a JSON object), "no_data" (no `data`
@@ -39,11 +39,12 @@ def _document() -> Column:
 
 
 def is_usable() -> Column:
+    """After `assess_fetches`: whether the fetch has entries."""
     return F.col("verdict") == "usable"
 
 
 def newest_usable(fetches: DataFrame) -> DataFrame:
-    """Of the judged fetches, each scheme's usable one with the highest `fetch_id`.
+    """Of the assessed fetches, each scheme's usable one with the highest `fetch_id`.
 
     Older fetches lose before the shuffle, so a scheme fetched very often costs no more than another.
     """
@@ -77,7 +78,7 @@ def fetch_audit(payloads: DataFrame) -> DataFrame:
     entries = F.when(is_usable(), F.col("entries")).otherwise(F.array())
     dates = F.transform(entries, lambda at: F.when(parse_decimal(at["nav"]).isNotNull(), parse_price_date(at["date"])))
     counted = materialize(
-        evaluate_once(judge_fetches(payloads), good_dates=F.array_compact(dates)).select(
+        evaluate_once(assess_fetches(payloads), good_dates=F.array_compact(dates)).select(
             "fetch_id",
             "schemecode",
             "verdict",

@@ -16,12 +16,19 @@ SCHEMA = "nav_date DATE, nav DOUBLE, schemecode BIGINT, schemename STRING"
 
 # File systems limit names to 255 bytes and disagree on non-ASCII ones, so a folder carries a plain,
 # shortened form of the label. The scheme code at its start keeps it unique.
-_NOT_PORTABLE = r"[^A-Za-z0-9 _()&,-]"
+_NOT_PORTABLE = r"[^\w -]"
 _FOLDER_NAME_LENGTH = 160
 
 # A level of folders in between keeps any one folder small, and lets Spark list them with few tasks.
 _SHELVES = 100
 
+# A scheme stays in one file whatever the session's limit, and on a local disk it gets no hidden checksum file.
+_WRITE_OPTIONS = {
+    "maxRecordsPerFile": "0",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class SchemeFiles:
     """A set of per-scheme files, each alone in a folder `shelf=<last two digits of the code>/label=<file label>`."""
@@ -40,7 +47,7 @@ class SchemeFiles:
             .sortWithinPartitions(*folders, "nav_date", "entry_no")
             .select("nav_date", "nav", "schemecode", "schemename", *folders)
         )
-        self.versions.publish(csv_writer(rows).option("maxRecordsPerFile", 0).partitionBy(*folders).save, "csv")
+        self.versions.publish(csv_writer(rows).options(**_WRITE_OPTIONS).partitionBy(*folders).save, "csv")
 
     def read_all(self) -> DataFrame:
         """All files as one table."""
@@ -49,5 +56,5 @@ class SchemeFiles:
     def read_one(self, label: str) -> DataFrame:
         """The file of the scheme with this file label, without listing the others."""
         shelf = int(label.partition("_")[0]) % _SHELVES
-        folder = re.sub(_NOT_PORTABLE, "_", label)[:_FOLDER_NAME_LENGTH]
+        folder = re.sub(_NOT_PORTABLE, "_", label, flags=re.ASCII)[:_FOLDER_NAME_LENGTH]
         return csv_reader(self.spark, SCHEMA).load(f"{self.versions.current().path}/shelf={shelf}/label={folder}")

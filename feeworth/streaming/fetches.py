@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeworth.operators.balance import fill_cluster, task_count
+from feeworth.operators.balance import broadcast_if_small, fill_cluster
 from feeworth.schemas import INPUTS
 from feeworth.session import materialize, run_together
-from feeworth.sources.payloads import good_entries, is_usable, judge_fetches, newest_usable
+from feeworth.sources.payloads import assess_fetches, good_entries, is_usable
 from feeworth.sources.tables import AppendTable, KeyedTable
 from feeworth.streaming.runner import follow_input, process_backlog
 from feeworth.workspace import Workspace
@@ -30,16 +30,16 @@ def stream_payload_ingest(spark: SparkSession, input_dir: str, output_dir: str |
     usable_ids = AppendTable(spark, workspace.path("usable_fetches"), FETCH_IDS, _highest_ids)
 
     def replace_histories(fetches: DataFrame, batch: str) -> None:
-        usable_ids.append(fetches.where(is_usable()), batch)
-        winners = newest_usable(fetches).join(_highest_ids(usable_ids.read()), ["schemecode", "fetch_id"], "left_semi")
-        entries = good_entries(winners.repartition(task_count(winners), "schemecode"))
+        arrived = usable_ids.append(fetches.where(is_usable()), batch)
+        highest = broadcast_if_small(_highest_ids(usable_ids.read()).join(arrived, "fetch_id", "left_semi"))
+        winners = fetches.join(highest, "fetch_id", "left_semi").select("schemecode", "fetch_id", "entries")
         erasures = winners.select("schemecode", F.lit(True).alias(KeyedTable.DELETED))
-        changes = entries.withColumn(KeyedTable.DELETED, F.lit(False)).unionByName(erasures, allowMissingColumns=True)
-        prices.upsert(changes, batch)
+        entries = good_entries(winners).withColumn(KeyedTable.DELETED, F.lit(False))
+        prices.upsert(entries.unionByName(erasures, allowMissingColumns=True), batch)
 
     def apply_batch(payloads: DataFrame, batch: str) -> None:
-        judged = judge_fetches(fill_cluster(payloads))
-        fetches = materialize(judged.withColumn("payload", F.when(~is_usable(), F.col("payload"))))
+        assessed = assess_fetches(fill_cluster(payloads))
+        fetches = materialize(assessed.withColumn("payload", F.when(~is_usable(), F.col("payload"))))
         rejected = fetches.where(~is_usable())
         run_together(spark, [partial(replace_histories, fetches, batch), partial(quarantine.append, rejected, batch)])
 

@@ -111,7 +111,7 @@ def stream_fund_scores(
 
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
         touched = seen.append(deliveries.where(is_usable_record()), batch).select("schemecode").distinct()
-        prices = latest_prices(seen.read(), touched)
+        prices = latest_prices(seen.read(), broadcast_if_small(touched))
         latest = (
             model_dataset(build_panel(with_daily_return(prices), benchmark))
             .withColumn("is_latest", F.lead("nav_date").over(by_scheme()).isNull())

@@ -15,6 +15,7 @@ from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
 
 MIN_BATCHES = 3
+MIN_LANDING_FILES = 12
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -22,7 +23,7 @@ def follow_input(workspace: Workspace, name: str) -> DataFrame:
     """The named input as a stream with its declared schema. A backlog is taken in several batches."""
     spark, folder = workspace.spark, _landing_folder(workspace, name)
     backlog = files.count_data_files(spark, folder)
-    files_per_batch = min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(backlog / MIN_BATCHES), MAX_FILES_PER_BATCH) if backlog > 2 * MIN_BATCHES else 1
     return spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -36,10 +37,10 @@ def _landing_folder(workspace: Workspace, name: str) -> str:
     state = workspace.fingerprint([name])
     if not copies.live():
         rows = workspace.read(name)
-        rows_per_file = math.ceil(rows.count() / MIN_BATCHES)
+        rows_per_file = math.ceil(rows.count() / MIN_LANDING_FILES)
         copies.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet, "parquet", state)
     if copies.current().tag != state:
-        raise InputError(f"{path} changed after streaming began. Deliver new rows as new files in a folder of that name.")
+        raise InputError(f"{path} changed after streaming began. To keep adding rows, make it a folder of files.")
     return copies.current().path
 
 

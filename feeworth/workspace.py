@@ -7,21 +7,23 @@ import hashlib
 import io
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feeworth.data import FundData
 from feeworth.ml.store import SavedModel
-from feeworth.session import scratch_folder
+from feeworth.session import run_together, scratch_folder
 from feeworth.sources import files
 from feeworth.sources.inputs import input_path
 from feeworth.sources.tables import Table
 from feeworth.sources.versions import VersionedFolder
 
+MODELS_FOLDER = "models"
 MAX_REPORT_ROWS = 1_000
 
-log = logging.getLogger("feeworth")
+log = logging.getLogger(__name__)
 
 
 class Workspace(FundData):
@@ -32,13 +34,20 @@ class Workspace(FundData):
         self.output_dir = (output_dir or scratch_folder(spark)).rstrip("/")
 
     def path(self, name: str) -> str:
+        """The place of a named output."""
         return f"{self.output_dir}/{name}"
 
+    def versions(self, name: str) -> VersionedFolder:
+        """The successive writes of a named output."""
+        return VersionedFolder(self.spark, self.path(name))
+
     def table(self, name: str, schema: StructType | str) -> Table:
+        """The named output table, written or not."""
         return Table(self.spark, self.path(name), schema)
 
     def model(self, name: str) -> SavedModel:
-        return SavedModel(self.spark, self.path(f"models/{name}"))
+        """The named saved model, written or not."""
+        return SavedModel(self.spark, self.path(f"{MODELS_FOLDER}/{name}"))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace the named table with `rows`, and return them as read back."""
@@ -56,9 +65,13 @@ class Workspace(FundData):
         text = io.StringIO()
         csv.writer(text, lineterminator="\n").writerows([summary.columns, *rows])
         log.info("%s\n%s", title, text.getvalue())
-        reports = VersionedFolder(self.spark, self.path(f"reports/{title}"))
+        reports = self.versions(f"reports/{title}")
         reports.publish(lambda folder: files.write_text(self.spark, f"{folder}/{title}.csv", text.getvalue()), "csv")
 
+    def report_all(self, **summaries: DataFrame) -> None:
+        """Report several summaries side by side, each under the title of its keyword."""
+        run_together(self.spark, [partial(self.report, *summary) for summary in summaries.items()])
+
     def fingerprint(self, inputs: Sequence[str], context: str = "") -> str:
         """A short tag that changes when the files of the named inputs, or `context`, change."""
         states = [files.fingerprint(self.spark, input_path(self.spark, self.input_dir, name)) for name in inputs]

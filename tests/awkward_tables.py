@@ -158,7 +158,8 @@ def history_payload(history: dict[datetime.date, float], *extra: object) -> str:
 
 def nav_payloads() -> list[tuple]:
     histories = scheme_histories()
-    odd_navs = ["N.A.", "NaN", "12d", "1,024.50", "", None, "Infinity", "1e999", "0x10", " 7.5 ", "+1e1", ".5", "5.", 8.25]
+    odd_navs = ["N.A.", "NaN", "12d", "1,024.50", "", None, "Infinity", "1e999", "0x10"]
+    odd_navs += [" 7.5 ", "+1e1", ".5", "5.", 8.25]
     odd_dates = ["31-02-2020", "29-02-1500", "2020-01-02", "01/02/2020", "1-2-20", " 1-2-2020", "", None, "1-2-2020"]
     odd_entries = [
         *[{"date": f"{at}-12-2019", "nav": nav} for at, nav in enumerate(odd_navs, start=1)],
@@ -191,7 +192,7 @@ def index_files() -> list[tuple]:
     return numbered(
         [
             ("Broad", "Date,Open,Close\n" + lines(1, "{},1,{}\n", WEEKDAYS[:400])),
-            ("Broad", '\ufeff"Trade Date" ,"PRICE "\r\n\r\n' + lines(21, '"{:%m/%d/%Y}","{:,.2f}"\r\n', WEEKDAYS[390:])),
+            ("Broad", '\ufeff"A Date" ,"PRICE "\r\n\r\n' + lines(21, '"{:%m/%d/%Y}","{:,.2f}"\r\n', WEEKDAYS[390:])),
             ("Broad", f"Date,Close\n{WEEKDAYS[5]},1\n{WEEKDAYS[5]},\n{WEEKDAYS[0]}\n{WEEKDAYS[9]},0"),
             ("broad", 'Closing Price,Note,Price Date\n' + lines(5, '{1},"a, ""b""",{0:%d-%b-%Y}\n', WEEKDAYS).upper()),
             ("Flat", "Date,Close\n" + lines(0, "{},100\n", WEEKDAYS)),

@@ -48,7 +48,7 @@ def assert_is_isotonic_fit(calibrated):
 
 def test_metrics_of_a_case_worked_by_hand(spark):
     judged = frame(spark, [("m", 1, 0.9, 1), ("m", 2, 0.6, 0), ("m", 3, 0.6, 1), ("m", 4, 0.2, 0)], JUDGED)
-    assert rows_of(metrics.confusion_metrics(judged), "accuracy", "precision", "recall", "f1") == [(0.75, 2 / 3, 1, 0.8)]
+    assert rows_of(metrics.confusion_metrics(judged)) == [("m", 2, 1, 0, 1, 0.75, 2 / 3, 1, 0.8)]
     assert rows_of(metrics.roc_auc(judged), "roc_auc") == [(0.875,)]
     assert rows_of(metrics.top_precision(judged, ["schemecode"]), "precision_top_decile") == [(None,)]
 
@@ -62,7 +62,7 @@ def test_calibration_of_the_log(spark, folder):
 @pytest.mark.usefixtures("scattered")
 def test_calibration_pools_across_slices_and_merge_levels(spark):
     draw = random.Random(2)
-    chances = {"rising": lambda p: p, "falling": lambda p: 1 - p, "humped": lambda p: 4 * p * (1 - p), "none": lambda p: 0}
+    chances = {"up": lambda p: p, "down": lambda p: 1 - p, "humped": lambda p: 4 * p * (1 - p), "none": lambda p: 0}
     scores = [round(draw.random(), 2) for _ in range(300)]
     rows = [(name, 1, p, int(draw.random() < chance(p))) for name, chance in chances.items() for p in scores]
     assert_is_isotonic_fit(calibrate_scores(frame(spark, rows, JUDGED), slices_per_merge=2))

@@ -61,7 +61,8 @@ def test_attributions_are_shapley_values(spark, folder, expected):
 
 def test_ranking_is_by_mean_absolute_attribution(spark, folder, expected, tmp_path):
     means = expected.shap_value.abs().groupby(expected.feature).mean().sort_values(ascending=False)
-    ranking = rows_of(scoring.explain_saved_model(spark, folder, str(tmp_path)), "importance_rank", "feature", "mean_abs_shap")
+    explained = scoring.explain_saved_model(spark, folder, str(tmp_path))
+    ranking = rows_of(explained, "importance_rank", "feature", "mean_abs_shap")
     assert ranking == [(at, name, pytest.approx(mean)) for at, (name, mean) in enumerate(means.items(), start=1)]
 
     (written,) = tmp_path.glob("feature_ranking/*/*.csv")
@@ -87,11 +88,11 @@ def test_shortlist_names_the_best_regular_plans_and_their_main_reason(spark, fol
     picks = candidates.sort_values(["prediction_prob", "schemecode"], ascending=[False, True])
     picks = picks.head(max(1, len(candidates) // 10))
     reasons = expected.sort_values(["shap_value", "feature"], ascending=[False, True]).drop_duplicates(KEY)
-    assert len(picks)
-    assert sorted(current_fund_shortlist(spark, folder).collect(), key=lambda row: row.pick_rank) == [
-        pytest.approx((p.schemecode, p.quarter, at, p.schemename, p.direct_code, p.prediction_prob, p.feature, p.shap_value))
-        for at, p in enumerate(picks.merge(reasons).itertuples(), start=1)
-    ]
+    listed = picks.merge(reasons).assign(pick_rank=range(1, len(picks) + 1))
+    listed = listed[[*KEY, "pick_rank", "schemename", "direct_code", "prediction_prob", "feature", "shap_value"]]
+    found = current_fund_shortlist(spark, folder).orderBy("pick_rank").collect()
+    assert found
+    assert [list(row) for row in found] == [pytest.approx(row) for row in listed.values.tolist()]
 
 
 def leaf(value, cover=1):
@@ -101,7 +102,8 @@ def leaf(value, cover=1):
 def test_rows_at_a_threshold_or_without_a_value_go_right_and_unused_features_get_zero(spark):
     trees = load_trees(frame(spark, [(0, [("beta", 1.0, 1, 2, None, 4), leaf(-1.0, 0), leaf(2.0, 4)])], "saved_trees"))
     rows = frame(spark, [[value] * 8 for value in (0.5, 1.0, None)], ", ".join(f"{name} DOUBLE" for name in FEATURES))
-    assert rows_of(with_scores(rows, trees), "beta", "log_odds", "prediction") == [(None, 2, 1), (0.5, -1, 0), (1, 2, 1)]
+    scored = with_scores(rows, trees)
+    assert rows_of(scored, "beta", "log_odds", "prediction") == [(None, 2, 1), (0.5, -1, 0), (1, 2, 1)]
     assert rows_of(attributions(rows, trees, keep=[]).where("shap_value != 0")) == [("beta", 0.5, -3, 2)]
 
 

@@ -118,6 +118,7 @@ def test_universe_refresh_replaces_the_universe_and_lists_newcomers(folders, inp
 
 def test_dataset_job_writes_csv_and_reports_label_shares(folders, out):
     assert feed.build_model_dataset(*folders).count() == len(newest_csv(out / "model_dataset"))
+    assert len(newest_csv(out / "reports/dataset_preview")) == 5
     assert sum(float(row["share"]) for row in newest_csv(out / "reports/label_shares")) == pytest.approx(1)
 
 
@@ -149,7 +150,10 @@ def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(fo
     for _ in range(2):
         assert_same_rows(feed.refresh_model_dataset(*folders), expected)
 
-    corrections = [(10**6, 13, day("2021-05-05"), 0.0, instant("2023-02-01")), (10**7, 6, None, 1.0, instant("2024-02-01"))]
+    corrections = [
+        (10**6, 13, day("2021-05-05"), 0.0, instant("2023-02-01")),
+        (10**7, 6, None, 1.0, instant("2024-02-01")),
+    ]
     changes = {"nav_feed": awkward_tables.nav_feed() + corrections, "index_quotes": awkward_tables.index_quotes()[30:]}
     for name, rows in changes.items():
         write_input(inputs, name, rows)
@@ -163,8 +167,9 @@ def test_chain_repeats_only_unfinished_or_outdated_stages(folders, inputs, out):
         study.model_dataset_from_payloads(*folders)
     assert times_written(out, *tables) == [1, 0, 0]
 
+    expected = stated_result("model_dataset_from_payloads", inputs)
     for _ in range(2):
-        assert_same_rows(study.model_dataset_from_payloads(*folders), stated_result("model_dataset_from_payloads", inputs))
+        assert_same_rows(study.model_dataset_from_payloads(*folders), expected)
         assert times_written(out, *tables) == [1, 1, 1]
 
     study.model_dataset_from_payloads(*folders, stage="master")
@@ -175,7 +180,11 @@ def test_chain_repeats_only_unfinished_or_outdated_stages(folders, inputs, out):
     write_input(inputs, "index_quotes", awkward_tables.index_quotes()[30:])
     study.model_dataset_from_payloads(*folders)
     assert times_written(out, *tables) == [1, 2, 3]
-    with pytest.raises(ValueError, match="choose from universe, master, dataset"):
+
+    catalog.refresh_fund_universe(*folders)
+    study.model_dataset_from_payloads(*folders)
+    assert times_written(out, *tables) == [3, 3, 4]
+    with pytest.raises(InputError, match="choose from universe, master, dataset"):
         study.model_dataset_from_payloads(*folders, stage="train")
 
 
@@ -195,7 +204,8 @@ def test_study_reports_counts_models_features_and_backtest(spark, medium_dir, ou
 
     assert all(0 <= learned["roc_auc", name] <= 1 for name in SETTINGS)
     assert min(learned["mean_abs_shap", name] for name in FEATURES) == learned["mean_abs_shap", "expense_gap"] == 0
-    assert times_written(out, "feature_ranking", "backtest_results", *[f"models/{name}" for name in SETTINGS]) == [1] * 5
+    models = [f"models/{name}" for name in SETTINGS]
+    assert times_written(out, "feature_ranking", "backtest_results", *models) == [1] * 5
 
 
 def test_study_reports_only_counts_when_nothing_can_be_learnt(folders, inputs):

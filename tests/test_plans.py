@@ -20,7 +20,8 @@ def plan_of(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    with spark_settings(spark, settings):
         yield explain
 
 
@@ -59,13 +60,11 @@ def test_feed_scan_is_pruned_and_filtered(spark, small_dir, plan_of):
 
 
 def test_a_payload_is_parsed_in_one_place_only(spark, small_dir, plan_of):
-    fetches = payloads.judge_fetches(FundData(spark, small_dir).read("nav_payloads"))
+    fetches = payloads.assess_fetches(FundData(spark, small_dir).read("nav_payloads"))
     plan = plan_of(payloads.good_entries(payloads.newest_usable(fetches)))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
-@pytest.mark.parametrize(
-    "analysis", [portfolios.sip_holdings_value, portfolios.investor_quarterly_returns]
-)
+@pytest.mark.parametrize("analysis", [portfolios.sip_holdings_value, portfolios.investor_quarterly_returns])
 def test_mandates_meet_their_scheme_under_a_salt(spark, small_dir, plan_of, analysis):
     assert ["schemecode", "salt"] in shuffle_keys(plan_of(analysis(spark, small_dir)))

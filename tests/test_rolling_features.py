@@ -80,7 +80,8 @@ def test_a_fund_with_twice_the_market_return_has_beta_two_and_no_alpha(spark):
 def test_rows_without_a_future_can_be_dropped(spark):
     panel = panel_of(spark, {1: walk(1, DAYS)})
     kept, strict = (model_dataset(panel, risk=SHORT, require_future=required) for required in (False, True))
-    assert rows_of(kept.exceptAll(strict), "nav_date", "future_net_alpha", "commission_justified") == [(DAYS[-1], None, 0)]
+    dropped = kept.exceptAll(strict)
+    assert rows_of(dropped, "nav_date", "future_net_alpha", "commission_justified") == [(DAYS[-1], None, 0)]
 
 
 def test_expense_gap_may_be_a_column(spark):

@@ -34,8 +34,8 @@ def write_files(folder, texts):
 def test_any_text_and_number_survives_a_table(spark, tmp_path, file_format):
     rows = [(at, text, 0.1 * 10 ** (40 - 9 * at), day("2021-03-04")) for at, text in enumerate(ODD_TEXTS)]
     schema = f"{PAIRS}, amount DOUBLE, due DATE"
-    stored = Table(spark, str(tmp_path), schema).replace(frame(spark, [*rows, (99, "", None, None)], schema), file_format)
-    assert rows_of(stored) == [*rows, (99, "", None, None)]
+    rows.append((99, "", None, None))
+    assert rows_of(Table(spark, str(tmp_path), schema).replace(frame(spark, rows, schema), file_format)) == rows
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -111,7 +111,10 @@ def test_missing_inputs_and_columns_are_named(spark, tmp_path):
 
 
 def test_catalogue_pages_may_be_a_folder_of_files(spark, tmp_path):
-    pages = {"catalog_pages/b.json": '[{"schemeCode": 2},\n{"schemeCode": 3}]', "catalog_pages/a.json": '\ufeff[{"isin": "X"}]'}
+    pages = {
+        "catalog_pages/b.json": '[{"schemeCode": 2},\n{"schemeCode": 3}]',
+        "catalog_pages/a.json": '\ufeff[{"isin": "X"}]',
+    }
     write_files(tmp_path, pages)
     entries = ingest_catalog_json(spark, str(tmp_path))
     assert rows_of(entries, "page_id", "entry_no", "schemecode") == [(1, 0, None), (2, 0, 2), (2, 1, 3)]
@@ -133,6 +136,15 @@ def test_master_table_from_plain_downloads(spark, tmp_path):
     assert rows_of(master, "schemecode", "nav", "daily_return") == [(1, 10.0, None), (1, 15.0, 0.5)]
 
 
+def test_plain_price_tables_stand_in_for_the_feed(spark, tmp_path):
+    tables = {
+        "nav_feed/a.csv": 'Date,NAV,schemecode,schemename\n2021-01-05,3,7,"A, B"\n2021-01-04,2,7,"A, B"\n',
+        "nav_feed/b.csv": "Date,NAV,schemecode,schemename\n2021-01-05,2.5,7,\n2021-01-04,,7,\n",
+    }
+    write_files(tmp_path, tables)
+    assert rows_of(FundData(spark, str(tmp_path)).returns(), "nav", "daily_return") == [(2, None), (2.5, 0.25)]
+
+
 def test_index_files_may_be_a_folder_and_rejections_are_listed(spark, tmp_path):
     texts = {
         "index_files/Broad 50/2020.csv": "Date,Close\n2020-12-30,1\n2020-12-31,7",

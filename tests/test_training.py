@@ -26,8 +26,9 @@ TRAIN_ROWS = 1_280
 def planted_dataset() -> pd.DataFrame:
     """100 schemes over 16 quarters, in scheme order. High momentum and low beta make a label of 1 likely."""
     draw = np.random.default_rng(0)
+    quarters = pd.period_range("2020Q1", "2023Q4", freq="Q")
     rows = pd.DataFrame(
-        [(code, str(at), at.end_time.date()) for code in range(100) for at in pd.period_range("2020Q1", "2023Q4", freq="Q")],
+        [(code, str(at), at.end_time.date()) for code in range(100) for at in quarters],
         columns=["schemecode", "quarter", "nav_date"],
     )
     rows[list(FEATURES)] = draw.normal(size=(len(rows), 8)) * [0.001, 0.003, 0.05, 0.3, 0.005, 0.05, 0, 0.1] + 0.01
@@ -42,7 +43,8 @@ def prepare(spark, tmp_path_factory):
 
     def workspace_with(dataset: pd.DataFrame) -> tuple:
         folder = str(tmp_path_factory.mktemp("training"))
-        Workspace(spark, folder, folder).table("model_dataset", schemas.MODEL_DATASET).replace(spark.createDataFrame(dataset))
+        table = Workspace(spark, folder, folder).table("model_dataset", schemas.MODEL_DATASET)
+        table.replace(spark.createDataFrame(dataset))
         return spark, folder, folder
 
     return workspace_with
@@ -80,7 +82,8 @@ def test_forest_finds_the_signal_reloads_and_ignores_test_rows(prepare):
 
     model = Workspace(*folders).model(FOREST).load()
     assert model.stages[-1].getNumTrees == 100
-    assert_same_rows(with_predictions(model, folders[0].createDataFrame(dataset)).select(SCORES), predictions.select(SCORES))
+    repeated = with_predictions(model, folders[0].createDataFrame(dataset))
+    assert_same_rows(repeated.select(SCORES), predictions.select(SCORES))
 
     dataset.loc[TRAIN_ROWS:, ["beta", LABEL]] = 1
     disturbed = training.train_random_forest(*prepare(dataset.sample(frac=1, random_state=0)))
@@ -111,10 +114,11 @@ def test_comparison_can_be_recomputed_from_the_saved_models(prepare):
     for name, *figures in comparison:
         scored = with_predictions(Workspace(*folders).model(name).load(), held_out).toPandas()
         labels, predicted = scored[LABEL], scored.prediction
-        hits, top = (labels & predicted).sum(), scored.sort_values("prediction_prob", ascending=False, kind="stable")[:32]
+        hits = (labels & predicted).sum()
+        top = scored.sort_values("prediction_prob", ascending=False, kind="stable")[:32]
         classes = [hits / predicted.sum(), hits / labels.sum(), 2 * hits / (predicted.sum() + labels.sum())]
-        area = area_under_curve(labels, scored.prediction_prob)
-        assert figures == pytest.approx([TRAIN_ROWS, 320, (labels == predicted).mean(), *classes, area, top[LABEL].mean()])
+        accuracy, area = (labels == predicted).mean(), area_under_curve(labels, scored.prediction_prob)
+        assert figures == pytest.approx([TRAIN_ROWS, 320, accuracy, *classes, area, top[LABEL].mean()])
         assert area > 0.8
     assert spark.read.csv(f"{output_dir}/reports/class_report/*", header=True).count() == 15
 
@@ -130,7 +134,8 @@ def test_walk_forward_trains_only_on_labels_known_before_each_year(prepare):
     for row in years.collect():
         year = scores.get_group(row.test_year)
         accuracy = ((year.prediction_prob > 0.5) == year.outcome).mean()
-        assert row[3:] == pytest.approx((year.outcome.sum(), accuracy, area_under_curve(year.outcome, year.prediction_prob)))
+        area = area_under_curve(year.outcome, year.prediction_prob)
+        assert row[3:] == pytest.approx((year.outcome.sum(), accuracy, area))
         assert row.roc_auc > 0.7
 
 
