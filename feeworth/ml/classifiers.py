@@ -21,7 +21,7 @@ LOGISTIC, FOREST, BOOSTED = "logistic_regression", "random_forest", "boosted_tre
 
 # Settings of each model, under Spark ML's names.
 SETTINGS = {
-    LOGISTIC: {"maxIter": 1_000, "standardization": False, "tol": 1e-9},
+    LOGISTIC: {"maxIter": 1_000, "standardization": False, "tol": 1e-7},
     FOREST: {"numTrees": 100, "maxDepth": 6, "featureSubsetStrategy": "sqrt", "seed": 42},
     BOOSTED: {
         "maxIter": 200,

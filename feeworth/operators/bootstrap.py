@@ -1,8 +1,8 @@
 """Confidence intervals for the area under the ROC curve, by a Poisson bootstrap over schemes.
 
 A scheme's weight in a resample is a hash of its code, so every task knows it without being told, and
-no row is copied. Rows are sorted by score once. Each sorted block is tallied for all resamples, and
-only those tallies are shuffled to count the pairs that lie in different blocks.
+no row is copied. Rows are sorted by score once, a much-tied score being split over tasks. Each sorted
+block is tallied for all resamples, and only those tallies are shuffled to count the pairs across blocks.
 """
 
 from __future__ import annotations
@@ -31,12 +31,13 @@ def auc_interval(judged: DataFrame, resamples: int = 1_000, confidence: float =
 
     Whole schemes are resampled, because one scheme's rows are not independent of each other.
     """
-    order = ["model_name", "prediction_prob", "scheme_hash"]
+    hashes = {"scheme_hash": F.xxhash64("schemecode"), "row_hash": F.xxhash64(*judged.columns)}
+    order = ["model_name", "prediction_prob"]
     tallies = (
-        judged.withColumn("scheme_hash", F.xxhash64("schemecode"))
-        .select(*order, "outcome")
-        .repartitionByRange(task_count(judged), *order)
+        judged.withColumns(hashes)
+        .repartitionByRange(task_count(judged), *order, "row_hash")
         .sortWithinPartitions(*order)
+        .select(*order, "scheme_hash", "outcome")
         .mapInPandas(partial(_tally_partition, resamples=resamples, seed=seed), _TALLIES)
     )
 

@@ -34,9 +34,9 @@ def is_usable_record() -> Column:
 def price_weeks(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per scheme and `week`. Its arrays `record_id` and `nav` hold each day's newest usable record.
 
-    Most days have a single record, so an aggregate by day would shrink nothing before its shuffle.
-    By week, shuffles, sorts and joins handle a fifth of the rows. `keep` names further columns that
-    depend on the scheme alone.
+    Most days have a single record, so an aggregate by day would shrink nothing. By week, the shuffles,
+    sorts and joins that follow handle a fifth of the rows, and so does this one if a file spans several
+    days. `keep` names further columns that depend on the scheme alone.
     """
     day_no = f"pmod(unix_date(nav_date), {DAYS_PER_WEEK})"
     ids_by_day = [f"IF(day_no = {day}, record_id, NULL)" for day in range(DAYS_PER_WEEK)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feeworth.functions.numeric import varies
 from feeworth.functions.periods import utc_day
 from feeworth.operators.indexes import join_by_date
-from feeworth.operators.prices import by_scheme, is_usable_record
+from feeworth.operators.prices import by_scheme, is_usable_record, price_weeks
 from feeworth.session import materialize
 
 MAX_PLAUSIBLE_MOVE = 0.2
@@ -117,23 +117,28 @@ def calendar_coverage(prices: DataFrame, days: DataFrame) -> DataFrame:
 def source_differences(feed: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per scheme, the days that only one source prices and the shared days on which they disagree.
 
-    One aggregation picks each source's price and lines the two up, in place of a full outer join.
+    A fetch lists its newest entries first, so of a repeated date the first one counts.
     """
-    both = (
-        feed.where(is_usable_record())
-        .select("schemecode", "nav_date", "nav", "record_id")
-        .unionByName(fetched.select("schemecode", "nav_date", "nav", "entry_no"), allowMissingColumns=True)
-    )
-    dates = both.groupBy("schemecode", "nav_date").agg(
-        F.max_by("nav", "record_id").alias("feed_nav"), F.min_by("nav", "entry_no").alias("fetched_nav")
-    )
-    feed_nav, fetched_nav = F.col("feed_nav"), F.col("fetched_nav")
-    return dates.groupBy("schemecode").agg(
-        F.count_if(fetched_nav.isNull()).alias("feed_only"),
-        F.count_if(feed_nav.isNull()).alias("fetched_only"),
-        F.count(feed_nav - fetched_nav).alias("shared_dates"),
-        F.count_if(feed_nav != fetched_nav).alias("differing_dates"),
-        F.max(F.abs(feed_nav - fetched_nav)).alias("max_abs_difference"),
+
+    def weeks(records: DataFrame, name: str) -> DataFrame:
+        return price_weeks(records).select("schemecode", "week", F.col("nav").alias(name))
+
+    fetched_weeks = weeks(fetched.withColumn("record_id", -F.col("entry_no")), "fetched_nav")
+    both = weeks(feed, "feed_nav").join(fetched_weeks, ["schemecode", "week"], "full")
+    days = F.arrays_zip(*[F.coalesce(name, F.array()).alias(name) for name in ("feed_nav", "fetched_nav")])
+
+    difference = F.col("feed_nav") - F.col("fetched_nav")
+    shared = F.count(difference)
+    return (
+        both.select("schemecode", F.inline(days))
+        .groupBy("schemecode")
+        .agg(
+            (F.count("feed_nav") - shared).alias("feed_only"),
+            (F.count("fetched_nav") - shared).alias("fetched_only"),
+            shared.alias("shared_dates"),
+            F.count_if(difference != 0).alias("differing_dates"),
+            F.max(F.abs(difference)).alias("max_abs_difference"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feeworth.data import FundData
 from feeworth.operators import twins, universe
+from feeworth.operators.prices import price_weeks, week_days
 
 
 def universe_filter_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def classify_catalog_listings(spark: SparkSession, input_dir: str) -> DataFrame:
 def fund_house_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each fund house's schemes and funds in the universe, and how much price history they have."""
     data = FundData(spark, input_dir)
-    return universe.house_totals(data.universe(), data.prices())
+    return universe.house_totals(data.universe(), week_days(price_weeks(data.read("nav_feed"))))
 
 
 def pair_direct_regular_plans(spark: SparkSession, input_dir: str) -> DataFrame:
