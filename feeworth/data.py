@@ -51,7 +51,8 @@ class FundData:
         """Both plans' prices on each date on which both are positive, for the given pairs or else for all."""
         members = twins.fund_members(self.pairs() if pairs is None else pairs)
         weeks = prices.price_weeks(self.read("nav_feed")).join(members, "schemecode")
-        return twins.side_by_side(weeks).where(F.least("regular_nav", "direct_nav") > 0)
+        by_pair = twins.match_weeks(weeks).repartition("regular_code").sortWithinPartitions("regular_code", "week")
+        return twins.shared_days(by_pair).where(F.least("regular_nav", "direct_nav") > 0)
 
     def trading_days(self) -> DataFrame:
         """The dates on which the benchmark traded."""

@@ -37,7 +37,10 @@ def salted_join(
     salts = F.coalesce("salts", F.lit(1))
     spread = facts.join(hot_keys, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.join(hot_keys, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
+
+    # A merge join streams the facts. If Spark broadcast them instead, it would hold a copy of a lookup
+    # row for each of its matches at once, which for wide rows exhausts a task's memory.
+    return spread.drop("salts").join(copied.drop("salts").hint("merge"), [key, "salt"], how).drop("salt")
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

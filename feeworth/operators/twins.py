@@ -34,8 +34,8 @@ def fund_members(pairs: DataFrame) -> DataFrame:
     return pairs.select(plans.alias("schemecode"), "direct_code").distinct()
 
 
-def side_by_side(member_weeks: DataFrame) -> DataFrame:
-    """From `price_weeks` joined with `fund_members`, one row per pair and date on which both plans have a price.
+def match_weeks(member_weeks: DataFrame) -> DataFrame:
+    """From `price_weeks` joined with `fund_members`, one row per pair and week with both plans' prices.
 
     The week is part of the join key, so a direct plan with very many regular twins is spread out.
     """
@@ -45,8 +45,12 @@ def side_by_side(member_weeks: DataFrame) -> DataFrame:
         F.col("schemecode").alias("regular_code"), "direct_code", "week", F.col("nav").alias("regular_nav")
     )
     direct = weeks.where(is_direct).select("direct_code", "week", F.col("nav").alias("direct_nav"))
-    matched = week_days(regular.join(direct, ["direct_code", "week"]), ["regular_nav", "direct_nav"])
-    return matched.dropna(subset="direct_nav")
+    return regular.join(direct, ["direct_code", "week"])
+
+
+def shared_days(matched_weeks: DataFrame) -> DataFrame:
+    """From `match_weeks`, one row per pair and date on which both plans have a price."""
+    return week_days(matched_weeks, ["regular_nav", "direct_nav"]).dropna(subset="direct_nav")
 
 
 def suggest_twins(unpaired: DataFrame, max_edits: int = MAX_SPELLING_EDITS) -> DataFrame:

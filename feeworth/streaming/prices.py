@@ -22,7 +22,7 @@ from feeworth.operators.prices import (
 )
 from feeworth.operators.quality import daily_lateness, delivery_delays
 from feeworth.operators.snapshots import model_dataset
-from feeworth.operators.twins import fund_members, side_by_side
+from feeworth.operators.twins import fund_members, match_weeks, shared_days
 from feeworth.session import materialize
 from feeworth.sources.tables import AppendTable, KeyedTable
 from feeworth.streaming.runner import follow_input, process_backlog
@@ -89,7 +89,7 @@ def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
         arrived = seen.append(price_weeks(deliveries).join(members, "schemecode"), batch)
         same_weeks = seen.read().where(_on_days_of(arrived, "week"))
-        matched = side_by_side(merged(same_weeks.join(arrived, ["direct_code", "week"], "left_semi")))
+        matched = shared_days(match_weeks(merged(same_weeks.join(arrived, ["direct_code", "week"], "left_semi"))))
         ratios.upsert(matched.withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav")), batch)
 
     process_backlog(workspace, "price_ratios", follow_input(workspace, "nav_feed"), apply_batch)

@@ -63,6 +63,11 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed,
     assert max(task_sizes) < sum(task_sizes) / 3
 
 
+def test_salted_join_streams_its_facts_however_few_they_are(spark, skewed, capsys):
+    salted_join(skewed, spark.range(10**9).toDF("key"), "key", spread_by="id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("max_rows", "join"), [(900, "BroadcastHashJoin"), (899, "SortMergeJoin")])
 def test_only_a_counted_small_table_is_broadcast(spark, skewed, capsys, max_rows, join):
     spark.range(5_000).join(broadcast_if_small(skewed, max_rows), "id").explain()
