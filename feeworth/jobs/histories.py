@@ -36,9 +36,12 @@ def _scheme_files(workspace: Workspace) -> SchemeFiles:
 
 
 def _universe_fetches(workspace: Workspace, universe: DataFrame) -> DataFrame:
-    """Each scheme of the universe with its newest usable fetch, or with nulls if it has none."""
+    """Each scheme of the universe with its newest usable fetch, or with nulls if it has none.
+
+    Histories compress so well that Spark would take them for small enough to broadcast.
+    """
     fetches = payloads.newest_usable(payloads.assess_fetches(workspace.read("nav_payloads")))
-    return universe.select("schemecode", "schemename").join(fetches, "schemecode", "left")
+    return universe.select("schemecode", "schemename").join(fetches.hint("merge"), "schemecode", "left")
 
 
 def _master_rows(workspace: Workspace) -> DataFrame:

@@ -44,9 +44,13 @@ def salted_join(
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of narrow rows, then mark it for a broadcast join or else for a shuffled one."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    """Compute and count a table of narrow rows, then mark it for a broadcast join or else for a shuffled one."""
+    return with_join_hint(materialize(rows), max_rows)
+
+
+def with_join_hint(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The same for rows that are stored already. Spark alone would go by their compressed size."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
 
 
 def fill_cluster(documents: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def current_risk(incoming: DataFrame, stored: DataFrame, risk: RiskSettings = DE
     is_full = F.size("returns") == risk.window
     variance = F.when(F.array_min("returns") == F.array_max("returns"), 0.0).otherwise(squares / (risk.window - 1))
     return (
-        arrivals.join(stored.select("schemecode", "recent"), "schemecode", "left")
+        arrivals.join(stored.select("schemecode", "recent").hint("merge"), "schemecode", "left")
         .select("schemecode", newest_first.alias("offers"))
         .withColumn("recent", F.slice(winners, 1, risk.window + 1))
         .withColumn("returns", F.array_compact(returns))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feeworth.operators.balance import with_join_hint
 from feeworth.sources.csv_format import csv_reader, csv_writer
 from feeworth.sources.versions import Version, VersionedFolder
 
@@ -41,9 +42,11 @@ class Table:
         self.versions = VersionedFolder(spark, root)
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return bool(self.versions.live())
 
     def read(self) -> DataFrame:
+        """The rows of the last finished write."""
         return _scan(self.spark, self.schema, [self.versions.current()])
 
     def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -119,9 +122,11 @@ class KeyedTable:
         self.versions = self._log.versions
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return bool(self.versions.live())
 
     def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been applied."""
         return self.versions.tagged(batch) is not None
 
     def last_batch(self) -> str:
@@ -155,5 +160,5 @@ class KeyedTable:
             changes = _scan(self._log.spark, self._log.schema, live[1:])
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_no")))
             newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
-            rows = newest.unionByName(rows.join(changes.select(*self.key), self.key, "left_anti"))
+            rows = newest.unionByName(rows.join(with_join_hint(changes.select(*self.key)), self.key, "left_anti"))
         return rows.where(~F.col(self.DELETED))

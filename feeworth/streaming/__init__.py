@@ -2,5 +2,6 @@
 
 Each takes `(spark, input_dir, output_dir=None)`, works through the files that it has not seen yet in
 several batches, and returns its table. Running it again with the same folders resumes where it
-stopped. None uses a watermark: corrections come months late and must still count.
+stopped. None uses a watermark: corrections come months late and must still count. Static inputs, such
+as the benchmark or the model, are read at the start of a run and apply to the rows that it touches.
 """

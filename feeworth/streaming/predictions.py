@@ -7,20 +7,13 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.periods import quarter_label
 from feeworth.operators.metrics import has_outcome, has_score, predicted_class
-from feeworth.sources.tables import KeyedTable
-from feeworth.streaming.runner import follow_input, process_backlog
+from feeworth.streaming.runner import follow_input, store_aggregate
 from feeworth.workspace import Workspace
 
-METRICS = (
-    "model_name STRING, quarter STRING, scored_rows BIGINT, mean_prob DOUBLE, judged_rows BIGINT, "
-    "positive_share DOUBLE, accuracy DOUBLE"
-)
-
 
 def stream_model_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's mean score and accuracy per quarter current, so that drift shows as it happens."""
     workspace = Workspace(spark, input_dir, output_dir)
-    metrics = KeyedTable(spark, workspace.path("model_metrics"), METRICS, ["model_name", "quarter"])
     outcome = F.when(has_outcome(), F.col("outcome"))
     quarters = (
         follow_input(workspace, "prediction_log")
@@ -34,5 +27,4 @@ def stream_model_metrics(spark: SparkSession, input_dir: str, output_dir: str |
             F.avg((predicted_class() == outcome).cast("int")).alias("accuracy"),
         )
     )
-    process_backlog(workspace, "model_metrics", quarters, metrics.upsert, "update")
-    return metrics.read()
+    return store_aggregate(workspace, "model_metrics", quarters, key=["model_name", "quarter"])

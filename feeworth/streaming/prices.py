@@ -25,10 +25,9 @@ from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.twins import fund_members, match_weeks, shared_days
 from feeworth.session import materialize
 from feeworth.sources.tables import AppendTable, KeyedTable
-from feeworth.streaming.runner import follow_input, process_backlog
+from feeworth.streaming.runner import follow_input, process_backlog, store_aggregate
 from feeworth.workspace import Workspace
 
-SNAPSHOTS = "schemecode BIGINT, quarter STRING, nav_date DATE, record_id BIGINT, nav DOUBLE"
 RISK = (
     "schemecode BIGINT, nav_date DATE, nav DOUBLE, mean_return DOUBLE, volatility DOUBLE, sharpe DOUBLE, "
     "recent ARRAY<STRUCT<nav_date: DATE, record_id: BIGINT, nav: DOUBLE>>"
@@ -41,11 +40,13 @@ SCORES = "schemecode BIGINT, quarter STRING, nav_date DATE, net_alpha DOUBLE, pr
 DELAYS = "record_id BIGINT, publish_day DATE, delay_days INT"
 LATENESS = "publish_day DATE, records BIGINT, unusable_records BIGINT, late_records BIGINT, max_delay_days INT"
 
+# A day's prices replace nearly every row of the risk table, so few of its batches are worth keeping apart.
+RISK_BATCHES_BEFORE_COMPACTION = 4
+
 
 def stream_quarter_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each scheme's closing price per quarter current. Spark's state holds one record per result row."""
     workspace = Workspace(spark, input_dir, output_dir)
-    snapshots = KeyedTable(spark, workspace.path("quarter_snapshots"), SNAPSHOTS, ["schemecode", "quarter"])
     closing = (
         follow_input(workspace, "nav_feed")
         .where(is_usable_record())
@@ -53,8 +54,7 @@ def stream_quarter_snapshots(spark: SparkSession, input_dir: str, output_dir: st
         .agg(closing_record().alias("closing"))
         .select("schemecode", quarter_label("quarter_start").alias("quarter"), "closing.*")
     )
-    process_backlog(workspace, "quarter_snapshots", closing, snapshots.upsert, "update")
-    return snapshots.read()
+    return store_aggregate(workspace, "quarter_snapshots", closing, key=["schemecode", "quarter"])
 
 
 def stream_rolling_risk(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_rolling_risk(spark: SparkSession, input_dir: str, output_dir: str | N
     A scheme's row carries the prices behind its figures, so a batch never reads older history.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    figures = KeyedTable(spark, workspace.path("current_risk"), RISK, ["schemecode"])
+    figures = KeyedTable(spark, workspace.path("current_risk"), RISK, ["schemecode"], RISK_BATCHES_BEFORE_COMPACTION)
 
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
         figures.upsert(current_risk(latest_prices(deliveries), figures.read()), batch)

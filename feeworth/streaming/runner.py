@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from feeworth.errors import InputError
 from feeworth.schemas import INPUTS
 from feeworth.sources import files
 from feeworth.sources.inputs import input_path
+from feeworth.sources.tables import KeyedTable
 from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
 
@@ -67,3 +68,18 @@ def process_backlog(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def store_aggregate(workspace: Workspace, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the named table equal to a streaming aggregate, writing only the rows that change, and return it."""
+    table = KeyedTable(workspace.spark, workspace.path(name), aggregate.schema.toNullable().toDDL(), key)
+
+    def apply_batch(changed: DataFrame, batch: str) -> None:
+        if table.has_batch(batch):
+            # A repeated batch must still be computed, or Spark's own state would not move past it.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch)
+
+    process_backlog(workspace, name, aggregate, apply_batch, "update")
+    return table.read()

@@ -20,6 +20,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

@@ -94,14 +94,15 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 @contextmanager
-def stop_before_publishing(path_part: str) -> Iterator[None]:
-    """Expect the block to be cut off when a matching output has been written but not yet made visible."""
+def stop_at_output(path_part: str, published: bool = False) -> Iterator[None]:
+    """Expect the block to be cut off once a matching output is written: just before it turns visible, or just after."""
     write_text = files.write_text
 
     def stop_at_marker(spark: SparkSession, path: str, text: str = "") -> None:
+        if published or path_part not in path:
+            write_text(spark, path, text)
         if path_part in path:
             raise RuntimeError("stopped by the test")
-        write_text(spark, path, text)
 
     with mock.patch.object(files, "write_text", stop_at_marker), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -23,7 +23,7 @@ from tests.helpers import (
     instant,
     rows_of,
     stated_result,
-    stop_before_publishing,
+    stop_at_output,
     write_input,
 )
 
@@ -99,7 +99,7 @@ def test_a_malformed_page_is_named_before_anything_is_written(folders, inputs, o
 
 def test_catalogue_merge_survives_a_stop_and_a_repeat(spark, folders, inputs, out):
     schemes = KeyedTable(spark, f"{out}/schemes", catalog.SCHEMES, ["schemecode"])
-    with stop_before_publishing("schemes/v000002"):
+    with stop_at_output("schemes/v000002"):
         catalog.upsert_scheme_catalog(*folders)
     assert rows_of(schemes.read().where("schemecode IN (6, 41)"), "isin") == [("ID5",)]
 
@@ -134,7 +134,7 @@ def test_price_master_ignores_batch_order_and_repeats(spark, folders, inputs):
 
 
 def test_price_load_resumes_after_a_stop(spark, folders, inputs, out):
-    with stop_before_publishing("price_master/v000002"):
+    with stop_at_output("price_master/v000002"):
         feed.upsert_nav_master(*folders)
     assert_same_rows(feed.upsert_nav_master(*folders), stated_result("upsert_nav_master", inputs))
     assert times_written(out, "price_master", "feed_quarantine") == [3, 3]
@@ -143,7 +143,7 @@ def test_price_load_resumes_after_a_stop(spark, folders, inputs, out):
 
 def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(folders, inputs):
     store = feed.dataset_store(Workspace(*folders))
-    with stop_before_publishing("dataset_store/v000002"):
+    with stop_at_output("dataset_store/v000002"):
         feed.refresh_model_dataset(*folders)
     expected = stated_result("refresh_model_dataset", inputs)
     assert set(expected["change_type"].to_pylist()) == {"inserted", "deleted", "relabelled", "same_label"}
@@ -163,7 +163,7 @@ def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(fo
 
 def test_chain_repeats_only_unfinished_or_outdated_stages(folders, inputs, out):
     tables = ("universe", "master_nav", "universe_dataset")
-    with stop_before_publishing("master_nav/"):
+    with stop_at_output("master_nav/"):
         study.model_dataset_from_payloads(*folders)
     assert times_written(out, *tables) == [1, 0, 0]
 

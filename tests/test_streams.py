@@ -10,7 +10,7 @@ import pytest
 from feeworth.errors import InputError
 from feeworth.streaming import fetches, predictions, prices
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, rows_of, stated_result, stop_before_publishing, write_input
+from tests.helpers import assert_same_rows, rows_of, stated_result, stop_at_output, write_input
 
 STREAMS = [
     (fetches.stream_payload_ingest, "nav_payloads", "fetched_prices"),
@@ -28,14 +28,16 @@ def inputs_without(name, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(("job", "source", "table"), STREAMS)
-def test_shuffled_arrivals_with_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, job, source, table):
+def test_shuffled_arrivals_with_stops_in_mid_batch(spark, awkward_dir, tmp_path, job, source, table):
     inputs, rows = inputs_without(source, awkward_dir, tmp_path), getattr(awkward_tables, source)()
     random.Random(1).shuffle(rows)
     folders = spark, str(inputs), str(tmp_path / "out")
 
     write_input(inputs, source, rows[0::3], part="first")
     write_input(inputs, source, rows[1::3], part="second")
-    with stop_before_publishing(f"{table}/v000002"):
+    with stop_at_output(f"{table}/v000002"):
+        job(*folders)
+    with stop_at_output(f"{table}/v000003", published=True):
         job(*folders)
     write_input(inputs, source, rows[2::3], part="third")
 
