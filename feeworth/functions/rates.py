@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from feeworth.functions.numeric import ColumnOrName, as_column, is_finite
 
 DAYS_PER_YEAR = 365
+
+# Halving the default range this often leaves about 2e-14 of it.
 HALVINGS = 48
+# A stretch of the grid is ruled out only by more than rounding could explain.
 ROUNDING_SLACK = 1e-12
+# Bounds the memory for discounting a portfolio with very many days.
+TERMS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -120,6 +125,7 @@ def _search_grid(log_discounts: np.ndarray, years: np.ndarray, amounts: np.ndarr
     hopeless = least_possible > best_post + ROUNDING_SLACK * (inflow + outflow)[:-1]
 
     tried = np.minimum(posts[:-1][~hopeless, None] + np.arange(stride + 1), last).ravel()
-    misses = np.abs((np.exp(np.outer(log_discounts[tried], years)) * amounts).sum(axis=1))
+    chunks = np.array_split(log_discounts[tried], 1 + len(tried) * len(years) // TERMS_AT_ONCE)
+    misses = np.abs(np.concatenate([(np.exp(np.outer(chunk, years)) * amounts).sum(axis=1) for chunk in chunks]))
     finite = np.isfinite(misses)
     return int(tried[finite][misses[finite].argmin()]) if finite.any() else None

@@ -3,7 +3,8 @@
 If two texts are at most k edits apart and one is cut into k + 1 pieces, some piece occurs unchanged
 in the other at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts are put
 in buckets by piece. A piece such as "flexi cap fund" makes a crowded bucket; there it is cut out of
-all members, and what is left of them, still at most k edits apart, is bucketed again.
+all members, as is any start or end that they all share. What is left of two matching texts is still at
+most k edits apart, and is bucketed again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.session import materialize
+from feeworth.session import materialize, materialize_as_table
 
 MAX_BUCKET_PAIRS = 1_024
 
@@ -37,7 +38,7 @@ def near_pairs(probes: DataFrame, targets: DataFrame, max_edits: int, max_pairs:
         crowded = buckets.where("is_crowded")
         if crowded.isEmpty():
             break
-        members = members.join(crowded, "bucket", "left_semi")
+        members = _trim_shared_ends(materialize(members.join(crowded, "bucket", "left_semi").distinct()))
 
     return (
         reduce(DataFrame.unionByName, candidates)
@@ -98,6 +99,23 @@ def _mixed_buckets(members: DataFrame, max_edits: int, max_pairs: int) -> DataFr
     return buckets.where(F.col("pairs") > 0).select("bucket", is_crowded.alias("is_crowded"))
 
 
+def _trim_shared_ends(members: DataFrame) -> DataFrame:
+    """Remove the start and the end that all members of a bucket share, which leaves their distances as they are."""
+
+    def shared_start(text: Column) -> Column:
+        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
+        differs_at = F.array_position(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), False)
+        return F.least(F.nullifzero(differs_at).cast("int") - 1, F.min(F.length(text)))
+
+    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
+    ends = members.groupBy("bucket").agg(
+        shared_start(rest).alias("head"),
+        F.least(shared_start(F.reverse(rest)), F.min(F.length(rest)) - shared_start(rest)).alias("tail"),
+    )
+    trimmed = {"size": F.col("size") - head - tail, "rest": F.substring(rest, head + 1, F.length(rest) - head - tail)}
+    return members.join(materialize_as_table(ends), "bucket").withColumns(trimmed)
+
+
 def _pairs_within(members: DataFrame) -> DataFrame:
     probes = members.where("is_probe").select("bucket", F.col("id").alias("probe_id"))
     targets = members.where(~F.col("is_probe")).select("bucket", F.col("id").alias("target_id"))

@@ -96,13 +96,13 @@ def edit_distance(a: str, b: str) -> int:
 @pytest.mark.parametrize(("max_edits", "max_pairs"), [(2, 10_000), (2, 2), (1, 2)])
 def test_near_pairs_are_all_found_however_often_buckets_are_divided(spark, max_edits, max_pairs):
     draw = random.Random(5)
+    patterns = [("x", "{}"), ("x", "oak {} fund"), ("y", "{}"), ("z", "aaaaaaaa{}😀😀😀😀😀😀")]
 
     def texts():
         cores = {"".join(draw.choices("ab😀", k=draw.randint(0, 5))) for _ in range(40)}
-        framed = [(block, frame_text.format(core)) for core in sorted(cores) for block, frame_text in frames]
+        framed = [(block, pattern.format(core)) for core in sorted(cores) for block, pattern in patterns]
         return [(at, *text) for at, text in enumerate(framed)]
 
-    frames = [("x", "{}"), ("x", "oak {} fund"), ("y", "{}")]
     probes, targets, schema = texts(), texts(), "id BIGINT, block STRING, text STRING"
     distances = [(p[0], t[0], edit_distance(p[2], t[2])) for p in probes for t in targets if p[1] == t[1]]
     found = near_pairs(frame(spark, probes, schema), frame(spark, targets, schema), max_edits, max_pairs)
