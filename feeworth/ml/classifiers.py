@@ -30,7 +30,6 @@ SETTINGS = {
         "subsamplingRate": 0.8,
         "featureSubsetStrategy": "0.8",
         "seed": 42,
-        "checkpointInterval": 5,
     },
 }
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -15,7 +16,7 @@ _DIALECT = {
 
 # Nulls are written as nothing and empty strings as "". The reader tells them apart only if its
 # own null marker is some third text.
-_UNUSED_NULL_MARKER = "\uffff"
+_UNUSED_NULL_MARKER = "\uffffnull\uffff"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

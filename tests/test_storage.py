@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -22,6 +23,7 @@ from tests.helpers import day, frame, rows_of
 
 PAIRS = "code BIGINT, name STRING"
 ODD_TEXTS = [None, "", " ", " padded\t", 'a,"b"', '"', "back\\slash\\", "two\nlines", "a\r\nb\r", "#é😀", "null", "\\N"]
+ODD_TEXTS += ['"\0', "\uffff"]
 
 
 def write_files(folder, texts):
@@ -176,3 +178,11 @@ def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
     assert second.startswith(configured)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        scratch_folder(cluster)
