@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feeworth.session import materialize
 
 ROWS_PER_SALT = 100_000
-MAX_HOT_KEYS = 10_000
+HOT_SHARE = 0.0001
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -19,21 +19,20 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left equi-join that splits each hot key of `facts` over as many tasks as it needs.
 
     Facts are spread by a hash of `spread_by`, which should be close to unique, and only the lookup
-    rows of hot keys are copied. The broadcast list of hot keys has a fixed maximum length; a key
-    that misses it holds under 1/MAX_HOT_KEYS of the facts and joins unsalted. Spark's own skew
-    handling does not help here, because it skips joins that read straight from an aggregation.
+    rows of hot keys are copied. A key is hot if it has over `rows_per_salt` facts and over HOT_SHARE
+    of them all, so fewer than 1 / HOT_SHARE keys are ever broadcast. Pass `key_counts`, the facts'
+    `count` per key, if they are known already. Spark's own skew handling does not help here,
+    because it skips joins that read straight from an aggregation.
     """
-    hot_keys = F.broadcast(
-        facts.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    counts = facts.groupBy(key).count() if key_counts is None else key_counts
+    total = counts.agg(F.sum("count")).scalar()
+    hot = counts.where(F.col("count") > F.greatest(F.lit(rows_per_salt), total * HOT_SHARE))
+    hot_keys = F.broadcast(hot.select(key, F.ceil(F.col("count") / rows_per_salt).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
     spread = facts.join(hot_keys, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.join(hot_keys, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -56,11 +56,14 @@ def _batch_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         hashes[ends] = np.concatenate([edges["a_hash"], edges["b_hash"]])
         by_hash = np.argsort(hashes)
         nodes, hashes = nodes[by_hash], hashes[by_hash]
-        a, b = np.split(np.argsort(by_hash)[ends], 2)
-
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(nodes)), *np.split(np.argsort(by_hash)[ends], 2))
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "hash": hashes[root]})
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest node of each node's set, the same after linking every `a` with its `b`. Consumes `root`."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
