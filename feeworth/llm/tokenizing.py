@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 import struct
+import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,14 +14,15 @@ ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 32
 
-_PROBE = " The  first line,\tits 12 wörds.\r\n\nIt's\x0bthe\x0c(second) line ".encode()
+_PUNCTUATION = string.punctuation.encode()
+_PROBE = " The  first line,\tits 12 wörds.\r\n\nIt's\x0bthe\x0c(second) LINE!! camelCase ΟΔΟΣ: aб日本語 ".encode()
 
 
 class TextEncoder:
     """Encodes UTF-8 text without adding special tokens. It carries the file's contents, so executors need no copy.
 
-    If the tokenizer ignores white space, as a probe shows, a text's ids are those of its words in turn.
-    Frequent words are then encoded once per worker, which is several times faster and gives the same ids.
+    Some tokenizers ignore white space and treat each run of letters on its own. If a probe shows that,
+    texts are encoded word by word through a cache, which gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -29,7 +32,7 @@ class TextEncoder:
     def __call__(self, text: bytes) -> bytes:
         if self._encode is None:
             cache = _WordCache(Tokenizer.from_str(self._definition))
-            self._encode = cache.word_by_word if cache.word_by_word(_PROBE) == cache.whole(_PROBE) else cache.whole
+            self._encode = cache.word_by_word if cache.is_faithful() else cache.whole
         return self._encode(text)
 
 
@@ -37,17 +40,46 @@ class _WordCache(dict):
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._tokenize, self._spellings = tokenizer, tokenizer.model.tokenize, _Spellings(tokenizer)
+
+    def is_faithful(self) -> bool:
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = b" ".join([_PROBE, *added])
+        has_steps = self._tokenizer.normalizer is not None and self._tokenizer.pre_tokenizer is not None
+        return has_steps and self.word_by_word(probe) == self.whole(probe)
 
     def whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def word_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode()
+        if not (letters.isalpha() and unicodedata.is_normalized("NFKC", letters)):
+            ids = self.whole(word)
+        elif stem != word and "\0" not in self._spellings[ord(letters[-1])]:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            spelt = letters.translate(self._spellings)
+            ids = self.whole(word) if "\0" in spelt else _packed([token.id for token in self._tokenize(spelt)])
         if len(self) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
+
+
+class _Spellings(dict):
+    """How the tokenizer passes each letter to its model, or NUL if the letter does not simply continue a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        normalised = self._tokenizer.normalizer.normalize_str(f"a{chr(letter)}a")
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        return self.setdefault(letter, parts[0][0][1:-1] if len(parts) == 1 else "\0")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
