@@ -19,7 +19,8 @@ from feeworth.llm.tokenizing import TextEncoder
 from tests.helpers import rows_of
 from tests.llm.texts import documents, prose
 
-TEXTS = [None, "", " \n", "It's  <|endoftext|> ΣΑΣ e\u0301\xa0x", prose(0, 900)] + [prose(n, n % 40) for n in range(200)]
+TEXTS = [None, "", " \n", "It's  <|endoftext|> ΣΑΣ e\u0301\xa0x", prose(0, 900)]
+TEXTS += [prose(n, n % 40) for n in range(200)]
 
 
 def ids_of(data: bytes) -> list[int]:
