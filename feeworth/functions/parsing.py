@@ -68,17 +68,20 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The text as `data_type`; null unless all of it is one valid JSON value of that type.
 
     `from_json` alone ignores whatever follows the first value and keeps partial results, so the
-    text is parsed inside an envelope whose end must be reached without a fault.
+    text is parsed inside an envelope whose end must be reached without a fault. The envelope's two
+    keys hold the text's own hash, so the text can neither close it early nor open another.
     """
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values ARRAY<{data_type}>, closed BOOLEAN, unparsed STRING",
+        F.concat(F.lit('{"sealed":{"<'), seal, F.lit('":['), text, F.lit('],">'), seal, F.lit('":[]}}')),
+        f"sealed MAP<STRING, ARRAY<{data_type}>>, unparsed STRING",
         STRICT_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["unparsed"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(sound, parsed["values"][0])
+        values = F.get(F.map_values(parsed["sealed"]), 0)
+        is_intact = F.map_keys(parsed["sealed"]) == F.array(F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal))
+        return F.when(is_intact & parsed["unparsed"].isNull() & (F.size(values) == 1), F.get(values, 0))
 
     # Binding the envelope to a lambda variable parses it once, however often it is used.
     return F.transform(F.array(envelope), only_value)[0]

@@ -6,11 +6,10 @@ its length however many ledger entries the portfolio has.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +21,8 @@ DAYS_PER_YEAR = 365
 HALVINGS = 48
 # A stretch of the grid is ruled out only by more than rounding could explain.
 ROUNDING_SLACK = 1e-12
-# Bounds the memory for discounting a portfolio with very many days.
-TERMS_AT_ONCE = 1_000_000
+# Bounds the memory of a search: flows are discounted in runs of about this many.
+TERMS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -99,33 +98,56 @@ def best_grid_index(timed_flows: ColumnOrName, grid: RateGrid = DEFAULT_GRID) ->
     Rates with a non-finite value are skipped, and the result is null if all are.
     """
 
-    def search(years: pd.Series, amounts: pd.Series) -> pd.Series:
-        log_discounts = -np.log(1 + grid.rate_at(np.arange(grid.points)))
+    def search(years: pa.Array, amounts: pa.Array) -> pa.Array:
+        flows = (years.value_lengths(), years.flatten(), amounts.flatten())
         with np.errstate(over="ignore", invalid="ignore"):
-            return pd.Series([_search_grid(log_discounts, *flows) for flows in zip(years, amounts)], dtype="Int32")
+            found = _search_grid(-np.log(1 + grid.rate_at(np.arange(grid.points))), *[x.to_numpy(False) for x in flows])
+        return pa.array(found, pa.int32(), mask=found == grid.points)
 
     timed_flows = as_column(timed_flows)
-    return F.pandas_udf(search, "int")(timed_flows["years"], timed_flows["amount"])
+    return F.arrow_udf(search, "int")(timed_flows["years"], timed_flows["amount"])
 
 
-def _search_grid(log_discounts: np.ndarray, years: np.ndarray, amounts: np.ndarray) -> int | None:
-    """The answer of trying every rate, for a few percent of the work.
+def _search_grid(log_discounts: np.ndarray, sizes: np.ndarray, years: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """For portfolios of `sizes` flows each, end to end, the answer of trying every rate; the grid's size for none.
 
-    Discounted inflows and outflows both shrink as the rate rises, so their values at two posts
-    bound the net value at all rates between. Only stretches that might beat the best post are tried.
+    Discounted inflows and outflows both shrink as the rate rises, so their values at the ends of a
+    stretch bound the net value within. The stretches of all portfolios are halved together, and only
+    those that might beat their portfolio's best rate so far are kept, which is under 1% of the work.
     """
-    last = len(log_discounts) - 1
-    stride = math.isqrt(last)
-    posts = np.append(np.arange(0, last, stride), last)
-    discounts = np.exp(np.outer(log_discounts[posts], years))
-    inflow, outflow = discounts @ np.maximum(amounts, 0), discounts @ np.maximum(-amounts, 0)
-
-    best_post = np.fmin.reduce(np.abs(inflow - outflow))
-    least_possible = np.maximum(inflow[1:] - outflow[:-1], outflow[1:] - inflow[:-1])
-    hopeless = least_possible > best_post + ROUNDING_SLACK * (inflow + outflow)[:-1]
-
-    tried = np.minimum(posts[:-1][~hopeless, None] + np.arange(stride + 1), last).ravel()
-    chunks = np.array_split(log_discounts[tried], 1 + len(tried) * len(years) // TERMS_AT_ONCE)
-    misses = np.abs(np.concatenate([(np.exp(np.outer(chunk, years)) * amounts).sum(axis=1) for chunk in chunks]))
-    finite = np.isfinite(misses)
-    return int(tried[finite][misses[finite].argmin()]) if finite.any() else None
+    points, starts = len(log_discounts), np.cumsum(sizes) - sizes
+    best_miss, best_index = np.full(len(sizes), np.inf), np.full(len(sizes), points)
+
+    def attempt(owner: np.ndarray, index: np.ndarray) -> np.ndarray:
+        """Try a rate for each of these portfolios, and return the rows `(index, inflow, outflow)`."""
+        counts = sizes[owner]
+        firsts = np.cumsum(counts) - counts
+        flows = np.arange(counts.sum()) + np.repeat(starts[owner] - firsts, counts)
+        terms = np.exp(np.repeat(log_discounts[index], counts) * years[flows]) * amounts[flows]
+        miss, earlier_miss = np.abs(np.add.reduceat(terms, firsts)), best_miss[owner]
+        np.fmin.at(best_miss, owner, miss)
+        best_index[owner[best_miss[owner] < earlier_miss]] = points
+        wins = (miss == best_miss[owner]) & np.isfinite(miss)
+        np.minimum.at(best_index, owner[wins], index[wins])
+        return np.stack([index, *[np.add.reduceat(np.maximum(side, 0), firsts) for side in (terms, -terms)]])
+
+    def runs(owner: np.ndarray) -> list[np.ndarray]:
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[owner]) // TERMS_AT_ONCE)) + 1
+        return np.split(np.arange(len(owner)), cuts) if len(owner) else []
+
+    funded = np.flatnonzero(sizes)
+    owners = (funded[run] for run in runs(funded))
+    waiting = [(owner, *(attempt(owner, np.full(len(owner), end)) for end in (0, points - 1))) for owner in owners]
+    while waiting:
+        owner, low, high = waiting.pop()
+        (first, most_in, most_out), (last, least_in, least_out) = low, high
+        least_possible = np.maximum(least_in - most_out, least_out - most_in)
+        hopeless = least_possible > best_miss[owner] + ROUNDING_SLACK * (most_in + most_out)
+        is_level = (most_in == least_in) & (most_out == least_out)
+        is_open = (last - first > 1) & ~hopeless & ~is_level & np.isfinite(least_in + least_out)
+        owner, low, high = owner[is_open], low[:, is_open], high[:, is_open]
+        for run in runs(owner):
+            middle = attempt(owner[run], (low[0, run] + high[0, run]).astype(int) // 2)
+            halves = np.hstack([low[:, run], middle]), np.hstack([middle, high[:, run]])
+            waiting.append((np.tile(owner[run], 2), *halves))
+    return best_index

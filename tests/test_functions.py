@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
@@ -59,6 +60,7 @@ def test_index_dates_come_in_three_layouts(spark):
 
 def test_json_must_be_one_whole_value_of_the_type(spark):
     bad = ["[1] x", "[1], [2]", "[1]]", "[1", "['1']", "[NaN]", '["a"]', "{}", "", None]
+    bad += ['[1]],"x":[1', '[1]],"x":[[1]', '[1]]}}', '[1]]},"sealed":{"x":[[2]']
     assert_maps(spark, lambda text: parsing.parse_json(text, "ARRAY<INT>"), {" [1, 2]\n": [1, 2]} | dict.fromkeys(bad))
 
 
@@ -86,11 +88,23 @@ def test_shares_round_down_without_binary_error(spark):
     assert_maps(spark, lambda count: numeric.share_of(count, 0.29), {100: 29, 3: 0, 10**15: 29 * 10**13}, "BIGINT")
 
 
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(st.integers(0, 9_000), st.integers(-50_000, 50_000), min_size=1, max_size=12))
-def test_pruned_grid_search_equals_trying_every_rate(flows):
-    days = np.array(sorted(flows))
-    years, amounts = (days - days[0]) / 365, np.array([float(flows[at]) for at in days])
+@settings(max_examples=120, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.dictionaries(st.integers(0, 9_000), st.integers(-50_000, 50_000), min_size=1, max_size=12), min_size=1),
+    st.sampled_from([300, rates.TERMS_AT_ONCE]),
+)
+def test_pruned_grid_search_of_a_mixed_batch_equals_trying_every_rate(portfolios, terms_at_once):
+    years = [(np.array(sorted(flows)) - min(flows)) / 365 for flows in portfolios]
+    amounts = [np.array([float(flows[at]) for at in sorted(flows)]) for flows in portfolios]
     log_discounts = -np.log(1 + rates.DEFAULT_GRID.rate_at(np.arange(rates.DEFAULT_GRID.points)))
-    misses = np.abs((np.exp(np.outer(log_discounts, years)) * amounts).sum(axis=1))
-    assert rates._search_grid(log_discounts, years, amounts) == misses.argmin()
+    values = [np.add.reduceat(np.exp(np.outer(log_discounts, x)) * y, [0], axis=1) for x, y in zip(years, amounts)]
+    with mock.patch.object(rates, "TERMS_AT_ONCE", terms_at_once):
+        found = rates._search_grid(log_discounts, np.array([*map(len, years)]), np.hstack(years), np.hstack(amounts))
+    assert found.tolist() == [np.abs(value).argmin() for value in values]
+
+
+def test_grid_search_skips_rates_that_overflow_and_may_find_none(spark):
+    flows = "flows ARRAY<STRUCT<years: DOUBLE, amount: DOUBLE>>"
+    cases = [([(0.0, -1.0), (400.0, 1.0)],), ([(0.0, math.inf)],), ([],)]
+    found = spark.createDataFrame(cases, flows).select(rates.best_grid_index("flows")).collect()
+    assert [index for (index,) in found] == [1_653, None, None]
