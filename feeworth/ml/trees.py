@@ -1,25 +1,29 @@
 """Scores and exact Shapley values of a stored boosted model, as column expressions.
 
-Rows stay where they are: the model, whose size is checked, travels to them and is applied to one
-Arrow batch at a time. Nested CASE expressions would be too large for Spark's code generation.
+Rows stay where they are: the model travels to them, in groups of trees of bounded size, and is
+applied to one Arrow batch at a time. Nested CASE expressions would be too large for Spark's code generation.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feeworth.errors import InputError
 from feeworth.schemas import FEATURES
 
-MAX_MODEL_NODES = 250_000
+# Trees are sent in groups of about this many nodes, some 60 bytes each. A tree is never divided.
+NODES_PER_GROUP = 100_000
+# A task keeps Shapley tables up to this size between batches, and works out any others again.
+TABLE_CACHE_BYTES = 128 << 20
 
 
 class Tree(NamedTuple):
@@ -37,13 +41,10 @@ class Tree(NamedTuple):
 
 def load_trees(saved_trees: DataFrame) -> list[Tree]:
     """The model in a `saved_trees` table. Raises an error that names the fault if it is malformed."""
-    trees, nodes = saved_trees.agg(F.count("*"), F.sum(F.size("nodes"))).first()
+    trees = {row.tree_no: _checked_tree(row.tree_no, row.nodes or []) for row in saved_trees.toLocalIterator()}
     if not trees:
         raise InputError("The stored model is malformed: it has no trees.")
-    if max(trees, nodes or 0) > MAX_MODEL_NODES:
-        raise InputError(f"The stored model is too large to send to every task: it has {nodes:,} nodes.")
-    stored = sorted(saved_trees.collect(), key=lambda row: row.tree_no)
-    return [_checked_tree(row.tree_no, row.nodes or []) for row in stored]
+    return [trees[tree_no] for tree_no in sorted(trees)]
 
 
 def _checked_tree(tree_no: int, nodes: Sequence[Row | None]) -> Tree:
@@ -75,14 +76,26 @@ def _checked_tree(tree_no: int, nodes: Sequence[Row | None]) -> Tree:
     return Tree(feature, threshold, left, right, value, cover, splits, max(depths.values()))
 
 
+def _send(trees: Sequence[Tree]) -> list[Broadcast]:
+    """Broadcast the trees in order and in groups, as plain tuples that an executor can load without this package."""
+    placed = zip(accumulate(len(tree.value) for tree in trees), trees)
+    groups = groupby(placed, key=lambda entry: entry[0] // NODES_PER_GROUP)
+    return [SparkContext.getOrCreate().broadcast([tuple(tree) for _, tree in group]) for _, group in groups]
+
+
+def _received(groups: Sequence[Broadcast]) -> Iterator[Tree]:
+    return (Tree(*fields) for group in groups for fields in group.value)
+
+
 def log_odds(trees: Sequence[Tree]) -> Column:
     """The sum of the leaves that a row reaches, always added in tree order."""
+    groups = _send(trees)
 
     def score(*features: pd.Series) -> pd.Series:
         values = np.column_stack(features).ravel()
         row_starts = np.arange(0, len(values), len(features))
         total = np.zeros(len(row_starts))
-        for tree in trees:
+        for tree in _received(groups):
             at = np.zeros(len(row_starts), int)
             for _ in range(tree.depth):
                 at = np.where(values[row_starts + tree.feature[at]] < tree.threshold[at], tree.left[at], tree.right[at])
@@ -97,27 +110,36 @@ def shapley_values(trees: Sequence[Tree]) -> tuple[Column, float]:
 
     A feature that is left out averages both sides of its splits by cover (Lundberg, Erion and Lee,
     2018). What a leaf adds then depends only on which features of its path turn the row away from
-    it, so that is tabulated once per leaf and each row only looks it up (Yang, "Fast TreeSHAP", 2021).
+    it, so each task tabulates that per leaf and a row only looks it up (Yang, "Fast TreeSHAP", 2021).
     """
-    tabulated = [_tabulate(tree) for tree in trees]
-
-    def explain(*features: pd.Series) -> pd.Series:
-        values = [feature.to_numpy() for feature in features]
-        shares = np.zeros((len(values[0]), len(values)))
-        for tree, (split_bits, leaf_tables, _) in zip(trees, tabulated):
-            turned_away = {0: np.zeros(len(shares), np.uint16)}
-            for at, bit in zip(tree.splits, split_bits):
-                so_far, goes_left = turned_away.pop(at), (values[tree.feature[at]] < tree.threshold[at]) * bit
-                turned_away[tree.left[at]], turned_away[tree.right[at]] = so_far | (goes_left ^ bit), so_far | goes_left
-            for at, table in leaf_tables.items():
-                shares += table.take(turned_away[at], axis=0)
-        return pd.Series(list(shares))
-
-    return F.pandas_udf(explain, "array<double>")(*FEATURES), float(sum(mean for _, _, mean in tabulated))
-
-
-def _tabulate(tree: Tree) -> tuple[np.ndarray, dict[int, np.ndarray], float]:
-    """Each split's bit among its path's features, each leaf's table by pattern of bits, and the tree's mean."""
+    groups = _send(trees)
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        coalitions, tables, room = [_coalitions(players) for players in range(len(FEATURES) + 1)], {}, TABLE_CACHE_BYTES
+        walked = [(tree, *_paths(tree)) for tree in _received(groups)]
+        for batch in batches:
+            values, shares = [batch[name].to_numpy() for name in FEATURES], np.zeros(batch.shape)
+            for tree_no, (tree, split_bits, paths) in enumerate(walked):
+                turned_away = {0: np.zeros(len(shares), np.uint16)}
+                for at, bit in zip(tree.splits, split_bits):
+                    so_far, goes_left = turned_away.pop(at), (values[tree.feature[at]] < tree.threshold[at]) * bit
+                    turned_away[tree.left[at]] = so_far | (goes_left ^ bit)
+                    turned_away[tree.right[at]] = so_far | goes_left
+                    for leaf in filter(paths.__contains__, (tree.left[at], tree.right[at])):
+                        table = tables.get((tree_no, leaf))
+                        if table is None:
+                            table = _leaf_table(tree.value[leaf], paths[leaf], *coalitions[len(paths[leaf])])
+                            if (room := room - table.nbytes) >= 0:
+                                tables[tree_no, leaf] = table
+                        shares += table.take(turned_away.pop(leaf), axis=0)
+            yield pd.Series(list(shares))
+
+    means = (tree.value[leaf] * math.prod(path.values()) for tree in trees for leaf, path in _paths(tree)[1].items())
+    return F.pandas_udf(explain, "array<double>")(F.struct(*FEATURES)), math.fsum(means)
+
+
+def _paths(tree: Tree) -> tuple[np.ndarray, dict[int, dict[int, float]]]:
+    """Each split's bit among its path's features, and for each leaf the share of cover that each feature lets by."""
     cover_shares: dict[int, dict[int, float]] = {0: {}}
     split_bits = []
     for at in tree.splits:
@@ -126,18 +148,19 @@ def _tabulate(tree: Tree) -> tuple[np.ndarray, dict[int, np.ndarray], float]:
         for child in children:
             cover_shares[child] = {**path, feature: path.get(feature, 1.0) * tree.cover[child] / reached}
         split_bits.append(1 << list(cover_shares[children[0]]).index(feature))
+    return np.array(split_bits, np.uint16), cover_shares
+
 
-    leaf_tables, mean = {}, 0.0
-    for at, path in cover_shares.items():
-        holds, unhindered, weights = _coalitions(len(path))
-        worth = tree.value[at] * np.where(holds, 1.0, list(path.values())).prod(axis=1)
-        leaf_tables[at] = np.zeros((len(worth), len(FEATURES)))
-        leaf_tables[at][:, list(path)] = (unhindered * worth) @ weights
-        mean += worth[0]
-    return np.array(split_bits, np.uint16), leaf_tables, mean
+def _leaf_table(
+    value: float, path: dict[int, float], holds: np.ndarray, unhindered: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """What a leaf adds to each feature, for each pattern of its path's features that turn a row away."""
+    worth = value * np.where(holds, 1.0, list(path.values())).prod(axis=1)
+    table = np.zeros((len(worth), len(FEATURES)))
+    table[:, list(path)] = (unhindered * worth) @ weights
+    return table
 
 
-@cache
 def _coalitions(players: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which players each set holds, which sets each pattern leaves whole, and each set's Shapley weights."""
     sets = np.arange(2**players)

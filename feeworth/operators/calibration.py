@@ -7,6 +7,7 @@ so on. Unlike Spark ML's estimator, this fits all models in one job and collects
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,17 @@ def calibrate_scores(judged: DataFrame, slices_per_merge: int = SLICES_PER_MERGE
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring blocks until their shares of positives strictly rise. Compares in whole numbers."""
     blocks = blocks.sort_values("prediction_prob")
+    # Whole runs of clearly falling shares pool at once. The exact loop below gets the few blocks that remain.
+    while True:
+        shares = (blocks["positives"] / blocks["row_count"]).to_numpy()
+        joins = (shares[1:] < shares[:-1]) | (shares[1:] == 0) | (shares[:-1] == 1)
+        firsts = np.flatnonzero(np.append(True, ~joins))
+        if len(firsts) > 0.9 * len(blocks):
+            break
+        totals = {name: np.add.reduceat(blocks[name].to_numpy(), firsts) for name in ("row_count", "positives")}
+        reach = np.maximum.reduceat(blocks["last_slice"].to_numpy(), firsts)
+        blocks = blocks.iloc[firsts].assign(**totals, last_slice=reach)
+
     pooled: list[tuple[int, int, int, int]] = []
     counts = blocks[["row_count", "positives", "last_slice"]].to_numpy().tolist()
     for first, (rows, positives, last_slice) in enumerate(counts):

@@ -11,7 +11,7 @@ import pytest
 from feeworth.errors import InputError
 from feeworth.jobs import scoring
 from feeworth.ml.explain import attributions, with_scores
-from feeworth.ml.trees import load_trees
+from feeworth.ml.trees import _send, load_trees
 from feeworth.plans.dataset import attribution_by_feature_level, current_fund_shortlist
 from feeworth.schemas import FEATURES
 from tests.helpers import frame, rows_of, stated_result
@@ -129,3 +129,25 @@ def test_a_malformed_tree_is_named(spark, nodes, fault):
 def test_a_model_without_trees_is_malformed(spark):
     with pytest.raises(InputError, match="no trees"):
         load_trees(frame(spark, [], "saved_trees"))
+
+
+def test_a_model_of_over_250_000_nodes_is_scored_and_explained_in_groups(spark):
+    draw, splits = np.random.default_rng(0), 2**10 - 1
+
+    def full_tree() -> list[tuple]:
+        tests = zip(draw.choice(FEATURES[:3], splits).tolist(), draw.normal(size=splits).tolist())
+        inner = [(*test, 2 * at + 1, 2 * at + 2, None, 2) for at, test in enumerate(tests)]
+        return inner + [(None, None, None, None, value, 1) for value in draw.normal(size=splits + 1).tolist()]
+
+    def leaf_value(nodes: list[tuple], row: dict, at: int = 0) -> float:
+        name, threshold, left, right, value, _ = nodes[at]
+        return value if name is None else leaf_value(nodes, row, left if row[name] < threshold else right)
+
+    model, row = [full_tree() for _ in range(125)], dict(zip(FEATURES, draw.normal(size=8).tolist()))
+    trees = load_trees(frame(spark, enumerate(model), "saved_trees"))
+    assert [len(group.value) for group in _send(trees)] == [48, 49, 28]
+
+    dataset, expected = spark.createDataFrame([row]).coalesce(1), sum(leaf_value(nodes, row) for nodes in model)
+    parts = attributions(dataset, trees, keep=[]).collect()
+    assert with_scores(dataset, trees).first().log_odds == pytest.approx(expected)
+    assert parts[0].base_value + sum(part.shap_value for part in parts) == pytest.approx(expected)
