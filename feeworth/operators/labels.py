@@ -12,12 +12,10 @@ from feeworth.functions.names import fund_house
 from feeworth.functions.numeric import simple_return, varies
 from feeworth.functions.periods import label_start
 from feeworth.functions.risk import DEFAULT_RISK
-from feeworth.operators.balance import salted_join
 from feeworth.operators.indexes import join_by_date
 from feeworth.operators.prices import by_scheme, in_adjacent_quarter, quarter_ends
-from feeworth.operators.ranking import running_totals, with_decile
+from feeworth.operators.ranking import with_decile, with_rank
 from feeworth.schemas import DATASET_KEY, FEATURES, LABEL
-from feeworth.session import materialize
 
 OVERALL = "ALL"
 QUARTERS_PER_YEAR = 4
@@ -153,7 +151,7 @@ def house_scorecard(dataset: DataFrame, universe: DataFrame) -> DataFrame:
     """Fund houses ranked by their share of positive labels, per year and for "ALL". Ties share a rank."""
     houses = universe.select("schemecode", fund_house("schemename").alias("fund_house"))
     periods = F.array(F.year("nav_date").cast("string"), F.lit(OVERALL))
-    cards = materialize(
+    cards = (
         dataset.dropna(subset="future_net_alpha")
         .join(houses, "schemecode")
         .withColumn("period", F.explode(periods))
@@ -165,10 +163,5 @@ def house_scorecard(dataset: DataFrame, universe: DataFrame) -> DataFrame:
             F.avg("future_net_alpha").alias("mean_future_net_alpha"),
         )
     )
-
-    level = F.struct("period", "justified_share").alias("level")
-    levels = cards.groupBy("period", "justified_share").agg(F.count("*").alias("tied"))
-    ranks = running_totals(levels, {"houses": "tied"}, [F.desc("justified_share")], by=["period"]).select(
-        level, (F.col("houses_so_far") - F.col("tied") + 1).alias("house_rank")
-    )
-    return salted_join(cards.select("*", level), ranks, "level", spread_by="fund_house").drop("level")
+    ranked = with_rank(cards, "justified_share", by=["period"], spread_by="fund_house")
+    return ranked.withColumnRenamed("rank", "house_rank").drop("group_size")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import ColumnOrName, share_of
-from feeworth.operators.balance import broadcast_if_small
+from feeworth.operators.balance import broadcast_if_small, salted_join
 from feeworth.session import materialize
 
 TOP_SHARE = 0.1
@@ -56,6 +56,26 @@ def running_totals(
     )
 
 
+def running_minimum(rows: DataFrame, name: str, value: Column, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add under `name` the least `value` of all rows up to and including each one."""
+    sliced = range_slices(rows, order)
+    earlier = Window.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy("slice_no").agg(F.min(F.min(value)).over(earlier).alias("carried"))
+    within = F.min(value).over(Window.partitionBy("slice_no").orderBy("serial"))
+    joined = sliced.join(broadcast_if_small(carried), "slice_no")
+    return joined.select(*rows.columns, F.least("carried", within).alias(name))
+
+
+def with_rank(rows: DataFrame, value: str, by: Sequence[str], spread_by: str) -> DataFrame:
+    """Add `rank`, 1 plus the rows of the group with a higher `value`, and the `group_size`. Any number may tie."""
+    rows, level = materialize(rows), F.struct(*by, value).alias("level")
+    levels = rows.groupBy(*by, value).agg(F.count("*").alias("tied"))
+    ranks = running_totals(levels, {"rows": "tied"}, [F.desc(value)], by).select(
+        level, (F.col("rows_so_far") - F.col("tied") + 1).alias("rank"), F.col("rows_total").alias("group_size")
+    )
+    return salted_join(rows.select("*", level), ranks, "level", spread_by).drop("level")
+
+
 def _slice_offsets(sliced: DataFrame, amounts: Mapping[str, ColumnOrName], by: Sequence[str]) -> DataFrame:
     """One row per group and slice that it touches, with the amounts in the slices before and in all of them."""
     slices = sliced.groupBy(*by, "slice_no").agg(

@@ -1,10 +1,11 @@
-"""Exact join of texts that are a few edits apart, without comparing all pairs.
+"""Finds for each text the nearest of others within a few edits, exactly and without comparing all pairs.
 
 If two texts are at most k edits apart and one is cut into k + 1 pieces, some piece occurs unchanged
 in the other at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts are put
 in buckets by piece. A piece such as "flexi cap fund" makes a crowded bucket; there it is cut out of
 all members, as is any start or end that they all share. What is left of two matching texts is still at
-most k edits apart, and is bucketed again.
+most k edits apart, and is bucketed again. Targets that still crowd a bucket differ in at most k
+places, and a probe then meets only the first of each kind that could be nearest to it.
 """
 
 from __future__ import annotations
@@ -14,43 +15,83 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feeworth.operators.balance import salted_join
 from feeworth.session import materialize, materialize_as_table
 
 MAX_BUCKET_PAIRS = 1_024
 
 
-def near_pairs(probes: DataFrame, targets: DataFrame, max_edits: int, max_pairs: int = MAX_BUCKET_PAIRS) -> DataFrame:
-    """All pairs of a probe and a target in the same block whose texts are at most `max_edits` apart.
+def nearest_targets(
+    probes: DataFrame, targets: DataFrame, max_edits: int, max_pairs: int = MAX_BUCKET_PAIRS
+) -> DataFrame:
+    """For each probe, the nearest target of its block within `max_edits`, if any; ties go to the lower id.
 
     Both inputs are `(id, block, text)`, with one id per block and text. Returns `probe_id`,
-    `probe_text`, `target_id`, `target_text` and `edit_distance`. A bucket with more than
+    `probe_text`, `edit_distance`, `target_id` and `target_text`. A bucket with more than
     `max_pairs` pairs is divided further; that setting changes the cost, never the result.
     """
+    candidates = materialize_as_table(candidate_pairs(probes, targets, max_edits, max_pairs))
+    target_texts = targets.selectExpr("id AS target_id", "text AS target_text", "block")
+    return (
+        salted_join(candidates, target_texts, "target_id", spread_by="probe_id")
+        .join(probes.selectExpr("id AS probe_id", "text AS probe_text", "block"), ["probe_id", "block"])
+        .withColumn("edit_distance", F.levenshtein("probe_text", "target_text", max_edits))
+        .where(F.col("edit_distance") >= 0)
+        .groupBy("probe_id", "probe_text")
+        .agg(F.min(F.struct("edit_distance", "target_id", "target_text")).alias("nearest"))
+        .select("probe_id", "probe_text", "nearest.*")
+    )
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int, max_pairs: int) -> DataFrame:
+    """Pairs `(probe_id, target_id)` among which is each probe's nearest. They grow in step with the texts."""
     # A probe enters once for each length that a matching target could have.
     length_gaps = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits)))
     members = _members(probes, True, length_gaps).unionByName(_members(targets, False, F.lit(0)))
 
-    candidates = []
+    candidates, indivisible = [], []
     while True:
         members = materialize(_cut_one_piece(members, max_edits))
-        buckets = materialize(_mixed_buckets(members, max_edits, max_pairs))
-        candidates.append(_pairs_within(members.join(buckets.where(~F.col("is_crowded")), "bucket", "left_semi")))
-        crowded = buckets.where("is_crowded")
+        buckets = materialize(_mixed_buckets(members, max_pairs))
+        # Once only `max_edits` characters are left, cutting tells no more.
+        stuck, crowded = (buckets.where(f"is_crowded AND size {relation} {max_edits}") for relation in ("<=", ">"))
+        candidates.append(_pairs_within(members.join(buckets.where("NOT is_crowded"), "bucket", "left_semi")))
+        if not stuck.isEmpty():
+            indivisible.append(members.join(stuck, "bucket", "left_semi"))
         if crowded.isEmpty():
             break
         members = _trim_shared_ends(materialize(members.join(crowded, "bucket", "left_semi").distinct()))
 
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .distinct()
-        .join(probes.select(F.col("id").alias("probe_id"), F.col("text").alias("probe_text"), "block"), "probe_id")
-        .join(
-            targets.select(F.col("id").alias("target_id"), F.col("text").alias("target_text"), "block"),
-            ["target_id", "block"],
-        )
-        .withColumn("edit_distance", F.levenshtein("probe_text", "target_text", max_edits))
-        .where(F.col("edit_distance") >= 0)
-    )
+    if indivisible:
+        candidates.append(_first_of_each_kind(reduce(DataFrame.unionByName, indivisible), probes, targets, max_edits))
+    return reduce(DataFrame.unionByName, candidates).distinct()
+
+
+def _first_of_each_kind(members: DataFrame, probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """Candidates from buckets whose targets are one text apart from a few `holes`.
+
+    In the best alignment each hole is either paid for or matched by a probe character at most
+    `max_edits` places away. Targets that agree in the matched holes are no farther, so the lowest id serves.
+    """
+    members = materialize_as_table(members.select("bucket", "id", "is_probe").distinct())
+    offered, asking = members.where("NOT is_probe").join(targets, "id"), members.where("is_probe").join(probes, "id")
+    places = offered.select("bucket", F.posexplode(F.split("text", "")).alias("at", "letter")).groupBy("bucket", "at")
+    letters = places.agg((F.min("letter") < F.max("letter")).alias("varies"))
+    holes = letters.groupBy("bucket").agg(F.sort_array(F.collect_list(F.expr("IF(varies, at, NULL)"))).alias("holes"))
+    holes = materialize_as_table(holes)
+
+    def kinds(texts: DataFrame, reach: int) -> DataFrame:
+        def fill(so_far: Column, hole: Column) -> Column:
+            nearby = [F.substring("text", hole + 1 + shift, 1) for shift in range(-reach, reach + 1)]
+            options = F.array_distinct(F.array(F.lit(""), *nearby))
+            return F.flatten(F.transform(so_far, lambda kind: F.transform(options, lambda x: F.xxhash64(kind, x))))
+
+        with_holes = salted_join(texts, holes, "bucket", spread_by="id")
+        return with_holes.select("id", F.explode(F.aggregate("holes", F.array("bucket"), fill)).alias("kind"))
+
+    firsts = kinds(offered, 0).groupBy("kind").agg(F.min("id").alias("target_id"))
+    wanted = materialize_as_table(kinds(asking, max_edits).withColumnRenamed("id", "probe_id"))
+    return salted_join(wanted, firsts, "kind", spread_by="probe_id").drop("kind")
 
 
 def _members(texts: DataFrame, is_probe: bool, length_gap: Column) -> DataFrame:
@@ -91,12 +132,11 @@ def _cut_one_piece(members: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _mixed_buckets(members: DataFrame, max_edits: int, max_pairs: int) -> DataFrame:
-    """Buckets with both probes and targets. Once only `max_edits` characters are left, cutting tells no more."""
+def _mixed_buckets(members: DataFrame, max_pairs: int) -> DataFrame:
+    """Buckets with both probes and targets."""
     pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
     buckets = members.groupBy("bucket").agg(pairs.alias("pairs"), F.max("size").alias("size"))
-    is_crowded = (F.col("pairs") > max_pairs) & (F.col("size") > max_edits)
-    return buckets.where(F.col("pairs") > 0).select("bucket", is_crowded.alias("is_crowded"))
+    return buckets.where(F.col("pairs") > 0).select("bucket", "size", (F.col("pairs") > max_pairs).alias("is_crowded"))
 
 
 def _trim_shared_ends(members: DataFrame) -> DataFrame:

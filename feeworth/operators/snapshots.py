@@ -142,12 +142,10 @@ def _window_members(segments: DataFrame, window: int) -> DataFrame:
     in_order = by_scheme(["row_no"])
     origins = [F.lag(f"{name}.mean").over(in_order).alias(name) for name in _SERIES]
     snapshot = F.when(F.expr("quarter_start IS DISTINCT FROM ahead_1"), F.struct("row_no", *origins))
-    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        segments.withColumn("snapshot", F.collect_list(snapshot).over(whole_series))
+        segments.withColumn("snapshot", F.collect_list(snapshot).over(in_order.rangeBetween(Window.currentRow, window)))
         .withColumn("snapshot", F.explode("snapshot"))
         .withColumn("rows_back", F.expr("snapshot.row_no - row_no"))
-        .where(f"rows_back BETWEEN 0 AND {window}")
     )
 
 

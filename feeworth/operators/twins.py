@@ -9,7 +9,7 @@ from feeworth.functions.names import base_fund_name, fund_house, is_direct_plan
 from feeworth.operators.balance import salted_join
 from feeworth.operators.components import connected_components
 from feeworth.operators.prices import week_days
-from feeworth.operators.similarity import near_pairs
+from feeworth.operators.similarity import nearest_targets
 from feeworth.session import materialize
 
 MAX_SPELLING_EDITS = 2
@@ -63,16 +63,12 @@ def suggest_twins(unpaired: DataFrame, max_edits: int = MAX_SPELLING_EDITS) -> D
             is_direct_plan("schemename").alias("is_direct"),
         )
     )
-    pairs = near_pairs(texts.where(~F.col("is_direct")), texts.where("is_direct"), max_edits)
-    nearest = pairs.groupBy("probe_id", "probe_text").agg(
-        F.min(F.struct("edit_distance", "target_id", "target_text")).alias("nearest")
-    )
-    return nearest.select(
+    return nearest_targets(texts.where(~F.col("is_direct")), texts.where("is_direct"), max_edits).select(
         F.col("probe_id").alias("regular_code"),
-        F.col("nearest.target_id").alias("direct_code"),
-        "nearest.edit_distance",
+        F.col("target_id").alias("direct_code"),
+        "edit_distance",
         F.col("probe_text").alias("regular_base"),
-        F.col("nearest.target_text").alias("direct_base"),
+        F.col("target_text").alias("direct_base"),
     )
 
 

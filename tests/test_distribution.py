@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from feeworth.operators.balance import broadcast_if_small, salted_join
 from feeworth.operators.components import connected_components
-from feeworth.operators.ranking import running_totals, with_position
+from feeworth.operators.ranking import running_minimum, running_totals, with_position, with_rank
 from feeworth.operators.selection import rank_schemes
-from feeworth.operators.similarity import near_pairs
+from feeworth.operators.similarity import candidate_pairs, nearest_targets
 from tests.helpers import assert_same_rows, frame, rows_of, spark_settings
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -42,6 +42,13 @@ def test_running_totals_equal_a_plain_window(skewed, by):
     assert_same_rows(running_totals(skewed, {"x": "score"}, [F.desc("id")], by), skewed.withColumns(sums))
 
 
+def test_tied_ranks_and_running_minima_equal_plain_windows(skewed):
+    ranked = skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("score"))))
+    assert rows_of(with_rank(skewed, "score", ["key"], "id"), "id", "rank") == rows_of(ranked, "id", "rank")
+    least = skewed.withColumn("least", F.min(F.xxhash64("id")).over(Window.orderBy(F.desc("id"))))
+    assert rows_of(running_minimum(skewed, "least", F.xxhash64("id"), [F.desc("id")])) == rows_of(least)
+
+
 def test_ranking_nothing_gives_nothing(skewed):
     assert with_position(skewed.limit(0), ["id"]).isEmpty()
     assert running_totals(skewed.where("score > 99"), {"x": "score"}, ["id"], ["key"]).isEmpty()
@@ -94,7 +101,7 @@ def edit_distance(a: str, b: str) -> int:
 
 
 @pytest.mark.parametrize(("max_edits", "max_pairs"), [(2, 10_000), (2, 2), (1, 2)])
-def test_near_pairs_are_all_found_however_often_buckets_are_divided(spark, max_edits, max_pairs):
+def test_nearest_targets_are_found_however_often_buckets_are_divided(spark, max_edits, max_pairs):
     draw = random.Random(5)
     patterns = [("x", "{}"), ("x", "oak {} fund"), ("y", "{}"), ("z", "aaaaaaaa{}😀😀😀😀😀😀")]
 
@@ -104,6 +111,16 @@ def test_near_pairs_are_all_found_however_often_buckets_are_divided(spark, max_e
         return [(at, *text) for at, text in enumerate(framed)]
 
     probes, targets, schema = texts(), texts(), "id BIGINT, block STRING, text STRING"
-    distances = [(p[0], t[0], edit_distance(p[2], t[2])) for p in probes for t in targets if p[1] == t[1]]
-    found = near_pairs(frame(spark, probes, schema), frame(spark, targets, schema), max_edits, max_pairs)
-    assert rows_of(found, "probe_id", "target_id", "edit_distance") == [d for d in distances if d[2] <= max_edits]
+    nearest = [(p[0], *min((edit_distance(p[2], t[2]), t[0]) for t in targets if p[1] == t[1])) for p in probes]
+    found = nearest_targets(frame(spark, probes, schema), frame(spark, targets, schema), max_edits, max_pairs)
+    assert rows_of(found, "probe_id", "edit_distance", "target_id") == [row for row in nearest if row[1] <= max_edits]
+
+
+def test_names_that_are_all_one_character_apart_do_not_give_all_pairs(spark):
+    def names(first: int):
+        rows = [(at, "x", f"oak fund {chr(0x4E00 + at)}") for at in range(first, first + 900)]
+        return frame(spark, rows, "id BIGINT, block STRING, text STRING")
+
+    pairs = rows_of(candidate_pairs(names(0), names(890), max_edits=2, max_pairs=1_024))
+    assert len(pairs) <= 2 * 900
+    assert {(0, 890), (895, 895)} <= set(pairs)
