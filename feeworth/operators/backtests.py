@@ -27,8 +27,12 @@ TWO_YEARS_OF_QUARTERS = 8
 
 def strategy_holdings(scores: DataFrame, by: Sequence[str], share: float = TOP_SHARE) -> DataFrame:
     """Each scored row once per `strategy` that holds it, so that both strategies run as one plan."""
+    return _per_strategy(rank_schemes(scores, by, share))
+
+
+def _per_strategy(ranked: DataFrame) -> DataFrame:
     strategies = F.when(F.col("is_pick"), F.lit([HOLD_ALL, HOLD_PICKS])).otherwise(F.lit([HOLD_ALL]))
-    return rank_schemes(scores, by, share).withColumn("strategy", F.explode(strategies))
+    return ranked.withColumn("strategy", F.explode(strategies))
 
 
 def strategy_returns(
@@ -58,13 +62,18 @@ def scheme_results(dataset: DataFrame, scales: Mapping[str, float] = RETURN_SCAL
     return deposit_outcomes(periods, ["schemecode", "scaling"])
 
 
-def forward_results(quarter_scores: DataFrame, quarter_ends: DataFrame) -> DataFrame:
-    """Each model's two strategies, earning what their holdings really returned in the quarter after scoring."""
+def forward_candidates(quarter_scores: DataFrame, quarter_ends: DataFrame) -> DataFrame:
+    """Each model's scored schemes with `is_pick` and, where they have one, the `quarter_return` after scoring."""
     scores = quarter_scores.select(
         "model_name", add_quarters(label_start("quarter"), 1).alias("quarter_start"), "schemecode", "prediction_prob"
     )
     realised = quarter_ends.select("schemecode", "quarter_start", "quarter_return").dropna()
-    earning = strategy_holdings(scores, ["model_name", "quarter_start"]).join(realised, ["schemecode", "quarter_start"])
+    return rank_schemes(scores, ["model_name", "quarter_start"]).join(realised, ["schemecode", "quarter_start"])
+
+
+def forward_results(quarter_scores: DataFrame, quarter_ends: DataFrame) -> DataFrame:
+    """Each model's two strategies, earning what their holdings really returned in the quarter after scoring."""
+    earning = _per_strategy(forward_candidates(quarter_scores, quarter_ends))
     portfolio = ["model_name", "strategy"]
     return deposit_outcomes(period_returns(earning, portfolio, "quarter_return"), portfolio, deposit_first=True)
 

@@ -8,16 +8,22 @@ each mandate's row and are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import is_finite
-from feeworth.functions.periods import quarter_start
+from feeworth.functions.periods import quarter_label, quarter_start
+from feeworth.functions.risk import DEFAULT_RISK, RiskSettings
 from feeworth.operators.backtests import MONEY_DECIMALS
 from feeworth.operators.balance import evaluate_once, salted_join
 from feeworth.operators.portfolios import MONTHS_PER_QUARTER, deposit_flows, gather_periods
 from feeworth.operators.prices import by_scheme
+from feeworth.session import materialize
+
+# A longer stretch without prices is noted as a gap, and not spelt out day by day.
+MAX_BRIDGED_DAYS = 31
 
 
 def funded(mandates: DataFrame) -> DataFrame:
@@ -78,6 +84,48 @@ def commission_cost(mandates: DataFrame, twin_prices: DataFrame) -> DataFrame:
     )
 
 
+def accrued_commission(
+    mandates: DataFrame, prices: DataFrame, history: DataFrame, risk: RiskSettings = DEFAULT_RISK
+) -> DataFrame:
+    """Per regular plan and quarter, the commission that all units bought so far pay on its positive `prices`.
+
+    `history` has the filed gaps, as from `fees.gap_history`; before the first, the assumed gap applies.
+    Instalments and new investors are summed per scheme and day, then merged with prices and fee changes
+    into one timeline per scheme. The calendar bounds it, and no holding is followed day by day.
+    """
+    last_dates = prices.groupBy("schemecode").agg(F.max("nav_date").alias("last_date"))
+    orders = salted_join(funded(mandates), last_dates, "schemecode", spread_by="mandate_id")
+    made = materialize(orders.where(F.col("start_date") <= F.least("last_date", "end_date")))
+    instalments = made.withColumn("day", F.explode(_due_dates()))
+    joined = made.groupBy("schemecode", "investor_id").agg(F.min("start_date").alias("day"))
+    events = [
+        instalments.groupBy("schemecode", "day").agg(F.sum("monthly_amount").alias("paid")),
+        joined.groupBy("schemecode", "day").agg(F.count("*").alias("newcomers")),
+        history.selectExpr("regular_code AS schemecode", "valid_from AS day", "expense_gap"),
+        prices.selectExpr("schemecode", "nav_date AS day", "nav"),
+    ]
+    # The default frame takes in the whole day, so a price sees the instalments and the fee of its own date.
+    onwards, backwards = (Window.partitionBy("schemecode").orderBy(order("day")) for order in (F.asc, F.desc))
+    held = {
+        "units": F.sum(F.col("paid") / F.last("nav", ignorenulls=True).over(backwards)).over(onwards),
+        "investors": F.sum("newcomers").over(onwards),
+        "filed_gap": F.last("expense_gap", ignorenulls=True).over(onwards),
+    }
+    timeline = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events).withColumns(held)
+    assets = F.col("units") * F.col("nav")
+    return (
+        timeline.dropna(subset=["nav", "units"])
+        .groupBy(F.col("schemecode").alias("regular_code"), quarter_label("day").alias("quarter"))
+        .agg(
+            F.count("*").alias("accrual_days"),
+            F.count_if(F.col("filed_gap").isNull()).alias("estimated_days"),
+            F.max("investors").alias("investors"),
+            F.max_by(assets, "day").alias("closing_assets"),
+            F.sum(assets * F.coalesce("filed_gap", risk.expense_gap_column) / risk.trading_days).alias("commission"),
+        )
+    )
+
+
 def _has_not_ended(day: Column) -> Column:
     return F.col("end_date").isNull() | (day <= F.col("end_date"))
 
@@ -97,14 +145,20 @@ def _price_calendars(prices: DataFrame, navs: Sequence[str]) -> DataFrame:
     """One row per scheme. Each of `navs` becomes an array with the price that an order gets on each day.
 
     The arrays run from `first_date` through `last_date`; a day without a price takes the next one.
+    They leave out the `skipped` days from the `start` of each of `gaps`, so a stray date adds one element.
     """
-    days_covered = F.coalesce(F.datediff("nav_date", F.lag("nav_date").over(by_scheme())), F.lit(1))
+    days = F.coalesce(F.datediff("nav_date", F.lag("nav_date").over(by_scheme())), F.lit(1))
+    skipped = F.col("days") - 1
+    follows_gap = F.col("days") > MAX_BRIDGED_DAYS
+    gap = F.struct(F.date_sub("nav_date", skipped).alias("start"), skipped.alias("skipped"))
     histories = (
-        prices.withColumn("days", days_covered)
+        prices.withColumn("days", days)
+        .withColumns({"gap": F.when(follows_gap, gap), "days": F.when(follows_gap, 1).otherwise(F.col("days"))})
         .groupBy("schemecode")
         .agg(
             F.min("nav_date").alias("first_date"),
             F.max("nav_date").alias("last_date"),
+            F.collect_list("gap").alias("gaps"),
             F.sort_array(F.collect_list(F.struct("nav_date", "days", *navs))).alias("history"),
         )
     )
@@ -115,26 +169,32 @@ def _price_calendars(prices: DataFrame, navs: Sequence[str]) -> DataFrame:
     return histories.withColumns({nav: daily(nav) for nav in navs}).drop("history")
 
 
+def _due_dates() -> Column:
+    """A mandate's due dates up to its scheme's `last_date`, after which no instalment finds a price."""
+    start = F.col("start_date")
+    last_chance = F.when(F.col("last_date").isNotNull(), F.least("last_date", "end_date"))
+    months = (F.year(last_chance) - F.year(start)) * 12 + F.month(last_chance) - F.month(start)
+    made = F.greatest(months + (F.add_months(start, months) <= last_chance).cast("int"), F.lit(0))
+    return F.transform(F.array_repeat(start, made), lambda first_due, month: F.add_months(first_due, month))
+
+
 def _buy_units(mandates: DataFrame, prices: DataFrame, navs: Sequence[str], how: str) -> DataFrame:
     """Add `instalments` and `invested`, and for each of `navs` the `<nav>_units` bought and their `<nav>_value`."""
-    start, amount = F.col("start_date"), F.col("monthly_amount")
-    last_chance = F.when(_has_not_ended(F.col("last_date")), F.col("last_date")).when(
-        F.col("last_date").isNotNull(), F.col("end_date")
-    )
-    months = (F.year(last_chance) - F.year(start)) * 12 + F.month(last_chance) - F.month(start)
-    made = months + (F.add_months(start, months) <= last_chance).cast("int")
-    joined = salted_join(mandates, _price_calendars(prices, navs), "schemecode", spread_by="mandate_id", how=how)
-    counted = joined.withColumn("instalments", F.greatest(made, F.lit(0)))
 
-    # An instalment due before the scheme's first price waits for that price, at position 0.
-    due_days = F.transform(
-        F.array_repeat(start, F.col("instalments")),
-        lambda first_due, month: F.greatest(F.datediff(F.add_months(first_due, month), "first_date"), F.lit(0)),
-    )
+    def position(due: Column) -> Column:
+        """An instalment due before the first price, or within a gap, waits for the next price."""
+
+        def without_gap(days: Column, gap: Column) -> Column:
+            return days - F.least(F.greatest(F.datediff(due, gap["start"]), F.lit(0)), gap["skipped"])
+
+        return F.aggregate("gaps", F.greatest(F.datediff(due, "first_date"), F.lit(0)), without_gap)
 
     def units(nav: str) -> Column:
-        return F.aggregate(due_days, F.lit(0.0), lambda held, day: held + amount / F.get(nav, day))
+        return F.aggregate(_due_dates(), F.lit(0.0), lambda held, due: held + amount / F.get(nav, position(due)))
 
+    amount = F.col("monthly_amount")
+    joined = salted_join(mandates, _price_calendars(prices, navs), "schemecode", spread_by="mandate_id", how=how)
+    counted = joined.withColumn("instalments", F.size(_due_dates()))
     bought = counted.withColumns({"invested": F.col("instalments") * amount} | {f"{n}_units": units(n) for n in navs})
     values = {f"{n}_value": F.col(f"{n}_units") * F.coalesce(F.element_at(n, -1), F.lit(0.0)) for n in navs}
     return bought.withColumns(values).drop(*navs)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feeworth.data import FundData
 from feeworth.ml import explain
+from feeworth.ml.drift import drift_by_quarter
 from feeworth.ml.splits import both_splits
 from feeworth.operators import labels
 from feeworth.operators.snapshots import dropped_snapshots
@@ -81,3 +82,8 @@ def current_fund_shortlist(spark: SparkSession, input_dir: str) -> DataFrame:
     picks = explain.shortlist(data.dataset(), candidates, trees)
     identity = ["schemecode", "quarter", "pick_rank", "schemename", "direct_code"]
     return picks.select(*identity, "prediction_prob", "main_feature", "main_shap")
+
+
+def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each feature's distribution in every quarter lies from the earlier rows, to tell when to retrain."""
+    return drift_by_quarter(FundData(spark, input_dir).dataset())

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeworth.data import FundData
 from feeworth.operators import fees
-from feeworth.operators.mandates import commission_cost
-from feeworth.session import materialize
+from feeworth.operators.mandates import accrued_commission, commission_cost
+from feeworth.operators.prices import latest_prices
+from feeworth.session import materialize, materialize_as_table
 
 
 def expense_gap_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,3 +41,12 @@ def investor_commission_cost(spark: SparkSession, input_dir: str) -> DataFrame:
     """The wealth that each investor gave up by paying into regular plans and not their direct twins."""
     data = FundData(spark, input_dir)
     return commission_cost(data.read("sip_mandates"), data.twin_prices())
+
+
+def accrued_commission_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per regular plan and quarter, the commission that its investors' units paid day by day at the filed fees."""
+    data = FundData(spark, input_dir)
+    pairs = materialize(data.pairs())
+    prices = latest_prices(data.read("nav_feed"), pairs.selectExpr("regular_code AS schemecode")).where("nav > 0")
+    history = fees.gap_history(pairs, data.read("expense_ratios"))
+    return accrued_commission(data.read("sip_mandates"), materialize_as_table(prices.drop("record_id")), history)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feeworth.data import FundData
 from feeworth.functions.periods import quarter_label
 from feeworth.ml.explain import with_scores
-from feeworth.operators import backtests, mandates, portfolios
+from feeworth.operators import backtests, chance, mandates, portfolios
 
 
 def strategy_value_path(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,6 +37,12 @@ def forward_return_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     return backtests.forward_results(data.quarter_scores(), data.quarter_ends())
 
 
+def picks_against_chance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each logged model's picks did better than a thousand portfolios of as many random schemes."""
+    data = FundData(spark, input_dir)
+    return chance.against_chance(backtests.forward_candidates(data.quarter_scores(), data.quarter_ends()))
+
+
 def rolling_sip_xirr(spark: SparkSession, input_dir: str) -> DataFrame:
     """The outcome of two years of quarterly deposits, for every scheme and every starting quarter."""
     return backtests.rolling_results(FundData(spark, input_dir).quarter_ends())

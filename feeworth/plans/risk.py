@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feeworth.data import FundData
-from feeworth.operators import features
+from feeworth.operators import features, performance
 from feeworth.operators.indexes import closest_index, join_by_date
 
 
@@ -45,3 +45,19 @@ def best_fit_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """The index that each scheme tracks most closely, and its beta and alpha against that index."""
     data = FundData(spark, input_dir)
     return closest_index(data.returns(), data.other_indexes())
+
+
+def drawdown_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every fall of a scheme's price below its earlier peak, with its depth and the time it took to recover."""
+    return performance.drawdowns(FundData(spark, input_dir).prices())
+
+
+def category_peer_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each scheme's one- and three-year return at every quarter's end, ranked among plans of the same kind."""
+    data = FundData(spark, input_dir)
+    return performance.peer_ranks(data.quarter_ends(), data.universe())
+
+
+def net_alpha_significance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which schemes' alpha exceeds the commission by more than luck, allowing for how many were tested."""
+    return performance.alpha_significance(FundData(spark, input_dir).panel())
