@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import json
@@ -13,17 +14,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feeworth import jobs, plans, streaming
+from feeworth.assumptions import Assumptions
 from feeworth.errors import InputError
+from feeworth.jobs.datasets import SOURCES
 from feeworth.session import build_session
 from feeworth.workspace import Workspace
 
 SHOWN_ROWS = 20
+ASSUMED = ", ".join(field.name for field in dataclasses.fields(Assumptions))
 
 # Command-line options, each offered by the commands whose function has the parameter of that name.
 OPTIONS = {
     "stage": {"help": "run this stage again, and stop after it"},
     "model_dir": {"help": "a model that a training job saved, in place of the saved_trees input"},
     "settings": {"type": json.loads, "help": "JSON object of Spark ML parameters to override"},
+    "assumptions": {"type": json.loads, "help": f"JSON object of any of {ASSUMED}"},
+    "scenarios": {"type": json.loads, "help": "JSON object of scenario names, each with its assumptions"},
+    "dataset": {"choices": SOURCES, "help": "which of the output folder's model datasets to use"},
+    "max_training_rows": {"type": int, "help": "fit on a sample of at most this many rows; all by default"},
     "order": {"nargs": "+", "help": "columns by which rows are ordered before the 80/20 split"},
     "batches": {"type": int, "help": "number of spans of publication time"},
     "depths": {"type": int, "nargs": "+", "help": "tree depths to try"},
@@ -53,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
         command.add_argument("--master", help="Spark master URL, if not given by spark-submit")
+        command.add_argument("--superseded", action="store_true", help="also list the folders that may be removed")
         for option in sorted(OPTIONS.keys() & inspect.signature(function).parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
@@ -69,11 +78,17 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command named in the arguments and show its first rows."""
+    """Run the command named in the arguments, show its first rows, and say where each output now lies."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("feeworth").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
     try:
-        run(build_session(arguments.master), arguments).show(SHOWN_ROWS)
+        run(spark, arguments).show(SHOWN_ROWS)
     except InputError as error:
         raise SystemExit(f"feeworth: {error}") from error
+    for output in Workspace(spark, arguments.input, arguments.output).outputs():
+        for version in output.live():
+            print("current", version.path)
+        for path in output.superseded() if arguments.superseded else []:
+            print("superseded", path)

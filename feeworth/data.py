@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeworth.assumptions import Assumptions, Overrides
 from feeworth.ml.trees import Tree, load_trees
 from feeworth.operators import features, indexes, prices, twins
 from feeworth.operators.metrics import has_outcome, has_score
+from feeworth.operators.prices import DATE_ORDER
 from feeworth.operators.selection import latest_scores
 from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.universe import select_universe
 from feeworth.session import materialize
 from feeworth.sources.index_csv import accepted_quotes, inspect_files
-from feeworth.sources.inputs import read_input
+from feeworth.sources.inputs import has_input, read_input
 
 
 class FundData:
     """Entry point for analyses: `FundData(spark, folder).dataset()` is the labelled quarterly table."""
 
-    def __init__(self, spark: SparkSession, input_dir: str):
+    def __init__(self, spark: SparkSession, input_dir: str, assumptions: Overrides | None = None):
         self.spark = spark
         self.input_dir = input_dir
+        self.assumptions = Assumptions.of(assumptions)
+
+    def has(self, name: str) -> bool:
+        """Whether the named input is there."""
+        return has_input(self.spark, self.input_dir, name)
 
     def read(self, name: str) -> DataFrame:
         """An input as delivered; see `schemas.INPUTS` for the names."""
@@ -70,9 +79,10 @@ class FundData:
         """Scheme and benchmark returns on trading days."""
         return features.build_panel(self.returns(), self.benchmark())
 
-    def dataset(self) -> DataFrame:
-        """Labelled quarterly rows of rolling features."""
-        return model_dataset(self.panel())
+    def dataset(self, panel: DataFrame | None = None, order: Sequence[str] = DATE_ORDER) -> DataFrame:
+        """Labelled quarterly rows of rolling features under the assumptions, for the given panel or else the feed's."""
+        assumed = self.assumptions
+        return model_dataset(self.panel() if panel is None else panel, order, assumed.risk, assumed.require_future)
 
     def trees(self) -> list[Tree]:
         """The stored boosted model."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feeworth import schemas
 from feeworth.functions.names import fund_house
-from feeworth.jobs.stages import Stage, run_stages
+from feeworth.jobs.stages import Stage, accept_outputs, run_stages
 from feeworth.operators.ranking import preview
 from feeworth.operators.universe import (
     first_listings,
@@ -81,12 +81,16 @@ def refresh_fund_universe(spark: SparkSession, input_dir: str, output_dir: str |
     """Replace the written universe with that of the downloaded catalogue, and return the differences.
 
     They are measured against the universe of `scheme_catalog`. Schemes that enter are listed in
-    `schemes_to_fetch`, since their price histories are still missing.
+    `schemes_to_fetch`, since their price histories are still missing. The study's chain keeps the
+    new universe until `scheme_catalog` itself changes or `build_fund_universe` is run.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    listings = materialize(_downloaded_listings(workspace).drop("extra_keys"))
-    new = universe_table(workspace).replace(select_universe(listings, PAGE_ORDER), "csv")
-    changes = workspace.write("universe_changes", universe_changes(workspace.universe(), new))
+    table, download = universe_table(workspace), workspace.fingerprint(["catalog_pages"])
+    if not table.is_tagged(download):
+        listings = materialize(_downloaded_listings(workspace).drop("extra_keys"))
+        table.replace(select_universe(listings, PAGE_ORDER), "csv", download)
+    accept_outputs(workspace, UNIVERSE_STAGE)
+    changes = workspace.write("universe_changes", universe_changes(workspace.universe(), table.read()))
     added = changes.where(F.col("change_type") == "added").select("schemecode", F.col("new_name").alias("schemename"))
     workspace.write("schemes_to_fetch", added, "csv")
     return changes

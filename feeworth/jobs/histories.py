@@ -12,11 +12,11 @@ from feeworth.errors import InputError
 from feeworth.functions.names import file_label
 from feeworth.jobs.catalog import UNIVERSE_STAGE, universe_table
 from feeworth.jobs.stages import Stage, run_stages
-from feeworth.operators.balance import task_count
+from feeworth.operators.balance import task_count, with_join_hint
 from feeworth.operators.indexes import index_series
 from feeworth.operators.prices import ENTRY_ORDER, with_daily_return
 from feeworth.operators.ranking import preview
-from feeworth.session import materialize, run_together
+from feeworth.session import materialize, materialize_as_table, run_together
 from feeworth.sources import payloads
 from feeworth.sources.index_csv import accepted_quotes, inspect_files
 from feeworth.sources.scheme_files import SchemeFiles
@@ -35,61 +35,64 @@ def _scheme_files(workspace: Workspace) -> SchemeFiles:
     return SchemeFiles(workspace.spark, workspace.path("scheme_files"))
 
 
-def _universe_fetches(workspace: Workspace, universe: DataFrame) -> DataFrame:
+def universe_fetches(workspace: Workspace, universe: DataFrame) -> DataFrame:
     """Each scheme of the universe with its newest usable fetch, or with nulls if it has none.
 
-    Histories compress so well that Spark would take them for small enough to broadcast.
+    Other schemes' payloads are dropped before they are parsed. Histories compress so well that Spark
+    would take them for small enough to broadcast.
     """
-    fetches = payloads.newest_usable(payloads.assess_fetches(workspace.read("nav_payloads")))
-    return universe.select("schemecode", "schemename").join(fetches.hint("merge"), "schemecode", "left")
+    names = materialize(universe.select("schemecode", "schemename"))
+    wanted = workspace.read("nav_payloads").join(with_join_hint(names), "schemecode", "left_semi")
+    return names.join(payloads.newest_usable(payloads.assess_fetches(wanted)).hint("merge"), "schemecode", "left")
 
 
-def _master_rows(workspace: Workspace) -> DataFrame:
+def _stored_prices(fetches: DataFrame) -> DataFrame:
+    """Parse the entries once, for every sink and report. Histories move as one row each, so no price is shuffled."""
+    entries = payloads.good_entries(fetches.repartition(task_count(fetches), "schemecode"))
+    return materialize_as_table(with_daily_return(entries, ENTRY_ORDER).drop("fetch_id"))
+
+
+def _master_rows(workspace: Workspace, may_be_empty: bool = False) -> DataFrame:
     """Prices and returns of the written universe. Schemes without a usable fetch are listed and skipped."""
-    fetches = materialize(_universe_fetches(workspace, universe_table(workspace).read()))
+    fetches = materialize(universe_fetches(workspace, universe_table(workspace).read()))
     is_fetched = F.col("fetch_id").isNotNull()
     workspace.write("skipped_schemes", fetches.where(~is_fetched).select("schemecode", "schemename"), "csv")
-    if fetches.where(is_fetched).isEmpty():
+    if not may_be_empty and fetches.where(is_fetched).isEmpty():
         raise InputError("No scheme of the universe has a usable fetch, so there are no prices to store.")
-
-    # Histories move as one row each. Their entries are then already where the window needs them.
-    return with_daily_return(payloads.good_entries(fetches.repartition(task_count(fetches), "schemecode")), ENTRY_ORDER)
+    return _stored_prices(fetches)
 
 
-def _store_master(workspace: Workspace, rows: DataFrame, file_format: str) -> DataFrame:
-    master = master_table(workspace).replace(rows, file_format)
-    size = master.agg(F.count("*").alias("prices"), F.count_distinct("schemecode").alias("schemes"))
-    workspace.report_all(master_size=size, master_preview=preview(master, ["schemecode", *ENTRY_ORDER]))
-    return master
+def _report_master(workspace: Workspace, rows: DataFrame) -> None:
+    size = rows.agg(F.count("*").alias("prices"), F.count_distinct("schemecode").alias("schemes"))
+    workspace.report_all(master_size=size, master_preview=preview(rows, ["schemecode", *ENTRY_ORDER]))
 
 
-def _write_master(workspace: Workspace) -> None:
-    _store_master(workspace, _master_rows(workspace), "parquet")
+def write_master(workspace: Workspace, may_be_empty: bool = False) -> None:
+    """Write the master table of the written universe as Parquet, and report its size."""
+    _report_master(workspace, master_table(workspace).replace(_master_rows(workspace, may_be_empty)))
 
 
-MASTER_STAGE = Stage("master", _write_master, inputs=("nav_payloads",), outputs=(MASTER_TABLE,))
+MASTER_STAGE = Stage("master", write_master, inputs=("nav_payloads",), outputs=(MASTER_TABLE,))
 
 
 def build_master_nav(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the universe's fetched histories into one CSV table with daily returns, and one file per scheme.
 
-    Reads the universe from the output folder, selecting it first if it is not there.
+    Reads the universe from the output folder, selecting it first if it is not there or the catalogue has changed.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    if not universe_table(workspace).exists():
+    if workspace.has("scheme_catalog") or not universe_table(workspace).exists():
         run_stages(workspace, [UNIVERSE_STAGE])
     rows = _master_rows(workspace)
-    export = partial(_scheme_files(workspace).replace, rows)
-    master, _ = run_together(spark, [partial(_store_master, workspace, rows, "csv"), export])
-    return master
+    sinks = [partial(master_table(workspace).replace, rows, "csv"), partial(_scheme_files(workspace).replace, rows)]
+    return run_together(spark, [*sinks, partial(_report_master, workspace, rows)])[0]
 
 
 def export_scheme_nav_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each universe scheme's prices to its own CSV, and return totals read back from those files."""
     workspace = Workspace(spark, input_dir, output_dir)
     scheme_files = _scheme_files(workspace)
-    fetches = _universe_fetches(workspace, workspace.universe())
-    scheme_files.replace(payloads.good_entries(fetches.repartition(task_count(fetches), "schemecode")))
+    scheme_files.replace(_stored_prices(universe_fetches(workspace, workspace.universe())))
     return (
         scheme_files.read_all()
         .groupBy("schemecode", "schemename")
@@ -120,7 +123,8 @@ def audit_nav_fetches(spark: SparkSession, input_dir: str, output_dir: str | Non
 def quarantine_nav_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the entries of all usable fetches, setting aside and returning those that do not parse."""
     workspace = Workspace(spark, input_dir, output_dir)
-    fetches = payloads.assess_fetches(workspace.read("nav_payloads")).where(payloads.is_usable())
+    delivered = payloads.with_numbers_as_text(workspace.read("nav_payloads"))
+    fetches = payloads.assess_fetches(delivered).where(payloads.is_usable())
     entries = materialize(payloads.flatten_entries(fetches.select("fetch_id", "schemecode", "entries")))
 
     key, is_good = ["fetch_id", "entry_no", "schemecode"], F.col("reason").isNull()

@@ -1,7 +1,7 @@
 """Jobs that apply a stored boosted model to the written model dataset.
 
 The model is the `saved_trees` input, or the one that a training job saved in `model_dir`. It is
-loaded and checked before any other work starts.
+loaded and checked before any other work starts. `dataset` names one of `datasets.SOURCES`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeworth.jobs.feed import written_dataset
+from feeworth.assumptions import Overrides
+from feeworth.jobs.datasets import FEED, current_dataset
 from feeworth.ml.explain import attributions, feature_ranking, with_scores
 from feeworth.ml.store import SavedModel
 from feeworth.ml.trees import Tree, load_trees
@@ -34,40 +35,63 @@ def write_ranking(workspace: Workspace, trees: Sequence[Tree], dataset: DataFram
 
 def write_backtest(workspace: Workspace, trees: Sequence[Tree], dataset: DataFrame) -> DataFrame:
     """Score every row, and write both strategies' final value and annual rate."""
-    results = strategy_results(strategy_returns(with_scores(dataset, trees)))
+    returns = strategy_returns(with_scores(dataset, trees), share=workspace.assumptions.top_share)
+    results = strategy_results(returns, workspace.assumptions.deposit)
     return workspace.write_summary(BACKTEST_TABLE, results, "strategy")
 
 
 def score_with_saved_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Write the dataset with each row's chance of justifying its commission, and return the scores."""
-    workspace = Workspace(spark, input_dir, output_dir)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
     trees = stored_model(workspace, model_dir)
-    scored = workspace.write("scored_dataset", with_scores(written_dataset(workspace), trees))
+    scored = workspace.write("scored_dataset", with_scores(current_dataset(workspace, dataset), trees))
     return scored.select("schemecode", "quarter", "log_odds", "prediction_prob", "prediction")
 
 
 def tree_attributions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Write how much each feature adds to, or takes from, each row's log-odds."""
-    workspace = Workspace(spark, input_dir, output_dir)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
     trees = stored_model(workspace, model_dir)
-    return workspace.write("attributions", attributions(written_dataset(workspace), trees))
+    return workspace.write("attributions", attributions(current_dataset(workspace, dataset), trees))
 
 
 def explain_saved_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Rank the features by how far they move the model's predictions on average, as one CSV."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    return write_ranking(workspace, stored_model(workspace, model_dir), written_dataset(workspace))
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    trees = stored_model(workspace, model_dir)
+    return write_ranking(workspace, trees, current_dataset(workspace, dataset, rebuild=False))
 
 
 def backtest_sip_strategies(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Compare quarterly deposits into the model's top tenth with deposits into all funds, as one CSV."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    return write_backtest(workspace, stored_model(workspace, model_dir), written_dataset(workspace))
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    trees = stored_model(workspace, model_dir)
+    return write_backtest(workspace, trees, current_dataset(workspace, dataset, rebuild=False))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from feeworth.errors import InputError
+from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -35,15 +36,32 @@ def run_stages(workspace: Workspace, stages: Sequence[Stage], named: str | None
 
     previous_receipt = 0
     for stage in stages[: names.index(named) + 1] if named else stages:
-        receipts = workspace.versions(f"receipts/{stage.name}")
-        is_finished = [receipt.tag for receipt in receipts.live()] == [_state(workspace, stage, previous_receipt)]
-        if is_finished and stage.name != named:
+        if _is_finished(workspace, stage, previous_receipt) and stage.name != named:
             log.info("Stage %s is up to date.", stage.name)
         else:
             log.info("Running stage %s.", stage.name)
             stage.run(workspace)
-            receipts.publish(lambda folder: None, "receipt", _state(workspace, stage, previous_receipt))
-        previous_receipt = receipts.current().number
+            _leave_receipt(workspace, stage, previous_receipt)
+        previous_receipt = _receipts(workspace, stage).current().number
+
+
+def accept_outputs(workspace: Workspace, first_stage: Stage) -> None:
+    """Count what another job wrote as the work of a chain's first stage, so that only the later stages run again."""
+    if not _is_finished(workspace, first_stage, 0):
+        _leave_receipt(workspace, first_stage, 0)
+
+
+def _receipts(workspace: Workspace, stage: Stage) -> VersionedFolder:
+    return workspace.versions(f"receipts/{stage.name}")
+
+
+def _is_finished(workspace: Workspace, stage: Stage, previous_receipt: int) -> bool:
+    tags = [receipt.tag for receipt in _receipts(workspace, stage).live()]
+    return tags == [_state(workspace, stage, previous_receipt)]
+
+
+def _leave_receipt(workspace: Workspace, stage: Stage, previous_receipt: int) -> None:
+    _receipts(workspace, stage).publish(lambda folder: None, "receipt", _state(workspace, stage, previous_receipt))
 
 
 def _state(workspace: Workspace, stage: Stage, previous_receipt: int) -> str:

@@ -9,81 +9,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth import schemas
+from feeworth.assumptions import Overrides
 from feeworth.functions.numeric import share_of
 from feeworth.jobs import scoring
-from feeworth.jobs.catalog import UNIVERSE_STAGE, universe_table
-from feeworth.jobs.histories import MASTER_STAGE, master_table
+from feeworth.jobs.catalog import universe_table
+from feeworth.jobs.datasets import data_stages, universe_dataset
+from feeworth.jobs.histories import master_table
 from feeworth.jobs.stages import Stage, run_stages
 from feeworth.jobs.training import COMPARISON_TABLE, Settings, compare_classifiers, comparison_table
 from feeworth.ml.classifiers import BOOSTED, SETTINGS
 from feeworth.ml.splits import TRAIN_SHARE
 from feeworth.ml.trees import load_trees
 from feeworth.operators.backtests import HOLD_ALL
-from feeworth.operators.features import build_panel
-from feeworth.operators.prices import ENTRY_ORDER
-from feeworth.operators.snapshots import model_dataset
-from feeworth.sources.tables import Table, no_rows
+from feeworth.sources.tables import no_rows
 from feeworth.workspace import MODELS_FOLDER, Workspace
 
-DATASET_TABLE = "universe_dataset"
 REPORT = "measure STRING, subject STRING, exact_value DOUBLE, learned_value DOUBLE"
 
 
-def _dataset_table(workspace: Workspace) -> Table:
-    return workspace.table(DATASET_TABLE, schemas.NAMED_MODEL_DATASET)
-
-
-def _write_dataset(workspace: Workspace) -> None:
-    panel = build_panel(master_table(workspace).read(), workspace.benchmark())
-    names = universe_table(workspace).read().select("schemecode", "schemename")
-    _dataset_table(workspace).replace(model_dataset(panel, ENTRY_ORDER).join(names, "schemecode"))
-
-
 def _train(workspace: Workspace, settings: Mapping[str, Settings] | None) -> None:
-    compare_classifiers(workspace, _dataset_table(workspace).read(), settings)
+    compare_classifiers(workspace, universe_dataset(workspace).read(), settings)
 
 
-def _scoring_stage(name: str, write: Callable[..., DataFrame], table: str, schema: str) -> Stage:
+def _scoring_stage(name: str, write: Callable[..., DataFrame], table: str, schema: str, settings: str = "") -> Stage:
     """A stage that applies the saved boosted model, or leaves its table empty if training found no model."""
 
     def run(workspace: Workspace) -> None:
         if comparison_table(workspace).read().isEmpty():
             workspace.write(table, no_rows(workspace.spark, schema), "csv")
         else:
-            write(workspace, load_trees(workspace.model(BOOSTED).trees()), _dataset_table(workspace).read())
-
-    return Stage(name, run, outputs=(table,))
-
+            write(workspace, load_trees(workspace.model(BOOSTED).trees()), universe_dataset(workspace).read())
 
-DATA_STAGES = (
-    UNIVERSE_STAGE,
-    MASTER_STAGE,
-    Stage("dataset", _write_dataset, inputs=("index_quotes",), outputs=(DATASET_TABLE,)),
-)
+    return Stage(name, run, outputs=(table,), settings=settings)
 
 
-def _study_stages(settings: Mapping[str, Settings] | None) -> list[Stage]:
+def _study_stages(workspace: Workspace, settings: Mapping[str, Settings] | None) -> list[Stage]:
+    assumed = repr(workspace.assumptions)
     trained = (COMPARISON_TABLE, *(f"{MODELS_FOLDER}/{name}" for name in SETTINGS))
     return [
-        *DATA_STAGES,
+        *data_stages(workspace),
         Stage("train", partial(_train, settings=settings), outputs=trained, settings=repr(settings)),
         _scoring_stage("explain", scoring.write_ranking, scoring.RANKING_TABLE, scoring.RANKING),
-        _scoring_stage("backtest", scoring.write_backtest, scoring.BACKTEST_TABLE, scoring.BACKTEST),
+        _scoring_stage("backtest", scoring.write_backtest, scoring.BACKTEST_TABLE, scoring.BACKTEST, assumed),
     ]
 
 
 def model_dataset_from_payloads(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Go from the catalogue and raw fetches to the universe's labelled quarterly dataset.
 
     Finished stages are skipped. Naming a `stage` runs it again and stops there; the dataset is then
     returned only if that stage is the last.
     """
-    workspace = Workspace(spark, input_dir, output_dir)
-    run_stages(workspace, DATA_STAGES, stage)
-    is_complete = stage in (None, DATA_STAGES[-1].name)
-    return _dataset_table(workspace).read() if is_complete else no_rows(spark, schemas.NAMED_MODEL_DATASET)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    stages = data_stages(workspace)
+    run_stages(workspace, stages, stage)
+    is_complete = stage in (None, stages[-1].name)
+    return universe_dataset(workspace).read() if is_complete else no_rows(spark, schemas.NAMED_MODEL_DATASET)
 
 
 def run_commission_study(
@@ -92,13 +79,15 @@ def run_commission_study(
     output_dir: str | None = None,
     stage: str | None = None,
     settings: Mapping[str, Settings] | None = None,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Run all six stages and return one report of sizes, model quality, feature weights and backtest results.
 
     Figures that follow from the data alone are in `exact_value`, those that depend on a fitted model
     in `learned_value`. `stage` works as in `model_dataset_from_payloads`.
     """
-    workspace, stages = Workspace(spark, input_dir, output_dir), _study_stages(settings)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    stages = _study_stages(workspace, settings)
     run_stages(workspace, stages, stage)
     if stage not in (None, stages[-1].name):
         return no_rows(spark, REPORT)
@@ -124,7 +113,7 @@ def _study_report(workspace: Workspace) -> DataFrame:
 
 
 def _row_counts(workspace: Workspace) -> DataFrame:
-    universe, master, dataset = (table(workspace).read() for table in (universe_table, master_table, _dataset_table))
+    universe, master, dataset = (each(workspace).read() for each in (universe_table, master_table, universe_dataset))
     rows = F.count("*")
     train_rows = share_of(rows, TRAIN_SHARE)
     counts = [

@@ -1,7 +1,8 @@
 """Jobs that fit classifiers on the written model dataset and save them under `models/`.
 
 Each returns no rows, and saves nothing, when its training rows lack one of the two classes.
-`settings` overrides the usual ones, under Spark ML's parameter names.
+`settings` overrides the usual ones, under Spark ML's parameter names. `dataset` names one of
+`datasets.SOURCES`. Fitting uses all training rows, unless `max_training_rows` asks for a sample.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeworth.jobs.feed import written_dataset
+from feeworth.assumptions import Overrides
+from feeworth.jobs.datasets import FEED, current_dataset
 from feeworth.ml import validation
 from feeworth.ml.classifiers import (
     BOOSTED,
@@ -25,9 +27,9 @@ from feeworth.ml.classifiers import (
     logistic_terms,
     with_predictions,
 )
-from feeworth.ml.splits import SCHEME_ORDER, is_training_row, ordered_split
+from feeworth.ml.splits import SCHEME_ORDER, TIME_ORDER, is_training_row, ordered_split
 from feeworth.ml.trees import load_trees
-from feeworth.operators.metrics import class_report
+from feeworth.operators.metrics import class_report, roc_auc
 from feeworth.schemas import LABEL
 from feeworth.session import materialize, run_together
 from feeworth.sources.tables import Table, no_rows
@@ -43,6 +45,11 @@ COMPARISON = (
     "model_name STRING, train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, "
     "f1 DOUBLE, roc_auc DOUBLE, precision_top_decile DOUBLE"
 )
+TIME_COMPARISON = (
+    "model_name STRING, train_rows BIGINT, test_rows BIGINT, last_train_date DATE, first_test_date DATE, "
+    "test_positives BIGINT, test_without_future BIGINT, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, "
+    "f1 DOUBLE, roc_auc DOUBLE, precision_top_decile DOUBLE, known_roc_auc DOUBLE"
+)
 TERMS = "term STRING, coefficient DOUBLE, train_rows BIGINT, objective DOUBLE"
 PREDICTIONS = f"schemecode BIGINT, quarter STRING, split STRING, {LABEL} INT, prediction_prob DOUBLE, prediction INT"
 TUNING = (
@@ -61,19 +68,14 @@ def compare_classifiers(
     dataset: DataFrame,
     settings: Mapping[str, Settings] | None = None,
     order: Sequence[str] = SCHEME_ORDER,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Fit and save all three models, and measure the saved ones on the same held-out rows."""
     rows = ordered_split(dataset, order)
-    training = TrainingSet.of(rows.where(is_training_row()))
+    training = TrainingSet.of(rows.where(is_training_row()), max_training_rows)
     if training is None:
         return comparison_table(workspace).replace(no_rows(workspace.spark, COMPARISON), "csv")
-
-    def fit_and_reload(name: str) -> PipelineModel:
-        _fit_and_save(workspace, name, training, (settings or {}).get(name))
-        return workspace.model(name).load()
-
-    models = dict(zip(SETTINGS, run_together(workspace.spark, [partial(fit_and_reload, name) for name in SETTINGS])))
-    judged = validation.held_out_scores(models, rows.where(~is_training_row()))
+    judged = validation.held_out_scores(_fit_all(workspace, training, settings), rows.where(~is_training_row()))
     workspace.report("class_report", class_report(judged))
     comparison = validation.model_comparison(judged).withColumn("train_rows", F.lit(training.size))
     return comparison_table(workspace).replace(comparison, "csv")
@@ -85,49 +87,113 @@ def train_and_compare_classifiers(
     output_dir: str | None = None,
     settings: Mapping[str, Settings] | None = None,
     order: Sequence[str] = SCHEME_ORDER,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Fit the logistic, forest and boosted models on the first 80% of rows and compare them on the rest.
 
     Here `settings` is keyed by model name. Pass `splits.TIME_ORDER` to hold out the latest dates.
     """
-    workspace = Workspace(spark, input_dir, output_dir)
-    return compare_classifiers(workspace, written_dataset(workspace), settings, order)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    rows = current_dataset(workspace, dataset, rebuild=False)
+    return compare_classifiers(workspace, rows, settings, order, max_training_rows)
+
+
+def compare_classifiers_in_time_order(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping[str, Settings] | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
+) -> DataFrame:
+    """Fit the three models on the earliest 80% of rows and compare them on the latest, as they would meet the future.
+
+    Many of the latest rows are labelled 0 only because their future is unknown, so `known_roc_auc`
+    leaves those out. The models are saved under `models/time_order/`, and every score is kept.
+    """
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    rows = ordered_split(current_dataset(workspace, dataset), TIME_ORDER)
+    training = TrainingSet.of(rows.where(is_training_row()))
+    if training is None:
+        return no_rows(spark, TIME_COMPARISON)
+    models = _fit_all(workspace, training, settings, folder="time_order/")
+    judged = workspace.write("time_order_scores", validation.held_out_scores(models, rows.where(~is_training_row())))
+    workspace.report("time_order_class_report", class_report(judged))
+
+    split = judged.groupBy("model_name").agg(
+        F.lit(training.size).alias("train_rows"),
+        F.lit(rows.where(is_training_row()).agg(F.max("nav_date")).first()[0]).alias("last_train_date"),
+        F.min("nav_date").alias("first_test_date"),
+        F.sum("outcome").alias("test_positives"),
+        F.count_if(~F.col("has_future")).alias("test_without_future"),
+    )
+    known = roc_auc(judged.where("has_future")).select("model_name", F.col("roc_auc").alias("known_roc_auc"))
+    comparison = validation.model_comparison(judged).join(split, "model_name").join(known, "model_name", "left")
+    return workspace.table("time_order_comparison", TIME_COMPARISON).replace(comparison, "csv")
 
 
 def train_logistic_regression(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Fit and save the L2-penalised logistic model, and return its coefficients."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    training = TrainingSet.of(ordered_split(written_dataset(workspace), SCHEME_ORDER).where(is_training_row()))
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    rows = ordered_split(current_dataset(workspace, dataset), SCHEME_ORDER)
+    training = TrainingSet.of(rows.where(is_training_row()), max_training_rows)
     if training is None:
         return no_rows(spark, TERMS)
     return logistic_terms(_fit_and_save(workspace, LOGISTIC, training, settings), training)
 
 
 def train_random_forest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Fit and save the random forest, and return its prediction for every row, held out or not."""
-    return _train_and_predict(Workspace(spark, input_dir, output_dir), FOREST, settings)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    return _train_and_predict(workspace, current_dataset(workspace, dataset), FOREST, settings, max_training_rows)
 
 
 def train_boosted_trees(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Fit and save the boosted trees, and return their prediction for every row, held out or not.
 
     The scoring jobs take the saved model as `model_dir=<output_dir>/models/boosted_trees`.
     """
-    return _train_and_predict(Workspace(spark, input_dir, output_dir), BOOSTED, settings)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    return _train_and_predict(workspace, current_dataset(workspace, dataset), BOOSTED, settings, max_training_rows)
 
 
 def walk_forward_validation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Measure the boosted model year by year without look-ahead, keeping every score behind the figures."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    scores = validation.walk_forward_scores(written_dataset(workspace), **(settings or {}))
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    scores = validation.walk_forward_scores(current_dataset(workspace, dataset), **(settings or {}))
     return validation.yearly_results(workspace.write("walk_forward_scores", scores))
 
 
@@ -137,13 +203,16 @@ def tune_boosted_trees(
     output_dir: str | None = None,
     depths: Sequence[int] = TUNING_DEPTHS,
     lengths: Sequence[int] = TUNING_LENGTHS,
+    dataset: str = FEED,
+    assumptions: Overrides | None = None,
 ) -> DataFrame:
     """Try each depth and number of trees on the last fifth of the training rows, and save the best model.
 
     One model is fitted per depth. The held-out test rows take no part.
     """
-    workspace = Workspace(spark, input_dir, output_dir)
-    rows = ordered_split(ordered_split(written_dataset(workspace), SCHEME_ORDER).where(is_training_row()), SCHEME_ORDER)
+    workspace = Workspace(spark, input_dir, output_dir, assumptions)
+    training_rows = ordered_split(current_dataset(workspace, dataset), SCHEME_ORDER).where(is_training_row())
+    rows = ordered_split(training_rows, SCHEME_ORDER)
     fitting = TrainingSet.of(rows.where(is_training_row()))
     if fitting is None:
         return no_rows(spark, TUNING)
@@ -173,10 +242,25 @@ def _fit_and_save(workspace: Workspace, name: str, training: TrainingSet, settin
     return model
 
 
-def _train_and_predict(workspace: Workspace, name: str, settings: Settings | None) -> DataFrame:
+def _fit_all(
+    workspace: Workspace, training: TrainingSet, settings: Mapping[str, Settings] | None, folder: str = ""
+) -> dict[str, PipelineModel]:
+    """Fit and save the three models side by side, and return them as loaded again."""
+
+    def fit_and_reload(name: str) -> PipelineModel:
+        saved = workspace.model(f"{folder}{name}")
+        saved.save(fit_classifier(name, training, **(settings or {}).get(name, {})))
+        return saved.load()
+
+    return dict(zip(SETTINGS, run_together(workspace.spark, [partial(fit_and_reload, name) for name in SETTINGS])))
+
+
+def _train_and_predict(
+    workspace: Workspace, dataset: DataFrame, name: str, settings: Settings | None, max_rows: int | None
+) -> DataFrame:
     nothing = no_rows(workspace.spark, PREDICTIONS)
-    rows = ordered_split(written_dataset(workspace), SCHEME_ORDER)
-    training = TrainingSet.of(rows.where(is_training_row()))
+    rows = ordered_split(dataset, SCHEME_ORDER)
+    training = TrainingSet.of(rows.where(is_training_row()), max_rows)
     if training is None:
         return nothing
     return with_predictions(_fit_and_save(workspace, name, training, settings), rows).select(nothing.columns)

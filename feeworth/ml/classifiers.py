@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import ColumnOrName, as_column, varies
 from feeworth.operators.metrics import predicted_class
+from feeworth.operators.ranking import with_position
 from feeworth.schemas import FEATURES, LABEL
 from feeworth.session import materialize
 
@@ -34,27 +35,32 @@ SETTINGS = {
 }
 
 ROW_KEY = ("schemecode", "nav_date")
-TRAINING_ROWS_PER_TASK = 3_000
-MAX_TRAINING_ROWS_PER_TASK = 2_000_000
+ROWS_FOR_ONE_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows laid out for fitting. The layout, and so the fitted model, depends on no row outside them."""
+    """Rows laid out for fitting. The layout, and so the fitted model, depends on these rows and on nothing else."""
 
     rows: DataFrame
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TrainingSet | None:
-        """None unless the rows hold both classes, since nothing can be learnt from one."""
+    def of(cls, rows: DataFrame, max_rows: int | None = None) -> TrainingSet | None:
+        """None unless the rows hold both classes, since nothing can be learnt from one.
+
+        All rows are used, unless `max_rows` asks for a sample: that many rows with the lowest hashes of their keys.
+        """
+        if max_rows is not None:
+            keyed = rows.select(*ROW_KEY, *FEATURES, LABEL)
+            rows = with_position(keyed, [F.xxhash64(*ROW_KEY), *ROW_KEY]).where(F.col("position") <= max_rows)
         size, has_both_classes = rows.agg(F.count("*"), varies(LABEL)).first()
         if not has_both_classes:
             return None
 
-        # Boosting passes over the rows a thousand times, so tasks beyond one per core only add overhead.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / TRAINING_ROWS_PER_TASK), cores), math.ceil(size / MAX_TRAINING_ROWS_PER_TASK))
+        # Spark ML seeds its sampling per partition, so their number must not follow the cluster. Boosting
+        # makes a thousand passes, and the square root balances a task's work against its overhead.
+        tasks = math.ceil(math.sqrt(size / ROWS_FOR_ONE_TASK))
         laid_out = rows.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY).select(*FEATURES, LABEL)
         return cls(materialize(laid_out), size)
 

@@ -27,9 +27,10 @@ YEARLY_SCORES = (
 
 def held_out_scores(models: Mapping[str, PipelineModel], held_out: DataFrame) -> DataFrame:
     """Every model's score for every held-out row, as judged rows with their place in the split as `row_no`."""
-    rows = held_out.select(F.col("position").alias("row_no"), *FEATURES, F.col(LABEL).alias("outcome"))
+    facts = {"row_no": F.col("position"), "outcome": F.col(LABEL), "has_future": F.col("future_net_alpha").isNotNull()}
+    rows = held_out.withColumns(facts).select("schemecode", "nav_date", *facts, *FEATURES)
     scored = [
-        with_predictions(model, rows).select(F.lit(name).alias("model_name"), "row_no", "prediction_prob", "outcome")
+        with_predictions(model, rows).drop(*FEATURES, "prediction").withColumn("model_name", F.lit(name))
         for name, model in models.items()
     ]
     return materialize(reduce(DataFrame.unionByName, scored))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feeworth.functions.numeric import ColumnOrName
 from feeworth.schemas import DATASET_KEY, LABEL
 
 
+def content_digest(*columns: ColumnOrName) -> Column:
+    """Aggregate: a number that depends on the values and the count of the rows, but not on their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
+
+
 def _line_up(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key in either state, with its other columns as the structs `old` and `new`."""
     values = F.struct(*new.drop(*key).columns)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import is_finite, simple_return
 from feeworth.functions.periods import add_quarters, quarter_label, quarter_start, utc_day
-from feeworth.operators.balance import broadcast_if_small
 
 DAYS_PER_WEEK = 7
 DATE_ORDER = ("nav_date",)
@@ -125,25 +124,31 @@ def quarter_ends_as_known(feed: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows to upsert into a table of prices and returns, given new feed rows.
+def price_changes(stored: DataFrame, incoming: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows to upsert into a table of prices with their `previous_nav` and return, given usable feed rows.
 
     These are the prices that are new or newer, and the next price after each, whose return moves.
-    Of a scheme's history before its earliest delivered date, only the last row takes part.
-    `stored` may still hold superseded rows.
+    `touched` has each scheme's earliest incoming `from_date` and its stored `last_nav`. No stored row
+    before that date is needed: the price before it is the next stored row's `previous_nav`, or else the last.
     """
-    incoming = deliveries.where(is_usable_record()).select("schemecode", "nav_date", "record_id", "nav")
-    touched = incoming.groupBy("schemecode").agg(F.min("nav_date").alias("from_date"))
-    slot = F.when(F.col("nav_date") >= F.col("from_date"), F.col("nav_date"))
-    history = stored.join(broadcast_if_small(touched), "schemecode")
-    context = history.withColumns({"slot": slot, "is_stored": F.lit(True)})
-    offers = incoming.withColumns({"slot": F.col("nav_date"), "is_stored": F.lit(False)})
-
+    offers = incoming.select("schemecode", "nav_date", "record_id", "nav", F.lit(False).alias("is_stored"))
+    context = stored.join(touched, "schemecode").where("nav_date >= from_date").withColumn("is_stored", F.lit(True))
     merged = (
-        offers.unionByName(context.select(*offers.columns))
-        .groupBy("schemecode", "slot")
-        .agg(F.max(F.struct("nav_date", "record_id", "is_stored", "nav")).alias("winner"))
-        .select("schemecode", "winner.*")
+        offers.unionByName(context.select(*offers.columns, "previous_nav"), allowMissingColumns=True)
+        .groupBy("schemecode", "nav_date")
+        .agg(
+            F.max(F.struct("record_id", "is_stored", "nav")).alias("winner"),
+            F.max(F.when(F.col("is_stored"), F.struct("previous_nav"))).alias("was"),
+        )
+        .join(touched, "schemecode")
+    )
+    first_stored = F.first("was", ignorenulls=True).over(
+        by_scheme().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    opening = F.when(first_stored.isNull(), F.col("last_nav")).otherwise(first_stored["previous_nav"])
+    return (
+        merged.withColumn("previous_nav", F.coalesce(F.lag("winner.nav").over(by_scheme()), opening))
+        .where(~F.col("winner.is_stored") | ~F.col("previous_nav").eqNullSafe(F.col("was.previous_nav")))
+        .select("schemecode", "nav_date", "winner.record_id", "winner.nav", "previous_nav")
+        .withColumn("daily_return", simple_return("nav", "previous_nav"))
     )
-    stands = F.col("is_stored") & F.lag("is_stored", default=True).over(by_scheme())
-    return with_daily_return(merged).withColumn("stands", stands).where(~F.col("stands")).select(*stored.columns)

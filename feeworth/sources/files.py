@@ -28,7 +28,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # The paths cross from Java as one text, "{a,b}": a call per entry would take far longer than the listing.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
 def count_data_files(spark: SparkSession, folder: str) -> int:
@@ -45,6 +50,20 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes in the files at or below `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free, creating the folders above it."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. Fails if it is there already."""
     file_system, location = _locate(spark, path)

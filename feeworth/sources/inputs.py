@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feeworth.errors import InputError
+from feeworth.functions.parsing import parse_decimal
 from feeworth.operators.balance import fill_cluster
 from feeworth.operators.ranking import with_position
 from feeworth.schemas import INPUTS
+from feeworth.session import materialize
 from feeworth.sources import files
 from feeworth.sources.catalog_json import PAGE_ORDER, catalog_entries
 from feeworth.sources.index_csv import benchmark_quotes
@@ -34,14 +36,22 @@ DOCUMENTS = {"nav_payloads", "catalog_pages", "index_files"}
 PLAIN_CSV = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the named input in any form."""
+    return any(files.exists(spark, path) for path in _possible_paths(folder, name))
+
+
 def input_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where the named input lies: as Parquet, as CSV or as a folder of downloads."""
-    suffixes = [".parquet", ".csv"] + ([""] if name in _DOWNLOAD_READERS else [])
-    candidates = [f"{folder.rstrip('/')}/{name}{suffix}" for suffix in suffixes]
-    for path in candidates:
+    for path in _possible_paths(folder, name):
         if files.exists(spark, path):
             return path
-    raise InputError(f"Input {name} is missing; looked for {', '.join(candidates)}.")
+    raise InputError(f"Input {name} is missing; looked for {', '.join(_possible_paths(folder, name))}.")
+
+
+def _possible_paths(folder: str, name: str) -> list[str]:
+    suffixes = [".parquet", ".csv"] + ([""] if name in _DOWNLOAD_READERS else [])
+    return [f"{folder.rstrip('/')}/{name}{suffix}" for suffix in suffixes]
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,12 +111,19 @@ def _downloaded_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _downloaded_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Price tables as feed records, numbered in path order and published when their file was written."""
+    """Price tables as feed records, numbered by path and line, and published when their file was written.
+
+    A date or price that does not parse becomes null, which makes its record unusable and no other.
+    """
     lines = spark.read.options(**PLAIN_CSV, pathGlobFilter="*.csv", recursiveFileLookup="true").csv(folder)
-    located = lines.selectExpr("*", "_metadata.file_path AS path", "_metadata.file_modification_time AS published_at")
-    prices = normalize_headers(located).withColumnRenamed("date", "nav_date")
-    typed = conform(prices, "path STRING, schemecode BIGINT, nav_date DATE, nav DOUBLE, published_at TIMESTAMP")
-    return conform(with_position(typed, typed.columns).withColumnRenamed("position", "record_id"), INPUTS["nav_feed"])
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    located = lines.withColumns({"place": place, "published_at": F.col("_metadata.file_modification_time")})
+    numbered = with_position(materialize(normalize_headers(located)), order=["place"])
+    texts = conform(
+        numbered.withColumnsRenamed({"date": "nav_date", "position": "record_id"}),
+        "record_id BIGINT, schemecode BIGINT, nav_date STRING, nav STRING, published_at TIMESTAMP",
+    )
+    return texts.withColumns({"nav_date": F.col("nav_date").try_cast("date"), "nav": parse_decimal("nav")})
 
 
 def _downloaded_indexes(spark: SparkSession, folder: str) -> DataFrame:

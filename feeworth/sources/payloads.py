@@ -12,6 +12,13 @@ from feeworth.session import materialize
 HTTP_OK = 200
 ENTRIES = "ARRAY<STRUCT<date: STRING, nav: STRING>>"
 
+_NUMERIC_FIELD = r'("(?:date|nav)"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
+
+
+def with_numbers_as_text(payloads: DataFrame) -> DataFrame:
+    """Quote dates and prices that came as JSON numbers, so that they keep their digits: 1.50 would turn into 1.5."""
+    return payloads.withColumn("payload", F.regexp_replace("payload", _NUMERIC_FIELD, '$1"$2"'))
+
 
 def assess_fetches(payloads: DataFrame) -> DataFrame:
     """Add each fetch's raw `entries` and a `verdict`.

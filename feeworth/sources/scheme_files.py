@@ -1,23 +1,28 @@
-"""One date-sorted CSV of prices per scheme, for people and tools that want a single fund."""
+"""One date-sorted CSV of prices per scheme, for people and tools that want a single fund.
 
-from __future__ import annotations
+A file lies alone in the folder `shelf=<last two digits of the code>/label=<file label>`. File systems
+disagree on names beyond printable ASCII, so such characters, and "%", are percent-encoded as UTF-8
+before Spark applies its own escapes. A label too long for a file name gives way to the scheme code.
+In every case the CSV table in `_labels` leads from the exact label to its folder.
+"""
 
-import re
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeworth.errors import InputError
 from feeworth.functions.names import file_label
 from feeworth.operators.balance import task_count
 from feeworth.sources.csv_format import csv_reader, csv_writer
 from feeworth.sources.versions import VersionedFolder
 
 SCHEMA = "nav_date DATE, nav DOUBLE, schemecode BIGINT, schemename STRING"
+LABELS_FOLDER, LABELS = "_labels", "file_label STRING, folder STRING"
 
-# File systems limit names to 255 bytes and disagree on non-ASCII ones, so a folder carries a plain,
-# shortened form of the label. The scheme code at its start keeps it unique.
-_NOT_PORTABLE = r"[^\w -]"
-_FOLDER_NAME_LENGTH = 160
+_NOT_PORTABLE = r"[^ -$&-~]"
+_ESCAPED_BY_SPARK = r"[#%'=\[\]^{]"
+_MAX_NAME_BYTES = 255
 
 # A level of folders in between keeps any one folder small, and lets Spark list them with few tasks.
 _SHELVES = 100
@@ -31,23 +36,37 @@ _WRITE_OPTIONS = {
 
 
 class SchemeFiles:
-    """A set of per-scheme files, each alone in a folder `shelf=<last two digits of the code>/label=<file label>`."""
+    """A set of per-scheme files that is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
 
     def replace(self, master: DataFrame) -> None:
-        """Write the master table's prices in place of all earlier files."""
-        portable = F.regexp_replace(file_label("schemecode", "schemename"), _NOT_PORTABLE, "_")
-        folders = {"shelf": F.pmod("schemecode", _SHELVES), "label": F.substring(portable, 1, _FOLDER_NAME_LENGTH)}
+        """Write the prices of a stored master table in place of all earlier files."""
+        label = file_label("schemecode", "schemename")
+        portable = _percent_encoded(label, _NOT_PORTABLE)
+        fits = F.length(_folder_name(portable)) <= _MAX_NAME_BYTES
+        named = F.when(fits, portable).otherwise(F.col("schemecode").cast("string"))
+        folders = {"shelf": F.pmod("schemecode", _SHELVES), "label": named}
+
+        # A scheme's prices move as one row, and its label is worked out once.
+        prices = F.sort_array(F.collect_list(F.struct("nav_date", "entry_no", "nav"))).alias("prices")
+        schemes = master.groupBy("schemecode", "schemename").agg(prices).withColumns(folders)
         rows = (
-            master.repartition(task_count(master), "schemecode")
-            .withColumns(folders)
+            schemes.repartition(task_count(master), "schemecode")
+            .select("schemecode", "schemename", *folders, F.inline("prices"))
             .sortWithinPartitions(*folders, "nav_date", "entry_no")
             .select("nav_date", "nav", "schemecode", "schemename", *folders)
         )
-        self.versions.publish(csv_writer(rows).options(**_WRITE_OPTIONS).partitionBy(*folders).save, "csv")
+        folder = F.concat(F.lit("shelf="), "shelf", F.lit("/"), _folder_name(F.col("label")))
+        labels = schemes.select(label.alias("file_label"), folder.alias("folder"))
+
+        def write(path: str) -> None:
+            csv_writer(rows).options(**_WRITE_OPTIONS).partitionBy(*folders).save(path)
+            csv_writer(labels).save(f"{path}/{LABELS_FOLDER}")
+
+        self.versions.publish(write, "csv")
 
     def read_all(self) -> DataFrame:
         """All files as one table."""
@@ -55,6 +74,18 @@ class SchemeFiles:
 
     def read_one(self, label: str) -> DataFrame:
         """The file of the scheme with this file label, without listing the others."""
-        shelf = int(label.partition("_")[0]) % _SHELVES
-        folder = re.sub(_NOT_PORTABLE, "_", label, flags=re.ASCII)[:_FOLDER_NAME_LENGTH]
-        return csv_reader(self.spark, SCHEMA).load(f"{self.versions.current().path}/shelf={shelf}/label={folder}")
+        root = self.versions.current().path
+        labels = csv_reader(self.spark, LABELS).load(f"{root}/{LABELS_FOLDER}/*.csv")
+        entry = labels.where(F.col("file_label") == label).first()
+        if entry is None:
+            raise InputError(f"No scheme file has the label {label!r}.")
+        return csv_reader(self.spark, SCHEMA).load(f"{root}/{entry['folder']}".replace("}", r"\}"))
+
+
+def _percent_encoded(text: Column, pattern: str) -> Column:
+    encoded = F.transform(F.split(text, ""), lambda c: F.when(c.rlike(pattern), F.url_encode(c)).otherwise(c))
+    return F.when(text.rlike(pattern), F.array_join(encoded, "")).otherwise(text)
+
+
+def _folder_name(label: Column) -> Column:
+    return F.concat(F.lit("label="), _percent_encoded(label, _ESCAPED_BY_SPARK))

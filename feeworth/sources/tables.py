@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feeworth.operators.balance import with_join_hint
+from feeworth.sources import files
 from feeworth.sources.csv_format import csv_reader, csv_writer
-from feeworth.sources.versions import Version, VersionedFolder
+from feeworth.sources.versions import ADDED, FULL, MERGED, Version, VersionedFolder
 
 BATCHES_BEFORE_COMPACTION = 16
+# The bulk of a table is rewritten only when the batches since have reached this share of its size.
+REWRITE_SHARE = 0.25
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -49,11 +52,15 @@ class Table:
         """The rows of the last finished write."""
         return _scan(self.spark, self.schema, [self.versions.current()])
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Store `rows` in place of the earlier content, and return them as read back."""
+    def is_tagged(self, tag: str) -> bool:
+        """Whether the table exists and its last write had this tag."""
+        return [version.tag for version in self.versions.live()] == [tag]
+
+    def replace(self, rows: DataFrame, file_format: str = "parquet", tag: str = "") -> DataFrame:
+        """Store `rows` in place of the earlier content, and return them as read back. `tag` may name their origin."""
         rows = _as_declared(rows, self.schema)
         writer = csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
-        return _scan(self.spark, self.schema, [self.versions.publish(writer.save, file_format)])
+        return _scan(self.spark, self.schema, [self.versions.publish(writer.save, file_format, tag)])
 
 
 class AppendTable:
@@ -61,7 +68,8 @@ class AppendTable:
 
     When many batches have piled up they are rewritten as one, passing through `compact`, which may
     drop rows that no reader needs any more. `sort_by` orders that rewrite, so that filters on those
-    columns can still skip most files.
+    columns can still skip most files. While they are small beside the bulk of the table, the bulk
+    is left as it is and they alone are rewritten, through `compact_part` if that must differ.
     """
 
     def __init__(
@@ -72,11 +80,12 @@ class AppendTable:
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         sort_by: Sequence[str] = (),
         max_batches: int = BATCHES_BEFORE_COMPACTION,
+        compact_part: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.versions = VersionedFolder(spark, root)
-        self._compact = compact
+        self._compact, self._compact_part = compact, compact_part or compact
         self._sort_by = sort_by
         self._max_batches = max_batches
 
@@ -84,19 +93,39 @@ class AppendTable:
         """All rows stored so far. Later appends do not change the returned frame."""
         return _scan(self.spark, self.schema, self.versions.live())
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been stored."""
+        return self.versions.tagged(batch) is not None
+
+    def last_batch(self) -> str | None:
+        """Name of the batch stored last, if any."""
+        live = self.versions.live()
+        while live and not live[-1].tag:
+            live = self.versions.live(before=live[-1])
+        return live[-1].tag if live else None
+
+    def batch_rows(self, batch: str) -> DataFrame:
+        """The rows of one stored batch."""
+        return _scan(self.spark, self.schema, [self.versions.tagged(batch)])
+
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store `rows` unless a batch of this name is there already, and return the stored batch."""
-        version = self.versions.tagged(batch)
-        if version is None:
+        if not self.has_batch(batch):
             if len(self.versions.live()) >= self._max_batches:
                 self._rewrite()
-            write = _as_declared(rows, self.schema).write.parquet
-            version = self.versions.publish(write, "parquet", batch, is_full=False)
-        return _scan(self.spark, self.schema, [version])
+            self.versions.publish(_as_declared(rows, self.schema).write.parquet, "parquet", batch, ADDED)
+        return self.batch_rows(batch)
 
     def _rewrite(self) -> None:
-        rows = _as_declared(self._compact(self.read()), self.schema)
-        self.versions.publish((rows.orderBy(*self._sort_by) if self._sort_by else rows).write.parquet, "parquet")
+        bulk, *later = live = self.versions.live()
+        bulk_size, *later_sizes = (files.size_of(self.spark, version.path) for version in live)
+        if bulk.extent == FULL and len(later) > 1 and sum(later_sizes) < REWRITE_SHARE * bulk_size:
+            rows, extent = self._compact_part(_scan(self.spark, self.schema, later)), MERGED
+        else:
+            rows, extent = self._compact(self.read()), FULL
+        rows = _as_declared(rows, self.schema)
+        in_order = rows.orderBy(*self._sort_by) if self._sort_by else rows
+        self.versions.publish(in_order.write.parquet, "parquet", extent=extent)
 
 
 class KeyedTable:
@@ -115,10 +144,13 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         max_batches: int = BATCHES_BEFORE_COMPACTION,
+        sort_by: Sequence[str] = (),
     ):
         self.key = list(key)
-        logged_schema = f"{schema}, {self.DELETED} BOOLEAN, batch_no BIGINT"
-        self._log = AppendTable(spark, root, logged_schema, lambda _: self._surviving_rows(), max_batches=max_batches)
+        logged = f"{schema}, {self.DELETED} BOOLEAN, batch_no BIGINT"
+        self._log = AppendTable(
+            spark, root, logged, lambda _: self._surviving_rows(), sort_by, max_batches, compact_part=self._newest
+        )
         self.versions = self._log.versions
 
     def exists(self) -> bool:
@@ -127,23 +159,23 @@ class KeyedTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return self.versions.tagged(batch) is not None
+        return self._log.has_batch(batch)
 
-    def last_batch(self) -> str:
-        """Name of the batch applied last."""
-        newest = self.versions.current()
-        while not newest.tag:
-            newest = self.versions.live(before=newest)[-1]
-        return newest.tag
+    def last_batch(self) -> str | None:
+        """Name of the batch applied last, if any."""
+        return self._log.last_batch()
 
-    def read(self, before_batch: str | None = None) -> DataFrame:
-        """The rows now, or just before the named batch. Later batches do not change the returned frame."""
-        before = self.versions.tagged(before_batch) if before_batch else None
-        return self._surviving_rows(before).drop(self.DELETED, "batch_no")
+    def batch_rows(self, batch: str) -> DataFrame:
+        """The rows that one batch wrote, with `is_deleted`."""
+        return self._log.batch_rows(batch).drop("batch_no")
 
-    def all_writes(self) -> DataFrame:
-        """The current rows among superseded ones. A plain scan, for readers that pick the winners themselves."""
-        return self._log.read().where(~F.col(self.DELETED)).drop(self.DELETED, "batch_no")
+    def read(self, before_batch: str | None = None, keys: Column | None = None) -> DataFrame:
+        """The rows now, or just before the named batch. Later batches do not change the returned frame.
+
+        `keys` is a condition on the key columns, which every scan then uses to skip files.
+        """
+        before = self.versions.tagged(before_batch) if before_batch else None
+        return self._surviving_rows(before, keys).drop(self.DELETED, "batch_no")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Apply a batch, once per name. A row with a true `is_deleted` column removes its key."""
@@ -152,13 +184,16 @@ class KeyedTable:
         batch_no = max((version.number for version in self.versions.live()), default=0) + 1
         self._log.append(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch)
 
-    def _surviving_rows(self, before: Version | None = None) -> DataFrame:
+    def _surviving_rows(self, before: Version | None = None, keys: Column | None = None) -> DataFrame:
         """The oldest version holds the bulk, so it is only filtered; just the later ones are ranked."""
-        live = self.versions.live(before)
-        rows = _scan(self._log.spark, self._log.schema, live[:1])
+        live, wanted = self.versions.live(before), F.lit(True) if keys is None else keys
+        rows = _scan(self._log.spark, self._log.schema, live[:1]).where(wanted)
         if len(live) > 1:
-            changes = _scan(self._log.spark, self._log.schema, live[1:])
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_no")))
-            newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
-            rows = newest.unionByName(rows.join(with_join_hint(changes.select(*self.key)), self.key, "left_anti"))
+            changes = _scan(self._log.spark, self._log.schema, live[1:]).where(wanted)
+            unchanged = rows.join(with_join_hint(changes.select(*self.key)), self.key, "left_anti")
+            rows = self._newest(changes).unionByName(unchanged)
         return rows.where(~F.col(self.DELETED))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_no")))
+        return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -4,6 +4,9 @@ Each write goes to a new numbered folder, and counts only once an empty marker f
 beside its data. Readers take the newest marked folder. So they see the old output or the new one,
 never a half-written one, without the folder renames that object stores lack. Nothing is deleted
 here; `superseded` lists what a retention job may remove. An output has one writer at a time.
+
+A writer first claims its number with an empty hidden file. One look for the next claim then tells
+whether a listing is still current, so a long run does not list all earlier versions again and again.
 """
 
 from __future__ import annotations
@@ -18,16 +21,18 @@ from feeworth.errors import InputError
 from feeworth.sources import files
 
 MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"v(?P<number>\d+)-(?P<extent>full|added)(?:-(?P<tag>[\w-]+))?\.(?P<kind>\w+)")
+FULL, MERGED, ADDED = "full", "merged", "added"
+_CLAIM_NAME = re.compile(r"_claim(\d+)")
+_FOLDER_NAME = re.compile(r"v(?P<number>\d+)-(?P<extent>full|merged|added)(?:-(?P<tag>[\w-]+))?\.(?P<kind>\w+)")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write. A full version stands alone; any other adds to those before it."""
+    """One write. A full one stands alone, a merged one replaces all since the last full one, and any other adds."""
 
     number: int
     path: str
-    is_full: bool
+    extent: str
     tag: str
     kind: str
 
@@ -38,30 +43,35 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._listed: list[Version] = []
+        self._claimed = 0
 
-    def publish(self, write: Callable[[str], None], kind: str, tag: str = "", is_full: bool = True) -> Version:
+    def publish(self, write: Callable[[str], None], kind: str, tag: str = "", extent: str = FULL) -> Version:
         """Let `write` fill a new folder, then make that folder visible.
 
         `kind` says what is inside, such as "csv". `tag` names the work behind the version, so that
         a restarted job can ask whether that work is done.
         """
-        number = max((version.number for version in self._attempts()), default=0) + 1
-        name = "-".join(filter(None, [f"v{number:06d}", "full" if is_full else "added", tag])) + f".{kind}"
+        earlier, number = self._attempts(), self._claimed + 1
+        name = "-".join(filter(None, [f"v{number:06d}", extent, tag])) + f".{kind}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A version cannot be named {name!r}.")
-        version = Version(number, f"{self.root}/{name}", is_full, tag, kind)
+        version = Version(number, f"{self.root}/{name}", extent, tag, kind)
+        files.write_text(self.spark, self._claim(number))
+        self._listed, self._claimed = [version, *earlier], number
         write(version.path)
         files.write_text(self.spark, f"{version.path}/{MARKER}")
         return version
 
     def live(self, before: Version | None = None) -> list[Version]:
-        """The newest full version and all published after it, oldest first; optionally as of an earlier time."""
-        attempts = (version for version in self._attempts() if before is None or version.number < before.number)
-        found = []
-        for version in filter(self._is_published, attempts):
-            found.append(version)
-            if version.is_full:
-                break
+        """The versions that together are the output, oldest first; optionally as of an earlier time."""
+        found: list[Version] = []
+        for version in self._attempts():
+            is_replaced = found and found[-1].extent == MERGED and version.extent != FULL
+            if (before is None or version.number < before.number) and not is_replaced and self._is_published(version):
+                found.append(version)
+                if version.extent == FULL:
+                    break
         return found[::-1]
 
     def current(self) -> Version:
@@ -82,12 +92,20 @@ class VersionedFolder:
 
     def _attempts(self) -> list[Version]:
         """All version folders, finished or not, newest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.root)))
-        versions = [
-            Version(int(at["number"]), f"{self.root}/{at[0]}", at["extent"] == "full", at["tag"] or "", at["kind"])
-            for at in names
-        ]
-        return sorted(versions, key=lambda version: version.number, reverse=True)
+        is_complete = self._listed and self._listed[0].number == self._claimed
+        if not is_complete or files.exists(self.spark, self._claim(self._claimed + 1)):
+            names = files.child_names(self.spark, self.root)
+            versions = [
+                Version(int(at["number"]), f"{self.root}/{at[0]}", at["extent"], at["tag"] or "", at["kind"])
+                for at in filter(None, map(_FOLDER_NAME.fullmatch, names))
+            ]
+            claims = [int(claim[1]) for claim in filter(None, map(_CLAIM_NAME.fullmatch, names))]
+            self._listed = sorted(versions, key=lambda version: version.number, reverse=True)
+            self._claimed = max([0, *claims, *(version.number for version in versions)])
+        return self._listed
+
+    def _claim(self, number: int) -> str:
+        return f"{self.root}/_claim{number:06d}"
 
     def _is_published(self, version: Version) -> bool:
         return files.exists(self.spark, f"{version.path}/{MARKER}")

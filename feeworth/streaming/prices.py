@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feeworth import schemas
 from feeworth.functions.periods import quarter_label, quarter_start
 from feeworth.jobs.scoring import stored_model
-from feeworth.ml.explain import with_scores
+from feeworth.ml.explain import probability
+from feeworth.ml.trees import log_odds
 from feeworth.operators.balance import broadcast_if_small
 from feeworth.operators.features import build_panel, current_risk
 from feeworth.operators.prices import (
@@ -22,6 +23,7 @@ from feeworth.operators.prices import (
 )
 from feeworth.operators.quality import daily_lateness, delivery_delays
 from feeworth.operators.snapshots import model_dataset
+from feeworth.operators.tails import TAIL, advance_tails
 from feeworth.operators.twins import fund_members, match_weeks, shared_days
 from feeworth.session import materialize
 from feeworth.sources.tables import AppendTable, KeyedTable
@@ -36,12 +38,15 @@ RATIOS = (
     "regular_code BIGINT, nav_date DATE, direct_code BIGINT, regular_nav DOUBLE, direct_nav DOUBLE, price_ratio DOUBLE"
 )
 MEMBER_WEEKS = "schemecode BIGINT, direct_code BIGINT, week DATE, record_id ARRAY<BIGINT>, nav ARRAY<DOUBLE>"
-SCORES = "schemecode BIGINT, quarter STRING, nav_date DATE, net_alpha DOUBLE, prediction_prob DOUBLE"
+SCORES = (
+    "schemecode BIGINT, "
+    f"latest STRUCT<quarter: STRING, nav_date: DATE, net_alpha: DOUBLE, prediction_prob: DOUBLE>, {TAIL}"
+)
 DELAYS = "record_id BIGINT, publish_day DATE, delay_days INT"
 LATENESS = "publish_day DATE, records BIGINT, unusable_records BIGINT, late_records BIGINT, max_delay_days INT"
 
-# A day's prices replace nearly every row of the risk table, so few of its batches are worth keeping apart.
-RISK_BATCHES_BEFORE_COMPACTION = 4
+# A day's prices replace nearly every row of a table of tails, so few of its batches are worth keeping apart.
+TAIL_BATCHES_BEFORE_COMPACTION = 4
 
 
 def stream_quarter_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +68,7 @@ def stream_rolling_risk(spark: SparkSession, input_dir: str, output_dir: str | N
     A scheme's row carries the prices behind its figures, so a batch never reads older history.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    figures = KeyedTable(spark, workspace.path("current_risk"), RISK, ["schemecode"], RISK_BATCHES_BEFORE_COMPACTION)
+    figures = KeyedTable(spark, workspace.path("current_risk"), RISK, ["schemecode"], TAIL_BATCHES_BEFORE_COMPACTION)
 
     def apply_batch(deliveries: DataFrame, batch: str) -> None:
         figures.upsert(current_risk(latest_prices(deliveries), figures.read()), batch)
@@ -101,27 +106,35 @@ def stream_fund_scores(
 ) -> DataFrame:
     """Keep each scheme's latest chance of justifying its commission current.
 
-    A correction can spoil or restore any of a scheme's quarters, so the schemes in a batch are scored
-    from their whole history. One that is left without a valid quarter is removed.
+    A scheme's row carries the tail of prices behind its score, so a day's batch reads no history.
+    Only where a correction leaves that tail without a valid quarter are the scheme's older prices
+    read. One that is left without any valid quarter has no score.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    trees, benchmark = stored_model(workspace, model_dir), materialize(workspace.benchmark())
-    seen = AppendTable(spark, workspace.path("scored_prices"), schemas.PRICES, latest_prices)
-    scores = KeyedTable(spark, workspace.path("current_scores"), SCORES, ["schemecode"])
+    score = probability(log_odds(stored_model(workspace, model_dir))).alias("prediction_prob")
+    benchmark = materialize(workspace.benchmark())
+    seen = AppendTable(spark, workspace.path("scored_prices"), schemas.PRICES, latest_prices, sort_by=["schemecode"])
+    scores = KeyedTable(spark, workspace.path("current_scores"), SCORES, ["schemecode"], TAIL_BATCHES_BEFORE_COMPACTION)
 
-    def apply_batch(deliveries: DataFrame, batch: str) -> None:
-        touched = seen.append(deliveries.where(is_usable_record()), batch).select("schemecode").distinct()
-        prices = latest_prices(seen.read(), broadcast_if_small(touched))
-        latest = (
+    def latest_of(prices: DataFrame) -> DataFrame:
+        return (
             model_dataset(build_panel(with_daily_return(prices), benchmark))
             .withColumn("is_latest", F.lead("nav_date").over(by_scheme()).isNull())
             .where("is_latest")
+            .select("schemecode", F.struct("quarter", "nav_date", "net_alpha", score).alias("latest"))
         )
-        rescored = touched.join(with_scores(latest, trees), "schemecode", "left")
-        scores.upsert(rescored.withColumn(KeyedTable.DELETED, F.col("quarter").isNull()), batch)
+
+    def history_of(schemes: DataFrame) -> DataFrame:
+        in_range = F.col("schemecode").between(*schemes.agg(F.min("schemecode"), F.max("schemecode")).first())
+        return latest_prices(seen.read().where(in_range), broadcast_if_small(schemes))
+
+    def apply_batch(deliveries: DataFrame, batch: str) -> None:
+        arrived = seen.append(deliveries.where(is_usable_record()), batch)
+        if not scores.has_batch(batch):
+            scores.upsert(advance_tails(arrived, scores.read(), benchmark, latest_of, history_of), batch)
 
     process_backlog(workspace, "current_scores", follow_input(workspace, "nav_feed"), apply_batch)
-    return scores.read()
+    return scores.read().where("latest IS NOT NULL").select("schemecode", "latest.*")
 
 
 def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

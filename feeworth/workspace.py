@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import csv
 import hashlib
-import io
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feeworth.assumptions import Overrides
 from feeworth.data import FundData
 from feeworth.ml.store import SavedModel
 from feeworth.session import run_together, scratch_folder
 from feeworth.sources import files
 from feeworth.sources.inputs import input_path
+from feeworth.sources.published import DRAFTS_FOLDER, RETIRED_FOLDER
 from feeworth.sources.tables import Table
 from feeworth.sources.versions import VersionedFolder
 
 MODELS_FOLDER = "models"
-MAX_REPORT_ROWS = 1_000
+# Folders that hold a job's working files and no output.
+BOOKKEEPING = ("receipts", "progress", "landing", DRAFTS_FOLDER, RETIRED_FOLDER)
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,10 @@ log = logging.getLogger(__name__)
 class Workspace(FundData):
     """An input folder and an output folder. Without the latter, a new one is made in the shared folder."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        super().__init__(spark, input_dir)
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, assumptions: Overrides | None = None
+    ):
+        super().__init__(spark, input_dir, assumptions)
         self.output_dir = (output_dir or scratch_folder(spark)).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -41,6 +44,14 @@ class Workspace(FundData):
         """The successive writes of a named output."""
         return VersionedFolder(self.spark, self.path(name))
 
+    def outputs(self, below: str = "") -> Iterator[VersionedFolder]:
+        """Every table, model and report that has been written here."""
+        for name in sorted(set(files.child_names(self.spark, self.path(below))).difference(BOOKKEEPING)):
+            if self.versions(f"{below}{name}").live():
+                yield self.versions(f"{below}{name}")
+            elif "." not in name and files.is_folder(self.spark, self.path(f"{below}{name}")):
+                yield from self.outputs(f"{below}{name}/")
+
     def table(self, name: str, schema: StructType | str) -> Table:
         """The named output table, written or not."""
         return Table(self.spark, self.path(name), schema)
@@ -58,15 +69,11 @@ class Workspace(FundData):
         return self.write(name, rows.repartition(1).sortWithinPartitions(order), "csv")
 
     def report(self, title: str, summary: DataFrame) -> None:
-        """Log a summary of a few rows and keep it under `reports/`. Long lists belong in a table."""
-        rows = summary.limit(MAX_REPORT_ROWS + 1).collect()
-        if len(rows) > MAX_REPORT_ROWS:
-            raise ValueError(f"Report {title} has more than {MAX_REPORT_ROWS} rows; write it as a table.")
-        text = io.StringIO()
-        csv.writer(text, lineterminator="\n").writerows([summary.columns, *rows])
-        log.info("%s\n%s", title, text.getvalue())
-        reports = self.versions(f"reports/{title}")
-        reports.publish(lambda folder: files.write_text(self.spark, f"{folder}/{title}.csv", text.getvalue()), "csv")
+        """Keep a summary under `reports/` as one CSV file, and log it."""
+        written = self.write(f"reports/{title}", summary.coalesce(1), "csv")
+        if log.isEnabledFor(logging.INFO):
+            for row in written.toLocalIterator():
+                log.info("%s: %s", title, row.asDict())
 
     def report_all(self, **summaries: DataFrame) -> None:
         """Report several summaries side by side, each under the title of its keyword."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -106,3 +107,23 @@ def stop_at_output(path_part: str, published: bool = False) -> Iterator[None]:
 
     with mock.patch.object(files, "write_text", stop_at_marker), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def unreadable(*paths: Path) -> Iterator[None]:
+    """Blank these files for a while, keeping their size and time, so that a job fails if it reads them."""
+    assert paths
+
+    def rewrite(path: Path, content: bytes) -> None:
+        times = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+    originals = {path: path.read_bytes() for path in paths}
+    for path, content in originals.items():
+        rewrite(path, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in originals.items():
+            rewrite(path, content)

@@ -21,7 +21,9 @@ def test_help_and_readme_describe_every_command():
 
 def test_an_analysis_is_stored_under_its_name(spark, small_dir, tmp_path, capsys):
     cli.main(["universe_filter_funnel", "--input", small_dir, "--output", str(tmp_path)])
-    assert "no_payout" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "no_payout" in shown
+    assert f"current {tmp_path}/universe_filter_funnel/v000001-full.parquet" in shown
     assert spark.read.parquet(f"{tmp_path}/universe_filter_funnel/*").count() == 7
 
 
@@ -30,6 +32,13 @@ def test_a_job_receives_its_options(small_dir, tmp_path):
     assert [path.name for path in tmp_path.glob("receipts/*")] == ["universe"]
 
 
+def test_assumptions_reach_the_dataset(spark, small_dir, tmp_path):
+    assumptions = '{"expense_gap": 0.02, "require_future": true}'
+    cli.main(["build_model_dataset", "--input", small_dir, "--output", str(tmp_path), "--assumptions", assumptions])
+    written = spark.read.csv(f"{tmp_path}/model_dataset/v*", header=True)
+    assert {(row.expense_gap, row.future_net_alpha is None) for row in written.collect()} == {("0.02", False)}
+
+
 def test_bad_input_ends_with_a_plain_message(tmp_path):
     with pytest.raises(SystemExit, match="Input saved_trees is missing"):
         cli.main(["explain_saved_model", "--input", str(tmp_path), "--output", str(tmp_path)])

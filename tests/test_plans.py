@@ -7,9 +7,13 @@ import re
 import pytest
 
 from feeworth.data import FundData
+from feeworth.functions.risk import DEFAULT_RISK
+from feeworth.jobs.histories import universe_fetches
+from feeworth.operators import mandates, snapshots
 from feeworth.plans import dataset, portfolios, quality, risk
 from feeworth.sources import payloads
-from tests.helpers import spark_settings
+from feeworth.workspace import Workspace
+from tests.helpers import day, frame, spark_settings
 
 
 @pytest.fixture
@@ -68,3 +72,25 @@ def test_a_payload_is_parsed_in_one_place_only(spark, small_dir, plan_of):
 @pytest.mark.parametrize("analysis", [portfolios.sip_holdings_value, portfolios.investor_quarterly_returns])
 def test_mandates_meet_their_scheme_under_a_salt(spark, small_dir, plan_of, analysis):
     assert ["schemecode", "salt"] in shuffle_keys(plan_of(analysis(spark, small_dir)))
+
+
+def test_only_the_universes_payloads_are_parsed(spark, small_dir, plan_of):
+    workspace = Workspace(spark, small_dir)
+    plan = plan_of(universe_fetches(workspace, workspace.universe()))
+    assert plan.index("from_json") < plan.index("LeftSemi") < plan.index("nav_payloads")
+
+
+def test_window_members_grow_in_step_with_a_schemes_history(spark):
+    def members(years: int) -> int:
+        days = spark.range(365 * years).selectExpr("1 AS schemecode", "date_add('1990-01-01', int(id)) AS nav_date")
+        figures = [f"1D AS {name}" for name in snapshots.DAILY_FIGURES]
+        panel = days.selectExpr("*", "trunc(nav_date, 'quarter') AS quarter_start", *figures)
+        return snapshots._window_members(snapshots._segments(panel, ["nav_date"], DEFAULT_RISK), 252).count()
+
+    assert members(30) < 3.2 * members(10)
+
+
+def test_a_stray_date_adds_one_day_to_a_price_calendar(spark):
+    rows = [(1, day(date), 1.0) for date in ("1701-01-04", "2021-01-04", "2021-01-08")]
+    calendar = mandates._price_calendars(frame(spark, rows, "schemecode BIGINT, nav_date DATE, nav DOUBLE"), ["nav"])
+    assert len(calendar.first().nav) == 6

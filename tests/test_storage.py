@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 from unittest import mock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,10 +15,12 @@ from feeworth.errors import InputError
 from feeworth.jobs.catalog import ingest_catalog_json
 from feeworth.jobs.histories import build_master_nav, load_index_files
 from feeworth.session import scratch_folder
+from feeworth.sources import files
 from feeworth.sources.index_csv import benchmark_quotes
 from feeworth.sources.inputs import read_input
 from feeworth.sources.scheme_files import SchemeFiles
 from feeworth.sources.tables import AppendTable, KeyedTable, Table
+from feeworth.sources.versions import VersionedFolder
 from tests.awkward_tables import history_payload
 from tests.helpers import day, frame, rows_of
 
@@ -81,19 +84,46 @@ def test_a_keyed_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path,
     assert table.last_batch() == "d"
 
 
+def test_small_batches_are_merged_without_rewriting_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["code"], max_batches=3)
+    table.upsert(spark.range(5_000).selectExpr("id AS code", "md5(string(id)) AS name"), "bulk")
+    for code in range(7):
+        table.upsert(frame(spark, [(code, "new", code % 2 == 1)], f"{PAIRS}, is_deleted BOOLEAN"), f"batch{code}")
+    assert len(list(tmp_path.glob("*-full*"))) == 1
+    assert [version.extent for version in table.versions.live()] == ["full", "merged", "added"]
+    assert rows_of(table.read().where("code < 7")) == [(code, "new") for code in (0, 2, 4, 6)]
+
+
+def test_earlier_versions_are_listed_once_but_another_writer_is_noticed(spark, tmp_path):
+    write_files(tmp_path, {f"v{number:06d}-full.receipt/_PUBLISHED": "" for number in range(1, 2_001)})
+    versions = VersionedFolder(spark, str(tmp_path))
+    with mock.patch.object(files, "child_names", wraps=files.child_names) as listing:
+        for _ in range(3):
+            versions.publish(lambda folder: None, "receipt")
+        assert (versions.current().number, len(versions.superseded()), listing.call_count) == (2_003, 2_002, 1)
+    VersionedFolder(spark, str(tmp_path)).publish(lambda folder: None, "receipt")
+    assert versions.current().number == 2_004
+
+
 def test_scheme_files_are_sorted_findable_and_replaced(spark, tmp_path):
-    names = {7: ' Ünï, "Q"/{x}[y]%=. ', 107: "long " * 200}
+    names = {7: ' Ünï (L&T), "Q"/{x}[y]%41=#^\'+😀. ', 107: "long " * 200, 207: "Plain (A & B)"}
+    labels = {7: "7_ Ünï (L&T), _Q__{x}[y]%41=#^'+😀. ", 107: f"107_{names[107]}", 207: "207_Plain (A & B)"}
     rows = [(code, at, day(f"2021-01-0{3 - at // 2}"), float(at), names[code]) for code in names for at in range(4)]
     master = frame(spark, rows, "schemecode BIGINT, entry_no INT, nav_date DATE, nav DOUBLE, schemename STRING")
     exported = SchemeFiles(spark, str(tmp_path))
     exported.replace(master)
 
-    paths = list(tmp_path.glob("*/shelf=7/*/*.csv"))
-    assert len(paths) == 2
-    for path in paths:
-        assert [float(row["nav"]) for row in csv.DictReader(path.read_text("utf-8").splitlines())] == [2, 3, 0, 1]
-    assert rows_of(exported.read_one("7_ Ünï, _Q__{x}[y]%=. "), "schemename") == [(names[7],)] * 4
-    assert rows_of(exported.read_one(f"107_{names[107]}"), "schemename") == [(names[107],)] * 4
+    def lines(folder):
+        return [row for path in folder.glob("*.csv") for row in csv.DictReader(path.read_text("utf-8").splitlines())]
+
+    root = tmp_path / "v000001-full.csv"
+    folders = {row["file_label"]: root / row["folder"] for row in lines(root / "_labels")}
+    for code, label in labels.items():
+        found = [(row["schemename"], float(row["nav"])) for row in lines(folders[label])]
+        assert found == [(names[code], nav) for nav in (2, 3, 0, 1)]
+        assert rows_of(exported.read_one(label), "schemename") == [(names[code],)] * 4
+    assert folders[labels[207]].name == "label=207_Plain (A & B)"
+    assert unquote(unquote(folders[labels[7]].name)) == f"label={labels[7]}"
 
     exported.replace(master.where("schemecode = 7"))
     assert rows_of(exported.read_all(), "schemecode") == [(7,)] * 4
@@ -147,6 +177,12 @@ def test_plain_price_tables_stand_in_for_the_feed(spark, tmp_path):
     assert rows_of(FundData(spark, str(tmp_path)).returns(), "nav", "daily_return") == [(2, None), (2.5, 0.25)]
 
 
+def test_the_later_line_of_a_price_table_wins_and_a_bad_one_is_passed_over(spark, tmp_path):
+    lines = ["date,nav,schemecode", "2021-01-04,100,7", "2021-01-04,10,7", "2021-01-05,N.A.,7", "soon,5,7"]
+    write_files(tmp_path, {"nav_feed/a.csv": "\n".join(lines)})
+    assert rows_of(FundData(spark, str(tmp_path)).prices(), "nav_date", "nav") == [(day("2021-01-04"), 10)]
+
+
 def test_index_files_may_be_a_folder_and_rejections_are_listed(spark, tmp_path):
     texts = {
         "index_files/Broad 50/2020.csv": "Date,Close\n2020-12-30,1\n2020-12-31,7",
@@ -167,10 +203,10 @@ def test_benchmark_may_be_a_csv_of_unknown_layout(spark, tmp_path):
 
 
 def test_two_close_columns_need_the_right_one_named(spark):
-    files = frame(spark, [(1, "Market", "Date,Close,Adj Close\n2020-01-01,1,2")], "index_files")
+    market = frame(spark, [(1, "Market", "Date,Close,Adj Close\n2020-01-01,1,2")], "index_files")
     with pytest.raises(InputError, match="ambiguous_column"):
-        benchmark_quotes(files)
-    assert rows_of(benchmark_quotes(files, close_header="adj close"), "close_text") == [("2",)]
+        benchmark_quotes(market)
+    assert rows_of(benchmark_quotes(market, close_header="adj close"), "close_text") == [("2",)]
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import shutil
+from contextlib import nullcontext
 
 import pytest
 
 from feeworth.errors import InputError
 from feeworth.streaming import fetches, predictions, prices
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, rows_of, stated_result, stop_at_output, write_input
+from tests.helpers import assert_same_rows, rows_of, stated_result, stop_at_output, unreadable, write_input
 
 STREAMS = [
     (fetches.stream_payload_ingest, "nav_payloads", "fetched_prices"),
@@ -56,6 +57,24 @@ def test_a_scheme_whose_last_valid_quarter_is_spoilt_is_removed(spark, awkward_d
     assert prices.stream_fund_scores(*folders).isEmpty()
 
 
+def test_scores_read_history_only_when_a_correction_spoils_the_tail(spark, awkward_dir, tmp_path):
+    inputs, days = inputs_without("nav_feed", awkward_dir, tmp_path), awkward_tables.WEEKDAYS[:700]
+    published = awkward_tables.evening(days[-1])
+    history = [(at, 1, *price, published) for at, price in enumerate(awkward_tables.walk(1, days).items())]
+
+    def deliver(part: str, rows: list[tuple], may_read_history: bool) -> None:
+        write_input(inputs, "nav_feed", rows, part)
+        with nullcontext() if may_read_history else unreadable(*tmp_path.glob("out/scored_prices/*/*.parquet")):
+            scores = prices.stream_fund_scores(spark, str(inputs), str(tmp_path / "out"))
+        assert_same_rows(scores, stated_result("stream_fund_scores", inputs))
+        assert scores.count() == 1
+
+    deliver("history", history[:698], may_read_history=True)
+    deliver("next_day", [history[698], (900, 1, days[3], 7.0, published)], may_read_history=False)
+    deliver("spoilt", [(901, 1, days[600], 0.0, published)], may_read_history=True)
+    deliver("day_after", history[699:], may_read_history=False)
+
+
 def test_a_late_older_fetch_changes_nothing_and_bad_fetches_are_quarantined(spark, tmp_path):
     folders, fetched = (spark, str(tmp_path), str(tmp_path / "out")), awkward_tables.nav_payloads()
     older, newer = (fetch for fetch in fetched if fetch[1] == 3)

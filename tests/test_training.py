@@ -1,9 +1,13 @@
-"""Training jobs on a dataset with a planted signal. Only the comparison boosts at full length."""
+"""Training jobs on a dataset with a planted signal. Only the comparison and the slow test boost at full length."""
 
 from __future__ import annotations
 
 import datetime
 import json
+import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -22,13 +26,24 @@ BRIEF = {"maxIter": 6}
 SCORES = ["schemecode", "quarter", "prediction_prob", "prediction"]
 TRAIN_ROWS = 1_280
 
+FIT_IN_NEW_SESSION = """
+import sys
+from feeworth.jobs import training
+from feeworth.session import build_session
 
-def planted_dataset() -> pd.DataFrame:
-    """100 schemes over 16 quarters, in scheme order. High momentum and low beta make a label of 1 likely."""
+cores, folder = sys.argv[1:]
+spark = build_session(f"local[{cores}]", {"spark.default.parallelism": cores})
+forest = training.train_random_forest(spark, folder, folder, {"numTrees": 5})
+forest.union(training.train_boosted_trees(spark, folder, folder, {"maxIter": 4})).write.parquet(f"{folder}/fits")
+"""
+
+
+def planted_dataset(schemes: int = 100) -> pd.DataFrame:
+    """Schemes over 16 quarters, in scheme order. High momentum and low beta make a label of 1 likely."""
     draw = np.random.default_rng(0)
     quarters = pd.period_range("2020Q1", "2023Q4", freq="Q")
     rows = pd.DataFrame(
-        [(code, str(at), at.end_time.date()) for code in range(100) for at in quarters],
+        [(code, str(at), at.end_time.date()) for code in range(schemes) for at in quarters],
         columns=["schemecode", "quarter", "nav_date"],
     )
     rows[list(FEATURES)] = draw.normal(size=(len(rows), 8)) * [0.001, 0.003, 0.05, 0.3, 0.005, 0.05, 0, 0.1] + 0.01
@@ -123,6 +138,47 @@ def test_comparison_can_be_recomputed_from_the_saved_models(prepare):
     assert spark.read.csv(f"{output_dir}/reports/class_report/*", header=True).count() == 15
 
 
+def test_comparison_in_time_order_can_be_recomputed_from_its_scores(prepare):
+    dataset = planted_dataset()
+    dataset.loc[dataset.quarter == "2023Q4", ["future_net_alpha", LABEL]] = [np.nan, 0]
+    spark, _, output_dir = folders = prepare(dataset)
+    written = Workspace(*folders).table("model_dataset", schemas.MODEL_DATASET)
+    written.replace(written.read().replace(np.nan, None))
+    comparison = training.compare_classifiers_in_time_order(*folders, {BOOSTED: BRIEF, FOREST: {"numTrees": 9}})
+
+    scores = spark.read.parquet(f"{output_dir}/time_order_scores/v*").toPandas().groupby("model_name")
+    boundary, positives = datetime.date(2023, 3, 31), dataset.sort_values(list(TIME_ORDER))[LABEL][TRAIN_ROWS:].sum()
+    assert comparison.count() == 3
+    for row in comparison.collect():
+        judged = scores.get_group(row.model_name)
+        known = judged[judged.has_future]
+        assert row[1:7] == (TRAIN_ROWS, 320, boundary, boundary, positives, 100)
+        assert row.roc_auc == pytest.approx(area_under_curve(judged.outcome, judged.prediction_prob))
+        assert row.known_roc_auc == pytest.approx(area_under_curve(known.outcome, known.prediction_prob))
+        assert row.known_roc_auc > 0.8
+
+
+def test_fitting_can_be_bounded_to_a_sample(prepare):
+    terms = training.train_logistic_regression(*prepare(planted_dataset()), max_training_rows=500)
+    assert terms.first().train_rows == 500
+
+
+def test_tree_models_do_not_depend_on_the_number_of_cores(prepare):
+    spark, folder, _ = prepare(planted_dataset(schemes=1_000))
+    copies = {cores: shutil.copytree(folder, f"{folder}-{cores}") for cores in ("1", "4")}
+    root = Path(__file__).parents[1]
+    runs = [subprocess.Popen([sys.executable, "-c", FIT_IN_NEW_SESSION, *copy], cwd=root) for copy in copies.items()]
+    assert [run.wait(timeout=600) for run in runs] == [0, 0]
+    assert rows_of(spark.read.parquet(f"{copies['1']}/fits")) == rows_of(spark.read.parquet(f"{copies['4']}/fits"))
+
+
+@pytest.mark.slow
+def test_models_find_the_signal_in_the_largest_sample(spark, large_dir):
+    areas = dict(rows_of(training.train_and_compare_classifiers(spark, large_dir), "model_name", "roc_auc"))
+    assert areas[LOGISTIC] > 0.6
+    assert min(areas[FOREST], areas[BOOSTED]) > 0.65
+
+
 def test_walk_forward_trains_only_on_labels_known_before_each_year(prepare):
     dataset = planted_dataset().query("schemecode != 5 or quarter != '2021Q2'")
     spark, _, output_dir = folders = prepare(dataset)
@@ -160,6 +216,7 @@ def test_tuning_saves_the_setting_with_the_least_validation_loss(prepare):
     "job",
     [
         training.train_and_compare_classifiers,
+        training.compare_classifiers_in_time_order,
         training.train_logistic_regression,
         training.train_random_forest,
         training.train_boosted_trees,
