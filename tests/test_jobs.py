@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import csv
+import math
 import random
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from feeworth.errors import InputError
-from feeworth.jobs import catalog, feed, histories, study
+from feeworth.jobs import catalog, feed, histories, picks, publishing, scenarios, scoring, study
 from feeworth.ml.classifiers import BOOSTED, SETTINGS
 from feeworth.schemas import FEATURES
+from feeworth.sources import files
 from feeworth.sources.tables import KeyedTable
 from feeworth.workspace import Workspace
 from tests import awkward_tables
@@ -24,6 +27,7 @@ from tests.helpers import (
     rows_of,
     stated_result,
     stop_at_output,
+    unreadable,
     write_input,
 )
 
@@ -53,6 +57,10 @@ def times_written(out: Path, *names: str) -> list[int]:
     return [len(list(out.glob(f"{name}/*/_PUBLISHED"))) for name in names]
 
 
+def unusable(records: list[tuple]) -> int:
+    return sum(date is None or nav is None or not math.isfinite(nav) for _, _, date, nav, _ in records)
+
+
 def test_universe_job_writes_csv_and_reports(folders, out):
     size = catalog.build_fund_universe(*folders).count()
     assert len(newest_csv(out / "universe")) == size == 12
@@ -88,7 +96,14 @@ def test_stored_and_quarantined_entries_are_all_entries(spark, folders, inputs,
     assert_same_rows(stored.union(quarantined), stated_result("fetched_entries", inputs).select(key))
 
 
-@pytest.mark.parametrize("body", ["", "{}", "[1]", "[null]", '[{"a": 1}', "[] []", '["{}"]'])
+def test_a_payload_cannot_pass_as_valid_and_its_numbers_keep_their_digits(folders, inputs):
+    texts = ['{"data":[{"date":"1-2-2020","nav":"10"}]}],"x":[1', '{"data":[{"date":1.50, "nav" : 12345678.5}]}']
+    write_input(inputs, "nav_payloads", [(at, 1, instant("2023-01-01"), 200, text) for at, text in enumerate(texts)])
+    assert rows_of(histories.audit_nav_fetches(*folders), "fetch_id", "verdict") == [(0, "malformed"), (1, "usable")]
+    assert rows_of(histories.quarantine_nav_entries(*folders), "raw_date", "raw_nav") == [("1.50", "12345678.5")]
+
+
+@pytest.mark.parametrize("body", ["", "{}", "[1]", "[null]", '[{"a": 1}', "[] []", '["{}"]', '[{}]],"x":[[{}]'])
 def test_a_malformed_page_is_named_before_anything_is_written(folders, inputs, out, body):
     write_input(inputs, "catalog_pages", [*awkward_tables.catalog_pages(), (77, instant("2023-01-01"), body)])
     for job in (catalog.ingest_catalog_json, catalog.upsert_scheme_catalog, catalog.refresh_fund_universe):
@@ -125,20 +140,38 @@ def test_dataset_job_writes_csv_and_reports_label_shares(folders, out):
 def test_price_master_ignores_batch_order_and_repeats(spark, folders, inputs):
     records = awkward_tables.nav_feed()
     random.Random(0).shuffle(records)
-    workspace = Workspace(*folders)
+    master = feed.PriceMaster(Workspace(*folders))
     for name, part in (("c", 2), ("a", 0), ("c", 2), ("b", 1), ("a_again", 0)):
-        feed.merge_deliveries(workspace, frame(spark, records[part::3], "nav_feed"), name)
-    master = feed.price_master(workspace)
+        master.merge(frame(spark, records[part::3], "nav_feed").selectExpr("*", f"'{part}' AS source_file"), name)
     assert_same_rows(master.read(), stated_result("upsert_nav_master", inputs))
-    assert spark.read.parquet(master.versions.tagged("a_again").path).isEmpty()
+    assert master.prices.batch_rows("a_again").isEmpty()
+    assert master.quarantine.read().count() == unusable(records)
 
 
-def test_price_load_resumes_after_a_stop(spark, folders, inputs, out):
+def test_price_load_resumes_after_a_stop_and_a_rewritten_file_repeats_nothing(spark, folders, inputs, out):
     with stop_at_output("price_master/v000002"):
         feed.upsert_nav_master(*folders)
-    assert_same_rows(feed.upsert_nav_master(*folders), stated_result("upsert_nav_master", inputs))
+    assert_same_rows(feed.upsert_nav_master(*folders, batches=5), stated_result("upsert_nav_master", inputs))
     assert times_written(out, "price_master", "feed_quarantine") == [3, 3]
-    assert spark.read.parquet(f"{out}/feed_quarantine/*").distinct().count() == 6
+
+    records = [*awkward_tables.nav_feed(), (10**6, 13, day("2021-05-05"), 3.0, instant("2020-02-01"))]
+    write_input(inputs, "nav_feed", records)
+    assert_same_rows(feed.upsert_nav_master(*folders, batches=1), stated_result("upsert_nav_master", inputs))
+    assert spark.read.parquet(f"{out}/feed_quarantine/v*").count() == unusable(records)
+
+
+def test_a_new_day_reads_neither_earlier_files_nor_stored_history(spark, tmp_path):
+    def deliver(part: str, *prices: tuple[str, float]):
+        rows = [(100 * len(part) + at, 1, day(x), nav, instant("2021-02-01")) for at, (x, nav) in enumerate(prices)]
+        write_input(tmp_path / "in", "nav_feed", rows, part)
+        return feed.upsert_nav_master(spark, str(tmp_path / "in"), str(tmp_path / "out"), batches=1)
+
+    deliver("a", ("2021-01-04", 10.0), ("2021-01-06", 20.0))
+    with unreadable(*tmp_path.glob("in/*/a.parquet"), *tmp_path.glob("out/price_master/*/*.parquet")):
+        master = deliver("bb", ("2021-01-07", 30.0))
+    assert rows_of(master, "nav", "daily_return") == [(10, None), (20, 1), (30, 0.5)]
+    late = deliver("ccc", ("2021-01-05", 5.0), ("2021-01-01", 8.0))
+    assert rows_of(late, "nav", "daily_return") == [(5, -0.5), (8, None), (10, 0.25), (20, 3), (30, 0.5)]
 
 
 def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(folders, inputs):
@@ -154,6 +187,8 @@ def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(fo
         (10**6, 13, day("2021-05-05"), 0.0, instant("2023-02-01")),
         (10**7, 6, None, 1.0, instant("2024-02-01")),
     ]
+    back_dated = enumerate(awkward_tables.walk(77).items(), start=10**8)
+    corrections += [(record_id, 77, date, nav, instant("2020-01-01")) for record_id, (date, nav) in back_dated]
     changes = {"nav_feed": awkward_tables.nav_feed() + corrections, "index_quotes": awkward_tables.index_quotes()[30:]}
     for name, rows in changes.items():
         write_input(inputs, name, rows)
@@ -183,7 +218,8 @@ def test_chain_repeats_only_unfinished_or_outdated_stages(folders, inputs, out):
 
     catalog.refresh_fund_universe(*folders)
     study.model_dataset_from_payloads(*folders)
-    assert times_written(out, *tables) == [3, 3, 4]
+    assert times_written(out, *tables) == [2, 3, 4]
+    assert_same_rows(catalog.universe_table(Workspace(*folders)).read(), stated_result("downloaded_universe", inputs))
     with pytest.raises(InputError, match="choose from universe, master, dataset"):
         study.model_dataset_from_payloads(*folders, stage="train")
 
@@ -213,3 +249,73 @@ def test_study_reports_only_counts_when_nothing_can_be_learnt(folders, inputs):
     write_input(inputs, "nav_payloads", [(1, 1, instant("2023-01-01"), 200, short_history)])
     counts = {"dataset": 0, "master": 1, "test": 0, "train": 0, "universe": 12}
     assert rows_of(study.run_commission_study(*folders)) == [("rows", *count, None) for count in counts.items()]
+
+
+def test_changed_input_is_never_scored_from_the_old_dataset(spark, folders, small_dir, out):
+    feed.build_model_dataset(*folders)
+    with pytest.raises(InputError, match="made from other input or assumptions"):
+        scoring.backtest_sip_strategies(spark, small_dir, str(out))
+    with pytest.raises(InputError, match="made from other input or assumptions"):
+        scoring.explain_saved_model(*folders, assumptions={"window": 126})
+    scores = scoring.score_with_saved_model(spark, small_dir, str(out))
+    assert_same_rows(scores, stated_result("score_with_saved_model", small_dir))
+
+
+def test_scoring_takes_the_refreshed_dataset(folders, inputs):
+    scores = scoring.score_with_saved_model(*folders, dataset="refreshed")
+    assert_same_rows(scores, stated_result("score_with_saved_model", inputs))
+
+
+def test_refreshed_picks_survive_a_stop_and_serve_the_standalone_jobs(folders, inputs, out):
+    with stop_at_output("master_nav/v000002"):
+        picks.refresh_study_picks(*folders)
+    assert_same_rows(picks.refresh_study_picks(*folders), stated_result("refresh_study_picks", inputs))
+
+    columns = ["schemecode", "quarter", "prediction_prob"]
+    scores = scoring.score_with_saved_model(*folders, dataset="payloads").select(columns)
+    assert_same_rows(scores, stated_result("refreshed_picks", inputs).select(columns))
+    assert times_written(out, "universe", "master_nav", "universe_dataset", "universe_picks") == [2] * 4
+
+
+def test_published_tables_stay_whole_through_a_stop_and_are_replaced_by_a_rerun(folders, inputs, out):
+    def published_rows() -> int:
+        parts = out.glob("data/processed/final_model_dataset.csv/*.csv")
+        return sum(len(list(csv.DictReader(part.read_text("utf-8").splitlines(keepends=True)))) for part in parts)
+
+    profile = {row[:2]: row[2:] for row in publishing.publish_study_outputs(*folders).collect()}
+    master, before = stated_result("build_master_nav", inputs).to_pandas(), published_rows()
+    returns = (6, len(master), master.daily_return.isna().sum(), pytest.approx(master.daily_return.abs().sum()))
+    assert profile["data/processed/master_nav_dataset.csv", "daily_return"] == returns
+    assert profile["reports/feature_importance.csv", "feature"] == (1, 8, 0, len("".join(FEATURES)))
+    assert (out / "reports/sip_backtest_results.csv").read_text().startswith("strategy,final_portfolio_value,xirr\n")
+
+    write_input(inputs, "index_quotes", awkward_tables.index_quotes()[200:])
+    with mock.patch.object(files, "move", side_effect=OSError("stopped")), pytest.raises(OSError, match="stopped"):
+        publishing.publish_study_outputs(*folders)
+    assert published_rows() == before
+    publishing.publish_study_outputs(*folders)
+    assert published_rows() == stated_result("model_dataset_from_payloads", inputs).num_rows < before
+
+
+def test_scenarios_follow_their_own_assumptions(spark, folders, inputs, out):
+    doubled = {"deposit": 30_000, "top_percent": 100, "expense_gap": 0.0352, "require_future": True}
+    tried = {"default": {}, "doubled": doubled, "too long": {"window": 5_000}}
+    results = {row[:2]: row for row in scenarios.run_study_scenarios(*folders, scenarios=tried).collect()}
+    assert len(results) == 4
+    for stated in stated_result("backtest_sip_strategies", inputs).to_pylist():
+        assert round(results["default", stated["strategy"]].final_portfolio_value, 2) == stated["final_portfolio_value"]
+
+    known, value = stated_result("build_model_dataset", inputs).to_pandas().dropna(), 0.0
+    for quarter_return in known.groupby("quarter").rolling_252d_return.mean() / 4:
+        value = value * (1 + quarter_return) + 30_000
+    means = (known.future_net_alpha > 0.0001).mean(), known.rolling_sharpe.mean(), known.net_alpha.mean() - 0.0001
+    expected = (len(known), known.quarter.nunique(), *means, value)
+    assert results["doubled", "ML Strategy"][2:-1] == pytest.approx(expected)
+    assert spark.read.parquet(f"{out}/scenarios/doubled/dataset/v*").first().settings.deposit == 30_000
+
+
+@pytest.mark.parametrize("wrong", [{"window": 1}, {"window": 2.5}, {"top_percent": 0}, {"deposit": "1"}, {"fee": 0}])
+def test_invalid_assumptions_stop_a_job_before_it_writes(folders, out, wrong):
+    with pytest.raises(InputError, match="Invalid assumptions"):
+        scenarios.run_study_scenarios(*folders, scenarios={"good": {}, "bad": wrong})
+    assert not out.exists()
