@@ -54,11 +54,15 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of consecutive items whose sizes add up to about `limit`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return (slice(begin, end) for begin, end in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about CHUNK_BYTES together."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
-    return (slice(begin, end) for begin, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    return runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 
 
 def annotate(docs: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:

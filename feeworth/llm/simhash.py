@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feeworth.llm.batches import annotate
+from feeworth.llm.batches import annotate, runs
 from feeworth.llm.corpus import document_key, other_columns, spare_name, stored
 from feeworth.operators.balance import salted_join, with_join_hint
 from feeworth.operators.components import connected_components, merge_roots
@@ -26,6 +26,8 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 BUCKET_LIMIT = 8192
 
+_MEMBERS_AT_ONCE = 50_000
+
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add or replace `fingerprint`: 64 bits, each set if it is set in over half of the shingles' XXH64 hashes.
@@ -121,10 +123,10 @@ def _block_masks(blocks: int) -> Column:
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the one `step` places on in its bucket, for all buckets of a batch at once."""
-    for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy()
-        members = batch["members"].flatten().to_numpy()
+    """Compare each member with the one `step` places on in its bucket, for many buckets at once."""
+    columns = (batch["members"] for batch in batches)
+    for buckets in (column[run] for column in columns for run in runs(_sizes(column), _MEMBERS_AT_ONCE)):
+        sizes, members = _sizes(buckets), buckets.flatten().to_numpy()
         nodes, node_of = np.unique(members, return_inverse=True)
         root, bits = np.arange(len(nodes)), members.view(np.uint64)
         left, bucket_ends = np.arange(len(members)), np.repeat(np.cumsum(sizes), sizes)
@@ -136,6 +138,10 @@ def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
         yield pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]]})
 
 
+def _sizes(buckets: pa.Array) -> np.ndarray:
+    return buckets.value_lengths().to_numpy()
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False))
