@@ -2,7 +2,7 @@
 
 Four kinds have formats strict enough for rules, and those base spans always stand. A span model
 (`span_crf`) adds what rules miss: local phone numbers, account and identity numbers, credentials,
-disguised addresses of e-mail, names, birth dates and street addresses.
+disguised e-mail addresses, names, birth dates and street addresses.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each span of `find_personal_data` in `text` by its kind, as in "[EMAIL]". Overlapping spans merge.
 
-    All rows and columns stay, and so does a text without spans, even a null one.
+    All rows and columns stay. A row without spans is left as it is, even with a null text; in any
+    other, `n_chars` follows the new text if there is such a column.
     """
     shared, masked = share(docs, model), spare_name()
 
@@ -80,7 +81,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         _, spans = _find_spans(texts, shared.value)
         return [[_mask(text.as_py(), found) if found else None for text, found in zip(texts, spans, strict=True)]]
 
-    return annotate(docs, mask_all, f"{masked} STRING").withColumn("text", F.coalesce(masked, "text")).drop(masked)
+    changes = {"text": F.col(masked), "n_chars": F.length(masked)}
+    updated = {name: F.coalesce(value, name) for name, value in changes.items() if name in docs.columns}
+    return annotate(docs, mask_all, f"{masked} STRING").withColumns(updated).drop(masked)
 
 
 def base_spans(text: str) -> list[Span]:
@@ -134,7 +137,16 @@ def _passages(text: str) -> Iterator[tuple[int, int, range]]:
     for start, end in stretches:
         for begin in range(start, end, MAX_PASSAGE_CHARS):
             own = range(begin, min(begin + MAX_PASSAGE_CHARS, end))
-            yield max(begin - 4 * PASSAGE_MARGIN, start), min(own.stop + 4 * PASSAGE_MARGIN, end), own
+            first, last = max(begin - 4 * PASSAGE_MARGIN, start), min(own.stop + 4 * PASSAGE_MARGIN, end)
+            yield _word_edge(text, first, -1), _word_edge(text, last, 1), own
+
+
+def _word_edge(text: str, at: int, step: int) -> int:
+    """Move a cut out of the word it would split: the end of "items" must not be read as the title "Ms"."""
+    for edge in range(at, at + step * PASSAGE_MARGIN, step):
+        if not (0 < edge < len(text) and text[edge - 1 : edge + 1].isalnum()):
+            return edge
+    return at
 
 
 def _not_inside(spans: Sequence[Span], others: Sequence[Span]) -> list[Span]:

@@ -1,7 +1,7 @@
 """Invented passages with labelled personal data, to train a first span model where no annotated text exists.
 
 Values are drawn at random from the usual formats of each kind and set in filler text, beside harmless
-look-alikes such as versions, prices and dates. No value belongs to a real person.
+look-alikes such as versions, prices, dates and headings. No value belongs to a real person.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ FORMATS = [
     ("account", "{|IBAN |IBAN: |account }", ["{A:2}{9:2} {9:4} {9:4} {9:4} {9:4} {9:2-4}"]),
     ("identity", "{||SSN |SSN: |security number }", ["{9:3}-{9:2}-{9:4}"]),
     ("secret", '{password|passwd|token|secret|api_key}{=| = |: |="| = "|: "}', ["{x:12-40}", "{k:9-30}{9:1}"]),
-    ("secret", "{||key }", ["AKIA{K:16}", "{ghp|sk_live|xoxb}_{k:24-36}"]),
+    ("secret", "{||key }", ["AKIA{K:16}", "AKIA{A:16}", "{ghp|sk_live|xoxb}_{k:24-36}"]),
     ("birthdate", "{born |born on |DOB: |date of birth: |birthday }", DATES),
     ("name", "{Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra}{.|} ", ["{Word}", "{Word} {Word}"]),
     ("name", "{name is |Name: |Dear |signed by }", ["{Word} {Word}", "{Word} {A:1}. {Word}", "{Word} {Word}-{Word}"]),
@@ -47,6 +47,8 @@ LOOK_ALIKES = [
     ("{|on |since |published |updated: }", [*DATES, "{9:4}-{9:4}", "{9:2}:{9:2}", "{9:2}:{9:2}:{9:2}"]),
     ("{|the |model }", ["{9:1-3} {Word} {Word}", "{A:1-3}{9:1-4}", "{word}{9:1}", "{9:1-3}{st|th|kg|px}", "{A:4-20}"]),
     ("{|values |ISBN }", ["{9:1-3} {9:1-3} {9:1-3} {9:1-3}", "{9:4} {9:4}", "{9:3}-{9:1}-{9:3}-{9:5}-{9:1}"]),
+    ("{|the |{9:1-2}. |{9:4} |{9:4}, {9:4} }", ["{Word} " * n + "{Word}{|-{Word}|. {Word}}" for n in range(1, 5)]),
+    ("{|{word}: |{word}(}", ["{{9:1-3}|{9:1}.{9:2}|{word}}{ |: |; |, |.|-| = |) |:}" * n for n in range(3, 9)]),
     ("{the |a |your }", ["{password|token|secret|name is|dear|born|birthday} {word}"]),
 ]
 FILLER = "the of and to in is it for with as was on at by from that this de la und der que".split()
@@ -61,7 +63,7 @@ def invented_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]
 def _passage(chance: random.Random) -> tuple[str, list[Span]]:
     text, spans = _filler(chance), []
     for _ in range(chance.randint(1, 2)):
-        kind, lead, formats = chance.choice(FORMATS) if chance.random() < 0.55 else (None, *chance.choice(LOOK_ALIKES))
+        kind, lead, formats = chance.choice(FORMATS) if chance.random() < 0.45 else (None, *chance.choice(LOOK_ALIKES))
         text += _fill(lead, chance)
         value, closing = _fill(chance.choice(formats), chance), '"' * text.endswith('"')
         if kind:

@@ -22,6 +22,8 @@ from feeworth.llm.batches import running_total
 MAX_ENTITY_TOKENS = 16
 
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
+# A token of capitals this long is known by how it starts, as access keys are.
+_KEY_LENGTH = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _EPOCHS, _BATCH_PASSAGES, _LEARNING_RATE = 4, 128, 0.4
 
@@ -230,6 +232,8 @@ def _describe(token: str) -> _Traits:
         word = shape = f"{outline}:{min(len(token), 20) if token.isdigit() else min(len(token) // 4, 5)}"
     else:
         word = shape = outline = token
+    if len(token) >= _KEY_LENGTH and token.isupper():
+        word = token[:4]
     hashes = [zlib.crc32(text.encode()) for text in (word, shape, outline, "" if token.isalnum() else token)]
     digits, is_word = sum(map(str.isdigit, token)), token.isalnum()
     return _Traits(*hashes, digits, outline == "a", token == "\n", is_word or token in "(+", is_word)
