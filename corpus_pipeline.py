@@ -35,8 +35,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and set `n_chars` to the length of the text as it now is."""
-    return redact_personal_data(docs, starter_model()).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by its kind, and correct `n_chars` where a text has changed."""
+    return redact_personal_data(docs, starter_model())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
