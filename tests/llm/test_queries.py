@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feeworth.llm import __main__ as command_line
 from feeworth.llm import queries
 from feeworth.llm.corpus import read_table, stored
 from feeworth.llm.licenses import scan_licenses
@@ -50,6 +51,14 @@ def test_quality_and_licence_scans_run_no_python(spark, small_dir, capsys, opera
     assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "RDD", "Cartesian", "NestedLoop"))
 
 
+def test_the_command_line_writes_shards_and_their_listing(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["document_shards", "--input", small_dir, "--output", str(tmp_path)])
+    shards, listing = (spark.read.parquet(str(tmp_path / name)) for name in ("shards", "document_shards"))
+    assert rows_of(shards, "doc_id", "text") == rows_of(read_table(spark, small_dir, "documents"), "doc_id", "text")
+    assert rows_of(listing, "doc_id", "shard") == rows_of(shards, "doc_id", "shard")
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir):
     tables = [read_table(spark, small_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
