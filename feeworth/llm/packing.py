@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.llm.batches import arrow_schema, chunks, record_batch, share
+from feeworth.llm.batches import arrow_schema, record_batch, runs, share
 from feeworth.llm.corpus import whole_text
 from feeworth.llm.tokenizing import ID_BYTES, TextEncoder
 from feeworth.operators.balance import task_count
@@ -32,6 +33,7 @@ MAX_OPEN_WINDOWS = 4096
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 _PIECES_PER_BATCH = 1024
+_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -144,7 +146,7 @@ def pack_documents(
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield record_batch(list(zip(*some, strict=True)), fields)
 
-    turns = docs.select("doc_id", whole_text().cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
+    turns = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
     return (
         turns.withColumn("lane", F.pmod("turn", F.lit(lanes)).cast("int"))
         .repartitionById(min(lanes, task_count(docs)), "lane")
@@ -163,12 +165,10 @@ def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     )
 
 
-def _encoded(
-    batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes], end_id: int
-) -> Iterator[tuple[int, Piece]]:
+def _encoded(batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int) -> Iterator[tuple[int, Piece]]:
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        for part in chunks(batch["text"]):
-            for row in batch[part].to_pylist():
-                ids = encode(row["text"]) + ending
-                yield row["lane"], Piece(row["doc_id"], 0, len(ids) // ID_BYTES, ids)
+        for run in runs(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
+            lanes, doc_ids = (batch[name][run].to_pylist() for name in ("lane", "doc_id"))
+            for lane, doc_id, ids in zip(lanes, doc_ids, encode(batch["text"][run]), strict=True):
+                yield lane, Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)

@@ -8,18 +8,22 @@ import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from feeworth.llm.batches import Tokens, string_bytes
+
 ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 32
 
 _PUNCTUATION = string.punctuation.encode()
-_PROBE = " The  first line,\tits 12 wörds.\r\n\nIt's\x0bthe\x0c(second) LINE!! camelCase ΟΔΟΣ: aб日本語 ".encode()
+_PROBE = " The  first line,\tits 12 wörds.\r\n\nIt's\x0bthe\x0c(second) LINE!! camelCase ΟΔΟΣ: aб日本語 "
 
 
 class TextEncoder:
-    """Encodes UTF-8 text without adding special tokens. It carries the file's contents, so executors need no copy.
+    """Encodes texts without adding special tokens. It carries the file's contents, so executors need no copy.
 
     Some tokenizers ignore white space and treat each run of letters on its own. If a probe shows that,
     texts are encoded word by word through a cache, which gives the same ids several times faster.
@@ -27,13 +31,13 @@ class TextEncoder:
 
     def __init__(self, tokenizer_path: str):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._encode: Callable[[bytes], bytes] | None = None
+        self._encode: Callable[[pa.Array], list[bytes]] | None = None
 
-    def __call__(self, text: bytes) -> bytes:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         if self._encode is None:
             cache = _WordCache(Tokenizer.from_str(self._definition))
-            self._encode = cache.word_by_word if cache.is_faithful() else cache.whole
-        return self._encode(text)
+            self._encode = cache.word_by_word if cache.is_faithful() else cache.text_by_text
+        return self._encode(texts)
 
 
 class _WordCache(dict):
@@ -43,27 +47,33 @@ class _WordCache(dict):
         self._tokenizer, self._tokenize, self._spellings = tokenizer, tokenizer.model.tokenize, _Spellings(tokenizer)
 
     def is_faithful(self) -> bool:
-        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = b" ".join([_PROBE, *added])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([_PROBE, *added])
         has_steps = self._tokenizer.normalizer is not None and self._tokenizer.pre_tokenizer is not None
-        return has_steps and self.word_by_word(probe) == self.whole(probe)
+        return has_steps and self.word_by_word(probes) == self.text_by_text(probes)
 
-    def whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def text_by_text(self, texts: pa.Array) -> list[bytes]:
+        return [self._whole(text) for text in texts.cast(pa.binary()).to_pylist()]
 
-    def word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def word_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = Tokens.words(texts)
+        spaced, _ = string_bytes(pc.binary_join_element_wise(words.vocabulary, "", " "))
+        ids = pa.array(list(map(self.__getitem__, spaced.tobytes().split())), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(words.codes)), b"").to_pylist()
+
+    def _whole(self, text: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         letters = stem.decode()
         if not (letters.isalpha() and unicodedata.is_normalized("NFKC", letters)):
-            ids = self.whole(word)
+            ids = self._whole(word)
         elif stem != word and "\0" not in self._spellings[ord(letters[-1])]:
             ids = self[stem] + self[word[len(stem) :]]
         else:
             spelt = letters.translate(self._spellings)
-            ids = self.whole(word) if "\0" in spelt else _packed([token.id for token in self._tokenize(spelt)])
+            ids = self._whole(word) if "\0" in spelt else _packed([token.id for token in self._tokenize(spelt)])
         if len(self) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids

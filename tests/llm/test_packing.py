@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,10 +35,17 @@ def encoders(request):
 
 
 @settings(deadline=None)
-@given(st.text(st.sampled_from(" \t\n\x0b\x1c\x85\xa0'sdA1.\u0301Σİ") | st.characters(codec="utf-8")))
-def test_cached_words_give_the_ids_of_the_whole_text(encoders, text):
+@given(st.lists(st.text(st.sampled_from(" \t\n\x0b\x1c\x85\xa0'sdA1.!\u0301Σİé") | st.characters(codec="utf-8"))))
+def test_cached_words_give_the_ids_of_the_whole_text(encoders, texts):
     encode, tokenizer = encoders
-    assert ids_of(encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(ids_of, encode(pa.array(texts, pa.string())))) == expected
+
+
+def test_every_letter_is_encoded_as_the_tokenizer_would(encoders):
+    encode, tokenizer = encoders
+    text = " ".join(f"{letter}a{letter}." for letter in map(chr, range(0x3100)) if letter.isalpha())
+    assert ids_of(encode(pa.array([text]))[0]) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @given(st.lists(st.integers(0, 3), min_size=11, max_size=11), st.integers(1, 12))
