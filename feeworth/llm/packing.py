@@ -16,11 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.llm.batches import arrow_schema, record_batch, runs, share
+from feeworth.llm.batches import arrow_schema, chunks, record_batch, share
 from feeworth.llm.corpus import whole_text
 from feeworth.llm.tokenizing import ID_BYTES, TextEncoder
 from feeworth.operators.balance import task_count
@@ -33,7 +32,6 @@ MAX_OPEN_WINDOWS = 4096
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 _PIECES_PER_BATCH = 1024
-_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -168,7 +166,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
 def _encoded(batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int) -> Iterator[tuple[int, Piece]]:
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        for run in runs(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
+        for run in chunks(batch["text"]):
             lanes, doc_ids = (batch[name][run].to_pylist() for name in ("lane", "doc_id"))
             for lane, doc_id, ids in zip(lanes, doc_ids, encode(batch["text"][run]), strict=True):
                 yield lane, Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from feeworth.llm.batches import Tokens, string_bytes
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 650_000
 MAX_CACHED_WORD_BYTES = 32
 
 _PUNCTUATION = string.punctuation.encode()
