@@ -67,8 +67,8 @@ def drop_near_duplicates(
     prints = with_fingerprints(docs, shingle_words).select(document_key(), "fingerprint")
     keepers = stored(_leaders(prints, max_distance).where("first = leader").select("leader.doc"))
     key, copy_no = spare_name(), spare_name()
-    # The window has the join's key, so the texts are shuffled once for both.
-    kept = docs.withColumn(key, document_key()).join(keepers.toDF(key), key, "left_semi")
+    # With exactly the stored key's type, the join is on the plain column and the window reuses its shuffle.
+    kept = docs.withColumn(key, document_key().cast(keepers.schema["doc"].dataType)).join(keepers.toDF(key), key)
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*other_columns(docs, ["text"]))))
     return kept.withColumn(copy_no, F.row_number().over(copies)).where(F.col(copy_no) == 1).drop(key, copy_no)
 

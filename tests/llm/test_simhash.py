@@ -8,8 +8,9 @@ from itertools import combinations
 
 import xxhash
 
+from feeworth.llm.corpus import read_table
 from feeworth.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, spark_settings
 from tests.llm.texts import documents, prose
 
 MASK = (1 << 64) - 1
@@ -66,3 +67,10 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark):
 def test_a_dense_cluster_gives_a_forest_and_not_its_pairs(spark):
     cube = spark.range(4096).toDF("fingerprint")
     assert close_links(cube).count() <= 5 * 4096
+
+
+def test_texts_are_shuffled_once_to_drop_their_copies(spark, small_dir, capsys):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(read_table(spark, small_dir, "documents")).explain()
+    # One exchange for the texts, and one for the keys of those that stay.
+    assert capsys.readouterr().out.count("Exchange") == 2
