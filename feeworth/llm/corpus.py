@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeworth.operators.balance import salted_join
+from feeworth.operators.balance import salted_join, with_join_hint
 from feeworth.session import materialize_as_table
 
 TABLES = {
@@ -20,6 +20,7 @@ TABLES = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_LOOKUP_ROWS = 200_000
+MAX_ROWS_PER_ID = 32
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -80,3 +81,17 @@ def select_documents(docs: DataFrame, listed: DataFrame, how: str = "left_semi")
     """The documents whose `document_key` is in the `doc` column of `listed`, or with "left_anti" the others."""
     key = spare_name()
     return docs.join(listed.select(F.col("doc").alias(key)), document_key() == F.col(key), how)
+
+
+def split_crowded_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id`, null or not, has at most MAX_ROWS_PER_ID rows, and all the others.
+
+    An id is normally unique, but a lost or default one can cover much of a corpus. Its rows must be
+    reduced or spread before any shuffle by document. Only the ids are read to find them.
+    """
+    key, doc_id = spare_name(), F.struct(F.col("doc_id").alias("id"))
+    crowded = stored(docs.groupBy(doc_id.alias(key)).count().where(F.col("count") > MAX_ROWS_PER_ID).select(key))
+    if crowded.isEmpty():
+        return docs, docs.where(F.lit(False))
+    crowded = with_join_hint(crowded)
+    return docs.join(crowded, doc_id == F.col(key), "left_anti"), docs.join(crowded, doc_id == F.col(key), "left_semi")

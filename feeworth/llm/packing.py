@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.llm.batches import arrow_schema, chunks, record_batch, share
-from feeworth.llm.corpus import whole_text
+from feeworth.llm.corpus import split_crowded_ids, whole_text
 from feeworth.llm.tokenizing import ID_BYTES, TextEncoder
 from feeworth.operators.balance import task_count
 
@@ -122,8 +122,8 @@ def pack_documents(
     the sequences independent of files, cluster size and retries.
 
     A null or empty text is `end_id` alone, and a very long one fills as many sequences as it needs.
-    Repeated rows and rows with a null id are packed like any other. Other columns are ignored, and
-    an empty table gives no pieces.
+    Repeated rows and rows with a null id are packed like any other, and a much repeated one is spread
+    over the lanes. Other columns are ignored, and an empty table gives no pieces.
     """
     if not 0 <= slack < capacity:
         raise ValueError("slack must be at least 0 and below the capacity.")
@@ -144,9 +144,9 @@ def pack_documents(
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield record_batch(list(zip(*some, strict=True)), fields)
 
-    turns = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
     return (
-        turns.withColumn("lane", F.pmod("turn", F.lit(lanes)).cast("int"))
+        _turns(docs, docs_per_lane)
+        .withColumn("lane", F.pmod("turn", F.lit(lanes)).cast("int"))
         .repartitionById(min(lanes, task_count(docs)), "lane")
         .sortWithinPartitions("lane", "turn", "doc_id")
         .mapInArrow(pack_lanes, PIECES)
@@ -163,10 +163,20 @@ def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     )
 
 
+def _turns(docs: DataFrame, max_copies: int) -> DataFrame:
+    """`(doc_id, text, copies, turn)`: a document arrives `copies` times at each `turn`, a hash that orders them all."""
+    ordinary, crowded = split_crowded_ids(docs.select("doc_id", whole_text().alias("text")))
+    single = ordinary.withColumns({"copies": F.lit(1), "turn": F.xxhash64("doc_id", "text")})
+    dealt_before = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(max_copies)))
+    portions = crowded.groupBy("doc_id", "text").count().withColumn("dealt", dealt_before)
+    copies = F.least(F.col("count") - F.col("dealt"), F.lit(max_copies))
+    return single.union(portions.select("doc_id", "text", copies, F.xxhash64("doc_id", "text", "dealt")))
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int) -> Iterator[tuple[int, Piece]]:
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
         for run in chunks(batch["text"]):
-            lanes, doc_ids = (batch[name][run].to_pylist() for name in ("lane", "doc_id"))
-            for lane, doc_id, ids in zip(lanes, doc_ids, encode(batch["text"][run]), strict=True):
-                yield lane, Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)
+            columns = (batch[name][run].to_pylist() for name in ("lane", "doc_id", "copies"))
+            for lane, doc_id, copies, ids in zip(*columns, encode(batch["text"][run]), strict=True):
+                yield from repeat((lane, Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)), copies)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.llm.batches import annotate, runs
-from feeworth.llm.corpus import document_key, other_columns, spare_name, stored
+from feeworth.llm.corpus import document_key, other_columns, spare_name, split_crowded_ids, stored
 from feeworth.operators.balance import salted_join, with_join_hint
 from feeworth.operators.components import connected_components, merge_roots
 
@@ -67,10 +67,16 @@ def drop_near_duplicates(
     prints = with_fingerprints(docs, shingle_words).select(document_key(), "fingerprint")
     keepers = stored(_leaders(prints, max_distance).where("first = leader").select("leader.doc"))
     key, copy_no = spare_name(), spare_name()
-    # With exactly the stored key's type, the join is on the plain column and the window reuses its shuffle.
-    kept = docs.withColumn(key, document_key().cast(keepers.schema["doc"].dataType)).join(keepers.toDF(key), key)
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*other_columns(docs, ["text"]))))
-    return kept.withColumn(copy_no, F.row_number().over(copies)).where(F.col(copy_no) == 1).drop(key, copy_no)
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(copy_no, F.row_number().over(copies)).where(F.col(copy_no) == 1).drop(copy_no)
+
+    # With exactly the stored key's type, the join is on the plain column and the window reuses its shuffle.
+    typed_key = document_key().cast(keepers.schema["doc"].dataType)
+    ordinary, crowded = (rows.withColumn(key, typed_key) for rows in split_crowded_ids(docs))
+    # Ahead of the join, each task drops its own later copies of a crowded row before anything is shuffled.
+    return first_copies(ordinary.union(first_copies(crowded)).join(keepers.toDF(key), key)).drop(key)
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:

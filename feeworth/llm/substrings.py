@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.llm.batches import Tokens, annotate, arrow_schema, expand, record_batch, string_hashes, window_hashes
-from feeworth.llm.corpus import document_key, spare_name, stored
+from feeworth.llm.corpus import document_key, spare_name, split_crowded_ids, stored
 from feeworth.operators.balance import salted_join
 
 MIN_WORDS = 20
@@ -74,8 +74,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int =
     """Word ranges `(doc, start, end)` of at least `min_words` that repeat earlier text. They may overlap."""
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must be between 1 and min_words.")
-    named = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    seeded = named.join(_shared_anchors(named, min_words, seed_words), "doc_id")
+    named = _with_owners(docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull()))
+    seeded = named.join(_shared_anchors(named, min_words, seed_words), "owner")
     cut_seeds = partial(_seeds, min_words=min_words, seed_words=seed_words)
     seeds = stored(expand(seeded, cut_seeds, _SEEDS, document_key(), "shared"))
 
@@ -104,19 +104,30 @@ def winnow(texts: pa.Array, min_words: int, seed_words: int) -> Anchors:
     return Anchors(text_no, hashes[at], at - base, windows[first] - base, windows[last] + min_words - base)
 
 
+def _with_owners(named: DataFrame) -> DataFrame:
+    """Add the `owner` under which a text's anchors are gathered: its id, which compresses well.
+
+    The texts of a crowded id are taken once each and owned by their hash. Texts may share an owner
+    without harm, since each only looks up its own anchors among those gathered.
+    """
+    ordinary, crowded = split_crowded_ids(named)
+    spread = crowded.distinct().withColumn("owner", F.xxhash64("doc_id", "text"))
+    return ordinary.withColumn("owner", F.col("doc_id")).union(spread)
+
+
 def _shared_anchors(named: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Per `doc_id`, the `shared` hashes: those of its anchors that occur more than once in the corpus."""
+    """Per `owner`, the `shared` hashes: those of its anchors that occur more than once in the corpus."""
 
-    def count_anchors(texts: pa.Array, ids: pa.Array) -> list:
+    def count_anchors(texts: pa.Array, owners: pa.Array) -> list:
         anchors = winnow(texts, min_words, seed_words)
-        found = pa.table({"doc_id": ids.take(anchors.text_no), "anchor": anchors.hash})
-        counted = found.group_by(["doc_id", "anchor"], use_threads=False).aggregate([([], "count_all")])
+        found = pa.table({"owner": owners.take(anchors.text_no), "anchor": anchors.hash})
+        counted = found.group_by(["owner", "anchor"], use_threads=False).aggregate([([], "count_all")])
         return [column.combine_chunks() for column in counted.columns]
 
-    anchors = stored(expand(named, count_anchors, "doc_id BIGINT, anchor BIGINT, count INT", "doc_id"))
+    anchors = stored(expand(named, count_anchors, "owner BIGINT, anchor BIGINT, count INT", "owner"))
     repeated = stored(anchors.groupBy("anchor").agg(F.sum("count").alias("count")).where("count > 1"))
-    shared = salted_join(anchors.drop("count"), repeated.select("anchor"), "anchor", "doc_id", key_counts=repeated)
-    return stored(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
+    shared = salted_join(anchors.drop("count"), repeated.select("anchor"), "anchor", "owner", key_counts=repeated)
+    return stored(shared.groupBy("owner").agg(F.collect_set("anchor").alias("shared")))
 
 
 def _seeds(texts: pa.Array, keys: pa.Array, shared: pa.Array, min_words: int, seed_words: int) -> list:
