@@ -7,6 +7,10 @@ consistently: what was one value in the item is one value in the document, and t
 
 Names are told by their capital letter. So that a copy in another case is still found, both sides
 are also read a second time with names left as plain words.
+
+Many items may share a phrase, such as an instruction, that is also common in the corpus. Joining
+on it would pair all those documents with all those items. So such windows are mostly looked up
+only for a document and an item that another window has brought together; no verdict changes.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ NOT_NAMES = """a an the this that these those each every all some i you he she i
 
 PLACEHOLDERS = ["<number>", "<unit>", "<name>"]
 SCREEN_BITS = 27
+# A window that stands in the benchmark more often than this is part of a common phrase.
+MAX_RARE_USES = 16
 
 _WINDOWS = "hash BIGINT, at INT, width INT, tokens INT, slots ARRAY<BIGINT>"
 
@@ -66,7 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
 
     The corpus is scanned once and not shuffled. A bitmap of the benchmark's windows, 16 MB whatever
     their number, lets through only the few windows of a document that may join. Items with the same
-    text are reported under their smallest id, and null or too short ones match nothing.
+    text are reported under their smallest id, and so is a leak of nothing but a phrase that is common
+    among them. Null or too short items match nothing.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
@@ -82,8 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
         return _template_windows(texts, keys, widths, lambda hashes: _on_screen(screen.value, hashes))
 
     windows = expand(docs, screened_windows, f"doc STRUCT<doc_id: BIGINT, digest: BIGINT>, {_WINDOWS}", document_key())
-    probes = windows.selectExpr("doc", "hash", "at AS doc_at", "slots AS doc_slots")
-    return _consistent_occurrences(lookup_join(probes, index, "hash", spread_by="doc"), rules)
+    probes = windows.selectExpr("doc", "hash", "at AS doc_at", "slots AS doc_slots").distinct()
+    return _consistent_occurrences(_matching_windows(probes, index, rules), rules)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -99,7 +106,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
         F.max("matched_tokens").alias("matched_tokens"),
         F.max("changed_slots").alias("changed_slots"),
     )
-    return docs.select(document_key()).join(leaks, "doc", "left").select(
+    return docs.select(document_key()).join(stored(leaks), "doc", "left").select(
         "doc.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -173,6 +180,45 @@ def _on_screen(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (screen[bit >> 6] >> (bit & 63)) & 1
 
 
+def _matching_windows(probes: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
+    """All pairs of equal windows between each document and the items that it meets on a leading window."""
+    following = stored(_following_windows(index, rules))
+    if following.isEmpty():
+        return lookup_join(probes, index, "hash", spread_by="doc")
+    probes, leading = stored(probes), stored(index.join(following, ["item", "hash"], "left_anti"))
+    led = stored(lookup_join(probes, leading, "hash", spread_by="doc"))
+    wanted = lookup_join(led.select("doc", "item").distinct(), following, "item", spread_by="doc")
+    return led.unionByName(wanted.join(probes, ["doc", "hash"]))
+
+
+def _following_windows(index: DataFrame, rules: MatchRules) -> DataFrame:
+    """The common windows that need not lead to their item.
+
+    That holds if together they cover too little of it to be a leak, or if an earlier item has just
+    the same ones, since any leak that they make alone is then found as a leak of that item.
+    """
+    common = index.join(index.groupBy("hash").count().where(F.col("count") > MAX_RARE_USES), "hash", "left_semi")
+    phrases = common.groupBy("item", _enough_tokens(rules).alias("enough")).agg(
+        F.size(_gathered(_positions())).alias("covered"),
+        F.sort_array(F.collect_list(F.struct("at", "hash", "slots"))).alias("windows"),
+    )
+    wording = F.transform("windows", lambda x: F.struct(x.at - F.col("windows")[0].at, x.hash, x.slots))
+    leaders = phrases.where("covered >= enough").groupBy(F.xxhash64(wording, "enough")).agg(F.min("item").alias("item"))
+    return common.join(leaders, "item", "left_anti")
+
+
+def _enough_tokens(rules: MatchRules) -> Column:
+    return F.ceil(F.least(F.lit(rules.min_tokens), rules.min_share * F.col("tokens")))
+
+
+def _positions() -> Column:
+    return F.sequence("at", F.col("at") + F.col("width") - 1)
+
+
+def _gathered(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _consistent_occurrences(matches: DataFrame, rules: MatchRules) -> DataFrame:
     """Group matching windows whose shift between item and document is about the same, and judge each group."""
     by_shift = Window.partitionBy("doc", "item").orderBy("shift")
@@ -182,17 +228,13 @@ def _consistent_occurrences(matches: DataFrame, rules: MatchRules) -> DataFrame:
         .withColumn("occurrence", F.count_if("jumps").over(by_shift))
     )
 
-    def gathered(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
     def covers_enough(tokens: str) -> Column:
-        return F.col(tokens) >= F.least(F.lit(rules.min_tokens), rules.min_share * F.col("tokens"))
+        return F.col(tokens) >= _enough_tokens(rules)
 
-    positions = F.sequence("at", F.col("at") + F.col("width") - 1)
     occurrences = aligned.groupBy("doc", "item", "occurrence", "tokens").agg(
-        F.size(gathered(positions)).alias("matched_tokens"),
-        F.size(gathered(F.when(F.col("slots") == F.col("doc_slots"), positions))).alias("verbatim_tokens"),
-        gathered(F.arrays_zip("slots", "doc_slots")).alias("pairings"),
+        F.size(_gathered(_positions())).alias("matched_tokens"),
+        F.size(_gathered(F.when(F.col("slots") == F.col("doc_slots"), _positions()))).alias("verbatim_tokens"),
+        _gathered(F.arrays_zip("slots", "doc_slots")).alias("pairings"),
     )
     one_to_one = F.least(*[F.size(F.array_distinct(f"pairings.{side}")) for side in ("slots", "doc_slots")])
     consistency = F.coalesce(F.try_divide(one_to_one, F.size("pairings")), F.lit(1.0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feeworth.llm import corpus
+from feeworth.llm import corpus, decontamination
 from feeworth.llm.decontamination import contamination_report, drop_contaminated
 from tests.helpers import frame, rows_of
 from tests.llm.texts import by_id, documents, prose
@@ -47,3 +47,29 @@ def test_a_match_cannot_run_from_one_document_into_the_next(spark):
 def test_an_empty_benchmark_leaves_all_documents(spark):
     docs = documents(spark, [ORIGINAL, None])
     assert rows_of(drop_contaminated(docs, frame(spark, [], corpus.TABLES["benchmark"]))) == rows_of(docs)
+
+
+@pytest.mark.parametrize(("phrase_words", "phrase_alone"), [(10, []), (16, [0])])
+def test_a_phrase_of_all_items_pairs_no_document_with_them_all(spark, monkeypatch, phrase_words, phrase_alone):
+    phrase, judge, pairs = prose(-1, phrase_words), decontamination._consistent_occurrences, []
+
+    def question(item_id: int, words: int = 20) -> str:
+        return "q" * item_id + prose(item_id, words)
+
+    benchmark = frame(spark, [(at, f"{phrase} {question(at)}") for at in range(60)], corpus.TABLES["benchmark"])
+    # The second text holds four words of an item, which make a leak only together with the phrase.
+    texts = [f"{phrase} {question(3)}", f"{phrase} {question(5, 4)}", question(7), question(9, 9)]
+    docs = documents(spark, texts + [f"{phrase} {prose(at, 20, 'south')}" for at in range(50)])
+
+    def counting(matches, rules):
+        pairs.append(matches.select("doc", "item").distinct().count())
+        return judge(matches, rules)
+
+    monkeypatch.setattr(decontamination, "_consistent_occurrences", counting)
+    rows = by_id(contamination_report(docs, benchmark))
+    assert [row.item_ids for row in rows] == [phrase_alone + [3], phrase_alone + [5], [7], [], *[phrase_alone] * 50]
+
+    monkeypatch.setattr(decontamination, "MAX_RARE_USES", 60)
+    plain = by_id(contamination_report(docs, benchmark))
+    assert [(x.contaminated, x.matched_tokens) for x in rows] == [(x.contaminated, x.matched_tokens) for x in plain]
+    assert pairs[0] < 60 and pairs[1] > 50 * 60
