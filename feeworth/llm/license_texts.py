@@ -1,4 +1,4 @@
-"""The published wording of common short licences and licence notices, by SPDX identifier."""
+"""The published wording of common short licences and notices, and the digests of long ones, by SPDX identifier."""
 
 from __future__ import annotations
 
@@ -112,6 +112,48 @@ NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 
+# The `canonical_sha256` that `scan_licenses` gives each published text. Where an appendix follows the line
+# "END OF TERMS AND CONDITIONS", the second is of the text up to and with that line, and the third without it.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": [
+        "80c444e4d07e17de052f9f31516cdcacb8bd04f14ba98fd4b0b1ec0116d6411f",
+        "aeb8b06f9817e0ca635acc8242d0d2c7c68a33ab5f9926c854406ccb8cc60865",
+        "0f291b72f4d589c1c36ca1e8f91867995439a0cf398b958ac5976f344d73e6bd",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["6d9ec7bda41a11918fc74d2aa1a95e510eaa80f398b36e4e45d849857fba7eb2"],
+    "GFDL-1.2-only": ["14d7cb1f2f4ab09c5b38733a11c56491926bbc58cc236c129d09cbcf088a7325"],
+    "GFDL-1.3-only": ["2eb68d3aa5766687531e81d62cf23da9b0d5570c3ccad7ae77ef0453014de39a"],
+    "GPL-1.0-only": [
+        "42bfbd13c07a001a0317d3292bb822f38c31b5f4bf0e36043476b9317d48fad6",
+        "ed6fa0792943aa3191794cb45ca06915b44df9646495141bbe8b822eb54c6605",
+        "77a612971a201a667231448042733351ca0cc45bc61dc783dcacc0786abb7bca",
+    ],
+    "GPL-2.0-only": [
+        "fe176cafffa2c1ba9e2dfe55a80c3ab5773119771e337955384202efd7d4ebbf",
+        "06143679bb24e36da35515f18e869f1cfafb4c0d516967c0018a0bc506af500f",
+        "9b082f78774b76b0663639c2754c4c2513eb0b6a0c5867cc12bcbb44b97a9a45",
+    ],
+    "GPL-3.0-only": [
+        "a5eb962472ce66f97408775f36cee1db114647784a50b9f63aa121cfb16c459e",
+        "907eeae0147de1368df9acfca3c6a6452a985622ad09e65e904be9a74ed46396",
+        "d40d3147369fa54395a0eb2503364dac4c1969ad7f1079228736d8b59b2a765a",
+    ],
+    "LGPL-2.0-only": [
+        "b52c52caeeec187e542bb72773615124aa970146f02b339eeaad118bab3e330a",
+        "49d9ceecefca00eb05373c1f66d5826a0c3071ce469ac27ff7dfb50153e9d098",
+        "fd742490c876207ba60eda2255c5898ee34dbe0c5639416c2af6b94f21c6e9b5",
+    ],
+    "LGPL-2.1-only": [
+        "fd58a1b985a3221582f02cc210ab8762404c72903d1bd4150b0fce9d7f153132",
+        "dd627a46666a800d1e9068037baf2f4d6c8dd28f161bc00b316426563d51136d",
+        "cf6186a13ffc54f038ae6ac58dafc06098c6e3457174c76664968ec27e242900",
+    ],
+    "LGPL-3.0-only": ["3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"],
+    "MPL-1.1": ["1f54befa3921aa9d5adb314a7a568ff7087a58146c57641794a7d41464e5f1fd"],
+    "MPL-2.0": ["d05246c8d8cf96a01c4e33130d16c948e64b69484bf559ee19784d6dd722a6c8"],
+}
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every identifier with each text that states it: wordings with and without a title, notices and SPDX tags."""

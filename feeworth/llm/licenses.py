@@ -1,17 +1,19 @@
 """Recognises licences by the digest of their canonical text. Everything here is a built-in Spark expression.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation,
-comment marks, list numbers, copyright lines and variant spellings, and nothing else. So a copy of
-a licence matches however it was laid out, and a licence with one changed word does not.
+comment marks, list numbers, copyright lines, the holder named in a BSD licence and variant spellings,
+and nothing else. So a copy of a licence matches in another layout, and one with a changed word does not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth.llm.corpus import document_key, lookup_join, stored, whole_text
-from feeworth.llm.license_texts import known_texts
+from feeworth.llm.license_texts import LONG_LICENSE_DIGESTS, known_texts
 from feeworth.operators.balance import evaluate_once
 
 # Parts of words that mean the same in a licence, each with the form that stands for both.
@@ -43,7 +45,9 @@ EQUIVALENT_SPELLINGS = {
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
 _CLAIM = r"(?:©|\(c\) *\d|copyright +(?!(?:notices?|holders?|and|or|in|on|to|is|law|laws|license|interest)\b)\S)"
 COPYRIGHT_LINE = _LINE_START + _CLAIM + r".*(?:\r?\n[^\p{L}\p{N}\n]*all rights reserved\W*?$)?"
-LIST_NUMBER = _LINE_START + r"\(?(?:\d{1,2}|[a-z])[.)] +(?=\S)"
+# A number in brackets is ignored anywhere, since wrapping decides whether it starts a line.
+LIST_NUMBER = _LINE_START + r"\(?(?:\d{1,2}|[a-z])[.)] +(?=\S)|\((?:\d{1,2}|[a-z])\)"
+NAMED_HOLDER = r"neither\W++the\W++name\W++of\b(?s:.{1,120}?)\bnor\b"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -51,14 +55,19 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.regexp_replace(F.regexp_replace(text, f"{COPYRIGHT_LINE}|{LIST_NUMBER}", ""), r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(text, f"{COPYRIGHT_LINE}|{LIST_NUMBER}|{NAMED_HOLDER}", "")
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """`(license, text)` for common short licences, standard file headers and one-line notices."""
-    names, texts = zip(*known_texts(), strict=True)
-    entries = F.arrays_zip(F.lit(list(names)).alias("license"), F.lit(list(texts)).alias("text"))
-    return spark.range(1, numPartitions=1).select(F.inline(entries))
+    return _listed(spark, known_texts()).toDF("license", "text")
+
+
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """The `license_digests` of the built-in texts, and those of long licences such as Apache 2.0 and the GPL."""
+    long_ones = [(name, digest) for name, digests in LONG_LICENSE_DIGESTS.items() for digest in digests]
+    return license_digests(builtin_licenses(spark)).unionByName(_listed(spark, long_ones).toDF("license", "digest"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +92,7 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     nothing and no licence; long ones are read whole. Rows with the same id, null or not, and the
     same text give one result. Other columns are ignored, and an empty table stays empty.
     """
-    known = stored(license_digests(builtin_licenses(docs.sparkSession) if licenses is None else licenses))
+    known = stored(builtin_digests(docs.sparkSession) if licenses is None else license_digests(licenses))
     texts = evaluate_once(docs.select(document_key(), "text"), lines=canonical_lines(whole_text()))
 
     def unit(lines: Column, entire: bool = False) -> Column:
@@ -101,3 +110,8 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
         )
         .select("doc.doc_id", F.col("text.digest").alias("canonical_sha256"), "text.license", "licenses")
     )
+
+
+def _listed(spark: SparkSession, rows: Iterable[tuple[str, str]]) -> DataFrame:
+    columns = [F.lit(list(values)) for values in zip(*rows, strict=True)]
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns)))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from feeworth.llm import license_texts
 from feeworth.llm.licenses import builtin_licenses, license_digests, read_licenses, scan_licenses
@@ -11,6 +14,10 @@ from tests.llm.texts import by_id, documents, prose
 # The holders in these copyright lines are made up for the test.
 HEADING = "MIT License\r\n\r\nCopyright (c) 2021 Example Works, Inc.\r\n© 2022 Ann Other\r\n"
 
+# Where Debian keeps the published texts, and its names for those that it does not call by their identifier.
+PUBLISHED = Path("/usr/share/common-licenses")
+FILE_NAMES = {"Artistic-1.0-Perl": "Artistic"}
+
 
 def as_comment(text: str, width: int) -> str:
     return "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), width))
@@ -53,3 +60,25 @@ def test_a_folder_of_licences_replaces_the_built_in_ones_and_ties_go_by_name(spa
     docs = documents(spark, ["YOU MAY READ THIS ALOUD, ON SUNDAYS!", license_texts.MIT])
     rows = by_id(scan_licenses(docs, read_licenses(spark, str(tmp_path))))
     assert [row.license for row in rows] == ["House-1.0", None]
+
+
+def test_a_bsd_licence_may_name_its_holder(spark):
+    bsd = license_texts.WORDINGS["BSD-3-Clause"][0]
+    # The holder is made up for the test.
+    named = bsd.replace("name of the copyright holder nor", "name\n * of Norwood Example & Sons,\n * Inc. nor")
+    texts = [named, named.replace("without specific prior", "without")]
+    assert named != bsd
+    assert [row.license for row in by_id(scan_licenses(documents(spark, texts)))] == ["BSD-3-Clause", None]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no copies of the long licences.")
+def test_long_licences_match_with_or_without_their_appendix(spark):
+    cases = []
+    for name in license_texts.LONG_LICENSE_DIGESTS:
+        whole = (PUBLISHED / FILE_NAMES.get(name, name.removesuffix(".0-only").removesuffix("-only"))).read_text()
+        terms, last_line, _ = whole.partition("END OF TERMS AND CONDITIONS")
+        commented = whole.upper().replace("\n", "\r\n# ")
+        cases += [(text, name) for text in (whole, terms + last_line, terms, commented)]
+        cases.append((whole.replace(" not ", " "), None))
+    rows = by_id(scan_licenses(documents(spark, [text for text, _ in cases])))
+    assert [row.license for row in rows] == [name for _, name in cases]
