@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth.llm.corpus import other_columns, stored, whole_text
@@ -20,6 +21,7 @@ from feeworth.operators.ranking import with_position
 SHARD_BYTES = 64 << 20
 ID_BYTES = 8
 HASH_BITS = 62
+DIRECTORY_FOLDER, DIRECTORY = "_directory", "prefix STRING, shard STRING"
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,39 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     part them, so they overflow into shards named like "s0110-1". The only shard that can exceed the
     limit is that of one document which does so by itself. An empty table has no shards.
     """
+    return _assign(docs, build_directory(docs, max_bytes), max_bytes)
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write the rows of `assign_shards` under the new folder `path`, one Parquet file per shard, and read them back.
+
+    The directory is kept beside them as CSV: each occupied hash `prefix`, in binary digits, with its `shard`.
+    """
     directory = build_directory(docs, max_bytes)
+    assigned = _assign(docs, directory, max_bytes)
+    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    in_order.write.partitionBy("shard").parquet(path, compression="zstd")
+    entries = reduce(DataFrame.union, [level.entries for level in directory])
+    listing = entries.select(_prefix("slot").alias("prefix"), _shard_name("entry.bucket").alias("shard"))
+    listing.write.csv(f"{path}/{DIRECTORY_FOLDER}", header=True)
+    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+
+
+def find_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame | None:
+    """The rows of a bigint `doc_id` among written shards, opening only the one that the directory names.
+
+    Any overflow of that shard is read too. The result is None if the directory alone rules the id out.
+    """
+    directory = spark.read.csv(f"{path}/{DIRECTORY_FOLDER}/*.csv", DIRECTORY, header=True)
+    wanted = directory.withColumns({"doc_id": F.lit(doc_id).cast("bigint"), "text": F.lit("")}).select("*", _hash())
+    entry = wanted.where(_prefix("hash").startswith(F.col("prefix"))).first()
+    if entry is None:
+        return None
+    shards = spark.read.option("basePath", path).parquet(f"{path}/shard={{{entry.shard},{entry.shard}-*}}")
+    return shards.where(F.col("doc_id") == doc_id)
+
+
+def _assign(docs: DataFrame, directory: list[DirectoryLevel], max_bytes: int) -> DataFrame:
     kept = other_columns(docs, ["shard", "shard_depth", "doc_bytes"])
     rows = docs.select(F.struct(*kept).alias("row"), _hash(), _size(), F.lit(None).alias("found"))
     for level in directory:
@@ -78,17 +112,16 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         overflow = with_position(stored(crowded), order, by=["hash"]).withColumn("page", page)
         paged = paged.where(~overflows("found")).unionByName(overflow.select(*paged.columns))
 
-    prefix = F.substring(F.bin("found.bucket"), 2, HASH_BITS)
-    name = F.concat_ws("-", F.concat(F.lit("s"), prefix), F.nullif(F.col("page"), F.lit(0)))
-    return paged.select("row.*", name.alias("shard"), F.length(prefix).alias("shard_depth"), "doc_bytes")
+    name = F.concat_ws("-", _shard_name("found.bucket"), F.nullif(F.col("page"), F.lit(0))).alias("shard")
+    return paged.select("row.*", name, F.length(_prefix("found.bucket")).alias("shard_depth"), "doc_bytes")
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write the rows of `assign_shards` under the new folder `path`, one Parquet file per shard, and read them back."""
-    assigned = assign_shards(docs, max_bytes)
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    in_order.write.partitionBy("shard").parquet(path, compression="zstd")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+def _prefix(number: str) -> Column:
+    return F.substring(F.bin(number), 2, HASH_BITS)
+
+
+def _shard_name(bucket: str) -> Column:
+    return F.concat(F.lit("s"), _prefix(bucket))
 
 
 def _hash() -> Column:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import xxhash
 
-from feeworth.llm.sharding import assign_shards, build_directory, write_shards
+from feeworth.llm.sharding import assign_shards, build_directory, find_document, write_shards
 from tests.helpers import frame, rows_of
 from tests.llm.texts import documents
 
@@ -51,3 +51,17 @@ def test_each_shard_is_one_file_and_the_rows_come_back_whole(spark, tmp_path):
     assert rows_of(written, *docs.columns) == rows_of(docs)
     folders = [path.parent.name for path in tmp_path.glob("shards/*/*.parquet")]
     assert sorted(folders) == [f"shard={shard}" for (shard,) in rows_of(written.select("shard").distinct())]
+
+
+def test_the_stored_directory_leads_to_a_documents_shard_alone(spark, tmp_path):
+    rows, path = [*enumerate(TEXTS[:60]), (-1, "x" * 1900), *[(500, "x" * 92)] * 45], str(tmp_path / "shards")
+    write_shards(frame(spark, rows, "doc_id BIGINT, text STRING"), path, 2000)
+    for doc_id, files in ((7, 1), (59, 1), (-1, 1), (500, 3)):
+        found = find_document(spark, path, doc_id)
+        assert rows_of(found, "doc_id", "text") == [row for row in rows if row[0] == doc_id]
+        assert len(found.inputFiles()) == files
+
+
+def test_an_empty_corpus_has_a_directory_that_rules_out_every_id(spark, tmp_path):
+    assert write_shards(documents(spark, []), str(tmp_path / "shards")).isEmpty()
+    assert find_document(spark, str(tmp_path / "shards"), 7) is None
