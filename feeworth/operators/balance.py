@@ -52,6 +52,14 @@ def with_join_hint(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
 
 
+def broadcast_or_salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join on a key with few values: `lookup` is broadcast if a count shows it small, and else salted."""
+    lookup = materialize(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), key)
+    return salted_join(materialize(facts), lookup, key, spread_by, rows_per_salt=ROWS_PER_SALT)
+
+
 def fill_cluster(documents: DataFrame) -> DataFrame:
     """Deal rows that are costly to parse out to all cores, if their scan has too few splits to do so."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feeworth.functions.numeric import simple_return, varies
 from feeworth.functions.parsing import parse_decimal, without_separators
 from feeworth.functions.risk import DEFAULT_RISK
-from feeworth.operators.balance import broadcast_if_small
+from feeworth.operators.balance import broadcast_or_salted_join
 
 
 def trading_days(quotes: DataFrame) -> DataFrame:
@@ -56,11 +56,11 @@ def closest_index(returns: DataFrame, indexes: DataFrame, min_days: int = DEFAUL
     """For each scheme, the index whose daily returns correlate best with its own, and beta and alpha on it."""
     fund, index = "daily_return", "index_return"
     index_days = indexes.select("index_name", F.col("trade_date").alias("nav_date"), index).dropna()
+    fund_days = returns.select("schemecode", "nav_date", fund).dropna(subset=fund)
     covariance = F.covar_pop(fund, index)
     beta = F.try_divide(covariance, F.var_pop(index))
     fits = (
-        returns.dropna(subset=fund)
-        .join(broadcast_if_small(index_days), "nav_date")
+        broadcast_or_salted_join(fund_days, index_days, "nav_date", spread_by="schemecode")
         .groupBy("schemecode", "index_name")
         .agg(
             F.count("*").alias("shared_days"),

@@ -7,7 +7,7 @@ import math
 import pytest
 from pytest import approx
 
-from feeworth.operators import fees, labels, mandates, metrics, performance, quality
+from feeworth.operators import balance, fees, labels, mandates, metrics, performance, quality
 from feeworth.operators.indexes import closest_index
 from feeworth.operators.prices import with_daily_return
 from feeworth.operators.selection import turnover
@@ -188,15 +188,18 @@ def test_turnover_looks_only_at_the_quarter_just_before(spark):
     assert [row[2:] for row in found] == [(3, 0, 3, 0, None), (2, 1, 1, 2, 0.5), (1, 0, 1, 0, None)]
 
 
-def test_the_closest_index_has_the_highest_correlation_and_ties_go_by_name(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [balance.MAX_BROADCAST_ROWS, 0])
+def test_the_closest_index_has_the_highest_correlation_and_ties_go_by_name(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(balance, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(balance, "ROWS_PER_SALT", 2)
     dates, moves = [on("01-04"), on("01-05"), on("01-06")], [0.25, -0.25, 0.5]
     series = {"flat": [0.5] * 3, "inverse": [-x for x in moves], "twin a": moves, "twin b": moves}
     quotes = [(name, *quote) for name, path in series.items() for quote in zip(dates, path)]
     indexes = frame(spark, quotes, "index_name STRING, trade_date DATE, index_return DOUBLE")
-    fund = [(1, date, 2 * move + 0.125) for date, move in zip(dates, moves)]
+    fund = [(code, date, 2 * move + 0.125) for code in range(9) for date, move in zip(dates, moves)]
     returns = frame(spark, fund, "schemecode BIGINT, nav_date DATE, daily_return DOUBLE")
     fits = rows_of(closest_index(returns, indexes, min_days=3))
-    assert fits == [(1, "twin a", 3, approx(1), approx(2), approx(0.125))]
+    assert fits == [(code, "twin a", 3, approx(1), approx(2), approx(0.125)) for code in range(9)]
 
 
 def test_a_drawdown_runs_from_the_last_peak_to_the_first_price_as_high(spark):
