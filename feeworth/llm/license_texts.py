@@ -122,35 +122,35 @@ LONG_LICENSE_DIGESTS = {
     ],
     "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
     "CC0-1.0": ["6d9ec7bda41a11918fc74d2aa1a95e510eaa80f398b36e4e45d849857fba7eb2"],
-    "GFDL-1.2-only": ["14d7cb1f2f4ab09c5b38733a11c56491926bbc58cc236c129d09cbcf088a7325"],
-    "GFDL-1.3-only": ["2eb68d3aa5766687531e81d62cf23da9b0d5570c3ccad7ae77ef0453014de39a"],
+    "GFDL-1.2-only": ["982a13d12e16a5bdf71909c247105d240dd69d5cf87c2b614bdf0f0b78a75e64"],
+    "GFDL-1.3-only": ["6383d57de5ad66278f73d143088cd1fef45f32f42490b1afa957d54c04c41446"],
     "GPL-1.0-only": [
-        "42bfbd13c07a001a0317d3292bb822f38c31b5f4bf0e36043476b9317d48fad6",
-        "ed6fa0792943aa3191794cb45ca06915b44df9646495141bbe8b822eb54c6605",
-        "77a612971a201a667231448042733351ca0cc45bc61dc783dcacc0786abb7bca",
+        "32aa9d8898cab6b0b2e0a2a056265b1bf811e32b0f7ef9ac6d5a16ef25b97754",
+        "0bfda72425d4d18951679213413e15feb4740a4cc9cf06a7337bdb7441d84a42",
+        "721ea204bf527d88cb99f43300abfdb6ef2bc0b385d35a31fdd0131a293a9d4e",
     ],
     "GPL-2.0-only": [
-        "fe176cafffa2c1ba9e2dfe55a80c3ab5773119771e337955384202efd7d4ebbf",
-        "06143679bb24e36da35515f18e869f1cfafb4c0d516967c0018a0bc506af500f",
-        "9b082f78774b76b0663639c2754c4c2513eb0b6a0c5867cc12bcbb44b97a9a45",
+        "d66a325b63a9ce4dce79664fe81fd5d5b64d44d01f6b1ecc69cd3395eb2a297c",
+        "fd809f3a3e138e7517a795941a4f995db4c78ed173fb4694c31b0c4a731ed2ef",
+        "499c582cafe7a13e138b6b2dfb9973be740dd9d90ddc3a52465a3979245c4d94",
     ],
     "GPL-3.0-only": [
-        "a5eb962472ce66f97408775f36cee1db114647784a50b9f63aa121cfb16c459e",
-        "907eeae0147de1368df9acfca3c6a6452a985622ad09e65e904be9a74ed46396",
-        "d40d3147369fa54395a0eb2503364dac4c1969ad7f1079228736d8b59b2a765a",
+        "607ba63a6135f81943860517f2268331c735d98e29e463bd13f1a3eca03e46fb",
+        "6cd21f354be4fef118d4dfaa680ba93b04466c69c27370a16aac757717bd1af1",
+        "6ec8b208c8019faf6faf6a75ab3ce9ed89b927e31a96c1c2529642567159486e",
     ],
     "LGPL-2.0-only": [
-        "b52c52caeeec187e542bb72773615124aa970146f02b339eeaad118bab3e330a",
-        "49d9ceecefca00eb05373c1f66d5826a0c3071ce469ac27ff7dfb50153e9d098",
-        "fd742490c876207ba60eda2255c5898ee34dbe0c5639416c2af6b94f21c6e9b5",
+        "2b0f1a2b8601d9e3761e8e4e1db59678c980eb788b758f7b09526c5225fb5a69",
+        "e8a47805e660fe15883a2f63b5a69844db01eac0edfbc71f18c502e7b39a096f",
+        "af5946a9dfce522968a58987a2eacbcfb2c40ffaced67f04138ef3b8440da0dc",
     ],
     "LGPL-2.1-only": [
-        "fd58a1b985a3221582f02cc210ab8762404c72903d1bd4150b0fce9d7f153132",
-        "dd627a46666a800d1e9068037baf2f4d6c8dd28f161bc00b316426563d51136d",
-        "cf6186a13ffc54f038ae6ac58dafc06098c6e3457174c76664968ec27e242900",
+        "b61efbb2efb681aa7531c7b78adb16fefcbe99ac9ae719e291577518b74e59ce",
+        "5b9cc89898648686867772821390e938b57dc6e6d8779763ba96d45bf923f298",
+        "2d0e20a281fbf5de2a25777e53f7935c45bf65918aef97742d86d1ab6d4956a0",
     ],
     "LGPL-3.0-only": ["3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"],
-    "MPL-1.1": ["1f54befa3921aa9d5adb314a7a568ff7087a58146c57641794a7d41464e5f1fd"],
+    "MPL-1.1": ["e2d4329fdd2aacc3408b48d47f6ee9f16508fee76b7dfc7624147daf04da7cdf"],
     "MPL-2.0": ["d05246c8d8cf96a01c4e33130d16c948e64b69484bf559ee19784d6dd722a6c8"],
 }
 

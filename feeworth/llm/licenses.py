@@ -41,12 +41,23 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-# A line that claims a copyright, as opposed to a wrapped line of a licence that happens to start with the word.
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
-_CLAIM = r"(?:©|\(c\) *\d|copyright +(?!(?:notices?|holders?|and|or|in|on|to|is|law|laws|license|interest)\b)\S)"
-COPYRIGHT_LINE = _LINE_START + _CLAIM + r".*(?:\r?\n[^\p{L}\p{N}\n]*all rights reserved\W*?$)?"
-# A number in brackets is ignored anywhere, since wrapping decides whether it starts a line.
-LIST_NUMBER = _LINE_START + r"\(?(?:\d{1,2}|[a-z])[.)] +(?=\S)|\((?:\d{1,2}|[a-z])\)"
+# What follows the word "copyright" in the sentences of a licence, where a claim has a year or a holder.
+COPYRIGHT_PROSE = """and are disclaimer doctrines holder holders holdership if in interest is law laws license notice
+    notices of on or permission resulting statement to treaty""".split() + ["the +library", "the +software"]
+# Words after which a number is a cross-reference, even if wrapping has moved it to the start of a line.
+REFERRING_WORDS = ["exhibit", "paragraph", "section", "version"]
+
+_INDENT = r"[^\p{L}\p{N}\n©(]*+"
+_CLAIM = rf"(?:©|\(c\) *\d|copyright +(?!(?:{'|'.join(COPYRIGHT_PROSE)})\b|the *$)\S)"
+# A claim that only ends the sentence of the line above, as in "Portions ... are", is part of the wording.
+COPYRIGHT_LINE = rf"(?m)^(?<! are\r?\n){_INDENT}{_CLAIM}" + r".*(?:\r?\n[^\p{L}\p{N}\n]*all rights reserved\W*?$)?"
+_NUMBER = r"(?:\d{1,2}|[a-z])"
+_NOT_REFERRED_TO = rf"(?<!(?:{'|'.join(REFERRING_WORDS)})[ \r]{{0,2}}\n)"
+# A number before a bracket is ignored anywhere, since wrapping decides whether it starts a line. "v. 2" is a version.
+LIST_NUMBER = (
+    rf"(?m)^(?={_INDENT}\(?{_NUMBER}\. +\S){_NOT_REFERRED_TO}{_INDENT}\(?(?!v\. +\d){_NUMBER}"
+    rf"|(?:^|[( \t]){_NUMBER}\)"
+)
 NAMED_HOLDER = r"neither\W++the\W++name\W++of\b(?s:.{1,120}?)\bnor\b"
 
 

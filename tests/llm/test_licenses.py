@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
 from pathlib import Path
 
@@ -23,6 +24,19 @@ def as_comment(text: str, width: int) -> str:
     return "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), width))
 
 
+def published(name: str) -> str:
+    return (PUBLISHED / FILE_NAMES.get(name, name.removesuffix(".0-only").removesuffix("-only"))).read_text()
+
+
+def reflowed(text: str, width: int) -> str:
+    """Wrap anew as an editor would: paragraphs and list items start a line, and copyright lines stay as they are."""
+    parts = re.split(r"(?m)^(\W*Copyright +[(\[].*)$", text)
+    for at in range(0, len(parts), 2):
+        blocks = re.split(r"\n\s*\n|(?<=[.:;*])\n(?=[ *]*(?:\d+|\w)\. )|\n(?= +\w\. (?! ))", parts[at])
+        parts[at] = "\n".join(textwrap.fill(" ".join(block.split()), width, break_long_words=False) for block in blocks)
+    return "\n".join(parts)
+
+
 def test_layout_case_copyright_lines_and_spelling_do_not_matter(spark):
     bsd = license_texts.WORDINGS["BSD-3-Clause"][0].replace("HOLDER", "OWNER").replace("\n1.", "\n(a)")
     texts = [HEADING + as_comment(license_texts.MIT, width) for width in range(20, 90, 3)]
@@ -75,10 +89,25 @@ def test_a_bsd_licence_may_name_its_holder(spark):
 def test_long_licences_match_with_or_without_their_appendix(spark):
     cases = []
     for name in license_texts.LONG_LICENSE_DIGESTS:
-        whole = (PUBLISHED / FILE_NAMES.get(name, name.removesuffix(".0-only").removesuffix("-only"))).read_text()
+        whole = published(name)
         terms, last_line, _ = whole.partition("END OF TERMS AND CONDITIONS")
         commented = whole.upper().replace("\n", "\r\n# ")
         cases += [(text, name) for text in (whole, terms + last_line, terms, commented)]
         cases.append((whole.replace(" not ", " "), None))
     rows = by_id(scan_licenses(documents(spark, [text for text, _ in cases])))
     assert [row.license for row in rows] == [name for _, name in cases]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no copies of the long licences.")
+def test_long_licences_match_at_any_line_width(spark):
+    widths = [*range(40, 121, 8), 10_000]
+    cases = [(name, width) for name in license_texts.LONG_LICENSE_DIGESTS for width in widths]
+    rows = by_id(scan_licenses(documents(spark, [reflowed(published(name), width) for name, width in cases])))
+    assert [row.license for row in rows] == [name for name, _ in cases]
+
+
+def test_a_reference_wrapped_to_the_start_of_a_line_is_no_list_number(spark):
+    sentences = ["As in section{}7. No more.", "As in section{}8. No more.", "The License,{}v. 2.0 applies."]
+    texts = [sentence.format(gap) for sentence in sentences for gap in (" ", "\n", "\r\n * ")]
+    digests = [row.canonical_sha256 for row in by_id(scan_licenses(documents(spark, texts)))]
+    assert [digests.index(digest) for digest in digests] == [0, 0, 0, 3, 3, 3, 6, 6, 6]
