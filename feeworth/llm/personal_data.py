@@ -7,7 +7,6 @@ disguised e-mail addresses, names, birth dates and street addresses.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import islice
@@ -34,11 +33,9 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# Every entity holds or closely follows one of these, so only the text within PASSAGE_MARGIN of one has candidates.
-ANCHOR = (
-    r"(?i)[0-9@]|[\[(]at[\])]|\b(?:akia|(?:mr|mrs|ms|dr|prof|herr|frau|mme|sra|name|dear|signed"
-    r"|password|passwd|token|secret|api_key)\b)"
-)
+# Each base pattern requires one of these characters.
+_BASE_CHARACTER = "[0-9@]"
+
 PASSAGE_MARGIN = 60
 MAX_PASSAGE_CHARS = 4_000
 
@@ -107,13 +104,12 @@ def _is_valid(kind: str, value: str) -> bool:
 
 
 def _find_spans(texts: pa.Array, model: SpanModel) -> list[list[list[Span]]]:
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, ANCHOR))
-    anchored = dict(zip(rows.tolist(), texts.take(rows).tolist(), strict=True))
-    base = [base_spans(anchored[row]) if row in anchored else [] for row in range(len(texts))]
+    whole, may_match = texts.tolist(), pc.match_substring_regex(texts, _BASE_CHARACTER).tolist()
+    base = [base_spans(text) if possible else [] for text, possible in zip(whole, may_match, strict=True)]
     modelled = [[] for _ in base]
-    passages = ((row, *bounds) for row, text in anchored.items() for bounds in _passages(text))
+    passages = ((row, *bounds) for row, text in enumerate(whole) for bounds in _passages(text))
     while some := list(islice(passages, _PASSAGES_AT_ONCE)):
-        labelled = model.label([anchored[row][start:end] for row, start, end, _ in some])
+        labelled = model.label([whole[row][start:end] for row, start, end, _ in some])
         for (row, start, _, own), spans in zip(some, labelled, strict=True):
             modelled[row] += [Span(x.kind, start + x.start, start + x.end) for x in spans if start + x.start in own]
 
@@ -123,22 +119,14 @@ def _find_spans(texts: pa.Array, model: SpanModel) -> list[list[list[Span]]]:
 
 
 def _passages(text: str) -> Iterator[tuple[int, int, range]]:
-    """The stretches around anchors, each with the range in which its own spans start.
+    """The parts of a whole text, each with the range in which its own spans start.
 
-    A long stretch is read in parts that overlap by more than an entity's usual length, which bounds memory.
+    Reading in parts bounds memory. They overlap by more than an entity's usual length.
     """
-    stretches: list[list[int]] = []
-    for anchor in re.finditer(ANCHOR, text):
-        start, end = max(anchor.start() - PASSAGE_MARGIN, 0), min(anchor.end() + PASSAGE_MARGIN, len(text))
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = end
-        else:
-            stretches.append([start, end])
-    for start, end in stretches:
-        for begin in range(start, end, MAX_PASSAGE_CHARS):
-            own = range(begin, min(begin + MAX_PASSAGE_CHARS, end))
-            first, last = max(begin - 4 * PASSAGE_MARGIN, start), min(own.stop + 4 * PASSAGE_MARGIN, end)
-            yield _word_edge(text, first, -1), _word_edge(text, last, 1), own
+    for begin in range(0, len(text), MAX_PASSAGE_CHARS):
+        own = range(begin, min(begin + MAX_PASSAGE_CHARS, len(text)))
+        first, last = max(begin - 4 * PASSAGE_MARGIN, 0), min(own.stop + 4 * PASSAGE_MARGIN, len(text))
+        yield _word_edge(text, first, -1), _word_edge(text, last, 1), own
 
 
 def _word_edge(text: str, at: int, step: int) -> int:

@@ -4,6 +4,9 @@ A passage is cut into entities of up to MAX_ENTITY_TOKENS tokens and single toke
 An entity scores the weights of its features under its kind, and the features see the whole span:
 its shape, its digits, its punctuation, the words before it. Outside tokens score 0, which loses no
 generality, and a transition weight applies where one entity directly follows another.
+
+Labelling considers every segment, but scores in full only those that an upper bound from the
+weights leaves a chance. The result is that of scoring them all.
 """
 
 from __future__ import annotations
@@ -11,22 +14,33 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from feeworth.llm.batches import running_total
 
 MAX_ENTITY_TOKENS = 16
 
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
+_TOKEN = re.compile(r"([^\W_]+|\S|\n)")
 # A token of capitals this long is known by how it starts, as access keys are.
 _KEY_LENGTH = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 _EPOCHS, _BATCH_PASSAGES, _LEARNING_RATE = 4, 128, 0.4
 
+# The feature templates by all that they depend on: where a segment opens, where it closes, the forms of its tokens
+# (their spacing, and every trait but the word), or more than one of these.
+_OPENING, _CLOSING, _FORM, _MIXED = (7, 11, 12, 13), (8, 14), (0, 1, 2, 4, 5, 6, 9), (3, 10)
+_TEMPLATES = sorted(_OPENING + _CLOSING + _FORM + _MIXED)
+# A bound adds the weights in another order than a score does.
+_ROUNDING = 1e-6
+
 
 class Span(NamedTuple):
     """Code points `start:end` of a text."""
@@ -36,104 +50,151 @@ class Span(NamedTuple):
     end: int
 
 
-class Candidates:
-    """The tokens of some passages, and the segments `first:stop` of them that could be an entity, with features."""
+class Passages:
+    """The tokens of some passages, end to end, and the features of any segments `first:stop` of them."""
 
     def __init__(self, passages: Sequence[str]):
-        found = [list(_TOKEN.finditer(passage)) for passage in passages]
-        self.offsets = running_total(np.array([len(tokens) for tokens in found], np.int64))
-        tokens = [token for in_passage in found for token in in_passage]
-        self.starts, self.ends = np.array([token.span() for token in tokens], np.int64).reshape(-1, 2).T
-        described = {text: _describe(text) for text in {token[0] for token in tokens}}
-        traits = np.array([described[token[0]] for token in tokens], np.uint64).reshape(-1, len(_Traits._fields))
-        traits, owner = _Traits(*traits.T), np.repeat(np.arange(len(passages)), np.diff(self.offsets))
-
-        first = np.repeat(np.flatnonzero(traits.can_open), MAX_ENTITY_TOKENS)
-        stop = first + np.arange(len(first)) % MAX_ENTITY_TOKENS + 1
-        inside = stop <= self.offsets[owner[first] + 1]
-        first, stop, breaks = first[inside], stop[inside], running_total(traits.is_break)
-        possible = (traits.can_close[stop - 1] > 0) & (breaks[stop] == breaks[first])
-        self.first, self.stop, self.passage = first[possible], stop[possible], owner[first[possible]]
-        self.features = self._features(traits, owner)
-
-    def _features(self, traits: _Traits, owner: np.ndarray) -> np.ndarray:
-        first, last = self.first, self.stop - 1
-        glued = (self.starts == np.roll(self.ends, 1)).astype(np.uint64)
+        # Gaps and tokens take turns in a split passage.
+        split = [_TOKEN.split(passage)[:-1] for passage in passages]
+        self.offsets = running_total(np.array([len(pieces) // 2 for pieces in split], np.int64))
+        self.owner = np.repeat(np.arange(len(passages)), np.diff(self.offsets))
+        pieces = pa.array(split, pa.list_(pa.string())).values
+        bounds = running_total(pc.utf8_length(pieces).to_numpy())
+        origins = bounds[2 * self.offsets[self.owner]]
+        self.starts, self.ends = bounds[1::2] - origins, bounds[2::2] - origins
+        tokens = pieces.take(np.arange(1, len(pieces), 2)).dictionary_encode()
+        self.traits = _Traits(*_describe_all(tokens.dictionary.tolist()).take(tokens.indices.to_numpy(), axis=1))
+        self.glued = (self.starts == np.roll(self.ends, 1)) & (self.owner == np.roll(self.owner, 1))
+        stops = np.where(self.traits.is_break, np.arange(len(self.owner)), self.offsets[self.owner + 1])
+        self.line_stop = np.minimum.accumulate(stops[::-1])[::-1]
+        self._totals = {name: running_total(getattr(self.traits, name)) for name in ("digits", "mark", "is_lower")}
+        words = np.where(self.traits.can_close, np.arange(len(self.owner)), -1)
+        self._word_before = np.append(-1, np.maximum.accumulate(words))
+        # Polynomial hashes of all prefixes, from which that of any run of tokens follows in one step.
+        powers, self._inverse_powers = (np.cumprod(np.full(len(words), factor)) for factor in (_MIX, _UNMIX))
+        for name in ("shape", "outline"):
+            self._totals[name] = running_total(_combine(getattr(self.traits, name), self.glued) * powers)
+
+    def features_of(self, first: np.ndarray, stop: np.ndarray, numbers: Sequence[int] = _TEMPLATES) -> np.ndarray:
+        """A row per segment, and a column for each of the templates with these numbers."""
+        traits, owner, glued, last = self.traits, self.owner, self.glued, stop - 1
 
         def at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
             clipped = np.clip(positions, 0, len(values) - 1)
-            return values[clipped] * ((positions == clipped) & (owner[clipped] == self.passage))
-
-        def summed(values: np.ndarray) -> np.ndarray:
-            total = running_total(values)
-            return total[self.stop] - total[first]
-
-        def in_sequence(values: np.ndarray) -> np.ndarray:
-            hashes = values[first]
-            for step in range(1, MAX_ENTITY_TOKENS):
-                longer = np.flatnonzero(first + step <= last)
-                hashes[longer] = _combine(hashes[longer], values[first[longer] + step], glued[first[longer] + step])
-            return hashes
-
-        word_before = np.append(-1, np.maximum.accumulate(np.where(traits.can_close, np.arange(len(owner)), -1)))
-        cue, earlier_cue = word_before[first], word_before[np.maximum(word_before[first], 0)]
-        cue, earlier_cue = at(traits.word, cue), at(traits.word, earlier_cue)
-        digits, outline = np.minimum(summed(traits.digits), 40), in_sequence(traits.outline)
+            return values[clipped] * ((positions == clipped) & (owner[clipped] == owner[first]))
+
+        def summed(trait: str) -> np.ndarray:
+            return self._totals[trait][stop] - self._totals[trait][first]
+
+        def in_sequence(trait: str) -> tuple[np.ndarray, np.ndarray]:
+            later = self._totals[trait][stop] - self._totals[trait][first + 1]
+            return getattr(traits, trait)[first], later * self._inverse_powers[first]
+
+        cue = self._word_before[first]
         templates = [
-            (last - first,),
-            (in_sequence(traits.shape),),
-            (outline,),
-            (outline, cue),
-            (digits,),
-            (digits, summed(traits.mark)),
-            (np.minimum(summed(traits.is_lower), 6),),
-            (traits.word[first],),
-            (traits.word[last],),
-            (traits.shape[first], traits.shape[last]),
-            (traits.word[np.minimum(first + 1, last)], traits.word[np.maximum(last - 1, first)]),
-            (cue,),
-            (earlier_cue,),
-            (at(traits.outline, first - 1), glued[first], at(glued, first - 1)),
-            (at(traits.outline, last + 1), at(glued, last + 1), at(glued, last + 2)),
+            lambda: (last - first,),
+            lambda: in_sequence("shape"),
+            lambda: in_sequence("outline"),
+            lambda: (*in_sequence("outline"), at(traits.word, cue)),
+            lambda: (np.minimum(summed("digits"), 40),),
+            lambda: (np.minimum(summed("digits"), 40), summed("mark")),
+            lambda: (np.minimum(summed("is_lower"), 6),),
+            lambda: (traits.word[first],),
+            lambda: (traits.word[last],),
+            lambda: (traits.shape[first], traits.shape[last]),
+            lambda: (traits.word[np.minimum(first + 1, last)], traits.word[np.maximum(last - 1, first)]),
+            lambda: (at(traits.word, cue),),
+            lambda: (at(traits.word, self._word_before[np.maximum(cue, 0)]),),
+            lambda: (at(traits.outline, first - 1), glued[first], at(glued, first - 1)),
+            lambda: (at(traits.outline, last + 1), at(glued, last + 1), at(glued, last + 2)),
         ]
-        numbers = np.arange(len(templates))[:, None].repeat(len(first), axis=1)
-        return np.column_stack([_combine(number, *parts) for number, parts in zip(numbers, templates, strict=True)])
+        return np.column_stack([_combine(np.full(len(first), number), *templates[number]()) for number in numbers])
+
+
+class Candidates(Passages):
+    """Passages with all their segments `first:stop` that could be an entity, and the features of those."""
+
+    def __init__(self, passages: Sequence[str]):
+        super().__init__(passages)
+        first = np.repeat(np.flatnonzero(self.traits.can_open), MAX_ENTITY_TOKENS)
+        stop = first + np.arange(len(first)) % MAX_ENTITY_TOKENS + 1
+        in_line = stop <= self.line_stop[first]
+        first, stop = first[in_line], stop[in_line]
+        possible = self.traits.can_close[stop - 1] > 0
+        self.first, self.stop, self.passage = first[possible], stop[possible], self.owner[first[possible]]
+        self.features = self.features_of(self.first, self.stop)
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """`weights` has a row per sorted feature and a last one of zeros for unknown features, and a column per kind."""
+    """`weights` has a row per sorted feature and a last one of zeros for unknown features, and a column per kind.
+
+    `templates` has the number of each feature's template.
+    """
 
     kinds: list[str]
-    features: np.ndarray
+    features: pd.Index
+    templates: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
-    def feature_rows(self, candidates: Candidates) -> np.ndarray:
-        """For each feature of each candidate, its row of `weights`."""
-        rows = np.minimum(np.searchsorted(self.features, candidates.features), len(self.features) - 1)
-        return np.where(self.features[rows] == candidates.features, rows, len(self.features))
+    def feature_rows(self, features: np.ndarray) -> np.ndarray:
+        """For each feature of each segment, its row of `weights`."""
+        rows = self.features.get_indexer(features.ravel()).reshape(features.shape)
+        return np.where(rows < 0, len(self.features), rows)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """The score of each candidate under each kind."""
-        return sum(self.weights[column] for column in rows.T)
+        return sum(self.weights.take(column, axis=0) for column in rows.T)
 
     def label(self, passages: Sequence[str]) -> list[list[Span]]:
         """The entities of each passage's best segmentation, with boundaries and kinds chosen together."""
-        candidates = Candidates(passages)
-        scores = self.scores(self.feature_rows(candidates))
+        tokens = Passages(passages)
         # An entity that loses more than two transitions can win is never better than leaving its tokens outside.
+        floor = -2 * self.transitions.max(initial=0)
+        firsts, stops = self._contenders(tokens, floor)
+        scores = self.scores(self.feature_rows(tokens.features_of(firsts, stops)))
         segments = defaultdict(list)
-        for at, kind in zip(*np.nonzero(scores > -2 * self.transitions.max(initial=0)), strict=True):
-            segments[candidates.passage[at]].append((candidates.first[at], candidates.stop[at], kind, scores[at, kind]))
+        for at, kind in zip(*np.nonzero(scores > floor), strict=True):
+            segments[tokens.owner[firsts[at]]].append((firsts[at], stops[at], kind, scores[at, kind]))
         return [
             [
-                Span(self.kinds[kind], int(candidates.starts[first]), int(candidates.ends[stop - 1]))
+                Span(self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[stop - 1]))
                 for first, stop, kind in best_segments(segments[passage], self.transitions)
             ]
             for passage in range(len(passages))
         ]
 
+    def _contenders(self, tokens: Passages, floor: float) -> np.ndarray:
+        """The `first` and `stop` of all possible entities, less those that provably score under `floor`.
+
+        The bound takes the mixed templates at their highest weights and all others at their true ones,
+        which are looked up once per token or per distinct run of forms, and not once per segment.
+        """
+
+        def weigh(first: np.ndarray, length: int, numbers: Sequence[int]) -> np.ndarray:
+            return self.scores(self.feature_rows(tokens.features_of(first, first + length, numbers)))
+
+        traits, positions = tokens.traits, np.arange(len(tokens.owner))
+        mixed = sum(self.weights[:-1][self.templates == number].max(axis=0, initial=0) for number in _MIXED)
+        opening, closing = weigh(positions, 1, _OPENING) + mixed, weigh(positions, 1, _CLOSING)
+        closing[traits.can_close == 0] = -np.inf
+        forms, _ = pd.factorize(_combine(traits.shape, traits.outline, traits.mark, traits.digits, tokens.glued))
+        found, first = [np.empty((2, 0), np.int64)], np.flatnonzero(traits.can_open)
+        runs = np.zeros_like(first)
+        for length in range(1, MAX_ENTITY_TOKENS + 1):
+            fits = first + length <= tokens.line_stop[first]
+            first, last = first[fits], first[fits] + length - 1
+            runs, distinct = pd.factorize(runs[fits] * len(forms) + forms[last])
+            examples = np.empty(len(distinct), np.int64)
+            examples[runs] = first
+            bounds = weigh(examples, length, _FORM).take(runs, axis=0)
+            bounds += opening.take(first, axis=0)
+            bounds += closing.take(last, axis=0)
+            hopeful = first[np.unique(np.flatnonzero(bounds > floor - _ROUNDING) // len(self.kinds))]
+            found.append(np.stack([hopeful, hopeful + length]))
+        return np.hstack(found)
+
 
 def best_segments(segments: Sequence[tuple[int, int, int, float]], transitions: np.ndarray) -> list[tuple]:
     """Viterbi over segments `(first, stop, kind, score)`: the disjoint `(first, stop, kind)` of highest total."""
@@ -160,11 +221,13 @@ def train_span_model(examples: Sequence[tuple[str, Sequence[Span]]]) -> SpanMode
     batches = [examples[at : at + _BATCH_PASSAGES] for at in range(0, len(examples), _BATCH_PASSAGES)]
     candidates = [Candidates([text for text, _ in batch]) for batch in batches]
     truths = [_true_kinds(found, batch, kinds) for found, batch in zip(candidates, batches, strict=True)]
-    features, counts = np.unique(np.concatenate([found.features for found in candidates]), return_counts=True)
-    features = features[counts > 1]
-    model = SpanModel(kinds, features, np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds), len(kinds))))
+    seen = np.concatenate([found.features for found in candidates])
+    features, places, counts = np.unique(seen, return_index=True, return_counts=True)
+    features, templates = pd.Index(features[counts > 1]), places[counts > 1] % len(_TEMPLATES)
+    weights, transitions = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds), len(kinds)))
+    model = SpanModel(kinds, features, templates, weights, transitions)
 
-    prepared = [(found, model.feature_rows(found), truth) for found, truth in zip(candidates, truths, strict=True)]
+    prepared = [(x, model.feature_rows(x.features), truth) for x, truth in zip(candidates, truths, strict=True)]
     parameters = (model.weights[:-1], model.transitions)
     squares = [np.ones_like(parameter) for parameter in parameters]
     for found, rows, truth in prepared * _EPOCHS:
@@ -223,8 +286,25 @@ class _Traits(NamedTuple):
     can_close: bool
 
 
+def _describe_all(tokens: Sequence[str]) -> np.ndarray:
+    """A row per trait and a column per token. Most are short words, which differ in `word` and their case alone."""
+
+    def each(function: Callable, dtype: type = bool) -> np.ndarray:
+        return np.fromiter(map(function, tokens), dtype, len(tokens))
+
+    is_title = each(str.istitle)
+    is_plain = each(str.isalpha) & (each(str.islower) | is_title) & (each(len, int) < _KEY_LENGTH)
+    traits = np.array([_describe("a"), _describe("Aa")], np.uint64).take(is_title, axis=0)
+    traits[:, 0] = np.fromiter(map(zlib.crc32, map(str.encode, map(str.lower, tokens))), np.uint64, len(tokens))
+    for at in np.flatnonzero(~is_plain):
+        traits[at] = _describe(tokens[at])
+    return traits.T
+
+
 def _describe(token: str) -> _Traits:
-    if token.isalpha():
+    # A random key may happen to hold no digit. It still has more capitals than a word or a camel-case name.
+    is_scrambled = _KEY_LENGTH <= len(token) < 4 * sum(map(str.isupper, token)) and not token.isupper()
+    if token.isalpha() and not is_scrambled:
         word, outline = token.lower(), "Aa" if token.istitle() else "A" if token.isupper() else "a"
         shape = outline
     elif token.isalnum():
