@@ -8,6 +8,10 @@ consistently: what was one value in the item is one value in the document, and t
 Names are told by their capital letter. So that a copy in another case is still found, both sides
 are also read a second time with names left as plain words.
 
+A window of over two thirds placeholders would fit any table. It is joined on its literal tokens,
+and on its template where that lines up with another matching window of the item. If an item has
+only such windows, those with the most words are joined on their template like any other.
+
 Many items may share a phrase, such as an instruction, that is also common in the corpus. Joining
 on it would pair all those documents with all those items. So such windows are mostly looked up
 only for a document and an item that another window has brought together; no verdict changes.
@@ -48,7 +52,7 @@ SCREEN_BITS = 27
 # A window that stands in the benchmark more often than this is part of a common phrase.
 MAX_RARE_USES = 16
 
-_WINDOWS = "hash BIGINT, at INT, width INT, tokens INT, slots ARRAY<BIGINT>"
+_WINDOWS = "hash BIGINT, at INT, width INT, tokens INT, words INT, vague BOOLEAN, slots ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     all_widths = range(min(rules.min_item_tokens, rules.window), rules.window + 1)
     item_schema = f"item STRUCT<item_id: BIGINT, digest: BIGINT>, {_WINDOWS}"
     item_windows = expand(items, lambda texts, keys: _template_windows(texts, keys, all_widths), item_schema, item)
-    index = stored(item_windows.where(F.col("width") == F.least("tokens", F.lit(rules.window))))
+    item_windows = item_windows.where(F.col("width") == F.least("tokens", F.lit(rules.window)))
+    most_words = F.greatest(F.max("words").over(Window.partitionBy("item")), F.lit(1))
+    index = stored(item_windows.withColumn("vague", F.col("vague") & (F.col("words") < most_words)))
 
     widths = sorted(row["width"] for row in index.select("width").distinct().collect()) or [rules.window]
     screen = share(docs, _build_screen(index))
@@ -90,7 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
 
     windows = expand(docs, screened_windows, f"doc STRUCT<doc_id: BIGINT, digest: BIGINT>, {_WINDOWS}", document_key())
     probes = windows.selectExpr("doc", "hash", "at AS doc_at", "slots AS doc_slots").distinct()
-    return _consistent_occurrences(_matching_windows(probes, index, rules), rules)
+    return _consistent_occurrences(_all_matches(probes, index, rules), rules)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -123,7 +129,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 def _template_windows(
     texts: pa.Array, keys: pa.Array, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> list:
-    """The columns `key` and `_WINDOWS`. A window that is mostly placeholders would fit any table, and is left out."""
+    """The columns `key` and `_WINDOWS`. A template of mostly placeholders is `vague`; `words` counts its other tokens.
+
+    `wanted` knows vague windows by their inverted hash. They are given only for texts with another wanted window.
+    """
     tokens = Tokens.matching(texts, TOKEN)
     lowered = pc.utf8_lower(tokens.vocabulary)
     values = string_hashes(lowered)[tokens.codes]
@@ -131,28 +140,43 @@ def _template_windows(
     placeholders = string_hashes(pa.array(["", *PLACEHOLDERS]))[kinds]
     is_name = kinds == len(PLACEHOLDERS)
 
-    found = []
+    found, has_lead = [], np.zeros(len(texts), bool)
     for with_names, is_slot in ((False, (kinds > 0) & ~is_name), (True, kinds > 0)):
-        template = np.where(is_slot, placeholders, values)
+        template, slots_before = np.where(is_slot, placeholders, values), running_total(is_slot)
         for width in widths:
             hashes = window_hashes(template, width)
-            starts = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted(hashes))
-            text_no, cells = tokens.text_of(starts), starts[:, None] + np.arange(width)
-            usable = (starts + width <= tokens.offsets[text_no + 1]) & (3 * is_slot[cells].sum(axis=1) <= 2 * width)
-            if with_names:
-                usable &= is_name[cells].any(axis=1)
-            starts, text_no, cells = starts[usable], text_no[usable], cells[usable]
-            slot_offsets = running_total(is_slot[cells].sum(axis=1))
-            columns = {
-                "key": keys.take(text_no),
-                "hash": hashes[starts].view(np.int64),
-                "at": starts - tokens.offsets[text_no],
-                "width": np.full(len(starts), width),
-                "tokens": np.diff(tokens.offsets)[text_no],
-                "slots": pa.ListArray.from_arrays(slot_offsets, values[cells[is_slot[cells]]].view(np.int64)),
-            }
-            found.append(pa.record_batch(columns))
-    return pa.concat_batches(found).columns
+            vague = 3 * (slots_before[width:] - slots_before[:-width]) > 2 * width
+            readings = [(np.arange(len(hashes)), hashes, vague)]
+            if not with_names and vague.any():
+                readings.append((np.flatnonzero(vague), window_hashes(values, width)[vague], ~vague[vague]))
+            for starts, hashes, vague in readings:
+                leads = np.ones(len(hashes), bool) if wanted is None else wanted(hashes) > 0
+                usable = leads.copy()
+                if wanted is not None:
+                    usable[vague] |= wanted(~hashes[vague]) > 0
+                kept = np.flatnonzero(usable)
+                kept = kept[starts[kept] + width <= tokens.offsets[tokens.text_of(starts[kept]) + 1]]
+                if with_names:
+                    kept = kept[is_name[starts[kept, None] + np.arange(width)].any(axis=1)]
+                has_lead[tokens.text_of(starts[kept[leads[kept]]])] = True
+                found.append((starts[kept], hashes[kept], vague[kept], width, is_slot))
+
+    def described(starts: np.ndarray, hashes: np.ndarray, vague: np.ndarray, width: int, is_slot: np.ndarray) -> dict:
+        kept = has_lead[tokens.text_of(starts)]
+        text_no, cells = tokens.text_of(starts[kept]), starts[kept, None] + np.arange(width)
+        slot_counts = is_slot[cells].sum(axis=1)
+        return {
+            "key": keys.take(text_no),
+            "hash": hashes[kept].view(np.int64),
+            "at": starts[kept] - tokens.offsets[text_no],
+            "width": np.full(len(text_no), width),
+            "tokens": np.diff(tokens.offsets)[text_no],
+            "words": width - slot_counts,
+            "vague": vague[kept],
+            "slots": pa.ListArray.from_arrays(running_total(slot_counts), values[cells[is_slot[cells]]].view(np.int64)),
+        }
+
+    return pa.concat_batches([pa.record_batch(described(*windows)) for windows in found]).columns
 
 
 def _slot_kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
@@ -167,7 +191,7 @@ def _slot_kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
 
 
 def _build_screen(index: DataFrame) -> np.ndarray:
-    bit = f"shiftrightunsigned(hash, {64 - SCREEN_BITS})"
+    bit = f"shiftrightunsigned(IF(vague, ~hash, hash), {64 - SCREEN_BITS})"
     bits = F.expr(f"bit_or(shiftleft(1L, CAST({bit} % 64 AS INT)))").alias("bits")
     cells = index.groupBy(F.expr(f"{bit} DIV 64").alias("cell")).agg(bits).toArrow()
     screen = np.zeros((1 << SCREEN_BITS) // 64, np.int64)
@@ -180,9 +204,21 @@ def _on_screen(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (screen[bit >> 6] >> (bit & 63)) & 1
 
 
+def _all_matches(probes: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
+    """The `_matching_windows`, and the vague ones that match at the same shift between item and document."""
+    vague = index.where("vague")
+    if vague.isEmpty():
+        return _matching_windows(probes, index, rules)
+    probes = stored(probes)
+    matches = stored(_matching_windows(probes, index, rules))
+    shifts = matches.select("doc", "item", (F.col("doc_at") - F.col("at")).alias("shift")).distinct()
+    wanted = lookup_join(shifts, vague, "item", spread_by="doc").withColumn("doc_at", F.col("at") + F.col("shift"))
+    return matches.unionByName(wanted.drop("shift").join(probes, ["doc", "hash", "doc_at"]))
+
+
 def _matching_windows(probes: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
-    """All pairs of equal windows between each document and the items that it meets on a leading window."""
-    following = stored(_following_windows(index, rules))
+    """All pairs of equal windows, vague ones aside, between a document and the items it meets on a leading window."""
+    following, index = stored(_following_windows(index, rules)), index.where("NOT vague")
     if following.isEmpty():
         return lookup_join(probes, index, "hash", spread_by="doc")
     probes, leading = stored(probes), stored(index.join(following, ["item", "hash"], "left_anti"))
@@ -195,10 +231,12 @@ def _following_windows(index: DataFrame, rules: MatchRules) -> DataFrame:
     """The common windows that need not lead to their item.
 
     That holds if together they cover too little of it to be a leak, or if an earlier item has just
-    the same ones, since any leak that they make alone is then found as a leak of that item.
+    the same ones, since any leak that they make alone is then found as a leak of that item. Vague
+    windows can complete such a leak, so they count with them.
     """
-    common = index.join(index.groupBy("hash").count().where(F.col("count") > MAX_RARE_USES), "hash", "left_semi")
-    phrases = common.groupBy("item", _enough_tokens(rules).alias("enough")).agg(
+    telling = index.where("NOT vague")
+    common = telling.join(telling.groupBy("hash").count().where(F.col("count") > MAX_RARE_USES), "hash", "left_semi")
+    phrases = common.unionByName(index.where("vague")).groupBy("item", _enough_tokens(rules).alias("enough")).agg(
         F.size(_gathered(_positions())).alias("covered"),
         F.sort_array(F.collect_list(F.struct("at", "hash", "slots"))).alias("windows"),
     )

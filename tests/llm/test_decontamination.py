@@ -39,6 +39,31 @@ def test_leaks_are_told_from_look_alikes_under_either_join(spark, monkeypatch, m
     assert [row.contaminated for row in rows] == [bool(items) for _, items, _ in CASES]
 
 
+def test_items_of_mostly_numbers_are_found_and_other_tables_are_not(spark):
+    numbers, others = "12, 45, 7, 23, 56, 89, 34, 21, 90, 11, 67, 5", ", ".join(map(str, range(101, 113)))
+    items = [(1, "What is 12 + 45 + 78 + 23 + 56 + 89?"), (2, f"Find the median of {numbers}."), (3, "3 1 4 1 5 9 2")]
+    cases = [
+        (items[0][1], [1], 8, False),
+        (items[1][1], [2], 16, False),
+        (items[2][1], [3], 7, False),
+        ("What is 1 + 2 + 3 + 4 + 5 + 6?", [1], 8, True),
+        (f"Find the median of {others}.", [2], 16, True),
+        (f"Find the median of {'4, ' * 12}", [], 0, False),
+        (f"A table of {others}, {others}", [], 0, False),
+    ]
+    docs = documents(spark, [f"{prose(at, 30)} {case[0]} {prose(-at, 5)}" for at, case in enumerate(cases)])
+    rows = by_id(contamination_report(docs, frame(spark, items, corpus.TABLES["benchmark"])))
+    assert [(row.item_ids, row.matched_tokens, row.reparameterised) for row in rows] == [case[1:] for case in cases]
+
+
+def test_numbers_complete_a_leak_whose_words_many_items_share(spark):
+    def question(start: int) -> str:
+        return f"Find the median of {list(range(start, start + 12))}."
+
+    benchmark = frame(spark, [(at, question(20 * at)) for at in range(20)], corpus.TABLES["benchmark"])
+    assert contamination_report(documents(spark, [question(900)]), benchmark).first().matched_tokens == 16
+
+
 def test_a_match_cannot_run_from_one_document_into_the_next(spark):
     docs = documents(spark, ["Which gas turns", "limewater milky?", RENAMED]).coalesce(1)
     assert rows_of(drop_contaminated(docs, frame(spark, ITEMS, corpus.TABLES["benchmark"]))) == rows_of(docs)[:2]
