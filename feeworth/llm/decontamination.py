@@ -32,6 +32,9 @@ from feeworth.llm.batches import Tokens, expand, running_total, share, string_ha
 from feeworth.llm.corpus import document_key, lookup_join, select_documents, stored
 
 TOKEN = r"\pN+(?:[.,:/]\pN+)*|[\pL\pM]+"
+# These scripts put no spaces between words, so each of their letters, with its marks, is a token.
+UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Tham Javanese Balinese".split()
+_UNSPACED_LETTER = "(?:" + "|".join(rf"[^\P{{{script}}}\PL]" for script in UNSPACED_SCRIPTS) + r")\pM*"
 
 # Words that fill a number slot, words that fill a unit slot, and words that are no name even with a capital letter.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -133,7 +136,7 @@ def _template_windows(
 
     `wanted` knows vague windows by their inverted hash. They are given only for texts with another wanted window.
     """
-    tokens = Tokens.matching(texts, TOKEN)
+    tokens = Tokens.matching(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "), TOKEN)
     lowered = pc.utf8_lower(tokens.vocabulary)
     values = string_hashes(lowered)[tokens.codes]
     kinds = _slot_kinds(tokens.vocabulary, lowered)[tokens.codes]

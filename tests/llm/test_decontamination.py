@@ -64,6 +64,13 @@ def test_numbers_complete_a_leak_whose_words_many_items_share(spark):
     assert contamination_report(documents(spark, [question(900)]), benchmark).first().matched_tokens == 16
 
 
+def test_items_in_scripts_without_spaces_are_found_unless_really_short(spark):
+    items = ["哪种气体能使澄清的石灰水变浑浊？", "にほんでいちばんたかいやまはどれですか", "แม่น้ำสายใดยาวที่สุดในโลก", "你好"]
+    docs = documents(spark, [*(f"请看{item}然后回答" for item in items), "哪种动物跑得最快，大家都想知道。"])
+    rows = by_id(contamination_report(docs, frame(spark, list(enumerate(items)), corpus.TABLES["benchmark"])))
+    assert [row.item_ids for row in rows] == [[0], [1], [2], [], []]
+
+
 def test_a_match_cannot_run_from_one_document_into_the_next(spark):
     docs = documents(spark, ["Which gas turns", "limewater milky?", RENAMED]).coalesce(1)
     assert rows_of(drop_contaminated(docs, frame(spark, ITEMS, corpus.TABLES["benchmark"]))) == rows_of(docs)[:2]
