@@ -65,6 +65,19 @@ def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(labelled):
             assert np.exp2(-tree.code_lengths(windows)).sum() == pytest.approx(1)
 
 
+def test_a_model_that_just_fits_its_bound_keeps_every_gram(labelled, model):
+    longest = sum(int((tree.grams >= 1 << 32).sum()) for tree in model.trees.values())
+    texts, fitting = pa.array([text for _, text in TRAINING]), fit_languages(labelled, max_grams=longest)
+    np.testing.assert_array_equal(fitting.code_lengths(texts), model.code_lengths(texts))
+
+
+def test_pruning_leaves_the_cost_of_the_grams_that_stay(labelled, model):
+    for name, tree in fit_languages(labelled, max_grams=600).trees.items():
+        windows = tree.grams[tree.grams >= 1 << 32] - (1 << 32)
+        assert len(windows) and len(tree.grams) < len(model.trees[name].grams)
+        np.testing.assert_allclose(tree.code_lengths(windows), model.trees[name].code_lengths(windows))
+
+
 def test_held_out_texts_get_their_language_from_the_whole_text(spark, model):
     truth = [lang for lang in SYLLABLES for _ in range(10)]
     texts = [prose(100 + at, 8, lang) for at, lang in enumerate(truth)]
