@@ -3,6 +3,7 @@
 Each word has an automaton that accepts the strings within a few edits of it. Its state is one bit
 mask per number of edits, where bit j means "what was read so far is that close to the word's first
 j letters" (Wu and Manber, 1992). Walking down the trie feeds a letter to all automata still alive.
+An edit inserts, drops or replaces a letter, or swaps two neighbours.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from feeworth.llm.batches import string_bytes
 
 MAX_TERM_LETTERS = 24
 MAX_EDITS = 2
+# Symbols that are written in place of a letter to disguise a word.
+MASKS = "*@$!"
 
 
 class Term(NamedTuple):
@@ -51,7 +54,10 @@ class Lexicon:
             node.term_nos.append(term_no)
 
     def matches(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every match of a word with a term: the word's number, the term's number, and the edits between them."""
+        """Every match of a word with a term: the word's number, the term's number, and the edits between them.
+
+        A word that differs from a term only by MASKS matches it whatever its `max_edits`, then as one edit.
+        """
         # No automaton gets further into its word than this before the trie ends.
         reach = max((len(term.text) for term in self.terms), default=0) + MAX_EDITS + 1
         heads = pc.utf8_slice_codeunits(words, 0, reach)
@@ -59,7 +65,12 @@ class Lexicon:
         letters = np.frombuffer(padded.tobytes().decode().encode("utf-32-le"), "<u4").reshape(-1, reach).T.copy()
         word_end = np.uint32(1) << pc.utf8_length(heads).to_numpy().astype(np.uint32)
 
-        def walk(node: _Node, depth: int, alive: np.ndarray, state: np.ndarray) -> Iterator[np.ndarray]:
+        is_mask = np.isin(letters, [ord(mask) for mask in MASKS])
+        masks = sum(row.astype(np.uint32) << at for at, row in enumerate(is_mask))
+
+        def walk(
+            node: _Node, depth: int, alive: np.ndarray, state: np.ndarray, swaps: np.ndarray, unmask: bool
+        ) -> Iterator[np.ndarray]:
             for term_no in node.term_nos:
                 term = self.terms[term_no]
                 accepts = (state if term.is_stem else state & word_end[alive])[: term.max_edits + 1] > 0
@@ -68,18 +79,33 @@ class Lexicon:
             for letter, child in node.children.items():
                 band = range(max(depth - child.most_edits, 0), depth + child.most_edits + 1)
                 equal = sum((letters[at][alive] == ord(letter)).astype(np.uint32) << at for at in band)
-                after = _step(state[: child.most_edits + 1], equal) & (2 * word_end[alive] - 1)
+                if unmask:
+                    equal |= masks[alive]
+                before = state[: child.most_edits + 1]
+                after = _step(before, swaps, equal) & (2 * word_end[alive] - 1)
                 survivors = np.flatnonzero(after[-1])
                 if len(survivors):
-                    yield from walk(child, depth + 1, alive[survivors], after[:, survivors])
+                    begun = before[:-1, survivors] & (equal[survivors] >> 1)
+                    yield from walk(child, depth + 1, alive[survivors], after[:, survivors], begun, unmask)
+
+        def search(alive: np.ndarray, state: np.ndarray, unmask: bool) -> np.ndarray:
+            found = walk(self._root, 0, alive, state, np.zeros_like(state), unmask)
+            return np.hstack([np.empty((3, 0), np.int64), *found])
 
         start = np.array([[(2 << edits) - 1] for edits in range(MAX_EDITS + 1)], np.uint32) & (2 * word_end - 1)
-        return tuple(np.hstack([np.empty((3, 0), np.int64), *walk(self._root, 0, np.arange(len(words)), start)]))
+        masked = np.flatnonzero(masks)
+        unmasked = search(masked, start[:1, masked], True)
+        unmasked[2] = 1
+        both = np.hstack([search(np.arange(len(words)), start, False), unmasked])
+        return tuple(both[:, np.unique(both[0] * len(self.terms) + both[1], return_index=True)[1]])
+
 
+def _step(state: np.ndarray, swaps: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Read a letter, which the words have at the bits of `equal`: match it, or insert, replace or skip for an edit.
 
-def _step(state: np.ndarray, equal: np.ndarray) -> np.ndarray:
-    """Read a letter, which the words have at the bits of `equal`: match it, or insert, replace or skip for an edit."""
+    `swaps` has the states of one letter ago after which the word has that letter one place late.
+    """
     after = (state & equal) << 1
     for edits in range(1, len(state)):
-        after[edits] |= state[edits - 1] | (state[edits - 1] | after[edits - 1]) << 1
+        after[edits] |= state[edits - 1] | (state[edits - 1] | after[edits - 1]) << 1 | (swaps[edits - 1] & equal) << 2
     return after

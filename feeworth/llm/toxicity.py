@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feeworth.llm.batches import Tokens, annotate, running_total, share
 from feeworth.llm.corpus import spare_name
-from feeworth.llm.lexicon import Lexicon
+from feeworth.llm.lexicon import MASKS, Lexicon
 
 REJECT_FROM = 0.7
 CONTEXT_TOKENS = 6
@@ -35,7 +35,7 @@ REPORTED = 0.4
 ADDRESSED = 1.5
 
 # A word, with any symbols that mask its inner letters, or a quotation mark.
-TOKEN = rf"[\pL\pM\pN]+(?:[*@$!]+[\pL\pM\pN]+)*|[{''.join(QUOTATION_MARKS)}]"
+TOKEN = rf"[\pL\pM\pN]+(?:[{MASKS}]+[\pL\pM\pN]+)*|[{''.join(QUOTATION_MARKS)}]"
 
 # Density is measured as if every text had this many more tokens, so one hit in a tiny text is not overrated.
 _DENSITY_PADDING = 100

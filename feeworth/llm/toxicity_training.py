@@ -35,6 +35,8 @@ MIN_STEM_FORMS = 3
 MIN_LIFT = 15
 MIN_NEAR_MISS_LIFT = 100
 LETTERS_PER_EDIT = 4.5
+# From this length a term is offered an edit, provided that there are clean examples to try it on.
+MIN_EDITED_LETTERS = 4
 # Examples count as copies if they share one of their few lowest hashes of five-word shingles.
 COPY_SHINGLE_WORDS = 5
 COPY_MARKS = 3
@@ -79,7 +81,7 @@ def fit_toxicity(
         return ToxicityModel(Lexicon(seeds))
 
     usage = _Usage(*totals)
-    candidates = Lexicon(dict.fromkeys([*seeds, *_telling_terms(words, usage, n_words)]))
+    candidates = Lexicon(dict.fromkeys(map(_on_trial, [*seeds, *_telling_terms(words, usage, n_words)])))
     unweighted = ToxicityModel(Lexicon(_with_safe_edits(candidates, words, usage)))
     scored = score_toxicity(examples, unweighted).select("doc_id", "toxic", "evidence", "n_tokens")
     toxic, evidence, n_tokens = (column.to_numpy() for column in scored.toArrow().sort_by("doc_id").columns[1:])
@@ -150,6 +152,10 @@ def _lenient_term(text: str, is_stem: bool = False) -> Term:
     return Term(text, is_stem, min(int(len(text) / LETTERS_PER_EDIT), MAX_EDITS))
 
 
+def _on_trial(term: Term) -> Term:
+    return term._replace(max_edits=max(term.max_edits, int(len(term.text) >= MIN_EDITED_LETTERS)))
+
+
 def _covers(term: Term, other: Term) -> bool:
     return term.is_stem and other.text.startswith(term.text)
 

@@ -23,11 +23,13 @@ INSULTS = ["blorgo", "blorgesse", "blorgish", "blorgum", "snurfle"]
 
 
 def distances_to_prefixes(term: str, word: str) -> list[int]:
-    row = list(range(len(word) + 1))
-    for letter in term:
-        above, row = row, [row[0] + 1]
+    above, row = [], list(range(len(word) + 1))
+    for place, letter in enumerate(term):
+        two_above, above, row = above, row, [row[0] + 1]
         for at, other in enumerate(word):
             row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[at] + 1))
+            if place and at and (term[place - 1], letter) == (other, word[at - 1]):
+                row[-1] = min(row[-1], two_above[at - 1] + 1)
     return row
 
 
@@ -84,6 +86,18 @@ def test_misspelt_abuse_is_rejected_and_a_report_of_it_is_not(spark, model):
     assert late.score >= REJECT_FROM
 
 
+def test_a_swap_is_one_edit_and_masks_stand_for_any_letter():
+    lexicon = Lexicon([Term("scum"), Term("idiot", False, 1), Term("stupid", False, 1)])
+    words = pa.array(["sc*m", "idoit", "stuipd", "st**id", "id!ot", "scam", "sc*n", "s**n", "idoti"])
+    assert sorted(zip(*lexicon.matches(words), strict=True)) == [(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 2, 1), (4, 1, 1)]
+
+
+def test_a_term_of_four_letters_gets_an_edit_unless_clean_texts_trip_it(spark):
+    docs = documents(spark, ["you zorp", "you scum", "a scam of sorts"])
+    fitted = fit_toxicity(docs, frame(spark, [(0, 1), (1, 1), (2, 0)], LABELS), seed_terms=["zorp", "scum"])
+    assert fitted.lexicon.terms == [Term("zorp", False, 1), Term("scum", False, 0)]
+
+
 def test_labels_of_one_kind_leave_the_seed_terms(spark):
     docs = documents(spark, ["you stupid moron", prose(1, 50)])
     assert rows_of(drop_toxic(docs, fit_toxicity(docs, frame(spark, [(1, 0)], LABELS))), "doc_id") == [(1,)]
