@@ -111,6 +111,13 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, after which every bit depends on all the others."""
+    hashes = (hashes ^ hashes >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ hashes >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ hashes >> np.uint64(31)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of `width` consecutive hashes, by its start."""
     windows = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
