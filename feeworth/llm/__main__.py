@@ -19,7 +19,16 @@ COMMANDS = (
     queries.near_duplicates,
     queries.repeated_passages,
     queries.document_licenses,
+    queries.repaired_conversations,
+    queries.similar_documents,
+    queries.corpus_manifest,
 )
+# The commands that write more than their rows, with the folder for that.
+FURTHER_OUTPUTS = {
+    queries.document_shards: "shards",
+    queries.benchmark_leaks: "benchmark",
+    queries.corpus_manifest: "manifest",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,12 +36,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="feeworth.llm", description="Prepare a text corpus for training.")
     subparsers = parser.add_subparsers(required=True, metavar="NAME")
     for query in COMMANDS:
-        command = subparsers.add_parser(query.__name__, help=query.__doc__)
+        command = subparsers.add_parser(query.__name__, help=query.__doc__.splitlines()[0])
         command.add_argument("--input", required=True, help="folder that holds documents.parquet")
         command.add_argument("--output", required=True, help="folder for the result")
         command.set_defaults(query=query)
     arguments = parser.parse_args(argv)
-    options = {"output_dir": f"{arguments.output}/shards"} if arguments.query is queries.document_shards else {}
+    further = FURTHER_OUTPUTS.get(arguments.query)
+    options = {"output_dir": f"{arguments.output}/{further}"} if further else {}
     result = arguments.query(build_session(), arguments.input, **options)
     result.write.parquet(f"{arguments.output}/{arguments.query.__name__}")
 

@@ -1,290 +1,148 @@
 """Finds benchmark items in documents, also where their numbers, names or units were changed.
 
-Both sides become templates: case and punctuation go, and each number, name and unit turns into a
-placeholder of its type. Windows of the templates are joined on their hash. Matches that line up
-form an occurrence of an item, which counts if it covers enough of the item and fills the slots
-consistently: what was one value in the item is one value in the document, and two stay two.
+Both sides are cut into the windows of `templates`, which are joined on their hash. A match counts
+only if its slots are filled consistently: what was one value in the item is one value in the
+document, and two stay two. Whether a document holds an item depends on those two texts alone.
 
-Names are told by their capital letter. So that a copy in another case is still found, both sides
-are also read a second time with names left as plain words.
-
-A window of over two thirds placeholders would fit any table. It is joined on its literal tokens,
-and on its template where that lines up with another matching window of the item. If an item has
-only such windows, those with the most words are joined on their template like any other.
-
-Many items may share a phrase, such as an instruction, that is also common in the corpus. Joining
-on it would pair all those documents with all those items. So such windows are mostly looked up
-only for a document and an item that another window has brought together; no verdict changes.
+Items often share an instruction or a whole template. So a window does not lead to its items, but to
+their class: the set of all items that have it. Documents are linked to classes, a table apart lists
+each class's members, and the rows grow with documents plus items and not with their product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.llm.batches import Tokens, expand, running_total, share, string_hashes, window_hashes
+from feeworth.llm.batches import expand, share
 from feeworth.llm.corpus import document_key, lookup_join, select_documents, stored
+from feeworth.llm.templates import MatchRules, document_windows, item_windows
+from feeworth.operators.balance import salted_join
 
-TOKEN = r"\pN+(?:[.,:/]\pN+)*|[\pL\pM]+"
-# These scripts put no spaces between words, so each of their letters, with its marks, is a token.
-UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Tham Javanese Balinese".split()
-_UNSPACED_LETTER = "(?:" + "|".join(rf"[^\P{{{script}}}\PL]" for script in UNSPACED_SCRIPTS) + r")\pM*"
-
-# Words that fill a number slot, words that fill a unit slot, and words that are no name even with a capital letter.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand""".split()
-UNITS = """mm cm km ft mi mg kg lb lbs oz ml mph kph kwh usd eur gbp inch inches foot feet percent celsius fahrenheit
-    """.split() + [
-    unit + plural
-    for unit in """millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram ounce pound ton liter
-        litre gallon cup second minute hour day week month year cent dollar euro rupee degree watt volt""".split()
-    for plural in ("", "s")
-]
-NOT_NAMES = """a an the this that these those each every all some i you he she it we they his her its our their there
-    how what when where which who why if and but or so then after before in on at of for from to by with as
-    is are was were be do does did can will find compute calculate suppose given let""".split()
-
-PLACEHOLDERS = ["<number>", "<unit>", "<name>"]
 SCREEN_BITS = 27
-# A window that stands in the benchmark more often than this is part of a common phrase.
-MAX_RARE_USES = 16
 
-_WINDOWS = "hash BIGINT, at INT, width INT, tokens INT, words INT, vague BOOLEAN, slots ARRAY<BIGINT>"
+_PROBES = "doc STRUCT<doc_id: BIGINT, digest: BIGINT>, hash BIGINT, pattern BIGINT, runs ARRAY<INT>, verbatim BOOLEAN"
 
 
 @dataclass(frozen=True)
-class MatchRules:
-    """When matching windows make a leak.
+class BenchmarkIndex:
+    """`holders` lists each item under each of its windows. `windows` gives each distinct one its class."""
 
-    An item of under `window` tokens is a single window, and one of under `min_item_tokens` is too
-    short to be told from ordinary prose. An occurrence must cover `min_tokens` tokens or `min_share`
-    of its item. Of its distinct pairings of slot values, `min_consistency` must be one to one.
-    """
+    rules: MatchRules
+    items: DataFrame
+    holders: DataFrame
+    windows: DataFrame
 
-    window: int = 8
-    min_item_tokens: int = 5
-    min_tokens: int = 13
-    min_share: float = 0.6
-    min_consistency: float = 0.8
+    @classmethod
+    def of(cls, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> BenchmarkIndex:
+        """Index `(item_id, text)`. Rows that share an id, or have none, are one item."""
 
+        def windows_of(texts: pa.Array, ids: pa.Array) -> list:
+            found = item_windows(texts, rules)
+            return [ids.take(found["text_no"]), *found.select(["hash", "pattern", "anchor", "length"]).columns]
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """A row per occurrence: `doc`, `item_id`, `matched_tokens`, `item_share`, `changed_slots` and `consistency`.
+        schema = "item_id BIGINT, hash BIGINT, pattern BIGINT, anchor BIGINT, length INT"
+        holders = stored(expand(benchmark, windows_of, schema, "item_id").withColumn("form", _form()).distinct())
+        windows = holders.groupBy("form", "hash", "anchor", "length").agg(
+            F.bit_xor(F.xxhash64("item_id")).alias("class_id"),
+            F.count("*").alias("class_size"),
+            F.min("item_id").alias("first_item_id"),
+        )
+        return cls(rules, benchmark.select("item_id"), holders, stored(windows))
 
-    The corpus is scanned once and not shuffled. A bitmap of the benchmark's windows, 16 MB whatever
-    their number, lets through only the few windows of a document that may join. Items with the same
-    text are reported under their smallest id, and so is a leak of nothing but a phrase that is common
-    among them. Null or too short items match nothing.
-    """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
-    all_widths = range(min(rules.min_item_tokens, rules.window), rules.window + 1)
-    item_schema = f"item STRUCT<item_id: BIGINT, digest: BIGINT>, {_WINDOWS}"
-    item_windows = expand(items, lambda texts, keys: _template_windows(texts, keys, all_widths), item_schema, item)
-    item_windows = item_windows.where(F.col("width") == F.least("tokens", F.lit(rules.window)))
-    most_words = F.greatest(F.max("words").over(Window.partitionBy("item")), F.lit(1))
-    index = stored(item_windows.withColumn("vague", F.col("vague") & (F.col("words") < most_words)))
-
-    widths = sorted(row["width"] for row in index.select("width").distinct().collect()) or [rules.window]
-    screen = share(docs, _build_screen(index))
+    def members(self) -> DataFrame:
+        """Every `class_id` with each `item_id` in it."""
+        examples = stored(self.windows.groupBy("class_id").agg(F.min("form").alias("form")))
+        return lookup_join(self.holders, examples, "form", spread_by="item_id").select("class_id", "item_id")
 
-    def screened_windows(texts: pa.Array, keys: pa.Array) -> list:
-        return _template_windows(texts, keys, widths, lambda hashes: _on_screen(screen.value, hashes))
+    def unchecked_items(self) -> DataFrame:
+        """The `item_id`s that match nothing, because their text is null or too short to be told from ordinary prose."""
+        return self.items.subtract(self.holders.select("item_id"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
+    """A row per `doc` and class of items that it holds: `class_id`, `class_size` and `first_item_id`."""
+    return _matching_windows(docs, benchmark).select("doc", "class_id", "class_size", "first_item_id").distinct()
 
-    windows = expand(docs, screened_windows, f"doc STRUCT<doc_id: BIGINT, digest: BIGINT>, {_WINDOWS}", document_key())
-    probes = windows.selectExpr("doc", "hash", "at AS doc_at", "slots AS doc_slots").distinct()
-    return _consistent_occurrences(_all_matches(probes, index, rules), rules)
 
+def leaked_items(report: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Spell out rows of `contamination_report` as every pair of `doc_id` and `item_id`. That can be very many."""
+    links = stored(report.select("doc_id", F.explode("class_ids").alias("class_id")))
+    return salted_join(links, index.members(), "class_id", spread_by="doc_id").select("doc_id", "item_id").distinct()
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, the leaked `item_ids`, the most `matched_tokens`, and `reparameterised`.
 
-    The last is true if some leak has changed slot values. Whole texts are searched, however long,
-    and null and empty ones are clean. Repeated rows each get a result, and rows that share an id or
-    have none are judged by their own text. Other columns are ignored. An empty corpus gives no rows,
-    and an empty benchmark leaves every document clean.
+def contamination_report(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
+    """Per row: `doc_id`, `contaminated`, its `matched_tokens`, and whether some were only found `reparameterised`.
+
+    `class_ids`, `class_sizes` and `first_item_ids` describe the classes of items that it holds, in one
+    order. Whole texts are searched, however long, and null and empty ones are clean. All items that
+    match are linked, so there are no ties. Repeated rows each get a result, and rows that share an id
+    or have none are judged by their own text. Other columns are ignored. An empty corpus gives no
+    rows, and an empty benchmark leaves every document clean.
     """
-    leaks = find_leaks(docs, benchmark, rules).groupBy("doc").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("matched_tokens").alias("matched_tokens"),
-        F.max("changed_slots").alias("changed_slots"),
+    run = F.struct(F.col("run").alias("start"), (F.col("run") + F.col("length")).alias("end"))
+    leaks = _matching_windows(docs, benchmark).withColumn("run", F.explode("runs")).groupBy("doc").agg(
+        F.sort_array(F.collect_set(F.struct("first_item_id", "class_size", "class_id"))).alias("classes"),
+        _covered(F.collect_set(run)).alias("matched_tokens"),
+        _covered(F.collect_set(F.when(F.col("verbatim"), run))).alias("verbatim_tokens"),
     )
     return docs.select(document_key()).join(stored(leaks), "doc", "left").select(
         "doc.doc_id",
-        F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.col("classes").isNotNull().alias("contaminated"),
+        *[F.coalesce(f"classes.{x}", F.array()).alias(f"{x}s") for x in ("class_id", "class_size", "first_item_id")],
         F.coalesce("matched_tokens", F.lit(0)).alias("matched_tokens"),
-        F.coalesce(F.col("changed_slots") > 0, F.lit(False)).alias("reparameterised"),
+        F.coalesce(F.col("matched_tokens") > F.col("verbatim_tokens"), F.lit(False)).alias("reparameterised"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
     """The rows, with all their columns, that `contamination_report` finds clean."""
-    return select_documents(docs, stored(find_leaks(docs, benchmark, rules).select("doc").distinct()), "left_anti")
-
+    return select_documents(docs, stored(_matching_windows(docs, benchmark).select("doc").distinct()), "left_anti")
 
-def _template_windows(
-    texts: pa.Array, keys: pa.Array, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None
-) -> list:
-    """The columns `key` and `_WINDOWS`. A template of mostly placeholders is `vague`; `words` counts its other tokens.
 
-    `wanted` knows vague windows by their inverted hash. They are given only for texts with another wanted window.
-    """
-    tokens = Tokens.matching(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "), TOKEN)
-    lowered = pc.utf8_lower(tokens.vocabulary)
-    values = string_hashes(lowered)[tokens.codes]
-    kinds = _slot_kinds(tokens.vocabulary, lowered)[tokens.codes]
-    placeholders = string_hashes(pa.array(["", *PLACEHOLDERS]))[kinds]
-    is_name = kinds == len(PLACEHOLDERS)
-
-    found, has_lead = [], np.zeros(len(texts), bool)
-    for with_names, is_slot in ((False, (kinds > 0) & ~is_name), (True, kinds > 0)):
-        template, slots_before = np.where(is_slot, placeholders, values), running_total(is_slot)
-        for width in widths:
-            hashes = window_hashes(template, width)
-            vague = 3 * (slots_before[width:] - slots_before[:-width]) > 2 * width
-            readings = [(np.arange(len(hashes)), hashes, vague)]
-            if not with_names and vague.any():
-                readings.append((np.flatnonzero(vague), window_hashes(values, width)[vague], ~vague[vague]))
-            for starts, hashes, vague in readings:
-                leads = np.ones(len(hashes), bool) if wanted is None else wanted(hashes) > 0
-                usable = leads.copy()
-                if wanted is not None:
-                    usable[vague] |= wanted(~hashes[vague]) > 0
-                kept = np.flatnonzero(usable)
-                kept = kept[starts[kept] + width <= tokens.offsets[tokens.text_of(starts[kept]) + 1]]
-                if with_names:
-                    kept = kept[is_name[starts[kept, None] + np.arange(width)].any(axis=1)]
-                has_lead[tokens.text_of(starts[kept[leads[kept]]])] = True
-                found.append((starts[kept], hashes[kept], vague[kept], width, is_slot))
-
-    def described(starts: np.ndarray, hashes: np.ndarray, vague: np.ndarray, width: int, is_slot: np.ndarray) -> dict:
-        kept = has_lead[tokens.text_of(starts)]
-        text_no, cells = tokens.text_of(starts[kept]), starts[kept, None] + np.arange(width)
-        slot_counts = is_slot[cells].sum(axis=1)
-        return {
-            "key": keys.take(text_no),
-            "hash": hashes[kept].view(np.int64),
-            "at": starts[kept] - tokens.offsets[text_no],
-            "width": np.full(len(text_no), width),
-            "tokens": np.diff(tokens.offsets)[text_no],
-            "words": width - slot_counts,
-            "vague": vague[kept],
-            "slots": pa.ListArray.from_arrays(running_total(slot_counts), values[cells[is_slot[cells]]].view(np.int64)),
-        }
-
-    return pa.concat_batches([pa.record_batch(described(*windows)) for windows in found]).columns
-
-
-def _slot_kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
-    """For each word, 0 if it is no slot and else the number of its placeholder, from 1."""
-
-    def among(listed: list[str]) -> pa.Array:
-        return pc.is_in(lowered, pa.array(listed))
-
-    is_number = pc.or_(pc.utf8_is_numeric(pc.utf8_slice_codeunits(words, 0, 1)), among(NUMBER_WORDS))
-    tests = [is_number, among(UNITS), pc.and_not(pc.utf8_is_title(words), among(NOT_NAMES))]
-    return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [1, 2, 3]).astype(np.int8)
-
-
-def _build_screen(index: DataFrame) -> np.ndarray:
-    bit = f"shiftrightunsigned(IF(vague, ~hash, hash), {64 - SCREEN_BITS})"
-    bits = F.expr(f"bit_or(shiftleft(1L, CAST({bit} % 64 AS INT)))").alias("bits")
-    cells = index.groupBy(F.expr(f"{bit} DIV 64").alias("cell")).agg(bits).toArrow()
-    screen = np.zeros((1 << SCREEN_BITS) // 64, np.int64)
-    screen[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return screen
+def _form() -> Column:
+    """Equal for two windows just if their templates are equal and their slots are filled consistently."""
+    return F.xxhash64("hash", "pattern")
 
 
-def _on_screen(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = (hashes >> np.uint64(64 - SCREEN_BITS)).view(np.int64)
-    return (screen[bit >> 6] >> (bit & 63)) & 1
-
-
-def _all_matches(probes: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
-    """The `_matching_windows`, and the vague ones that match at the same shift between item and document."""
-    vague = index.where("vague")
-    if vague.isEmpty():
-        return _matching_windows(probes, index, rules)
-    probes = stored(probes)
-    matches = stored(_matching_windows(probes, index, rules))
-    shifts = matches.select("doc", "item", (F.col("doc_at") - F.col("at")).alias("shift")).distinct()
-    wanted = lookup_join(shifts, vague, "item", spread_by="doc").withColumn("doc_at", F.col("at") + F.col("shift"))
-    return matches.unionByName(wanted.drop("shift").join(probes, ["doc", "hash", "doc_at"]))
-
-
-def _matching_windows(probes: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
-    """All pairs of equal windows, vague ones aside, between a document and the items it meets on a leading window."""
-    following, index = stored(_following_windows(index, rules)), index.where("NOT vague")
-    if following.isEmpty():
-        return lookup_join(probes, index, "hash", spread_by="doc")
-    probes, leading = stored(probes), stored(index.join(following, ["item", "hash"], "left_anti"))
-    led = stored(lookup_join(probes, leading, "hash", spread_by="doc"))
-    wanted = lookup_join(led.select("doc", "item").distinct(), following, "item", spread_by="doc")
-    return led.unionByName(wanted.join(probes, ["doc", "hash"]))
-
-
-def _following_windows(index: DataFrame, rules: MatchRules) -> DataFrame:
-    """The common windows that need not lead to their item.
-
-    That holds if together they cover too little of it to be a leak, or if an earlier item has just
-    the same ones, since any leak that they make alone is then found as a leak of that item. Vague
-    windows can complete such a leak, so they count with them.
-    """
-    telling = index.where("NOT vague")
-    common = telling.join(telling.groupBy("hash").count().where(F.col("count") > MAX_RARE_USES), "hash", "left_semi")
-    phrases = common.unionByName(index.where("vague")).groupBy("item", _enough_tokens(rules).alias("enough")).agg(
-        F.size(_gathered(_positions())).alias("covered"),
-        F.sort_array(F.collect_list(F.struct("at", "hash", "slots"))).alias("windows"),
-    )
-    wording = F.transform("windows", lambda x: F.struct(x.at - F.col("windows")[0].at, x.hash, x.slots))
-    leaders = phrases.where("covered >= enough").groupBy(F.xxhash64(wording, "enough")).agg(F.min("item").alias("item"))
-    return common.join(leaders, "item", "left_anti")
+def _matching_windows(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
+    """The corpus is scanned once and not shuffled. A bitmap of 16 MB lets through only the windows that may join."""
+    index = benchmark if isinstance(benchmark, BenchmarkIndex) else BenchmarkIndex.of(benchmark)
+    rules, lengths = index.rules, index.windows.agg(F.collect_set("length")).first()[0]
+    screen = share(docs, _build_screen(index.windows.select(F.explode(F.array("hash", "anchor")).alias("hash"))))
 
+    def screened_windows(texts: pa.Array, keys: pa.Array) -> list:
+        found = document_windows(texts, rules, lengths, lambda hashes: _on_screen(screen.value, hashes))
+        return [keys.take(found["text_no"]), *found.select(["hash", "pattern", "runs", "verbatim"]).columns]
 
-def _enough_tokens(rules: MatchRules) -> Column:
-    return F.ceil(F.least(F.lit(rules.min_tokens), rules.min_share * F.col("tokens")))
+    windows = expand(docs, screened_windows, _PROBES, document_key())
+    probes = windows.select("doc", "runs", "verbatim", _form().alias("form"))
+    return lookup_join(probes, index.windows.drop("hash", "anchor"), "form", spread_by="doc")
 
 
-def _positions() -> Column:
-    return F.sequence("at", F.col("at") + F.col("width") - 1)
+def _covered(runs: Column) -> Column:
+    """How many tokens lie in any of the runs."""
 
+    def extended(so_far: Column, run: Column) -> Column:
+        start, end = (F.greatest(so_far["end"], run[edge]) for edge in ("start", "end"))
+        return F.struct((so_far["tokens"] + end - start).alias("tokens"), end.alias("end"))
 
-def _gathered(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+    return F.aggregate(F.sort_array(runs), F.expr("struct(0 AS tokens, 0 AS `end`)"), extended)["tokens"]
 
 
-def _consistent_occurrences(matches: DataFrame, rules: MatchRules) -> DataFrame:
-    """Group matching windows whose shift between item and document is about the same, and judge each group."""
-    by_shift = Window.partitionBy("doc", "item").orderBy("shift")
-    aligned = (
-        matches.withColumn("shift", F.col("doc_at") - F.col("at"))
-        .withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) >= F.col("width"))
-        .withColumn("occurrence", F.count_if("jumps").over(by_shift))
-    )
+def _build_screen(hashes: DataFrame) -> np.ndarray:
+    bit = f"shiftrightunsigned(hash, {64 - SCREEN_BITS})"
+    bits = F.expr(f"bit_or(shiftleft(1L, CAST({bit} % 64 AS INT)))").alias("bits")
+    cells = hashes.groupBy(F.expr(f"{bit} DIV 64").alias("cell")).agg(bits).toArrow()
+    screen = np.zeros((1 << SCREEN_BITS) // 64, np.int64)
+    screen[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return screen
 
-    def covers_enough(tokens: str) -> Column:
-        return F.col(tokens) >= _enough_tokens(rules)
 
-    occurrences = aligned.groupBy("doc", "item", "occurrence", "tokens").agg(
-        F.size(_gathered(_positions())).alias("matched_tokens"),
-        F.size(_gathered(F.when(F.col("slots") == F.col("doc_slots"), _positions()))).alias("verbatim_tokens"),
-        _gathered(F.arrays_zip("slots", "doc_slots")).alias("pairings"),
-    )
-    one_to_one = F.least(*[F.size(F.array_distinct(f"pairings.{side}")) for side in ("slots", "doc_slots")])
-    consistency = F.coalesce(F.try_divide(one_to_one, F.size("pairings")), F.lit(1.0))
-    leaked = covers_enough("verbatim_tokens") | covers_enough("matched_tokens") & (consistency >= rules.min_consistency)
-    return occurrences.where(leaked).select(
-        "doc",
-        "item.item_id",
-        "matched_tokens",
-        (F.col("matched_tokens") / F.col("tokens")).alias("item_share"),
-        F.size(F.filter("pairings", lambda pairing: pairing.slots != pairing.doc_slots)).alias("changed_slots"),
-        consistency.alias("consistency"),
-    )
+def _on_screen(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = (hashes >> np.uint64(64 - SCREEN_BITS)).view(np.int64)
+    return (screen[bit >> 6] >> (bit & 63)) & 1 == 1

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeworth.llm.conversations import repair_conversations, repaired_turns
 from feeworth.llm.corpus import in_fold, read_table
-from feeworth.llm.decontamination import contamination_report
+from feeworth.llm.decontamination import BenchmarkIndex, contamination_report
 from feeworth.llm.language import fit_languages, identify_languages
 from feeworth.llm.licenses import scan_licenses
+from feeworth.llm.manifest import build_manifest, inclusion_proofs
+from feeworth.llm.minhash import Similarity, similar_groups
 from feeworth.llm.packing import pack_documents
 from feeworth.llm.personal_data import BASE_PATTERNS, find_personal_data, starter_model
 from feeworth.llm.quality import quality_verdicts
@@ -77,9 +80,15 @@ def packed_sequences(spark: SparkSession, input_dir: str, tokenizer_path: str |
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each document, which `benchmark` items it holds, word for word or with other numbers, names or units."""
-    return contamination_report(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+def benchmark_leaks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each document, the classes of `benchmark` items that it holds, also with other numbers, names or units.
+
+    Each class's items are written to `class_members`, and the items too short to look for to `unchecked_items`.
+    """
+    index, folder = BenchmarkIndex.of(read_table(spark, input_dir, "benchmark")), output_dir or scratch_folder(spark)
+    index.members().write.parquet(f"{folder}/class_members")
+    index.unchecked_items().write.parquet(f"{folder}/unchecked_items")
+    return contamination_report(read_table(spark, input_dir, "documents"), index)
 
 
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -131,5 +140,21 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     return scanned.withColumn("licenses", F.array_join("licenses", ","))
 
 
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The turns of all `conversations` after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_table(spark, input_dir, "conversations")))
+
+
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group, linked where four fifths of two documents' word pairs are shared, and who is kept."""
+    return similar_groups(read_table(spark, input_dir, "documents"), Similarity(shingle_words=2))
+
+
+def corpus_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents, and return from those files each document's proof of inclusion."""
+    manifest = build_manifest(read_table(spark, input_dir, "documents"))
+    return inclusion_proofs(manifest.write(output_dir or scratch_folder(spark)))
+
+
 def _toxicity_held_out() -> Column:
     return in_fold(1, 3)

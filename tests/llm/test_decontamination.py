@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from itertools import product
+
 import pytest
 
-from feeworth.llm import corpus, decontamination
-from feeworth.llm.decontamination import contamination_report, drop_contaminated
+from feeworth.llm import corpus, templates
+from feeworth.llm.decontamination import (
+    BenchmarkIndex,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    leaked_items,
+)
 from tests.helpers import frame, rows_of
 from tests.llm.texts import by_id, documents, prose
 
@@ -18,10 +29,11 @@ PASSAGE = prose(77, 60)
 ITEMS = [(1, ORIGINAL), (9, ORIGINAL), (2, PASSAGE), (3, "Which gas turns limewater milky?"), (4, "Say yes"), (5, None)]
 
 CASES = [
-    (ORIGINAL, [1], False),
-    (ORIGINAL.upper().replace(" ", "!!\n"), [1], False),
-    (RENAMED, [1], True),
-    (f"{RENAMED} {ORIGINAL.replace('Tom', 'Ike')}", [1], True),
+    (ORIGINAL, [1, 9], False),
+    (ORIGINAL.upper().replace(" ", "!!\n"), [1, 9], False),
+    (RENAMED, [1, 9], True),
+    (f"{RENAMED} {ORIGINAL.replace('Tom', 'Ike')}", [1, 9], True),
+    (" ".join([*PASSAGE.split()[20:29], "some", "edit", *PASSAGE.split()[30:38]]), [2], False),
     (MUDDLED, [], False),
     (" ".join(PASSAGE.split()[20:35]), [2], False),
     (" ".join(PASSAGE.split()[20:30]), [], False),
@@ -30,12 +42,53 @@ CASES = [
 ]
 
 
+def judged(spark, docs, items: list[tuple]) -> tuple[list, list[list[int]]]:
+    """The report's rows, and for each the ids of all the items in its classes."""
+    index = BenchmarkIndex.of(frame(spark, items, corpus.TABLES["benchmark"]))
+    report = contamination_report(docs, index)
+    rows, pairs = by_id(report), rows_of(leaked_items(report, index))
+    return rows, [[item_id for doc_id, item_id in pairs if doc_id == row.doc_id] for row in rows]
+
+
+def plain_readings(text: str) -> list[list[tuple]]:
+    """Per reading, each token as (what the template shows, its value if it is a slot)."""
+
+    def kind(token: str) -> int:
+        if token[0].isdigit() or token.lower() in templates.NUMBER_WORDS:
+            return 1
+        if token.lower() in templates.UNITS:
+            return 2
+        return 3 * (token.istitle() and token.lower() not in templates.NOT_NAMES)
+
+    tokens = re.findall(r"\w+", text)
+    return [[(kind(x), x.lower()) if 0 < kind(x) <= most else (x.lower(), None) for x in tokens] for most in (0, 2, 3)]
+
+
+def plain_forms(text: str, is_item: bool) -> set:
+    """Every run and every two runs of a text, of an item only those that are enough, with slots numbered by value."""
+    forms = set()
+    for tokens in plain_readings(text):
+        size = len(tokens)
+        windows = [(False, tokens[start:end], []) for start in range(size) for end in range(start + 1, size + 1)]
+        for start, gap in product(range(size), range(3)):
+            if start + 16 + gap <= size:
+                rest = tokens[start + 8 :]
+                windows.append((True, tokens[start : start + 8] + rest[gap : gap + 8], rest[:gap]))
+        for is_split, window, skipped in windows:
+            values = [value for _, value in window]
+            is_long = values.count(None) >= 8 and len(window) >= math.ceil(min(13, 0.6 * size))
+            is_whole = len(window) == size >= 5 and None in values and not is_split
+            if not is_item or ((is_long or is_whole) and not any(value for _, value in skipped)):
+                forms.add((is_split, *[(shown, value and values.index(value)) for shown, value in window]))
+    return forms
+
+
 @pytest.mark.parametrize("max_lookup_rows", [corpus.MAX_LOOKUP_ROWS, 0])
 def test_leaks_are_told_from_look_alikes_under_either_join(spark, monkeypatch, max_lookup_rows):
     monkeypatch.setattr(corpus, "MAX_LOOKUP_ROWS", max_lookup_rows)
     docs = documents(spark, [f"{prose(at, 200)} {text} {prose(-at, 20)}" for at, (text, _, _) in enumerate(CASES)])
-    rows = by_id(contamination_report(docs, frame(spark, ITEMS, corpus.TABLES["benchmark"])))
-    assert [(row.item_ids, row.reparameterised) for row in rows] == [case[1:] for case in CASES]
+    rows, item_ids = judged(spark, docs, ITEMS)
+    assert [(ids, row.reparameterised) for row, ids in zip(rows, item_ids, strict=True)] == [x[1:] for x in CASES]
     assert [row.contaminated for row in rows] == [bool(items) for _, items, _ in CASES]
 
 
@@ -52,8 +105,9 @@ def test_items_of_mostly_numbers_are_found_and_other_tables_are_not(spark):
         (f"A table of {others}, {others}", [], 0, False),
     ]
     docs = documents(spark, [f"{prose(at, 30)} {case[0]} {prose(-at, 5)}" for at, case in enumerate(cases)])
-    rows = by_id(contamination_report(docs, frame(spark, items, corpus.TABLES["benchmark"])))
-    assert [(row.item_ids, row.matched_tokens, row.reparameterised) for row in rows] == [case[1:] for case in cases]
+    rows, item_ids = judged(spark, docs, items)
+    assert item_ids == [case[1] for case in cases]
+    assert [(row.matched_tokens, row.reparameterised) for row in rows] == [case[2:] for case in cases]
 
 
 def test_numbers_complete_a_leak_whose_words_many_items_share(spark):
@@ -67,8 +121,7 @@ def test_numbers_complete_a_leak_whose_words_many_items_share(spark):
 def test_items_in_scripts_without_spaces_are_found_unless_really_short(spark):
     items = ["哪种气体能使澄清的石灰水变浑浊？", "にほんでいちばんたかいやまはどれですか", "แม่น้ำสายใดยาวที่สุดในโลก", "你好"]
     docs = documents(spark, [*(f"请看{item}然后回答" for item in items), "哪种动物跑得最快，大家都想知道。"])
-    rows = by_id(contamination_report(docs, frame(spark, list(enumerate(items)), corpus.TABLES["benchmark"])))
-    assert [row.item_ids for row in rows] == [[0], [1], [2], [], []]
+    assert judged(spark, docs, list(enumerate(items)))[1] == [[0], [1], [2], [], []]
 
 
 def test_a_match_cannot_run_from_one_document_into_the_next(spark):
@@ -81,27 +134,61 @@ def test_an_empty_benchmark_leaves_all_documents(spark):
     assert rows_of(drop_contaminated(docs, frame(spark, [], corpus.TABLES["benchmark"]))) == rows_of(docs)
 
 
-@pytest.mark.parametrize(("phrase_words", "phrase_alone"), [(10, []), (16, [0])])
-def test_a_phrase_of_all_items_pairs_no_document_with_them_all(spark, monkeypatch, phrase_words, phrase_alone):
-    phrase, judge, pairs = prose(-1, phrase_words), decontamination._consistent_occurrences, []
+@pytest.mark.parametrize(("phrase_words", "sharers"), [(10, 60), (16, 16), (16, 17), (16, 1_000)])
+def test_a_shared_phrase_links_every_item_through_one_class(spark, phrase_words, sharers):
+    phrase = prose(-1, phrase_words)
 
     def question(item_id: int, words: int = 20) -> str:
-        return "q" * item_id + prose(item_id, words)
+        mark = str(item_id).translate(str.maketrans("0123456789", "bcfjklmpqz"))
+        return " ".join(mark + word for word in prose(item_id, words).split())
 
-    benchmark = frame(spark, [(at, f"{phrase} {question(at)}") for at in range(60)], corpus.TABLES["benchmark"])
     # The second text holds four words of an item, which make a leak only together with the phrase.
     texts = [f"{phrase} {question(3)}", f"{phrase} {question(5, 4)}", question(7), question(9, 9)]
     docs = documents(spark, texts + [f"{phrase} {prose(at, 20, 'south')}" for at in range(50)])
+    rows, item_ids = judged(spark, docs, [(at, f"{phrase} {question(at)}") for at in range(sharers)])
+    everyone = list(range(sharers)) if phrase_words >= 13 else []
+    assert item_ids == [everyone or [3], everyone or [5], [7], [], *[everyone] * 50]
+    assert [row.class_sizes for row in rows[4:]] == [[sharers] * bool(everyone)] * 50
+
+
+def test_links_of_one_template_grow_with_the_sum_of_documents_and_items(spark):
+    def filled(seed: int) -> str:
+        chance = random.Random(seed)
+        (a, b), (x, y, z) = chance.sample(prose(0, 20).title().split(), 2), chance.choices(range(2, 40), k=3)
+        return QUESTION.format(a, x, "km", b, y, a, a, z, a, b)
+
+    def rows(count: int) -> int:
+        index = BenchmarkIndex.of(frame(spark, [(at, filled(at)) for at in range(count)], corpus.TABLES["benchmark"]))
+        links = corpus.stored(find_leaks(documents(spark, map(filled, range(count, 2 * count))), index))
+        assert links.select("doc").distinct().count() == count
+        return links.count() + index.members().count()
+
+    assert rows(3_000) < 15 * rows(300) < 15 * 600 * 50
+
+
+def test_memberships_equal_a_comparison_of_every_document_with_every_item(spark):
+    chance = random.Random(0)
+    slots = [["Ann", "Bob", "Cy"], ["2", "3", "ten"], ["km", "hours"]]
+
+    def token() -> str:
+        return chance.choice(chance.choice(slots)) if chance.random() < 0.3 else chance.choice(prose(0, 30).split())
+
+    def varied(tokens: list[str]) -> list[str]:
+        renamed = {old: new for kind in slots for old, new in zip(kind, chance.sample(kind, len(kind)), strict=True)}
+        tokens = [renamed.get(each, each) for each in tokens] if chance.random() < 0.6 else list(tokens)
+        for at in chance.sample(range(len(tokens)), chance.randint(0, 2)):
+            tokens[at : at + chance.randint(0, 2)] = [token() for _ in range(chance.randint(0, 3))]
+        return tokens
 
-    def counting(matches, rules):
-        pairs.append(matches.select("doc", "item").distinct().count())
-        return judge(matches, rules)
+    items = [[token() for _ in range(chance.randint(4, 32))] for _ in range(25)]
+    items += [varied(chance.choice(items)) + [token()] * 2 for _ in range(25)]
+    texts = [" ".join([token(), *varied(chance.choice(items)), token()]) for _ in range(250)]
+    wanted = [plain_forms(" ".join(item), is_item=True) for item in items]
+    offered = [plain_forms(text, is_item=False) for text in texts]
+    expected = [[item_id for item_id, forms in enumerate(wanted) if forms & held] for held in offered]
+    assert judged(spark, documents(spark, texts), list(enumerate(map(" ".join, items))))[1] == expected
+    assert 50 < sum(map(bool, expected)) < 220
 
-    monkeypatch.setattr(decontamination, "_consistent_occurrences", counting)
-    rows = by_id(contamination_report(docs, benchmark))
-    assert [row.item_ids for row in rows] == [phrase_alone + [3], phrase_alone + [5], [7], [], *[phrase_alone] * 50]
 
-    monkeypatch.setattr(decontamination, "MAX_RARE_USES", 60)
-    plain = by_id(contamination_report(docs, benchmark))
-    assert [(x.contaminated, x.matched_tokens) for x in rows] == [(x.contaminated, x.matched_tokens) for x in plain]
-    assert pairs[0] < 60 and pairs[1] > 50 * 60
+def test_items_that_cannot_be_looked_for_are_listed(spark):
+    assert rows_of(BenchmarkIndex.of(frame(spark, ITEMS, corpus.TABLES["benchmark"])).unchecked_items()) == [(4,), (5,)]
