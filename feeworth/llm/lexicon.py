@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 
 from feeworth.llm.batches import string_bytes
 
-MAX_TERM_LETTERS = 24
+# A state has a bit per letter, which limits how deep the trie can be.
+TRIE_LETTERS = 24
 MAX_EDITS = 2
 # Symbols that are written in place of a letter to disguise a word.
 MASKS = "*@$!"
@@ -40,13 +41,17 @@ class _Node:
 
 
 class Lexicon:
-    """The trie of `terms`, each of at most MAX_TERM_LETTERS letters and MAX_EDITS edits."""
+    """The trie of `terms`. A word of any length may be a term, but only its first TRIE_LETTERS may be misspelt."""
 
     def __init__(self, terms: Iterable[Term]):
-        self.terms, self._root = list(terms), _Node()
+        self.terms, self._root, self._long_terms = list(terms), _Node(), {}
         for term_no, term in enumerate(self.terms):
-            if not (0 < len(term.text) <= MAX_TERM_LETTERS and 0 <= term.max_edits <= MAX_EDITS):
-                raise ValueError(f"{term} is empty, too long or allows too many edits.")
+            is_long = len(term.text) > TRIE_LETTERS
+            if not term.text or (is_long and term.is_stem) or not 0 <= term.max_edits <= MAX_EDITS:
+                raise ValueError(f"{term} is empty, too long for a stem or allows too many edits.")
+            if is_long:
+                self._long_terms[term_no] = Lexicon([term._replace(text=term.text[:TRIE_LETTERS])])
+                continue
             node = self._root
             for letter in term.text:
                 node = node.children.setdefault(letter, _Node())
@@ -58,8 +63,17 @@ class Lexicon:
 
         A word that differs from a term only by MASKS matches it whatever its `max_edits`, then as one edit.
         """
+        found = [self._trie_matches(words)]
+        for term_no, head in self._long_terms.items():
+            rest = self.terms[term_no].text[TRIE_LETTERS:]
+            ending = np.flatnonzero(pc.ends_with(words, rest).to_numpy(zero_copy_only=False))
+            word_nos, _, edits = head.matches(pc.utf8_slice_codeunits(words.take(ending), 0, -len(rest)))
+            found.append(np.stack([ending[word_nos], np.full(len(edits), term_no), edits]))
+        return tuple(np.hstack(found))
+
+    def _trie_matches(self, words: pa.Array) -> np.ndarray:
         # No automaton gets further into its word than this before the trie ends.
-        reach = max((len(term.text) for term in self.terms), default=0) + MAX_EDITS + 1
+        reach = min(max((len(term.text) for term in self.terms), default=0), TRIE_LETTERS) + MAX_EDITS + 1
         heads = pc.utf8_slice_codeunits(words, 0, reach)
         padded, _ = string_bytes(pc.utf8_rpad(heads, reach, "\0"))
         letters = np.frombuffer(padded.tobytes().decode().encode("utf-32-le"), "<u4").reshape(-1, reach).T.copy()
@@ -97,7 +111,7 @@ class Lexicon:
         unmasked = search(masked, start[:1, masked], True)
         unmasked[2] = 1
         both = np.hstack([search(np.arange(len(words)), start, False), unmasked])
-        return tuple(both[:, np.unique(both[0] * len(self.terms) + both[1], return_index=True)[1]])
+        return both[:, np.unique(both[0] * len(self.terms) + both[1], return_index=True)[1]]
 
 
 def _step(state: np.ndarray, swaps: np.ndarray, equal: np.ndarray) -> np.ndarray:

@@ -15,16 +15,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.llm.batches import Tokens, annotate, expand
 from feeworth.llm.corpus import stored
-from feeworth.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon, Term
+from feeworth.llm.lexicon import MAX_EDITS, Lexicon, Term
+from feeworth.llm.minhash import similar_groups
 from feeworth.llm.toxicity import TOKEN, ToxicityModel, probability, score_features, score_toxicity
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
 
 # Plain English insults, so that a model is of some use with few labels. Labels can overrule them.
 SEED_TERMS = "asshole bastard bitch cretin dumbass idiot imbecile loser moron scumbag stupid".split()
@@ -37,19 +37,18 @@ MIN_NEAR_MISS_LIFT = 100
 LETTERS_PER_EDIT = 4.5
 # From this length a term is offered an edit, provided that there are clean examples to try it on.
 MIN_EDITED_LETTERS = 4
-# Examples count as copies if they share one of their few lowest hashes of five-word shingles.
-COPY_SHINGLE_WORDS = 5
-COPY_MARKS = 3
 
 _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS = 50
+# Weights are whole multiples of this, so their sums are exact in any order.
+_WEIGHT_UNIT = 2.0**-24
 
 
 class _Usage(NamedTuple):
-    """How many pairs of a document and a distinct word of it there are under each label."""
+    """How many pairs of a document and a distinct word of it there are under each label, by weight."""
 
-    toxic: int
-    clean: int
+    toxic: float
+    clean: float
 
     def has_lift(self, toxic, clean, lift: float):
         return toxic * self.clean >= lift * clean * self.toxic
@@ -60,17 +59,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on the whole texts of at most `max_examples` documents, picked by hash among those with a `toxic` label.
 
-    Labels other than 0 and 1 are ignored, and conflicting ones count as 1. Copies count once, or every
-    word of a much-copied text would look telling. Unless both labels occur, the model is the seed
-    terms with the default weights.
+    Labels other than 0 and 1 are ignored, and conflicting ones count as 1. Near copies, judged by their whole
+    texts, share the weight of one example, or every word of a much-copied text would look telling.
+    Unless both labels occur, the model is the seed terms with the default weights.
     """
-    examples = _without_copies(_labelled_sample(docs, labels, max_examples))
-    uses = examples.select("doc_id", "toxic", F.explode(F.array_distinct("words")).alias("word"))
-    toxic_doc = F.when(F.col("toxic") == 1, F.col("doc_id"))
+    examples = _weighted(_labelled_sample(docs, labels, max_examples))
+    split = annotate(examples, _lower_case_words, "words ARRAY<STRING>")
+    uses = split.select("original", "toxic", "weight", F.explode(F.array_distinct("words")).alias("word"))
+    toxic_doc = F.when(F.col("toxic") == 1, F.col("original"))
     words = stored(
         uses.groupBy("word").agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum(1 - F.col("toxic")).alias("clean"),
+            F.sum(F.col("weight") * F.col("toxic")).alias("toxic"),
+            F.sum(F.col("weight") * (1 - F.col("toxic"))).alias("clean"),
             F.min(toxic_doc).alias("first_doc"),
             F.max(toxic_doc).alias("last_doc"),
         )
@@ -83,9 +83,9 @@ def fit_toxicity(
     usage = _Usage(*totals)
     candidates = Lexicon(dict.fromkeys(map(_on_trial, [*seeds, *_telling_terms(words, usage, n_words)])))
     unweighted = ToxicityModel(Lexicon(_with_safe_edits(candidates, words, usage)))
-    scored = score_toxicity(examples, unweighted).select("doc_id", "toxic", "evidence", "n_tokens")
-    toxic, evidence, n_tokens = (column.to_numpy() for column in scored.toArrow().sort_by("doc_id").columns[1:])
-    weights = _fit_weights(score_features(evidence, n_tokens), toxic, prior=unweighted.weights)
+    scored = score_toxicity(examples, unweighted).select("doc_id", "toxic", "weight", "evidence", "n_tokens")
+    toxic, counts, evidence, n_tokens = (column.to_numpy() for column in scored.toArrow().sort_by("doc_id").columns[1:])
+    weights = _fit_weights(score_features(evidence, n_tokens), toxic, counts, prior=unweighted.weights)
     return ToxicityModel(unweighted.lexicon, weights)
 
 
@@ -94,22 +94,20 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = F.broadcast(stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return stored(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
 
-    def split(chunk: pa.Array) -> list:
-        tokens = Tokens.matching(chunk, TOKEN)
-        return [pa.ListArray.from_arrays(tokens.offsets, pc.utf8_lower(tokens.vocabulary).take(tokens.codes))]
 
-    return stored(annotate(texts, split, "words ARRAY<STRING>"))
+def _weighted(sample: DataFrame) -> DataFrame:
+    """Add the `original` of which each example is a near copy, and its `weight` among the copies with its label."""
+    groups = similar_groups(sample).select("doc_id", F.col("component_id").alias("original"))
+    grouped = sample.join(F.broadcast(stored(groups)), "doc_id")
+    weight = (F.round(1 / _WEIGHT_UNIT / F.count("*")) * _WEIGHT_UNIT).alias("weight")
+    return grouped.join(F.broadcast(grouped.groupBy("original", "toxic").agg(weight)), ["original", "toxic"])
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - COPY_SHINGLE_WORDS + 1, F.lit(1)))
-    hashes = F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, COPY_SHINGLE_WORDS))))
-    marks = examples.select("doc_id", "toxic", F.explode(F.slice(F.sort_array(hashes), 1, COPY_MARKS)).alias("mark"))
-    first = F.min("doc_id").over(Window.partitionBy("toxic", "mark"))
-    copies = stored(marks.withColumn("first", first).where("doc_id > first").select("doc_id").distinct())
-    return examples.join(F.broadcast(copies), "doc_id", "left_anti")
+def _lower_case_words(texts: pa.Array) -> list:
+    tokens = Tokens.matching(texts, TOKEN)
+    return [pa.ListArray.from_arrays(tokens.offsets, pc.utf8_lower(tokens.vocabulary).take(tokens.codes))]
 
 
 def _telling_terms(words: DataFrame, usage: _Usage, n_words: int) -> list[Term]:
@@ -136,16 +134,22 @@ def _telling_terms(words: DataFrame, usage: _Usage, n_words: int) -> list[Term]:
     significant = terms.where(
         F.col("in_several_docs")
         & (~F.col("is_stem") | (F.col("forms") >= MIN_STEM_FORMS))
-        & F.length("text").between(STEM_LETTERS[0], MAX_TERM_LETTERS)
+        & (F.length("text") >= STEM_LETTERS[0])
         & usage.has_lift(toxic, clean, MIN_LIFT)
         & (log_ratio > math.log(n_words * len(STEM_LETTERS)))
     )
-    strongest = significant.orderBy(log_ratio.desc(), F.length("text").desc(), "text", "is_stem").limit(MAX_TERMS)
-    chosen: list[Term] = []
-    for term in (_lenient_term(row["text"], row["is_stem"]) for row in strongest.collect()):
-        if not any(_covers(term, other) or _covers(other, term) for other in chosen):
-            chosen.append(term)
-    return chosen
+    rank = F.struct((-log_ratio).alias("weakness"), (-F.length("text")).alias("brevity"), "text", "is_stem")
+    chosen = _without_overlaps(stored(significant.select(rank.alias("term"))))
+    return [_lenient_term(term.text, term.is_stem) for (term,) in chosen.orderBy("term").collect()]
+
+
+def _without_overlaps(terms: DataFrame) -> DataFrame:
+    """A stem stays if it outranks all terms that start with it, and then those go. The least `term` ranks highest."""
+    starts = F.array_distinct(F.array(*[F.left("term.text", F.lit(letters)) for letters in STEM_LETTERS]))
+    stems = terms.where("term.is_stem").select(F.col("term.text").alias("start"), F.col("term").alias("stem"))
+    covered = terms.withColumn("start", F.explode(starts)).join(stems, "start").where("term != stem")
+    outranked = covered.where("term < stem").select("stem")
+    return terms.subtract(covered.join(outranked, "stem", "left_anti").select("term").union(outranked))
 
 
 def _lenient_term(text: str, is_stem: bool = False) -> Term:
@@ -156,10 +160,6 @@ def _on_trial(term: Term) -> Term:
     return term._replace(max_edits=max(term.max_edits, int(len(term.text) >= MIN_EDITED_LETTERS)))
 
 
-def _covers(term: Term, other: Term) -> bool:
-    return term.is_stem and other.text.startswith(term.text)
-
-
 def _with_safe_edits(lexicon: Lexicon, words: DataFrame, usage: _Usage) -> list[Term]:
     """Match the terms with all words of the examples, and take away the edits, or terms, that clean texts trip."""
 
@@ -167,7 +167,7 @@ def _with_safe_edits(lexicon: Lexicon, words: DataFrame, usage: _Usage) -> list[
         word_nos, term_nos, edits = lexicon.matches(chunk)
         return [term_nos, edits, toxic.take(word_nos), clean.take(word_nos)]
 
-    schema = "term_no INT, edits INT, toxic BIGINT, clean BIGINT"
+    schema = "term_no INT, edits INT, toxic DOUBLE, clean DOUBLE"
     matches = expand(words.withColumnRenamed("word", "text"), match, schema, "toxic", "clean")
     in_toxic, in_clean = Counter(), Counter()
     for term_no, edits, *counts in matches.groupBy("term_no", "edits").sum("toxic", "clean").collect():
@@ -182,13 +182,15 @@ def _with_safe_edits(lexicon: Lexicon, words: DataFrame, usage: _Usage) -> list[
     return safe
 
 
-def _fit_weights(features: np.ndarray, toxic: np.ndarray, prior: Sequence[float]) -> tuple[float, ...]:
+def _fit_weights(
+    features: np.ndarray, toxic: np.ndarray, counts: np.ndarray, prior: Sequence[float]
+) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, pulled towards the `prior` weights where examples say little."""
-    weights = np.array(prior)
+    weights, weighed = np.array(prior), features.T * counts
     for _ in range(_NEWTON_STEPS):
         fitted = probability(features, weights)
-        gradient = features.T @ (toxic - fitted) - _PRIOR_STRENGTH * (weights - prior)
-        curvature = features.T * (fitted * (1 - fitted)) @ features + _PRIOR_STRENGTH * np.eye(len(weights))
+        gradient = weighed @ (toxic - fitted) - _PRIOR_STRENGTH * (weights - prior)
+        curvature = weighed * (fitted * (1 - fitted)) @ features + _PRIOR_STRENGTH * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights += step / max(np.abs(step).max(), 1)
     return tuple(weights.tolist())

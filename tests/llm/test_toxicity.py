@@ -5,15 +5,20 @@ The insults and misspellings here are made up for the test.
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from feeworth.llm import toxicity, toxicity_training
+from feeworth.llm.corpus import in_fold, read_table
 from feeworth.llm.lexicon import Lexicon, Term
-from feeworth.llm.toxicity import REJECT_FROM, drop_toxic, score_toxicity
+from feeworth.llm.toxicity import REJECT_FROM, ToxicityModel, drop_toxic, score_toxicity
 from feeworth.llm.toxicity_training import fit_toxicity
 from tests.helpers import frame, rows_of
 from tests.llm.texts import by_id, documents, prose
@@ -101,3 +106,48 @@ def test_a_term_of_four_letters_gets_an_edit_unless_clean_texts_trip_it(spark):
 def test_labels_of_one_kind_leave_the_seed_terms(spark):
     docs = documents(spark, ["you stupid moron", prose(1, 50)])
     assert rows_of(drop_toxic(docs, fit_toxicity(docs, frame(spark, [(1, 0)], LABELS))), "doc_id") == [(1,)]
+
+
+def test_scores_equal_a_word_by_word_reading(spark):
+    terms, chance = [Term("idiot", False, 1), Term("blorg", True, 1)], random.Random(0)
+    pieces = ["idiot", "Idoit,", "blargish", "you", "said", '"', *prose(0, 12).split()]
+    texts = [" ".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(150)]
+
+    def plain_score(text: str) -> float:
+        tokens, evidence = re.findall(r'\w+|"', text.lower()), 0.0
+        for at, token in enumerate(tokens):
+            edits = min(distances_to_prefixes("idiot", token)[-1], *distances_to_prefixes("blorg", token))
+            near = tokens[max(at - 6, 0) : at + 7]
+            quoted = tokens[:at].count('"') % 2 == 1 and '"' in tokens[at:] and '"' in near
+            addressed = "you" in near and not quoted
+            reported = "said" in near and not addressed
+            uses = {toxicity.QUOTED: quoted, toxicity.ADDRESSED: addressed, toxicity.REPORTED: reported}
+            evidence += (edits <= 1) * toxicity.PER_EDIT**edits * math.prod(factor for factor in uses if uses[factor])
+        return 1 / (1 + math.exp(4 - math.log1p(evidence) - 5 * math.log1p(100 * evidence / (len(tokens) + 100))))
+
+    scored = by_id(score_toxicity(documents(spark, texts), ToxicityModel(Lexicon(terms))))
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_a_footer_on_every_document_costs_no_examples_and_no_recall(spark, medium_dir):
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    held_out = docs.join(labels.where(in_fold(1, 3) & (F.col("toxic") == 1)), "doc_id")
+
+    def found(footer: str) -> int:
+        text = F.concat("text", F.lit(footer))
+        fitted = fit_toxicity(docs.withColumn("text", text), labels.where(~in_fold(1, 3)))
+        return score_toxicity(held_out.withColumn("text", text), fitted).where(F.col("score") >= REJECT_FROM).count()
+
+    assert found("\n" + prose(0, 47)) >= found("") > 0.85 * held_out.count()
+
+
+def test_every_significant_term_is_kept_however_many_and_however_long(spark):
+    long_word = "z" + "abcdefghij" * 20
+    telling = [chr(0x4E00 + at) * 3 for at in range(6_000)] + [long_word, "blorga", "blorgb", "blorgc"]
+    rows = [(word, 30.0, 0.0, 1, 2) for word in telling] + [("plain", 30.0, 1e7, 1, 2)]
+    words = frame(spark, rows, "word STRING, toxic DOUBLE, clean DOUBLE, first_doc BIGINT, last_doc BIGINT")
+    terms = toxicity_training._telling_terms(words, toxicity_training._Usage(30.0 * len(rows), 1e7), len(rows))
+    assert sorted(term.text for term in terms) == sorted([*telling[:-3], "blorg"])
+
+    spellings = pa.array([long_word, long_word[1:], long_word + "s", long_word[:24]])
+    assert sorted(zip(*Lexicon([Term(long_word, False, 1)]).matches(spellings), strict=True)) == [(0, 0, 0), (1, 0, 1)]
