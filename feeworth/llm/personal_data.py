@@ -7,9 +7,8 @@ disguised e-mail addresses, names, birth dates and street addresses.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cache
-from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,11 +35,7 @@ BASE_PATTERNS = {
 # Each base pattern requires one of these characters.
 _BASE_CHARACTER = "[0-9@]"
 
-PASSAGE_MARGIN = 60
-MAX_PASSAGE_CHARS = 4_000
-
 SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
-_PASSAGES_AT_ONCE = 128
 
 
 @cache
@@ -59,8 +54,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add `base_spans` and `spans`, which are those and the model's, in code points and ordered by kind and start.
 
     Base spans of different kinds may overlap; the model's span is left out if it lies inside one.
-    Whole texts are searched, and null and empty ones have no spans. Repeated rows each get a
-    result, columns of these names are replaced, and an empty table stays empty.
+    Whole texts are searched, however long, and null and empty ones have no spans. Ties between
+    segmentations are broken as in `best_segments`. Repeated rows each get a result, columns of these
+    names are replaced, and an empty table stays empty.
     """
     shared = share(docs, model)
     return annotate(docs, lambda texts: _find_spans(texts, shared.value), f"base_spans {SPANS}, spans {SPANS}")
@@ -106,37 +102,11 @@ def _is_valid(kind: str, value: str) -> bool:
 def _find_spans(texts: pa.Array, model: SpanModel) -> list[list[list[Span]]]:
     whole, may_match = texts.tolist(), pc.match_substring_regex(texts, _BASE_CHARACTER).tolist()
     base = [base_spans(text) if possible else [] for text, possible in zip(whole, may_match, strict=True)]
-    modelled = [[] for _ in base]
-    passages = ((row, *bounds) for row, text in enumerate(whole) for bounds in _passages(text))
-    while some := list(islice(passages, _PASSAGES_AT_ONCE)):
-        labelled = model.label([whole[row][start:end] for row, start, end, _ in some])
-        for (row, start, _, own), spans in zip(some, labelled, strict=True):
-            modelled[row] += [Span(x.kind, start + x.start, start + x.end) for x in spans if start + x.start in own]
-
     rank = {kind: at for at, kind in enumerate(dict.fromkeys([*BASE_PATTERNS, *model.kinds]))}
-    together = (ruled + _not_inside(found, ruled) for ruled, found in zip(base, modelled, strict=True))
+    together = (ruled + _not_inside(found, ruled) for ruled, found in zip(base, model.label(whole), strict=True))
     return [base, [sorted(spans, key=lambda span: (rank[span.kind], span.start)) for spans in together]]
 
 
-def _passages(text: str) -> Iterator[tuple[int, int, range]]:
-    """The parts of a whole text, each with the range in which its own spans start.
-
-    Reading in parts bounds memory. They overlap by more than an entity's usual length.
-    """
-    for begin in range(0, len(text), MAX_PASSAGE_CHARS):
-        own = range(begin, min(begin + MAX_PASSAGE_CHARS, len(text)))
-        first, last = max(begin - 4 * PASSAGE_MARGIN, 0), min(own.stop + 4 * PASSAGE_MARGIN, len(text))
-        yield _word_edge(text, first, -1), _word_edge(text, last, 1), own
-
-
-def _word_edge(text: str, at: int, step: int) -> int:
-    """Move a cut out of the word it would split: the end of "items" must not be read as the title "Ms"."""
-    for edge in range(at, at + step * PASSAGE_MARGIN, step):
-        if not (0 < edge < len(text) and text[edge - 1 : edge + 1].isalnum()):
-            return edge
-    return at
-
-
 def _not_inside(spans: Sequence[Span], others: Sequence[Span]) -> list[Span]:
     marked = [(span.start, False, span) for span in others] + [(span.start, True, span) for span in spans]
     outside, covered_to = [], 0

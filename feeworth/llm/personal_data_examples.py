@@ -10,6 +10,7 @@ import random
 import re
 import string
 
+from feeworth.llm.given_names import GIVEN_NAMES
 from feeworth.llm.span_crf import Span
 
 # In a format, {9:3} is three digits, {x:8-16} eight to sixteen hex digits, {Word} an invented word, and {a|b} a choice.
@@ -21,6 +22,8 @@ ALPHABETS = {
     "k": string.ascii_letters + string.digits,
 }
 MONTH = "{January|February|March|April|May|June|July|August|September|October|November|December}"
+GIVEN = "{" + "|".join(sorted(GIVEN_NAMES)) + "}"
+FIRST = "{{Word}|" + GIVEN + "}"
 DATES = ["{9:4}-{9:2}-{9:2}", "{9:1-2}/{9:1-2}/{9:4}", "{9:2}.{9:2}.{9:4}", "{9:1-2} " + MONTH + " {9:4}"]
 
 # Per kind of personal data: what may stand before a value, and the formats of values.
@@ -36,8 +39,9 @@ FORMATS = [
     ("secret", '{password|passwd|token|secret|api_key}{=| = |: |="| = "|: "}', ["{x:12-40}", "{k:9-30}{9:1}"]),
     ("secret", "{||key }", ["AKIA{K:16}", "AKIA{A:16}", "{ghp|sk_live|xoxb}_{k:24-36}"]),
     ("birthdate", "{born |born on |DOB: |date of birth: |birthday }", DATES),
-    ("name", "{Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra}{.|} ", ["{Word}", "{Word} {Word}"]),
-    ("name", "{name is |Name: |Dear |signed by }", ["{Word} {Word}", "{Word} {A:1}. {Word}", "{Word} {Word}-{Word}"]),
+    ("name", "{Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra}{.|} ", [FIRST, FIRST + " {Word}"]),
+    ("name", "{name is |Name: |Dear |signed by }", [FIRST + " {{Word}|{A:1}. {Word}|{Word}-{Word}}"]),
+    ("name", "{|||{Word} }", [GIVEN + " {{Word}|{Word}|{Word}|" + FIRST + "|{A:1}. {Word}|{Word}-{Word}}"]),
     ("address", "{|at |to |address: }", ["{9:1-4} {|North |Old |East }{Word} {Street|Road|Avenue|Lane|Drive|St|Ave}"]),
 ]
 # The same for text that is no personal data.

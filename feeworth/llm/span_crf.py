@@ -1,12 +1,13 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) that labels spans of short passages.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) that labels spans of texts.
 
-A passage is cut into entities of up to MAX_ENTITY_TOKENS tokens and single tokens outside them.
+A text is cut into entities of up to MAX_ENTITY_TOKENS tokens and single tokens outside them.
 An entity scores the weights of its features under its kind, and the features see the whole span:
 its shape, its digits, its punctuation, the words before it. Outside tokens score 0, which loses no
 generality, and a transition weight applies where one entity directly follows another.
 
 Labelling considers every segment, but scores in full only those that an upper bound from the
-weights leaves a chance. The result is that of scoring them all.
+weights leaves a chance. Long texts are scored in parts, each with all the context that its features
+can see, and one search then runs over the whole text. The result is that of scoring everything at once.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +27,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from feeworth.llm.batches import running_total
+from feeworth.llm.given_names import GIVEN_NAMES
 
 MAX_ENTITY_TOKENS = 16
+PART_CHARS = 4_000
 
 _TOKEN = re.compile(r"([^\W_]+|\S|\n)")
+_WORD = re.compile(r"[^\W_]+")
 # A token of capitals this long is known by how it starts, as access keys are.
 _KEY_LENGTH = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +56,15 @@ class Span(NamedTuple):
     end: int
 
 
+class _Part(NamedTuple):
+    """A `passage` whose code points `own` are those from `start` in a text. The rest is their context."""
+
+    text_no: int
+    start: int
+    own: range
+    passage: str
+
+
 class Passages:
     """The tokens of some passages, end to end, and the features of any segments `first:stop` of them."""
 
@@ -147,23 +162,32 @@ class SpanModel:
         """The score of each candidate under each kind."""
         return sum(self.weights.take(column, axis=0) for column in rows.T)
 
-    def label(self, passages: Sequence[str]) -> list[list[Span]]:
-        """The entities of each passage's best segmentation, with boundaries and kinds chosen together."""
-        tokens = Passages(passages)
+    def label(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The entities of each whole text's best segmentation, with boundaries and kinds chosen together."""
+        spans: list[list[Span]] = [[] for _ in texts]
+        for text_no, segments in groupby(self._scored_segments(texts), itemgetter(-1)):
+            spans[text_no] = [segment[4] for segment in best_segments(segments, self.transitions)]
+        return spans
+
+    def _scored_segments(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, float, Span, int]]:
+        """`(first, stop, kind, score, span, text number)` of each segment that could be an entity, in order."""
         # An entity that loses more than two transitions can win is never better than leaving its tokens outside.
-        floor = -2 * self.transitions.max(initial=0)
-        firsts, stops = self._contenders(tokens, floor)
-        scores = self.scores(self.feature_rows(tokens.features_of(firsts, stops)))
-        segments = defaultdict(list)
-        for at, kind in zip(*np.nonzero(scores > floor), strict=True):
-            segments[tokens.owner[firsts[at]]].append((firsts[at], stops[at], kind, scores[at, kind]))
-        return [
-            [
-                Span(self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[stop - 1]))
-                for first, stop, kind in best_segments(segments[passage], self.transitions)
-            ]
-            for passage in range(len(passages))
-        ]
+        floor, tokens_before = -2 * self.transitions.max(initial=0), 0
+        all_parts = (part for numbered in enumerate(texts) for part in _parts(*numbered))
+        while parts := list(islice(all_parts, _BATCH_PASSAGES)):
+            tokens = Passages([part.passage for part in parts])
+            own_from, own_to = np.array([(part.own.start, part.own.stop) for part in parts])[tokens.owner].T
+            is_own = (own_from <= tokens.starts) & (tokens.starts < own_to)
+            numbers = tokens_before + running_total(is_own)
+            contenders = np.unique(self._contenders(tokens, floor), axis=1)
+            firsts, stops = contenders[:, is_own[contenders[0]]]
+            scores = self.scores(self.feature_rows(tokens.features_of(firsts, stops)))
+            for at, kind in zip(*np.nonzero(scores > floor), strict=True):
+                first, stop, part = firsts[at], stops[at], parts[tokens.owner[firsts[at]]]
+                shift = part.start - part.own.start
+                span = Span(self.kinds[kind], int(tokens.starts[first] + shift), int(tokens.ends[stop - 1] + shift))
+                yield numbers[first], numbers[first] + stop - first, kind, scores[at, kind], span, part.text_no
+            tokens_before = numbers[-1]
 
     def _contenders(self, tokens: Passages, floor: float) -> np.ndarray:
         """The `first` and `stop` of all possible entities, less those that provably score under `floor`.
@@ -196,21 +220,51 @@ class SpanModel:
         return np.hstack(found)
 
 
-def best_segments(segments: Sequence[tuple[int, int, int, float]], transitions: np.ndarray) -> list[tuple]:
-    """Viterbi over segments `(first, stop, kind, score)`: the disjoint `(first, stop, kind)` of highest total."""
-    starting = defaultdict(list)
+def best_segments(segments: Iterable[tuple], transitions: np.ndarray) -> list[tuple]:
+    """Viterbi over sorted segments that start with `(first, stop, kind, score)`: the disjoint ones of highest total.
+
+    A later way replaces an earlier only if it is better. So in a tie tokens stay outside, and else the
+    entity that ends first wins, then the longer one, then the lower kind.
+    """
+    # A path is its total, its last segment and the path before. `outside` is the best one that is past its end.
+    outside, ending, total_of = (0.0, None, None), defaultdict(dict), itemgetter(0)
+
+    def after_ends_before(position: float) -> tuple:
+        passed = (path for stop in sorted(ending) if stop < position for path in ending.pop(stop).values())
+        return max([outside, *passed], key=total_of)
+
     for segment in segments:
-        starting[segment[0]].append(segment)
-    # A path is its total and its segments. `outside` is the best one that has left its last entity behind.
-    outside, ending = (0.0, ()), defaultdict(dict)
-    for position in sorted({bound for segment in segments for bound in segment[:2]}):
-        for first, stop, kind, score in starting[position]:
-            adjoining = [(total + transitions[last, kind], path) for last, (total, path) in ending[first].items()]
-            total, path = max([outside, *adjoining])
-            extended = (total + score, (*path, (first, stop, kind)))
-            ending[stop][kind] = max(ending[stop].get(kind, extended), extended)
-        outside = max([outside, *ending.pop(position, {}).values()])
-    return list(outside[1])
+        first, stop, kind, score = segment[:4]
+        outside = after_ends_before(first)
+        adjoining = [(path[0] + transitions[last, kind], path) for last, path in ending[first].items()]
+        total, before = max([(outside[0], outside), *adjoining], key=total_of)
+        extended = (total + score, segment, before)
+        ending[stop][kind] = max(ending[stop].get(kind, extended), extended, key=total_of)
+
+    chosen, (_, segment, before) = [], after_ends_before(np.inf)
+    while segment:
+        chosen.append(segment)
+        _, segment, before = before
+    return chosen[::-1]
+
+
+def _parts(text_no: int, text: str) -> Iterator[_Part]:
+    """Cut between tokens. After each part follow the tokens of a longest entity, and the two that its features see."""
+    start, lead = 0, ""
+    while start < len(text):
+        ends = [token.end() for token in islice(_TOKEN.finditer(text, start + PART_CHARS), MAX_ENTITY_TOKENS + 2)]
+        stop, seen_to = (ends[0], ends[-1]) if ends else (len(text), len(text))
+        own = range(len(lead), len(lead) + stop - start)
+        yield _Part(text_no, start, own, lead + text[start:seen_to])
+        start, lead = stop, _left_context(lead + text[start:stop]) if stop < len(text) else ""
+
+
+def _left_context(before: str) -> str:
+    """All that features see of a text that ends with a token: its last two tokens, and two words however far back."""
+    backwards = before[::-1]
+    *_, second_last = islice(_TOKEN.finditer(backwards), 2)
+    words = (word[0] for word in islice(_WORD.finditer(backwards, second_last.end()), 2))
+    return " ".join([backwards[: second_last.end()], *words])[::-1]
 
 
 def train_span_model(examples: Sequence[tuple[str, Sequence[Span]]]) -> SpanModel:
@@ -294,6 +348,7 @@ def _describe_all(tokens: Sequence[str]) -> np.ndarray:
 
     is_title = each(str.istitle)
     is_plain = each(str.isalpha) & (each(str.islower) | is_title) & (each(len, int) < _KEY_LENGTH)
+    is_plain &= ~each(GIVEN_NAMES.__contains__)
     traits = np.array([_describe("a"), _describe("Aa")], np.uint64).take(is_title, axis=0)
     traits[:, 0] = np.fromiter(map(zlib.crc32, map(str.encode, map(str.lower, tokens))), np.uint64, len(tokens))
     for at in np.flatnonzero(~is_plain):
@@ -314,6 +369,8 @@ def _describe(token: str) -> _Traits:
         word = shape = outline = token
     if len(token) >= _KEY_LENGTH and token.isupper():
         word = token[:4]
+    if token in GIVEN_NAMES:
+        word = shape = "<given name>"
     hashes = [zlib.crc32(text.encode()) for text in (word, shape, outline, "" if token.isalnum() else token)]
     digits, is_word = sum(map(str.isdigit, token)), token.isalnum()
     return _Traits(*hashes, digits, outline == "a", token == "\n", is_word or token in "(+", is_word)
