@@ -16,15 +16,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.llm.batches import CHUNK_BYTES, annotate, running_total, share, string_bytes
 from feeworth.llm.corpus import lookup_join, stored, whole_text
+from feeworth.operators.ranking import with_position
 
 ORDER = 3
 MAX_ORDER = 6
-MAX_GRAMS = 1_000_000
+MAX_EXAMPLES = 10_000
 UNDETERMINED = "und"
 
 # No UTF-8 text holds this byte, so it can stand for the context before a text's start.
@@ -34,20 +35,17 @@ _PARTS_PER_BIT = 1 << 24
 
 
 class ContextTree:
-    """One language's counts. Every suffix of a counted gram must be counted too.
+    """One language's counts. Every suffix of a counted gram must be counted too."""
 
-    `dropped` has, for each gram, the counts and escapes of the grams pruned from its context. They go to the escape.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, dropped: np.ndarray, order: int):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
         by_gram = np.argsort(grams)
         self.order, self.grams, self.counts = order, grams[by_gram], counts[by_gram]
         self.contexts, firsts, symbols = np.unique(self.grams >> 8, return_index=True, return_counts=True)
         context_bytes = np.searchsorted(1 << 8 * np.arange(2, order + 2), self.grams, side="right")
         in_shorter = _find(self.grams, self.counts, _suffix(self.grams, context_bytes))
-        # Per context: its count, its distinct bytes, what those count in the next shorter context, and what it lost.
+        # Per context: its count, its distinct bytes, and what those count in the next shorter context.
         totals, in_shorter = np.add.reduceat(self.counts, firsts), np.add.reduceat(in_shorter, firsts)
-        self.statistics = np.stack([totals, symbols, in_shorter, dropped[by_gram][firsts]])
+        self.statistics = np.stack([totals, symbols, in_shorter])
 
     def code_lengths(self, windows: np.ndarray) -> np.ndarray:
         """Bits for the last byte of each window of `order` + 1 bytes. Bytes that an escape rules out are excluded."""
@@ -56,8 +54,8 @@ class ContextTree:
         for length in range(self.order + 1, 0, -1):
             grams = _suffix(windows[pending], length)
             count = _find(self.grams, self.counts, grams)
-            total, symbols, in_shorter, dropped = _find(self.contexts, self.statistics, grams >> 8)
-            escapes, escaped = symbols - excluded_symbols + dropped, count == 0
+            total, symbols, in_shorter = _find(self.contexts, self.statistics, grams >> 8)
+            escapes, escaped = symbols - excluded_symbols, count == 0
             # A context that offers no further byte is passed at no cost.
             weight, mass = np.where(escaped, escapes, count), total - excluded_count + escapes
             bits[pending] += np.log2(np.maximum(mass, 1) / np.maximum(weight, 1))
@@ -87,26 +85,23 @@ class LanguageModel:
         return parts / _PARTS_PER_BIT
 
 
-def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
-    """Count contexts of up to `order` bytes over every text that has a `lang`; repeated rows count each time.
+def fit_languages(docs: DataFrame, order: int = ORDER, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
+    """Count contexts of up to `order` bytes in the whole texts of at most `max_examples` rows of each `lang`.
 
-    The model is sent to every executor, so it holds at most `max_grams` grams of each length. Only
-    if there are more do those with the smallest share of their language's bytes go. Their bytes are
-    then coded through the escape, which takes over their weight in the context.
+    They are picked by the hash of their text, and a repeated text counts once, so that a much-copied page
+    cannot stand for its language. The model keeps every gram of those texts with its exact count.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}.")
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    counted = labelled.mapInArrow(lambda batches: _count_windows(batches, order), "lang STRING, bytes BIGINT, n BIGINT")
-    windows = stored(counted.groupBy("lang", "bytes").agg(F.sum("n").alias("n")))
+    examples = _examples(docs, max_examples)
+    counted = examples.mapInArrow(lambda batches: _count_windows(batches, order), "lang STRING, bytes BIGINT, n BIGINT")
+    windows = counted.groupBy("lang", "bytes").agg(F.sum("n").alias("n"))
 
     markers = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = F.array(*[F.col("bytes").bitwiseAND(marker - 1).bitwiseOR(marker) for marker in markers])
     grams = windows.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # Every gram is a suffix of a window, so no length has more grams than there are windows.
-    kept = grams.withColumn("dropped", F.lit(0)) if windows.count() <= max_grams else _pruned(grams, windows, max_grams)
-    languages = kept.select("lang", "gram", "n", "dropped").toArrow().to_pandas().groupby("lang")
-    trees = {name: ContextTree(*rows[["gram", "n", "dropped"]].to_numpy().T, order) for name, rows in languages}
+    languages = grams.toArrow().to_pandas().groupby("lang")
+    trees = {name: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy(), order) for name, rows in languages}
     return LanguageModel(order, trees)
 
 
@@ -123,15 +118,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, lambda texts: _predict(texts, shared.value), schema)
 
 
-def _pruned(grams: DataFrame, windows: DataFrame, max_grams: int) -> DataFrame:
-    """The grams above the lowest share that keeps the bound. One share for all lengths keeps every gram's suffixes."""
-    sizes = stored(windows.groupBy("lang").agg(F.sum("n").alias("size")))
-    shares = stored(lookup_join(grams, sizes, "lang", spread_by="gram").withColumn("share", F.col("n") / F.col("size")))
-    levels = shares.groupBy(F.length(F.bin("gram")).alias("bits"), "share").count()
-    as_common = F.sum("count").over(Window.partitionBy("bits").orderBy(F.desc("share")))
-    too_rare = levels.withColumn("grams", as_common).where(F.col("grams") > max_grams).agg(F.max("share")).first()[0]
-    stays, context = F.col("share") > too_rare, Window.partitionBy("lang", F.shiftright("gram", 8))
-    return shares.withColumn("dropped", F.sum(F.when(stays, 0).otherwise(F.col("n") + 1)).over(context)).where(stays)
+def _examples(docs: DataFrame, max_examples: int) -> DataFrame:
+    """Only hashes are ranked, and only the chosen texts are shuffled."""
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    lowest = with_position(drawn.select("lang", "draw").distinct(), ["draw"], by=["lang"])
+    limits = lowest.where(F.col("position") <= max_examples).groupBy("lang").agg(F.max("draw").alias("last_draw"))
+    chosen = lookup_join(drawn, stored(limits), "lang", spread_by="draw").where("draw <= last_draw")
+    return chosen.dropDuplicates(["draw", "lang"]).select("lang", "text")
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> list:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -56,26 +57,19 @@ def test_code_lengths_are_exact_also_across_blocks(model, monkeypatch):
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected, atol=1e-4)
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(labelled):
-    pruned = fit_languages(labelled, max_grams=600)
-    assert sum((tree.grams >= 1 << 32).sum() for tree in pruned.trees.values()) <= 600
+def test_the_model_is_a_distribution_in_every_context(model):
     for context in (b"\xff\xff\xff", b"ing", b" th", b"zzz"):
         windows = (int.from_bytes(context) << 8) + np.arange(256)
-        for tree in pruned.trees.values():
+        for tree in model.trees.values():
             assert np.exp2(-tree.code_lengths(windows)).sum() == pytest.approx(1)
 
 
-def test_a_model_that_just_fits_its_bound_keeps_every_gram(labelled, model):
-    longest = sum(int((tree.grams >= 1 << 32).sum()) for tree in model.trees.values())
-    texts, fitting = pa.array([text for _, text in TRAINING]), fit_languages(labelled, max_grams=longest)
-    np.testing.assert_array_equal(fitting.code_lengths(texts), model.code_lengths(texts))
-
-
-def test_pruning_leaves_the_cost_of_the_grams_that_stay(labelled, model):
-    for name, tree in fit_languages(labelled, max_grams=600).trees.items():
-        windows = tree.grams[tree.grams >= 1 << 32] - (1 << 32)
-        assert len(windows) and len(tree.grams) < len(model.trees[name].grams)
-        np.testing.assert_allclose(tree.code_lengths(windows), model.trees[name].code_lengths(windows))
+def test_a_bounded_fit_has_the_exact_counts_of_so_many_whole_texts_per_language(labelled):
+    worded = labelled.dropna()
+    bounded, text = fit_languages(worded.union(worded), max_examples=2), prose(9, 30) + prose(9, 30, "east")
+    for name, bits in zip(bounded.trees, bounded.code_lengths(pa.array([text]))[0], strict=True):
+        pairs = combinations([sample for lang, sample in TRAINING if lang == name], 2)
+        assert pytest.approx(bits, abs=1e-4) in [plain_code_length(pair, text, bounded.order) for pair in pairs]
 
 
 def test_held_out_texts_get_their_language_from_the_whole_text(spark, model):
