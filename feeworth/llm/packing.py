@@ -28,7 +28,6 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 SLACK_TOKENS = 4
 DOCS_PER_LANE = 8192
-MAX_OPEN_WINDOWS = 4096
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 _PIECES_PER_BATCH = 1024
@@ -71,8 +70,6 @@ class SumOfSquaresPacker:
         for document in documents:
             for begin in range(0, document.length, self.capacity):
                 yield from self._place(document.part(begin, begin + self.capacity))
-            if self.windows_at_level.sum() > MAX_OPEN_WINDOWS:
-                yield from self._drain()
         yield from self._drain()
 
     def _place(self, piece: Piece) -> Iterator[list[Piece]]:
@@ -119,7 +116,8 @@ def pack_documents(
 
     A document is its text's ids and then `end_id`, and each id lies in exactly one piece. Documents
     are dealt by hash to lanes, each packed online. That one shuffle mixes the sources, and makes
-    the sequences independent of files, cluster size and retries.
+    the sequences independent of files, cluster size and retries. A lane has at most one open window
+    per document, and only when it ends are those topped up from one another.
 
     A null or empty text is `end_id` alone, and a very long one fills as many sequences as it needs.
     Repeated rows and rows with a null id are packed like any other, and a much repeated one is spread

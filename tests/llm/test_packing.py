@@ -72,18 +72,10 @@ def test_few_documents_are_cut_and_little_is_padded():
     assert sum(map(len, windows)) - len(lengths) < len(windows) / 4
 
 
-def test_open_windows_stay_bounded_when_nothing_fits_together(monkeypatch):
-    monkeypatch.setattr(packing, "MAX_OPEN_WINDOWS", 10)
-    packer, tokens = SumOfSquaresPacker(10, 0), 0
-
-    def arrivals():
-        for doc_id in range(100):
-            assert packer.windows_at_level.sum() <= 10
-            yield Piece(doc_id, 0, 7, bytes(28))
-
-    for window in packer.pack(arrivals()):
-        tokens += sum(piece.length for piece in window)
-    assert tokens == 700
+def test_the_rule_holds_for_a_whole_lane_however_many_windows_are_open():
+    lengths = [7] * (packing.DOCS_PER_LANE * 3 // 4) + [3] * (packing.DOCS_PER_LANE * 3 // 4)
+    windows = SumOfSquaresPacker(10, 0).pack(Piece(at, 0, n, bytes(4 * n)) for at, n in enumerate(lengths))
+    assert [[piece.length for piece in window] for window in windows] == [[7, 3]] * (len(lengths) // 2)
 
 
 def test_pieces_rebuild_every_document_and_every_sequence(spark, scattered):
