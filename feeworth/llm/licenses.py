@@ -1,7 +1,7 @@
 """Recognises licences by the digest of their canonical text. Everything here is a built-in Spark expression.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation,
-comment marks, list numbers, copyright lines, the holder named in a BSD licence and variant spellings,
+comment marks, list numbers, copyright claims, the holder named in a BSD licence and variant spellings,
 and nothing else. So a copy of a licence matches in another layout, and one with a changed word does not.
 """
 
@@ -46,27 +46,50 @@ COPYRIGHT_PROSE = """and are disclaimer doctrines holder holders holdership if i
     notices of on or permission resulting statement to treaty""".split() + ["the +library", "the +software"]
 # Words after which a number is a cross-reference, even if wrapping has moved it to the start of a line.
 REFERRING_WORDS = ["exhibit", "paragraph", "section", "version"]
-
+# How licences begin, and words whose full stop ends no sentence. They tell where a claim ends within a line.
+OPENINGS = [
+    "distributed under",
+    "everyone is permitted",
+    "licensed under",
+    "permission is",
+    "permission to",
+    "redistribution and use",
+    "released under",
+    "spdx-license",
+    "this is free",
+    "this program",
+    "this software",
+    "this source code",
+    "this work",
+]
+ABBREVIATIONS = "al bros co corp dr esq inc jr llc ltd mr mrs ms prof pty sr st univ".split()
+LINE_ENDS = ["\r\n", "\r", "\x85", "\u2028", "\u2029"]
+
+# Each pattern gives up where another try could start, so the time is linear in any text.
 _INDENT = r"[^\p{L}\p{N}\n©(]*+"
-_CLAIM = rf"(?:©|\(c\) *\d|copyright +(?!(?:{'|'.join(COPYRIGHT_PROSE)})\b|the *$)\S)"
+_MARKS = r"[^\p{L}\p{N}\n]*+"
 # A claim that only ends the sentence of the line above, as in "Portions ... are", is part of the wording.
-COPYRIGHT_LINE = rf"(?m)^(?<! are\r?\n){_INDENT}{_CLAIM}" + r".*(?:\r?\n[^\p{L}\p{N}\n]*all rights reserved\W*?$)?"
+_LINE_CLAIM = rf"^(?<! are\n){_INDENT}(?:©|\(c\) *\d|copyright ++(?!(?:{'|'.join(COPYRIGHT_PROSE)})\b|the *$)\S)"
+_DATED_CLAIM = r"copyright ++(?:\(c\)|©)? *+\d{4}"
+_SENTENCE_END = rf"\.(?<![ .]\w\.)(?<! (?:{'|'.join(ABBREVIATIONS)})\.)(?= ++\p{{L}}++ ++\p{{L}})"
+_CLAIM_END = rf"$|{_SENTENCE_END}| (?={'|'.join(OPENINGS)})"
+COPYRIGHT_CLAIM = rf"(?m)(?:{_LINE_CLAIM}|{_DATED_CLAIM}).*?(?:{_CLAIM_END})(?:{_MARKS}\n?{_MARKS}all rights reserved)?"
 _NUMBER = r"(?:\d{1,2}|[a-z])"
-_NOT_REFERRED_TO = rf"(?<!(?:{'|'.join(REFERRING_WORDS)})[ \r]{{0,2}}\n)"
+_NOT_REFERRED_TO = rf"(?<!(?:{'|'.join(REFERRING_WORDS)}) {{0,2}}\n)"
 # A number before a bracket is ignored anywhere, since wrapping decides whether it starts a line. "v. 2" is a version.
 LIST_NUMBER = (
     rf"(?m)^(?={_INDENT}\(?{_NUMBER}\. +\S){_NOT_REFERRED_TO}{_INDENT}\(?(?!v\. +\d){_NUMBER}"
     rf"|(?:^|[( \t]){_NUMBER}\)"
 )
-NAMED_HOLDER = r"neither\W++the\W++name\W++of\b(?s:.{1,120}?)\bnor\b"
+NAMED_HOLDER = r"neither\W++the\W++name\W++of\b(?>(?s:.+?)(?:\Wnor\b|neither|may\W++be\W++used))(?<=nor)"
 
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form with its line breaks still in place. Without them it is what gets hashed."""
     text = F.lower(text)
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
+    for variant, standard in (dict.fromkeys(LINE_ENDS, "\n") | EQUIVALENT_SPELLINGS).items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    text = F.regexp_replace(text, f"{COPYRIGHT_LINE}|{LIST_NUMBER}|{NAMED_HOLDER}", "")
+    text = F.regexp_replace(text, f"{COPYRIGHT_CLAIM}|{LIST_NUMBER}|{NAMED_HOLDER}", "")
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
 import textwrap
+import time
 from pathlib import Path
 
 import pytest
 
 from feeworth.llm import license_texts
-from feeworth.llm.licenses import builtin_licenses, license_digests, read_licenses, scan_licenses
+from feeworth.llm.licenses import EQUIVALENT_SPELLINGS, builtin_licenses, license_digests, read_licenses, scan_licenses
 from tests.llm.texts import by_id, documents, prose
 
 # The holders in these copyright lines are made up for the test.
@@ -80,9 +83,9 @@ def test_a_bsd_licence_may_name_its_holder(spark):
     bsd = license_texts.WORDINGS["BSD-3-Clause"][0]
     # The holder is made up for the test.
     named = bsd.replace("name of the copyright holder nor", "name\n * of Norwood Example & Sons,\n * Inc. nor")
-    texts = [named, named.replace("without specific prior", "without")]
+    texts = [named, named.replace("Sons", "Sons and Daughters " * 5_000), named.replace("specific prior", "")]
     assert named != bsd
-    assert [row.license for row in by_id(scan_licenses(documents(spark, texts)))] == ["BSD-3-Clause", None]
+    assert [row.license for row in by_id(scan_licenses(documents(spark, texts)))] == [*["BSD-3-Clause"] * 2, None]
 
 
 @pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no copies of the long licences.")
@@ -111,3 +114,44 @@ def test_a_reference_wrapped_to_the_start_of_a_line_is_no_list_number(spark):
     texts = [sentence.format(gap) for sentence in sentences for gap in (" ", "\n", "\r\n * ")]
     digests = [row.canonical_sha256 for row in by_id(scan_licenses(documents(spark, texts)))]
     assert [digests.index(digest) for digest in digests] == [0, 0, 0, 3, 3, 3, 6, 6, 6]
+
+
+def test_a_claim_does_not_take_the_rest_of_its_line_with_it(spark):
+    mit = " ".join(license_texts.MIT.split())
+    claims = ["Copyright (c) 2020 Foo.", "© Foo, Inc.", "MIT License Copyright 2020 J. Q. Foo. All rights reserved."]
+    texts = [f"{claim} {mit}" for claim in claims]
+    texts += ["Copyright 2020 Foo Ltd. and others. Some news today.", "some news today"]
+    *licensed, claimed, plain = by_id(scan_licenses(documents(spark, texts)))
+    assert [row.license for row in licensed] == ["MIT"] * 3
+    assert claimed.canonical_sha256 == plain.canonical_sha256
+
+
+def test_a_megabyte_of_any_line_end_or_half_finished_pattern_takes_seconds(spark):
+    pieces = ["\r", "\x85", "\u2028", "\u2029", "\n", " ", "neither the name of x ", "copyright 2020 ", ". ", "\u0301"]
+    docs = documents(spark, ["© " + piece * (1_000_000 // len(piece)) for piece in pieces])
+    started = time.monotonic()
+    assert [row.license for row in scan_licenses(docs).collect()] == [None] * len(pieces)
+    assert time.monotonic() - started < 60
+
+
+def test_digests_equal_those_of_a_plain_line_by_line_canonical_form(spark):
+    def plain_digest(lines: list[str]) -> str:
+        letters = ""
+        for line in lines:
+            words = line.lower().lstrip(" #*/").split()
+            if words[:2] != ["copyright", "2020"]:
+                text = " ".join(words[1:] if words[0] in ("1.", "12.", "(b)", "c)") else words)
+                for variant, standard in EQUIVALENT_SPELLINGS.items():
+                    text = text.replace(variant, standard)
+                letters += "".join(filter(str.isalnum, text))
+        return hashlib.sha256(letters.encode()).hexdigest()
+
+    chance, words = random.Random(0), [*prose(0, 9).split(), "Licence,", "&", "OWNER", "Élan", "(see", "it)", "42", "—"]
+    leads = ["", "", "1. ", "12. ", "(b) ", "c) ", "Copyright 2020 ", "copyright holder "]
+
+    def line() -> str:
+        return chance.choice(["", "  ", "# ", " * "]) + chance.choice(leads) + " ".join(chance.choices(words, k=5))
+
+    samples = [[line() for _ in range(chance.randint(0, 8))] for _ in range(200)]
+    docs = documents(spark, [chance.choice(["\n", "\r\n", "\r", "\u2028"]).join(lines) for lines in samples])
+    assert [row.canonical_sha256 for row in by_id(scan_licenses(docs))] == list(map(plain_digest, samples))
