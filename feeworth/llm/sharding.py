@@ -72,9 +72,10 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     """
     directory = build_directory(docs, max_bytes)
     assigned = _assign(docs, directory, max_bytes)
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    in_order.write.partitionBy("shard").parquet(path, compression="zstd")
     entries = reduce(DataFrame.union, [level.entries for level in directory])
+    shards = entries.select("entry.*").distinct().agg(F.sum(F.ceil(F.col("bytes") / max_bytes))).first()[0]
+    in_order = assigned.repartition(shards or 1, "shard").sortWithinPartitions("shard", "doc_id")
+    in_order.write.partitionBy("shard").parquet(path, compression="zstd")
     listing = entries.select(_prefix("slot").alias("prefix"), _shard_name("entry.bucket").alias("shard"))
     listing.write.csv(f"{path}/{DIRECTORY_FOLDER}", header=True)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
