@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feeworth.llm import decontamination, language, licenses, packing, personal_data, quality, sharding, simhash
 from feeworth.llm.corpus import TABLES
+from feeworth.llm.manifest import build_manifest, verify_documents
+from feeworth.llm.minhash import similar_groups
 from feeworth.llm.queries import default_tokenizer
 from feeworth.llm.substrings import remove_repeats
 from feeworth.llm.toxicity import score_toxicity
@@ -28,7 +32,7 @@ ROWS = [
     (None, None, None, None, None),
 ]
 CLASHING = """doc digest hash slot entry row found page shard Score lang_pred fingerprint bucket first count anchor
-    shared start words lines group kept license spans lane turn ids toxic n_words salt a.b""".split()
+    shared start words lines group kept license spans lane turn ids toxic n_words salt a.b node size leaf""".split()
 
 OPERATORS = {
     "sharding": lambda docs: sharding.assign_shards(docs, 1000),
@@ -43,6 +47,24 @@ OPERATORS = {
     "simhash": simhash.near_duplicate_groups,
     "substrings": remove_repeats,
     "licenses": licenses.scan_licenses,
+    "minhash": similar_groups,
+    "manifest": lambda docs: verify_documents(build_manifest(docs), docs),
+}
+
+# What each operator's description promises: an expression, and its value for each of ROWS. "..." stands for any.
+STATED = {
+    "sharding": ("doc_bytes", [len((text or "").encode()) + 8 for _, text, *_ in ROWS]),
+    "language": ("lang_pred = 'und' AND score = 0", [True] * 3 + [False] * 6 + [True]),
+    "packing": ("doc_tokens = 1", [True, True, ...] + [False] * 6 + [True]),
+    "decontamination": ("contaminated", [False] * 3 + [True] * 3 + [False, False, True, False]),
+    "quality": ("kept", [False] * 3 + [True] * 3 + [False, False, ..., False]),
+    "personal_data": ("size(spans)", [0] * 10),
+    "toxicity": ("n_tokens", [0, 0, 0, 60, 60, 60, 1, 481_000, 60, 0]),
+    "simhash": ("component_id", [1, 1, 1, 4, 4, 4, -5, 6, None, 1]),
+    "substrings": ("n_words", [0, 0, 0, 60, 60, 60, 4, 481_000, 60, 0]),
+    "licenses": (f"canonical_sha256 = '{hashlib.sha256().hexdigest()}'", [True] * 3 + [False] * 6 + [True]),
+    "minhash": ("component_id", [1, 2, 3, 4, 4, 4, -5, 6, None, None]),
+    "manifest": ("verified", [True] * 10),
 }
 
 
@@ -58,10 +80,12 @@ def ids_in(result) -> list:
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_row_gets_a_result(awkward, name):
-    expected = awkward.distinct() if name == "licenses" else awkward
+def test_every_row_gets_its_stated_result(awkward, name):
+    expected, (expression, values) = awkward.distinct() if name == "licenses" else awkward, STATED[name]
     result = OPERATORS[name](awkward)
-    assert ids_in(result) == ids_in(expected)
+    found = rows_of(result.selectExpr("doc_id", f"{expression} AS value"))
+    assert sorted((doc_id for doc_id, _ in found), key=str) == ids_in(expected)
+    assert {(row[0], value) for row, value in zip(ROWS, values, strict=True) if value is not ...} <= set(found)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
 
 

@@ -6,6 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from feeworth.llm import quality
 from feeworth.llm.corpus import TABLES, WORD
 from feeworth.llm.quality import adaptive_thresholds, drop_low_quality, measure_texts, quality_verdicts, sketch_signals
 from tests.helpers import frame, rows_of
@@ -60,3 +65,30 @@ def test_sketches_of_two_batches_merge_into_those_of_the_whole(spark):
     odd, even = (sketch_signals(measured.where(f"doc.doc_id % 2 = {half}")) for half in (1, 0))
     merged, whole = (adaptive_thresholds(sketches) for sketches in (odd.union(even), sketch_signals(measured)))
     assert dict(merged.collect()) == dict(whole.collect())
+
+
+def test_fences_and_verdicts_agree_with_exact_quantiles(spark):
+    chance = random.Random(1)
+    shares = [chance.betavariate(2, 12) for _ in range(300)] + [0.6, 0.75, 0.9, 0.99]
+    texts = ["".join(x.upper() if chance.random() < p else x for x in prose(at, 70)) for at, p in enumerate(shares)]
+    ratios = np.array([sum(map(str.isupper, text)) / len(text.replace(" ", "")) for text in texts])
+    median, high = np.quantile(ratios, [0.5, 0.85], method="inverted_cdf")
+    fence, error = high + 4 * (high - median), 0.01 * (5 * high + 4 * median)
+
+    docs = documents(spark, texts)
+    fences = adaptive_thresholds(sketch_signals(measure_texts(docs))).first().fences
+    assert fences["capitals"].high == pytest.approx(fence, abs=error)
+    kept = np.array([kept for _, kept in rows_of(quality_verdicts(docs), "doc.doc_id", "kept")])
+    assert kept[ratios < fence - error].all() and not kept[ratios > fence + error].any() and not kept.all()
+
+
+def test_a_value_on_a_fence_passes(spark, monkeypatch):
+    def fixed_fences(sketches, min_docs):
+        highs = {name: 0.25 if name == "capitals" else 99 for name in quality.SIGNALS}
+        fences = ", ".join(f"'{name}', struct(0D AS low, {high}D AS high)" for name, high in highs.items())
+        return sketches.select("group").distinct().withColumn("fences", F.expr(f"map({fences})"))
+
+    monkeypatch.setattr(quality, "adaptive_thresholds", fixed_fences)
+    on_fence = " ".join(f"A{at:03}" for at in range(60))
+    verdicts = quality_verdicts(documents(spark, [on_fence, on_fence + " B"]))
+    assert rows_of(verdicts, "doc.doc_id", "kept") == [(0, True), (1, False)]
