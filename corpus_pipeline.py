@@ -2,7 +2,9 @@
 
 Every stage but the last returns the columns that it was given, extra ones included. A null or
 empty text is not toxic, leaks nothing and holds no personal data; all such texts are copies of one
-another. Of repeated rows one survives the second stage. An empty table passes through every stage.
+another. Very long texts are read whole by every stage, and packed over as many sequences as they need.
+Ties go as each operator states: a toxicity score right at the limit is rejected, the smallest id of
+a group of copies stays, and so does one of repeated rows. An empty table passes through every stage.
 """
 
 from __future__ import annotations
