@@ -17,6 +17,7 @@ from feeworth import jobs, plans, streaming
 from feeworth.assumptions import Assumptions
 from feeworth.errors import InputError
 from feeworth.jobs.datasets import SOURCES
+from feeworth.jobs.supplied import REPORTED_MODELS
 from feeworth.session import build_session
 from feeworth.workspace import Workspace
 
@@ -30,7 +31,10 @@ OPTIONS = {
     "settings": {"type": json.loads, "help": "JSON object of Spark ML parameters to override"},
     "assumptions": {"type": json.loads, "help": f"JSON object of any of {ASSUMED}"},
     "scenarios": {"type": json.loads, "help": "JSON object of scenario names, each with its assumptions"},
-    "dataset": {"choices": SOURCES, "help": "which of the output folder's model datasets to use"},
+    "dataset": {"help": f"the path of a dataset CSV, or one of the output folder's: {', '.join(SOURCES)}"},
+    "prices_dir": {"help": "price files, or a price table that another job wrote, in place of the nav_feed input"},
+    "date_layouts": {"type": json.loads, "help": "JSON list of date layouts, or object of them by input or path"},
+    "report_on": {"choices": REPORTED_MODELS, "help": "the boosted model to explain and backtest"},
     "max_training_rows": {"type": int, "help": "fit on a sample of at most this many rows; all by default"},
     "order": {"nargs": "+", "help": "columns by which rows are ordered before the 80/20 split"},
     "batches": {"type": int, "help": "number of spans of publication time"},
@@ -88,7 +92,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except InputError as error:
         raise SystemExit(f"feeworth: {error}") from error
     for output in Workspace(spark, arguments.input, arguments.output).outputs():
-        for version in output.live():
-            print("current", version.path)
+        print("current", output.current().path)
         for path in output.superseded() if arguments.superseded else []:
             print("superseded", path)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth.assumptions import Assumptions, Overrides
+from feeworth.functions.dates import DateLayouts, Stated
 from feeworth.ml.trees import Tree, load_trees
 from feeworth.operators import features, indexes, prices, twins
 from feeworth.operators.metrics import has_outcome, has_score
@@ -17,24 +19,46 @@ from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.universe import select_universe
 from feeworth.session import materialize
 from feeworth.sources.index_csv import accepted_quotes, inspect_files
-from feeworth.sources.inputs import has_input, read_input
+from feeworth.sources.inputs import has_input, input_path, read_input_at, stated_layouts
+from feeworth.sources.versions import resolve
 
 
 class FundData:
-    """Entry point for analyses: `FundData(spark, folder).dataset()` is the labelled quarterly table."""
-
-    def __init__(self, spark: SparkSession, input_dir: str, assumptions: Overrides | None = None):
+    """Entry point for analyses: `FundData(spark, folder).dataset()` is the labelled quarterly table.
+
+    `prices_dir` stands in for the folder's `nav_feed`, and `date_layouts` for its `date_layouts.json`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        assumptions: Overrides | None = None,
+        prices_dir: str | None = None,
+        date_layouts: Stated | None = None,
+    ):
         self.spark = spark
         self.input_dir = input_dir
         self.assumptions = Assumptions.of(assumptions)
+        self._elsewhere = {"nav_feed": resolve(spark, prices_dir)} if prices_dir else {}
+        self._stated = date_layouts
+
+    @cached_property
+    def date_layouts(self) -> DateLayouts:
+        """How the CSV inputs may write their dates."""
+        return stated_layouts(self.spark, self.input_dir) if self._stated is None else DateLayouts.of(self._stated)
 
     def has(self, name: str) -> bool:
         """Whether the named input is there."""
-        return has_input(self.spark, self.input_dir, name)
+        return name in self._elsewhere or has_input(self.spark, self.input_dir, name)
+
+    def location(self, name: str) -> str:
+        """Where the named input lies."""
+        return self._elsewhere.get(name) or input_path(self.spark, self.input_dir, name)
 
     def read(self, name: str) -> DataFrame:
         """An input as delivered; see `schemas.INPUTS` for the names."""
-        return read_input(self.spark, self.input_dir, name)
+        return read_input_at(self.spark, self.location(name), name, self.date_layouts)
 
     def universe(self) -> DataFrame:
         """Equity growth schemes whose fund has at least two plans."""

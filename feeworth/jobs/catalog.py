@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +14,18 @@ from feeworth.operators.ranking import preview
 from feeworth.operators.universe import (
     first_listings,
     merge_schemes,
+    select_and_count,
     select_universe,
-    selection_funnel,
     universe_changes,
 )
-from feeworth.session import materialize
-from feeworth.sources.catalog_json import PAGE_ORDER, catalog_entries, require_valid_pages
-from feeworth.sources.tables import KeyedTable, Table
+from feeworth.sources.catalog_json import PAGE_ORDER, catalog_entries
+from feeworth.sources.partitioned import BY_SCHEME, Layout
+from feeworth.sources.tables import Table
 from feeworth.workspace import Workspace
 
 UNIVERSE_TABLE = "universe"
-SCHEMES = "schemecode BIGINT, schemename STRING, isin STRING"
+SCHEMES = Layout("schemes", "schemecode BIGINT, schemename STRING, isin STRING", ["schemecode"], BY_SCHEME)
+SCHEME_CHANGES = Layout("changes", f"{SCHEMES.schema}, change_type STRING, previous_name STRING")
 
 
 def universe_table(workspace: Workspace) -> Table:
@@ -31,11 +34,11 @@ def universe_table(workspace: Workspace) -> Table:
 
 
 def _write_universe(workspace: Workspace) -> None:
-    catalog = workspace.read("scheme_catalog")
-    universe = universe_table(workspace).replace(select_universe(catalog), "csv")
+    write = partial(universe_table(workspace).replace, file_format="csv")
+    universe, funnel = select_and_count(workspace.read("scheme_catalog"), write)
     houses = F.count_distinct(fund_house("schemename")).alias("fund_houses")
     workspace.report_all(
-        universe_funnel=selection_funnel(catalog),
+        universe_funnel=funnel,
         universe_size=universe.agg(F.count("*").alias("schemes"), houses),
         universe_preview=preview(universe, ["schemecode"]),
     )
@@ -63,18 +66,19 @@ def ingest_catalog_json(spark: SparkSession, input_dir: str, output_dir: str | N
 def upsert_scheme_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the downloaded catalogue into the stored scheme table, and return what it did to each scheme.
 
-    The first run fills the table from `scheme_catalog`. Only new and changed schemes are written.
+    The first run fills the table from `scheme_catalog`. Only partitions with a changed scheme are written.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    incoming = first_listings(_downloaded_listings(workspace).drop("extra_keys"), PAGE_ORDER)
-    schemes = KeyedTable(spark, workspace.path("schemes"), SCHEMES, ["schemecode"])
-    if not schemes.exists():
-        schemes.upsert(first_listings(workspace.read("scheme_catalog")), "initial")
-
-    download = workspace.fingerprint(["catalog_pages"])
-    changes = workspace.write("scheme_changes", merge_schemes(schemes.read(before_batch=download), incoming))
-    schemes.upsert(changes.where(F.col("change_type").isin("inserted", "updated")), download)
-    return changes
+    tables, download = workspace.tables("schemes"), workspace.fingerprint(["catalog_pages"])
+    if tables.current().tag != download:
+        incoming = first_listings(_downloaded_listings(workspace).drop("extra_keys"), PAGE_ORDER)
+        if tables.current().tag is None:
+            with tables.batch("initial") as batch:
+                batch.replace(SCHEMES, first_listings(workspace.read("scheme_catalog")))
+        with tables.batch(download) as batch:
+            batch.replace(SCHEME_CHANGES, merge_schemes(batch.read(SCHEMES), incoming))
+            batch.upsert(SCHEMES, batch.read(SCHEME_CHANGES).where(F.col("change_type").isin("inserted", "updated")))
+    return tables.current().read(SCHEME_CHANGES)
 
 
 def refresh_fund_universe(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +91,7 @@ def refresh_fund_universe(spark: SparkSession, input_dir: str, output_dir: str |
     workspace = Workspace(spark, input_dir, output_dir)
     table, download = universe_table(workspace), workspace.fingerprint(["catalog_pages"])
     if not table.is_tagged(download):
-        listings = materialize(_downloaded_listings(workspace).drop("extra_keys"))
+        listings = _downloaded_listings(workspace).drop("extra_keys")
         table.replace(select_universe(listings, PAGE_ORDER), "csv", download)
     accept_outputs(workspace, UNIVERSE_STAGE)
     changes = workspace.write("universe_changes", universe_changes(workspace.universe(), table.read()))
@@ -97,6 +101,4 @@ def refresh_fund_universe(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def _downloaded_listings(workspace: Workspace) -> DataFrame:
-    pages = workspace.read("catalog_pages")
-    require_valid_pages(pages)
-    return catalog_entries(pages)
+    return catalog_entries(workspace.read("catalog_pages"))

@@ -1,18 +1,24 @@
-"""The three ways to a model dataset, and the one place from which training and scoring jobs take theirs."""
+"""The ways to a model dataset, and the one place from which training and scoring jobs take theirs."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feeworth import schemas
 from feeworth.errors import InputError
 from feeworth.jobs.catalog import UNIVERSE_STAGE, universe_table
-from feeworth.jobs.feed import refresh_store, written_dataset
-from feeworth.jobs.histories import MASTER_STAGE, master_table
-from feeworth.jobs.stages import Stage, run_stages
+from feeworth.jobs.feed import DATASET, refresh_store, written_dataset
+from feeworth.jobs.histories import MASTER_STAGE, history_table, master_table
+from feeworth.jobs.stages import Stage, rebuild_changed_schemes, recorded_sources, run_stages
 from feeworth.operators.features import build_panel
 from feeworth.operators.prices import ENTRY_ORDER
+from feeworth.sources import files
+from feeworth.sources.dataset_csv import read_dataset_csv
 from feeworth.sources.tables import Table
+from feeworth.sources.versions import resolve
 from feeworth.workspace import Workspace
 
 # The datasets of `build_model_dataset`, `model_dataset_from_payloads` and `refresh_model_dataset`.
@@ -34,18 +40,36 @@ def data_stages(workspace: Workspace) -> list[Stage]:
 
 
 def current_dataset(workspace: Workspace, source: str = FEED, rebuild: bool = True) -> DataFrame:
-    """The written dataset of that source, never older than its inputs. `rebuild` is that of `written_dataset`."""
+    """The written dataset of one of the SOURCES, never older than its inputs, or that of the CSV at the path `source`.
+
+    `rebuild` is that of `written_dataset`.
+    """
     if source == FEED:
         return written_dataset(workspace, rebuild)
     if source == PAYLOADS:
         run_stages(workspace, data_stages(workspace))
         return universe_dataset(workspace).read()
     if source == REFRESHED:
-        return refresh_store(workspace).read()
-    raise InputError(f"There is no dataset {source!r}; choose from {', '.join(SOURCES)}.")
+        return refresh_store(workspace).read(DATASET)
+    if not files.exists(workspace.spark, source):
+        raise InputError(f"There is no dataset {source!r}; give the path of a CSV or choose from {', '.join(SOURCES)}.")
+    return supplied_dataset(workspace, source)
 
 
-def _write_dataset(workspace: Workspace) -> None:
-    panel = build_panel(master_table(workspace).read(), workspace.benchmark())
+def supplied_dataset(workspace: Workspace, path: str) -> DataFrame:
+    """A dataset CSV from anywhere. Its `line_no` orders the split into training and test rows, and breaks ties."""
+    return read_dataset_csv(workspace.spark, resolve(workspace.spark, path), workspace.date_layouts)
+
+
+def dataset_of_master(workspace: Workspace, master: DataFrame) -> DataFrame:
+    """The named dataset rows of some of the master table's schemes. Its buckets spare the prices a shuffle."""
     names = universe_table(workspace).read().select("schemecode", "schemename")
-    universe_dataset(workspace).replace(workspace.dataset(panel, ENTRY_ORDER).join(names, "schemecode"))
+    return workspace.dataset(build_panel(master, workspace.benchmark()), ENTRY_ORDER).join(names, "schemecode")
+
+
+def _write_dataset(workspace: Workspace) -> None:
+    shared = F.lit(workspace.fingerprint(["index_quotes"], workspace.assumptions.dataset_settings))
+    parsed = recorded_sources(workspace, history_table(workspace)).read()
+    sources, master = parsed.withColumn("digest", F.xxhash64("digest", shared)), master_table(workspace).read()
+    build = partial(dataset_of_master, workspace)
+    rebuild_changed_schemes(workspace, universe_dataset(workspace), sources, master, build)

@@ -1,34 +1,41 @@
-"""Jobs on the daily price feed: the model dataset, and keeping stored prices and features current."""
+"""Jobs on the daily price feed: the model dataset, and keeping a stored one current."""
 
 from __future__ import annotations
 
 import datetime
-import operator
-from functools import partial, reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth import schemas
 from feeworth.assumptions import Overrides
 from feeworth.errors import InputError
+from feeworth.functions.dates import Stated
 from feeworth.functions.periods import quarter_start, utc_day
 from feeworth.operators.balance import broadcast_if_small
-from feeworth.operators.changes import content_digest, label_changes, row_changes
+from feeworth.operators.changes import content_digest, label_changes, row_changes, same_labels
 from feeworth.operators.features import build_panel
 from feeworth.operators.labels import OVERALL, label_shares
-from feeworth.operators.prices import is_usable_record, latest_prices, price_changes, with_daily_return
+from feeworth.operators.prices import latest_prices, with_daily_return
 from feeworth.operators.ranking import preview
 from feeworth.schemas import DATASET_KEY
-from feeworth.session import run_together
-from feeworth.sources.arrivals import Arrivals
-from feeworth.sources.tables import AppendTable, KeyedTable, Table
+from feeworth.session import materialize
+from feeworth.sources.partitioned import BY_QUARTER, Layout, Snapshot
+from feeworth.sources.tables import Table
 from feeworth.workspace import Workspace
 
-FEED_BATCHES = 3
 DATASET_INPUTS = ("nav_feed", "index_quotes")
 
+DATASET_STORE = "dataset_store"
+DATASET = Layout("dataset", schemas.MODEL_DATASET, DATASET_KEY, BY_QUARTER)
+FEED_DIGESTS = Layout("feed_digests", "schemecode BIGINT, digest DECIMAL(38, 0)")
+# The rows that the last refresh inserted, altered or deleted.
+LAST_CHANGES = Layout(
+    "last_changes",
+    "schemecode BIGINT, quarter STRING, change_type STRING, old_label INT, new_label INT, "
+    "net_alpha DOUBLE, future_net_alpha DOUBLE",
+)
+
 
 def _dataset_table(workspace: Workspace) -> Table:
     return workspace.table("model_dataset", schemas.MODEL_DATASET)
@@ -52,150 +59,67 @@ def written_dataset(workspace: Workspace, rebuild: bool = True) -> DataFrame:
             f"The model dataset in {workspace.output_dir} was made from other input or assumptions; "
             "run build_model_dataset again."
         )
-    return table.replace(workspace.dataset(), tag=_dataset_origin(workspace))
+    return _write_dataset(workspace, "parquet")
+
+
+def _write_dataset(workspace: Workspace, file_format: str) -> DataFrame:
+    origin = _dataset_origin(workspace)
+    return _dataset_table(workspace).replace(workspace.dataset(), file_format, origin)
 
 
 def build_model_dataset(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, assumptions: Overrides | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    assumptions: Overrides | None = None,
+    prices_dir: str | None = None,
+    date_layouts: Stated | None = None,
 ) -> DataFrame:
     """Write each scheme's labelled quarterly risk and return features as CSV, and report the label shares."""
-    workspace = Workspace(spark, input_dir, output_dir, assumptions)
-    dataset = _dataset_table(workspace).replace(workspace.dataset(), "csv", _dataset_origin(workspace))
+    workspace = Workspace(spark, input_dir, output_dir, assumptions, prices_dir, date_layouts)
+    dataset = _write_dataset(workspace, "csv")
     overall = label_shares(dataset).where(F.col("quarter") == OVERALL).drop("quarter")
     workspace.report_all(label_shares=overall, dataset_preview=preview(dataset, DATASET_KEY))
     return dataset
 
 
-class PriceMaster:
-    """One stored price and daily return per scheme and date, with a quarantine for unusable feed rows.
+def refresh_store(workspace: Workspace) -> Snapshot:
+    """Make the stored DATASET equal to a full rebuild, and return its tables.
 
-    Each scheme's last price is kept apart, so a batch of new days reads no history at all. Each row
-    also carries the price before it, so a correction reads its scheme only from its own date on.
+    Beside it lies a digest per scheme of the records behind it. Schemes whose digest has changed are
+    rebuilt, however old the publication time of what changed it.
     """
-
-    def __init__(self, workspace: Workspace):
-        self.spark, path, key = workspace.spark, workspace.path, ["schemecode", "nav_date"]
-        columns = f"{schemas.PRICES}, daily_return DOUBLE, previous_nav DOUBLE"
-        last = "schemecode BIGINT, last_date DATE, last_nav DOUBLE"
-        self.prices = KeyedTable(self.spark, path("price_master"), columns, key, sort_by=key[::-1])
-        self.last_prices = KeyedTable(self.spark, path("last_prices"), last, key[:1])
-        rejected = f"{schemas.INPUTS['nav_feed']}, source_file STRING"
-        self.quarantine = AppendTable(self.spark, path("feed_quarantine"), rejected)
-
-    def read(self) -> DataFrame:
-        """The current prices and returns."""
-        return self.prices.read().drop("previous_nav")
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has been merged in full."""
-        return self.prices.has_batch(batch) and self.quarantine.has_batch(batch)
-
-    def merge(self, deliveries: DataFrame, batch: str) -> None:
-        """Merge one named batch of feed rows that carry their `source_file`, and quarantine its unusable rows.
-
-        Batches may come in any order. One whose name has been applied before is skipped, and a row
-        that an earlier form of the same file put in quarantine is not put there again.
-        """
-        unusable = deliveries.where(~is_usable_record()).select(*self.quarantine.schema.names)
-        set_aside = partial(self.quarantine.append, unusable.exceptAll(self.quarantine.read()), batch)
-        run_together(self.spark, [partial(self._merge_prices, deliveries.where(is_usable_record()), batch), set_aside])
-
-    def _merge_prices(self, incoming: DataFrame, batch: str) -> None:
-        if not self.prices.has_batch(batch):
-            # A stop may have come between the previous batch's two writes.
-            self._update_last_prices()
-            starts = incoming.groupBy("schemecode").agg(F.min("nav_date").alias("from_date"))
-            touched = broadcast_if_small(starts.join(self.last_prices.read(), "schemecode", "left"))
-            self.prices.upsert(price_changes(self.prices.read(keys=_revised(touched)), incoming, touched), batch)
-            self._update_last_prices()
-
-    def _update_last_prices(self) -> None:
-        batch = self.prices.last_batch()
-        if batch and not self.last_prices.has_batch(batch):
-            newest = F.max(F.struct(F.col("nav_date").alias("last_date"), F.col("nav").alias("last_nav"))).alias("new")
-            written = self.prices.batch_rows(batch).groupBy("schemecode").agg(newest)
-            both = written.join(self.last_prices.read(), "schemecode", "left")
-            later = both.where("last_date IS NULL OR new.last_date >= last_date").select("schemecode", "new.*")
-            self.last_prices.upsert(later, batch)
-
-
-def _revised(touched: DataFrame) -> Column:
-    """A filter of literals for the stored rows that late prices can affect: a range per doubling of their lateness."""
-    lateness = F.datediff("last_date", "from_date")
-    bounds = [F.min(F.unix_date("from_date")), F.min("schemecode"), F.max("schemecode")]
-    ranges = touched.where(lateness >= 0).groupBy(F.floor(F.log2(lateness + 1))).agg(*bounds).collect()
-    conditions = (
-        (F.col("nav_date") >= F.date_from_unix_date(F.lit(day))) & F.col("schemecode").between(low, high)
-        for _, day, low, high in ranges
-    )
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def upsert_nav_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = FEED_BATCHES
-) -> DataFrame:
-    """Merge the feed's new files into the price master in successive spans of publication time, and return the table.
-
-    A stopped load resumes at the first span that was not applied.
-    """
-    workspace = Workspace(spark, input_dir, output_dir)
-    master, arrivals = PriceMaster(workspace), Arrivals(spark, workspace.path("feed_files"), input_dir, "nav_feed")
-
-    def finish(load: str) -> None:
-        spans = int(load.partition("_")[2])
-        if not master.has_batch(f"{load}_{spans}"):
-            feed, seconds = arrivals.rows(load), F.unix_seconds("published_at")
-            first, last = feed.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
-            edges = [first + (last + 1 - first) * step // spans for step in range(spans + 1)]
-            for span, (start, end) in enumerate(pairwise(edges), start=1):
-                master.merge(feed.where(_published_from(start) & ~_published_from(end)), f"{load}_{span}")
-
-    # A load is named by its number and its count of spans, so that a restart cuts it in the same places.
-    earlier = arrivals.loads.last_batch()
-    if earlier:
-        finish(earlier)
-    if arrivals.open_load(load := f"{_number_after(earlier)}_{batches}"):
-        finish(load)
-    return master.read()
-
-
-def dataset_store(workspace: Workspace) -> KeyedTable:
-    """The model dataset as a table that is refreshed in place."""
-    return KeyedTable(workspace.spark, workspace.path("dataset_store"), schemas.MODEL_DATASET, DATASET_KEY)
-
-
-def refresh_store(workspace: Workspace) -> KeyedTable:
-    """Make the dataset store equal to a full rebuild, and return it.
-
-    Beside each batch lies a digest per scheme of the records behind it. Schemes whose digest has
-    changed are rebuilt, however old the publication time of what changed it.
-    """
-    feed, benchmark, store = workspace.read("nav_feed"), workspace.benchmark(), dataset_store(workspace)
-    digests = workspace.versions("feed_digests")
+    store, origin = workspace.tables(DATASET_STORE), _dataset_origin(workspace)
+    if store.current().tag == origin:
+        return store.current()
+    feed, benchmark = workspace.read("nav_feed"), workspace.benchmark()
     # Another benchmark or other assumptions can move any scheme's features.
     shared = F.lit(workspace.fingerprint(["index_quotes"], workspace.assumptions.dataset_settings))
 
     def dataset_of(prices: DataFrame) -> DataFrame:
         return workspace.dataset(build_panel(with_daily_return(prices), benchmark))
 
-    def record_digests(records: DataFrame, batch: str) -> None:
-        digest = content_digest(shared, "record_id", "nav_date", "nav").alias("digest")
-        digests.publish(records.groupBy("schemecode").agg(digest).write.parquet, "parquet", batch)
+    def digests_of(records: DataFrame) -> DataFrame:
+        return records.groupBy("schemecode").agg(content_digest(shared, "record_id", "nav_date", "nav").alias("digest"))
 
-    if not store.exists():
+    if store.current().tag is None:
         quarter = feed.agg(quarter_start(utc_day(F.max("published_at")))).first()[0] or datetime.date(1970, 1, 1)
-        cut_off = int(datetime.datetime.combine(quarter, datetime.time(), datetime.UTC).timestamp())
-        record_digests(feed.where(~_published_from(cut_off)), "0_initial")
-        store.upsert(dataset_of(latest_prices(feed.where(~_published_from(cut_off)))), "0_initial")
-
-    earlier, origin = store.last_batch(), _dataset_origin(workspace)
-    if not earlier.endswith(origin):
-        record_digests(feed, batch := f"{_number_after(earlier)}_{origin}")
-        old, new = (workspace.spark.read.parquet(digests.tagged(name).path) for name in (earlier, batch))
-        touched = broadcast_if_small(row_changes(old, new, ["schemecode"]).select("schemecode"))
-        rebuilt = dataset_of(latest_prices(feed, touched))
-        store.upsert(row_changes(store.read().join(touched, "schemecode", "left_semi"), rebuilt, DATASET_KEY), batch)
-    return store
+        earlier = feed.where(F.col("published_at") < datetime.datetime.combine(quarter, datetime.time(), datetime.UTC))
+        with store.batch("initial") as batch:
+            batch.replace(FEED_DIGESTS, digests_of(earlier))
+            batch.replace(DATASET, dataset_of(latest_prices(earlier)))
+
+    with store.batch(origin) as batch:
+        old_digests = batch.read(FEED_DIGESTS)
+        batch.replace(FEED_DIGESTS, digests_of(feed))
+        differing = row_changes(old_digests, batch.read(FEED_DIGESTS), ["schemecode"])
+        touched = broadcast_if_small(differing.select("schemecode"))
+        old = batch.read(DATASET).join(touched, "schemecode", "left_semi")
+        changes = materialize(row_changes(old, dataset_of(latest_prices(feed, touched)), DATASET_KEY))
+        batch.upsert(DATASET, changes)
+        replaced, added = old.join(changes, list(DATASET_KEY), "left_semi"), changes.where("NOT is_deleted")
+        batch.replace(LAST_CHANGES, label_changes(replaced, added.drop("is_deleted")))
+    return store.current()
 
 
 def refresh_model_dataset(
@@ -204,15 +128,8 @@ def refresh_model_dataset(
     """Bring the stored dataset up to date with the feed, and return what the last refresh did to each label.
 
     The first run stores the dataset as it stood when the latest quarter began, and refreshes that.
-    Only schemes whose records have changed are rebuilt, and only rows that differ are written.
+    Only schemes whose records have changed are rebuilt, and only quarters that differ are written.
     """
     store = refresh_store(Workspace(spark, input_dir, output_dir, assumptions))
-    return label_changes(store.read(before_batch=store.last_batch()), store.read())
-
-
-def _number_after(batch: str | None) -> int:
-    return int(batch.partition("_")[0]) + 1 if batch else 1
-
-
-def _published_from(unix_second: int) -> Column:
-    return F.col("published_at") >= F.timestamp_seconds(F.lit(unix_second))
+    changes = store.read(LAST_CHANGES)
+    return changes.union(same_labels(store.read(DATASET).join(changes, list(DATASET_KEY), "left_anti")))

@@ -11,12 +11,14 @@ from feeworth import schemas
 from feeworth.errors import InputError
 from feeworth.functions.names import file_label
 from feeworth.jobs.catalog import UNIVERSE_STAGE, universe_table
-from feeworth.jobs.stages import Stage, run_stages
-from feeworth.operators.balance import task_count, with_join_hint
+from feeworth.jobs.stages import Stage, rebuild_changed_schemes, run_stages
+from feeworth.operators.balance import task_count
+from feeworth.operators.changes import content_digest
 from feeworth.operators.indexes import index_series
-from feeworth.operators.prices import ENTRY_ORDER, with_daily_return
+from feeworth.operators.prices import ENTRY_ORDER, unpack_with_returns
 from feeworth.operators.ranking import preview
-from feeworth.session import materialize, materialize_as_table, run_together
+from feeworth.operators.screening import wanted_rows
+from feeworth.session import materialize, run_together
 from feeworth.sources import payloads
 from feeworth.sources.index_csv import accepted_quotes, inspect_files
 from feeworth.sources.scheme_files import SchemeFiles
@@ -24,52 +26,61 @@ from feeworth.sources.tables import Table
 from feeworth.workspace import Workspace
 
 MASTER_TABLE = "master_nav"
+HISTORIES = "schemecode BIGINT, schemename STRING, prices ARRAY<STRUCT<nav_date: DATE, entry_no: INT, nav: DOUBLE>>"
 
 
 def master_table(workspace: Workspace) -> Table:
-    """The written prices and daily returns of the universe's schemes."""
-    return workspace.table(MASTER_TABLE, schemas.MASTER_NAV)
+    """The written prices and daily returns of the universe's schemes; as Parquet, bucketed by scheme and sorted."""
+    return workspace.table(MASTER_TABLE, schemas.MASTER_NAV, clustered_by=["schemecode", *ENTRY_ORDER])
+
+
+def history_table(workspace: Workspace) -> Table:
+    """The `universe_histories` that the study's chain last parsed."""
+    return workspace.table("histories", HISTORIES, clustered_by=["schemecode"])
 
 
 def _scheme_files(workspace: Workspace) -> SchemeFiles:
     return SchemeFiles(workspace.spark, workspace.path("scheme_files"))
 
 
-def universe_fetches(workspace: Workspace, universe: DataFrame) -> DataFrame:
-    """Each scheme of the universe with its newest usable fetch, or with nulls if it has none.
+def universe_histories(workspace: Workspace, universe: DataFrame) -> DataFrame:
+    """Each scheme of the universe with the `prices` of its newest usable fetch, or null if it has none.
 
-    Other schemes' payloads are dropped before they are parsed. Histories compress so well that Spark
-    would take them for small enough to broadcast.
+    Other schemes' payloads are dropped before they are parsed. A history moves once, as one row, and
+    ends up in its scheme's partition. It compresses so well that Spark would otherwise broadcast it.
     """
     names = materialize(universe.select("schemecode", "schemename"))
-    wanted = workspace.read("nav_payloads").join(with_join_hint(names), "schemecode", "left_semi")
-    return names.join(payloads.newest_usable(payloads.assess_fetches(wanted)).hint("merge"), "schemecode", "left")
-
-
-def _stored_prices(fetches: DataFrame) -> DataFrame:
-    """Parse the entries once, for every sink and report. Histories move as one row each, so no price is shuffled."""
-    entries = payloads.good_entries(fetches.repartition(task_count(fetches), "schemecode"))
-    return materialize_as_table(with_daily_return(entries, ENTRY_ORDER).drop("fetch_id"))
+    wanted = wanted_rows(workspace.read("nav_payloads"), names, "schemecode", spread_by="fetch_id")
+    newest = payloads.newest_usable(payloads.assess_fetches(wanted)).hint("merge")
+    fetches = names.repartition(task_count(names), "schemecode").join(newest, "schemecode", "left")
+    return fetches.select("schemecode", "schemename", payloads.packed_prices().alias("prices"))
 
 
-def _master_rows(workspace: Workspace, may_be_empty: bool = False) -> DataFrame:
-    """Prices and returns of the written universe. Schemes without a usable fetch are listed and skipped."""
-    fetches = materialize(universe_fetches(workspace, universe_table(workspace).read()))
-    is_fetched = F.col("fetch_id").isNotNull()
-    workspace.write("skipped_schemes", fetches.where(~is_fetched).select("schemecode", "schemename"), "csv")
-    if not may_be_empty and fetches.where(is_fetched).isEmpty():
+def _list_skipped(workspace: Workspace, histories: DataFrame, may_be_all: bool = False) -> None:
+    workspace.write("skipped_schemes", histories.where("prices IS NULL").drop("prices"), "csv")
+    if not may_be_all and histories.where("prices IS NOT NULL").isEmpty():
         raise InputError("No scheme of the universe has a usable fetch, so there are no prices to store.")
-    return _stored_prices(fetches)
 
 
-def _report_master(workspace: Workspace, rows: DataFrame) -> None:
-    size = rows.agg(F.count("*").alias("prices"), F.count_distinct("schemecode").alias("schemes"))
-    workspace.report_all(master_size=size, master_preview=preview(rows, ["schemecode", *ENTRY_ORDER]))
+def _report_master(workspace: Workspace, histories: DataFrame) -> None:
+    priced = histories.where(F.size("prices") > 0)
+    size = priced.agg(F.coalesce(F.sum(F.size("prices")), F.lit(0)).alias("prices"), F.count("*").alias("schemes"))
+    first_rows = preview(unpack_with_returns(preview(priced, ["schemecode"])), ["schemecode", *ENTRY_ORDER])
+    workspace.report_all(master_size=size, master_preview=first_rows)
 
 
 def write_master(workspace: Workspace, may_be_empty: bool = False) -> None:
-    """Write the master table of the written universe as Parquet, and report its size."""
-    _report_master(workspace, master_table(workspace).replace(_master_rows(workspace, may_be_empty)))
+    """Write the master table of the written universe as Parquet, parsing only schemes whose fetches have changed."""
+    universe, fetched = universe_table(workspace).read(), content_digest("fetch_id", "status_code", "payload")
+    digests = workspace.read("nav_payloads").groupBy("schemecode").agg(fetched.alias("fetched"))
+    sources = universe.join(digests, "schemecode", "left")
+    sources = sources.select("schemecode", F.xxhash64("schemename", "fetched").alias("digest"))
+    parse = partial(universe_histories, workspace)
+    histories = rebuild_changed_schemes(workspace, history_table(workspace), sources, universe, parse)
+    _list_skipped(workspace, histories, may_be_empty)
+    # Asking for partitions by scheme makes Spark read bucket by bucket, so each task writes one bucket.
+    write = partial(master_table(workspace).replace, unpack_with_returns(histories.dropDuplicates(["schemecode"])))
+    run_together(workspace.spark, [write, partial(_report_master, workspace, histories)])
 
 
 MASTER_STAGE = Stage("master", write_master, inputs=("nav_payloads",), outputs=(MASTER_TABLE,))
@@ -83,16 +94,21 @@ def build_master_nav(spark: SparkSession, input_dir: str, output_dir: str | None
     workspace = Workspace(spark, input_dir, output_dir)
     if workspace.has("scheme_catalog") or not universe_table(workspace).exists():
         run_stages(workspace, [UNIVERSE_STAGE])
-    rows = _master_rows(workspace)
-    sinks = [partial(master_table(workspace).replace, rows, "csv"), partial(_scheme_files(workspace).replace, rows)]
-    return run_together(spark, [*sinks, partial(_report_master, workspace, rows)])[0]
+    histories = materialize(universe_histories(workspace, universe_table(workspace).read()))
+    _list_skipped(workspace, histories)
+    writes = [
+        partial(master_table(workspace).replace, unpack_with_returns(histories), "csv"),
+        partial(_scheme_files(workspace).replace, histories),
+        partial(_report_master, workspace, histories),
+    ]
+    return run_together(spark, writes)[0]
 
 
 def export_scheme_nav_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each universe scheme's prices to its own CSV, and return totals read back from those files."""
     workspace = Workspace(spark, input_dir, output_dir)
     scheme_files = _scheme_files(workspace)
-    scheme_files.replace(_stored_prices(universe_fetches(workspace, workspace.universe())))
+    scheme_files.replace(materialize(universe_histories(workspace, workspace.universe())))
     return (
         scheme_files.read_all()
         .groupBy("schemecode", "schemename")

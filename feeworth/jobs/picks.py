@@ -16,14 +16,14 @@ from feeworth.jobs.histories import MASTER_STAGE, write_master
 from feeworth.jobs.stages import Stage, run_stages
 from feeworth.ml.explain import with_scores
 from feeworth.ml.trees import Tree
-from feeworth.operators.selection import rank_schemes
+from feeworth.operators.selection import with_picks
 from feeworth.schemas import DATASET_KEY
 from feeworth.sources.tables import no_rows
 from feeworth.workspace import Workspace
 
 SCORES_TABLE, PICKS_TABLE = "universe_scores", "universe_picks"
 SCORES = "schemecode BIGINT, quarter STRING, schemename STRING, prediction_prob DOUBLE"
-PICKS = f"{SCORES}, pick_rank BIGINT, is_pick BOOLEAN"
+PICKS = f"{SCORES}, is_pick BOOLEAN"
 CHANGES = "schemecode BIGINT, quarter STRING, schemename STRING, old_prob DOUBLE, new_prob DOUBLE, pick_change STRING"
 
 
@@ -44,7 +44,8 @@ def refresh_study_picks(
     """Bring the universe, prices, dataset, scores and picks up to date, and return which picks changed.
 
     They are measured against the picks from `scheme_catalog` and the fetches before the latest day,
-    which are worked out first unless they are stored. Naming a `stage` runs it again and stops there.
+    which are worked out first unless they are stored. Each pass parses and rebuilds only the schemes
+    whose fetches or membership differ. Naming a `stage` runs it again and stops there.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     scoring = Stage("scores", partial(_write_scores, trees=workspace.trees()), ("saved_trees",), (SCORES_TABLE,))
@@ -71,7 +72,7 @@ def _write_scores(workspace: Workspace, trees: Sequence[Tree]) -> None:
 
 
 def _write_picks(workspace: Workspace) -> None:
-    workspace.table(PICKS_TABLE, PICKS).replace(rank_schemes(workspace.table(SCORES_TABLE, SCORES).read(), ["quarter"]))
+    workspace.table(PICKS_TABLE, PICKS).replace(with_picks(workspace.table(SCORES_TABLE, SCORES).read(), ["quarter"]))
 
 
 def _pick_changes(old: DataFrame, new: DataFrame, universe: DataFrame) -> DataFrame:

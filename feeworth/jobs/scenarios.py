@@ -18,6 +18,7 @@ from feeworth.ml.explain import with_scores
 from feeworth.ml.trees import Tree
 from feeworth.operators.backtests import RETURN_SCALES, TRAILING_RETURN, strategy_holdings
 from feeworth.operators.portfolios import deposit_outcomes, period_returns
+from feeworth.operators.prices import PRICE_KEY
 from feeworth.schemas import LABEL
 from feeworth.session import materialize, run_together
 from feeworth.workspace import Workspace
@@ -59,14 +60,17 @@ def run_study_scenarios(
     main = Workspace(spark, input_dir, output_dir)
     places = {name: Workspace(spark, input_dir, main.path(f"scenarios/{name}"), x) for name, x in scenarios.items()}
     trees = stored_model(main, model_dir)
-    results = run_together(spark, [partial(_run_scenario, name, place, trees) for name, place in places.items()])
+    # The feed is cleaned once. Its buckets then serve every scenario without a shuffle.
+    panel = main.panel().drop("record_id")
+    panel = main.table("scenario_panel", panel.schema.toNullable(), clustered_by=PRICE_KEY).replace(panel)
+    results = run_together(spark, [partial(_run_scenario, *scenario, panel, trees) for scenario in places.items()])
     return reduce(DataFrame.unionByName, results)
 
 
-def _run_scenario(name: str, workspace: Workspace, trees: Sequence[Tree]) -> DataFrame:
+def _run_scenario(name: str, workspace: Workspace, panel: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     assumed = workspace.assumptions
     settings = F.struct(*[F.lit(value).alias(setting) for setting, value in asdict(assumed).items()]).alias("settings")
-    dataset = workspace.write("dataset", workspace.dataset().select("*", settings))
+    dataset = workspace.write("dataset", workspace.dataset(panel).select("*", settings))
 
     means = {"justified_share": LABEL, "mean_sharpe": "rolling_sharpe", "mean_net_alpha": "net_alpha"}
     scores = with_scores(dataset, trees).select(

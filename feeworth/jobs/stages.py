@@ -6,7 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from feeworth.errors import InputError
+from feeworth.operators.balance import broadcast_if_small
+from feeworth.operators.changes import row_changes
+from feeworth.session import materialize
+from feeworth.sources.tables import Table
 from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
 
@@ -51,13 +57,33 @@ def accept_outputs(workspace: Workspace, first_stage: Stage) -> None:
         _leave_receipt(workspace, first_stage, 0)
 
 
+def recorded_sources(workspace: Workspace, table: Table) -> Table:
+    """Per scheme, a `digest` of all that its rows in the table were made from."""
+    return workspace.table(f"sources/{table.versions.root.rpartition('/')[2]}", "schemecode BIGINT, digest BIGINT")
+
+
+def rebuild_changed_schemes(
+    workspace: Workspace, table: Table, sources: DataFrame, rows: DataFrame, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the table by `build(rows)`, building only the schemes whose digest in `sources` has changed."""
+    recorded, sources, last = recorded_sources(workspace, table), materialize(sources), table.versions.latest()
+    if last and recorded.is_tagged(str(last.number)):
+        changed = broadcast_if_small(row_changes(recorded.read(), sources, ["schemecode"]).select("schemecode"))
+        kept = table.read().join(changed, "schemecode", "left_anti")
+        written = table.replace(kept.unionByName(build(rows.join(changed, "schemecode", "left_semi"))))
+    else:
+        written = table.replace(build(rows))
+    recorded.replace(sources, tag=str(table.versions.current().number))
+    return written
+
+
 def _receipts(workspace: Workspace, stage: Stage) -> VersionedFolder:
     return workspace.versions(f"receipts/{stage.name}")
 
 
 def _is_finished(workspace: Workspace, stage: Stage, previous_receipt: int) -> bool:
-    tags = [receipt.tag for receipt in _receipts(workspace, stage).live()]
-    return tags == [_state(workspace, stage, previous_receipt)]
+    state, receipt = _state(workspace, stage, previous_receipt), _receipts(workspace, stage).latest()
+    return receipt is not None and receipt.tag == state
 
 
 def _leave_receipt(workspace: Workspace, stage: Stage, previous_receipt: int) -> None:
@@ -65,5 +91,5 @@ def _leave_receipt(workspace: Workspace, stage: Stage, previous_receipt: int) ->
 
 
 def _state(workspace: Workspace, stage: Stage, previous_receipt: int) -> str:
-    written = [version.number for name in stage.outputs for version in workspace.versions(name).live()]
+    written = [version.number for name in stage.outputs if (version := workspace.versions(name).latest())]
     return workspace.fingerprint(stage.inputs, f"{previous_receipt} {written} {stage.settings}")

@@ -27,7 +27,7 @@ from feeworth.ml.classifiers import (
     logistic_terms,
     with_predictions,
 )
-from feeworth.ml.splits import SCHEME_ORDER, TIME_ORDER, is_training_row, ordered_split
+from feeworth.ml.splits import TIME_ORDER, is_training_row, ordered_split
 from feeworth.ml.trees import load_trees
 from feeworth.operators.metrics import class_report, roc_auc
 from feeworth.schemas import LABEL
@@ -67,7 +67,7 @@ def compare_classifiers(
     workspace: Workspace,
     dataset: DataFrame,
     settings: Mapping[str, Settings] | None = None,
-    order: Sequence[str] = SCHEME_ORDER,
+    order: Sequence[str] | None = None,
     max_training_rows: int | None = None,
 ) -> DataFrame:
     """Fit and save all three models, and measure the saved ones on the same held-out rows."""
@@ -86,7 +86,7 @@ def train_and_compare_classifiers(
     input_dir: str,
     output_dir: str | None = None,
     settings: Mapping[str, Settings] | None = None,
-    order: Sequence[str] = SCHEME_ORDER,
+    order: Sequence[str] | None = None,
     dataset: str = FEED,
     assumptions: Overrides | None = None,
     max_training_rows: int | None = None,
@@ -145,7 +145,7 @@ def train_logistic_regression(
 ) -> DataFrame:
     """Fit and save the L2-penalised logistic model, and return its coefficients."""
     workspace = Workspace(spark, input_dir, output_dir, assumptions)
-    rows = ordered_split(current_dataset(workspace, dataset), SCHEME_ORDER)
+    rows = ordered_split(current_dataset(workspace, dataset))
     training = TrainingSet.of(rows.where(is_training_row()), max_training_rows)
     if training is None:
         return no_rows(spark, TERMS)
@@ -211,8 +211,8 @@ def tune_boosted_trees(
     One model is fitted per depth. The held-out test rows take no part.
     """
     workspace = Workspace(spark, input_dir, output_dir, assumptions)
-    training_rows = ordered_split(current_dataset(workspace, dataset), SCHEME_ORDER).where(is_training_row())
-    rows = ordered_split(training_rows, SCHEME_ORDER)
+    training_rows = ordered_split(current_dataset(workspace, dataset)).where(is_training_row())
+    rows = ordered_split(training_rows)
     fitting = TrainingSet.of(rows.where(is_training_row()))
     if fitting is None:
         return no_rows(spark, TUNING)
@@ -259,7 +259,7 @@ def _train_and_predict(
     workspace: Workspace, dataset: DataFrame, name: str, settings: Settings | None, max_rows: int | None
 ) -> DataFrame:
     nothing = no_rows(workspace.spark, PREDICTIONS)
-    rows = ordered_split(dataset, SCHEME_ORDER)
+    rows = ordered_split(dataset)
     training = TrainingSet.of(rows.where(is_training_row()), max_rows)
     if training is None:
         return nothing

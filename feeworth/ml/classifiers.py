@@ -36,6 +36,15 @@ SETTINGS = {
 
 ROW_KEY = ("schemecode", "nav_date")
 ROWS_FOR_ONE_TASK = 10_000
+MAX_ROWS_PER_TASK = 500_000
+
+
+def training_tasks(rows: int) -> int:
+    """Spark ML seeds its sampling per partition, so their number follows the rows and never the cluster.
+
+    Boosting makes a thousand passes. The square root balances a task's work against its overhead, up to the ceiling.
+    """
+    return math.ceil(max(math.sqrt(rows / ROWS_FOR_ONE_TASK), rows / MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -58,11 +67,9 @@ class TrainingSet:
         if not has_both_classes:
             return None
 
-        # Spark ML seeds its sampling per partition, so their number must not follow the cluster. Boosting
-        # makes a thousand passes, and the square root balances a task's work against its overhead.
-        tasks = math.ceil(math.sqrt(size / ROWS_FOR_ONE_TASK))
-        laid_out = rows.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY).select(*FEATURES, LABEL)
-        return cls(materialize(laid_out), size)
+        whole_row = [*ROW_KEY, *FEATURES, LABEL]
+        laid_out = rows.repartition(training_tasks(size), *whole_row).sortWithinPartitions(*whole_row)
+        return cls(materialize(laid_out.select(*FEATURES, LABEL)), size)
 
 
 def fit_classifier(name: str, training: TrainingSet, **overrides: object) -> PipelineModel:

@@ -11,7 +11,7 @@ from feeworth.functions.numeric import ColumnOrName, as_column
 from feeworth.ml.trees import Tree, log_odds, shapley_values
 from feeworth.operators.metrics import predicted_class
 from feeworth.operators.ranking import with_decile
-from feeworth.operators.selection import rank_schemes
+from feeworth.operators.selection import top_schemes
 from feeworth.schemas import DATASET_KEY, FEATURES
 from feeworth.session import materialize
 
@@ -75,7 +75,7 @@ def shortlist(dataset: DataFrame, candidates: DataFrame, trees: Sequence[Tree])
     dataset = materialize(dataset.select("schemecode", "quarter", "nav_date", *FEATURES))
     latest_quarter = dataset.agg(F.max_by("quarter", "nav_date")).first()[0]
     current = dataset.where(F.col("quarter") == latest_quarter).join(candidates, "schemecode")
-    picks = rank_schemes(materialize(with_scores(current, trees)), ["quarter"]).where("is_pick")
+    picks = top_schemes(materialize(with_scores(current, trees)), ["quarter"])
 
     shares, _ = shapley_values(trees)
     negated = F.transform("shares", lambda share: -share).alias("negated")

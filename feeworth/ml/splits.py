@@ -15,10 +15,15 @@ TRAIN_SHARE = 0.8
 # Scheme order holds out other funds over the same dates. Time order holds out the future.
 SCHEME_ORDER = ("schemecode", "nav_date")
 TIME_ORDER = ("nav_date", "schemecode")
+LINE_ORDER = ("line_no",)
 
 
-def ordered_split(dataset: DataFrame, order: Sequence[str], share: float = TRAIN_SHARE) -> DataFrame:
-    """Add each row's `position` under `order`, and `split`: "train" for the first `share`, else "test"."""
+def ordered_split(dataset: DataFrame, order: Sequence[str] | None = None, share: float = TRAIN_SHARE) -> DataFrame:
+    """Add each row's `position` under `order`, and `split`: "train" for the first `share`, else "test".
+
+    By default a supplied dataset keeps the order of its lines, and any other is put in scheme order.
+    """
+    order = order or (LINE_ORDER if "line_no" in dataset.columns else SCHEME_ORDER)
     split = F.when(in_leading_share(share), "train").otherwise("test")
     return with_position(dataset.drop("position", "split"), order).withColumn("split", split).drop("group_size")
 

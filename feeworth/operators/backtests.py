@@ -11,7 +11,7 @@ from feeworth.functions.periods import add_quarters, label_start
 from feeworth.operators.portfolios import QUARTERLY_DEPOSIT, deposit_outcomes, period_returns, with_root_rate
 from feeworth.operators.prices import by_scheme
 from feeworth.operators.ranking import TOP_SHARE
-from feeworth.operators.selection import rank_schemes
+from feeworth.operators.selection import tie_break, with_picks
 from feeworth.session import materialize
 
 HOLD_ALL, HOLD_PICKS = "Baseline", "ML Strategy"
@@ -27,7 +27,7 @@ TWO_YEARS_OF_QUARTERS = 8
 
 def strategy_holdings(scores: DataFrame, by: Sequence[str], share: float = TOP_SHARE) -> DataFrame:
     """Each scored row once per `strategy` that holds it, so that both strategies run as one plan."""
-    return _per_strategy(rank_schemes(scores, by, share))
+    return _per_strategy(with_picks(scores, by, share))
 
 
 def _per_strategy(ranked: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def strategy_returns(
     scored: DataFrame, earned: str = TRAILING_RETURN, scale: float = RETURN_SCALES["original"], share: float = TOP_SHARE
 ) -> DataFrame:
     """From a scored dataset, each strategy's equal-weight return per quarter."""
-    scores = scored.select("schemecode", label_start("quarter").alias("quarter_start"), "prediction_prob", earned)
+    scores = scored.select(tie_break(scored), label_start("quarter").alias("quarter_start"), "prediction_prob", earned)
     holdings = strategy_holdings(materialize(scores), ["quarter_start"], share)
     return period_returns(holdings, ["strategy"], earned, scale)
 
@@ -68,7 +68,8 @@ def forward_candidates(quarter_scores: DataFrame, quarter_ends: DataFrame) -> Da
         "model_name", add_quarters(label_start("quarter"), 1).alias("quarter_start"), "schemecode", "prediction_prob"
     )
     realised = quarter_ends.select("schemecode", "quarter_start", "quarter_return").dropna()
-    return rank_schemes(scores, ["model_name", "quarter_start"]).join(realised, ["schemecode", "quarter_start"])
+    picked = with_picks(materialize(scores), ["model_name", "quarter_start"])
+    return picked.join(realised, ["schemecode", "quarter_start"])
 
 
 def forward_results(quarter_scores: DataFrame, quarter_ends: DataFrame) -> DataFrame:

@@ -46,3 +46,9 @@ def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "new.net_alpha",
         "new.future_net_alpha",
     )
+
+
+def same_labels(dataset: DataFrame) -> DataFrame:
+    """What `label_changes` gives for rows that have not changed."""
+    labels = ["'same_label' AS change_type", f"{LABEL} AS old_label", f"{LABEL} AS new_label"]
+    return dataset.selectExpr(*DATASET_KEY, *labels, "net_alpha", "future_net_alpha")

@@ -52,6 +52,14 @@ def join_by_date(prices: DataFrame, daily: DataFrame, how: str = "inner") -> Dat
     return prices.join(F.broadcast(daily.withColumnRenamed("trade_date", "nav_date")), "nav_date", how)
 
 
+def levels_on(rows: DataFrame, day: str, benchmark: DataFrame) -> DataFrame:
+    """For each distinct `day` of the rows, the `level`: the last positive close until then. Ready to broadcast."""
+    closes = benchmark.where("close_value > 0").select(F.col("trade_date").alias(day), "close_value")
+    days = rows.select(day).unionByName(closes, allowMissingColumns=True).groupBy(day).agg(F.max("close_value"))
+    level = F.last("close", ignorenulls=True).over(Window.orderBy(day))
+    return F.broadcast(days.toDF(day, "close").select(day, level.alias("level")))
+
+
 def closest_index(returns: DataFrame, indexes: DataFrame, min_days: int = DEFAULT_RISK.window) -> DataFrame:
     """For each scheme, the index whose daily returns correlate best with its own, and beta and alpha on it."""
     fund, index = "daily_return", "index_return"

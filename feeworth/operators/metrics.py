@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.functions.numeric import ratio_or_zero
-from feeworth.operators.ranking import TOP_SHARE, in_leading_share, running_totals, with_position
+from feeworth.functions.numeric import ratio_or_zero, share_of
+from feeworth.operators.ranking import TOP_SHARE, running_totals, top_share
 
 BY_MODEL = ("model_name",)
 DECISION_THRESHOLD = 0.5
@@ -127,18 +127,12 @@ def top_precision(
 ) -> DataFrame:
     """The mean outcome of the most probable `share` of rows; null if that is less than one row."""
     narrow = judged.select(*by, *tie_break, "prediction_prob", "outcome")
-    is_top = in_leading_share(share)
-    return (
-        with_position(narrow, [F.desc("prediction_prob"), *tie_break], by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_top).alias("top_rows"),
-            F.avg(F.when(is_top, F.col("outcome"))).alias("precision_top_decile"),
-            F.min(F.when(is_top, F.col("prediction_prob"))).alias("cutoff_prob"),
-            F.avg("outcome").alias("base_rate"),
-        )
+    tops = top_share(narrow, "prediction_prob", tie_break, by, share).groupBy(*by).agg(
+        F.avg("outcome").alias("precision_top_decile"), F.min("prediction_prob").alias("cutoff_prob")
     )
+    totals = narrow.groupBy(*by).agg(F.count("*").alias("row_count"), F.avg("outcome").alias("base_rate"))
+    both = totals.join(tops, list(by), "left").withColumn("top_rows", share_of("row_count", share))
+    return both.select(*by, "row_count", "top_rows", "precision_top_decile", "cutoff_prob", "base_rate")
 
 
 def head_to_head(quarter_scores: DataFrame) -> DataFrame:

@@ -82,11 +82,14 @@ def deposit_outcomes(
     )
 
 
+def _valid_flows(ledger: DataFrame) -> DataFrame:
+    return ledger.where(F.col("flow_date").isNotNull() & is_finite("amount")).dropDuplicates(["flow_id"])
+
+
 def gather_ledger(ledger: DataFrame) -> DataFrame:
     """One row per portfolio with its `flow_count`, `net_amount` and daily `flows`. Redeliveries count once."""
     days = (
-        ledger.where(F.col("flow_date").isNotNull() & is_finite("amount"))
-        .dropDuplicates(["flow_id"])
+        _valid_flows(ledger)
         .groupBy("portfolio_id", "flow_date")
         .agg(F.count("*").alias("flow_count"), F.sum("amount").alias("amount"))
     )
@@ -112,3 +115,41 @@ def with_root_rate(portfolios: DataFrame, grid: RateGrid = DEFAULT_GRID) -> Data
     timed = evaluate_once(portfolios, timed_flows=in_years("flows"))
     solved = evaluate_once(timed, xirr=root_rate("timed_flows", grid))
     return solved.withColumn("bracketed", F.col("xirr").isNotNull()).drop("timed_flows")
+
+
+def against_index(ledger: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each portfolio beside the same deposits and withdrawals in an index, given its `level` on every `flow_date`.
+
+    Every flow is grown with the index to the portfolio's last day. `wealth_ratio` is grown proceeds over
+    grown deposits (Kaplan and Schoar, 2005), and `annual_excess` the rate of the grown flows (Gredil,
+    Griffiths and Stucke, 2014). A portfolio with a flow before the index begins has neither.
+    """
+    amount, is_priced = F.col("amount"), F.col("unpriced_flows") == 0
+    days = _valid_flows(ledger).groupBy("portfolio_id", "flow_date").agg(
+        F.count("*").alias("flow_count"),
+        F.sum(amount).alias("amount"),
+        F.sum(F.when(amount < 0, -amount).otherwise(0.0)).alias("deposits"),
+        F.sum(F.when(amount > 0, amount).otherwise(0.0)).alias("proceeds"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("flow_date", "amount", "deposits", "proceeds", "level")))
+    priced = days.join(levels, "flow_date").repartition(task_count(days), "portfolio_id")
+    portfolios = priced.groupBy("portfolio_id").agg(
+        F.sum("flow_count").alias("flow_count"),
+        F.sum(F.when(F.col("level").isNull(), F.col("flow_count")).otherwise(0)).alias("unpriced_flows"),
+        F.max("flow_date").alias("end_date"),
+        F.max_by("level", "flow_date").alias("end_level"),
+        in_order.alias("days"),
+    )
+
+    def grown(day: Column, part: str) -> Column:
+        return day[part] * (F.col("end_level") / day["level"])
+
+    def total(part: str) -> Column:
+        return F.when(is_priced, F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + grown(day, part)))
+
+    flows = F.transform("days", lambda day: day.withField("amount", F.coalesce(grown(day, "amount"), F.lit(0.0))))
+    valued = portfolios.withColumns({"grown_deposits": total("deposits"), "grown_proceeds": total("proceeds")})
+    ratio = F.try_divide(F.nullif("grown_proceeds", F.lit(0.0)), "grown_deposits").alias("wealth_ratio")
+    return with_root_rate(valued.withColumn("flows", flows)).select(
+        *valued.drop("end_level", "days").columns, ratio, F.when(is_priced, F.col("xirr")).alias("annual_excess")
+    )

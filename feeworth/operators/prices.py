@@ -18,6 +18,9 @@ from feeworth.functions.periods import add_quarters, quarter_label, quarter_star
 DAYS_PER_WEEK = 7
 DATE_ORDER = ("nav_date",)
 ENTRY_ORDER = ("nav_date", "entry_no")
+PRICE_KEY = ("schemecode", "nav_date")
+# Of several offers for one price, the greatest by these columns wins.
+OFFER = ("ranking_file", "record_id", "nav")
 
 
 def by_scheme(order: Sequence[str] = DATE_ORDER) -> WindowSpec:
@@ -74,6 +77,13 @@ def with_daily_return(prices: DataFrame, order: Sequence[str] = DATE_ORDER) -> D
     return prices.withColumn("daily_return", simple_return("nav", F.lag("nav").over(by_scheme(order))))
 
 
+def unpack_with_returns(histories: DataFrame) -> DataFrame:
+    """One row, with its `daily_return`, per element of each history's sorted `prices`."""
+    placed = histories.select("*", F.posexplode("prices").alias("place", "price"))
+    daily_return = simple_return("price.nav", F.get("prices", F.col("place") - 1)["nav"]).alias("daily_return")
+    return placed.select(*histories.drop("prices").columns, "price.*", daily_return)
+
+
 def closing_record(counts: Column | None = None) -> Column:
     """Aggregate: the feed record of the latest date and, on that date, the highest `record_id`."""
     record = F.struct("nav_date", "record_id", "nav")
@@ -124,31 +134,50 @@ def quarter_ends_as_known(feed: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(stored: DataFrame, incoming: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows to upsert into a table of prices with their `previous_nav` and return, given usable feed rows.
+def best_offers(offers: DataFrame) -> DataFrame:
+    """The winning OFFER of each scheme and date."""
+    return offers.groupBy(*PRICE_KEY).agg(F.max(F.struct(*OFFER)).alias("best")).select(*PRICE_KEY, "best.*")
+
+
+def price_changes(stored: DataFrame, offers: DataFrame, touched: DataFrame) -> DataFrame:
+    """How offers change a table of prices with their `previous_nav` and return.
 
-    These are the prices that are new or newer, and the next price after each, whose return moves.
-    `touched` has each scheme's earliest incoming `from_date` and its stored `last_nav`. No stored row
+    An offer that `overrides` beats the stored price in any case, and without a `nav` removes it. A row
+    `is_changed` if its price is new, another or deleted, or if that moves its return. Each scheme's
+    latest row is given too, as `is_last`.
+
+    `touched` has each scheme's earliest offered `from_date` and its stored `last_nav`. No stored row
     before that date is needed: the price before it is the next stored row's `previous_nav`, or else the last.
     """
-    offers = incoming.select("schemecode", "nav_date", "record_id", "nav", F.lit(False).alias("is_stored"))
-    context = stored.join(touched, "schemecode").where("nav_date >= from_date").withColumn("is_stored", F.lit(True))
+    offers = offers.withColumn("is_stored", F.lit(False))
+    context = stored.join(touched, "schemecode").where("nav_date >= from_date")
+    context = context.withColumns({"overrides": F.lit(False), "is_stored": F.lit(True)})
     merged = (
         offers.unionByName(context.select(*offers.columns, "previous_nav"), allowMissingColumns=True)
-        .groupBy("schemecode", "nav_date")
+        .groupBy(*PRICE_KEY)
         .agg(
-            F.max(F.struct("record_id", "is_stored", "nav")).alias("winner"),
+            F.max(F.struct("overrides", *OFFER, "is_stored")).alias("winner"),
             F.max(F.when(F.col("is_stored"), F.struct("previous_nav"))).alias("was"),
         )
         .join(touched, "schemecode")
+        .select(*PRICE_KEY, "winner.*", "was", "last_nav")
     )
-    first_stored = F.first("was", ignorenulls=True).over(
-        by_scheme().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    earlier = by_scheme().rowsBetween(Window.unboundedPreceding, -1)
+    everything = by_scheme().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_stored = F.first("was", ignorenulls=True).over(everything)
     opening = F.when(first_stored.isNull(), F.col("last_nav")).otherwise(first_stored["previous_nav"])
-    return (
-        merged.withColumn("previous_nav", F.coalesce(F.lag("winner.nav").over(by_scheme()), opening))
-        .where(~F.col("winner.is_stored") | ~F.col("previous_nav").eqNullSafe(F.col("was.previous_nav")))
-        .select("schemecode", "nav_date", "winner.record_id", "winner.nav", "previous_nav")
-        .withColumn("daily_return", simple_return("nav", "previous_nav"))
+    linked = merged.withColumns(
+        {
+            "previous_nav": F.coalesce(F.last("nav", ignorenulls=True).over(earlier), opening),
+            "is_last": F.lead("nav_date").over(by_scheme()).isNull(),
+        }
     )
+    return linked.select(
+        *PRICE_KEY,
+        *OFFER,
+        "previous_nav",
+        simple_return("nav", "previous_nav").alias("daily_return"),
+        F.col("nav").isNull().alias("is_deleted"),
+        F.expr("NOT is_stored OR previous_nav IS DISTINCT FROM was.previous_nav").alias("is_changed"),
+        "is_last",
+    ).where("is_changed OR is_last")

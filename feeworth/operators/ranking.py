@@ -18,6 +18,8 @@ from feeworth.session import materialize
 
 TOP_SHARE = 0.1
 PREVIEW_ROWS = 5
+# A sketch of this accuracy misplaces a quantile by at most half of this margin, as a share of the rows.
+SKETCH_ACCURACY, BRACKET_MARGIN = 1_000, 0.002
 
 
 def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -91,9 +93,34 @@ def _slice_offsets(sliced: DataFrame, amounts: Mapping[str, ColumnOrName], by: S
     return broadcast_if_small(offsets.drop(*amounts))
 
 
-def in_leading_share(share: float = TOP_SHARE, at_least: int = 0) -> Column:
+def in_leading_share(share: float) -> Column:
     """After `with_position`: whether a row is among the first `share` of its group, rounded down."""
-    return F.col("position") <= F.greatest(share_of("group_size", share), F.lit(at_least))
+    return F.col("position") <= share_of("group_size", share)
+
+
+def top_share(
+    rows: DataFrame, score: str, tie_break: Sequence[str], by: Sequence[str], share: float, at_least: int = 0
+) -> DataFrame:
+    """Exactly the highest-scoring `share` of each group, rounded down, with their `position` and the `group_size`.
+
+    A quantile sketch gives each group a floor just below its cut-off, and only the rows that reach it
+    are sorted. Their count proves that they hold the whole top; a group for which it does not is sorted
+    in full. `rows` is read twice, so it should be a scan or stored.
+    """
+    floor = F.percentile_approx(score, max(1 - share - BRACKET_MARGIN, 0.0), SKETCH_ACCURACY).alias("floor")
+    wanted = F.least(F.greatest(share_of(F.count("*"), share), F.lit(at_least)), F.count("*")).alias("wanted")
+    brackets = broadcast_if_small(rows.groupBy(*by).agg(F.count("*").alias("all_rows"), floor, wanted))
+
+    def ranked_survivors(floors: DataFrame) -> DataFrame:
+        survivors = rows.join(floors, list(by)).where(F.col("floor").isNull() | (F.col(score) >= F.col("floor")))
+        return with_position(survivors, [F.desc(score), *tie_break], by)
+
+    ranked = ranked_survivors(brackets)
+    too_few = ranked.where("position = 1 AND group_size < wanted").select(*by, F.lit(True).alias("is_short"))
+    if not too_few.isEmpty():
+        floors = brackets.join(too_few, list(by), "left").withColumn("floor", F.expr("IF(is_short, NULL, floor)"))
+        ranked = ranked_survivors(broadcast_if_small(floors))
+    return ranked.where("position <= wanted").select(*rows.columns, "position", F.col("all_rows").alias("group_size"))
 
 
 def preview(rows: DataFrame, order: Sequence[ColumnOrName], count: int = PREVIEW_ROWS) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.functions.periods import add_quarters, label_start, quarter_label, quarter_start
+from feeworth.operators.balance import broadcast_if_small
 from feeworth.operators.metrics import has_score
-from feeworth.operators.ranking import TOP_SHARE, in_leading_share, with_position
+from feeworth.operators.ranking import TOP_SHARE, top_share
 
 
 def latest_scores(log: DataFrame) -> DataFrame:
@@ -22,14 +23,22 @@ def latest_scores(log: DataFrame) -> DataFrame:
     return latest.withColumn("quarter", quarter_label("quarter"))
 
 
-def rank_schemes(scores: DataFrame, by: Sequence[str], share: float = TOP_SHARE) -> DataFrame:
-    """Add `pick_rank` (most probable first, ties to the lower code), `candidates` and `is_pick`.
+def tie_break(scores: DataFrame) -> str:
+    """Equal scores go to the earlier line of a supplied dataset, and otherwise to the lower code."""
+    return "line_no" if "line_no" in scores.columns else "schemecode"
 
-    The picks are the top `share` of each group, rounded down, but at least one scheme.
-    """
-    ranked = with_position(scores, [F.desc("prediction_prob"), "schemecode"], by)
-    picked = ranked.withColumn("is_pick", in_leading_share(share, at_least=1))
-    return picked.withColumnsRenamed({"position": "pick_rank", "group_size": "candidates"})
+
+def top_schemes(scores: DataFrame, by: Sequence[str], share: float = TOP_SHARE) -> DataFrame:
+    """The most probable `share` of each group of stored scores, but at least one, with `pick_rank` and `candidates`."""
+    picks = top_share(scores, "prediction_prob", [tie_break(scores)], by, share, at_least=1)
+    return picks.withColumnsRenamed({"position": "pick_rank", "group_size": "candidates"})
+
+
+def with_picks(scores: DataFrame, by: Sequence[str], share: float = TOP_SHARE) -> DataFrame:
+    """Add `is_pick`, true for the `top_schemes`. Each row is only compared with its group's last pick."""
+    standing = F.struct((-F.col("prediction_prob")).alias("doubt"), tie_break(scores))
+    cut_offs = broadcast_if_small(top_schemes(scores, by, share).groupBy(*by).agg(F.max(standing).alias("cut_off")))
+    return scores.join(cut_offs, list(by)).select(*scores.columns, (standing <= F.col("cut_off")).alias("is_pick"))
 
 
 def turnover(picks: DataFrame) -> DataFrame:

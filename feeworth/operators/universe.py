@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.functions.names import base_fund_name, contains_any, fund_house
+from feeworth.session import materialize, observing
 
 LISTING_ORDER = ("listing_no",)
 
@@ -94,8 +95,11 @@ def growth_plans(
     The schemes that are alone under their base name are joined back by code, so a name shared by
     very many schemes never gathers them in one task.
     """
-    plans = first_listings(catalog.where(rejection(rules).isNull()), order)
-    plans = plans.withColumn("base_fund_name", base_fund_name("schemename"))
+    return _with_pairing(catalog.where(rejection(rules).isNull()), order)
+
+
+def _with_pairing(candidates: DataFrame, order: Sequence[str]) -> DataFrame:
+    plans = first_listings(candidates, order).withColumn("base_fund_name", base_fund_name("schemename"))
     funds = plans.groupBy("base_fund_name").agg(F.count("*").alias("plans"), F.min("schemecode").alias("schemecode"))
     alone = funds.where(F.col("plans") == 1).select("schemecode", F.lit(False).alias("is_paired"))
     return plans.join(alone, "schemecode", "left").fillna({"is_paired": True})
@@ -105,10 +109,31 @@ def select_universe(
     catalog: DataFrame, order: Sequence[str] = LISTING_ORDER, rules: UniverseRules = DEFAULT_RULES
 ) -> DataFrame:
     """The equity growth schemes whose base name is held by two or more of them."""
-    paired = growth_plans(catalog, order, rules).where("is_paired")
-    return paired.select(
-        "schemecode", "schemename", "isin", F.lower("schemename").alias("scheme_lower"), "base_fund_name"
-    )
+    return _members(growth_plans(catalog, order, rules))
+
+
+def select_and_count(
+    catalog: DataFrame, write: Callable[[DataFrame], DataFrame], rules: UniverseRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """Hand the universe to `write`, and return its result with the `selection_funnel`, which is counted on the way."""
+    *own_faults, _, _ = sum(FUNNEL_STAGES.values(), [])
+    faults = {fault: F.count_if(F.col("fault") == fault) for fault in own_faults}
+    listings, first = observing(catalog.withColumn("fault", rejection(rules)), listed=F.count("*"), **faults)
+    candidates = materialize(listings.where("fault IS NULL").drop("fault"))
+    pairing = {"kept": F.count_if("is_paired"), "unpaired": F.count_if(~F.col("is_paired"))}
+    plans, second = observing(_with_pairing(candidates, LISTING_ORDER), **pairing)
+    written = write(_members(plans))
+
+    counts = first.get | second.get
+    listed = counts.pop("listed")
+    counts["repeated_code"] = listed - sum(counts.values())
+    stages = _funnel_stages(F.lit(listed), lambda verdicts: F.lit(sum(counts[verdict] for verdict in verdicts)))
+    return written, catalog.sparkSession.range(1, numPartitions=1).select(F.inline(stages))
+
+
+def _members(plans: DataFrame) -> DataFrame:
+    lower_case = F.lower("schemename").alias("scheme_lower")
+    return plans.where("is_paired").select("schemecode", "schemename", "isin", lower_case, "base_fund_name")
 
 
 def classify_listings(catalog: DataFrame, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
@@ -126,18 +151,23 @@ def classify_listings(catalog: DataFrame, rules: UniverseRules = DEFAULT_RULES)
 
 def selection_funnel(catalog: DataFrame, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """Listings left after, and removed by, each stage of selection. Always one row per stage."""
-    verdict, removed_so_far, stages = F.col("verdict"), [], []
+    stages = _funnel_stages(F.count("*"), lambda verdicts: F.count_if(F.col("verdict").isin(verdicts)))
+    return classify_listings(catalog, rules).agg(stages.alias("stages")).select(F.inline("stages"))
+
+
+def _funnel_stages(listed: Column, count_of: Callable[[list[str]], Column]) -> Column:
+    removed_so_far, stages = [], []
     for stage_no, (stage, removed_here) in enumerate(FUNNEL_STAGES.items()):
         removed_so_far = removed_so_far + removed_here
         stages.append(
             F.struct(
                 F.lit(stage_no).alias("stage_no"),
                 F.lit(stage).alias("stage"),
-                F.count_if(~verdict.isin(removed_so_far)).alias("rows_left"),
-                F.count_if(verdict.isin(removed_here)).alias("rows_removed"),
+                (listed - count_of(removed_so_far)).cast("bigint").alias("rows_left"),
+                count_of(removed_here).cast("bigint").alias("rows_removed"),
             )
         )
-    return classify_listings(catalog, rules).agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    return F.array(*stages)
 
 
 def house_totals(universe: DataFrame, prices: DataFrame) -> DataFrame:

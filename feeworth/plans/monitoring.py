@@ -61,8 +61,8 @@ def compare_models_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_funds_per_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tenth of schemes that each model scored highest in each quarter."""
-    ranked = selection.rank_schemes(FundData(spark, input_dir).quarter_scores().drop("outcome"), MODEL_QUARTER)
-    return ranked.where("is_pick").select(*MODEL_QUARTER, "schemecode", "pick_rank", "prediction_prob", "candidates")
+    picks = selection.top_schemes(FundData(spark, input_dir).quarter_scores().drop("outcome"), MODEL_QUARTER)
+    return picks.select(*MODEL_QUARTER, "schemecode", "pick_rank", "prediction_prob", "candidates")
 
 
 def approx_top_decile_cutoff(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feeworth.data import FundData
 from feeworth.functions.periods import quarter_label
 from feeworth.ml.explain import with_scores
-from feeworth.operators import backtests, chance, mandates, portfolios
+from feeworth.operators import backtests, chance, indexes, mandates, portfolios
 
 
 def strategy_value_path(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,3 +71,10 @@ def xirr_root_per_portfolio(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each portfolio's annual rate of return to twelve places, or null if none lies between -99% and 500%."""
     rated = portfolios.with_root_rate(portfolios.gather_ledger(FundData(spark, input_dir).read("cash_flows")))
     return rated.select("portfolio_id", "bracketed", "xirr")
+
+
+def portfolios_against_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each portfolio beat making the same deposits and withdrawals in the benchmark, and by how much a year."""
+    data = FundData(spark, input_dir)
+    ledger = data.read("cash_flows")
+    return portfolios.against_index(ledger, indexes.levels_on(ledger, "flow_date", data.benchmark()))

@@ -6,10 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,6 +71,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and the named aggregates, which the first action on them gathers on its way.
+
+    No shuffle may follow: only in a job's last stage does a repeated task count once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
+
+
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and in the same pass the named aggregates."""
+    watched, observation = observing(rows, **aggregates)
+    return materialize(watched), observation.get
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for loops that join their own result.
 

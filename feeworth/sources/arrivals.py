@@ -1,39 +1,51 @@
-"""Remembers which files of an input a job has taken in, so that its next run reads only the others."""
+"""Notices which files of an input were added, corrected or deleted, and narrows a scan to some of them.
+
+A file's version is a digest of its length and modification time. Where a tool may alter a file and
+keep both, set COMPARE_CONTENT to "true" in the session: its bytes, at most 2 GB, are then digested instead.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeworth.schemas import INPUTS
-from feeworth.session import materialize
-from feeworth.sources.inputs import input_path, read_input
-from feeworth.sources.tables import AppendTable
-
-FILES = "path STRING, length BIGINT, modificationTime TIMESTAMP"
-
-
-class Arrivals:
-    """An input's files in named loads. A load is recorded before any work on it, so a restart finds the same files."""
-
-    def __init__(self, spark: SparkSession, root: str, input_dir: str, name: str):
-        self.spark, self.input_dir, self.name = spark, input_dir, name
-        self.path = input_path(spark, input_dir, name)
-        self.loads = AppendTable(spark, root, FILES)
-
-    def open_load(self, load: str) -> bool:
-        """Record the files that are new or have changed under this name; false if there are none."""
-        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
-        unseen = materialize(found.select(*self.loads.schema.names).subtract(self.loads.read()))
-        if unseen.isEmpty():
-            return False
-        self.loads.append(unseen, load)
-        return True
-
-    def rows(self, load: str) -> DataFrame:
-        """A load's rows with their `source_file`. Text inputs are numbered across files, so they are read whole."""
-        if not self.path.endswith(".parquet"):
-            return read_input(self.spark, self.input_dir, self.name).withColumn("source_file", F.lit(self.path))
-        paths = [row["path"] for row in self.loads.batch_rows(load).toLocalIterator()]
-        reader = self.spark.read.schema(INPUTS[self.name]).option("basePath", self.input_dir)
-        return reader.parquet(*paths).withColumn("source_file", F.col("_metadata.file_path"))
+from feeworth.operators.balance import with_join_hint
+from feeworth.operators.changes import content_digest
+
+COMPARE_CONTENT = "spark.feeworth.compareFileContent"
+
+_PATH_SLOTS = 1 << 16
+
+
+def source_file() -> Column:
+    """The file that a scanned row comes from, as a URL."""
+    return F.col("_metadata.file_path").alias("source_file")
+
+
+def file_path() -> Column:
+    """The `source_file` without URL escapes, as people name and order paths."""
+    return F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each `source_file` at or below `path`, at any depth, with its `version`."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    telling = "content" if spark.conf.get(COMPARE_CONTENT, "false").lower() == "true" else "modificationTime"
+    return found.select(source_file(), F.xxhash64("length", telling).alias("version"))
+
+
+def folder_digest(spark: SparkSession, path: str) -> str:
+    """Text that changes when any file at or below `path` is added, renamed, changed or deleted."""
+    return str(list_files(spark, path).agg(content_digest("source_file", "version")).first()[0])
+
+
+def may_be_from(chosen: DataFrame) -> Column:
+    """A filter by which a scan opens the `chosen` files and few others. It holds a bounded set of path hashes."""
+    slots = chosen.agg(F.collect_set(F.pmod(F.xxhash64("source_file"), F.lit(_PATH_SLOTS)))).first()[0]
+    return F.expr(f"pmod(xxhash64(_metadata.file_path), {_PATH_SLOTS}) IN ({', '.join(map(str, slots or [-1]))})")
+
+
+def from_files(scan: DataFrame, chosen: DataFrame, *added: Column) -> DataFrame:
+    """The rows of the stored table of `chosen` files, with their `source_file` and any columns `added` at the scan."""
+    rows = scan.where(may_be_from(chosen)).select("*", source_file(), *added)
+    return rows.join(with_join_hint(chosen.select("source_file")), "source_file", "left_semi")

@@ -7,28 +7,29 @@ from pyspark.sql import functions as F
 
 from feeworth.errors import InputError
 from feeworth.functions.parsing import parse_json, strip
+from feeworth.operators.balance import evaluate_once
+from feeworth.session import materialize, observing
 
 KNOWN_KEYS = ["schemecode", "schemename", "isin"]
 PAGE_ORDER = ("page_id", "entry_no")
 
 
-def require_valid_pages(pages: DataFrame) -> None:
-    """Raise an error that names a malformed page, if there is one.
-
-    A lost page would look like schemes that closed, so no part of such a download is used.
-    """
-    complaint = pages.where(_listings().isNull()).agg(F.min_by(_complaint(pages), "page_id")).first()[0]
-    if complaint:
-        raise InputError(complaint)
-
-
 def catalog_entries(pages: DataFrame) -> DataFrame:
-    """One typed row per element of every page. Fails when it meets a malformed page.
+    """One typed row per element of every page, stored in the one pass that also checks the pages.
 
+    A lost page would look like schemes that closed, so a malformed one is an error that names it.
     `extra_keys` names the element's other keys, so that a change at the source gets noticed.
     """
-    listings = F.coalesce(_listings(), F.raise_error(_complaint(pages)))
-    elements = pages.select("page_id", F.posexplode(listings).alias("entry_no", "listing")).withColumns(
+    first_bad = F.min_by(_complaint(pages), F.when(F.col("listings").isNull(), F.col("page_id")))
+    parsed, observation = observing(evaluate_once(pages, listings=_listings()).drop("body"), complaint=first_bad)
+    entries = materialize(_typed_entries(parsed))
+    if observation.get["complaint"]:
+        raise InputError(observation.get["complaint"])
+    return entries
+
+
+def _typed_entries(parsed: DataFrame) -> DataFrame:
+    elements = parsed.select("page_id", F.posexplode("listings").alias("entry_no", "listing")).withColumns(
         {
             "keys": F.transform(F.map_keys("listing"), lambda key: F.lower(strip(key))),
             "values": F.map_values("listing"),

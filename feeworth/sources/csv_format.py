@@ -1,10 +1,27 @@
-"""CSV with a header, written and read so that any text survives the round trip."""
+"""CSV with a header, written and read so that any text survives the round trip.
+
+A file can be split among tasks only if no quoted text in it holds a line break. The write notices
+whether one does, and otherwise leaves a mark that lets readers split.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feeworth.session import observing
+from feeworth.sources import files
+
+SPLITTABLE = "_SPLITTABLE"
+
+# Write options: no limit of the session divides a file, and on a local disk it gets no hidden checksum file.
+ONE_PLAIN_FILE_PER_FOLDER = {
+    "maxRecordsPerFile": "0",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -24,7 +41,28 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT)
 
 
-def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+def csv_reader(spark: SparkSession, schema: StructType | str, multi_line: bool = True) -> DataFrameReader:
     """A reader that fails on a header or a value that does not fit the declared schema."""
-    options = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "nullValue": _UNUSED_NULL_MARKER}
+    options = {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": _UNUSED_NULL_MARKER}
     return spark.read.format("csv").schema(schema).options(**_DIALECT, **options)
+
+
+def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
+    """Write to a new folder, and mark it as SPLITTABLE if it is."""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
+    breaks = F.array(F.lit(False), *[text.contains(end) for text in texts for end in "\r\n"])
+    watched, observation = observing(rows, breaks=F.count_if(F.array_max(breaks)))
+    csv_writer(watched).options(**options).save(folder)
+    if not observation.get["breaks"]:
+        files.write_text(rows.sparkSession, f"{folder}/{SPLITTABLE}")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What `write_csv` wrote, or one file of it."""
+    is_splittable = files.is_folder(spark, path) and files.exists(spark, f"{path}/{SPLITTABLE}")
+    return csv_reader(spark, schema, multi_line=not is_splittable).load(path)
+
+
+def has_open_quote(line: str) -> Column:
+    """Whether a line has an odd number of quotes, so that its record may go on in the next."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

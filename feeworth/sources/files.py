@@ -42,18 +42,16 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
     return len(file_system.globStatus(pattern))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files at or below `path` are added, removed or resized."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder with `column=value` folders inside."""
+    file_system, pattern = _locate(spark, f"{path}/*=*")
+    return is_folder(spark, path) and len(file_system.globStatus(pattern)) > 0
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Bytes in the files at or below `path`."""
+def url(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.makeQualified(location).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -72,3 +70,13 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

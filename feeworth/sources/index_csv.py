@@ -5,10 +5,13 @@ Each file is a row, and its columns are found by expressions, so any number of l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.errors import InputError
+from feeworth.functions.dates import parse_date
 from feeworth.functions.names import contains_any
 from feeworth.functions.parsing import csv_fields, parse_decimal, parse_index_date, without_separators
 from feeworth.operators.balance import evaluate_once
@@ -20,17 +23,18 @@ CLOSE_WORDS = ("close", "price")
 LINE_NUMBER_BITS = 32
 
 
-def inspect_files(index_files: DataFrame, close_header: str | None = None) -> DataFrame:
+def inspect_files(index_files: DataFrame, close_header: str | None = None, layouts: Sequence[str] = ()) -> DataFrame:
     """Replace each file's text by its `verdict`, `date_header`, `close_header`, `data_lines` and `quotes`.
 
     The verdict is "missing_column", "ambiguous_column", "bad_date", "bad_close" or "ok". Naming the
-    `close_header` settles files with several candidates, such as "Close" and "Adj Close".
+    `close_header` settles files with several candidates, such as "Close" and "Adj Close". Stated date
+    `layouts` replace the usual three.
     """
     lines = F.array_remove(F.split(F.regexp_replace("csv_text", "\\A\ufeff", ""), r"\r?\n"), "")
     split = evaluate_once(index_files, lines=lines)
     headed = evaluate_once(split, headers=F.coalesce(csv_fields(F.get("lines", 0)), F.array()))
     located = evaluate_once(headed, **_candidate_columns(close_header))
-    parsed = evaluate_once(located, quotes=_quotes())
+    parsed = evaluate_once(located, quotes=_quotes(layouts))
 
     candidates = [F.size("date_columns"), F.size("close_columns")]
     verdict = (
@@ -58,9 +62,9 @@ def accepted_quotes(inspected: DataFrame) -> DataFrame:
     return lines.select("index_name", "file_id", "line_no", "quote.*")
 
 
-def benchmark_quotes(index_files: DataFrame, close_header: str | None = None) -> DataFrame:
+def benchmark_quotes(index_files: DataFrame, close_header: str | None = None, layouts: Sequence[str] = ()) -> DataFrame:
     """The benchmark's files as `(line_no, trade_date, close_text)`. Any rejected file is an error."""
-    inspected = inspect_files(index_files, close_header)
+    inspected = inspect_files(index_files, close_header, layouts)
     name = "path" if "path" in inspected.columns else "file_id"
     rejected = inspected.where(F.col("verdict") != "ok").select(name, "verdict").first()
     if rejected:
@@ -90,12 +94,15 @@ def _only(positions: str) -> Column:
     return F.when(F.size(positions) == 1, F.get(positions, 0))
 
 
-def _quotes() -> Column:
+def _quotes(layouts: Sequence[str]) -> Column:
+    def trade_date(text: Column) -> Column:
+        return parse_date(text, *layouts) if layouts else parse_index_date(text)
+
     records = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: csv_fields(line))
     return F.transform(
         records,
         lambda fields: F.struct(
-            parse_index_date(F.get(fields, _only("date_columns"))).alias("trade_date"),
+            trade_date(F.get(fields, _only("date_columns"))).alias("trade_date"),
             without_separators(F.get(fields, _only("close_columns"))).alias("close_text"),
         ),
     )

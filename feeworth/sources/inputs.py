@@ -6,26 +6,35 @@ also be left as they came:
 * `catalog_pages/*.json`: one JSON array of schemes per file, in the order of the file names;
 * `scheme_catalog/*.json`: the same, standing for the catalogue itself;
 * `nav_payloads/**/<schemecode>.json`: one price history per file, the last path being the newest;
-* `nav_feed/**/*.csv`: plain price tables of one layout, with `schemecode`, `date` or `nav_date`, and `nav`;
+* `nav_feed/**/*.csv`: plain price tables, as `price_files` describes them;
 * `index_files/<index name>/*.csv`: index histories of any layout, the last path being the newest;
 * `index_quotes/*.csv`: the benchmark's history in any layout.
+
+A `date_layouts.json` beside the inputs may state how their CSV files write dates; see `DateLayouts`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feeworth.errors import InputError
-from feeworth.functions.parsing import parse_decimal
+from feeworth.functions.dates import DateLayouts, parse_date
 from feeworth.operators.balance import fill_cluster
 from feeworth.operators.ranking import with_position
 from feeworth.schemas import INPUTS
-from feeworth.session import materialize
 from feeworth.sources import files
+from feeworth.sources.arrivals import from_files
 from feeworth.sources.catalog_json import PAGE_ORDER, catalog_entries
+from feeworth.sources.csv_format import has_open_quote
 from feeworth.sources.index_csv import benchmark_quotes
+from feeworth.sources.price_files import as_feed, as_lasting_records, read_price_files
+
+DATE_LAYOUTS_FILE = "date_layouts.json"
 
 # Inputs whose column names come in any case and padding.
 LOOSELY_NAMED = {"scheme_catalog"}
@@ -33,7 +42,7 @@ LOOSELY_NAMED = {"scheme_catalog"}
 DOCUMENTS = {"nav_payloads", "catalog_pages", "index_files"}
 
 # Every file's header is checked against the first one's, so parts with other columns fail instead of being misread.
-PLAIN_CSV = {"header": "true", "escape": '"', "enforceSchema": "false"}
+PLAIN_CSV = {"header": "true", "escape": '"', "enforceSchema": "false", "recursiveFileLookup": "true"}
 
 
 def has_input(spark: SparkSession, folder: str, name: str) -> bool:
@@ -50,35 +59,93 @@ def input_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def _possible_paths(folder: str, name: str) -> list[str]:
-    suffixes = [".parquet", ".csv"] + ([""] if name in _DOWNLOAD_READERS else [])
+    suffixes = [".parquet", ".csv"] + ([""] if name in (*_DOWNLOAD_READERS, "nav_feed", "index_quotes") else [])
     return [f"{folder.rstrip('/')}/{name}{suffix}" for suffix in suffixes]
 
 
+def stated_layouts(spark: SparkSession, folder: str) -> DateLayouts:
+    """The date layouts that the folder states for its inputs."""
+    path = f"{folder.rstrip('/')}/{DATE_LAYOUTS_FILE}"
+    return DateLayouts.of(json.loads(files.read_text(spark, path)) if files.exists(spark, path) else None)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named input, with its declared columns and types."""
-    path, schema = input_path(spark, folder, name), INPUTS[name]
+    return read_input_at(spark, input_path(spark, folder, name), name, stated_layouts(spark, folder))
+
+
+def read_input_at(spark: SparkSession, path: str, name: str, layouts: DateLayouts) -> DataFrame:
+    """The same from a given path. A price file whose dates cannot be read with certainty is an error."""
+    if name == "nav_feed" and _holds_plain_prices(spark, path):
+        prices = read_price_files(spark, path, layouts)
+        prices.require_accepted()
+        return as_feed(prices)
     if path.endswith(".csv"):
-        return conform(spark.read.options(**PLAIN_CSV, multiLine="true").csv(path), schema)
+        stated = layouts.stated_for(path) or (layouts.otherwise if name == "nav_feed" else ())
+        return conform(_scan_csv(spark, path, INPUTS[name]), INPUTS[name], stated)
+    if name == "index_quotes" and not path.endswith(".parquet"):
+        return benchmark_quotes(_downloaded_indexes(spark, path), layouts=layouts.stated_for(path))
     if not path.endswith(".parquet"):
         return _DOWNLOAD_READERS[name](spark, path)
+    reader = spark.read.option("recursiveFileLookup", not files.has_partitions(spark, path))
     if name in LOOSELY_NAMED:
-        return conform(spark.read.parquet(path), schema)
-    rows = spark.read.schema(schema).parquet(path)
+        return conform(reader.parquet(path), INPUTS[name])
+    rows = reader.schema(INPUTS[name]).parquet(path)
     return fill_cluster(rows) if name in DOCUMENTS else rows
 
 
+def read_feed_files(spark: SparkSession, path: str, layouts: DateLayouts, chosen: DataFrame) -> DataFrame:
+    """The feed's records in the `chosen` files, with their `source_file` and, for plain prices, `ranking_file`."""
+    if _holds_plain_prices(spark, path):
+        prices = read_price_files(spark, path, layouts, only=chosen)
+        prices.require_accepted()
+        return as_lasting_records(prices)
+    no_rank = F.lit(None).cast("string").alias("ranking_file")
+    return from_files(read_input_at(spark, path, "nav_feed", layouts), chosen, no_rank)
+
+
+def _holds_plain_prices(spark: SparkSession, path: str) -> bool:
+    if path.endswith(".csv"):
+        return "published_at" not in normalize_headers(spark.read.options(**PLAIN_CSV).csv(path)).columns
+    return not path.endswith(".parquet")
+
+
+def _scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Files are split among tasks, unless they have a column of free text and a quote stays open on some line."""
+    options = PLAIN_CSV | {"recursiveFileLookup": not files.has_partitions(spark, path)}
+    rows = spark.read.options(**options).csv(path)
+    never_text = {field.name for field in StructType.fromDDL(schema) if field.dataType != StringType()}
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    if set(normalize_headers(rows).columns) <= never_text or lines.where(has_open_quote("value")).isEmpty():
+        return rows
+    return spark.read.options(**options, multiLine="true").csv(path)
+
+
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Lower-case and trim every column name."""
     return rows.toDF(*[name.strip().lower() for name in rows.columns])
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """The declared columns in their declared types, matched by normalised name."""
+def conform(rows: DataFrame, schema: str, date_layouts: Sequence[str] = ()) -> DataFrame:
+    """The declared columns in their declared types, matched by normalised name. A value that does not fit fails.
+
+    Dates are ISO unless their layouts are stated.
+    """
     rows, declared = normalize_headers(rows), StructType.fromDDL(schema)
     missing = [name for name in declared.names if name not in rows.columns]
     if missing:
         raise InputError(f"Columns {missing} are missing; found {rows.columns}.")
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in declared])
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name)
+        if not (date_layouts and field.dataType == DateType()):
+            return value.cast(field.dataType)
+        allowed = " or ".join(date_layouts)
+        complaint = F.concat(F.lit(f"{field.name} '"), value, F.lit(f"' is not written as {allowed}."))
+        day = F.coalesce(parse_date(value, *date_layouts), F.raise_error(complaint))
+        return F.when(value.isNotNull(), day).alias(field.name)
+
+    return rows.select(*map(typed, declared))
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str, number: str, text: str) -> DataFrame:
@@ -110,37 +177,15 @@ def _downloaded_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return conform(fetches, INPUTS["nav_payloads"])
 
 
-def _downloaded_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Price tables as feed records, numbered by path and line, and published when their file was written.
-
-    A date or price that does not parse becomes null, which makes its record unusable and no other.
-    """
-    lines = spark.read.options(**PLAIN_CSV, pathGlobFilter="*.csv", recursiveFileLookup="true").csv(folder)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    located = lines.withColumns({"place": place, "published_at": F.col("_metadata.file_modification_time")})
-    numbered = with_position(materialize(normalize_headers(located)), order=["place"])
-    texts = conform(
-        numbered.withColumnsRenamed({"date": "nav_date", "position": "record_id"}),
-        "record_id BIGINT, schemecode BIGINT, nav_date STRING, nav STRING, published_at TIMESTAMP",
-    )
-    return texts.withColumns({"nav_date": F.col("nav_date").try_cast("date"), "nav": parse_decimal("nav")})
-
-
 def _downloaded_indexes(spark: SparkSession, folder: str) -> DataFrame:
     index_files = _whole_files(spark, folder, "*.csv", "file_id", "csv_text")
     parent_folder = F.element_at(F.split("path", "/"), -2)
     return index_files.select("file_id", parent_folder.alias("index_name"), "csv_text", "path")
 
 
-def _downloaded_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    return benchmark_quotes(_downloaded_indexes(spark, folder))
-
-
 _DOWNLOAD_READERS = {
     "catalog_pages": _downloaded_pages,
     "scheme_catalog": _downloaded_catalog,
     "nav_payloads": _downloaded_payloads,
-    "nav_feed": _downloaded_prices,
     "index_files": _downloaded_indexes,
-    "index_quotes": _downloaded_benchmark,
 }

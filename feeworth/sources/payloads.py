@@ -80,6 +80,17 @@ def good_entries(fetches: DataFrame) -> DataFrame:
     return flatten_entries(fetches).where(F.col("reason").isNull()).drop("raw_date", "raw_nav", "reason")
 
 
+def packed_prices() -> Column:
+    """The same good entries as one array of `(nav_date, entry_no, nav)` in that order, so a history stays one row."""
+
+    def typed(entry: Column, entry_no: Column) -> Column:
+        date, nav = parse_price_date(entry["date"]), parse_decimal(entry["nav"])
+        return F.struct(date.alias("nav_date"), entry_no.alias("entry_no"), nav.alias("nav"))
+
+    parsed = F.transform("entries", typed)
+    return F.sort_array(F.filter(parsed, lambda price: price["nav_date"].isNotNull() & price["nav"].isNotNull()))
+
+
 def fetch_audit(payloads: DataFrame) -> DataFrame:
     """One row per fetch: its verdict, how many entries are good, and whether it is the one in use."""
     entries = F.when(is_usable(), F.col("entries")).otherwise(F.array())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feeworth.errors import InputError
 from feeworth.operators.changes import content_digest
 from feeworth.sources import files
-from feeworth.sources.csv_format import csv_reader, csv_writer
+from feeworth.sources.csv_format import read_csv, write_csv
 
 DRAFTS_FOLDER, RETIRED_FOLDER = "drafts", "retired"
 
@@ -23,16 +23,16 @@ def publish_csv(rows: DataFrame, root: str, path: str, as_one_file: bool = False
     """
     spark, run, target = rows.sparkSession, uuid.uuid4().hex, f"{root}/{path}"
     draft = f"{root}/{DRAFTS_FOLDER}/{run}"
-    csv_writer(rows.coalesce(1) if as_one_file else rows).option("maxRecordsPerFile", "0").save(draft)
+    write_csv(rows.coalesce(1) if as_one_file else rows, draft, maxRecordsPerFile="0")
     if as_one_file:
         (part,) = (name for name in files.child_names(spark, draft) if name.endswith(".csv"))
         draft = f"{draft}/{part}"
-    if _digest(csv_reader(spark, rows.schema).load(draft)) != _digest(rows):
+    if _digest(read_csv(spark, draft, rows.schema)) != _digest(rows):
         raise InputError(f"{path} was not published: the rows read back from {draft} differ from those computed.")
     if files.exists(spark, target):
         files.move(spark, target, f"{root}/{RETIRED_FOLDER}/{run}/{path}")
     files.move(spark, draft, target)
-    return csv_reader(spark, rows.schema).load(target)
+    return read_csv(spark, target, rows.schema)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

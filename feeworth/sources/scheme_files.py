@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from feeworth.errors import InputError
 from feeworth.functions.names import file_label
-from feeworth.operators.balance import task_count
-from feeworth.sources.csv_format import csv_reader, csv_writer
+from feeworth.sources.csv_format import ONE_PLAIN_FILE_PER_FOLDER, csv_reader, csv_writer
 from feeworth.sources.versions import VersionedFolder
 
 SCHEMA = "nav_date DATE, nav DOUBLE, schemecode BIGINT, schemename STRING"
@@ -27,13 +26,6 @@ _MAX_NAME_BYTES = 255
 # A level of folders in between keeps any one folder small, and lets Spark list them with few tasks.
 _SHELVES = 100
 
-# A scheme stays in one file whatever the session's limit, and on a local disk it gets no hidden checksum file.
-_WRITE_OPTIONS = {
-    "maxRecordsPerFile": "0",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class SchemeFiles:
     """A set of per-scheme files that is replaced as a whole."""
@@ -42,20 +34,17 @@ class SchemeFiles:
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
 
-    def replace(self, master: DataFrame) -> None:
-        """Write the prices of a stored master table in place of all earlier files."""
+    def replace(self, histories: DataFrame) -> None:
+        """Write stored rows of a scheme and its array of `prices`, where they lie, in place of all earlier files."""
         label = file_label("schemecode", "schemename")
         portable = _percent_encoded(label, _NOT_PORTABLE)
         fits = F.length(_folder_name(portable)) <= _MAX_NAME_BYTES
         named = F.when(fits, portable).otherwise(F.col("schemecode").cast("string"))
         folders = {"shelf": F.pmod("schemecode", _SHELVES), "label": named}
 
-        # A scheme's prices move as one row, and its label is worked out once.
-        prices = F.sort_array(F.collect_list(F.struct("nav_date", "entry_no", "nav"))).alias("prices")
-        schemes = master.groupBy("schemecode", "schemename").agg(prices).withColumns(folders)
+        schemes = histories.where(F.size("prices") > 0).withColumns(folders)
         rows = (
-            schemes.repartition(task_count(master), "schemecode")
-            .select("schemecode", "schemename", *folders, F.inline("prices"))
+            schemes.select("schemecode", "schemename", *folders, F.inline("prices"))
             .sortWithinPartitions(*folders, "nav_date", "entry_no")
             .select("nav_date", "nav", "schemecode", "schemename", *folders)
         )
@@ -63,7 +52,7 @@ class SchemeFiles:
         labels = schemes.select(label.alias("file_label"), folder.alias("folder"))
 
         def write(path: str) -> None:
-            csv_writer(rows).options(**_WRITE_OPTIONS).partitionBy(*folders).save(path)
+            csv_writer(rows).options(**ONE_PLAIN_FILE_PER_FOLDER).partitionBy(*folders).save(path)
             csv_writer(labels).save(f"{path}/{LABELS_FOLDER}")
 
         self.versions.publish(write, "csv")

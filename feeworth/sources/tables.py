@@ -1,199 +1,69 @@
-"""Stored tables with a declared schema: replaced whole, appended to, or updated by key."""
+"""Stored tables with a declared schema, which each write replaces as a whole."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feeworth.operators.balance import with_join_hint
-from feeworth.sources import files
-from feeworth.sources.csv_format import csv_reader, csv_writer
-from feeworth.sources.versions import ADDED, FULL, MERGED, Version, VersionedFolder
-
-BATCHES_BEFORE_COMPACTION = 16
-# The bulk of a table is rewritten only when the batches since have reached this share of its size.
-REWRITE_SHARE = 0.25
+from feeworth.sources.buckets import read_bucketed, write_bucketed
+from feeworth.sources.csv_format import read_csv, write_csv
+from feeworth.sources.versions import Version, VersionedFolder
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _fields(schema)]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema])
+def as_declared(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """Just the declared columns, in their order and types."""
+    return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in _fields(schema)])
 
 
-def _scan(spark: SparkSession, schema: StructType, versions: Sequence[Version]) -> DataFrame:
-    if not versions:
-        return no_rows(spark, schema)
-    is_csv = versions[0].kind == "csv"
-    reader = csv_reader(spark, schema) if is_csv else spark.read.format(versions[0].kind).schema(schema)
-    return reader.load([version.path for version in versions])
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 class Table:
-    """A table that each write replaces as a whole."""
+    """A Parquet or CSV table. With `clustered_by`, Parquet is bucketed by the first column and sorted by all."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, clustered_by: Sequence[str] = ()):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _fields(schema)
         self.versions = VersionedFolder(spark, root)
+        self._clustered_by = clustered_by
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self.versions.live())
+        return self.versions.latest() is not None
 
     def read(self) -> DataFrame:
         """The rows of the last finished write."""
-        return _scan(self.spark, self.schema, [self.versions.current()])
+        return self._scan(self.versions.current())
 
     def is_tagged(self, tag: str) -> bool:
         """Whether the table exists and its last write had this tag."""
-        return [version.tag for version in self.versions.live()] == [tag]
+        version = self.versions.latest()
+        return version is not None and version.tag == tag
 
     def replace(self, rows: DataFrame, file_format: str = "parquet", tag: str = "") -> DataFrame:
         """Store `rows` in place of the earlier content, and return them as read back. `tag` may name their origin."""
-        rows = _as_declared(rows, self.schema)
-        writer = csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
-        return _scan(self.spark, self.schema, [self.versions.publish(writer.save, file_format, tag)])
-
-
-class AppendTable:
-    """A Parquet table that grows by named batches. Appending a batch twice stores it once.
-
-    When many batches have piled up they are rewritten as one, passing through `compact`, which may
-    drop rows that no reader needs any more. `sort_by` orders that rewrite, so that filters on those
-    columns can still skip most files. While they are small beside the bulk of the table, the bulk
-    is left as it is and they alone are rewritten, through `compact_part` if that must differ.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        sort_by: Sequence[str] = (),
-        max_batches: int = BATCHES_BEFORE_COMPACTION,
-        compact_part: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema)
-        self.versions = VersionedFolder(spark, root)
-        self._compact, self._compact_part = compact, compact_part or compact
-        self._sort_by = sort_by
-        self._max_batches = max_batches
-
-    def read(self) -> DataFrame:
-        """All rows stored so far. Later appends do not change the returned frame."""
-        return _scan(self.spark, self.schema, self.versions.live())
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has been stored."""
-        return self.versions.tagged(batch) is not None
-
-    def last_batch(self) -> str | None:
-        """Name of the batch stored last, if any."""
-        live = self.versions.live()
-        while live and not live[-1].tag:
-            live = self.versions.live(before=live[-1])
-        return live[-1].tag if live else None
-
-    def batch_rows(self, batch: str) -> DataFrame:
-        """The rows of one stored batch."""
-        return _scan(self.spark, self.schema, [self.versions.tagged(batch)])
-
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store `rows` unless a batch of this name is there already, and return the stored batch."""
-        if not self.has_batch(batch):
-            if len(self.versions.live()) >= self._max_batches:
-                self._rewrite()
-            self.versions.publish(_as_declared(rows, self.schema).write.parquet, "parquet", batch, ADDED)
-        return self.batch_rows(batch)
-
-    def _rewrite(self) -> None:
-        bulk, *later = live = self.versions.live()
-        bulk_size, *later_sizes = (files.size_of(self.spark, version.path) for version in live)
-        if bulk.extent == FULL and len(later) > 1 and sum(later_sizes) < REWRITE_SHARE * bulk_size:
-            rows, extent = self._compact_part(_scan(self.spark, self.schema, later)), MERGED
-        else:
-            rows, extent = self._compact(self.read()), FULL
-        rows = _as_declared(rows, self.schema)
-        in_order = rows.orderBy(*self._sort_by) if self._sort_by else rows
-        self.versions.publish(in_order.write.parquet, "parquet", extent=extent)
-
-
-class KeyedTable:
-    """A Parquet table in which a batch replaces all stored rows of the keys that it holds.
-
-    A batch writes only its own rows, so its cost follows the size of the change and not that of
-    the table. Readers keep, for each key, the rows of the last batch that held it.
-    """
-
-    DELETED = "is_deleted"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        key: Sequence[str],
-        max_batches: int = BATCHES_BEFORE_COMPACTION,
-        sort_by: Sequence[str] = (),
-    ):
-        self.key = list(key)
-        logged = f"{schema}, {self.DELETED} BOOLEAN, batch_no BIGINT"
-        self._log = AppendTable(
-            spark, root, logged, lambda _: self._surviving_rows(), sort_by, max_batches, compact_part=self._newest
-        )
-        self.versions = self._log.versions
-
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return bool(self.versions.live())
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has been applied."""
-        return self._log.has_batch(batch)
-
-    def last_batch(self) -> str | None:
-        """Name of the batch applied last, if any."""
-        return self._log.last_batch()
-
-    def batch_rows(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote, with `is_deleted`."""
-        return self._log.batch_rows(batch).drop("batch_no")
-
-    def read(self, before_batch: str | None = None, keys: Column | None = None) -> DataFrame:
-        """The rows now, or just before the named batch. Later batches do not change the returned frame.
-
-        `keys` is a condition on the key columns, which every scan then uses to skip files.
-        """
-        before = self.versions.tagged(before_batch) if before_batch else None
-        return self._surviving_rows(before, keys).drop(self.DELETED, "batch_no")
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Apply a batch, once per name. A row with a true `is_deleted` column removes its key."""
-        if self.DELETED not in rows.columns:
-            rows = rows.withColumn(self.DELETED, F.lit(False))
-        batch_no = max((version.number for version in self.versions.live()), default=0) + 1
-        self._log.append(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch)
-
-    def _surviving_rows(self, before: Version | None = None, keys: Column | None = None) -> DataFrame:
-        """The oldest version holds the bulk, so it is only filtered; just the later ones are ranked."""
-        live, wanted = self.versions.live(before), F.lit(True) if keys is None else keys
-        rows = _scan(self._log.spark, self._log.schema, live[:1]).where(wanted)
-        if len(live) > 1:
-            changes = _scan(self._log.spark, self._log.schema, live[1:]).where(wanted)
-            unchanged = rows.join(with_join_hint(changes.select(*self.key)), self.key, "left_anti")
-            rows = self._newest(changes).unionByName(unchanged)
-        return rows.where(~F.col(self.DELETED))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_no")))
-        return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        rows = as_declared(rows, self.schema)
+        with self.versions.publishing(file_format, tag) as version:
+            if file_format == "csv":
+                write_csv(rows, version.path)
+            elif self._clustered_by:
+                write_bucketed(rows, version.path, self._clustered_by)
+            else:
+                rows.write.format(file_format).save(version.path)
+        return self._scan(version)
+
+    def _scan(self, version: Version) -> DataFrame:
+        if version.kind == "csv":
+            return read_csv(self.spark, version.path, self.schema)
+        if self._clustered_by:
+            return read_bucketed(self.spark, version.path, self.schema, self._clustered_by)
+        return self.spark.read.format(version.kind).schema(self.schema).load(version.path)

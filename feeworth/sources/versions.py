@@ -4,15 +4,13 @@ Each write goes to a new numbered folder, and counts only once an empty marker f
 beside its data. Readers take the newest marked folder. So they see the old output or the new one,
 never a half-written one, without the folder renames that object stores lack. Nothing is deleted
 here; `superseded` lists what a retention job may remove. An output has one writer at a time.
-
-A writer first claims its number with an empty hidden file. One look for the next claim then tells
-whether a listing is still current, so a long run does not list all earlier versions again and again.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,18 +19,17 @@ from feeworth.errors import InputError
 from feeworth.sources import files
 
 MARKER = "_PUBLISHED"
-FULL, MERGED, ADDED = "full", "merged", "added"
-_CLAIM_NAME = re.compile(r"_claim(\d+)")
-_FOLDER_NAME = re.compile(r"v(?P<number>\d+)-(?P<extent>full|merged|added)(?:-(?P<tag>[\w-]+))?\.(?P<kind>\w+)")
+# A write that rewrites only some partitions lists here the folder of every partition, a line each.
+PARTITION_LIST = "_PARTITIONS"
+_FOLDER_NAME = re.compile(r"v(?P<number>\d+)(?:-(?P<tag>[\w-]+))?\.(?P<kind>\w+)")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Version:
-    """One write. A full one stands alone, a merged one replaces all since the last full one, and any other adds."""
+    """One write. `kind` says what is inside, such as "csv", and `tag` names the work or the input behind it."""
 
     number: int
     path: str
-    extent: str
     tag: str
     kind: str
 
@@ -43,69 +40,58 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._listed: list[Version] = []
-        self._claimed = 0
-
-    def publish(self, write: Callable[[str], None], kind: str, tag: str = "", extent: str = FULL) -> Version:
-        """Let `write` fill a new folder, then make that folder visible.
 
-        `kind` says what is inside, such as "csv". `tag` names the work behind the version, so that
-        a restarted job can ask whether that work is done.
-        """
-        earlier, number = self._attempts(), self._claimed + 1
-        name = "-".join(filter(None, [f"v{number:06d}", extent, tag])) + f".{kind}"
+    @contextmanager
+    def publishing(self, kind: str, tag: str = "") -> Iterator[Version]:
+        """A new version for the block to fill. It turns visible if the block ends without an error."""
+        number = max((version.number for version in self._attempts()), default=0) + 1
+        name = "-".join(filter(None, [f"v{number:06d}", tag])) + f".{kind}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A version cannot be named {name!r}.")
-        version = Version(number, f"{self.root}/{name}", extent, tag, kind)
-        files.write_text(self.spark, self._claim(number))
-        self._listed, self._claimed = [version, *earlier], number
-        write(version.path)
+        version = Version(number, f"{self.root}/{name}", tag, kind)
+        yield version
         files.write_text(self.spark, f"{version.path}/{MARKER}")
+
+    def publish(self, write: Callable[[str], None], kind: str, tag: str = "") -> Version:
+        """Let `write` fill a new folder, then make that folder visible."""
+        with self.publishing(kind, tag) as version:
+            write(version.path)
         return version
 
-    def live(self, before: Version | None = None) -> list[Version]:
-        """The versions that together are the output, oldest first; optionally as of an earlier time."""
-        found: list[Version] = []
-        for version in self._attempts():
-            is_replaced = found and found[-1].extent == MERGED and version.extent != FULL
-            if (before is None or version.number < before.number) and not is_replaced and self._is_published(version):
-                found.append(version)
-                if version.extent == FULL:
-                    break
-        return found[::-1]
+    def latest(self) -> Version | None:
+        """The newest published version, if any."""
+        return next((each for each in self._attempts() if files.exists(self.spark, f"{each.path}/{MARKER}")), None)
 
     def current(self) -> Version:
-        """The newest published version."""
-        version = next(filter(self._is_published, self._attempts()), None)
+        """The newest published version, which must exist."""
+        version = self.latest()
         if version is None:
             raise InputError(f"Nothing has been written to {self.root} yet; run the job that makes it first.")
         return version
 
-    def tagged(self, tag: str) -> Version | None:
-        """The newest published version with this tag, even if it has since been superseded."""
-        return next(filter(self._is_published, (found for found in self._attempts() if found.tag == tag)), None)
+    def folders(self, version: Version) -> list[str]:
+        """The folders that hold a version's rows: its own, or those of its partitions."""
+        listing = f"{version.path}/{PARTITION_LIST}"
+        if not files.exists(self.spark, listing):
+            return [version.path]
+        return [f"{self.root}/{line}" for line in files.read_text(self.spark, listing).splitlines()]
 
     def superseded(self) -> list[str]:
-        """Folders, finished or not, that are older than everything a new reader would open."""
-        oldest_live = min((version.number for version in self.live()), default=0)
-        return [version.path for version in self._attempts() if version.number < oldest_live]
+        """Earlier folders, finished or not, that no new reader would open."""
+        current = self.current()
+        in_use = {folder.rsplit("/", 2)[0] for folder in self.folders(current)}
+        return [version.path for version in self._attempts() if version < current and version.path not in in_use]
 
     def _attempts(self) -> list[Version]:
-        """All version folders, finished or not, newest first."""
-        is_complete = self._listed and self._listed[0].number == self._claimed
-        if not is_complete or files.exists(self.spark, self._claim(self._claimed + 1)):
-            names = files.child_names(self.spark, self.root)
-            versions = [
-                Version(int(at["number"]), f"{self.root}/{at[0]}", at["extent"], at["tag"] or "", at["kind"])
-                for at in filter(None, map(_FOLDER_NAME.fullmatch, names))
-            ]
-            claims = [int(claim[1]) for claim in filter(None, map(_CLAIM_NAME.fullmatch, names))]
-            self._listed = sorted(versions, key=lambda version: version.number, reverse=True)
-            self._claimed = max([0, *claims, *(version.number for version in versions)])
-        return self._listed
-
-    def _claim(self, number: int) -> str:
-        return f"{self.root}/_claim{number:06d}"
-
-    def _is_published(self, version: Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/{MARKER}")
+        """The version folders that retention has left, finished or not, newest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.root)))
+        versions = (Version(int(x["number"]), f"{self.root}/{x[0]}", x["tag"] or "", x["kind"]) for x in names)
+        return sorted(versions, reverse=True)
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """A path that a caller gave, or its current version if another job's output lies there."""
+    if not files.exists(spark, path):
+        raise InputError(f"{path} is missing.")
+    version = VersionedFolder(spark, path).latest() if files.is_folder(spark, path) else None
+    return version.path if version else path.rstrip("/")

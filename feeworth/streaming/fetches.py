@@ -10,42 +10,39 @@ from pyspark.sql import functions as F
 from feeworth.operators.balance import broadcast_if_small, fill_cluster
 from feeworth.schemas import INPUTS
 from feeworth.session import materialize, run_together
-from feeworth.sources.payloads import assess_fetches, good_entries, is_usable
-from feeworth.sources.tables import AppendTable, KeyedTable
+from feeworth.sources.partitioned import BY_SCHEME, Batch, Layout
+from feeworth.sources.payloads import assess_fetches, is_usable, packed_prices
 from feeworth.streaming.runner import follow_input, process_backlog
 from feeworth.workspace import Workspace
 
-PRICES = "schemecode BIGINT, entry_no INT, fetch_id BIGINT, nav_date DATE, nav DOUBLE"
-FETCH_IDS = "schemecode BIGINT, fetch_id BIGINT"
-QUARANTINE = f"{INPUTS['nav_payloads']}, verdict STRING"
+# A usable fetch wins even if none of its entries is good, so a scheme's `prices` may be empty.
+HISTORIES = Layout(
+    "histories",
+    "schemecode BIGINT, fetch_id BIGINT, prices ARRAY<STRUCT<nav_date: DATE, entry_no: INT, nav: DOUBLE>>",
+    ["schemecode"],
+    BY_SCHEME,
+)
+QUARANTINE = Layout("quarantine", f"{INPUTS['nav_payloads']}, verdict STRING")
 
 
 def stream_payload_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each scheme's stored history equal to its newest usable fetch, and quarantine unusable fetches."""
     workspace = Workspace(spark, input_dir, output_dir)
-    prices = KeyedTable(spark, workspace.path("fetched_prices"), PRICES, ["schemecode"])
-    quarantine = AppendTable(spark, workspace.path("fetch_quarantine"), QUARANTINE)
 
-    # Kept apart from the prices, because a usable fetch wins even if none of its entries is good.
-    usable_ids = AppendTable(spark, workspace.path("usable_fetches"), FETCH_IDS, _highest_ids)
+    def replace_histories(fetches: DataFrame, batch: Batch) -> None:
+        newest = fetches.where(is_usable()).groupBy("schemecode").agg(F.max("fetch_id").alias("fetch_id"))
+        stored = batch.read(HISTORIES).selectExpr("schemecode", "fetch_id AS stored_id")
+        both = newest.join(stored, "schemecode", "left")
+        winners = broadcast_if_small(both.where("stored_id IS NULL OR fetch_id > stored_id").select("fetch_id"))
+        won = fetches.join(winners, "fetch_id", "left_semi")
+        batch.upsert(HISTORIES, materialize(won.select("schemecode", "fetch_id", packed_prices().alias("prices"))))
 
-    def replace_histories(fetches: DataFrame, batch: str) -> None:
-        arrived = usable_ids.append(fetches.where(is_usable()), batch)
-        highest = broadcast_if_small(_highest_ids(usable_ids.read()).join(arrived, "fetch_id", "left_semi"))
-        winners = fetches.join(highest, "fetch_id", "left_semi").select("schemecode", "fetch_id", "entries")
-        erasures = winners.select("schemecode", F.lit(True).alias(KeyedTable.DELETED))
-        entries = good_entries(winners).withColumn(KeyedTable.DELETED, F.lit(False))
-        prices.upsert(entries.unionByName(erasures, allowMissingColumns=True), batch)
-
-    def apply_batch(payloads: DataFrame, batch: str) -> None:
+    def apply_batch(payloads: DataFrame, batch: Batch) -> None:
         assessed = assess_fetches(fill_cluster(payloads))
         fetches = materialize(assessed.withColumn("payload", F.when(~is_usable(), F.col("payload"))))
-        rejected = fetches.where(~is_usable())
-        run_together(spark, [partial(replace_histories, fetches, batch), partial(quarantine.append, rejected, batch)])
-
-    process_backlog(workspace, "fetched_prices", follow_input(workspace, "nav_payloads"), apply_batch)
-    return prices.read()
-
+        set_aside = partial(batch.append, QUARANTINE, fetches.where(~is_usable()))
+        run_together(spark, [partial(replace_histories, fetches, batch), set_aside])
 
-def _highest_ids(fetches: DataFrame) -> DataFrame:
-    return fetches.groupBy("schemecode").agg(F.max("fetch_id").alias("fetch_id"))
+    tables = process_backlog(workspace, "fetched_prices", follow_input(workspace, "nav_payloads"), apply_batch)
+    entries = tables.read(HISTORIES).select("schemecode", "fetch_id", F.inline("prices"))
+    return entries.select("schemecode", "entry_no", "fetch_id", "nav_date", "nav")

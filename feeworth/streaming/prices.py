@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth import schemas
@@ -26,27 +26,46 @@ from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.tails import TAIL, advance_tails
 from feeworth.operators.twins import fund_members, match_weeks, shared_days
 from feeworth.session import materialize
-from feeworth.sources.tables import AppendTable, KeyedTable
+from feeworth.sources.partitioned import BY_SCHEME, Batch, Layout, month_of
 from feeworth.streaming.runner import follow_input, process_backlog, store_aggregate
 from feeworth.workspace import Workspace
 
-RISK = (
+RISK = Layout(
+    "current_risk",
     "schemecode BIGINT, nav_date DATE, nav DOUBLE, mean_return DOUBLE, volatility DOUBLE, sharpe DOUBLE, "
-    "recent ARRAY<STRUCT<nav_date: DATE, record_id: BIGINT, nav: DOUBLE>>"
+    "recent ARRAY<STRUCT<nav_date: DATE, record_id: BIGINT, nav: DOUBLE>>",
+    ["schemecode"],
+    BY_SCHEME,
 )
-RATIOS = (
-    "regular_code BIGINT, nav_date DATE, direct_code BIGINT, regular_nav DOUBLE, direct_nav DOUBLE, price_ratio DOUBLE"
+RATIOS = Layout(
+    "price_ratios",
+    "regular_code BIGINT, nav_date DATE, direct_code BIGINT, regular_nav DOUBLE, direct_nav DOUBLE, price_ratio DOUBLE",
+    ["regular_code", "nav_date"],
+    month_of("nav_date"),
 )
-MEMBER_WEEKS = "schemecode BIGINT, direct_code BIGINT, week DATE, record_id ARRAY<BIGINT>, nav ARRAY<DOUBLE>"
-SCORES = (
+MEMBER_WEEKS = Layout(
+    "twin_prices",
+    "schemecode BIGINT, direct_code BIGINT, week DATE, record_id ARRAY<BIGINT>, nav ARRAY<DOUBLE>",
+    ["schemecode", "week"],
+    month_of("week"),
+)
+SCORES = Layout(
+    "current_scores",
     "schemecode BIGINT, "
-    f"latest STRUCT<quarter: STRING, nav_date: DATE, net_alpha: DOUBLE, prediction_prob: DOUBLE>, {TAIL}"
+    f"latest STRUCT<quarter: STRING, nav_date: DATE, net_alpha: DOUBLE, prediction_prob: DOUBLE>, {TAIL}",
+    ["schemecode"],
+    BY_SCHEME,
+)
+SCORED_PRICES = Layout("scored_prices", schemas.PRICES, ["schemecode"])
+DELAYS = Layout(
+    "seen_records", "record_id BIGINT, publish_day DATE, delay_days INT", ["publish_day"], month_of("publish_day")
+)
+LATENESS = Layout(
+    "feed_lateness",
+    "publish_day DATE, records BIGINT, unusable_records BIGINT, late_records BIGINT, max_delay_days INT",
+    ["publish_day"],
+    "year(publish_day)",
 )
-DELAYS = "record_id BIGINT, publish_day DATE, delay_days INT"
-LATENESS = "publish_day DATE, records BIGINT, unusable_records BIGINT, late_records BIGINT, max_delay_days INT"
-
-# A day's prices replace nearly every row of a table of tails, so few of its batches are worth keeping apart.
-TAIL_BATCHES_BEFORE_COMPACTION = 4
 
 
 def stream_quarter_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,13 +87,12 @@ def stream_rolling_risk(spark: SparkSession, input_dir: str, output_dir: str | N
     A scheme's row carries the prices behind its figures, so a batch never reads older history.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    figures = KeyedTable(spark, workspace.path("current_risk"), RISK, ["schemecode"], TAIL_BATCHES_BEFORE_COMPACTION)
 
-    def apply_batch(deliveries: DataFrame, batch: str) -> None:
-        figures.upsert(current_risk(latest_prices(deliveries), figures.read()), batch)
+    def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
+        batch.upsert(RISK, materialize(current_risk(latest_prices(deliveries), batch.read(RISK))))
 
-    process_backlog(workspace, "current_risk", follow_input(workspace, "nav_feed"), apply_batch)
-    return figures.read().drop("recent")
+    tables = process_backlog(workspace, RISK.name, follow_input(workspace, "nav_feed"), apply_batch)
+    return tables.read(RISK).drop("recent")
 
 
 def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,21 +102,16 @@ def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str
     """
     workspace = Workspace(spark, input_dir, output_dir)
     members = broadcast_if_small(fund_members(workspace.pairs()))
-    ratios = KeyedTable(spark, workspace.path("price_ratios"), RATIOS, ["regular_code", "nav_date"])
 
-    def merged(weeks: DataFrame) -> DataFrame:
-        return price_weeks(week_days(weeks), keep=["direct_code"])
+    def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
+        arrived = materialize(price_weeks(deliveries).join(members, "schemecode"))
+        waiting = _on_days_of(arrived, "week", batch, MEMBER_WEEKS).join(arrived, ["direct_code", "week"], "left_semi")
+        weeks = materialize(price_weeks(week_days(waiting.unionByName(arrived)), keep=["direct_code"]))
+        batch.upsert(MEMBER_WEEKS, weeks)
+        matched = shared_days(match_weeks(weeks))
+        batch.upsert(RATIOS, materialize(matched.withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav"))))
 
-    seen = AppendTable(spark, workspace.path("twin_prices"), MEMBER_WEEKS, merged, sort_by=["week", "schemecode"])
-
-    def apply_batch(deliveries: DataFrame, batch: str) -> None:
-        arrived = seen.append(price_weeks(deliveries).join(members, "schemecode"), batch)
-        same_weeks = seen.read().where(_on_days_of(arrived, "week"))
-        matched = shared_days(match_weeks(merged(same_weeks.join(arrived, ["direct_code", "week"], "left_semi"))))
-        ratios.upsert(matched.withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav")), batch)
-
-    process_backlog(workspace, "price_ratios", follow_input(workspace, "nav_feed"), apply_batch)
-    return ratios.read()
+    return process_backlog(workspace, RATIOS.name, follow_input(workspace, "nav_feed"), apply_batch).read(RATIOS)
 
 
 def stream_fund_scores(
@@ -113,8 +126,6 @@ def stream_fund_scores(
     workspace = Workspace(spark, input_dir, output_dir)
     score = probability(log_odds(stored_model(workspace, model_dir))).alias("prediction_prob")
     benchmark = materialize(workspace.benchmark())
-    seen = AppendTable(spark, workspace.path("scored_prices"), schemas.PRICES, latest_prices, sort_by=["schemecode"])
-    scores = KeyedTable(spark, workspace.path("current_scores"), SCORES, ["schemecode"], TAIL_BATCHES_BEFORE_COMPACTION)
 
     def latest_of(prices: DataFrame) -> DataFrame:
         return (
@@ -124,17 +135,16 @@ def stream_fund_scores(
             .select("schemecode", F.struct("quarter", "nav_date", "net_alpha", score).alias("latest"))
         )
 
-    def history_of(schemes: DataFrame) -> DataFrame:
-        in_range = F.col("schemecode").between(*schemes.agg(F.min("schemecode"), F.max("schemecode")).first())
-        return latest_prices(seen.read().where(in_range), broadcast_if_small(schemes))
+    def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
+        def history_of(schemes: DataFrame) -> DataFrame:
+            in_range = F.col("schemecode").between(*schemes.agg(F.min("schemecode"), F.max("schemecode")).first())
+            return latest_prices(batch.read(SCORED_PRICES).where(in_range), broadcast_if_small(schemes))
 
-    def apply_batch(deliveries: DataFrame, batch: str) -> None:
-        arrived = seen.append(deliveries.where(is_usable_record()), batch)
-        if not scores.has_batch(batch):
-            scores.upsert(advance_tails(arrived, scores.read(), benchmark, latest_of, history_of), batch)
+        arrived = batch.append(SCORED_PRICES, deliveries.where(is_usable_record()))
+        batch.upsert(SCORES, materialize(advance_tails(arrived, batch.read(SCORES), benchmark, latest_of, history_of)))
 
-    process_backlog(workspace, "current_scores", follow_input(workspace, "nav_feed"), apply_batch)
-    return scores.read().where("latest IS NOT NULL").select("schemecode", "latest.*")
+    tables = process_backlog(workspace, SCORES.name, follow_input(workspace, "nav_feed"), apply_batch)
+    return tables.read(SCORES).where("latest IS NOT NULL").select("schemecode", "latest.*")
 
 
 def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,22 +154,16 @@ def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str |
     again, from a table of the records seen. No state grows with the feed.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    seen = AppendTable(spark, workspace.path("seen_records"), DELAYS, _distinct, sort_by=["publish_day", "record_id"])
-    figures = KeyedTable(spark, workspace.path("feed_lateness"), LATENESS, ["publish_day"])
-
-    def apply_batch(deliveries: DataFrame, batch: str) -> None:
-        arrived = seen.append(delivery_delays(deliveries), batch)
-        figures.upsert(daily_lateness(seen.read().where(_on_days_of(arrived, "publish_day"))), batch)
-
-    process_backlog(workspace, "feed_lateness", follow_input(workspace, "nav_feed"), apply_batch)
-    return figures.read()
 
+    def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
+        arrived = batch.append(DELAYS, delivery_delays(deliveries))
+        batch.upsert(LATENESS, materialize(daily_lateness(_on_days_of(arrived, "publish_day", batch, DELAYS))))
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+    return process_backlog(workspace, LATENESS.name, follow_input(workspace, "nav_feed"), apply_batch).read(LATENESS)
 
 
-def _on_days_of(rows: DataFrame, day: str) -> Column:
-    """A filter for the days that occur in `rows`, as literals, so that a scan can skip files of other days."""
-    days = rows.agg(F.collect_set(day)).first()[0]
-    return F.expr(f"{day} IN ({', '.join(f'DATE {str(at)!r}' for at in days)})") if days else F.lit(False)
+def _on_days_of(rows: DataFrame, day: str, batch: Batch, table: Layout) -> DataFrame:
+    """The table's rows of the days that occur in `rows`. Other months are not opened, and other days are skipped."""
+    months, days = rows.agg(F.collect_set(F.expr(table.partition)), F.collect_set(F.unix_date(day))).first()
+    listed = ", ".join(f"date_from_unix_date({number})" for number in days)
+    return batch.read(table, set(months)).where(f"{day} IN ({listed or 'NULL'})")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from feeworth.errors import InputError
 from feeworth.schemas import INPUTS
+from feeworth.session import materialize
 from feeworth.sources import files
-from feeworth.sources.inputs import input_path
-from feeworth.sources.tables import KeyedTable
+from feeworth.sources.partitioned import BY_QUARTER, Batch, Layout, Snapshot
 from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
 
@@ -30,13 +30,13 @@ def follow_input(workspace: Workspace, name: str) -> DataFrame:
 
 def _landing_folder(workspace: Workspace, name: str) -> str:
     """A folder of Parquet files is followed where it lies. Any other input is first copied into one, once."""
-    path = input_path(workspace.spark, workspace.input_dir, name)
+    path = workspace.location(name)
     if path.endswith(".parquet") and files.is_folder(workspace.spark, path):
         return path
 
     copies = VersionedFolder(workspace.spark, workspace.path(f"landing/{name}"))
     state = workspace.fingerprint([name])
-    if not copies.live():
+    if not copies.latest():
         rows = workspace.read(name)
         rows_per_file = math.ceil(rows.count() / MIN_LANDING_FILES)
         copies.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet, "parquet", state)
@@ -49,16 +49,26 @@ def process_backlog(
     workspace: Workspace,
     job: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, str], None],
+    apply_batch: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
-) -> None:
-    """Call `apply_batch(rows, batch_name)` until no unread input is left.
+) -> Snapshot:
+    """Call `apply_batch(rows, batch)` on the job's tables until no unread input is left, and return the tables.
 
-    After a stop, Spark repeats the last batch with the same rows under the same name. The stored
-    tables skip a name that they know, so each batch takes effect exactly once.
+    After a stop, Spark repeats the last batch with the same rows under the same number. If the tables
+    carry that number already it is skipped, so each batch takes effect exactly once.
     """
+    tables = workspace.tables(job)
+
+    def apply_once(rows: DataFrame, number: int) -> None:
+        if tables.current().tag == f"batch{number}":
+            # A repeated batch must still be computed, or Spark's own state would not move past it.
+            rows.write.format("noop").mode("append").save()
+        else:
+            with tables.batch(f"batch{number}") as batch:
+                apply_batch(rows, batch)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: apply_batch(rows, f"batch{number}"))
+        stream.writeStream.foreachBatch(apply_once)
         .outputMode(output_mode)
         .option("checkpointLocation", workspace.path(f"progress/{job}"))
         .trigger(availableNow=True)
@@ -68,18 +78,14 @@ def process_backlog(
         query.awaitTermination()
     finally:
         query.stop()
+    return tables.current()
 
 
 def store_aggregate(workspace: Workspace, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the named table equal to a streaming aggregate, writing only the rows that change, and return it."""
-    table = KeyedTable(workspace.spark, workspace.path(name), aggregate.schema.toNullable().toDDL(), key)
+    """Keep the named table equal to a streaming aggregate by `quarter`, and return it."""
+    table = Layout(name, aggregate.schema.toNullable().toDDL(), key, BY_QUARTER)
 
-    def apply_batch(changed: DataFrame, batch: str) -> None:
-        if table.has_batch(batch):
-            # A repeated batch must still be computed, or Spark's own state would not move past it.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
+    def apply_batch(changed: DataFrame, batch: Batch) -> None:
+        batch.upsert(table, materialize(changed))
 
-    process_backlog(workspace, name, aggregate, apply_batch, "update")
-    return table.read()
+    return process_backlog(workspace, name, aggregate, apply_batch, "update").read(table)

@@ -12,17 +12,19 @@ from pyspark.sql.types import StructType
 
 from feeworth.assumptions import Overrides
 from feeworth.data import FundData
+from feeworth.functions.dates import Stated
 from feeworth.ml.store import SavedModel
 from feeworth.session import run_together, scratch_folder
 from feeworth.sources import files
-from feeworth.sources.inputs import input_path
+from feeworth.sources.arrivals import folder_digest
+from feeworth.sources.partitioned import PartitionedTables
 from feeworth.sources.published import DRAFTS_FOLDER, RETIRED_FOLDER
 from feeworth.sources.tables import Table
 from feeworth.sources.versions import VersionedFolder
 
 MODELS_FOLDER = "models"
 # Folders that hold a job's working files and no output.
-BOOKKEEPING = ("receipts", "progress", "landing", DRAFTS_FOLDER, RETIRED_FOLDER)
+BOOKKEEPING = ("receipts", "progress", "landing", "sources", DRAFTS_FOLDER, RETIRED_FOLDER)
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +33,16 @@ class Workspace(FundData):
     """An input folder and an output folder. Without the latter, a new one is made in the shared folder."""
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, assumptions: Overrides | None = None
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        assumptions: Overrides | None = None,
+        prices_dir: str | None = None,
+        date_layouts: Stated | None = None,
     ):
-        super().__init__(spark, input_dir, assumptions)
+        super().__init__(spark, input_dir, assumptions, prices_dir, date_layouts)
+        self._digests: dict[str, str] = {}
         self.output_dir = (output_dir or scratch_folder(spark)).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -47,14 +56,18 @@ class Workspace(FundData):
     def outputs(self, below: str = "") -> Iterator[VersionedFolder]:
         """Every table, model and report that has been written here."""
         for name in sorted(set(files.child_names(self.spark, self.path(below))).difference(BOOKKEEPING)):
-            if self.versions(f"{below}{name}").live():
+            if self.versions(f"{below}{name}").latest():
                 yield self.versions(f"{below}{name}")
             elif "." not in name and files.is_folder(self.spark, self.path(f"{below}{name}")):
                 yield from self.outputs(f"{below}{name}/")
 
-    def table(self, name: str, schema: StructType | str) -> Table:
+    def table(self, name: str, schema: StructType | str, clustered_by: Sequence[str] = ()) -> Table:
         """The named output table, written or not."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, clustered_by)
+
+    def tables(self, name: str) -> PartitionedTables:
+        """The named set of tables that a job changes in batches."""
+        return PartitionedTables(self.spark, self.path(name))
 
     def model(self, name: str) -> SavedModel:
         """The named saved model, written or not."""
@@ -80,6 +93,11 @@ class Workspace(FundData):
         run_together(self.spark, [partial(self.report, *summary) for summary in summaries.items()])
 
     def fingerprint(self, inputs: Sequence[str], context: str = "") -> str:
-        """A short tag that changes when the files of the named inputs, or `context`, change."""
-        states = [files.fingerprint(self.spark, input_path(self.spark, self.input_dir, name)) for name in inputs]
-        return hashlib.sha256("\n".join([*states, context]).encode()).hexdigest()[:16]
+        """A short tag that changes with any file of the named inputs, their date layouts, or `context`.
+
+        An input is looked at once per run. Ask before reading it, so that a change in between shows next time.
+        """
+        for name in set(inputs).difference(self._digests):
+            self._digests[name] = folder_digest(self.spark, self.location(name))
+        states = [self._digests[name] for name in inputs]
+        return hashlib.sha256("\n".join([*states, repr(self.date_layouts), context]).encode()).hexdigest()[:16]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feeworth import duckdb_sql
 from feeworth.schemas import INPUTS
 from feeworth.sources import files
+from feeworth.sources.versions import MARKER
 
 day = datetime.date.fromisoformat
 
@@ -49,6 +50,12 @@ def write_input(folder: Path, name: str, rows: Iterable[Sequence], part: str | N
     pq.write_table(arrow_table(rows, INPUTS[name]), path)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples."""
     names = columns or result.columns
@@ -100,9 +107,10 @@ def stop_at_output(path_part: str, published: bool = False) -> Iterator[None]:
     write_text = files.write_text
 
     def stop_at_marker(spark: SparkSession, path: str, text: str = "") -> None:
-        if published or path_part not in path:
+        stops = path_part in path and path.endswith(MARKER)
+        if published or not stops:
             write_text(spark, path, text)
-        if path_part in path:
+        if stops:
             raise RuntimeError("stopped by the test")
 
     with mock.patch.object(files, "write_text", stop_at_marker), pytest.raises(Exception, match="stopped by the test"):

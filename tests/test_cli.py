@@ -23,7 +23,7 @@ def test_an_analysis_is_stored_under_its_name(spark, small_dir, tmp_path, capsys
     cli.main(["universe_filter_funnel", "--input", small_dir, "--output", str(tmp_path)])
     shown = capsys.readouterr().out
     assert "no_payout" in shown
-    assert f"current {tmp_path}/universe_filter_funnel/v000001-full.parquet" in shown
+    assert f"current {tmp_path}/universe_filter_funnel/v000001.parquet" in shown
     assert spark.read.parquet(f"{tmp_path}/universe_filter_funnel/*").count() == 7
 
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feeworth.operators import ranking
 from feeworth.operators.balance import broadcast_if_small, salted_join
 from feeworth.operators.components import connected_components
 from feeworth.operators.ranking import running_minimum, running_totals, with_position, with_rank
-from feeworth.operators.selection import rank_schemes
+from feeworth.operators.screening import bloom_screen, wanted_rows
+from feeworth.operators.selection import with_picks
 from feeworth.operators.similarity import candidate_pairs, nearest_targets
 from tests.helpers import assert_same_rows, frame, rows_of, spark_settings
 
@@ -56,7 +58,7 @@ def test_ranking_nothing_gives_nothing(skewed):
 
 def test_picks_are_a_tenth_rounded_down_but_at_least_one(spark):
     rows = [(size, code, 0.5) for size in (1, 9, 19, 20) for code in range(size)]
-    picks = rank_schemes(frame(spark, rows, "size INT, schemecode BIGINT, prediction_prob DOUBLE"), ["size"])
+    picks = with_picks(frame(spark, rows, "size INT, schemecode BIGINT, prediction_prob DOUBLE"), ["size"])
     assert rows_of(picks.where("is_pick"), "size", "schemecode") == [(1, 0), (9, 0), (19, 0), (20, 0), (20, 1)]
 
 
@@ -124,3 +126,33 @@ def test_names_that_are_all_one_character_apart_do_not_give_all_pairs(spark):
     pairs = rows_of(candidate_pairs(names(0), names(890), max_edits=2, max_pairs=1_024))
     assert len(pairs) <= 2 * 900
     assert {(0, 890), (895, 895)} <= set(pairs)
+
+
+@pytest.mark.parametrize("margin", [ranking.BRACKET_MARGIN, -0.05])
+@pytest.mark.parametrize("levels", [3, 10**9])
+def test_the_top_share_equals_a_full_sort_under_ties_and_even_under_a_wrong_sketch(spark, monkeypatch, levels, margin):
+    rows = spark.range(20_000).selectExpr("id", "least(id % 50, 2) AS key", f"double(xxhash64(id) % {levels}) AS score")
+    sort, sorted_rows, order = ranking.range_slices, [], Window.partitionBy("key").orderBy(F.desc("score"), "id")
+
+    def counting(survivors, *others):
+        sorted_rows.append(survivors.count())
+        return sort(survivors, *others)
+
+    monkeypatch.setattr(ranking, "range_slices", counting)
+    monkeypatch.setattr(ranking, "BRACKET_MARGIN", margin)
+    places = {"position": F.row_number().over(order), "group_size": F.count("*").over(Window.partitionBy("key"))}
+    expected = rows.withColumns(places).where("position <= group_size DIV 10")
+    assert rows_of(ranking.top_share(rows, "score", ["id"], ["key"], 0.1)) == rows_of(expected)
+    if levels > 3:
+        assert sorted_rows[0] < 2_100 and len(sorted_rows) == 1 + (margin < 0)
+
+
+def test_without_a_broadcast_strangers_are_screened_out_and_a_hot_key_is_spread(spark, scattered):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    keys = spark.range(0, 60_000, 10).toDF("key")
+    expected = rows.join(keys, "key", "left_semi").count()
+    assert expected <= bloom_screen(rows, keys, "key", 6_000).count() < expected + 0.01 * (60_000 - expected)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = wanted_rows(rows, keys, "key", "id").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == placed.id.nunique() == expected and (placed.key % 10 == 0).all()
+    assert placed.task.value_counts().max() < expected / 2

@@ -12,11 +12,10 @@ from unittest import mock
 import pytest
 
 from feeworth.errors import InputError
-from feeworth.jobs import catalog, feed, histories, picks, publishing, scenarios, scoring, study
+from feeworth.jobs import catalog, feed, histories, picks, price_master, publishing, scenarios, scoring, study
 from feeworth.ml.classifiers import BOOSTED, SETTINGS
 from feeworth.schemas import FEATURES
 from feeworth.sources import files
-from feeworth.sources.tables import KeyedTable
 from feeworth.workspace import Workspace
 from tests import awkward_tables
 from tests.helpers import (
@@ -61,10 +60,12 @@ def unusable(records: list[tuple]) -> int:
     return sum(date is None or nav is None or not math.isfinite(nav) for _, _, date, nav, _ in records)
 
 
-def test_universe_job_writes_csv_and_reports(folders, out):
+def test_universe_job_writes_csv_and_reports(folders, inputs, out):
     size = catalog.build_fund_universe(*folders).count()
     assert len(newest_csv(out / "universe")) == size == 12
     assert newest_csv(out / "reports/universe_funnel")[-1]["rows_left"] == "12"
+    funnel = stated_result("universe_filter_funnel", inputs).sort_by("stage_no").to_pandas().astype(str)
+    assert newest_csv(out / "reports/universe_funnel") == funnel.to_dict("records")
     assert newest_csv(out / "reports/universe_size") == [{"schemes": "12", "fund_houses": "7"}]
     assert [row["schemecode"] for row in newest_csv(out / "reports/universe_preview")] == list("12345")
 
@@ -112,16 +113,16 @@ def test_a_malformed_page_is_named_before_anything_is_written(folders, inputs, o
     assert not out.exists()
 
 
-def test_catalogue_merge_survives_a_stop_and_a_repeat(spark, folders, inputs, out):
-    schemes = KeyedTable(spark, f"{out}/schemes", catalog.SCHEMES, ["schemecode"])
+def test_catalogue_merge_survives_a_stop_and_a_repeat(folders, inputs):
+    schemes = Workspace(*folders).tables("schemes")
     with stop_at_output("schemes/v000002"):
         catalog.upsert_scheme_catalog(*folders)
-    assert rows_of(schemes.read().where("schemecode IN (6, 41)"), "isin") == [("ID5",)]
+    assert rows_of(schemes.current().read(catalog.SCHEMES).where("schemecode IN (6, 41)"), "isin") == [("ID5",)]
 
     expected = stated_result("upsert_scheme_catalog", inputs)
     for _ in range(2):
         assert_same_rows(catalog.upsert_scheme_catalog(*folders), expected)
-        assert_same_rows(schemes.read(), expected.select(["schemecode", "schemename", "isin"]))
+        assert_same_rows(schemes.current().read(catalog.SCHEMES), expected.select(["schemecode", "schemename", "isin"]))
 
 
 def test_universe_refresh_replaces_the_universe_and_lists_newcomers(folders, inputs, out):
@@ -140,42 +141,48 @@ def test_dataset_job_writes_csv_and_reports_label_shares(folders, out):
 def test_price_master_ignores_batch_order_and_repeats(spark, folders, inputs):
     records = awkward_tables.nav_feed()
     random.Random(0).shuffle(records)
-    master = feed.PriceMaster(Workspace(*folders))
-    for name, part in (("c", 2), ("a", 0), ("c", 2), ("b", 1), ("a_again", 0)):
-        master.merge(frame(spark, records[part::3], "nav_feed").selectExpr("*", f"'{part}' AS source_file"), name)
-    assert_same_rows(master.read(), stated_result("upsert_nav_master", inputs))
-    assert master.prices.batch_rows("a_again").isEmpty()
-    assert master.quarantine.read().count() == unusable(records)
+    tables = Workspace(*folders).tables("price_master")
+    for part, is_new in ((2, True), (0, True), (2, False), (1, True), (0, False)):
+        with tables.batch() as batch:
+            rows = frame(spark, records[part::3], "nav_feed").selectExpr("*", "string(NULL) AS ranking_file")
+            assert price_master.merge_prices(batch, rows).isEmpty() != is_new
+    assert_same_rows(price_master.stored_prices(tables.current()), stated_result("upsert_nav_master", inputs))
 
 
-def test_price_load_resumes_after_a_stop_and_a_rewritten_file_repeats_nothing(spark, folders, inputs, out):
+def test_price_load_resumes_after_a_stop_and_a_rewritten_file_repeats_nothing(folders, inputs, out):
+    def quarantined() -> int:
+        return Workspace(*folders).tables("price_master").current().read(price_master.QUARANTINE).count()
+
     with stop_at_output("price_master/v000002"):
-        feed.upsert_nav_master(*folders)
-    assert_same_rows(feed.upsert_nav_master(*folders, batches=5), stated_result("upsert_nav_master", inputs))
-    assert times_written(out, "price_master", "feed_quarantine") == [3, 3]
+        price_master.upsert_nav_master(*folders)
+    for _ in range(2):
+        loaded = price_master.upsert_nav_master(*folders, batches=2)
+        assert_same_rows(loaded, stated_result("upsert_nav_master", inputs))
+        assert (times_written(out, "price_master"), quarantined()) == ([3], unusable(awkward_tables.nav_feed()))
 
     records = [*awkward_tables.nav_feed(), (10**6, 13, day("2021-05-05"), 3.0, instant("2020-02-01"))]
     write_input(inputs, "nav_feed", records)
-    assert_same_rows(feed.upsert_nav_master(*folders, batches=1), stated_result("upsert_nav_master", inputs))
-    assert spark.read.parquet(f"{out}/feed_quarantine/v*").count() == unusable(records)
+    assert_same_rows(price_master.upsert_nav_master(*folders), stated_result("upsert_nav_master", inputs))
+    assert quarantined() == unusable(records)
 
 
-def test_a_new_day_reads_neither_earlier_files_nor_stored_history(spark, tmp_path):
+def test_a_new_day_reads_no_earlier_file_and_rewrites_only_its_month(spark, tmp_path):
     def deliver(part: str, *prices: tuple[str, float]):
         rows = [(100 * len(part) + at, 1, day(x), nav, instant("2021-02-01")) for at, (x, nav) in enumerate(prices)]
         write_input(tmp_path / "in", "nav_feed", rows, part)
-        return feed.upsert_nav_master(spark, str(tmp_path / "in"), str(tmp_path / "out"), batches=1)
+        return price_master.upsert_nav_master(spark, str(tmp_path / "in"), str(tmp_path / "out"), batches=1)
 
-    deliver("a", ("2021-01-04", 10.0), ("2021-01-06", 20.0))
-    with unreadable(*tmp_path.glob("in/*/a.parquet"), *tmp_path.glob("out/price_master/*/*.parquet")):
+    deliver("a", ("2020-11-04", 10.0), ("2021-01-06", 20.0))
+    with unreadable(*tmp_path.glob("in/*/a.parquet"), *tmp_path.glob("out/*/*/prices/part=202011/*.parquet")):
         master = deliver("bb", ("2021-01-07", 30.0))
     assert rows_of(master, "nav", "daily_return") == [(10, None), (20, 1), (30, 0.5)]
-    late = deliver("ccc", ("2021-01-05", 5.0), ("2021-01-01", 8.0))
+    assert [folder.name for folder in tmp_path.glob("out/*/v000002*/prices/part=*")] == ["part=202101"]
+    late = deliver("ccc", ("2020-12-05", 5.0), ("2020-10-01", 8.0))
     assert rows_of(late, "nav", "daily_return") == [(5, -0.5), (8, None), (10, 0.25), (20, 3), (30, 0.5)]
 
 
 def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(folders, inputs):
-    store = feed.dataset_store(Workspace(*folders))
+    store = Workspace(*folders).tables(feed.DATASET_STORE)
     with stop_at_output("dataset_store/v000002"):
         feed.refresh_model_dataset(*folders)
     expected = stated_result("refresh_model_dataset", inputs)
@@ -193,7 +200,7 @@ def test_refreshed_dataset_equals_a_rebuild_after_stops_repeats_and_new_input(fo
     for name, rows in changes.items():
         write_input(inputs, name, rows)
         feed.refresh_model_dataset(*folders)
-        assert_same_rows(store.read(), stated_result("build_model_dataset", inputs))
+        assert_same_rows(store.current().read(feed.DATASET), stated_result("build_model_dataset", inputs))
 
 
 def test_chain_repeats_only_unfinished_or_outdated_stages(folders, inputs, out):
@@ -224,6 +231,16 @@ def test_chain_repeats_only_unfinished_or_outdated_stages(folders, inputs, out):
         study.model_dataset_from_payloads(*folders, stage="train")
 
 
+def test_the_chain_parses_again_only_the_schemes_whose_fetches_changed(folders, inputs):
+    study.model_dataset_from_payloads(*folders)
+    fetch = (10**6, 2, instant("2023-02-01"), 200, awkward_tables.history_payload(awkward_tables.walk(5)))
+    write_input(inputs, "nav_payloads", [*awkward_tables.nav_payloads(), fetch])
+    with mock.patch.object(histories, "universe_histories", wraps=histories.universe_histories) as parse:
+        dataset = study.model_dataset_from_payloads(*folders)
+    assert rows_of(parse.call_args.args[1], "schemecode") == [(2,)]
+    assert_same_rows(dataset, stated_result("model_dataset_from_payloads", inputs))
+
+
 def test_study_reports_counts_models_features_and_backtest(spark, medium_dir, out):
     report = study.run_commission_study(spark, medium_dir, str(out), settings={BOOSTED: {"maxIter": 4}}).collect()
     exact = {(row.measure, row.subject): row.exact_value for row in report if row.learned_value is None}

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from feeworth.data import FundData
 from feeworth.functions.risk import DEFAULT_RISK
-from feeworth.jobs.histories import universe_fetches
+from feeworth.jobs import catalog, study
+from feeworth.jobs.datasets import dataset_of_master
+from feeworth.jobs.histories import master_table, universe_histories
 from feeworth.operators import mandates, snapshots
+from feeworth.operators.vintages import vintage_prices
 from feeworth.plans import dataset, portfolios, quality, risk
-from feeworth.sources import payloads
+from feeworth.session import materialize
+from feeworth.sources import catalog_json, payloads, scheme_files
 from feeworth.workspace import Workspace
 from tests.helpers import day, frame, spark_settings
 
@@ -76,10 +81,43 @@ def test_mandates_meet_their_scheme_under_a_salt(spark, small_dir, plan_of, anal
 
 def test_only_the_universes_payloads_are_parsed(spark, small_dir, plan_of):
     workspace = Workspace(spark, small_dir)
-    plan = plan_of(universe_fetches(workspace, workspace.universe()))
+    plan = plan_of(universe_histories(workspace, workspace.universe()))
     assert plan.index("from_json") < plan.index("LeftSemi") < plan.index("nav_payloads")
 
 
+def test_the_dataset_is_built_from_the_masters_buckets_without_a_shuffle(spark, small_dir, tmp_path, plan_of):
+    study.model_dataset_from_payloads(spark, small_dir, str(tmp_path / "it's 100%"), stage="master")
+    workspace = Workspace(spark, small_dir, str(tmp_path / "it's 100%"))
+    plan = plan_of(dataset_of_master(workspace, master_table(workspace).read()))
+    assert "Exchange" not in plan[: plan.index("Bucketed: true")]
+    assert len(list(tmp_path.glob("*/master_nav/*/*.parquet"))) == 4
+    assert spark.catalog.listTables() == []
+
+
+def test_prices_are_not_regrouped_for_the_files_per_scheme(spark, small_dir, tmp_path, plan_of):
+    workspace = Workspace(spark, small_dir)
+    histories = materialize(universe_histories(workspace, workspace.universe()))
+    with mock.patch.object(scheme_files, "csv_writer") as writer:
+        scheme_files.SchemeFiles(spark, str(tmp_path)).replace(histories)
+    assert not re.search("Exchange|Aggregate", plan_of(writer.call_args_list[0].args[0]))
+
+
+def test_catalogue_pages_are_checked_and_typed_in_one_parse(spark, small_dir):
+    with mock.patch.object(catalog_json, "parse_json", wraps=catalog_json.parse_json) as parse:
+        assert not catalog.ingest_catalog_json(spark, small_dir).isEmpty()
+    assert parse.call_count == 1
+
+
+def test_vintages_grow_in_step_with_a_schemes_history(spark):
+    def copies_per_price(years: int) -> float:
+        days = spark.range(365 * years).selectExpr("id AS record_id", "date_add('1990-01-01', int(id)) AS nav_date")
+        published = "timestamp_seconds(86400L * unix_date(nav_date)) AS published_at"
+        feed = days.selectExpr("*", "1 AS schemecode", "1D AS nav", published)
+        return vintage_prices(feed, days.selectExpr("nav_date AS trade_date"), 252).count() / (365 * years)
+
+    assert 2.9 < copies_per_price(30) <= 3
+
+
 def test_window_members_grow_in_step_with_a_schemes_history(spark):
     def members(years: int) -> int:
         days = spark.range(365 * years).selectExpr("1 AS schemecode", "date_add('1990-01-01', int(id)) AS nav_date")

@@ -9,32 +9,27 @@ from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feeworth.data import FundData
 from feeworth.errors import InputError
 from feeworth.jobs.catalog import ingest_catalog_json
 from feeworth.jobs.histories import build_master_nav, load_index_files
 from feeworth.session import scratch_folder
-from feeworth.sources import files
 from feeworth.sources.index_csv import benchmark_quotes
 from feeworth.sources.inputs import read_input
+from feeworth.sources.partitioned import Layout, PartitionedTables
 from feeworth.sources.scheme_files import SchemeFiles
-from feeworth.sources.tables import AppendTable, KeyedTable, Table
-from feeworth.sources.versions import VersionedFolder
+from feeworth.sources.tables import Table
 from tests.awkward_tables import history_payload
-from tests.helpers import day, frame, rows_of
+from tests.helpers import day, frame, rows_of, unreadable, write_files
 
 PAIRS = "code BIGINT, name STRING"
+KEYED, LOG = Layout("keyed", PAIRS, ["code"], "code DIV 10"), Layout("log", PAIRS)
 ODD_TEXTS = [None, "", " ", " padded\t", 'a,"b"', '"', "back\\slash\\", "two\nlines", "a\r\nb\r", "#é😀", "null", "\\N"]
 ODD_TEXTS += ['"\0', "\uffff"]
 
 
-def write_files(folder, texts):
-    for name, text in texts.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text, encoding="utf-8")
-
-
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_text_and_number_survives_a_table(spark, tmp_path, file_format):
     rows = [(at, text, 0.1 * 10 ** (40 - 9 * at), day("2021-03-04")) for at, text in enumerate(ODD_TEXTS)]
@@ -55,54 +50,54 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 
     table.replace(frame(spark, [(2, "new")], PAIRS), "csv")
     assert rows_of(table.read()) == [(2, "new")]
-    assert f"{tmp_path}/v000001-full.parquet" in table.versions.superseded()
+    assert f"{tmp_path}/v000001.parquet" in table.versions.superseded()
     assert table.versions.current().path not in table.versions.superseded()
 
 
-def test_appending_a_batch_twice_stores_it_once_even_after_compaction(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIRS, sort_by=["code"], max_batches=2)
-    for code in (1, 2, 1, 3, 4, 2):
-        table.append(frame(spark, [(code, "x")], PAIRS), f"batch{code}")
-    assert rows_of(table.read(), "code") == [(1,), (2,), (3,), (4,)]
-    assert len(table.versions.live()) == 2
-
-
-@pytest.mark.parametrize("max_batches", [2, 16])
-def test_a_keyed_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path, max_batches):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["code"], max_batches)
-    batches = {
-        "a": [(1, "x", False), (1, "y", False), (2, "x", False), (3, "x", False)],
-        "b": [(1, "z", False), (2, None, True)],
-        "c": [(3, None, True), (4, "x", False), (4, "y", False)],
-        "d": [(3, "back", False)],
-    }
-    assert table.read().isEmpty()
-    for name in "abcadb":
-        table.upsert(frame(spark, batches[name], f"{PAIRS}, is_deleted BOOLEAN"), name)
-    assert rows_of(table.read()) == [(1, "z"), (3, "back"), (4, "x"), (4, "y")]
-    assert rows_of(table.read(before_batch="c")) == [(1, "z"), (3, "x")]
-    assert table.last_batch() == "d"
-
-
-def test_small_batches_are_merged_without_rewriting_the_bulk(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["code"], max_batches=3)
-    table.upsert(spark.range(5_000).selectExpr("id AS code", "md5(string(id)) AS name"), "bulk")
-    for code in range(7):
-        table.upsert(frame(spark, [(code, "new", code % 2 == 1)], f"{PAIRS}, is_deleted BOOLEAN"), f"batch{code}")
-    assert len(list(tmp_path.glob("*-full*"))) == 1
-    assert [version.extent for version in table.versions.live()] == ["full", "merged", "added"]
-    assert rows_of(table.read().where("code < 7")) == [(code, "new") for code in (0, 2, 4, 6)]
-
-
-def test_earlier_versions_are_listed_once_but_another_writer_is_noticed(spark, tmp_path):
-    write_files(tmp_path, {f"v{number:06d}-full.receipt/_PUBLISHED": "" for number in range(1, 2_001)})
-    versions = VersionedFolder(spark, str(tmp_path))
-    with mock.patch.object(files, "child_names", wraps=files.child_names) as listing:
-        for _ in range(3):
-            versions.publish(lambda folder: None, "receipt")
-        assert (versions.current().number, len(versions.superseded()), listing.call_count) == (2_003, 2_002, 1)
-    VersionedFolder(spark, str(tmp_path)).publish(lambda folder: None, "receipt")
-    assert versions.current().number == 2_004
+def test_a_keyed_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path):
+    tables = PartitionedTables(spark, str(tmp_path))
+    batches = [
+        [(1, "x", False), (1, "y", False), (2, "x", False), (-30, "x", False)],
+        [(1, "z", False), (2, None, True)],
+        [(-30, None, True), (4, "x", False), (4, "y", False)],
+        [],
+    ]
+    assert tables.current().read(KEYED).isEmpty()
+    for number, changes in enumerate(batches):
+        with tables.batch(f"batch{number}") as batch:
+            batch.upsert(KEYED, frame(spark, changes, f"{PAIRS}, is_deleted BOOLEAN"))
+    assert rows_of(tables.current().read(KEYED)) == [(1, "z"), (4, "x"), (4, "y")]
+    assert tables.current().tag == "batch3"
+
+
+def test_a_batch_reads_and_writes_only_its_own_partitions(spark, tmp_path):
+    tables = PartitionedTables(spark, str(tmp_path))
+    with tables.batch() as batch:
+        batch.replace(KEYED, spark.range(30).selectExpr("id AS code", "'old' AS name"))
+    for code in (11, 12):
+        with unreadable(*tmp_path.glob("*/keyed/part=[02]/*.parquet")), tables.batch() as batch:
+            batch.upsert(KEYED, frame(spark, [(code, "new")], PAIRS))
+    assert rows_of(tables.current().read(KEYED)) == [(x, "new" if x in (11, 12) else "old") for x in range(30)]
+    assert [folder.name for folder in tmp_path.glob("v000003*/keyed/part=*")] == ["part=1"]
+    assert tables.versions.superseded() == [f"{tmp_path}/v000002.parquet"]
+
+
+def test_readers_see_all_tables_of_a_batch_or_none(spark, tmp_path):
+    tables, row = PartitionedTables(spark, str(tmp_path)), frame(spark, [(1, "x")], PAIRS)
+
+    def sizes(snapshot) -> list[int]:
+        return [snapshot.read(table).count() for table in (KEYED, LOG)]
+
+    with pytest.raises(RuntimeError), tables.batch() as batch:
+        batch.append(LOG, row)
+        raise RuntimeError
+    with tables.batch() as batch:
+        batch.upsert(KEYED, batch.append(LOG, row))
+        assert (sizes(batch), sizes(tables.current())) == ([1, 1], [0, 0])
+    earlier = tables.current()
+    with tables.batch() as batch:
+        batch.upsert(KEYED, batch.append(LOG, row))
+    assert (sizes(earlier), sizes(tables.current())) == ([1, 1], [1, 2])
 
 
 def test_scheme_files_are_sorted_findable_and_replaced(spark, tmp_path):
@@ -110,13 +105,15 @@ def test_scheme_files_are_sorted_findable_and_replaced(spark, tmp_path):
     labels = {7: "7_ Ünï (L&T), _Q__{x}[y]%41=#^'+😀. ", 107: f"107_{names[107]}", 207: "207_Plain (A & B)"}
     rows = [(code, at, day(f"2021-01-0{3 - at // 2}"), float(at), names[code]) for code in names for at in range(4)]
     master = frame(spark, rows, "schemecode BIGINT, entry_no INT, nav_date DATE, nav DOUBLE, schemename STRING")
+    packed = F.sort_array(F.collect_list(F.struct("nav_date", "entry_no", "nav"))).alias("prices")
+    master = master.groupBy("schemecode", "schemename").agg(packed)
     exported = SchemeFiles(spark, str(tmp_path))
     exported.replace(master)
 
     def lines(folder):
         return [row for path in folder.glob("*.csv") for row in csv.DictReader(path.read_text("utf-8").splitlines())]
 
-    root = tmp_path / "v000001-full.csv"
+    root = tmp_path / "v000001.csv"
     folders = {row["file_label"]: root / row["folder"] for row in lines(root / "_labels")}
     for code, label in labels.items():
         found = [(row["schemename"], float(row["nav"])) for row in lines(folders[label])]

@@ -64,7 +64,7 @@ def test_scores_read_history_only_when_a_correction_spoils_the_tail(spark, awkwa
 
     def deliver(part: str, rows: list[tuple], may_read_history: bool) -> None:
         write_input(inputs, "nav_feed", rows, part)
-        with nullcontext() if may_read_history else unreadable(*tmp_path.glob("out/scored_prices/*/*.parquet")):
+        with nullcontext() if may_read_history else unreadable(*tmp_path.glob("out/*/*/scored_prices/*/*.parquet")):
             scores = prices.stream_fund_scores(spark, str(inputs), str(tmp_path / "out"))
         assert_same_rows(scores, stated_result("stream_fund_scores", inputs))
         assert scores.count() == 1
@@ -81,7 +81,7 @@ def test_a_late_older_fetch_changes_nothing_and_bad_fetches_are_quarantined(spar
     for part, arrivals in {"first": [newer], "second": [older, fetched[-1]]}.items():
         write_input(tmp_path, "nav_payloads", arrivals, part)
         assert fetches.stream_payload_ingest(*folders).isEmpty()
-    quarantine = spark.read.parquet(f"{tmp_path}/out/fetch_quarantine/*")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/fetched_prices/*/quarantine/part=0")
     assert rows_of(quarantine, "payload", "verdict") == [("{}", "no_data")]
 
 

@@ -7,6 +7,7 @@ import json
 import shutil
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeworth import schemas
-from feeworth.jobs import scoring, training
-from feeworth.ml.classifiers import BOOSTED, FOREST, LOGISTIC, with_predictions
+from feeworth.jobs import scoring, study, training
+from feeworth.ml.classifiers import BOOSTED, FOREST, LOGISTIC, MAX_ROWS_PER_TASK, training_tasks, with_predictions
 from feeworth.ml.splits import TIME_ORDER
 from feeworth.schemas import FEATURES, LABEL
+from feeworth.session import run_together
 from feeworth.workspace import Workspace
 from tests.helpers import assert_same_rows, rows_of
 
@@ -172,11 +174,24 @@ def test_tree_models_do_not_depend_on_the_number_of_cores(prepare):
     assert rows_of(spark.read.parquet(f"{copies['1']}/fits")) == rows_of(spark.read.parquet(f"{copies['4']}/fits"))
 
 
+def test_rows_per_training_task_have_a_ceiling():
+    assert all(0 < 10**power / training_tasks(10**power) <= MAX_ROWS_PER_TASK for power in range(13))
+
+
 @pytest.mark.slow
 def test_models_find_the_signal_in_the_largest_sample(spark, large_dir):
-    areas = dict(rows_of(training.train_and_compare_classifiers(spark, large_dir), "model_name", "roc_auc"))
+    def result(job) -> pd.DataFrame:
+        return job(spark, large_dir).toPandas()
+
+    jobs = [training.train_and_compare_classifiers, training.walk_forward_validation, training.tune_boosted_trees]
+    jobs.append(study.run_commission_study)
+    compared, years, tuned, report = run_together(spark, [partial(result, job) for job in jobs])
+    areas = compared.set_index("model_name").roc_auc
     assert areas[LOGISTIC] > 0.6
     assert min(areas[FOREST], areas[BOOSTED]) > 0.65
+    assert years.roc_auc.max() > 0.6
+    assert tuned[tuned.is_best].roc_auc.item() > 0.65
+    assert report.set_index(["measure", "subject"]).learned_value["roc_auc", BOOSTED] > 0.6
 
 
 def test_walk_forward_trains_only_on_labels_known_before_each_year(prepare):
