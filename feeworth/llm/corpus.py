@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth.operators.balance import salted_join, with_join_hint
-from feeworth.session import materialize_as_table
+from feeworth.session import scratch_folder
 
 TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -61,14 +61,14 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them from there, so that a lost executor cannot undo them.
 
     The shuffles that led to them are then released: a long job needs disk for one step at a time.
+    That setting is made in a copy of the session, so queries running beside this one keep theirs.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize_as_table(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    releasing = spark._jsparkSession.cloneSession()
+    releasing.conf().set(_RELEASE_SHUFFLES, "true")
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    DataFrame(dataset.ofRows(releasing, rows._jdf.logicalPlan()), spark).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -73,3 +74,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir):
     assert not any("@" in text for text in masked.values())
     assert rows_of(tables[-1].where("start = 0"), "doc_id") == [(doc_id,) for doc_id in sorted(masked)]
     assert rows_of(corpus_pipeline.run(spark, small_dir)) == rows_of(tables[-1])
+
+
+def test_storing_rows_releases_their_shuffle_and_no_other(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    kept = stored(spark.range(100).repartition(3))
+    assert shuffle_files() <= before
+    beside = kept.repartition(2)
+    assert len(beside.collect()) == 100 and shuffle_files() - before
