@@ -36,6 +36,9 @@ BUCKET_LIMIT = 64
 
 _SKETCH = "digest BINARY, size BIGINT, lefts ARRAY<BIGINT>, rights ARRAY<INT>"
 _WHOLE_SET = "shingles ARRAY<BIGINT>, size BIGINT, parity ARRAY<BIGINT>"
+_PLACES = "node BIGINT, size BIGINT, places ARRAY<STRUCT<bucket: BIGINT, reach: BIGINT>>"
+_WITHIN_REACH = "reach >= least_size AND size <= most_reach"
+_PIVOT_TRIES = 2
 _PAIRS_PER_SALT = 256
 _COUNTER_BITS = 22
 _SHINGLES_AT_ONCE = 1 << 20
@@ -115,50 +118,56 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, bucket_limit: int) -> DataFrame:
     """`(node, component)` for the nodes that have a link."""
-    small, crowd = _table_buckets(nodes, bucket_limit)
-    candidates = nodes.join(small.select("node").union(crowd).distinct(), "node").select("doc", "node")
+    buckets, crowd = _table_buckets(nodes, bucket_limit)
+    members = buckets.select("bucket", F.col("nodes")[0].alias("pivot"), F.explode("nodes").alias("node"))
+    candidates = nodes.join(members.select("node").union(crowd).distinct(), "node").select("doc", "node")
     sets = _whole_sets(docs, stored(candidates), similarity)
-    members = small if crowd.isEmpty() else small.unionByName(_rare_shingle_buckets(sets, crowd, similarity))
 
-    members = _with_pivots(members)
-    links = _verified(members.where("node != pivot").select("pivot", "node"), sets, similarity)
-    components = connected_components(links)
-    rest = _verified(_unconnected_pairs(members.where("node != pivot"), components), sets, similarity)
+    # Two nodes of the crowd need not meet in a table, since they meet under a rare shingle.
+    places = members.groupBy("node").agg(F.collect_list(F.expr("struct(bucket, 0L AS reach)")).alias("places"))
+    outside = places.join(crowd.withColumn("leads", F.lit(False)), "node", "left").fillna({"leads": True})
+    places, first_tries = outside.withColumn("size", F.lit(0)), members.select("pivot", "node")
+    if not crowd.isEmpty():
+        rare = _rare_shingle_places(sets, crowd, similarity)
+        places, first_tries = places.unionByName(rare), first_tries.union(_crowd_pivots(rare))
+
+    components = connected_components(_verified(first_tries.where("node != pivot"), sets, similarity))
+    rest = _verified(_unconnected_pairs(places, components), sets, similarity)
     return components if rest.isEmpty() else connected_components(components.toDF("a", "b").union(rest))
 
 
-def _table_buckets(sketches: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The members of buckets of two to `limit` nodes, and the nodes that are in a larger one.
+def _table_buckets(nodes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct buckets of two to `limit` `nodes`, and the crowd: the nodes that are in a larger one.
 
     A node is shuffled once per left half key, with its right ones. The pairs are formed after that,
     and only under a left key that it shares. A left key of over `limit` nodes is spread by its pairs.
+    Most of the crowd shows in the m tables of the diagonal, and is not looked up in the others.
     """
-    halves = sketches.select("node", "rights", F.explode("lefts").alias("left"))
+    halves, key = nodes.select("node", "rights", F.posexplode("lefts").alias("left_no", "left")), ["left", "right"]
 
     def paired(rows: DataFrame) -> DataFrame:
         return rows.select("node", "left", F.explode(F.array_distinct("rights")).alias("right"))
 
-    def over_limit(rows: DataFrame, *key: str) -> DataFrame:
-        return with_join_hint(stored(rows.groupBy(*key).count().where(F.col("count") > limit).select(*key)))
-
     def gathered(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("left", "right").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        return rows.groupBy(key).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
 
-    busy = over_limit(halves, "left")
+    busy_keys = with_join_hint(stored(halves.groupBy("left").count().where(F.col("count") > limit)))
     sharers = F.count("*").over(Window.partitionBy("left"))
-    quiet = paired(halves.join(busy, "left", "left_anti").withColumn("sharers", sharers).where("sharers > 1"))
-    spread = paired(halves.join(busy, "left", "left_semi"))
-    crowded = over_limit(spread, "left", "right")
+    quiet = halves.join(busy_keys, "left", "left_anti").withColumn("sharers", sharers).where("sharers > 1")
+    buckets, crowd = gathered(paired(quiet)), nodes.select("node").limit(0)
+    if not busy_keys.isEmpty():
+        busy = stored(halves.join(busy_keys, "left", "left_semi"))
+        shared = stored(paired(busy).groupBy(key).count().where("count > 1"))
+        diagonal = busy.withColumn("right", F.get("rights", "left_no"))
+        crowded = with_join_hint(shared.where(F.col("count") > limit))
+        evident = stored(diagonal.join(crowded, key, "left_semi").select("node").distinct())
+        others = stored(paired(busy.join(with_join_hint(evident), "node", "left_anti")).join(shared.hint("merge"), key))
+        crowd = stored(evident.union(others.where(F.col("count") > limit).select("node").distinct()))
+        wanted = stored(others.join(with_join_hint(crowd), "node", "left_anti").select(key).distinct())
+        buckets = buckets.union(gathered(paired(busy).join(with_join_hint(wanted), key, "left_semi")))
 
-    buckets = gathered(quiet).union(gathered(spread.join(crowded, ["left", "right"], "left_anti")))
     distinct = buckets.where(F.size("nodes") > 1).select("nodes").distinct()
-    numbered = stored(distinct.withColumn("bucket", F.monotonically_increasing_id()))
-    small = numbered.select("bucket", F.explode("nodes").alias("node"), F.lit(0).alias("size"), F.lit(0).alias("reach"))
-
-    # A bucket that lies wholly in the crowd holds no pair that the crowd's own buckets will not.
-    crowd = stored(spread.join(crowded, ["left", "right"], "left_semi").select("node").distinct())
-    needed = small.join(with_join_hint(crowd), "node", "left_anti").select("bucket").distinct()
-    return stored(small.join(needed, "bucket")), crowd
+    return stored(distinct.withColumn("bucket", F.monotonically_increasing_id())), crowd
 
 
 def _whole_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,8 +181,8 @@ def _whole_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity)
     return stored(annotate(texts.dropDuplicates(["node"]), shingled, _WHOLE_SET).drop("text"))
 
 
-def _rare_shingle_buckets(sets: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """The crowd's nodes under each of their rarest shingles: so many that any two similar sets share one.
+def _rare_shingle_places(sets: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `places` of the crowd's nodes: a bucket for each of their rarest shingles, of which similar sets share one.
 
     `reach` is the size of the largest set that can be similar if no rarer shingle is shared. Any
     common order of the shingles would be exact, so their frequencies come from a fixed number of counters.
@@ -205,40 +214,64 @@ def _rare_shingle_buckets(sets: DataFrame, crowd: DataFrame, similarity: Similar
             by_rarity = shingles[np.argsort(owner << 8 | frequency.value[shingles & mask], kind="stable")]
             size, remaining = sizes[owner].astype(np.int64), running_total(sizes)[owner + 1] - np.arange(len(owner))
             reach = remaining * (100 + percent) // percent - size
-            rows = {"bucket": by_rarity, "node": batch["node"].take(owner), "size": size, "reach": reach}
-            yield pa.record_batch(rows).filter(100 * remaining >= percent * size)
+            is_rare = 100 * remaining >= percent * size
+            entries = pa.StructArray.from_arrays([by_rarity[is_rare], reach[is_rare]], ["bucket", "reach"])
+            places = pa.ListArray.from_arrays(running_total(is_rare)[running_total(sizes)], entries)
+            yield pa.record_batch({"node": batch["node"], "size": sizes.astype(np.int64), "places": places})
+
+    return stored(crowd_sets.mapInArrow(rarest, _PLACES)).withColumn("leads", F.lit(True))
+
+
+def _crowd_pivots(rare: DataFrame) -> DataFrame:
+    """Each node with the pivots of its last few buckets: the members with the smallest share of rarer shingles."""
+    best = F.min(F.struct(F.try_divide("size", "reach"), "size", "node")).alias("best")
+    members = rare.select("node", "size", F.inline("places"))
+    pivots = stored(members.groupBy("bucket").agg(best, F.count("*").alias("count")).where("count > 1"))
+    last_few = rare.select("node", F.inline(F.slice(F.reverse("places"), 1, _PIVOT_TRIES)))
+    return lookup_join(last_few, pivots, "bucket", spread_by="node").select("best.node", "node")
+
+
+def _unconnected_pairs(places: DataFrame, components: DataFrame) -> DataFrame:
+    """Each outsider, a member not of its bucket's largest component, with the other members that it may link to."""
+    labelled = stored(places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    members = labelled.select("node", "component", "size", "leads", F.inline("places"))
+    contending = lookup_join(members, _contested_buckets(members), "bucket", spread_by="node")
+    rivals = stored(
+        contending.withColumn("is_outsider", F.expr("component != largest"))
+        .where(f"is_outsider OR {_WITHIN_REACH}")
+        .groupBy("contest", "node", "component", "size", "leads", "is_outsider")
+        .agg(F.max("reach").alias("reach"))
+    )
+    outsiders = rivals.where("is_outsider").select("contest", F.struct("*").alias("other"))
+    met = salted_join(rivals, outsiders, "contest", "node", rows_per_salt=_PAIRS_PER_SALT)
+    once = met.where("NOT is_outsider OR component < other.component")
+    may_link = once.where("(leads OR other.leads) AND size <= other.reach AND other.size <= reach")
+    return may_link.selectExpr("least(node, other.node)", "greatest(node, other.node)")
 
-    return stored(crowd_sets.mapInArrow(rarest, "bucket BIGINT, node BIGINT, size BIGINT, reach BIGINT"))
 
+def _contested_buckets(members: DataFrame) -> DataFrame:
+    """The buckets in which sizes still allow two components to link, with the bounds of their outsiders.
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members that some other member's size allows to link, with the bucket's most promising one as `pivot`."""
-    promise = F.struct(F.try_divide("size", "reach"), "size", "node")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("count"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-        F.min(promise)["node"].alias("pivot"),
-    )
-    shared = stored(buckets.where("count > 1 AND most_reach >= least_size"))
-    joined = salted_join(members, shared, "bucket", "node", rows_per_salt=_PAIRS_PER_SALT, key_counts=shared)
-    return stored(joined.where("reach >= least_size AND size <= most_reach").select(*members.columns, "pivot"))
-
-
-def _unconnected_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest component, with the members of other components that it may link to."""
-    placed = lookup_join(members.drop("pivot"), components, "node", spread_by="bucket", how="left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.sum("members").alias("count"), F.max_by("component", "members").alias("largest")
-    )
-    divided = stored(buckets.where("parts > 1"))
-    placed = stored(salted_join(placed, divided, "bucket", "node", rows_per_salt=_PAIRS_PER_SALT, key_counts=divided))
-    outsiders = placed.where("component != largest").select("bucket", F.struct("*").alias("other"))
-    met = salted_join(placed, outsiders, "bucket", "node", rows_per_salt=_PAIRS_PER_SALT, key_counts=divided)
-    may_link = "component != other.component AND size <= other.reach AND other.size <= reach"
-    return met.where(may_link).selectExpr("least(node, other.node)", "greatest(node, other.node)")
+    They are judged by totals per component, so the members of a settled bucket are not moved. Buckets
+    with the same outsiders and the same largest component are one `contest`, in which a pair meets once.
+    """
+    totals = ["count(*) AS members", "min(size) AS size", "max(reach) AS reach", "bit_xor(xxhash64(node)) AS who"]
+    parts = stored(members.groupBy("bucket", "component").agg(*map(F.expr, totals)))
+
+    def divided(rows: DataFrame, bounded: Column) -> DataFrame:
+        largest = F.max(F.struct("members", "component", "who"))
+        buckets = rows.groupBy("bucket").agg(
+            F.count("*").alias("parts"),
+            F.min(F.when(bounded, F.col("size"))).alias("least_size"),
+            F.max(F.when(bounded, F.col("reach"))).alias("most_reach"),
+            largest["component"].alias("largest"),
+            F.xxhash64(largest["component"], F.bit_xor("who").bitwiseXOR(largest["who"])).alias("contest"),
+        )
+        return buckets.where("parts > 1")
+
+    bounds = stored(divided(parts, F.lit(True)).where("most_reach >= least_size"))
+    viable = lookup_join(parts, bounds, "bucket", spread_by="component").where(_WITHIN_REACH)
+    return stored(divided(viable, F.expr("component != largest")))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
