@@ -22,13 +22,14 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.llm.batches import annotate, running_total, runs, share
 from feeworth.llm.corpus import document_key, lookup_join, stored
-from feeworth.llm.shingles import PARITY_WORDS, ShingleSets, overlap
+from feeworth.llm.shingles import PARITY_WORDS, ShingleSets, as_lists, overlap
 from feeworth.operators.balance import salted_join, with_join_hint
 from feeworth.operators.components import connected_components
 
@@ -38,7 +39,9 @@ _SKETCH = "digest BINARY, size BIGINT, lefts ARRAY<BIGINT>, rights ARRAY<INT>"
 _WHOLE_SET = "shingles ARRAY<BIGINT>, size BIGINT, parity ARRAY<BIGINT>"
 _PLACES = "node BIGINT, size BIGINT, places ARRAY<STRUCT<bucket: BIGINT, reach: BIGINT>>"
 _WITHIN_REACH = "reach >= least_size AND size <= most_reach"
-_PIVOT_TRIES = 2
+_CROWD_SHARE = 0.05
+_PIVOT_TRIES = 3
+_MAX_MERGED_SHINGLES = 1_000_000
 _PAIRS_PER_SALT = 256
 _COUNTER_BITS = 22
 _SHINGLES_AT_ONCE = 1 << 20
@@ -103,15 +106,11 @@ def similar_groups(
     )
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> list:
         sets = ShingleSets.of(texts, similarity.shingle_words)
         lefts, rights = np.hsplit(sets.band_keys(2 * similarity.half_keys, similarity.half_key_minhashes), 2)
-        return [sets.digests(), sets.sizes, _as_lists(lefts.astype(np.int64)), _as_lists(rights.astype(np.int32))]
+        return [sets.digests(), sets.sizes, as_lists(lefts.astype(np.int64)), as_lists(rights.astype(np.int32))]
 
     return annotate(docs.select(document_key(), "text"), sketch, _SKETCH).drop("text")
 
@@ -128,7 +127,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, bucke
     outside = places.join(crowd.withColumn("leads", F.lit(False)), "node", "left").fillna({"leads": True})
     places, first_tries = outside.withColumn("size", F.lit(0)), members.select("pivot", "node")
     if not crowd.isEmpty():
-        rare = _rare_shingle_places(sets, crowd, similarity)
+        rare = _rare_shingle_places(sets, crowd, similarity, bucket_limit)
         places, first_tries = places.unionByName(rare), first_tries.union(_crowd_pivots(rare))
 
     components = connected_components(_verified(first_tries.where("node != pivot"), sets, similarity))
@@ -141,7 +140,8 @@ def _table_buckets(nodes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
 
     A node is shuffled once per left half key, with its right ones. The pairs are formed after that,
     and only under a left key that it shares. A left key of over `limit` nodes is spread by its pairs.
-    Most of the crowd shows in the m tables of the diagonal, and is not looked up in the others.
+    But if a good share of those also agree on the right key of the same number, they are one crowd,
+    which would fill nearly every table, and the pairs of that left key are never formed.
     """
     halves, key = nodes.select("node", "rights", F.posexplode("lefts").alias("left_no", "left")), ["left", "right"]
 
@@ -156,15 +156,15 @@ def _table_buckets(nodes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     quiet = halves.join(busy_keys, "left", "left_anti").withColumn("sharers", sharers).where("sharers > 1")
     buckets, crowd = gathered(paired(quiet)), nodes.select("node").limit(0)
     if not busy_keys.isEmpty():
-        busy = stored(halves.join(busy_keys, "left", "left_semi"))
-        shared = stored(paired(busy).groupBy(key).count().where("count > 1"))
-        diagonal = busy.withColumn("right", F.get("rights", "left_no"))
-        crowded = with_join_hint(shared.where(F.col("count") > limit))
-        evident = stored(diagonal.join(crowded, key, "left_semi").select("node").distinct())
-        others = stored(paired(busy.join(with_join_hint(evident), "node", "left_anti")).join(shared.hint("merge"), key))
-        crowd = stored(evident.union(others.where(F.col("count") > limit).select("node").distinct()))
-        wanted = stored(others.join(with_join_hint(crowd), "node", "left_anti").select(key).distinct())
-        buckets = buckets.union(gathered(paired(busy).join(with_join_hint(wanted), key, "left_semi")))
+        busy = stored(halves.join(busy_keys, "left"))
+        diagonal = busy.groupBy("left", "count", F.get("rights", "left_no")).agg(F.count("*").alias("agreeing"))
+        thronged = diagonal.where(F.col("agreeing") > F.greatest(F.lit(limit), F.col("count") * _CROWD_SHARE))
+        thronged = with_join_hint(stored(thronged.select("left")))
+        spread = paired(busy.join(thronged, "left", "left_anti"))
+        crowded = with_join_hint(stored(spread.groupBy(key).count().where(F.col("count") > limit)))
+        in_crowds = busy.join(thronged, "left", "left_semi"), spread.join(crowded, key, "left_semi")
+        crowd = stored(reduce(DataFrame.union, [rows.select("node") for rows in in_crowds]).distinct())
+        buckets = buckets.union(gathered(spread.join(crowded, key, "left_anti")))
 
     distinct = buckets.where(F.size("nodes") > 1).select("nodes").distinct()
     return stored(distinct.withColumn("bucket", F.monotonically_increasing_id())), crowd
@@ -175,13 +175,13 @@ def _whole_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity)
 
     def shingled(texts: pa.Array) -> list:
         sets = ShingleSets.of(texts, similarity.shingle_words)
-        return [sets.as_lists(), sets.sizes, _as_lists(sets.parities())]
+        return [sets.to_arrow(), sets.sizes, as_lists(sets.parities())]
 
     texts = docs.select(document_key(), "text").join(with_join_hint(candidates), "doc").select("node", "text")
     return stored(annotate(texts.dropDuplicates(["node"]), shingled, _WHOLE_SET).drop("text"))
 
 
-def _rare_shingle_places(sets: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_shingle_places(sets: DataFrame, crowd: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
     """The `places` of the crowd's nodes: a bucket for each of their rarest shingles, of which similar sets share one.
 
     `reach` is the size of the largest set that can be similar if no rarer shingle is shared. Any
@@ -190,13 +190,9 @@ def _rare_shingle_places(sets: DataFrame, crowd: DataFrame, similarity: Similari
     crowd_sets = sets.join(with_join_hint(crowd), "node", "left_semi").select("node", "shingles")
     percent, mask = similarity.min_percent, (1 << _COUNTER_BITS) - 1
 
-    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (batch[run] for run in runs(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_AT_ONCE))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(mask + 1, np.int64)
-        for batch in in_runs(batches):
+        for batch in _in_runs(batches):
             np.add.at(uses, batch["shingles"].flatten().to_numpy() & mask, 1)
         yield pa.record_batch({"counter": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
@@ -205,23 +201,51 @@ def _rare_shingle_places(sets: DataFrame, crowd: DataFrame, similarity: Similari
     levels = totals.where("n > 2").selectExpr("int(counter) AS counter", "tinyint(3 * log2(n)) AS level").toArrow()
     frequency = np.zeros(mask + 1, np.int8)
     frequency[levels["counter"].to_numpy()] = levels["level"].to_numpy()
-    frequency = share(sets, frequency)
+    frequency, merged = share(sets, frequency), share(sets, _merged_buckets(crowd_sets, limit))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_runs(batches):
+        for batch in _in_runs(batches):
             shingles, sizes = batch["shingles"].flatten().to_numpy(), batch["shingles"].value_lengths().to_numpy()
             owner = np.repeat(np.arange(len(sizes)), sizes)
             by_rarity = shingles[np.argsort(owner << 8 | frequency.value[shingles & mask], kind="stable")]
             size, remaining = sizes[owner].astype(np.int64), running_total(sizes)[owner + 1] - np.arange(len(owner))
             reach = remaining * (100 + percent) // percent - size
-            is_rare = 100 * remaining >= percent * size
-            entries = pa.StructArray.from_arrays([by_rarity[is_rare], reach[is_rare]], ["bucket", "reach"])
-            places = pa.ListArray.from_arrays(running_total(is_rare)[running_total(sizes)], entries)
+            rare = np.flatnonzero(100 * remaining >= percent * size)
+            buckets, listed = by_rarity[rare], merged.value.index.get_indexer(by_rarity[rare])
+            buckets[listed >= 0] = merged.value.to_numpy()[listed[listed >= 0]]
+            is_first = ~pd.DataFrame({"owner": owner[rare], "bucket": buckets}).duplicated().to_numpy()
+            entries = pa.StructArray.from_arrays([buckets[is_first], reach[rare[is_first]]], ["bucket", "reach"])
+            places = pa.ListArray.from_arrays(np.searchsorted(rare[is_first], running_total(sizes)), entries)
             yield pa.record_batch({"node": batch["node"], "size": sizes.astype(np.int64), "places": places})
 
     return stored(crowd_sets.mapInArrow(rarest, _PLACES)).withColumn("leads", F.lit(True))
 
 
+def _merged_buckets(sets: DataFrame, limit: int) -> pd.Series:
+    """One bucket for all much-repeated shingles with the same first and last node, such as those of a copied text.
+
+    Its copies then need a few places instead of hundreds. Any other shingle simply keeps a bucket of its own.
+    """
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_runs(batches):
+            owners = batch["node"].take(batch["shingles"].value_parent_indices())
+            uses = pa.table({"shingle": batch["shingles"].flatten(), "node": owners}).group_by("shingle", False)
+            totals = uses.aggregate([("node", "count"), ("node", "min"), ("node", "max")])
+            yield from totals.filter(totals["node_count"].to_numpy() > 1).to_batches()
+
+    totals = sets.mapInArrow(repeated, "shingle BIGINT, node_count BIGINT, node_min BIGINT, node_max BIGINT")
+    bucket = F.xxhash64(F.min("node_min"), F.max("node_max")).alias("bucket")
+    common = totals.groupBy("shingle").agg(F.sum("node_count").alias("uses"), bucket).where(F.col("uses") > limit)
+    listed = common.orderBy(F.desc("uses")).limit(_MAX_MERGED_SHINGLES).toArrow()
+    return pd.Series(listed["bucket"].to_numpy(), listed["shingle"].to_numpy())
+
+
+def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[run] for run in runs(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_AT_ONCE))
+
+
 def _crowd_pivots(rare: DataFrame) -> DataFrame:
     """Each node with the pivots of its last few buckets: the members with the smallest share of rarer shingles."""
     best = F.min(F.struct(F.try_divide("size", "reach"), "size", "node")).alias("best")
@@ -256,18 +280,18 @@ def _contested_buckets(members: DataFrame) -> DataFrame:
     with the same outsiders and the same largest component are one `contest`, in which a pair meets once.
     """
     totals = ["count(*) AS members", "min(size) AS size", "max(reach) AS reach", "bit_xor(xxhash64(node)) AS who"]
-    parts = stored(members.groupBy("bucket", "component").agg(*map(F.expr, totals)))
+    parts = stored(members.groupBy("bucket", "component").agg(F.bool_or("leads").alias("leads"), *map(F.expr, totals)))
 
     def divided(rows: DataFrame, bounded: Column) -> DataFrame:
         largest = F.max(F.struct("members", "component", "who"))
         buckets = rows.groupBy("bucket").agg(
-            F.count("*").alias("parts"),
+            ((F.count("*") > 1) & F.bool_or("leads")).alias("is_divided"),
             F.min(F.when(bounded, F.col("size"))).alias("least_size"),
             F.max(F.when(bounded, F.col("reach"))).alias("most_reach"),
             largest["component"].alias("largest"),
             F.xxhash64(largest["component"], F.bit_xor("who").bitwiseXOR(largest["who"])).alias("contest"),
         )
-        return buckets.where("parts > 1")
+        return buckets.where("is_divided")
 
     bounds = stored(divided(parts, F.lit(True)).where("most_reach >= least_size"))
     viable = lookup_join(parts, bounds, "bucket", spread_by="component").where(_WITHIN_REACH)

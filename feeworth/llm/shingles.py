@@ -49,7 +49,7 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def as_lists(self) -> pa.Array:
+    def to_arrow(self) -> pa.Array:
         """The sets as arrays of signed integers."""
         return pa.ListArray.from_arrays(self.offsets, self.hashes.view(np.int64))
 
@@ -79,6 +79,11 @@ class ShingleSets:
         return np.packbits(flips).view(np.int64).reshape(-1, PARITY_WORDS)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as an array value."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def overlap(left: np.ndarray, right: np.ndarray) -> int:
     """How many shingles two sorted sets share."""
     merged = np.sort(np.concatenate([left, right]).view(np.uint64), kind="stable")
