@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feeworth.llm.batches import Tokens, annotate, expand
 from feeworth.llm.corpus import stored
 from feeworth.llm.lexicon import MAX_EDITS, Lexicon, Term
-from feeworth.llm.minhash import similar_groups
+from feeworth.llm.shingles import ShingleSets, as_lists
 from feeworth.llm.toxicity import TOKEN, ToxicityModel, probability, score_features, score_toxicity
 
 MAX_EXAMPLES = 20_000
@@ -37,6 +37,11 @@ MIN_NEAR_MISS_LIFT = 100
 LETTERS_PER_EDIT = 4.5
 # From this length a term is offered an edit, provided that there are clean examples to try it on.
 MIN_EDITED_LETTERS = 4
+# Examples count as copies if their whole texts agree on most of their minhashes of five-word shingles.
+COPY_SHINGLE_WORDS = 5
+COPY_MINHASHES = 128
+COPY_SIMILARITY = 0.6
+COPY_BANDS = 8
 
 _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS = 50
@@ -99,7 +104,18 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
 
 def _weighted(sample: DataFrame) -> DataFrame:
     """Add the `original` of which each example is a near copy, and its `weight` among the copies with its label."""
-    groups = similar_groups(sample).select("doc_id", F.col("component_id").alias("original"))
+
+    def sign(texts: pa.Array) -> list:
+        return [as_lists(ShingleSets.of(texts, COPY_SHINGLE_WORDS).band_keys(COPY_MINHASHES, 1).astype(np.int16))]
+
+    # Each example is compared with the first of every band of two minhashes that it shares. The sample bounds those.
+    bands = F.array(*[F.xxhash64(F.lit(band), F.slice("signature", 2 * band + 1, 2)) for band in range(COPY_BANDS)])
+    signed = stored(annotate(sample, sign, "signature ARRAY<SMALLINT>").drop("text"))
+    banded, first = signed.withColumn("band", F.explode(bands)), F.min(F.struct("doc_id", "signature")).alias("first")
+    firsts = banded.groupBy("band").agg(first, F.count("*").alias("count")).where("count > 1")
+    agreeing = F.size(F.array_remove(F.zip_with("signature", "first.signature", lambda x, y: x == y), False))
+    original = F.when(agreeing >= COPY_SIMILARITY * COPY_MINHASHES, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    groups = banded.join(F.broadcast(firsts), "band", "left").groupBy("doc_id").agg(F.min(original).alias("original"))
     grouped = sample.join(F.broadcast(stored(groups)), "doc_id")
     weight = (F.round(1 / _WEIGHT_UNIT / F.count("*")) * _WEIGHT_UNIT).alias("weight")
     return grouped.join(F.broadcast(grouped.groupBy("original", "toxic").agg(weight)), ["original", "toxic"])
