@@ -27,7 +27,8 @@ TWO_YEARS_OF_QUARTERS = 8
 
 def strategy_holdings(scores: DataFrame, by: Sequence[str], share: float = TOP_SHARE) -> DataFrame:
     """Each scored row once per `strategy` that holds it, so that both strategies run as one plan."""
-    return _per_strategy(with_picks(scores, by, share))
+    picks = top_schemes(scores, by, share).select(scores.columns)
+    return scores.withColumn("strategy", F.lit(HOLD_ALL)).union(picks.withColumn("strategy", F.lit(HOLD_PICKS)))
 
 
 def _per_strategy(ranked: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeworth.session import materialize
+from feeworth.session import materialize, materialize_observing
 
 ROWS_PER_SALT = 100_000
 HOT_SHARE = 0.0001
@@ -44,7 +44,8 @@ def salted_join(
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute and count a table of narrow rows, then mark it for a broadcast join or else for a shuffled one."""
-    return with_join_hint(materialize(rows), max_rows)
+    stored, seen = materialize_observing(rows, count=F.count("*"))
+    return stored.hint("broadcast" if seen["count"] <= max_rows else "merge")
 
 
 def with_join_hint(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -54,8 +55,8 @@ def with_join_hint(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 def broadcast_or_salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join on a key with few values: `lookup` is broadcast if a count shows it small, and else salted."""
-    lookup = materialize(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    lookup, seen = materialize_observing(lookup, count=F.count("*"))
+    if seen["count"] <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), key)
     return salted_join(materialize(facts), lookup, key, spread_by, rows_per_salt=ROWS_PER_SALT)
 
