@@ -11,7 +11,7 @@ from feeworth.functions.periods import add_quarters, label_start
 from feeworth.operators.portfolios import QUARTERLY_DEPOSIT, deposit_outcomes, period_returns, with_root_rate
 from feeworth.operators.prices import by_scheme
 from feeworth.operators.ranking import TOP_SHARE
-from feeworth.operators.selection import tie_break, with_picks
+from feeworth.operators.selection import tie_break, top_schemes, with_picks
 from feeworth.session import materialize
 
 HOLD_ALL, HOLD_PICKS = "Baseline", "ML Strategy"
