@@ -75,7 +75,11 @@ class TrainingSet:
 def fit_classifier(name: str, training: TrainingSet, **overrides: object) -> PipelineModel:
     """Fit the named model with its usual settings, except for any `overrides`."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, _estimator(name, training.size, overrides)]).fit(training.rows)
+    model = Pipeline(stages=[assembler, _estimator(name, training.size, overrides)]).fit(training.rows)
+    if name != BOOSTED:
+        # A training summary holds the session, which cannot be sent to executors once it has made an observation.
+        model.stages[-1]._java_obj.setSummary(getattr(training.rows.sparkSession._jvm, "scala.Option").empty())
+    return model
 
 
 def _estimator(name: str, rows: int, overrides: dict[str, object]) -> Estimator:

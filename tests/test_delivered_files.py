@@ -121,10 +121,10 @@ def test_declared_tables_are_split_unless_a_text_spans_lines(spark, tmp_path, na
 def test_consolidated_prices_serve_the_dataset_job_and_rejected_ones_are_kept(spark, awkward_dir, tmp_path):
     consolidate_price_sources(spark, awkward_dir, str(tmp_path))
     rejected = rows_of(spark.read.parquet(f"{tmp_path}/rejected_prices/v*"), "source", "schemecode", "nav", "reason")
-    assert {("feed", 2, -3, "not_positive"), ("feed", 3, 1e-9, "spike")} <= set(rejected)
+    assert {("feed", 7, 0, "not_positive"), ("feed", 3, 1e-9, "spike")} <= set(rejected)
     plain = FundData(spark, awkward_dir).dataset()
     mended = build_model_dataset(spark, awkward_dir, prices_dir=f"{tmp_path}/consolidated_prices")
-    assert mended.where("schemecode = 2").count() > plain.where("schemecode = 2").count()
+    assert mended.where("schemecode = 7").count() > plain.where("schemecode = 7").count()
 
 
 @pytest.mark.parametrize(
