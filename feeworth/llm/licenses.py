@@ -8,6 +8,8 @@ and nothing else. So a copy of a licence matches in another layout, and one with
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,15 +84,28 @@ LIST_NUMBER = (
     rf"|(?:^|[( \t]){_NUMBER}\)"
 )
 NAMED_HOLDER = r"neither\W++the\W++name\W++of\b(?>(?s:.+?)(?:\Wnor\b|neither|may\W++be\W++used))(?<=nor)"
+# Every match of those three patterns holds one of these words, or a number with its full stop or bracket.
+_CUE_WORDS = ("copyright", "©", "neither")
+_CUE_NUMBER = rf"[.)](?<=(?<![a-z\d]){_NUMBER}[.)])"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form with its line breaks still in place. Without them it is what gets hashed."""
-    text = F.lower(text)
-    for variant, standard in (dict.fromkeys(LINE_ENDS, "\n") | EQUIVALENT_SPELLINGS).items():
-        text = F.replace(text, F.lit(variant), F.lit(standard))
-    text = F.regexp_replace(text, f"{COPYRIGHT_CLAIM}|{LIST_NUMBER}|{NAMED_HOLDER}", "")
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    """The canonical form with its line breaks still in place. Without them it is what gets hashed.
+
+    Looking for a string costs far less than a pass that replaces it, so a pass runs only where it can match.
+    """
+    standards = dict.fromkeys(LINE_ENDS, "\n") | EQUIVALENT_SPELLINGS
+
+    def respelt(text: Column, pair: Column) -> Column:
+        return F.when(text.contains(pair[0]), F.replace(text, pair[0], pair[1])).otherwise(text)
+
+    def without_ignored(text: Column) -> Column:
+        has_cue = reduce(or_, map(text.contains, _CUE_WORDS)) | text.rlike(_CUE_NUMBER)
+        ignored = f"{COPYRIGHT_CLAIM}|{LIST_NUMBER}|{NAMED_HOLDER}"
+        return F.when(has_cue, F.regexp_replace(text, ignored, "")).otherwise(text)
+
+    wording = F.aggregate(F.lit(list(map(list, standards.items()))), F.lower(text), respelt, without_ignored)
+    return F.regexp_replace(F.replace(wording, F.lit(" ")), r"[^a-z\p{L}\p{N}\n]+", "")
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
