@@ -10,8 +10,9 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from feeworth.llm import license_texts
+from feeworth.llm import license_texts, licenses
 from feeworth.llm.licenses import EQUIVALENT_SPELLINGS, builtin_licenses, license_digests, read_licenses, scan_licenses
 from tests.llm.texts import by_id, documents, prose
 
@@ -155,3 +156,16 @@ def test_digests_equal_those_of_a_plain_line_by_line_canonical_form(spark):
     samples = [[line() for _ in range(chance.randint(0, 8))] for _ in range(200)]
     docs = documents(spark, [chance.choice(["\n", "\r\n", "\r", "\u2028"]).join(lines) for lines in samples])
     assert [row.canonical_sha256 for row in by_id(scan_licenses(docs))] == list(map(plain_digest, samples))
+
+
+def test_skipping_texts_without_a_cue_changes_no_canonical_form(spark, monkeypatch):
+    pieces = [*"ab17.)( \t\n*©é", "12", ". x", "(c) 2", "copyright ", "2020", "neither the name of x", " nor "]
+    chance = random.Random(0)
+    docs = documents(spark, ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(5_000)])
+
+    def canonical_forms() -> list:
+        return by_id(docs.select("doc_id", licenses.canonical_lines(F.col("text"))))
+
+    with_skipping = canonical_forms()
+    monkeypatch.setattr(licenses, "_CUE_WORDS", [""])
+    assert with_skipping == canonical_forms()
