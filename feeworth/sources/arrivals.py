@@ -27,11 +27,15 @@ def file_path() -> Column:
     return F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
 
 
+def version_basis(spark: SparkSession) -> str:
+    """What goes into a file's version beside its length. Only versions with the same basis can be compared."""
+    return "content" if spark.conf.get(COMPARE_CONTENT, "false").lower() == "true" else "modificationTime"
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Each `source_file` at or below `path`, at any depth, with its `version`."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    telling = "content" if spark.conf.get(COMPARE_CONTENT, "false").lower() == "true" else "modificationTime"
-    return found.select(source_file(), F.xxhash64("length", telling).alias("version"))
+    return found.select(source_file(), F.xxhash64("length", version_basis(spark)).alias("version"))
 
 
 def folder_digest(spark: SparkSession, path: str) -> str:

@@ -11,6 +11,7 @@ from feeworth.errors import InputError
 from feeworth.schemas import INPUTS
 from feeworth.session import materialize
 from feeworth.sources import files
+from feeworth.sources.arrivals import file_path, list_files, version_basis
 from feeworth.sources.partitioned import BY_QUARTER, Batch, Layout, Snapshot
 from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
@@ -21,19 +22,42 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def follow_input(workspace: Workspace, name: str) -> DataFrame:
-    """The named input as a stream with its declared schema. A backlog is taken in several batches."""
-    spark, folder = workspace.spark, _landing_folder(workspace, name)
-    backlog = files.count_data_files(spark, folder)
+    """The named input as a stream with its declared schema. A backlog is taken in several batches.
+
+    A folder of Parquet files is followed where it lies, at any depth. Any other input is first copied into one, once.
+    """
+    spark, folder = workspace.spark, workspace.location(name)
+    if folder.endswith(".parquet") and files.is_folder(spark, folder):
+        backlog = _record_arrivals(workspace, name)
+    else:
+        folder = _landing_copy(workspace, name)
+        backlog = files.count_data_files(spark, folder)
     files_per_batch = min(math.ceil(backlog / MIN_BATCHES), MAX_FILES_PER_BATCH) if backlog > 2 * MIN_BATCHES else 1
-    return spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": not files.has_partitions(spark, folder)}
+    return spark.readStream.schema(INPUTS[name]).options(**options).parquet(folder)
 
 
-def _landing_folder(workspace: Workspace, name: str) -> str:
-    """A folder of Parquet files is followed where it lies. Any other input is first copied into one, once."""
-    path = workspace.location(name)
-    if path.endswith(".parquet") and files.is_folder(workspace.spark, path):
-        return path
+def _record_arrivals(workspace: Workspace, name: str) -> int:
+    """Store the version of each file in a followed folder, and return their number.
 
+    Spark reads a path only once, so a file that was changed in place stops the job: its correction
+    would otherwise be lost without notice. Files may be taken away once they have been read.
+    """
+    spark, basis = workspace.spark, version_basis(workspace.spark)
+    found = list_files(spark, workspace.location(name))
+    seen = workspace.table(f"landing/{name}_files", found.schema)
+    if seen.is_tagged(basis):
+        earlier = seen.read().withColumnRenamed("version", "earlier")
+        if changed := found.join(earlier, "source_file").where("version != earlier").select(file_path()).first():
+            raise InputError(
+                f"{changed[0]} changed after streaming began. Deliver corrections as new files, "
+                "and stream into a new output folder to read this one again."
+            )
+    return seen.replace(found, tag=basis).count()
+
+
+def _landing_copy(workspace: Workspace, name: str) -> str:
+    path = workspace.location(name)
     copies = VersionedFolder(workspace.spark, workspace.path(f"landing/{name}"))
     state = workspace.fingerprint([name])
     if not copies.latest():

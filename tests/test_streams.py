@@ -92,3 +92,20 @@ def test_a_single_input_file_must_not_change_under_a_stream(spark, tmp_path):
     write_input(tmp_path, "prediction_log", log)
     with pytest.raises(InputError, match="changed after streaming began"):
         predictions.stream_model_metrics(*folders)
+
+
+def test_a_followed_folder_is_read_at_any_depth_and_its_files_may_go_but_not_change(spark, awkward_dir, tmp_path):
+    inputs, log = inputs_without("prediction_log", awkward_dir, tmp_path), awkward_tables.prediction_log()
+    folders, expected = (spark, str(inputs), str(tmp_path / "out")), stated_result("stream_model_metrics", awkward_dir)
+    (inputs / "prediction_log.parquet/2024/11").mkdir(parents=True)
+    write_input(inputs, "prediction_log", log[:30], part="first")
+    write_input(inputs, "prediction_log", log[30:], part="2024/11/second")
+    assert_same_rows(predictions.stream_model_metrics(*folders), expected)
+
+    (inputs / "prediction_log.parquet/first.parquet").unlink()
+    assert_same_rows(predictions.stream_model_metrics(*folders), expected)
+
+    write_input(inputs, "prediction_log", log[31:], part="2024/11/second")
+    for _ in range(2):
+        with pytest.raises(InputError, match="2024/11/second.parquet changed after streaming began"):
+            predictions.stream_model_metrics(*folders)
