@@ -6,6 +6,7 @@ applied to one Arrow batch at a time. Nested CASE expressions would be too large
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
@@ -47,6 +48,14 @@ def load_trees(saved_trees: DataFrame) -> list[Tree]:
     return [trees[tree_no] for tree_no in sorted(trees)]
 
 
+def model_digest(trees: Sequence[Tree]) -> str:
+    """Text that changes with any split or leaf."""
+    digest = hashlib.sha256()
+    for tree in trees:
+        digest.update(np.concatenate([tree.feature, tree.threshold, tree.left, tree.right, tree.value]).tobytes())
+    return digest.hexdigest()
+
+
 def _checked_tree(tree_no: int, nodes: Sequence[Row | None]) -> Tree:
     def require(condition: bool, fault: str) -> None:
         if not condition:

@@ -9,7 +9,7 @@ from feeworth import schemas
 from feeworth.functions.periods import quarter_label, quarter_start
 from feeworth.jobs.scoring import stored_model
 from feeworth.ml.explain import probability
-from feeworth.ml.trees import log_odds
+from feeworth.ml.trees import log_odds, model_digest
 from feeworth.operators.balance import broadcast_if_small
 from feeworth.operators.features import build_panel, current_risk
 from feeworth.operators.prices import (
@@ -27,7 +27,8 @@ from feeworth.operators.tails import TAIL, advance_tails
 from feeworth.operators.twins import fund_members, match_weeks, shared_days
 from feeworth.session import materialize
 from feeworth.sources.partitioned import BY_SCHEME, Batch, Layout, month_of
-from feeworth.streaming.runner import follow_input, process_backlog, store_aggregate
+from feeworth.sources.tables import as_declared, no_rows
+from feeworth.streaming.runner import SideInput, follow_input, process_backlog, store_aggregate
 from feeworth.workspace import Workspace
 
 RISK = Layout(
@@ -49,6 +50,7 @@ MEMBER_WEEKS = Layout(
     ["schemecode", "week"],
     month_of("week"),
 )
+MEMBERS = Layout("fund_members", "schemecode BIGINT, direct_code BIGINT")
 SCORES = Layout(
     "current_scores",
     "schemecode BIGINT, "
@@ -57,6 +59,8 @@ SCORES = Layout(
     BY_SCHEME,
 )
 SCORED_PRICES = Layout("scored_prices", schemas.PRICES, ["schemecode"])
+# Per trading day, a digest of the benchmark's row and of the model with which the stored scores were made.
+SCORE_BASIS = Layout("score_basis", "trade_date DATE, digest BIGINT")
 DELAYS = Layout(
     "seen_records", "record_id BIGINT, publish_day DATE, delay_days INT", ["publish_day"], month_of("publish_day")
 )
@@ -99,6 +103,8 @@ def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str
     """Keep each regular plan's daily price matched with its direct twin's, however far apart the two arrive.
 
     Waiting prices lie in a table, not in join state, and a batch rematches only the weeks that it touches.
+    If the catalogue has changed since the last run, the funds whose plans differ are matched anew, from
+    that table and the files that are still in the feed.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     members = broadcast_if_small(fund_members(workspace.pairs()))
@@ -108,10 +114,19 @@ def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str
         waiting = _on_days_of(arrived, "week", batch, MEMBER_WEEKS).join(arrived, ["direct_code", "week"], "left_semi")
         weeks = materialize(price_weeks(week_days(waiting.unionByName(arrived)), keep=["direct_code"]))
         batch.upsert(MEMBER_WEEKS, weeks)
-        matched = shared_days(match_weeks(weeks))
-        batch.upsert(RATIOS, materialize(matched.withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav"))))
+        batch.upsert(RATIOS, materialize(_price_ratios(weeks)))
 
-    return process_backlog(workspace, RATIOS.name, follow_input(workspace, "nav_feed"), apply_batch).read(RATIOS)
+    def rematch(moved_plans: DataFrame, batch: Batch) -> None:
+        funds = broadcast_if_small(moved_plans.select("direct_code").distinct())
+        plans = broadcast_if_small(members.join(funds, "direct_code", "left_semi"))
+        known = batch.read(MEMBER_WEEKS).drop("direct_code").unionByName(price_weeks(workspace.read("nav_feed")))
+        weeks = materialize(price_weeks(week_days(known.join(plans, "schemecode")), keep=["direct_code"]))
+        for table, rows in ((MEMBER_WEEKS, weeks), (RATIOS, _price_ratios(weeks))):
+            others = batch.read(table).join(funds, "direct_code", "left_anti")
+            batch.replace(table, others.unionByName(as_declared(rows, table.schema)))
+
+    feed, side = follow_input(workspace, "nav_feed"), SideInput(MEMBERS, members, rematch)
+    return process_backlog(workspace, RATIOS.name, feed, apply_batch, side=side).read(RATIOS)
 
 
 def stream_fund_scores(
@@ -122,9 +137,13 @@ def stream_fund_scores(
     A scheme's row carries the tail of prices behind its score, so a day's batch reads no history.
     Only where a correction leaves that tail without a valid quarter are the scheme's older prices
     read. One that is left without any valid quarter has no score.
+
+    Trading days that the benchmark has gained since the last run are caught up with from the tails.
+    Another model, or a correction to the benchmark, has every scheme scored again from the stored prices.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    score = probability(log_odds(stored_model(workspace, model_dir))).alias("prediction_prob")
+    trees = stored_model(workspace, model_dir)
+    score = probability(log_odds(trees)).alias("prediction_prob")
     benchmark = materialize(workspace.benchmark())
 
     def latest_of(prices: DataFrame) -> DataFrame:
@@ -135,15 +154,27 @@ def stream_fund_scores(
             .select("schemecode", F.struct("quarter", "nav_date", "net_alpha", score).alias("latest"))
         )
 
-    def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
+    def advance(states: DataFrame, prices: DataFrame, batch: Batch) -> None:
         def history_of(schemes: DataFrame) -> DataFrame:
             in_range = F.col("schemecode").between(*schemes.agg(F.min("schemecode"), F.max("schemecode")).first())
             return latest_prices(batch.read(SCORED_PRICES).where(in_range), broadcast_if_small(schemes))
 
-        arrived = batch.append(SCORED_PRICES, deliveries.where(is_usable_record()))
-        batch.upsert(SCORES, materialize(advance_tails(arrived, batch.read(SCORES), benchmark, latest_of, history_of)))
+        batch.upsert(SCORES, materialize(advance_tails(prices, states, benchmark, latest_of, history_of)))
 
-    tables = process_backlog(workspace, SCORES.name, follow_input(workspace, "nav_feed"), apply_batch)
+    def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
+        advance(batch.read(SCORES), batch.append(SCORED_PRICES, deliveries.where(is_usable_record())), batch)
+
+    def rescore(changed_days: DataFrame, batch: Batch) -> None:
+        first_changed = changed_days.agg(F.min("trade_date")).first()[0]
+        if batch.read(SCORE_BASIS).where(F.col("trade_date") >= first_changed).isEmpty():
+            tails = batch.read(SCORES).select("schemecode", F.inline("recent"))
+            advance(batch.read(SCORES), tails.where(F.col("nav_date") >= first_changed), batch)
+        else:
+            advance(no_rows(spark, SCORES.schema), batch.read(SCORED_PRICES), batch)
+
+    basis = benchmark.select("trade_date", F.xxhash64(F.lit(model_digest(trees)), *benchmark.columns).alias("digest"))
+    feed, side = follow_input(workspace, "nav_feed"), SideInput(SCORE_BASIS, basis, rescore)
+    tables = process_backlog(workspace, SCORES.name, feed, apply_batch, side=side)
     return tables.read(SCORES).where("latest IS NOT NULL").select("schemecode", "latest.*")
 
 
@@ -162,6 +193,10 @@ def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str |
     return process_backlog(workspace, LATENESS.name, follow_input(workspace, "nav_feed"), apply_batch).read(LATENESS)
 
 
+def _price_ratios(weeks: DataFrame) -> DataFrame:
+    return shared_days(match_weeks(weeks)).withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav"))
+
+
 def _on_days_of(rows: DataFrame, day: str, batch: Batch, table: Layout) -> DataFrame:
     """The table's rows of the days that occur in `rows`. Other months are not opened, and other days are skipped."""
     months, days = rows.agg(F.collect_set(F.expr(table.partition)), F.collect_set(F.unix_date(day))).first()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,8 @@ from feeworth.schemas import INPUTS
 from feeworth.session import materialize
 from feeworth.sources import files
 from feeworth.sources.arrivals import file_path, list_files, version_basis
-from feeworth.sources.partitioned import BY_QUARTER, Batch, Layout, Snapshot
+from feeworth.sources.partitioned import BY_QUARTER, Batch, Layout, PartitionedTables, Snapshot
+from feeworth.sources.tables import as_declared
 from feeworth.sources.versions import VersionedFolder
 from feeworth.workspace import Workspace
 
@@ -21,6 +23,30 @@ MIN_LANDING_FILES = 12
 MAX_FILES_PER_BATCH = 10_000
 
 
+@dataclass(frozen=True)
+class SideInput:
+    """Static `rows` on which a stream's results depend. Those in force are kept in `table`, beside the results.
+
+    When a run starts with other rows, `catch_up` gets the added and removed ones and must correct the results.
+    """
+
+    table: Layout
+    rows: DataFrame
+    catch_up: Callable[[DataFrame, Batch], None]
+
+    def apply_changes(self, tables: PartitionedTables) -> None:
+        """Correct the tables in one step. They keep their tag, since no streamed batch is applied."""
+        before = tables.current()
+        if before.tag is None:
+            return
+        old, new = before.read(self.table), as_declared(self.rows, self.table.schema)
+        differing = materialize(old.subtract(new).union(new.subtract(old)))
+        if not differing.isEmpty():
+            with tables.batch(before.tag) as batch:
+                self.catch_up(differing, batch)
+                batch.replace(self.table, new)
+
+
 def follow_input(workspace: Workspace, name: str) -> DataFrame:
     """The named input as a stream with its declared schema. A backlog is taken in several batches.
 
@@ -75,6 +101,7 @@ def process_backlog(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
+    side: SideInput | None = None,
 ) -> Snapshot:
     """Call `apply_batch(rows, batch)` on the job's tables until no unread input is left, and return the tables.
 
@@ -82,14 +109,19 @@ def process_backlog(
     carry that number already it is skipped, so each batch takes effect exactly once.
     """
     tables = workspace.tables(job)
+    if side:
+        side.apply_changes(tables)
 
     def apply_once(rows: DataFrame, number: int) -> None:
-        if tables.current().tag == f"batch{number}":
+        applied = tables.current().tag
+        if applied == f"batch{number}":
             # A repeated batch must still be computed, or Spark's own state would not move past it.
             rows.write.format("noop").mode("append").save()
         else:
             with tables.batch(f"batch{number}") as batch:
                 apply_batch(rows, batch)
+                if side and applied is None:
+                    batch.replace(side.table, side.rows)
 
     query = (
         stream.writeStream.foreachBatch(apply_once)

@@ -6,6 +6,9 @@ import random
 import shutil
 from contextlib import nullcontext
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from feeworth.errors import InputError
@@ -109,3 +112,36 @@ def test_a_followed_folder_is_read_at_any_depth_and_its_files_may_go_but_not_cha
     for _ in range(2):
         with pytest.raises(InputError, match="2024/11/second.parquet changed after streaming began"):
             predictions.stream_model_metrics(*folders)
+
+
+def test_stored_scores_follow_the_benchmark_and_the_model(spark, awkward_dir, tmp_path):
+    inputs, days = inputs_without("nav_feed", awkward_dir, tmp_path), awkward_tables.WEEKDAYS[:700]
+    history = [(1, date, nav, awkward_tables.evening(date)) for date, nav in awkward_tables.walk(1, days).items()]
+    write_input(inputs, "nav_feed", awkward_tables.numbered(history), part="history")
+    quotes, trees = (pq.read_table(inputs / f"{name}.parquet") for name in ("index_quotes", "saved_trees"))
+
+    def score_with(name: str, rows: pa.Table) -> tuple:
+        pq.write_table(rows, inputs / f"{name}.parquet")
+        scores = prices.stream_fund_scores(spark, str(inputs), str(tmp_path / "out")).toArrow()
+        assert_same_rows(scores, stated_result("stream_fund_scores", inputs))
+        return tuple(scores.to_pylist()[0].values())
+
+    results = [score_with("index_quotes", quotes.filter(pc.field("trade_date") < days[690]))]
+    with unreadable(*tmp_path.glob("out/*/*/scored_prices/*/*.parquet")):
+        results.append(score_with("index_quotes", quotes))
+    results.append(score_with("index_quotes", quotes.filter(~pc.field("trade_date").isin(days[600:610]))))
+    results.append(score_with("saved_trees", trees[:1]))
+    assert len(set(results)) == 4
+
+
+def test_stored_ratios_follow_the_catalogue(spark, awkward_dir, tmp_path):
+    inputs = inputs_without("nav_feed", awkward_dir, tmp_path)
+    write_input(inputs, "nav_feed", awkward_tables.nav_feed(), part="all")
+    listings = pq.read_table(inputs / "scheme_catalog.parquet")
+    regular_plans = sorted(set(stated_result("stream_plan_price_ratio", inputs)["regular_code"].to_pylist()))
+    assert len(regular_plans) > 1
+
+    for unlisted in (regular_plans[0], regular_plans[-1]):
+        pq.write_table(listings.filter(pc.field("schemecode") != unlisted), inputs / "scheme_catalog.parquet")
+        ratios = prices.stream_plan_price_ratio(spark, str(inputs), str(tmp_path / "out"))
+        assert_same_rows(ratios, stated_result("stream_plan_price_ratio", inputs))
