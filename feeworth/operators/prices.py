@@ -19,14 +19,18 @@ from feeworth.operators.balance import deal
 DAYS_PER_WEEK = 7
 DATE_ORDER = ("nav_date",)
 ENTRY_ORDER = ("nav_date", "entry_no")
+SCHEME_KEY = ("schemecode",)
 PRICE_KEY = ("schemecode", "nav_date")
 # Of several offers for one price, the greatest by these columns wins.
 OFFER = ("ranking_file", "record_id", "nav")
 
 
-def by_scheme(order: Sequence[str] = DATE_ORDER) -> WindowSpec:
-    """Each scheme's rows in the given order. Not for the raw feed, in which a scheme has no bound."""
-    return Window.partitionBy("schemecode").orderBy(*order)
+def by_scheme(order: Sequence[str] = DATE_ORDER, key: Sequence[str] = SCHEME_KEY) -> WindowSpec:
+    """Each scheme's rows in the given order. Not for the raw feed, in which a scheme has no bound.
+
+    A longer `key` tells several series of one scheme apart, and needs no further shuffle.
+    """
+    return Window.partitionBy(*key).orderBy(*order)
 
 
 def is_usable_record() -> Column:
@@ -73,9 +77,11 @@ def latest_prices(feed: DataFrame, schemes: DataFrame | None = None) -> DataFram
     return week_days(weeks.sortWithinPartitions("schemecode", "week"))
 
 
-def with_daily_return(prices: DataFrame, order: Sequence[str] = DATE_ORDER) -> DataFrame:
+def with_daily_return(
+    prices: DataFrame, order: Sequence[str] = DATE_ORDER, key: Sequence[str] = SCHEME_KEY
+) -> DataFrame:
     """Add the return since the scheme's previous price; null in its first row and after a zero."""
-    return prices.withColumn("daily_return", simple_return("nav", F.lag("nav").over(by_scheme(order))))
+    return prices.withColumn("daily_return", simple_return("nav", F.lag("nav").over(by_scheme(order, key))))
 
 
 def unpack_with_returns(histories: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from feeworth.functions.risk import (
     one_day_alpha,
     sharpe_ratio,
 )
-from feeworth.operators.prices import DATE_ORDER, by_scheme
+from feeworth.operators.prices import DATE_ORDER, SCHEME_KEY, by_scheme
 from feeworth.schemas import LABEL
 
 DAILY_FIGURES = ("nav", "daily_return", "benchmark_return")
@@ -52,16 +52,18 @@ def model_dataset(
     order: Sequence[str] = DATE_ORDER,
     risk: RiskSettings = DEFAULT_RISK,
     require_future: bool = False,
+    key: Sequence[str] = SCHEME_KEY,
 ) -> DataFrame:
     """Quarterly snapshots that have all features, labelled by the net alpha of the scheme's next snapshot.
 
     A snapshot without a known future is labelled 0, or dropped with `require_future`.
+    Each value of `key` is a series of its own.
     """
     required = [*DAILY_FIGURES, *DERIVED_FIGURES, *(["future_net_alpha"] if require_future else [])]
     return (
-        quarterly_snapshots(panel, order, risk)
+        quarterly_snapshots(panel, order, risk, key)
         .drop("earlier_rows", "has_all_returns")
-        .withColumn("future_net_alpha", F.lead("net_alpha").over(by_scheme()))
+        .withColumn("future_net_alpha", F.lead("net_alpha").over(by_scheme(key=key)))
         .withColumn(LABEL, F.when(F.col("future_net_alpha") > 0, 1).otherwise(0))
         .dropna(subset=required)
     )
@@ -84,13 +86,16 @@ def dropped_snapshots(
 
 
 def quarterly_snapshots(
-    panel: DataFrame, order: Sequence[str] = DATE_ORDER, risk: RiskSettings = DEFAULT_RISK
+    panel: DataFrame,
+    order: Sequence[str] = DATE_ORDER,
+    risk: RiskSettings = DEFAULT_RISK,
+    key: Sequence[str] = SCHEME_KEY,
 ) -> DataFrame:
     """Each scheme's last row per calendar quarter with all features; those that are undefined are null.
 
     `earlier_rows` and `has_all_returns` (in this row and the window before it) explain missing features.
     """
-    pooled = _pool(_window_members(_segments(panel, order, risk), risk.window), risk.window)
+    pooled = _pool(_window_members(_segments(panel, order, risk, key), risk.window, key), risk.window, key)
     alpha = one_day_alpha("beta")
     formulas = {
         "rolling_sharpe": sharpe_ratio("rolling_252d_return", "rolling_volatility", risk),
@@ -98,7 +103,7 @@ def quarterly_snapshots(
         "net_alpha": after_fees(alpha, "expense_gap", risk),
     }
     return pooled.withColumns(formulas).select(
-        "schemecode",
+        *key,
         quarter_label("nav_date").alias("quarter"),
         "nav_date",
         *[finite_or_null(name).alias(name) for name in (*DAILY_FIGURES, *DERIVED_FIGURES)],
@@ -107,13 +112,13 @@ def quarterly_snapshots(
     )
 
 
-def _segments(panel: DataFrame, order: Sequence[str], risk: RiskSettings) -> DataFrame:
+def _segments(panel: DataFrame, order: Sequence[str], risk: RiskSettings, key: Sequence[str] = SCHEME_KEY) -> DataFrame:
     """Summaries of the runs of rows that lie in exactly the same windows. A snapshot's row is a run of its own.
 
     A window starts at a row if the quarter changes a window's length further on, so rows with the same
     quarters 0, 1, `window` and `window + 1` rows ahead belong together.
     """
-    series = by_scheme(order)
+    series = by_scheme(order, key)
     ahead = {f"ahead_{rows}": F.lead("quarter_start", rows).over(series) for rows in (1, risk.window, risk.window + 1)}
     own_values = {
         "row_no": F.row_number().over(series),
@@ -129,17 +134,17 @@ def _segments(panel: DataFrame, order: Sequence[str], risk: RiskSettings) -> Dat
         ],
         "covar_pop(daily_return, benchmark_return) AS covariance",
     ]
-    runs = panel.withColumns(ahead | own_values).groupBy("schemecode", "quarter_start", *ahead)
+    runs = panel.withColumns(ahead | own_values).groupBy(*key, "quarter_start", *ahead)
     return runs.agg(*map(F.expr, summaries))
 
 
-def _window_members(segments: DataFrame, window: int) -> DataFrame:
+def _window_members(segments: DataFrame, window: int, key: Sequence[str] = SCHEME_KEY) -> DataFrame:
     """Each segment once per `snapshot` that lies 0 to `window` rows after it, with that distance as `rows_back`.
 
     A snapshot brings the means of the segment just before it. Deviations are measured from these
     origins, which lie in its windows, so pooling loses no precision to cancellation.
     """
-    in_order = by_scheme(["row_no"])
+    in_order = by_scheme(["row_no"], key)
     origins = [F.lag(f"{name}.mean").over(in_order).alias(name) for name in _SERIES]
     snapshot = F.when(F.expr("quarter_start IS DISTINCT FROM ahead_1"), F.struct("row_no", *origins))
     return (
@@ -149,7 +154,7 @@ def _window_members(segments: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _pool(members: DataFrame, window: int) -> DataFrame:
+def _pool(members: DataFrame, window: int, key: Sequence[str]) -> DataFrame:
     """One row per snapshot. A figure needs a value in every row of its window, and equal values vary by exactly 0."""
 
     def mean(x: str) -> str:
@@ -167,7 +172,7 @@ def _pool(members: DataFrame, window: int) -> DataFrame:
     own_values = {name: name for name in ("nav_date", "nav", "expense_gap", "momentum_90d")}
     own_values |= {"daily_return": "fund.high", "benchmark_return": "market.high"}
     windowed = members.selectExpr(
-        "schemecode",
+        *key,
         "snapshot",
         "snapshot.row_no - 1L AS earlier_rows",
         "covariance",
@@ -182,5 +187,5 @@ def _pool(members: DataFrame, window: int) -> DataFrame:
         "beta": f"try_divide({covariance('fund', 'market', 'covariance')}, {variance('market')})",
         "information_ratio": f"try_divide({mean('excess')}, sqrt({variance('excess')}))",
     }
-    snapshots = windowed.groupBy("schemecode", "earlier_rows")
+    snapshots = windowed.groupBy(*key, "earlier_rows")
     return snapshots.agg(*[F.expr(f"{formula} AS {name}") for name, formula in figures.items()])

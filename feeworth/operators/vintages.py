@@ -1,7 +1,8 @@
 """The model dataset as it could have been built at each quarter's end, for all quarters in one plan.
 
 A vintage is one scheme's prices as known at the end of one quarter. It needs only the last window of
-them, so a price is copied into about five vintages, however long its scheme's history is.
+them, so a price is copied into about five vintages, however long its scheme's history is. The copies
+are made and used within the scheme's partition, and never shuffled.
 """
 
 from __future__ import annotations
@@ -11,33 +12,39 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.periods import quarter_start, utc_day
 from feeworth.functions.risk import DEFAULT_RISK, RiskSettings
+from feeworth.operators.balance import deal
 from feeworth.operators.features import build_panel
 from feeworth.operators.indexes import join_by_date
-from feeworth.operators.prices import price_weeks, week_days, with_daily_return
+from feeworth.operators.prices import PRICE_KEY, price_weeks, week_days, with_daily_return
 from feeworth.operators.snapshots import model_dataset
 
+VINTAGE_KEY = ("schemecode", "vintage")
+
 
 def dataset_as_known(feed: DataFrame, benchmark: DataFrame, risk: RiskSettings = DEFAULT_RISK) -> DataFrame:
     """Each quarter's dataset rows, from only the records published before that quarter ended, in UTC."""
     prices = vintage_prices(feed, benchmark, max(risk.window, risk.momentum_window + 1))
     # Each vintage goes through the usual steps as if it were a scheme of its own.
-    series = prices.withColumn("schemecode", F.struct(F.col("schemecode").alias("code"), "vintage"))
-    dataset = model_dataset(build_panel(with_daily_return(series), benchmark), risk=risk)
-    own_quarter = dataset.where(quarter_start("nav_date") == F.col("schemecode.vintage"))
-    return own_quarter.withColumn("schemecode", F.col("schemecode.code"))
+    panel = build_panel(with_daily_return(prices, key=VINTAGE_KEY), benchmark)
+    dataset = model_dataset(panel, risk=risk, key=VINTAGE_KEY)
+    return dataset.where(quarter_start("nav_date") == F.col("vintage")).drop("vintage")
 
 
 def vintage_prices(feed: DataFrame, benchmark: DataFrame, earlier_days: int) -> DataFrame:
     """Per scheme and `vintage` quarter, the prices then known, back past `earlier_days` before its last one."""
     published = feed.withColumn("known_from", F.greatest(*map(quarter_start, ["nav_date", utc_day("published_at")])))
-    versions = week_days(price_weeks(published, keep=["known_from"]).repartition("schemecode"))
+    versions = week_days(deal(price_weeks(published, keep=["known_from"]), feed.count(), "schemecode"))
+
+    # A version stands until a newer record for its day is known.
+    newer = Window.partitionBy(*PRICE_KEY).orderBy(F.desc("record_id")).rowsBetween(Window.unboundedPreceding, -1)
+    versions = versions.withColumn("known_until", F.min("known_from").over(newer))
     traded = join_by_date(versions, benchmark.select("trade_date", F.lit(True).alias("traded")), "left")
 
     # Prices published within their own quarter are in every later vintage, so they surely fill its window.
     is_punctual = F.col("traded") & (F.col("known_from") == quarter_start("nav_date"))
     quarters = traded.groupBy("schemecode", quarter_start("nav_date").alias("quarter")).agg(
         F.count_if(is_punctual).alias("punctual"),
-        F.collect_list(F.struct("nav_date", "known_from", "record_id", "nav")).alias("versions"),
+        F.collect_list(F.struct("nav_date", "known_from", "known_until", "nav")).alias("versions"),
     )
     counted = quarters.withColumn("so_far", F.sum("punctual").over(Window.partitionBy("schemecode").orderBy("quarter")))
     within_reach = Window.partitionBy("schemecode").orderBy("so_far").rangeBetween(Window.currentRow, earlier_days + 1)
@@ -46,7 +53,6 @@ def vintage_prices(feed: DataFrame, benchmark: DataFrame, earlier_days: int) ->
         counted.withColumn("vintages", vintages)
         .select("schemecode", "vintages", F.inline("versions"))
         .withColumn("vintage", F.explode("vintages"))
-        .where("known_from <= vintage")
-        .groupBy("schemecode", "vintage", "nav_date")
-        .agg(F.max_by("nav", "record_id").alias("nav"))
+        .where("known_from <= vintage AND (known_until IS NULL OR vintage < known_until)")
+        .select(*VINTAGE_KEY, "nav_date", "nav")
     )

@@ -10,15 +10,17 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
 from feeworth.jobs import price_master
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
+from feeworth.operators.vintages import dataset_as_known, vintage_prices
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
 from feeworth.sources.partitioned import PartitionedTables
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, frame, rows_of, stated_result, write_files
+from tests.helpers import assert_same_rows, day, frame, instant, rows_of, stated_result, write_files
 
 TASK_ROWS = 500
 
@@ -56,3 +58,17 @@ def test_a_merge_sorts_once_and_thins_out_crowded_schemes(spark, awkward_dir, tm
     monkeypatch.setattr(price_master, "MAX_SCHEME_OFFERS", 200)
     assert "SortAggregate" in merge(records[1::2])
     assert_same_rows(price_master.stored_prices(tables.current()), stated_result("upsert_nav_master", awkward_dir))
+
+
+def test_vintages_are_not_shuffled(spark, awkward_dir):
+    data = FundData(spark, awkward_dir)
+    plan = plan_of(dataset_as_known(data.read("nav_feed"), data.benchmark()))
+    assert "Exchange" not in plan[: plan.index("explode(vintages")]
+
+
+def test_a_vintage_has_the_newest_record_that_was_known(spark):
+    dates = [day(f"2021-{month:02}-01") for month in (1, 4, 7, 10)]
+    versions = [(record, 1, dates[0], float(record), instant(str(x))) for record, x in zip((5, 7, 6, 8), dates)]
+    feed = frame(spark, versions + [(10 + x.month, 1, x, 1.0, instant(str(x))) for x in dates[1:]], "nav_feed")
+    known = vintage_prices(feed, frame(spark, zip(dates), "trade_date DATE"), 252).where("nav_date = '2021-01-01'")
+    assert rows_of(known, "vintage", "nav") == list(zip(dates, (5, 7, 7, 8)))
