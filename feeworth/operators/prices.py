@@ -69,9 +69,10 @@ def week_days(weeks: DataFrame, arrays: Sequence[str] = ("nav", "record_id")) ->
 def latest_prices(feed: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
     """Per scheme and date, the usable record with the highest `record_id`; optionally for some `schemes` only.
 
-    The rows come partitioned by scheme and in date order, ready for windows and joins by scheme.
+    The rows come partitioned by scheme and in date order, ready for windows and joins by scheme. The
+    feed is counted first, so that a partition holds about as many days however large the feed is.
     """
-    weeks = price_weeks(feed).repartition("schemecode")
+    weeks = deal(price_weeks(feed), feed.count(), "schemecode")
     if schemes is not None:
         weeks = weeks.join(schemes, "schemecode", "left_semi")
     return week_days(weeks.sortWithinPartitions("schemecode", "week"))

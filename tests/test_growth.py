@@ -16,6 +16,7 @@ from feeworth.jobs import price_master
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
+from feeworth.plans import risk
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
 from feeworth.sources.partitioned import PartitionedTables
@@ -72,3 +73,18 @@ def test_a_vintage_has_the_newest_record_that_was_known(spark):
     feed = frame(spark, versions + [(10 + x.month, 1, x, 1.0, instant(str(x))) for x in dates[1:]], "nav_feed")
     known = vintage_prices(feed, frame(spark, zip(dates), "trade_date DATE"), 252).where("nav_date = '2021-01-01'")
     assert rows_of(known, "vintage", "nav") == list(zip(dates, (5, 7, 7, 8)))
+
+
+def feed_rows_per_task(rows: DataFrame) -> float:
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(schemecode#\w+, (\d+)\)", plan_of(rows))
+    return len(awkward_tables.nav_feed()) / int(tasks)
+
+
+DAILY_ANALYSES = [
+    risk.rolling_beta_and_net_alpha,
+]
+
+
+@pytest.mark.parametrize("analysis", DAILY_ANALYSES)
+def test_daily_figures_get_tasks_in_step_with_the_feed(spark, awkward_dir, analysis):
+    assert feed_rows_per_task(analysis(spark, awkward_dir)) <= TASK_ROWS
