@@ -84,6 +84,7 @@ DAILY_ANALYSES = [
     risk.rolling_beta_and_net_alpha,
     risk.rolling_information_ratio,
     risk.rolling_return_and_sharpe,
+    risk.drawdown_episodes,
 ]
 
 
