@@ -41,6 +41,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT)
 
 
+def csv_line(*columns: str) -> Column:
+    """The columns as `csv_writer` would write them, without a line break."""
+    return F.to_csv(F.struct(*columns), _DIALECT)
+
+
 def csv_reader(spark: SparkSession, schema: StructType | str, multi_line: bool = True) -> DataFrameReader:
     """A reader that fails on a header or a value that does not fit the declared schema."""
     options = {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": _UNUSED_NULL_MARKER}

@@ -54,6 +54,13 @@ def url(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system names it, or None if it lies in a store that only Hadoop can open."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is free, creating the folders above it."""
     file_system, location = _locate(spark, target)

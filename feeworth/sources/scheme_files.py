@@ -8,12 +8,16 @@ In every case the CSV table in `_labels` leads from the exact label to its folde
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feeworth.errors import InputError
 from feeworth.functions.names import file_label
-from feeworth.sources.csv_format import ONE_PLAIN_FILE_PER_FOLDER, csv_reader, csv_writer
+from feeworth.sources import files
+from feeworth.sources.csv_format import ONE_PLAIN_FILE_PER_FOLDER, csv_line, csv_reader, csv_writer
 from feeworth.sources.versions import VersionedFolder
 
 SCHEMA = "nav_date DATE, nav DOUBLE, schemecode BIGINT, schemename STRING"
@@ -52,7 +56,10 @@ class SchemeFiles:
         labels = schemes.select(label.alias("file_label"), folder.alias("folder"))
 
         def write(path: str) -> None:
-            csv_writer(rows).options(**ONE_PLAIN_FILE_PER_FOLDER).partitionBy(*folders).save(path)
+            if mounted := files.mounted_path(self.spark, path):
+                _write_mounted(schemes.select(folder.alias("folder"), _file_content().alias("content")), mounted)
+            else:
+                csv_writer(rows).options(**ONE_PLAIN_FILE_PER_FOLDER).partitionBy(*folders).save(path)
             csv_writer(labels).save(f"{path}/{LABELS_FOLDER}")
 
         self.versions.publish(write, "csv")
@@ -71,6 +78,35 @@ class SchemeFiles:
         return csv_reader(self.spark, SCHEMA).load(f"{root}/{entry['folder']}".replace("}", r"\}"))
 
 
+def _file_content() -> Column:
+    """The bytes of a scheme's file. Its code and name end every line, and are quoted once."""
+
+    def line_start(price: Column) -> Column:
+        return F.array_join(F.array(price["nav_date"].cast("string"), price["nav"].cast("string")), ",", "")
+
+    line_end = F.concat(F.lit(","), csv_line("schemecode", "schemename"), F.lit("\n"))
+    in_order = F.sort_array(F.arrays_zip("prices.nav_date", "prices.entry_no", "prices.nav"))
+    lines = F.call_function("array_join", F.transform(in_order, line_start), line_end)
+    return F.concat(F.lit("nav_date,nav,schemecode,schemename\n"), lines, line_end).cast("binary")
+
+
+def _write_mounted(contents: DataFrame, root: str) -> None:
+    """Let each task put every `content` into its `folder`. A repeated task replaces its files in one step.
+
+    Without its native library, Hadoop starts a `chmod` process for each file and folder on a mounted
+    disk, which takes far longer than writing a small file.
+    """
+
+    def write(file: Row) -> None:
+        folder = Path(root, file.folder)
+        folder.mkdir(parents=True, exist_ok=True)
+        draft = folder / f".{uuid.uuid4().hex}"
+        draft.write_bytes(file.content)
+        draft.replace(folder / "part-00000.csv")
+
+    contents.foreach(write)
+
+
 def _percent_encoded(text: Column, pattern: str) -> Column:
     encoded = F.transform(F.split(text, ""), lambda c: F.when(c.rlike(pattern), F.url_encode(c)).otherwise(c))
     return F.when(text.rlike(pattern), F.array_join(encoded, "")).otherwise(text)

@@ -9,12 +9,13 @@ from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feeworth.data import FundData
 from feeworth.errors import InputError
 from feeworth.jobs.catalog import ingest_catalog_json
-from feeworth.jobs.histories import build_master_nav, load_index_files
+from feeworth.jobs.histories import HISTORIES, build_master_nav, load_index_files
 from feeworth.session import scratch_folder
 from feeworth.sources.index_csv import benchmark_quotes
 from feeworth.sources.inputs import read_input
@@ -126,6 +127,22 @@ def test_scheme_files_are_sorted_findable_and_replaced(spark, tmp_path):
     assert rows_of(exported.read_all(), "schemecode") == [(7,)] * 4
 
 
+def test_tasks_write_the_same_scheme_files_on_a_mounted_disk_as_hadoop_does(spark, tmp_path):
+    navs = {"2021-03-04": 1e-7, "0001-01-01": -0.0, "9999-12-31": 123456789.25, "1582-10-10": 0.1 + 0.2}
+    prices = [(day(date), at, nav) for at, (date, nav) in enumerate([*navs.items(), ("2021-03-04", -3.0)])]
+    histories = frame(spark, [(code, name, prices) for code, name in enumerate(ODD_TEXTS)], HISTORIES)
+
+    def written(name: str) -> dict:
+        SchemeFiles(spark, str(tmp_path / name)).replace(histories)
+        return {path.parts[-3:-1]: path.read_bytes() for path in (tmp_path / name).glob("*/shelf=*/*/*")}
+
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        mounted = written("it's 100% mounted")
+    with mock.patch("feeworth.sources.files.mounted_path", return_value=None):
+        assert mounted == written("store")
+    assert len(mounted) == len(ODD_TEXTS)
+
+
 def test_headers_are_matched_in_any_case_padding_and_order(spark, tmp_path):
     write_files(tmp_path, {"scheme_catalog.csv": ' SchemeName,ISIN,Extra,schemeCode ,LISTING_NO\n"A, B",,x,5,1\n'})
     assert rows_of(read_input(spark, str(tmp_path), "scheme_catalog")) == [(1, 5, "A, B", None)]
