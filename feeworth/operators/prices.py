@@ -17,6 +17,8 @@ from feeworth.functions.periods import add_quarters, quarter_label, quarter_star
 from feeworth.operators.balance import deal
 
 DAYS_PER_WEEK = 7
+DAY_NO = f"pmod(unix_date(nav_date), {DAYS_PER_WEEK})"
+WEEK = f"date_sub(nav_date, {DAY_NO})"
 DATE_ORDER = ("nav_date",)
 ENTRY_ORDER = ("nav_date", "entry_no")
 SCHEME_KEY = ("schemecode",)
@@ -45,11 +47,10 @@ def price_weeks(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     sorts and joins that follow handle a fifth of the rows, and so does this one if a file spans several
     days. `keep` names further columns that depend on the scheme alone.
     """
-    day_no = f"pmod(unix_date(nav_date), {DAYS_PER_WEEK})"
     ids_by_day = [f"IF(day_no = {day}, record_id, NULL)" for day in range(DAYS_PER_WEEK)]
     return (
         feed.where(is_usable_record())
-        .selectExpr("*", f"{day_no} AS day_no", f"date_sub(nav_date, {day_no}) AS week")
+        .selectExpr("*", f"{DAY_NO} AS day_no", f"{WEEK} AS week")
         .groupBy("schemecode", "week", *keep)
         .agg(
             F.expr(f"array({', '.join(f'max({ids})' for ids in ids_by_day)}) AS record_id"),

@@ -7,15 +7,18 @@ at once. Reading is a plain scan of the listed folders, which any Parquet reader
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeworth.operators.balance import MAX_BROADCAST_ROWS
+from feeworth.operators.balance import MAX_BROADCAST_ROWS, fits_one_task, tasks_for
 from feeworth.sources import files
 from feeworth.sources.tables import as_declared, no_rows
 from feeworth.sources.versions import PARTITION_LIST, VersionedFolder
@@ -23,6 +26,8 @@ from feeworth.sources.versions import PARTITION_LIST, VersionedFolder
 # Neighbouring codes share one of at most 1,024 partitions.
 BY_SCHEME = "pmod(schemecode DIV 1024, 1024)"
 BY_QUARTER = "int(replace(quarter, 'Q', ''))"
+# Partitions whose files hold fewer rows on average are gathered into larger files when a batch touches them.
+MIN_ROWS_PER_FILE = 20_000
 
 _PARTITION = "part"
 
@@ -57,6 +62,32 @@ class Snapshot:
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*paths) if paths else no_rows(self.spark, table.schema)
 
+    def read_in_waves(self, table: Layout, partitions: Sequence[int]) -> tuple[DataFrame, int]:
+        """The rows of some partitions and their count, for a step that holds all the rows of its task in memory.
+
+        Spark gives each core one large split of a scan, so many rows are read by several scans.
+        """
+        whole = self.read(table, partitions)
+        count = whole.count() if partitions else 0
+        waves = min(tasks_for(whole, count) // self.spark.sparkContext.defaultParallelism, len(partitions))
+        scans = (self.read(table, partitions[wave::waves]) for wave in range(waves))
+        return reduce(DataFrame.union, scans) if waves > 1 else whole, count
+
+    def matching(self, table: Layout, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of the stored `keys`, whose columns must determine the partition."""
+        light, heavy = self._by_load(table, _partition_counts(table, keys))
+        found = (
+            self.read(table, partitions).join(_within(table, keys, partitions).hint(join), keys.columns, "left_semi")
+            for partitions, join in ((light, "broadcast"), (heavy, "merge"))
+        )
+        return reduce(DataFrame.union, found)
+
+    def _by_load(self, table: Layout, counts: Mapping[int, int]) -> tuple[list[int], list[int]]:
+        """Of the stored partitions with `counts` of keys, as many as one broadcast can serve, and the others."""
+        stored = sorted(counts.keys() & map(_number, self.folders[table.name]), key=counts.get)
+        served = bisect_right(list(accumulate(map(counts.get, stored))), MAX_BROADCAST_ROWS)
+        return stored[:served], stored[served:]
+
 
 class Batch(Snapshot):
     """The tables while a batch changes them. It reads its own writes, and may write each table once."""
@@ -68,27 +99,38 @@ class Batch(Snapshot):
     def append(self, table: Layout, rows: DataFrame) -> DataFrame:
         """Add rows, leaving all files as they are, and return them as read back."""
         earlier = len(self.folders[table.name])
-        self._write(table, no_rows(self.spark, table.schema), rows, replaced=())
+        self._write(table, _rebalanced(table, rows), replaced=())
         return Snapshot(self.spark, self.tag, self.folders[table.name][earlier:]).read(table)
 
     def replace(self, table: Layout, rows: DataFrame) -> None:
         """Store `rows` in place of the whole table."""
-        self._write(table, no_rows(self.spark, table.schema), rows, set(map(_number, self.folders[table.name])))
+        self._write(table, _rebalanced(table, rows), set(map(_number, self.folders[table.name])))
 
     def upsert(self, table: Layout, changes: DataFrame) -> None:
-        """Replace all rows of the keys in `changes`, which is read twice. A true `is_deleted` only removes its key."""
-        count, touched = changes.agg(F.count("*"), F.collect_set(F.expr(table.partition))).first()
-        if count:
-            keys = changes.select(*table.key).hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
-            kept = self.read(table, set(touched)).join(keys, list(table.key), "left_anti")
-            added = changes.where("NOT is_deleted") if "is_deleted" in changes.columns else changes
-            self._write(table, kept, added, set(touched))
-
-    def _write(self, table: Layout, kept: DataFrame, added: DataFrame, replaced: Container[int]) -> None:
-        """Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs."""
+        """Replace all rows of the keys in the stored `changes`. A true `is_deleted` only removes its key.
+
+        Large partitions with few changes are copied by the tasks that read them, without a shuffle.
+        """
+        counts = _partition_counts(table, changes)
+        if not counts:
+            return
+
+        def kept(stored: DataFrame, partitions: Sequence[int], join: str) -> DataFrame:
+            keys = _within(table, changes, partitions).select(*table.key)
+            return stored.join(keys.hint(join), list(table.key), "left_anti")
+
+        light, heavy = self._by_load(table, counts)
+        stored, count = self.read_in_waves(table, light)
+        copied = kept(stored, light, "broadcast")
+        moved = [kept(self.read(table, heavy), heavy, "merge")] if heavy else []
+        moved.append(changes.where("NOT is_deleted") if "is_deleted" in changes.columns else changes)
+        if fits_one_task(count) or count < MIN_ROWS_PER_FILE * len(stored.inputFiles()):
+            self._write(table, _rebalanced(table, copied, *moved), counts)
+        else:
+            self._write(table, _placed(table, copied).union(_rebalanced(table, *moved)), counts)
+
+    def _write(self, table: Layout, dealt: DataFrame, replaced: Container[int]) -> None:
         folder = f"{self.path}/{table.name}"
-        rows = as_declared(kept, table.schema).union(as_declared(added, table.schema))
-        dealt = rows.withColumn(_PARTITION, F.expr(table.partition)).hint("rebalance", _PARTITION)
         dealt.sortWithinPartitions(_PARTITION, *table.key).write.partitionBy(_PARTITION).parquet(folder)
         written = [f"{folder}/{name}" for name in files.child_names(self.spark, folder) if name.startswith(_PARTITION)]
         self.folders[table.name] = [x for x in self.folders[table.name] if _number(x) not in replaced] + written
@@ -119,3 +161,21 @@ class PartitionedTables:
 
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _partition_counts(table: Layout, rows: DataFrame) -> dict[int, int]:
+    return dict(rows.select(F.expr(table.partition).alias(_PARTITION)).groupBy(_PARTITION).count().collect())
+
+
+def _within(table: Layout, rows: DataFrame, partitions: Sequence[int]) -> DataFrame:
+    return rows.where(f"({table.partition}) IN ({', '.join(map(str, partitions)) or 'NULL'})")
+
+
+def _placed(table: Layout, *parts: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.union, (as_declared(part, table.schema) for part in parts))
+    return rows.withColumn(_PARTITION, F.expr(table.partition))
+
+
+def _rebalanced(table: Layout, *parts: DataFrame) -> DataFrame:
+    """Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs."""
+    return _placed(table, *parts).hint("rebalance", _PARTITION)

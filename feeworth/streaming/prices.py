@@ -13,6 +13,7 @@ from feeworth.ml.trees import log_odds, model_digest
 from feeworth.operators.balance import broadcast_if_small
 from feeworth.operators.features import build_panel, current_risk
 from feeworth.operators.prices import (
+    WEEK,
     by_scheme,
     closing_record,
     is_usable_record,
@@ -110,9 +111,10 @@ def stream_plan_price_ratio(spark: SparkSession, input_dir: str, output_dir: str
     members = broadcast_if_small(fund_members(workspace.pairs()))
 
     def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
-        arrived = materialize(price_weeks(deliveries).join(members, "schemecode"))
-        waiting = _on_days_of(arrived, "week", batch, MEMBER_WEEKS).join(arrived, ["direct_code", "week"], "left_semi")
-        weeks = materialize(price_weeks(week_days(waiting.unionByName(arrived)), keep=["direct_code"]))
+        arrived = deliveries.where(is_usable_record()).selectExpr("schemecode", f"{WEEK} AS week").distinct()
+        touched = materialize(arrived.join(members, "schemecode").select("direct_code", "week"))
+        waiting = week_days(batch.matching(MEMBER_WEEKS, touched).drop("direct_code"))
+        weeks = materialize(price_weeks(waiting.union(deliveries.select(waiting.columns))).join(members, "schemecode"))
         batch.upsert(MEMBER_WEEKS, weeks)
         batch.upsert(RATIOS, materialize(_price_ratios(weeks)))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import io
 import re
+from collections import defaultdict
 from contextlib import redirect_stdout
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
@@ -17,9 +18,10 @@ from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
 from feeworth.plans import risk
+from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
-from feeworth.sources.partitioned import PartitionedTables
+from feeworth.sources.partitioned import Layout, PartitionedTables
 from tests import awkward_tables
 from tests.helpers import assert_same_rows, day, frame, instant, rows_of, stated_result, write_files
 
@@ -91,3 +93,41 @@ DAILY_ANALYSES = [
 @pytest.mark.parametrize("analysis", DAILY_ANALYSES)
 def test_daily_figures_get_tasks_in_step_with_the_feed(spark, awkward_dir, analysis):
     assert feed_rows_per_task(analysis(spark, awkward_dir)) <= TASK_ROWS
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, list[str]]:
+    """The plans of all Parquet writes, by the name of their folder."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans[path.rpartition("/")[2]].append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr(partitioned, "MIN_ROWS_PER_FILE", 10)
+    return plans
+
+
+def copies_without_a_shuffle(plan: str) -> bool:
+    return "FileScan" in plan and "Exchange" not in plan[: plan.index("FileScan")]
+
+
+def test_partitions_with_few_changes_are_not_shuffled_until_their_files_are_small(
+    spark, tmp_path, monkeypatch, write_plans
+):
+    monkeypatch.setattr(partitioned, "MAX_BROADCAST_ROWS", 10)
+    tables, table = PartitionedTables(spark, str(tmp_path)), Layout("t", "id BIGINT, x INT", ["id"], "id DIV 1000")
+    with tables.batch() as batch:
+        batch.replace(table, spark.range(4_000).selectExpr("id", "0 AS x"))
+    changed = [5, 1_005, 2_005, *range(3_900, 4_100)]
+    changes = frame(spark, [(key, 1, key == 5) for key in changed], "id BIGINT, x INT, is_deleted BOOLEAN")
+    assert rows_of(tables.current().matching(table, changes.select("id"))) == [(key, 0) for key in changed[:103]]
+
+    for min_rows in (10, 1_000):
+        monkeypatch.setattr(partitioned, "MIN_ROWS_PER_FILE", min_rows)
+        with tables.batch() as batch:
+            batch.upsert(table, changes)
+        assert rows_of(tables.current().read(table)) == [(key, key in changed) for key in range(4_100) if key != 5]
+    assert list(map(copies_without_a_shuffle, write_plans["t"][1:])) == [True, False]
+    assert len(list(tmp_path.glob("v000003*/t/*/*.parquet"))) == 5
