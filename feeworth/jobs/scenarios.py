@@ -17,8 +17,10 @@ from feeworth.jobs.scoring import stored_model
 from feeworth.ml.explain import with_scores
 from feeworth.ml.trees import Tree
 from feeworth.operators.backtests import RETURN_SCALES, TRAILING_RETURN, strategy_holdings
+from feeworth.operators.balance import tasks_for
+from feeworth.operators.features import build_panel
 from feeworth.operators.portfolios import deposit_outcomes, period_returns
-from feeworth.operators.prices import PRICE_KEY
+from feeworth.operators.prices import PRICE_KEY, latest_prices, with_daily_return
 from feeworth.schemas import LABEL
 from feeworth.session import materialize, run_together
 from feeworth.workspace import Workspace
@@ -60,9 +62,11 @@ def run_study_scenarios(
     main = Workspace(spark, input_dir, output_dir)
     places = {name: Workspace(spark, input_dir, main.path(f"scenarios/{name}"), x) for name, x in scenarios.items()}
     trees = stored_model(main, model_dir)
-    # The feed is cleaned once. Its buckets then serve every scenario without a shuffle.
-    panel = main.panel().drop("record_id")
-    panel = main.table("scenario_panel", panel.schema.toNullable(), clustered_by=PRICE_KEY).replace(panel)
+    # The feed is cleaned once. Its buckets, one per task that cleaned it, then serve every scenario without a shuffle.
+    feed = main.read("nav_feed")
+    panel = build_panel(with_daily_return(latest_prices(feed)), main.benchmark()).drop("record_id")
+    table = main.table("scenario_panel", panel.schema.toNullable(), clustered_by=PRICE_KEY)
+    panel = table.replace(panel, buckets=tasks_for(feed, feed.count()))
     results = run_together(spark, [partial(_run_scenario, *scenario, panel, trees) for scenario in places.items()])
     return reduce(DataFrame.unionByName, results)
 

@@ -19,10 +19,10 @@ from feeworth.sources import files
 BUCKET_COUNT = "_BUCKETS"
 
 
-def write_bucketed(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+def write_bucketed(rows: DataFrame, path: str, order: Sequence[str], tasks: int | None = None) -> None:
     """Write a bucket per task by the first column of `order`. Rows already dealt that way give one file each."""
     spark = rows.sparkSession
-    buckets = min(task_count(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    buckets = min(tasks or task_count(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with _table_name(spark) as name:
         rows.write.bucketBy(buckets, order[0]).sortBy(*order).saveAsTable(name, "parquet", path=files.url(spark, path))
     files.write_text(spark, f"{path}/{BUCKET_COUNT}", str(buckets))

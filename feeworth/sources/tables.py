@@ -49,14 +49,16 @@ class Table:
         version = self.versions.latest()
         return version is not None and version.tag == tag
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet", tag: str = "") -> DataFrame:
+    def replace(
+        self, rows: DataFrame, file_format: str = "parquet", tag: str = "", buckets: int | None = None
+    ) -> DataFrame:
         """Store `rows` in place of the earlier content, and return them as read back. `tag` may name their origin."""
         rows = as_declared(rows, self.schema)
         with self.versions.publishing(file_format, tag) as version:
             if file_format == "csv":
                 write_csv(rows, version.path)
             elif self._clustered_by:
-                write_bucketed(rows, version.path, self._clustered_by)
+                write_bucketed(rows, version.path, self._clustered_by, buckets)
             else:
                 rows.write.format(file_format).save(version.path)
         return self._scan(version)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
-from feeworth.jobs import price_master
+from feeworth.jobs import price_master, scenarios
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
@@ -131,3 +131,11 @@ def test_partitions_with_few_changes_are_not_shuffled_until_their_files_are_smal
         assert rows_of(tables.current().read(table)) == [(key, key in changed) for key in range(4_100) if key != 5]
     assert list(map(copies_without_a_shuffle, write_plans["t"][1:])) == [True, False]
     assert len(list(tmp_path.glob("v000003*/t/*/*.parquet"))) == 5
+
+
+def test_the_scenarios_panel_gets_buckets_in_step_with_the_feed(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scenarios, "_run_scenario", lambda name, workspace, panel, trees: workspace.dataset(panel))
+    plan = plan_of(scenarios.run_study_scenarios(spark, awkward_dir, str(tmp_path), {"default": {}}))
+    (buckets,) = (int(path.read_text()) for path in tmp_path.glob("scenario_panel/*/_BUCKETS"))
+    assert len(awkward_tables.nav_feed()) / buckets <= TASK_ROWS
+    assert "Exchange" not in plan
