@@ -139,3 +139,9 @@ def test_the_scenarios_panel_gets_buckets_in_step_with_the_feed(spark, awkward_d
     (buckets,) = (int(path.read_text()) for path in tmp_path.glob("scenario_panel/*/_BUCKETS"))
     assert len(awkward_tables.nav_feed()) / buckets <= TASK_ROWS
     assert "Exchange" not in plan
+
+
+def test_late_prices_do_not_shuffle_the_stored_months(spark, awkward_dir, write_plans):
+    loaded = price_master.upsert_nav_master(spark, awkward_dir)
+    assert_same_rows(loaded, stated_result("upsert_nav_master", awkward_dir))
+    assert any(map(copies_without_a_shuffle, write_plans["prices"]))
