@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
-from feeworth.jobs import price_master, scenarios
+from feeworth.jobs import histories, price_master, scenarios
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
@@ -145,3 +145,9 @@ def test_late_prices_do_not_shuffle_the_stored_months(spark, awkward_dir, write_
     loaded = price_master.upsert_nav_master(spark, awkward_dir)
     assert_same_rows(loaded, stated_result("upsert_nav_master", awkward_dir))
     assert any(map(copies_without_a_shuffle, write_plans["prices"]))
+
+
+def test_an_export_to_a_mounted_disk_opens_no_hadoop_writer_per_scheme(spark, awkward_dir, tmp_path):
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        totals = histories.export_scheme_nav_files(spark, awkward_dir, tmp_path.as_uri())
+    assert_same_rows(totals, stated_result("export_scheme_nav_files", awkward_dir))
