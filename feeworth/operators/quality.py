@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import varies
 from feeworth.functions.periods import utc_day
+from feeworth.operators.balance import deal
 from feeworth.operators.indexes import join_by_date
 from feeworth.operators.prices import by_scheme, is_usable_record, price_weeks
 from feeworth.session import materialize
@@ -149,11 +150,15 @@ def delivery_delays(feed: DataFrame) -> DataFrame:
     return feed.select("record_id", published.alias("publish_day"), delay.alias("delay_days"))
 
 
-def daily_lateness(delays: DataFrame, allowed_days: int = ALLOWED_DELAY_DAYS) -> DataFrame:
-    """From `delivery_delays`, the records, unusable ones and late ones per day. A redelivery counts once."""
+def daily_lateness(delays: DataFrame, allowed_days: int = ALLOWED_DELAY_DAYS, row_count: int = 0) -> DataFrame:
+    """From `delivery_delays`, the records, unusable ones and late ones per day. A redelivery counts once.
+
+    With the `row_count` of the delays, each task looks for redeliveries among a bounded number of them.
+    """
     delay = F.col("delay_days")
     return (
-        delays.distinct()
+        deal(delays, row_count, *delays.columns)
+        .distinct()
         .groupBy("publish_day")
         .agg(
             F.count("*").alias("records"),

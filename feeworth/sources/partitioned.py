@@ -96,10 +96,18 @@ class Batch(Snapshot):
         super().__init__(before.spark, tag, sum(before.folders.values(), []))
         self.path = path
 
-    def append(self, table: Layout, rows: DataFrame) -> DataFrame:
-        """Add rows, leaving all files as they are, and return them as read back."""
+    def append(self, table: Layout, rows: DataFrame, row_count: int = 0) -> DataFrame:
+        """Add rows, leaving all files as they are, and return them as read back.
+
+        Give the `row_count` of narrow rows. They compress so well that Spark would have one task sort too many.
+        """
         earlier = len(self.folders[table.name])
-        self._write(table, _rebalanced(table, rows), replaced=())
+        if fits_one_task(row_count):
+            dealt = _rebalanced(table, rows)
+        else:
+            order = [_PARTITION, *table.key, F.xxhash64(*as_declared(rows, table.schema).columns)]
+            dealt = _placed(table, rows).repartitionByRange(tasks_for(rows, row_count), *order)
+        self._write(table, dealt, replaced=())
         return Snapshot(self.spark, self.tag, self.folders[table.name][earlier:]).read(table)
 
     def replace(self, table: Layout, rows: DataFrame) -> None:

@@ -189,8 +189,9 @@ def stream_feed_lateness(spark: SparkSession, input_dir: str, output_dir: str |
     workspace = Workspace(spark, input_dir, output_dir)
 
     def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
-        arrived = batch.append(DELAYS, delivery_delays(deliveries))
-        batch.upsert(LATENESS, materialize(daily_lateness(_on_days_of(arrived, "publish_day", batch, DELAYS))))
+        arrived = batch.append(DELAYS, delivery_delays(deliveries), deliveries.count())
+        seen, count = _on_days_of(arrived, "publish_day", batch, DELAYS)
+        batch.upsert(LATENESS, materialize(daily_lateness(seen, row_count=count)))
 
     return process_backlog(workspace, LATENESS.name, follow_input(workspace, "nav_feed"), apply_batch).read(LATENESS)
 
@@ -199,8 +200,9 @@ def _price_ratios(weeks: DataFrame) -> DataFrame:
     return shared_days(match_weeks(weeks)).withColumn("price_ratio", F.try_divide("direct_nav", "regular_nav"))
 
 
-def _on_days_of(rows: DataFrame, day: str, batch: Batch, table: Layout) -> DataFrame:
-    """The table's rows of the days that occur in `rows`. Other months are not opened, and other days are skipped."""
+def _on_days_of(rows: DataFrame, day: str, batch: Batch, table: Layout) -> tuple[DataFrame, int]:
+    """The table's rows of the days that occur in `rows`, and the row count of their months. No other is opened."""
     months, days = rows.agg(F.collect_set(F.expr(table.partition)), F.collect_set(F.unix_date(day))).first()
     listed = ", ".join(f"date_from_unix_date({number})" for number in days)
-    return batch.read(table, set(months)).where(f"{day} IN ({listed or 'NULL'})")
+    stored, count = batch.read_in_waves(table, months)
+    return stored.where(f"{day} IN ({listed or 'NULL'})"), count

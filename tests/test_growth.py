@@ -22,6 +22,7 @@ from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
 from feeworth.sources.partitioned import Layout, PartitionedTables
+from feeworth.streaming import prices as streams
 from tests import awkward_tables
 from tests.helpers import assert_same_rows, day, frame, instant, rows_of, stated_result, write_files
 
@@ -151,3 +152,11 @@ def test_an_export_to_a_mounted_disk_opens_no_hadoop_writer_per_scheme(spark, aw
     with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
         totals = histories.export_scheme_nav_files(spark, awkward_dir, tmp_path.as_uri())
     assert_same_rows(totals, stated_result("export_scheme_nav_files", awkward_dir))
+
+
+def test_delays_are_sorted_and_counted_in_tasks_of_bounded_size(spark, awkward_dir, write_plans):
+    with mock.patch.object(streams, "materialize", wraps=streams.materialize) as counted:
+        lateness = streams.stream_feed_lateness(spark, awkward_dir)
+    assert_same_rows(lateness, stated_result("stream_feed_lateness", awkward_dir))
+    assert "REPARTITION_BY_NUM" in write_plans["seen_records"][0]
+    assert re.search(r"hashpartitioning\(record_id.*REPARTITION_BY_NUM", plan_of(counted.call_args.args[0]))
