@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.periods import quarter_start
 from feeworth.functions.risk import DEFAULT_RISK
+from feeworth.operators.balance import broadcast_if_small, deal
 from feeworth.operators.indexes import join_by_date
 from feeworth.operators.prices import by_scheme, latest_prices
-from feeworth.session import materialize
+from feeworth.session import materialize, materialize_observing
 
 TAIL = "tail_from DATE, recent ARRAY<STRUCT<nav_date: DATE, record_id: BIGINT, nav: DOUBLE>>"
 
@@ -36,7 +37,12 @@ def advance_tails(
     earlier = materialize(starts.join(stored.hint("merge"), "schemecode", "left").withColumnRenamed("latest", "old"))
     offers = earlier.select("schemecode", F.inline("recent")).unionByName(arrived)
     merged = latest_prices(offers).join(earlier.select("schemecode", "tail_from"), "schemecode")
-    prices = materialize(merged.where("tail_from IS NULL OR nav_date >= tail_from"))
+
+    # The tails are cut while the prices still lie by scheme. After that only dates and prices move, as arrays.
+    tails = _trimmed(merged.where("tail_from IS NULL OR nav_date >= tail_from"), benchmark)
+    tails, seen = materialize_observing(tails, prices=F.sum(F.size("uncut")))
+    series = deal(tails.select("schemecode", "uncut.nav_date", "uncut.nav"), seen["prices"] or 0, "schemecode")
+    prices = series.select("schemecode", F.inline(F.arrays_zip("nav_date", "nav")).alias("nav_date", "nav"))
 
     only_later = F.col("first_new") > F.array_max("recent.nav_date")
     old_stands = only_later & (F.col("old").isNull() | (F.col("old.nav_date") < quarter_start("first_new")))
@@ -46,7 +52,7 @@ def advance_tails(
         F.when(looks_back & old_stands, F.col("old")).otherwise(F.col("latest")).alias("latest"),
         (looks_back & ~old_stands).alias("needs_history"),
     )
-    states = materialize(judged.join(_trimmed(prices, benchmark), "schemecode"))
+    states = tails.drop("uncut").join(broadcast_if_small(judged), "schemecode")
     settled, unsettled = states.where("NOT needs_history"), states.where("needs_history").drop("latest")
     if unsettled.isEmpty():
         return settled
@@ -55,11 +61,15 @@ def advance_tails(
 
 
 def _trimmed(prices: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The last trading day, the window before it, and the trading day before that, with any prices in between."""
+    """The last trading day, the window before it, and the trading day before that, with any prices in between.
+
+    `uncut` holds all the dates and prices.
+    """
     placed = join_by_date(prices, benchmark.select("trade_date", F.lit(1).alias("traded")), "left")
     later_days = F.count("traded").over(Window.partitionBy("schemecode")) - F.count("traded").over(by_scheme())
     stays = F.col("later_days") <= DEFAULT_RISK.window + 1
     recent = F.sort_array(F.collect_list(F.when(stays, F.struct("nav_date", "record_id", "nav"))))
     tail_from = F.when(F.bool_and(stays), F.max("tail_from")).otherwise(F.min(F.when(stays, F.col("nav_date"))))
     schemes = placed.withColumn("later_days", later_days).groupBy("schemecode")
-    return schemes.agg(tail_from.alias("tail_from"), recent.alias("recent"))
+    uncut = F.collect_list(F.struct("nav_date", "nav"))
+    return schemes.agg(tail_from.alias("tail_from"), recent.alias("recent"), uncut.alias("uncut"))

@@ -23,6 +23,7 @@ from feeworth.sources import files
 from feeworth.sources.tables import as_declared, no_rows
 from feeworth.sources.versions import PARTITION_LIST, VersionedFolder
 
+UNPARTITIONED = "0"
 # Neighbouring codes share one of at most 1,024 partitions.
 BY_SCHEME = "pmod(schemecode DIV 1024, 1024)"
 BY_QUARTER = "int(replace(quarter, 'Q', ''))"
@@ -44,7 +45,7 @@ class Layout:
     name: str
     schema: str
     key: Sequence[str] = ()
-    partition: str = "0"
+    partition: str = UNPARTITIONED
 
 
 class Snapshot:
@@ -100,10 +101,13 @@ class Batch(Snapshot):
         """Add rows, leaving all files as they are, and return them as read back.
 
         Give the `row_count` of narrow rows. They compress so well that Spark would have one task sort too many.
+        Many rows for a table without partitions are written where they lie.
         """
         earlier = len(self.folders[table.name])
         if fits_one_task(row_count):
             dealt = _rebalanced(table, rows)
+        elif table.partition == UNPARTITIONED:
+            dealt = _placed(table, rows)
         else:
             order = [_PARTITION, *table.key, F.xxhash64(*as_declared(rows, table.schema).columns)]
             dealt = _placed(table, rows).repartitionByRange(tasks_for(rows, row_count), *order)

@@ -164,7 +164,8 @@ def stream_fund_scores(
         batch.upsert(SCORES, materialize(advance_tails(prices, states, benchmark, latest_of, history_of)))
 
     def apply_batch(deliveries: DataFrame, batch: Batch) -> None:
-        advance(batch.read(SCORES), batch.append(SCORED_PRICES, deliveries.where(is_usable_record())), batch)
+        usable = deliveries.where(is_usable_record())
+        advance(batch.read(SCORES), batch.append(SCORED_PRICES, usable, usable.count()), batch)
 
     def rescore(changed_days: DataFrame, batch: Batch) -> None:
         first_changed = changed_days.agg(F.min("trade_date")).first()[0]

@@ -160,3 +160,8 @@ def test_delays_are_sorted_and_counted_in_tasks_of_bounded_size(spark, awkward_d
     assert_same_rows(lateness, stated_result("stream_feed_lateness", awkward_dir))
     assert "REPARTITION_BY_NUM" in write_plans["seen_records"][0]
     assert re.search(r"hashpartitioning\(record_id.*REPARTITION_BY_NUM", plan_of(counted.call_args.args[0]))
+
+
+def test_streamed_prices_are_stored_without_a_shuffle(spark, awkward_dir, write_plans):
+    assert_same_rows(streams.stream_fund_scores(spark, awkward_dir), stated_result("stream_fund_scores", awkward_dir))
+    assert {"Exchange" in plan for plan in write_plans["scored_prices"]} == {False}
