@@ -17,7 +17,7 @@ from feeworth.jobs import histories, price_master, scenarios
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
-from feeworth.plans import risk
+from feeworth.plans import dataset, risk
 from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
@@ -165,3 +165,16 @@ def test_delays_are_sorted_and_counted_in_tasks_of_bounded_size(spark, awkward_d
 def test_streamed_prices_are_stored_without_a_shuffle(spark, awkward_dir, write_plans):
     assert_same_rows(streams.stream_fund_scores(spark, awkward_dir), stated_result("stream_fund_scores", awkward_dir))
     assert {"Exchange" in plan for plan in write_plans["scored_prices"]} == {False}
+
+
+DATASET_ANALYSES = [
+    dataset.feature_decile_lift,
+]
+
+
+@pytest.mark.parametrize("analysis", DATASET_ANALYSES)
+def test_the_dataset_gets_tasks_in_step_with_the_feed(spark, awkward_dir, analysis):
+    with mock.patch("feeworth.data.model_dataset", side_effect=InterruptedError) as build:
+        with pytest.raises(InterruptedError):
+            analysis(spark, awkward_dir)
+    assert feed_rows_per_task(build.call_args.args[0]) <= TASK_ROWS
