@@ -170,6 +170,7 @@ def test_streamed_prices_are_stored_without_a_shuffle(spark, awkward_dir, write_
 DATASET_ANALYSES = [
     dataset.feature_decile_lift,
     dataset.current_fund_shortlist,
+    dataset.feature_drift,
 ]
 
 
