@@ -171,6 +171,7 @@ DATASET_ANALYSES = [
     dataset.feature_decile_lift,
     dataset.current_fund_shortlist,
     dataset.feature_drift,
+    dataset.ordered_train_test_split,
 ]
 
 
