@@ -17,7 +17,7 @@ from feeworth.jobs import histories, price_master, scenarios
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
-from feeworth.plans import dataset, risk
+from feeworth.plans import dataset, portfolios, risk
 from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
@@ -172,6 +172,7 @@ DATASET_ANALYSES = [
     dataset.current_fund_shortlist,
     dataset.feature_drift,
     dataset.ordered_train_test_split,
+    portfolios.sip_backtest_per_scheme,
 ]
 
 
