@@ -173,6 +173,7 @@ DATASET_ANALYSES = [
     dataset.feature_drift,
     dataset.ordered_train_test_split,
     portfolios.sip_backtest_per_scheme,
+    portfolios.strategy_value_path,
 ]
 
 
