@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
-from feeworth.jobs import histories, price_master, scenarios
+from feeworth.jobs import histories, price_master, scenarios, scoring
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
@@ -174,6 +174,7 @@ DATASET_ANALYSES = [
     dataset.ordered_train_test_split,
     portfolios.sip_backtest_per_scheme,
     portfolios.strategy_value_path,
+    scoring.backtest_sip_strategies,
 ]
 
 
