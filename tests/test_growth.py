@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
 from feeworth.jobs import histories, price_master, scenarios, scoring
+from feeworth.jobs.feed import build_model_dataset
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
@@ -175,6 +176,7 @@ DATASET_ANALYSES = [
     portfolios.sip_backtest_per_scheme,
     portfolios.strategy_value_path,
     scoring.backtest_sip_strategies,
+    build_model_dataset,
 ]
 
 
