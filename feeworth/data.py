@@ -83,7 +83,8 @@ class FundData:
     def twin_prices(self, pairs: DataFrame | None = None) -> DataFrame:
         """Both plans' prices on each date on which both are positive, for the given pairs or else for all."""
         members = twins.fund_members(self.pairs() if pairs is None else pairs)
-        weeks = prices.price_weeks(self.read("nav_feed")).join(members, "schemecode")
+        feed = self.read("nav_feed")
+        weeks = prices.price_weeks(feed, row_count=feed.count()).join(members, "schemecode")
         by_pair = twins.match_weeks(weeks).repartition("regular_code").sortWithinPartitions("regular_code", "week")
         return twins.shared_days(by_pair).where(F.least("regular_nav", "direct_nav") > 0)
 

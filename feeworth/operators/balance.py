@@ -81,6 +81,11 @@ def fits_one_task(row_count: int) -> bool:
     return row_count <= ROWS_PER_TASK
 
 
+def fits_one_wave(rows: DataFrame, row_count: int) -> bool:
+    """Whether one task per core is enough for so many narrow rows."""
+    return row_count <= ROWS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def tasks_for(rows: DataFrame, row_count: int) -> int:
     """Partitions, in whole waves of the cluster's cores, that hold at most ROWS_PER_TASK of `row_count` on average."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

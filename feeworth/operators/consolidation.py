@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feeworth.operators.balance import deal
 from feeworth.operators.prices import price_weeks, week_days, with_daily_return
 
 FEED, FETCH = "feed", "fetch"
@@ -20,7 +21,9 @@ def screened_prices(feed: DataFrame, fetched: DataFrame) -> DataFrame:
     offers = feed.select("schemecode", "nav_date", "nav", "record_id", F.lit(FEED).alias("source")).union(
         fetched.select("schemecode", "nav_date", "nav", -F.col("entry_no"), F.lit(FETCH))
     )
-    prices = week_days(price_weeks(offers, keep=["source"]).repartition("schemecode")).drop("record_id")
+    count = feed.count()
+    weeks = deal(price_weeks(offers, keep=["source"], row_count=count), count, "schemecode")
+    prices = week_days(weeks).drop("record_id")
 
     nav, series = F.col("nav"), Window.partitionBy("schemecode", "source", F.col("nav") > 0).orderBy("nav_date")
     before, after = F.col("before"), F.col("after")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import is_finite, simple_return
 from feeworth.functions.periods import add_quarters, quarter_label, quarter_start, utc_day
-from feeworth.operators.balance import deal
+from feeworth.operators.balance import deal, fits_one_wave
 
 DAYS_PER_WEEK = 7
 DAY_NO = f"pmod(unix_date(nav_date), {DAYS_PER_WEEK})"
@@ -40,22 +40,24 @@ def is_usable_record() -> Column:
     return F.col("nav_date").isNotNull() & F.col("nav").isNotNull() & is_finite("nav")
 
 
-def price_weeks(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def price_weeks(feed: DataFrame, keep: Sequence[str] = (), row_count: int = 0) -> DataFrame:
     """One row per scheme and `week`. Its arrays `record_id` and `nav` hold each day's newest usable record.
 
     Most days have a single record, so an aggregate by day would shrink nothing. By week, the shuffles,
     sorts and joins that follow handle a fifth of the rows, and so does this one if a file spans several
     days. `keep` names further columns that depend on the scheme alone.
+
+    Give the `row_count` of a feed that may be large. It is then dealt out by scheme and week before it is
+    grouped, since a task would otherwise hold all weeks of a file split, and then of a shuffle partition.
+    A week that is sent very often streams through its task and takes the room of one row.
     """
     ids_by_day = [f"IF(day_no = {day}, record_id, NULL)" for day in range(DAYS_PER_WEEK)]
-    return (
-        feed.where(is_usable_record())
-        .selectExpr("*", f"{DAY_NO} AS day_no", f"{WEEK} AS week")
-        .groupBy("schemecode", "week", *keep)
-        .agg(
-            F.expr(f"array({', '.join(f'max({ids})' for ids in ids_by_day)}) AS record_id"),
-            F.expr(f"array({', '.join(f'max_by(nav, {ids})' for ids in ids_by_day)}) AS nav"),
-        )
+    records = feed.where(is_usable_record()).selectExpr("*", f"{DAY_NO} AS day_no", f"{WEEK} AS week")
+    if not fits_one_wave(feed, row_count):
+        records = deal(records, row_count, "schemecode", "week")
+    return records.groupBy("schemecode", "week", *keep).agg(
+        F.expr(f"array({', '.join(f'max({ids})' for ids in ids_by_day)}) AS record_id"),
+        F.expr(f"array({', '.join(f'max_by(nav, {ids})' for ids in ids_by_day)}) AS nav"),
     )
 
 
@@ -73,7 +75,8 @@ def latest_prices(feed: DataFrame, schemes: DataFrame | None = None) -> DataFram
     The rows come partitioned by scheme and in date order, ready for windows and joins by scheme. The
     feed is counted first, so that a partition holds about as many days however large the feed is.
     """
-    weeks = deal(price_weeks(feed), feed.count(), "schemecode")
+    count = feed.count()
+    weeks = deal(price_weeks(feed, row_count=count), count, "schemecode")
     if schemes is not None:
         weeks = weeks.join(schemes, "schemecode", "left_semi")
     return week_days(weeks.sortWithinPartitions("schemecode", "week"))

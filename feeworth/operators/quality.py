@@ -120,9 +120,10 @@ def source_differences(feed: DataFrame, fetched: DataFrame) -> DataFrame:
 
     A fetch lists its newest entries first, so of a repeated date the first one counts.
     """
+    count = feed.count()
 
     def weeks(records: DataFrame, name: str) -> DataFrame:
-        return price_weeks(records).select("schemecode", "week", F.col("nav").alias(name))
+        return price_weeks(records, row_count=count).select("schemecode", "week", F.col("nav").alias(name))
 
     fetched_weeks = weeks(fetched.withColumn("record_id", -F.col("entry_no")), "fetched_nav")
     both = weeks(feed, "feed_nav").join(fetched_weeks, ["schemecode", "week"], "full")

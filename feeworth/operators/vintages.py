@@ -33,7 +33,8 @@ def dataset_as_known(feed: DataFrame, benchmark: DataFrame, risk: RiskSettings =
 def vintage_prices(feed: DataFrame, benchmark: DataFrame, earlier_days: int) -> DataFrame:
     """Per scheme and `vintage` quarter, the prices then known, back past `earlier_days` before its last one."""
     published = feed.withColumn("known_from", F.greatest(*map(quarter_start, ["nav_date", utc_day("published_at")])))
-    versions = week_days(deal(price_weeks(published, keep=["known_from"]), feed.count(), "schemecode"))
+    count = feed.count()
+    versions = week_days(deal(price_weeks(published, keep=["known_from"], row_count=count), count, "schemecode"))
 
     # A version stands until a newer record for its day is known.
     newer = Window.partitionBy(*PRICE_KEY).orderBy(F.desc("record_id")).rowsBetween(Window.unboundedPreceding, -1)

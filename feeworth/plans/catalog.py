@@ -23,7 +23,8 @@ def classify_catalog_listings(spark: SparkSession, input_dir: str) -> DataFrame:
 def fund_house_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each fund house's schemes and funds in the universe, and how much price history they have."""
     data = FundData(spark, input_dir)
-    return universe.house_totals(data.universe(), week_days(price_weeks(data.read("nav_feed"))))
+    feed = data.read("nav_feed")
+    return universe.house_totals(data.universe(), week_days(price_weeks(feed, row_count=feed.count())))
 
 
 def pair_direct_regular_plans(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from feeworth.jobs.feed import build_model_dataset
 from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
-from feeworth.plans import dataset, portfolios, risk
+from feeworth.plans import catalog, dataset, portfolios, quality, risk
 from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
@@ -97,6 +97,32 @@ def test_daily_figures_get_tasks_in_step_with_the_feed(spark, awkward_dir, analy
     assert feed_rows_per_task(analysis(spark, awkward_dir)) <= TASK_ROWS
 
 
+def feed_rows_per_weekly_task(rows: DataFrame) -> float:
+    plan = plan_of(rows)
+    shuffle = re.search(r"Exchange hashpartitioning\(schemecode#\w+, week#\w+, (\d+)\)", plan)
+    assert "Aggregate" not in plan[shuffle.end() : plan.index("FileScan", shuffle.end())]
+    return len(awkward_tables.nav_feed()) / int(shuffle[1])
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        risk.rolling_information_ratio,
+    ],
+)
+def test_the_weeks_behind_daily_figures_are_grouped_in_tasks_of_bounded_size(spark, awkward_dir, analysis):
+    figures = analysis(spark, awkward_dir)
+    assert feed_rows_per_weekly_task(figures) <= TASK_ROWS
+    assert_same_rows(figures, stated_result(analysis.__name__, awkward_dir))
+
+
+@pytest.mark.parametrize("analysis", [catalog.fund_house_summary, quality.reconcile_nav_sources])
+def test_other_readers_of_the_feed_group_its_weeks_likewise(spark, awkward_dir, analysis):
+    with mock.patch("feeworth.operators.prices.deal", wraps=balance.deal) as deal:
+        assert_same_rows(analysis(spark, awkward_dir), stated_result(analysis.__name__, awkward_dir))
+    assert {call.args[1:] for call in deal.call_args_list} == {(len(awkward_tables.nav_feed()), "schemecode", "week")}
+
+
 @pytest.fixture
 def write_plans(monkeypatch) -> dict[str, list[str]]:
     """The plans of all Parquet writes, by the name of their folder."""
