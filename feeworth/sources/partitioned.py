@@ -29,6 +29,8 @@ BY_SCHEME = "pmod(schemecode DIV 1024, 1024)"
 BY_QUARTER = "int(replace(quarter, 'Q', ''))"
 # Partitions whose files hold fewer rows on average are gathered into larger files when a batch touches them.
 MIN_ROWS_PER_FILE = 20_000
+# Writing takes a single sort, so a writer can hold the rows of several tasks, which makes for larger files.
+TASKS_PER_WRITER = 4
 
 _PARTITION = "part"
 
@@ -122,6 +124,7 @@ class Batch(Snapshot):
         """Replace all rows of the keys in the stored `changes`. A true `is_deleted` only removes its key.
 
         Large partitions with few changes are copied by the tasks that read them, without a shuffle.
+        Nor are the changes to a partition shuffled if there are enough to fill a file in every writer.
         """
         counts = _partition_counts(table, changes)
         if not counts:
@@ -135,11 +138,19 @@ class Batch(Snapshot):
         stored, count = self.read_in_waves(table, light)
         copied = kept(stored, light, "broadcast")
         moved = [kept(self.read(table, heavy), heavy, "merge")] if heavy else []
-        moved.append(changes.where("NOT is_deleted") if "is_deleted" in changes.columns else changes)
+        unmoved = []
         if fits_one_task(count) or count < MIN_ROWS_PER_FILE * len(stored.inputFiles()):
-            self._write(table, _rebalanced(table, copied, *moved), counts)
+            moved.insert(0, copied)
         else:
-            self._write(table, _placed(table, copied).union(_rebalanced(table, *moved)), counts)
+            unmoved.append(copied)
+
+        added = changes.where("NOT is_deleted") if "is_deleted" in changes.columns else changes
+        filled, writers = _filled_partitions(changes, counts)
+        if filled:
+            unmoved.append(_within(table, added, filled).coalesce(writers))
+            added = _within(table, added, sorted(counts.keys() - filled))
+        gathered = _rebalanced(table, *moved, added)
+        self._write(table, _placed(table, *unmoved).union(gathered) if unmoved else gathered, counts)
 
     def _write(self, table: Layout, dealt: DataFrame, replaced: Container[int]) -> None:
         folder = f"{self.path}/{table.name}"
@@ -179,6 +190,15 @@ def _partition_counts(table: Layout, rows: DataFrame) -> dict[int, int]:
     return dict(rows.select(F.expr(table.partition).alias(_PARTITION)).groupBy(_PARTITION).count().collect())
 
 
+def _filled_partitions(stored: DataFrame, counts: Mapping[int, int]) -> tuple[list[int], int]:
+    """The partitions for which the `stored` rows, as they lie, give each writer a large file, and how many write."""
+    total = sum(counts.values())
+    writers = tasks_for(stored, total // TASKS_PER_WRITER)
+    if fits_one_task(total) or stored.rdd.getNumPartitions() < writers:
+        return [], writers
+    return sorted(number for number, count in counts.items() if count >= MIN_ROWS_PER_FILE * writers), writers
+
+
 def _within(table: Layout, rows: DataFrame, partitions: Sequence[int]) -> DataFrame:
     return rows.where(f"({table.partition}) IN ({', '.join(map(str, partitions)) or 'NULL'})")
 

@@ -19,6 +19,7 @@ from feeworth.operators import balance
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
 from feeworth.plans import catalog, dataset, portfolios, quality, risk
+from feeworth.session import materialize
 from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
@@ -212,3 +213,19 @@ def test_the_dataset_gets_tasks_in_step_with_the_feed(spark, awkward_dir, analys
         with pytest.raises(InterruptedError):
             analysis(spark, awkward_dir)
     assert feed_rows_per_task(build.call_args.args[0]) <= TASK_ROWS
+
+
+def test_changes_that_fill_files_are_written_where_they_lie(spark, tmp_path, write_plans):
+    tables, table = PartitionedTables(spark, str(tmp_path)), Layout("t", "id BIGINT, x INT", ["id"], "id DIV 1000")
+    with tables.batch() as batch:
+        batch.replace(table, spark.range(1_500).selectExpr("id", "0 AS x"))
+    keys = spark.range(3_002).where("id IN (5, 6) OR id >= 1400").repartition(8, "id")
+    with tables.batch() as batch:
+        batch.upsert(table, materialize(keys.selectExpr("id", "1 AS x", "id IN (5, 1400) AS is_deleted")))
+
+    expected = [(key, key == 6 or key > 1_400) for key in range(3_002) if key not in (5, 1_400)]
+    assert rows_of(tables.current().read(table)) == expected
+    plan = write_plans["t"][-1]
+    unmoved, moved = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    assert "IN (1,2)" in unmoved and "IN (0,3)" in moved and "IN (1,2)" not in moved
+    assert [len(list(tmp_path.glob(f"v000002*/t/part={number}/*.parquet"))) for number in (2, 3)] == [4, 1]
