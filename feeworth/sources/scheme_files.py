@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feeworth.errors import InputError
 from feeworth.functions.names import file_label
+from feeworth.operators.balance import task_count
 from feeworth.sources import files
 from feeworth.sources.csv_format import ONE_PLAIN_FILE_PER_FOLDER, csv_line, csv_reader, csv_writer
 from feeworth.sources.versions import VersionedFolder
@@ -30,6 +31,10 @@ _MAX_NAME_BYTES = 255
 # A level of folders in between keeps any one folder small, and lets Spark list them with few tasks.
 _SHELVES = 100
 
+_READ_WAVES = 4
+# Each file gets a new parser, which by default sets aside room for a million characters and 20,480 columns.
+_SMALL_FILES = {"inputBufferSize": "16384", "maxColumns": "64"}
+
 
 class SchemeFiles:
     """A set of per-scheme files that is replaced as a whole."""
@@ -65,8 +70,13 @@ class SchemeFiles:
         self.versions.publish(write, "csv")
 
     def read_all(self) -> DataFrame:
-        """All files as one table."""
-        return csv_reader(self.spark, SCHEMA).option("recursiveFileLookup", "true").load(self.versions.current().path)
+        """All files as one table.
+
+        Spark weighs every file as 4 MB at least, and would start a task for each few dozen of these small ones.
+        """
+        reader = csv_reader(self.spark, SCHEMA).options(recursiveFileLookup="true", **_SMALL_FILES)
+        rows = reader.load(self.versions.current().path)
+        return rows.coalesce(_READ_WAVES * task_count(rows))
 
     def read_one(self, label: str) -> DataFrame:
         """The file of the scheme with this file label, without listing the others."""

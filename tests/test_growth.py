@@ -24,9 +24,10 @@ from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
 from feeworth.sources.inputs import read_feed_files
 from feeworth.sources.partitioned import Layout, PartitionedTables
+from feeworth.sources.scheme_files import SchemeFiles
 from feeworth.streaming import prices as streams
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, day, frame, instant, rows_of, stated_result, write_files
+from tests.helpers import assert_same_rows, day, frame, instant, rows_of, spark_settings, stated_result, write_files
 
 TASK_ROWS = 500
 
@@ -224,3 +225,13 @@ def test_changes_that_fill_files_are_written_where_they_lie(spark, tmp_path, wri
     unmoved, moved = plan.split("REBALANCE_PARTITIONS_BY_COL")
     assert "IN (1,2)" in unmoved and "IN (0,3)" in moved and "IN (1,2)" not in moved
     assert [len(list(tmp_path.glob(f"v000002*/t/part={number}/*.parquet"))) for number in (2, 3)] == [4, 1]
+
+
+def test_more_scheme_files_do_not_mean_more_reading_tasks(spark, tmp_path):
+    names = {code: "A, B" for code in range(60)} | {60: 'long "name" ' * 5_000}
+    rows = [(code, name, [(day("2021-01-04"), 0, 1.0)]) for code, name in names.items()]
+    exported = SchemeFiles(spark, str(tmp_path))
+    exported.replace(frame(spark, rows, histories.HISTORIES))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert exported.read_all().rdd.getNumPartitions() <= 16
+        assert rows_of(exported.read_all(), "schemecode", "schemename") == list(names.items())
