@@ -209,6 +209,7 @@ def test_the_dataset_gets_tasks_in_step_with_the_feed(spark, awkward_dir, analys
         with pytest.raises(InterruptedError):
             analysis(spark, awkward_dir)
     assert feed_rows_per_task(build.call_args.args[0]) <= TASK_ROWS
+    assert feed_rows_per_weekly_task(build.call_args.args[0]) <= TASK_ROWS
 
 
 def test_changes_that_fill_files_are_written_where_they_lie(spark, tmp_path, write_plans):
