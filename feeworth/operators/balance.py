@@ -13,6 +13,8 @@ ROWS_PER_SALT = 100_000
 HOT_SHARE = 0.0001
 MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 500_000
+# About as many narrow rows as one file split of 128 MB holds in Parquet.
+ROWS_PER_SPLIT = 10_000_000
 
 
 def salted_join(
@@ -92,13 +94,26 @@ def tasks_for(rows: DataFrame, row_count: int) -> int:
     return cores * max(math.ceil(row_count / (cores * ROWS_PER_TASK)), 1)
 
 
-def deal(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+def unbuffered_partitions(rows: DataFrame) -> int:
+    """The most partitions that a shuffle writes as the rows come. For more, each task buffers all that it sends."""
+    return int(rows.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
+def deal(rows: DataFrame, row_count: int, *keys: str, from_scan: bool = False) -> DataFrame:
     """Partition by `keys` for steps that sort or group `row_count` rows, so that more rows mean more tasks.
 
     Spark alone goes by compressed bytes and never exceeds the session's shuffle partitions, so its
     tasks grow with the input.
+
+    Rows that come `from_scan` are sent a file split at a time. They go to no more than `unbuffered_partitions`
+    for as long as one of these is smaller than the split that a task would otherwise have to buffer.
     """
-    return rows.repartition(*keys) if fits_one_task(row_count) else rows.repartition(tasks_for(rows, row_count), *keys)
+    if fits_one_task(row_count):
+        return rows.repartition(*keys)
+    tasks = tasks_for(rows, row_count)
+    if from_scan and row_count <= ROWS_PER_SPLIT * (unbuffered := unbuffered_partitions(rows)):
+        tasks = min(tasks, unbuffered)
+    return rows.repartition(tasks, *keys)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

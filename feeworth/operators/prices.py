@@ -54,7 +54,7 @@ def price_weeks(feed: DataFrame, keep: Sequence[str] = (), row_count: int = 0) -
     ids_by_day = [f"IF(day_no = {day}, record_id, NULL)" for day in range(DAYS_PER_WEEK)]
     records = feed.where(is_usable_record()).selectExpr("*", f"{DAY_NO} AS day_no", f"{WEEK} AS week")
     if not fits_one_wave(feed, row_count):
-        records = deal(records, row_count, "schemecode", "week")
+        records = deal(records, row_count, "schemecode", "week", from_scan=True)
     return records.groupBy("schemecode", "week", *keep).agg(
         F.expr(f"array({', '.join(f'max({ids})' for ids in ids_by_day)}) AS record_id"),
         F.expr(f"array({', '.join(f'max_by(nav, {ids})' for ids in ids_by_day)}) AS nav"),

@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from feeworth.data import FundData
@@ -236,3 +237,33 @@ def test_more_scheme_files_do_not_mean_more_reading_tasks(spark, tmp_path):
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
         assert exported.read_all().rdd.getNumPartitions() <= 16
         assert rows_of(exported.read_all(), "schemecode", "schemename") == list(names.items())
+
+
+UNBUFFERED = 5
+
+
+@pytest.fixture
+def few_unbuffered_partitions(monkeypatch):
+    """Has the library see a cluster whose shuffles buffer their rows from a few partitions on."""
+    get_conf, setting = SparkContext.getConf, ("spark.shuffle.sort.bypassMergeThreshold", str(UNBUFFERED))
+    monkeypatch.setattr(SparkContext, "getConf", lambda context: get_conf(context).set(*setting))
+
+
+def weekly_tasks(rows: DataFrame) -> int:
+    return round(len(awkward_tables.nav_feed()) / feed_rows_per_weekly_task(rows))
+
+
+@pytest.mark.parametrize("analysis", DAILY_ANALYSES)
+def test_daily_figures_buffer_no_file_split(spark, awkward_dir, few_unbuffered_partitions, analysis):
+    figures = analysis(spark, awkward_dir)
+    assert weekly_tasks(figures) == UNBUFFERED
+    assert feed_rows_per_task(figures) <= TASK_ROWS
+    assert_same_rows(figures, stated_result(analysis.__name__, awkward_dir))
+
+
+def test_a_weekly_task_never_gets_more_than_a_file_split(spark, awkward_dir, few_unbuffered_partitions, monkeypatch):
+    data, share = FundData(spark, awkward_dir), len(awkward_tables.nav_feed()) // UNBUFFERED
+    monkeypatch.setattr(balance, "ROWS_PER_SPLIT", share + 1)
+    assert weekly_tasks(data.prices()) == UNBUFFERED
+    monkeypatch.setattr(balance, "ROWS_PER_SPLIT", share - 1)
+    assert feed_rows_per_weekly_task(data.prices()) <= TASK_ROWS
