@@ -28,21 +28,30 @@ FALSE_DISCOVERY_RATE = 0.05
 
 def drawdowns(prices: DataFrame) -> DataFrame:
     """One row per run of positive prices below the scheme's earlier peak, with its trough and its recovery, if any."""
+    series = by_scheme()
+    neighbours = {"row_no": F.row_number(), "next_date": F.lead("nav_date"), "next_nav": F.lead("nav")}
     # The highest price so far, and the latest of equal ones, is the one just before a run and so names it.
-    marks = {"peak": F.max(F.struct("nav", "nav_date")), "next_date": F.lead("nav_date")}
-    marked = prices.where(F.col("nav") > 0).withColumns({name: x.over(by_scheme()) for name, x in marks.items()})
-    trough, recovery = F.min(F.struct("nav", "nav_date")), F.max_by("next_date", "nav_date")
+    peak = F.max(F.struct("nav", "nav_date", "row_no"))
+    # The latest run's lowest price, and the earliest of equal ones. A run's last row then knows all about
+    # it, so the prices are sorted once and never grouped.
+    trough = F.max(F.struct("peak.row_no", -F.col("nav"), -F.col("row_no"), "nav", "nav_date"))
     return (
-        marked.where(F.col("nav") < F.col("peak.nav"))
-        .withColumns({"peak_date": F.col("peak.nav_date"), "peak_nav": F.col("peak.nav")})
-        .groupBy("schemecode", "peak_date", "peak_nav")
-        .agg(
-            F.count("*").alias("prices_below"),
-            trough["nav_date"].alias("trough_date"),
-            trough["nav"].alias("trough_nav"),
-            (1 - trough["nav"] / F.col("peak_nav")).alias("depth"),
-            recovery.alias("recovery_date"),
-            F.datediff(F.coalesce(recovery, F.max("nav_date")), "peak_date").alias("duration_days"),
+        prices.where(F.col("nav") > 0)
+        .withColumns({name: x.over(series) for name, x in neighbours.items()})
+        .withColumn("peak", peak.over(series))
+        .where("nav < peak.nav")
+        .withColumn("trough", trough.over(series))
+        .where("next_nav IS NULL OR next_nav >= peak.nav")
+        .select(
+            "schemecode",
+            F.col("peak.nav_date").alias("peak_date"),
+            F.col("peak.nav").alias("peak_nav"),
+            (F.col("row_no") - F.col("peak.row_no")).cast("bigint").alias("prices_below"),
+            F.col("trough.nav_date").alias("trough_date"),
+            F.col("trough.nav").alias("trough_nav"),
+            (1 - F.col("trough.nav") / F.col("peak.nav")).alias("depth"),
+            F.col("next_date").alias("recovery_date"),
+            F.datediff(F.coalesce("next_date", "nav_date"), "peak.nav_date").alias("duration_days"),
         )
     )
 

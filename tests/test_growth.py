@@ -17,6 +17,7 @@ from feeworth.functions.dates import DateLayouts
 from feeworth.jobs import histories, price_master, scenarios, scoring
 from feeworth.jobs.feed import build_model_dataset
 from feeworth.operators import balance
+from feeworth.operators.performance import drawdowns
 from feeworth.operators.prices import is_usable_record
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
 from feeworth.plans import catalog, dataset, portfolios, quality, risk
@@ -267,3 +268,17 @@ def test_a_weekly_task_never_gets_more_than_a_file_split(spark, awkward_dir, few
     assert weekly_tasks(data.prices()) == UNBUFFERED
     monkeypatch.setattr(balance, "ROWS_PER_SPLIT", share - 1)
     assert feed_rows_per_weekly_task(data.prices()) <= TASK_ROWS
+
+
+def test_drawdowns_sort_the_prices_once_and_group_nothing(spark):
+    navs = {1: [9, 1, 1, 9, 7, 8, 6, 6, 12, 12, 11], 2: [1, 2, 2, 3]}
+    days = [day(f"2021-01-{at:02}") for at in range(1, 12)]
+    rows = [(code, date, float(nav)) for code, series in navs.items() for date, nav in zip(days, series)]
+    falls = drawdowns(frame(spark, rows, "schemecode BIGINT, nav_date DATE, nav DOUBLE"))
+    plan = plan_of(falls)
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert rows_of(falls, "schemecode", "peak_date", "prices_below", "trough_date", "recovery_date") == [
+        (1, days[0], 2, days[1], days[3]),
+        (1, days[3], 4, days[6], days[8]),
+        (1, days[9], 1, days[10], None),
+    ]
