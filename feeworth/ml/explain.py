@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import ColumnOrName, as_column
 from feeworth.ml.trees import Tree, log_odds, shapley_values
+from feeworth.operators.balance import combine
 from feeworth.operators.metrics import predicted_class
 from feeworth.operators.ranking import with_decile
 from feeworth.operators.selection import top_schemes
 from feeworth.schemas import DATASET_KEY, FEATURES
-from feeworth.session import materialize
+from feeworth.session import materialize, materialize_observing
 
 
 def probability(odds: ColumnOrName) -> Column:
@@ -47,15 +48,13 @@ def feature_ranking(parts: DataFrame) -> DataFrame:
 
 def attribution_levels(parts: DataFrame) -> DataFrame:
     """The signed attributions of each feature, summarised per decile of its values."""
-    values = parts.groupBy("feature", "feature_value").agg(
-        F.count("*").alias("row_count"),
-        F.sum("shap_value").alias("shap_sum"),
-        F.min("shap_value").alias("min_shap"),
-        F.max("shap_value").alias("max_shap"),
-    )
+    parts, seen = materialize_observing(parts.select("feature", "feature_value", "shap_value"), count=F.count("*"))
+    merges = {"shap_sum": F.sum, "min_shap": F.min, "max_shap": F.max}
+    cells = parts.withColumns({"row_count": F.lit(1)} | dict.fromkeys(merges, F.col("shap_value")))
+    values = combine(cells, seen["count"], ["feature", "feature_value"], {"row_count": F.sum} | merges)
     rows = F.sum("row_count")
     return (
-        with_decile(values, "feature_value", by=["feature"])
+        with_decile(values, "feature_value", by=["feature"], row_count=seen["count"])
         .groupBy("feature", "decile")
         .agg(
             rows.alias("row_count"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,6 +117,25 @@ def deal(rows: DataFrame, row_count: int, *keys: str, from_scan: bool = False) -
     return rows.repartition(tasks, *keys)
 
 
+def combine(
+    rows: DataFrame,
+    row_count: int,
+    keys: Sequence[str],
+    merges: Mapping[str, Callable[[str], Column]],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Group `row_count` rows by `keys` and the columns `within` them, in tasks of bounded size, partitioned by `keys`.
+
+    Each column named in `merges` is reduced by its function, such as a sum or a minimum, which must accept
+    its own results. The rows of each partition are reduced apart first, so a hot key fills no task.
+    """
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    if not fits_one_task(row_count):
+        parts = deal(rows.withColumn("origin", F.spark_partition_id()), row_count, *keys, "origin")
+        rows = parts.groupBy(*keys, *within, "origin").agg(*merged)
+    return deal(rows, row_count, *keys).groupBy(*keys, *within).agg(*merged)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of computing them again.
 

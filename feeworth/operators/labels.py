@@ -12,10 +12,12 @@ from feeworth.functions.names import fund_house
 from feeworth.functions.numeric import simple_return, varies
 from feeworth.functions.periods import label_start
 from feeworth.functions.risk import DEFAULT_RISK
+from feeworth.operators.balance import combine
 from feeworth.operators.indexes import join_by_date
 from feeworth.operators.prices import by_scheme, in_adjacent_quarter, quarter_ends
 from feeworth.operators.ranking import with_decile, with_rank
 from feeworth.schemas import DATASET_KEY, FEATURES, LABEL
+from feeworth.session import materialize_observing
 
 OVERALL = "ALL"
 QUARTERS_PER_YEAR = 4
@@ -107,13 +109,12 @@ def gap_sensitivity(quarters: DataFrame, gaps: Sequence[float] = TRIED_GAPS) ->
 
 def decile_lift(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The share of positive labels in each decile of each feature, against that of the whole dataset."""
-    values = (
-        dataset.unpivot(LABEL, list(features), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("row_count"), F.sum(LABEL).alias("justified"))
-    )
+    rows, seen = materialize_observing(dataset.select(F.col(LABEL).alias("justified"), *features), count=F.count("*"))
+    cells = rows.unpivot("justified", list(features), "feature", "value").withColumn("row_count", F.lit(1))
+    cell_count = seen["count"] * len(features)
+    values = combine(cells, cell_count, ["feature", "value"], {"row_count": F.sum, "justified": F.sum})
     deciles = (
-        with_decile(values, "value", by=["feature"])
+        with_decile(values, "value", by=["feature"], row_count=cell_count)
         .groupBy("feature", "decile")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -3,6 +3,9 @@
 A plain window sorts each group in one task. Here rows are cut into ordered slices of even size,
 rows are counted within a slice, and each slice adds the totals of the slices before it. Grouping columns
 must not be null, and the order must leave no ties.
+
+Give a `row_count`, or a bound on it, for rows that may be many. More rows then mean more slices, where
+Spark alone would go by compressed bytes and stop at the session's shuffle partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import ColumnOrName, share_of
-from feeworth.operators.balance import broadcast_if_small, salted_join
+from feeworth.operators.balance import broadcast_if_small, fits_one_task, salted_join, tasks_for
 from feeworth.session import materialize
 
 TOP_SHARE = 0.1
@@ -22,13 +25,14 @@ PREVIEW_ROWS = 5
 SKETCH_ACCURACY, BRACKET_MARGIN = 1_000, 0.002
 
 
-def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def range_slices(rows: DataFrame, order: Sequence[ColumnOrName], row_count: int = 0) -> DataFrame:
     """Add `slice_no`, which never falls along `order`, and `serial`, which counts up by one within a slice.
 
     Spark picks the boundaries from a sample, so the slices are stored: every reader and every
     retried task must see the same ones.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    slices = [] if fits_one_task(row_count) else [tasks_for(rows, row_count)]
+    in_order = rows.repartitionByRange(*slices, *order).sortWithinPartitions(*order)
     numbers = {"slice_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(numbers))
 
@@ -42,10 +46,14 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[s
 
 
 def running_totals(
-    rows: DataFrame, amounts: Mapping[str, ColumnOrName], order: Sequence[ColumnOrName], by: Sequence[str] = ()
+    rows: DataFrame,
+    amounts: Mapping[str, ColumnOrName],
+    order: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    row_count: int = 0,
 ) -> DataFrame:
     """For each named amount add `<name>_so_far`, this row included, and the group's `<name>_total`."""
-    sliced = range_slices(rows, [*by, *order])
+    sliced = range_slices(rows, [*by, *order], row_count)
     within = Window.partitionBy("slice_no", *by).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice_no")
@@ -128,11 +136,11 @@ def preview(rows: DataFrame, order: Sequence[ColumnOrName], count: int = PREVIEW
     return rows.orderBy(*order).limit(count)
 
 
-def with_decile(value_counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def with_decile(value_counts: DataFrame, value: str, by: Sequence[str] = (), row_count: int = 0) -> DataFrame:
     """Add `decile`, 1 to 10, to one row per distinct value with its `row_count`.
 
     The decile follows the share of rows with a strictly smaller value, so equal values stay together.
     """
-    counted = running_totals(value_counts, {"rows": "row_count"}, [value], by)
+    counted = running_totals(value_counts, {"rows": "row_count"}, [value], by, row_count)
     decile = F.expr("CAST(1 + 10 * (rows_so_far - row_count) DIV rows_total AS INT)")
     return counted.withColumn("decile", decile).drop("rows_so_far", "rows_total")

@@ -11,16 +11,21 @@ from unittest import mock
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from feeworth import duckdb_sql
 from feeworth.data import FundData
 from feeworth.functions.dates import DateLayouts
 from feeworth.jobs import histories, price_master, scenarios, scoring
 from feeworth.jobs.feed import build_model_dataset
+from feeworth.ml.explain import attribution_levels
 from feeworth.operators import balance
 from feeworth.operators.performance import drawdowns
 from feeworth.operators.prices import is_usable_record
+from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
 from feeworth.plans import catalog, dataset, portfolios, quality, risk
+from feeworth.schemas import FEATURES
 from feeworth.session import materialize
 from feeworth.sources import partitioned
 from feeworth.sources.arrivals import list_files
@@ -282,3 +287,65 @@ def test_drawdowns_sort_the_prices_once_and_group_nothing(spark):
         (1, days[3], 4, days[6], days[8]),
         (1, days[9], 1, days[10], None),
     ]
+
+
+@pytest.fixture
+def check_sizing(spark, awkward_dir, few_unbuffered_partitions, monkeypatch):
+    """Checks an analysis of the dataset: its rows, that it buffers no file split, and the size of its slices."""
+    task_rows = 20
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", task_rows)
+    # The feed keeps its tasks of TASK_ROWS, since it is far longer than the dataset.
+    monkeypatch.setattr(
+        "feeworth.operators.prices.deal",
+        lambda rows, count, *keys, **options: balance.deal(rows, count * task_rows // TASK_ROWS, *keys, **options),
+    )
+
+    def expected(analysis):
+        if duckdb_sql.has_statement(analysis.__name__):
+            return stated_result(analysis.__name__, awkward_dir)
+        with mock.patch.object(balance, "ROWS_PER_TASK", 10**9):
+            return analysis(spark, awkward_dir).toArrow()
+
+    def check(analysis, *sorted_rows: int) -> None:
+        frame_type = type(spark.range(0))
+        with (
+            mock.patch("feeworth.data.model_dataset", wraps=model_dataset) as build,
+            mock.patch.object(frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint) as store,
+        ):
+            result = analysis(spark, awkward_dir)
+        assert_same_rows(result, expected(analysis))
+        assert weekly_tasks(build.call_args.args[0]) == UNBUFFERED
+        plans = [plan_of(call.args[0]) for call in store.call_args_list]
+        sorts = [re.search(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan) for plan in plans]
+        for sort, row_count in zip(filter(None, sorts), sorted_rows, strict=True):
+            assert row_count / int(sort[1]) <= task_rows
+
+    return check
+
+
+@pytest.fixture(scope="module")
+def dataset_rows(awkward_dir) -> int:
+    return stated_result("build_model_dataset", awkward_dir).num_rows
+
+
+def test_deciles_are_sorted_in_slices_of_bounded_size(check_sizing, dataset_rows):
+    check_sizing(dataset.feature_decile_lift, dataset_rows * len(FEATURES))
+
+
+def test_attribution_levels_are_the_same_in_slices_of_bounded_size(spark, monkeypatch):
+    columns = ["string(id % 2) AS feature", "double(id % 301) AS feature_value", "id / 8 AS shap_value"]
+    parts = spark.range(4_000).selectExpr(*columns)
+    sliced = attribution_levels(parts)
+    assert re.search(r"passthrough\(.*, 8\)", plan_of(sliced), re.IGNORECASE)
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 4_000)
+    assert_same_rows(sliced, attribution_levels(parts))
+
+
+def test_a_hot_key_is_combined_in_many_tasks(spark):
+    rows = spark.range(0, 8_000, 1, 40).selectExpr("IF(id % 4 = 0, id, NULL) key", "id % 3 kind", "id x", "id y")
+    with mock.patch.object(balance, "deal", wraps=balance.deal) as deal:
+        combined = balance.combine(rows, 8_000, ["key"], {"x": F.sum, "y": F.min}, within=["kind"])
+    assert plan_of(combined).count("Exchange") == 2
+    assert_same_rows(combined, rows.groupBy("key", "kind").agg(F.sum("x").alias("x"), F.min("y").alias("y")))
+    loads = balance.deal(*deal.call_args_list[0].args).groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(loads, "count")) < (2_000,)
