@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feeworth.functions.numeric import ColumnOrName, share_of
 from feeworth.operators.balance import broadcast_if_small, fits_one_task, salted_join, tasks_for
-from feeworth.session import materialize
+from feeworth.session import materialize, observing
 
 TOP_SHARE = 0.1
 PREVIEW_ROWS = 5
@@ -37,9 +37,11 @@ def range_slices(rows: DataFrame, order: Sequence[ColumnOrName], row_count: int
     return materialize(in_order.withColumns(numbers))
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`. The rows are shuffled once."""
-    sliced = range_slices(rows, [*by, *order])
+    sliced = range_slices(rows, [*by, *order], row_count)
     placed = sliced.join(_slice_offsets(sliced, {"rows": F.lit(1)}, by), [*by, "slice_no"])
     position = F.col("rows_offset") + F.col("serial") - F.col("first_serial") + 1
     return placed.select(*rows.columns, position.alias("position"), F.col("rows_total").alias("group_size"))
@@ -117,11 +119,15 @@ def top_share(
     """
     floor = F.percentile_approx(score, max(1 - share - BRACKET_MARGIN, 0.0), SKETCH_ACCURACY).alias("floor")
     wanted = F.least(F.greatest(share_of(F.count("*"), share), F.lit(at_least)), F.count("*")).alias("wanted")
-    brackets = broadcast_if_small(rows.groupBy(*by).agg(F.count("*").alias("all_rows"), floor, wanted))
+    groups = rows.groupBy(*by).agg(F.count("*").alias("all_rows"), floor, wanted)
+    groups, seen = observing(groups, count=F.sum("all_rows"))
+    brackets = broadcast_if_small(groups)
+    # Any number of rows may tie at a floor, so the slices are sized for them all.
+    row_count = seen.get["count"] or 0
 
     def ranked_survivors(floors: DataFrame) -> DataFrame:
         survivors = rows.join(floors, list(by)).where(F.col("floor").isNull() | (F.col(score) >= F.col("floor")))
-        return with_position(survivors, [F.desc(score), *tie_break], by)
+        return with_position(survivors, [F.desc(score), *tie_break], by, row_count)
 
     ranked = ranked_survivors(brackets)
     too_few = ranked.where("position = 1 AND group_size < wanted").select(*by, F.lit(True).alias("is_short"))

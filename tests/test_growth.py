@@ -22,6 +22,7 @@ from feeworth.ml.explain import attribution_levels
 from feeworth.operators import balance
 from feeworth.operators.performance import drawdowns
 from feeworth.operators.prices import is_usable_record
+from feeworth.operators.ranking import top_share
 from feeworth.operators.snapshots import model_dataset
 from feeworth.operators.vintages import dataset_as_known, vintage_prices
 from feeworth.plans import catalog, dataset, portfolios, quality, risk
@@ -349,3 +350,14 @@ def test_a_hot_key_is_combined_in_many_tasks(spark):
     assert_same_rows(combined, rows.groupBy("key", "kind").agg(F.sum("x").alias("x"), F.min("y").alias("y")))
     loads = balance.deal(*deal.call_args_list[0].args).groupBy(F.spark_partition_id()).count()
     assert max(rows_of(loads, "count")) < (2_000,)
+
+
+def test_the_shortlist_buffers_no_file_split(check_sizing):
+    check_sizing(dataset.current_fund_shortlist)
+
+
+def test_a_top_share_of_tied_scores_is_sorted_in_slices_of_bounded_size(spark):
+    tied = spark.range(6_000).selectExpr("id", "id % 2 AS key", "0.5D AS score")
+    top = top_share(tied, "score", ["id"], ["key"], 0.1)
+    assert 6_000 / top.rdd.getNumPartitions() <= TASK_ROWS
+    assert rows_of(top, "id", "position") == [(row, row // 2 + 1) for row in range(600)]
