@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeworth.ml.splits import TIME_ORDER, is_training_row, ordered_split
+from feeworth.operators.balance import combine
 from feeworth.operators.ranking import running_totals
 from feeworth.schemas import FEATURES
+from feeworth.session import materialize_observing
 
 BINS = 10
 # An empty bin counts as this share, since the index takes a logarithm.
@@ -20,20 +22,24 @@ def drift_by_quarter(dataset: DataFrame) -> DataFrame:
     The baseline is the earliest 80% of rows. Two distributions lie farthest apart at or just before one
     of the quarter's own values, so each value meets the baseline once and not once per quarter.
     """
-    rows = ordered_split(dataset.select("schemecode", "nav_date", "quarter", *FEATURES), TIME_ORDER)
+    dataset, seen = materialize_observing(dataset.select(*TIME_ORDER, "quarter", *FEATURES), count=F.count("*"))
+    cell_count = seen["count"] * len(FEATURES)
+    cells = (
+        ordered_split(dataset, TIME_ORDER, row_count=seen["count"])
+        .unpivot(["quarter", "split"], list(FEATURES), "feature", "value")
+        .withColumns({"own": F.lit(1), "own_baseline": is_training_row().cast("int")})
+    )
     values = (
-        rows.unpivot(["quarter", "split"], list(FEATURES), "feature", "value")
-        .groupBy("feature", "value", "quarter")
-        .agg(F.count("*").alias("own"), F.count_if(is_training_row()).alias("own_baseline"))
+        combine(cells, cell_count, ["feature", "value"], {"own": F.sum, "own_baseline": F.sum}, within=["quarter"])
         .groupBy("feature", "value")
         .agg(
             F.sum("own_baseline").alias("baseline"),
             F.collect_list(F.struct("quarter", "own", "own_baseline")).alias("quarters"),
         )
     )
-    placed = running_totals(values, {"baseline": "baseline"}, ["value"], by=["feature"]).where("baseline_total > 0")
-    per_quarter = placed.select("*", F.inline("quarters")).drop("quarters")
-    both = running_totals(per_quarter, {"own": "own"}, ["value"], by=["feature", "quarter"])
+    placed = running_totals(values, {"baseline": "baseline"}, ["value"], by=["feature"], row_count=cell_count)
+    per_quarter = placed.where("baseline_total > 0").select("*", F.inline("quarters")).drop("quarters")
+    both = running_totals(per_quarter, {"own": "own"}, ["value"], by=["feature", "quarter"], row_count=cell_count)
 
     at_value = F.expr("own_so_far / own_total - baseline_so_far / baseline_total")
     before_value = F.expr("(own_so_far - own) / own_total - (baseline_so_far - baseline) / baseline_total")

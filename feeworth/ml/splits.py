@@ -18,14 +18,18 @@ TIME_ORDER = ("nav_date", "schemecode")
 LINE_ORDER = ("line_no",)
 
 
-def ordered_split(dataset: DataFrame, order: Sequence[str] | None = None, share: float = TRAIN_SHARE) -> DataFrame:
+def ordered_split(
+    dataset: DataFrame, order: Sequence[str] | None = None, share: float = TRAIN_SHARE, row_count: int = 0
+) -> DataFrame:
     """Add each row's `position` under `order`, and `split`: "train" for the first `share`, else "test".
 
     By default a supplied dataset keeps the order of its lines, and any other is put in scheme order.
+    Give the `row_count` of a dataset that may be large, so that it is sorted in slices of bounded size.
     """
     order = order or (LINE_ORDER if "line_no" in dataset.columns else SCHEME_ORDER)
     split = F.when(in_leading_share(share), "train").otherwise("test")
-    return with_position(dataset.drop("position", "split"), order).withColumn("split", split).drop("group_size")
+    placed = with_position(dataset.drop("position", "split"), order, row_count=row_count)
+    return placed.withColumn("split", split).drop("group_size")
 
 
 def is_training_row() -> Column:

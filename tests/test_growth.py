@@ -361,3 +361,8 @@ def test_a_top_share_of_tied_scores_is_sorted_in_slices_of_bounded_size(spark):
     top = top_share(tied, "score", ["id"], ["key"], 0.1)
     assert 6_000 / top.rdd.getNumPartitions() <= TASK_ROWS
     assert rows_of(top, "id", "position") == [(row, row // 2 + 1) for row in range(600)]
+
+
+def test_drift_is_sorted_in_slices_of_bounded_size(check_sizing, dataset_rows):
+    cells = dataset_rows * len(FEATURES)
+    check_sizing(dataset.feature_drift, dataset_rows, cells, cells)
