@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeworth.operators.ranking import in_leading_share, with_position
-from feeworth.session import materialize
+from feeworth.session import materialize_observing
 
 TRAIN_SHARE = 0.8
 
@@ -39,8 +39,8 @@ def is_training_row() -> Column:
 
 def both_splits(dataset: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     """Each row's position and side in scheme order and in time order."""
-    rows = materialize(dataset.select("schemecode", "quarter", "nav_date"))
+    rows, seen = materialize_observing(dataset.select("schemecode", "quarter", "nav_date"), count=F.count("*"))
     for name, order in (("scheme", SCHEME_ORDER), ("time", TIME_ORDER)):
         names = {"position": f"{name}_position", "split": f"{name}_split"}
-        rows = ordered_split(rows, order, share).withColumnsRenamed(names)
+        rows = ordered_split(rows, order, share, seen["count"]).withColumnsRenamed(names)
     return rows

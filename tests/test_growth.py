@@ -366,3 +366,7 @@ def test_a_top_share_of_tied_scores_is_sorted_in_slices_of_bounded_size(spark):
 def test_drift_is_sorted_in_slices_of_bounded_size(check_sizing, dataset_rows):
     cells = dataset_rows * len(FEATURES)
     check_sizing(dataset.feature_drift, dataset_rows, cells, cells)
+
+
+def test_both_splits_are_sorted_in_slices_of_bounded_size(check_sizing, dataset_rows):
+    check_sizing(dataset.ordered_train_test_split, dataset_rows, dataset_rows)
