@@ -370,3 +370,7 @@ def test_drift_is_sorted_in_slices_of_bounded_size(check_sizing, dataset_rows):
 
 def test_both_splits_are_sorted_in_slices_of_bounded_size(check_sizing, dataset_rows):
     check_sizing(dataset.ordered_train_test_split, dataset_rows, dataset_rows)
+
+
+def test_the_backtest_per_scheme_buffers_no_file_split(check_sizing):
+    check_sizing(portfolios.sip_backtest_per_scheme)
