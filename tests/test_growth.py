@@ -374,3 +374,7 @@ def test_both_splits_are_sorted_in_slices_of_bounded_size(check_sizing, dataset_
 
 def test_the_backtest_per_scheme_buffers_no_file_split(check_sizing):
     check_sizing(portfolios.sip_backtest_per_scheme)
+
+
+def test_the_value_path_picks_in_slices_of_bounded_size(check_sizing, dataset_rows):
+    check_sizing(portfolios.strategy_value_path, dataset_rows)
