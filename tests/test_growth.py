@@ -378,3 +378,7 @@ def test_the_backtest_per_scheme_buffers_no_file_split(check_sizing):
 
 def test_the_value_path_picks_in_slices_of_bounded_size(check_sizing, dataset_rows):
     check_sizing(portfolios.strategy_value_path, dataset_rows)
+
+
+def test_the_strategy_backtest_picks_in_slices_of_bounded_size(check_sizing, dataset_rows):
+    check_sizing(scoring.backtest_sip_strategies, dataset_rows)
