@@ -382,3 +382,7 @@ def test_the_value_path_picks_in_slices_of_bounded_size(check_sizing, dataset_ro
 
 def test_the_strategy_backtest_picks_in_slices_of_bounded_size(check_sizing, dataset_rows):
     check_sizing(scoring.backtest_sip_strategies, dataset_rows)
+
+
+def test_building_the_dataset_buffers_no_file_split(check_sizing):
+    check_sizing(build_model_dataset)
